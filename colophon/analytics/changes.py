@@ -1,6 +1,6 @@
 """What changes from one registry snapshot to the next, which a full refresh does not show."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -60,7 +60,8 @@ def work_history(shards: DataFrame) -> DataFrame:
     )
     numbered = states.withColumn("starts", ~continues).withColumn("version_no", F.count_if("starts").over(in_time))
     runs = numbered.groupBy("doi", "version_no", "state").agg(
-        F.get(snapshots, F.min("position") - 1).alias("valid_from"), F.get(snapshots, F.max("position")).alias("valid_to")
+        F.get(snapshots, F.min("position") - 1).alias("valid_from"),
+        F.get(snapshots, F.max("position")).alias("valid_to"),
     )
     return runs.select("doi", F.col("version_no").cast("int"), "valid_from", "valid_to", "state.*")
 

@@ -43,7 +43,9 @@ def publisher_ranking(labelled: DataFrame) -> DataFrame:
         (F.col("type") == JOURNAL_ARTICLE) & F.isnotnull("member") & (F.year("issued") >= FIRST_ELIGIBLE_YEAR)
     )
     spellings = articles.groupBy("member", "publisher").agg(
-        F.expr("count(*) AS articles"), F.expr("count(work_id) AS classified"), F.expr("count_if(is_research) AS research")
+        F.expr("count(*) AS articles"),
+        F.expr("count(work_id) AS classified"),
+        F.expr("count_if(is_research) AS research"),
     )
     members = materialize(
         spellings.groupBy("member").agg(

@@ -49,9 +49,11 @@ def literatures(works: DataFrame) -> DataFrame:
     """Each work's group of works connected by citations: its least ``work_id`` and its size."""
     works = materialize(works.select("work_id", "referenced_works"))
     components = connected_components(citation_graph(works)).withColumnRenamed("node", "work_id")
-    members = works.join(components, "work_id", "left").selectExpr("work_id", "coalesce(component, work_id) AS component")
-    members = materialize(members)
-    groups = members.groupBy("component").agg(F.min("work_id").alias("component_id"), F.count("*").alias("component_size"))
+    members = works.join(components, "work_id", "left")
+    members = materialize(members.selectExpr("work_id", "coalesce(component, work_id) AS component"))
+    groups = members.groupBy("component").agg(
+        F.min("work_id").alias("component_id"), F.count("*").alias("component_size")
+    )
     return lookup(members, groups, ["component"]).drop("component")
 
 

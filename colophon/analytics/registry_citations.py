@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from colophon.functions.expressions import value_counts
+from colophon.functions.expressions import merge_group, value_counts
 from colophon.functions.text import doi_key
 from colophon.operators.joins import lookup
 from colophon.sources.workspace import materialize
@@ -58,10 +58,14 @@ def most_cited(works: DataFrame, share: float = 0.001) -> DataFrame:
     A frequent-items sketch of fixed size stands in for a count per DOI. It is off by less than an
     eighth of ``share``, so DOIs with less than half that share are never reported.
     """
-    entries = works.select(F.explode(_cited_dois()).alias("cited_doi"))
-    summary = entries.selectExpr(
-        f"approx_top_k(cited_doi, {math.ceil(2 / share)}, {math.ceil(24 / share)}) AS frequent",
-        "count(*) AS total_mentions",
+    tracked, reported = math.ceil(24 / share), math.ceil(2 / share)
+    entries = works.select(F.explode(_cited_dois()).alias("cited_doi"), merge_group())
+    parts = entries.groupBy("merge_group").agg(
+        F.expr(f"approx_top_k_accumulate(cited_doi, {tracked}) AS sketch"), F.expr("count(*) AS entries")
+    )
+    summary = parts.selectExpr(
+        f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported}) AS frequent",
+        "sum(entries) AS total_mentions",
     )
     frequent = summary.selectExpr("inline(frequent) AS (cited_doi, mentions)", "total_mentions")
     return frequent.where(F.col("mentions") >= F.col("total_mentions") * (0.75 * share))

@@ -31,8 +31,8 @@ def country_open_access(scored: DataFrame) -> DataFrame:
     A work counts once for each of its countries, and in ``fractional_works`` once in all.
     """
     works = scored.where("is_research").withColumn("countries", _of_institutions("country_code"))
-    by_country = works.withColumn("country_code", F.explode_outer("countries")).groupBy("country_code", "publication_year")
-    return by_country.agg(
+    by_country = works.withColumn("country_code", F.explode_outer("countries"))
+    return by_country.groupBy("country_code", "publication_year").agg(
         F.expr("count(*) AS works"),
         F.expr("count_if(is_oa) AS open_works"),
         F.expr("count_if(is_oa) / count(*) AS open_share"),
@@ -114,8 +114,12 @@ def collaboration_network(scored: DataFrame) -> DataFrame:
             F.expr("max(publication_year) AS last_year"),
         )
     )
-    pairs = block_pairs.withColumn("institution_a", F.explode("block_a")).withColumn("institution_b", F.explode("block_b"))
-    return pairs.where("institution_a < institution_b").groupBy("institution_a", "institution_b").agg(
+    pairs = (
+        block_pairs.withColumn("institution_a", F.explode("block_a"))
+        .withColumn("institution_b", F.explode("block_b"))
+        .where("institution_a < institution_b")
+    )
+    return pairs.groupBy("institution_a", "institution_b").agg(
         F.expr("sum(works) AS joint_works"),
         F.expr("sum(strength) AS link_strength"),
         F.expr("min(first_year) AS first_year"),
@@ -137,7 +141,9 @@ def author_sketches(scored: DataFrame) -> DataFrame:
 
 def distinct_authors(sketches: DataFrame) -> DataFrame:
     """Estimated authors of each journal per year, and under a null year over all years, from sketches."""
-    all_years = sketches.groupBy("source_id").agg(F.sum("works").alias("works"), F.hll_union_agg("sketch").alias("sketch"))
+    all_years = sketches.groupBy("source_id").agg(
+        F.sum("works").alias("works"), F.hll_union_agg("sketch").alias("sketch")
+    )
     return sketches.unionByName(all_years, allowMissingColumns=True).select(
         "source_id", "publication_year", "works", F.hll_sketch_estimate("sketch").alias("authors")
     )

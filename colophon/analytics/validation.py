@@ -45,7 +45,8 @@ def shard_faults(shards: DataFrame, schema: T.StructType) -> DataFrame:
 def undeclared_field_counts(shards: DataFrame, schema: T.StructType) -> DataFrame:
     """Per snapshot: the fields that a refresh drops, the items that have them, and whether they are new."""
     paths = json_undeclared_sql("item", schema, rename=normalized_key_sql)
-    found = shard_items(snapshot_shards(shards)).selectExpr("snapshot", f"explode(array_distinct({paths})) AS field_path")
+    items = shard_items(snapshot_shards(shards))
+    found = items.selectExpr("snapshot", f"explode(array_distinct({paths})) AS field_path")
     counts = found.groupBy("snapshot", "field_path").agg(F.count("*").alias("item_count"))
     return counts.withColumn("is_new", F.col("snapshot") == F.min("snapshot").over(Window.partitionBy("field_path")))
 

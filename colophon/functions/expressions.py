@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS_PER_SECOND = 1_000_000
+_MERGE_GROUPS = 256
 
 
 def literal(text: str) -> str:
@@ -25,7 +26,8 @@ def identifier(name: str) -> str:
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, computing ``value`` once however often the body uses it."""
-    return F.transform(F.array(value), body)[0]
+    # A fold over nothing hands its starting value to the last step as it is, without a copy.
+    return F.aggregate(F.array(), value, lambda start, _: start, body)
 
 
 def once(value: Column) -> Column:
@@ -37,6 +39,11 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def merge_group() -> Column:
+    """A key under which to merge the tasks' sketches first, so that no one task receives them all."""
+    return (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")
+
+
 def non_empty(text: Column) -> Column:
     """The text, or null in place of the empty string."""
     return F.nullif(text, F.lit(""))

@@ -19,7 +19,7 @@ from colophon.models.adapters import SuppliedModel
 from colophon.operators.classify import classify, current_inputs, malformed_lines, model_inputs
 from colophon.operators.conform import conform
 from colophon.schemas import document_types_schema
-from colophon.sources.files import count_matches, escape_glob
+from colophon.sources.files import count_matches, escape_glob, packed_by_size
 from colophon.sources.folders import (
     check_output_folder,
     dated_folders,
@@ -153,7 +153,9 @@ def refresh_document_types_table(
         return replace_table(conform(_labels(inputs, model, options), schema).to(schema), table, TABLE_DESCRIPTION)
 
 
-def merge_classifications(new_lines: DataFrame, model: SuppliedModel, table: str, resolver: str = DOI_RESOLVER) -> DataFrame:
+def merge_classifications(
+    new_lines: DataFrame, model: SuppliedModel, table: str, resolver: str = DOI_RESOLVER
+) -> DataFrame:
     """Merge the lines of new folders into a table with one label per work, and return the table.
 
     A work's latest version among them is inserted or replaces the stored row; if it is ineligible,
@@ -186,7 +188,7 @@ def merge_classifications(new_lines: DataFrame, model: SuppliedModel, table: str
 @contextmanager
 def _parsed(lines: DataFrame, options: ClassifyOptions) -> Iterator[DataFrame]:
     """Parse the lines once for all outputs. What is kept of a line is about a hundred bytes."""
-    with cached(model_inputs(lines, resolver=options.resolver)) as inputs:
+    with packed_by_size(lines.sparkSession), cached(model_inputs(lines, resolver=options.resolver)) as inputs:
         if options.strict:
             refuse_any(malformed_lines(inputs).drop("line_text"), "malformed lines")
         yield inputs

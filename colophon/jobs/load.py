@@ -17,7 +17,7 @@ from colophon.errors import LoadFailed
 from colophon.operators.csv_records import CsvDialect
 from colophon.operators.joins import filter_by_keys
 from colophon.sources.deliveries import SourceFormat, read_records, scan_files
-from colophon.sources.files import check_scheme, count_matches
+from colophon.sources.files import check_scheme, count_matches, file_count, packed_by_size
 from colophon.sources.tables import Disposition, check_target, write_table
 from colophon.sources.workspace import cached, materialize_with
 
@@ -46,7 +46,7 @@ class LoadOptions:
 
 @dataclass(frozen=True)
 class LoadResult:
-    """What a load did. ``failed_files`` has each one's ``file_path``, ``reason`` and ``faulty_records``."""
+    """What a load did. ``failed_files`` has each one's ``file_path`` (a URI), ``reason`` and ``faulty_records``."""
 
     table: str
     input_files: int
@@ -96,10 +96,10 @@ def _load(
         raise FileNotFoundError(f"No file matches {pattern}")
     check_target(spark, table, options.disposition)
     scan = scan_files(spark, pattern, options.source_format)
-    input_files = len(scan.inputFiles())
-    parsed = read_records(scan, schema, options.source_format, options.csv, options.ignore_unknown_values)
+    input_files = file_count(scan)
+    parsed = read_records(scan, schema, options.source_format, options.ignore_unknown_values, options.csv)
 
-    with cached(parsed) as records:
+    with packed_by_size(spark), cached(parsed) as records:
         failed_files, failures = materialize_with(_failed_files(records), F.count("*"))
         if failures:
             message = f"{failures} of {input_files} files for {table} failed: {_summary(failed_files)}"
@@ -107,7 +107,7 @@ def _load(
                 raise LoadFailed(message, input_files, failed_files)
             log.warning("%s", message)
             unit = F.col("file_path") if fails == "file" else F.regexp_replace("file_path", r"/[^/]*+\z", "")
-            failed_units = failed_files.select(unit.alias("unit")).distinct()
+            failed_units = failed_files.select(unit.alias("unit"))
             records = filter_by_keys(records.withColumn("unit", unit), failed_units, "left_anti")
             if spark.catalog.tableExists(table) and records.isEmpty():
                 return LoadResult(table, input_files, 0, failures, failed_files)

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from colophon.errors import SnapshotNotFound
 from colophon.functions.registry_records import normalized_record
 from colophon.jobs.quarantine import refuse_any
-from colophon.operators.newest import newest
 from colophon.operators.registry_feed import checked_updates, merge_updates, unusable_updates, winning_updates
 from colophon.operators.registry_items import READABLE, explode_items, parse_shards
-from colophon.operators.registry_works import ITEM_VERSION, accepted_works, checked_works, rejected_works, works_with_doi
+from colophon.operators.registry_works import accepted_works, checked_works, rejected_works, unique_works
 from colophon.schemas import works_schema
+from colophon.sources.files import packed_by_size
 from colophon.sources.folders import check_output_folder, write_json_lines, write_text_lines
 from colophon.sources.shards import SnapshotFiles, select_snapshot
 from colophon.sources.tables import quarantine_table, recover_table, replace_table, table_description
@@ -36,8 +37,9 @@ def normalize_snapshot(
     """
     check_output_folder(spark, output_folder, input_folder)
     files = SnapshotFiles(spark, input_folder, select_snapshot(spark, input_folder, year, month))
-    items = explode_items(parse_shards(files.shards, T.StringType()))
-    rows = materialize(items.withColumn("record", normalized_record(F.col("item"))).drop("item"))
+    items = explode_items(parse_shards(files.shards(), T.StringType()))
+    with packed_by_size(spark):
+        rows = materialize(items.withColumn("record", normalized_record(F.col("item"))).drop("item"))
 
     unreadable = rows.where(F.col("status") != READABLE).selectExpr("file_path", "status AS reason")
     unreadable = unreadable.unionByName(_unopened(files, rows))
@@ -66,8 +68,10 @@ def refresh_works_table(
     """
     schema = schema or works_schema()
     snapshot = select_snapshot(spark, input_folder, year, month)
+    if snapshot is None:
+        raise SnapshotNotFound(f"No snapshot has landed in {input_folder}")
     files = SnapshotFiles(spark, input_folder, snapshot)
-    with cached(checked_works(files.shards, schema)) as checked:
+    with packed_by_size(spark), cached(checked_works(files.shards(), schema)) as checked:
         rejected = rejected_works(checked).unionByName(_unopened(files, checked), allowMissingColumns=True)
         if strict:
             refuse_any(rejected.drop("raw_item"), "unreadable shards and unconvertible items")
@@ -78,7 +82,7 @@ def refresh_works_table(
 def start_current_works_table(shards: DataFrame, table: str, schema: T.StructType | None = None) -> DataFrame:
     """Replace a table with one work per DOI of a snapshot's shards, as the base for ``merge_feed``."""
     schema = schema or works_schema()
-    return replace_table(newest(works_with_doi(shards, schema), ["doi"], ITEM_VERSION).to(schema), table)
+    return replace_table(unique_works(shards, schema).to(schema), table)
 
 
 def merge_feed(updates: DataFrame, table: str, schema: T.StructType | None = None) -> DataFrame:
@@ -97,5 +101,5 @@ def merge_feed(updates: DataFrame, table: str, schema: T.StructType | None = Non
 
 def _unopened(files: SnapshotFiles, read: DataFrame) -> DataFrame:
     """The files that gave no row at all, such as a download that broke off inside its gzip stream."""
-    missing = files.paths.join(read.select("file_path").distinct(), "file_path", "left_anti")
+    missing = files.paths().join(read.select("file_path").distinct(), "file_path", "left_anti")
     return missing.withColumn("reason", F.lit("empty or damaged file"))

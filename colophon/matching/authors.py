@@ -9,6 +9,7 @@ from colophon.operators.joins import lookup
 from colophon.sources.workspace import materialize
 
 AUTHOR_FIELDS = ("author.family", "author.given", "author.name", "author.orcid", "author.affiliation")
+_ORCID = "(?:[0-9]{4}-){3}[0-9]{3}[0-9X]"
 
 
 def author_persons(works: DataFrame) -> DataFrame:
@@ -45,25 +46,18 @@ def author_persons(works: DataFrame) -> DataFrame:
 
 def _mentions(works: DataFrame) -> DataFrame:
     """One row per author mention, with an array of the ``evidence`` texts that can link it to others."""
-    short_name = f"concat_ws(' ', {_plain('coalesce(a.family, a.name)')}, left({_plain('a.given')}, 1))"
-    bylines = works.selectExpr(
-        "doi", "author", f"transform(author, a -> IF({_plain('coalesce(a.family, a.name)')} IS NULL, NULL, {short_name})) AS names"
-    )
-    # Co-authors are picked before the explode, so that a long byline is not copied to each of its rows.
-    entries = """transform(author, (a, i) -> named_struct(
-        'author_no', i + 1, 'person', a, 'short_name', names[i],
-        'coauthors', array(names[0], get(names, i - 1), get(names, i + 1), try_element_at(names, -1))))"""
-    people = bylines.selectExpr("doi", f"inline({entries})").selectExpr(
+    people = _byline_entries(works).selectExpr(
         "*",
-        f"{_plain('person.given')} AS plain_given",
-        "IF(length(substring_index(plain_given, ' ', 1)) > 1, substring_index(plain_given, ' ', 1), NULL) AS first_name",
+        f"{_plain('person.given')} AS given_names",
+        "regexp_substr(given_names, '^[^ ]{2,}') AS first_name",
     )
     context = f"""concat(
-        transform(array_remove(coauthors, short_name), name -> 'with ' || name),
+        transform(array_except(coauthors, array(short_name)), name -> 'with ' || name),
         coalesce(transform(person.affiliation.name, name -> 'at ' || {_plain("name")}), array()),
         coalesce(transform(flatten(array_compact(person.affiliation.id)).id, id -> 'in ' || nullif(id, '')), array()),
-        array(IF(first_name IS NULL, IF(person.family IS NULL, 'as a group', NULL), 'called ' || plain_given)))"""
-    orcid = literal(r"(?:[0-9]{4}-){3}[0-9]{3}[0-9X]")
+        array(
+            IF(first_name IS NULL, NULL, 'called ' || given_names),
+            IF(person.family IS NULL, 'as a group', NULL)))"""
     return people.selectExpr(
         "doi",
         "author_no",
@@ -72,11 +66,22 @@ def _mentions(works: DataFrame) -> DataFrame:
         "person.orcid",
         "concat(doi, '#', author_no) AS mention",
         "first_name",
-        f"coalesce(regexp_substr(upper(person.orcid), {orcid}), nullif(trim(person.orcid), '')) AS orcid_key",
+        f"coalesce(regexp_substr(upper(person.orcid), '{_ORCID}'), nullif(trim(person.orcid), '')) AS orcid_key",
         f"array_distinct(array_compact(transform({context}, item -> short_name || '|' || item))) AS evidence",
     )
 
 
+def _byline_entries(works: DataFrame) -> DataFrame:
+    """Each ``person`` of each byline, with their ``short_name`` and those of up to four ``coauthors``."""
+    short_name = f"{_plain('coalesce(a.family, a.name)')} || coalesce(' ' || left({_plain('a.given')}, 1), '')"
+    bylines = works.selectExpr("doi", "author", f"transform(author, a -> {short_name}) AS names")
+    # Co-authors are picked before the explode, so that a long byline is not copied to each of its rows.
+    entries = """transform(author, (a, i) -> named_struct(
+        'author_no', i + 1, 'person', a, 'short_name', names[i],
+        'coauthors', array(names[0], get(names, i - 1), get(names, i + 1), element_at(names, -1))))"""
+    return bylines.selectExpr("doi", f"inline({entries})")
+
+
 def _plain(name: str) -> str:
     """A name in lower case, with single spaces in place of punctuation; null if nothing is left."""
     separators = literal(r"[^\p{L}\p{M}\p{Nd}]+")

@@ -13,6 +13,8 @@ MIN_SCORE = 0.6
 # Citation styles cut long titles short, so this many of a title's words count as all of it.
 ENOUGH_TITLE_WORDS = 6
 
+_REFERENCE_KEY = ["citing_doi", "reference_no"]
+
 STRUCTURED_FIELDS = (
     "container_title",
     "volume",
@@ -73,7 +75,27 @@ def match_by_text(works: DataFrame) -> DataFrame:
     The best one is accepted if title, journal, author and volume agree well enough and none ties.
     """
     works = materialize(works)
-    targets = works.where("issued IS NOT NULL").select(
+    targets = materialize(_citable_words(works))
+    texts = _references_without_doi(works).where("trim(entry.unstructured) != ''")
+    texts = materialize(texts.select(*_REFERENCE_KEY, _words_of("entry.unstructured").alias("text")))
+
+    hits = lookup(_possible_clues(texts), _telling_clues(targets), ["clue"])
+    candidates = materialize(hits.select(*_REFERENCE_KEY, "doi").distinct())
+    compared = texts.join(lookup(candidates, targets, ["doi"]), _REFERENCE_KEY, "left")
+    best = compared.withColumn("score", _agreement()).groupBy(*_REFERENCE_KEY).agg(
+        F.expr("max(score) AS score"),
+        F.expr("min_by(doi, (-score, doi)) AS doi"),
+        F.expr("min_by(doi, (-score, doi)) != max_by(doi, (score, doi)) AS tied"),
+    )
+    accepted = f"score >= {MIN_SCORE} AND NOT tied"
+    return best.selectExpr(
+        *_REFERENCE_KEY, f"IF({accepted}, doi, NULL) AS matched_doi", f"IF({accepted}, score, NULL) AS score"
+    )
+
+
+def _citable_words(works: DataFrame) -> DataFrame:
+    """The year of each dated work, and the words of each field that a reference to it may quote."""
+    return works.where("issued IS NOT NULL").select(
         "doi",
         F.year("issued").cast("string").alias("year"),
         _words_of("title").alias("title"),
@@ -82,39 +104,28 @@ def match_by_text(works: DataFrame) -> DataFrame:
         _words_of("volume").alias("volume"),
         _words_of("page").alias("page"),
     )
-    targets = materialize(targets)
-    phrases = f"""concat(
-        {_word_pairs("title")},
-        array(
-            try_element_at(author, -1),
-            IF(size(title) = 1, title[0], NULL),
-            try_element_at(title, -1) || ' ' || get(journal, 0),
-            try_element_at(journal, -1) || ' ' || get(volume, 0),
-            get(volume, 0) || ' ' || get(page, 0)))"""
+
+
+def _telling_clues(targets: DataFrame) -> DataFrame:
+    """Each ``clue`` that exactly one work has, with that work's ``doi``."""
+    phrases = f"""concat({_word_pairs("title")}, array(
+        try_element_at(author, -1),
+        IF(size(title) = 1, title[0], NULL),
+        try_element_at(title, -1) || ' ' || get(journal, 0),
+        try_element_at(journal, -1) || ' ' || get(volume, 0),
+        get(volume, 0) || ' ' || get(page, 0)))"""
     clues = targets.selectExpr("doi", "year", f"explode(array_distinct(array_compact({phrases}))) AS phrase")
     by_clue = clues.groupBy(F.xxhash64("year", "phrase").alias("clue"))
-    telling = by_clue.agg(F.min("doi").alias("doi"), F.count("*").alias("works")).where("works = 1").drop("works")
+    return by_clue.agg(F.min("doi").alias("doi"), F.count("*").alias("works")).where("works = 1").drop("works")
 
-    reference_key = ["citing_doi", "reference_no"]
-    texts = _references_without_doi(works).where("trim(entry.unstructured) != ''")
-    texts = materialize(texts.select(*reference_key, _words_of("entry.unstructured").alias("text")))
-    probes = (
-        texts.selectExpr("*", "explode(array_distinct(regexp_extract_all(array_join(text, ' '), "
-                              r"'(?<!\\S)([12][0-9]{3})[a-z]?(?!\\S)'))) AS year")
-        .selectExpr("*", f"explode(array_distinct(concat(text, {_word_pairs('text')}))) AS phrase")
-        .select(*reference_key, F.xxhash64("year", "phrase").alias("clue"))
-    )
-    candidates = materialize(lookup(probes, telling, ["clue"]).select(*reference_key, "doi").distinct())
 
-    compared = texts.join(lookup(candidates, targets, ["doi"]), reference_key, "left").withColumn("score", _agreement())
-    best = compared.groupBy(*reference_key).agg(
-        F.expr("max((score, doi)) AS last_best"), F.expr("min_by(doi, (-coalesce(score, 0), doi)) AS first_best")
-    )
-    accepted = f"last_best.score >= {MIN_SCORE} AND last_best.doi = first_best"
-    return best.selectExpr(
-        *reference_key,
-        f"IF({accepted}, first_best, NULL) AS matched_doi",
-        f"IF({accepted}, last_best.score, NULL) AS score",
+def _possible_clues(texts: DataFrame) -> DataFrame:
+    """Each year in a reference's text together with each of its words and pairs of consecutive words."""
+    years = "array_compact(transform(text, word -> regexp_substr(word, '^[12][0-9]{3}(?=[a-z]?$)')))"
+    return (
+        texts.selectExpr("*", f"explode(array_distinct({years})) AS year")
+        .selectExpr("*", f"explode(array_distinct(concat(text, {_word_pairs('text')}))) AS phrase")
+        .select(*_REFERENCE_KEY, F.xxhash64("year", "phrase").alias("clue"))
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from colophon.functions.text import words
-from colophon.operators.joins import lookup
+from colophon.operators.joins import join_many, lookup
 from colophon.sources.workspace import materialize
 
 MIN_TITLE_WORDS = 4
@@ -30,10 +30,9 @@ def match_by_title(index_works: DataFrame, registry_works: DataFrame) -> DataFra
 
     titles = materialize(works.select("title_id", "wanted", "year", "title").distinct())
     pairs = materialize(_similar_titles(titles))
-    # A title may have very many works, but only few similar titles.
-    left = lookup(works.where("wanted").selectExpr("id AS work_id", "title_id"), pairs, ["title_id"])
+    left = join_many(works.where("wanted").selectExpr("id AS work_id", "title_id"), pairs, ["title_id"])
     right = works.where("NOT wanted").selectExpr("id AS doi", "title_id AS offered_id")
-    return lookup(right, left, ["offered_id"]).select("work_id", "doi", "similarity")
+    return join_many(left, right, ["offered_id"]).select("work_id", "doi", "similarity")
 
 
 def _similar_titles(titles: DataFrame) -> DataFrame:
@@ -43,7 +42,7 @@ def _similar_titles(titles: DataFrame) -> DataFrame:
         "title_id", "title AS wanted_title", "signature", "explode(sequence(year - 1, year + 1)) AS year"
     )
     offers = signatures.where("NOT wanted").selectExpr("title_id AS offered_id", "title", "signature", "year")
-    compared = lookup(offers, probes, ["signature", "year"]).selectExpr(
+    compared = join_many(offers, probes, ["signature", "year"]).selectExpr(
         "title_id",
         "offered_id",
         "size(array_intersect(title, wanted_title)) AS shared",

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from colophon.functions.expressions import literal
+from colophon.functions.expressions import literal, merge_group
 from colophon.models.linear import LinearModel
 from colophon.operators.classify import RESEARCH_THRESHOLD, is_research, overridden
 from colophon.operators.features import FEATURES
@@ -13,8 +13,8 @@ from colophon.operators.features import FEATURES
 COUNT_FEATURES = tuple(name for name in FEATURES if not name.startswith("has_"))
 # The least value of each drift bin but the first, which takes everything up to 0.
 DRIFT_BIN_STARTS = (1, 2, 4, 8, 16, 32)
-# Keeps the rank error of a percentile below 0.0002.
-_QUANTILE_SKETCH_SIZE = 16_384
+# At this size a percentile's rank is off by less than 0.0004 with 99% confidence.
+_QUANTILE_SKETCH_SIZE = 8_192
 
 
 def confusion_by_threshold(labelled: DataFrame, thresholds_pct: Sequence[int] = range(10, 100, 10)) -> DataFrame:
@@ -110,10 +110,14 @@ def feature_quantiles(scored: DataFrame, percentiles: Sequence[int] = (10, 25, 5
     sketches = ", ".join(
         f"{literal(name)}, kll_sketch_agg_bigint({name}, {_QUANTILE_SKETCH_SIZE})" for name in COUNT_FEATURES
     )
-    by_class = scored.groupBy("is_research").agg(F.expr("count(*) AS works"), F.expr(f"map({sketches}) AS sketches"))
-    values = F.kll_sketch_get_quantile_bigint("sketch", F.lit([pct / 100 for pct in percentiles]))
-    return (
-        by_class.select("is_research", "works", F.explode("sketches").alias("feature", "sketch"))
-        .select("*", F.explode(F.map_from_arrays(F.lit(list(percentiles)), values)).alias("percentile", "feature_value"))
-        .select("is_research", "feature", "percentile", "works", "feature_value")
+    parts = scored.groupBy("is_research", merge_group()).agg(
+        F.expr("count(*) AS works"), F.expr(f"map({sketches}) AS sketches")
+    )
+    merged = (
+        parts.selectExpr("is_research", "works", "explode(sketches) AS (feature, sketch)")
+        .groupBy("is_research", "feature")
+        .agg(F.sum("works").alias("works"), F.kll_merge_agg_bigint("sketch", _QUANTILE_SKETCH_SIZE).alias("sketch"))
     )
+    values = F.kll_sketch_get_quantile_bigint("sketch", F.lit([pct / 100 for pct in percentiles]))
+    by_percentile = F.explode(F.map_from_arrays(F.lit(list(percentiles)), values)).alias("percentile", "feature_value")
+    return merged.select("*", by_percentile).select("is_research", "feature", "percentile", "works", "feature_value")

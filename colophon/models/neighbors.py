@@ -51,11 +51,11 @@ def neighbor_votes(works: DataFrame, neighbors: int = 15) -> DataFrame:
     labelled = works.where("verdict IS NOT NULL").select(*_POINT, "work_id", "verdict", rank.alias("rank"))
     # Of labelled works with equal features, only the first few can ever be neighbours.
     points, point_count = materialize_with(labelled.where(F.col("rank") <= neighbors).drop("rank"), F.count("*"))
-    cells = works.sparkSession.sparkContext.broadcast(_plan_cells(points, point_count, neighbors))
+    cells = _plan_cells(points, point_count, neighbors)
 
     def in_cells(rows: DataFrame) -> DataFrame:
         columns = rows.withColumn("cell", F.lit(0).cast("long")).schema
-        return materialize(rows.mapInPandas(lambda frames: _route(cells.value, frames), columns))
+        return materialize(rows.mapInPandas(partial(_route, cells), columns))
 
     unlabelled = works.where("verdict IS NULL")
     points = in_cells(points)

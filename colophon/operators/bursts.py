@@ -21,7 +21,9 @@ def deposit_bursts(deposits: DataFrame, gap: timedelta = BURST_GAP) -> DataFrame
     """
     gap_micros = gap // timedelta(microseconds=1)
     slotted = deposits.withColumn("slot", floor_div(F.unix_micros("indexed_at"), gap_micros))
-    slots = slotted.groupBy("member_id", "slot").agg(F.min("indexed_at").alias("opens"), F.max("indexed_at").alias("closes"))
+    slots = slotted.groupBy("member_id", "slot").agg(
+        F.min("indexed_at").alias("opens"), F.max("indexed_at").alias("closes")
+    )
     in_time = Window.partitionBy("member_id").orderBy("slot")
     pause = F.unix_micros("opens") - F.unix_micros(F.lag("closes").over(in_time))
     numbered = slots.withColumn("pause", pause).select(

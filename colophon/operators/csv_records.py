@@ -175,10 +175,11 @@ def _follow_quotes(steps: DataFrame, window: WindowSpec) -> DataFrame:
     A step keeps the state, flips it, or sets it whatever it was. So the state after a step is the
     one last set, or else the starting one, flipped as often as it has been since.
     """
-    flipped = steps.withColumn("odd_flips", F.count_if(F.expr("open_from_outside AND NOT open_from_inside")).over(window) % 2 == 1)
+    flips = F.expr("count_if(open_from_outside AND NOT open_from_inside)").over(window)
     unflipped_state = F.expr("IF(open_from_outside = open_from_inside, open_from_outside != odd_flips, NULL)")
     return (
-        flipped.withColumn("last_set", F.last(unflipped_state, ignorenulls=True).over(window))
+        steps.withColumn("odd_flips", flips % 2 == 1)
+        .withColumn("last_set", F.last(unflipped_state, ignorenulls=True).over(window))
         .withColumns(
             {
                 "open_from_outside": F.expr("coalesce(last_set, false) != odd_flips"),

@@ -4,13 +4,14 @@ Each pass is stored in the shared folder, so plans stay small and a lost executo
 pass in progress. Nodes with very many links are pre-aggregated or salted.
 """
 
+from contextlib import AbstractContextManager
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from colophon.operators.joins import find_hot_keys, lookup
-from colophon.sources.workspace import materialize, materialize_with
+from colophon.sources.workspace import cached, materialize, materialize_with
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -60,15 +61,18 @@ def page_rank(nodes: DataFrame, links: DataFrame, iterations: int = 20, damping:
     )
     graph, size = materialize_with(graph, F.count("*"))
 
-    scores = graph.withColumn("score", F.lit(1 / max(size, 1)))
-    for _ in range(iterations if size else 0):
-        shares = scores.select(F.explode("targets").alias("node"), F.expr("try_divide(score, out_links) AS share"))
-        inflow = shares.groupBy("node").agg((damping * F.sum("share")).alias("inflow"))
-        inflow, linked_score = materialize_with(inflow, F.sum("inflow"))
+    def with_scores(rows: DataFrame, inflow: DataFrame, linked_score: float | None) -> DataFrame:
         # Whatever did not flow along a link is spread evenly.
-        base = (1 - (linked_score or 0.0)) / size
-        scores = graph.join(inflow, "node", "left").withColumn("score", F.expr("coalesce(inflow, 0D)") + base)
-    return scores.select("node", "in_links", "out_links", "score")
+        base = (1 - (linked_score or 0.0)) / max(size, 1)
+        return rows.join(inflow, "node", "left").withColumn("score", F.expr("coalesce(inflow, 0D)") + base)
+
+    flow = graph.selectExpr("node", "0D AS inflow").limit(0), 0.0
+    with _kept_by(graph.where("out_links > 0"), "node") as senders:
+        for _ in range(iterations):
+            shares = with_scores(senders, *flow).selectExpr("explode(targets) AS node", "score / out_links AS share")
+            inflow = shares.groupBy("node").agg((damping * F.sum("share")).alias("inflow"))
+            flow = materialize_with(inflow, F.sum("inflow"))
+    return with_scores(graph, *flow).select("node", "in_links", "out_links", "score")
 
 
 def nearest_targets(links: DataFrame, targets: DataFrame) -> DataFrame:
@@ -80,10 +84,18 @@ def nearest_targets(links: DataFrame, targets: DataFrame) -> DataFrame:
     links, size = materialize_with(links, F.count("*"))
     hubs = find_hot_keys(links, ["target"], size)
     reached, found = materialize_with(targets.selectExpr("node", "0 AS distance", "node AS nearest"), F.count("*"))
-    for distance in count():
-        if not found:
-            return reached
-        frontier = reached.where(F.col("distance") == distance).withColumnRenamed("node", "target")
-        stepped = lookup(links, frontier, ["target"], hot=hubs).selectExpr("source", "distance + 1", "nearest")
-        best = reached.union(stepped).groupBy("node").agg(F.expr("min(struct(distance, nearest)) AS best"))
-        reached, found = materialize_with(best.select("node", "best.*"), F.count_if(F.col("distance") > distance))
+    distance = 0
+    with _kept_by(hubs.spread(links, "salt"), "target", "salt") as incoming:
+        while found:
+            frontier = reached.where(F.col("distance") == distance).withColumnRenamed("node", "target")
+            stepped = incoming.join(hubs.copy(frontier, "salt"), ["target", "salt"])
+            paths = reached.union(stepped.selectExpr("source", "distance + 1", "nearest"))
+            best = paths.groupBy("node").agg(F.expr("min(struct(distance, nearest)) AS best")).select("node", "best.*")
+            distance += 1
+            reached, found = materialize_with(best, F.count_if(F.col("distance") == distance))
+    return reached
+
+
+def _kept_by(rows: DataFrame, *keys: str) -> AbstractContextManager[DataFrame]:
+    """The rows cached by their join keys, so that no pass has to shuffle or sort them again."""
+    return cached(rows.repartition(*keys).sortWithinPartitions(*keys))

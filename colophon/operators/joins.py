@@ -2,77 +2,96 @@
 
 Adaptive execution splits a skewed partition only if both sides were shuffled for that very join,
 which is not so when one of them comes out of an aggregation on the join key. So hot keys are
-found and salted here.
+found and salted here. That changes which task handles a row, never the result.
 """
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A key with fewer rows than this is never worth splitting.
-MIN_HOT_ROWS = 50_000
+MIN_HOT_ROWS = 20_000
 MAX_BROADCAST_BYTES = 32 << 20
+# Beyond this many hot keys, no further key can hold a large share.
 _MAX_HOT_KEYS = 2_000
+_PROBES_PER_HOT_KEY = 50
 _ROW_OVERHEAD_BYTES = 64
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of the keys that would overfill a task, and the number of tasks to spread each over."""
+    """The values of ``keys`` that would overfill a task: their hashes, by the tasks that each needs."""
 
-    hashes: tuple[int, ...] = ()
-    splits: int = 1
+    keys: tuple[str, ...]
+    hashes_by_tasks: dict[int, list[int]] = field(default_factory=dict)
+
+    def spread(self, rows: DataFrame, salt: str) -> DataFrame:
+        """Add a ``salt`` column that deals each hot key's rows out to its tasks."""
+        # The salt depends only on the row and its place, so a retried task deals it the same way.
+        return rows.withColumn(salt, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), self._tasks()))
+
+    def copy(self, rows: DataFrame, salt: str) -> DataFrame:
+        """Repeat each hot key's rows for every ``salt`` that ``spread`` gives it."""
+        return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), self._tasks() - 1)))
+
+    def _tasks(self) -> Column:
+        cases = (
+            f"IF(xxhash64({', '.join(self.keys)}) IN ({', '.join(f'{value}L' for value in hashes)}), {tasks}, NULL)"
+            for tasks, hashes in self.hashes_by_tasks.items()
+        )
+        return F.expr(f"coalesce({', '.join([*cases, '1'])})")
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], row_count: int | None = None) -> HotKeys:
-    """Find the keys with more than one partition's share of the rows, from a frequent-items sketch.
+    """Estimate which keys have more than one partition's share of the rows.
 
     A known ``row_count`` saves the scan where there are too few rows for any key to be hot.
     """
+    hot = HotKeys(tuple(keys))
     if row_count is not None and row_count <= MIN_HOT_ROWS:
-        return HotKeys()
-    frequent = F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(_MAX_HOT_KEYS), F.lit(10 * _MAX_HOT_KEYS))
-    total, top = rows.agg(F.count("*"), F.filter(frequent, lambda key: key["count"] > MIN_HOT_ROWS)).first()
+        return hot
+    fraction = min(1.0, _PROBES_PER_HOT_KEY / MIN_HOT_ROWS)
+    probes = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction, seed=0)
+    frequent = probes.rollup("key").count().where(F.col("count") > MIN_HOT_ROWS * fraction)
+    counts = dict(frequent.orderBy(F.desc("count"), "key").take(_MAX_HOT_KEYS))
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    share = max(total / partitions, MIN_HOT_ROWS)
-    hot = {key_hash: count for key_hash, count in top if count > share}
-    return HotKeys(tuple(hot), math.ceil(max(hot.values(), default=1) / share))
+    share = max(counts.pop(None, 0) / partitions, MIN_HOT_ROWS * fraction)
+    for key_hash, count in counts.items():
+        if count > share:
+            # Several pieces per share, since pieces land in partitions at random.
+            hot.hashes_by_tasks.setdefault(4 << math.ceil(math.log2(count / share)), []).append(key_hash)
+    return hot
 
 
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", hot: HotKeys | None = None
 ) -> DataFrame:
-    """Join rows, of which many may share a key, to a table that has few rows per key.
+    """An inner or left (outer, semi, anti) join of rows that may share keys to a table with few per key.
 
-    The rows of a hot key are spread over several tasks, each of which gets a copy of the key's table
-    rows. The result is that of a plain inner or left (outer, semi, anti) join. Unless ``hot`` is
-    given, finding those keys scans ``rows`` an extra time, so they should come from stored data.
+    Unless ``hot`` is given, finding the hot keys scans ``rows`` once more, so they should come from
+    stored data.
     """
     hot = hot or find_hot_keys(rows, keys)
-    if not hot.hashes:
+    if not hot.hashes_by_tasks:
         return rows.join(table, list(keys), how)
-    splits = F.when(_is_hot(keys, hot), hot.splits).otherwise(1)
-    # The salt depends only on the row and its place, so a retried task sends it the same way.
-    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), splits))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), splits - 1)))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    return hot.spread(rows, "_salt").join(hot.copy(table, "_salt"), [*keys, "_salt"], how).drop("_salt")
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure stored rows, and tell whether every executor can hold a copy of them."""
-    size = F.sum(F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES)
-    return (rows.agg(size).first()[0] or 0) <= MAX_BROADCAST_BYTES
+def join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join of stored data in which a key may be hot on either side, or on both."""
+    hot_left, hot_right = find_hot_keys(left, keys), find_hot_keys(right, keys)
+    if not hot_right.hashes_by_tasks:
+        return lookup(left, right, keys, hot=hot_left)
+    salt = "_right_salt"
+    return lookup(hot_right.copy(left, salt), hot_right.spread(right, salt), [*keys, salt], hot=hot_left).drop(salt)
 
 
 def filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """Semi or anti join with stored keys that are usually few, and then need no shuffle of the rows."""
-    if fits_broadcast(keys):
+    """A semi or anti join with stored keys. They are measured, and if they are few, no row is shuffled."""
+    size = F.sum(F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES)
+    if (keys.agg(size).first()[0] or 0) <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(keys), keys.columns, how)
-    return lookup(rows, keys, keys.columns, how)
-
-
-def _is_hot(keys: Sequence[str], hot: HotKeys) -> Column:
-    return F.expr(f"xxhash64({', '.join(keys)}) IN ({', '.join(f'{key_hash}L' for key_hash in hot.hashes)})")
+    return lookup(rows, keys.distinct(), keys.columns, how)

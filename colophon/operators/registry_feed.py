@@ -68,5 +68,5 @@ def merge_updates(works: DataFrame, winners: DataFrame) -> DataFrame:
     origin = F.when(applies & (F.col("origin") == "snapshot"), "updated").otherwise(
         F.coalesce("origin", F.lit("inserted"))
     )
-    merged = pairs.select("doi", F.when(applies, F.col("new")).otherwise(F.col("old")).alias("work"), origin.alias("origin"))
-    return merged.select("doi", "work.*", "origin")
+    work = F.when(applies, F.col("new")).otherwise(F.col("old"))
+    return pairs.withColumns({"work": work, "origin": origin}).select("doi", "work.*", "origin")

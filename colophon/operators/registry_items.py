@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from colophon.functions.expressions import literals, once
-from colophon.functions.json_text import is_array_sql, is_json, is_object_sql, parse_object
+from colophon.functions.json_text import elements_sql, entries_sql, is_array_sql, is_json, is_object_sql, parse_object
 from colophon.functions.registry_fields import DATE_KEYS, date_parts_sql, date_sql, snapshot_of
 
 READABLE = "ok"
+_USUAL_NESTING = 7
 # The JSON parser refuses deeper documents.
 _MAX_NESTING = 1_000
 
@@ -83,22 +84,11 @@ def date_occurrences(items: DataFrame) -> DataFrame:
     Adds ``key_path`` (such as ``license.1.start``), ``date_key``, ``date_value`` and ``parts``, the
     number of parts given. Each item is searched level by level within its own row.
     """
-    keyed = "(e, i) -> named_struct('path', concat(n.path, '.', e.key), 'key', e.key, 'value', e.value)"
-    numbered = "(x, i) -> named_struct('path', concat(n.path, '.', i + 1), 'key', '', 'value', x)"
-    children = f"""flatten(transform(search.level, n -> coalesce(
-        transform(map_entries(try_cast(n.value AS map<string, variant>)), {keyed}),
-        transform(try_cast(n.value AS array<variant>), {numbered}),
-        array())))"""
-    is_date = f"n.key IN ({literals(DATE_KEYS)})"
-    worth_keeping = f"{is_date} OR {is_object_sql('n.value')} OR {is_array_sql('n.value')}"
     nodes = "array<struct<path: string, key: string, value: variant>>"
-    found = f"""aggregate(
-        sequence(0, {_MAX_NESTING}),
-        named_struct('level', cast(array(struct('', '', item)) AS {nodes}), 'found', cast(array() AS {nodes})),
-        (search, depth) -> IF(size(search.level) = 0, search, named_struct(
-            'level', filter({children}, n -> {worth_keeping}),
-            'found', concat(search.found, filter(search.level, n -> {is_date})))),
-        search -> search.found)"""
+    start = f"named_struct('level', cast(array(struct('', '', item)) AS {nodes}), 'found', cast(array() AS {nodes}))"
+    # Every step costs a copy even if nothing is left, so only unusually deep items take them all.
+    deeper = _search_dates_sql("search", _MAX_NESTING, "search.found")
+    found = _search_dates_sql(start, _USUAL_NESTING, f"IF(size(search.level) = 0, search.found, {deeper})")
     kept = [name for name in items.columns if name != "item"]
     return items.selectExpr(*kept, f"explode({found}) AS node").selectExpr(
         *kept,
@@ -107,3 +97,19 @@ def date_occurrences(items: DataFrame) -> DataFrame:
         f"{date_sql('node.value')} AS date_value",
         f"array_size({date_parts_sql('node.value')}) AS parts",
     )
+
+
+def _search_dates_sql(start: str, levels: int, result: str) -> str:
+    """Move a ``search`` down some levels, adding the dates of each ``level`` to those ``found``."""
+    is_date = f"key IN ({literals(DATE_KEYS)})"
+    is_nested = f"{is_object_sql('e.value')} OR {is_array_sql('e.value')}"
+    numbered = f"transform({elements_sql('n.value')}, (x, i) -> named_struct('key', string(i + 1), 'value', x))"
+    children = f"""transform(
+        filter(
+            coalesce({entries_sql("n.value")}, {numbered}, array()),
+            e -> e.{is_date} OR (e.key != 'date-parts' AND ({is_nested}))),
+        e -> named_struct('path', concat(n.path, '.', e.key), 'key', e.key, 'value', e.value))"""
+    step = f"""named_struct(
+        'level', flatten(transform(search.level, n -> {children})),
+        'found', concat(search.found, filter(search.level, n -> n.{is_date})))"""
+    return f"aggregate(sequence(1, {levels}), {start}, (search, depth) -> {step}, search -> {result})"

@@ -11,7 +11,6 @@ from colophon.functions.text import doi_key
 from colophon.operators.newest import newest
 from colophon.operators.normalize import item_misfit_sql, raw_item_type, typed_works
 from colophon.operators.registry_items import READABLE, explode_items, parse_shards, shard_items
-from colophon.schemas import works_schema
 
 # Of several items with one DOI, the greatest in these columns is kept.
 ITEM_VERSION = ("indexed", "file_path", "item_no")
@@ -57,10 +56,6 @@ def works_with_doi(shards: DataFrame, schema: T.StructType, keep: Sequence[str]
     return all_works(shards, schema, keep).withColumn("doi", doi_key(F.col("doi"))).where("doi IS NOT NULL")
 
 
-def unique_works(shards: DataFrame, *fields: str) -> DataFrame:
-    """One work per lower-cased DOI: the last indexed of its ``copies``.
-
-    ``fields`` are the dotted paths of the works table to build, besides ``doi`` and ``indexed``.
-    """
-    works = works_with_doi(shards, works_schema("doi", "indexed", *fields))
-    return newest(works, ["doi"], ITEM_VERSION, count_as="copies")
+def unique_works(shards: DataFrame, schema: T.StructType) -> DataFrame:
+    """One work per lower-cased DOI: the last indexed of its ``copies``. The schema needs ``doi`` and ``indexed``."""
+    return newest(works_with_doi(shards, schema), ["doi"], ITEM_VERSION, count_as="copies")

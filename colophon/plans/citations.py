@@ -27,13 +27,15 @@ def citations_after_retraction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_most_cited(spark: SparkSession, data_dir: str) -> DataFrame:
     """The DOIs that a thousandth or more of the latest snapshot's references name."""
-    return registry_citations.most_cited(all_works(Dataset(spark, data_dir).latest_shards(), works_schema("reference.doi")))
+    works = all_works(Dataset(spark, data_dir).latest_shards(), works_schema("reference.doi"))
+    return registry_citations.most_cited(works)
 
 
 def journal_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each journal's two-year citation rate, with only its research articles counting as citable."""
     works = Dataset(spark, data_dir).current_inputs("source_id", "publication_year", "referenced_works")
-    return index_citations.two_year_impact(classify(works, BASELINE_MODEL).withColumn("citable", F.expr("eligible AND is_research")))
+    scored = classify(works, BASELINE_MODEL).withColumn("citable", F.expr("eligible AND is_research"))
+    return index_citations.two_year_impact(scored)
 
 
 def citation_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,4 +50,5 @@ def citation_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retraction_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every work that builds on a retracted work through a chain of citations, and how directly."""
-    return index_citations.retraction_distances(Dataset(spark, data_dir).index_works("referenced_works", "is_retracted"))
+    works = Dataset(spark, data_dir).index_works("referenced_works", "is_retracted")
+    return index_citations.retraction_distances(works)

@@ -21,7 +21,8 @@ retracted AS (
     WHERE lower(entry.type) = 'retraction' AND entry.doi != '' GROUP BY 1)
 SELECT retracted_doi, len(notice_dois) AS notices, retracted_on, count(citing_doi) AS citing_works,
     count(*) FILTER (issued > retracted_on) AS citing_after
-FROM retracted LEFT JOIN links ON cited_doi = retracted_doi AND NOT list_contains(notice_dois, citing_doi) GROUP BY ALL"""
+FROM retracted LEFT JOIN links ON cited_doi = retracted_doi AND NOT list_contains(notice_dois, citing_doi)
+GROUP BY ALL"""
 
 # The exact counts that ``approx_most_cited`` estimates.
 EXACT_MENTIONS = f"""WITH {REGISTRY}
@@ -60,7 +61,8 @@ ranks AS (
 SELECT work_id, in_links, out_links, score FROM ranks WHERE step = 20"""
 
 CITATION_COMPONENTS = f"""{_GRAPH},
-edges AS MATERIALIZED (FROM links UNION SELECT target, source FROM links UNION SELECT work_id, work_id FROM current_lines),
+edges AS MATERIALIZED (
+    FROM links UNION SELECT target, source FROM links UNION SELECT work_id, work_id FROM current_lines),
 spread AS (
     SELECT work_id, work_id AS label, true AS changed FROM current_lines
     UNION ALL

@@ -22,7 +22,9 @@ def scan_jsonl_gz(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines and characters found in each dated folder; files in the dump's root are skipped."""
     lines = read_index_dump(spark, Dataset(spark, data_dir).land_index_dump())
-    return lines.groupBy("updated_date").agg(F.count("*").alias("line_count"), F.sum(F.length("line_text")).alias("characters"))
+    return lines.groupBy("updated_date").agg(
+        F.count("*").alias("line_count"), F.sum(F.length("line_text")).alias("characters")
+    )
 
 
 def filter_json_objects(spark: SparkSession, data_dir: str) -> DataFrame:

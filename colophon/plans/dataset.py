@@ -1,5 +1,7 @@
 """A dataset folder: the raw files of all sources, archived as Parquet tables ``<name>.parquet``."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -11,8 +13,8 @@ from colophon.operators.classify import current_inputs, model_inputs, score_curr
 from colophon.operators.index_works import current_works
 from colophon.operators.registry_items import latest_shards
 from colophon.operators.registry_works import unique_works
-from colophon.schemas import parse_declared
-from colophon.sources.files import total_bytes
+from colophon.schemas import parse_declared, works_schema
+from colophon.sources.files import scan_bytes
 from colophon.sources.landing import land_deliveries, land_index_dump, land_shards
 from colophon.sources.workspace import Workspace
 
@@ -45,7 +47,7 @@ class Dataset:
     def read(self, name: str) -> DataFrame:
         """One of the tables."""
         reader = self._spark.read.schema(_COLUMNS[name]) if name in _COLUMNS else self._spark.read
-        return reader.parquet(self._path(name))
+        return reader.parquet(f"{self._folder}/{name}.parquet")
 
     def schema(self, key: str) -> T.StructType:
         """One of the declared schemas."""
@@ -60,11 +62,15 @@ class Dataset:
 
     def latest_shards(self) -> DataFrame:
         """The files of the latest registry snapshot."""
-        return self._for_parsing("registry_shards", "file_path", latest_shards(self.read("registry_shards")))
+        return self._for_parsing("registry_shards", "file_path", latest_shards)
 
     def registry_works(self, *fields: str) -> DataFrame:
         """The given fields of the latest snapshot's works, one per DOI."""
-        return unique_works(self.latest_shards(), *fields)
+        return unique_works(self.latest_shards(), works_schema("doi", "indexed", *fields))
+
+    def updates(self) -> DataFrame:
+        """All messages of the registry's change feed."""
+        return self._for_parsing("registry_updates", "update_id")
 
     def index_lines(self) -> DataFrame:
         """All lines of the index dump."""
@@ -88,7 +94,8 @@ class Dataset:
 
     def json_lines(self) -> DataFrame:
         """The lines of all delivered JSON Lines files."""
-        return self.read("delivery_lines").where(F.col("file_path").startswith("jsonl/"))
+        in_folder = F.col("file_path").startswith("jsonl/")
+        return self._for_parsing("delivery_lines", "line_id", lambda lines: lines.where(in_folder))
 
     def land_shards(self, shards: DataFrame) -> str:
         """Restore registry files to the workspace, and return their root folder."""
@@ -106,16 +113,14 @@ class Dataset:
         land_deliveries(lines, root := self.workspace.folder("deliveries"))
         return f"{root}/{folder}"
 
-    def _path(self, name: str) -> str:
-        return f"{self._folder}/{name}.parquet"
-
-    def _for_parsing(self, name: str, unique_key: str, rows: DataFrame | None = None) -> DataFrame:
+    def _for_parsing(self, name: str, key: str, select: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """A table of JSON, spread over the cores if it is too small to be split but worth the trouble.
 
         Parsing is most of any plan's work, and compressed JSON is several times larger than it looks.
+        A table of any real size has enough splits, and is not shuffled.
         """
-        rows = self.read(name) if rows is None else rows
-        cores, size = self._spark.sparkContext.defaultParallelism, total_bytes(self._spark, self._path(name))
-        if _SMALLEST_SPLIT_BYTES / 4 < size < _SMALLEST_SPLIT_BYTES * cores / 2:
-            return rows.repartition(cores, unique_key)
+        table, cores = self.read(name), self._spark.sparkContext.defaultParallelism
+        rows = select(table) if select else table
+        if _SMALLEST_SPLIT_BYTES / 4 < scan_bytes(table) < _SMALLEST_SPLIT_BYTES * cores / 2:
+            return rows.repartition(cores, key)
         return rows

@@ -14,7 +14,8 @@ _NODE_FITS = " ".join(f"WHEN '{kind}' THEN {test.replace('@', 'text')}" for kind
 
 
 def _misfit(**columns: str) -> str:
-    cases = (f"WHEN {name} NOTNULL AND NOT ({_FITS[kind].replace('@', name)}) THEN '{name}'" for name, kind in columns.items())
+    tests = {name: _FITS[kind].replace("@", name) for name, kind in columns.items()}
+    cases = (f"WHEN {name} NOTNULL AND NOT ({test}) THEN '{name}'" for name, test in tests.items())
     return f"CASE {' '.join(cases)} END"
 
 
@@ -54,7 +55,8 @@ LOAD_TABLE_FROM_GLOB = f"""{_WITH_JSON}
 SELECT unnest(record) FROM checked
 WHERE matches_glob AND NOT blank AND file_path NOT IN (SELECT file_path FROM checked WHERE NOT blank AND NOT sound)"""
 
-LOAD_JSONL_STRICT = f"{LOAD_TABLE_FROM_GLOB} AND file_path NOT IN (SELECT file_path FROM checked WHERE undeclared NOTNULL)"
+LOAD_JSONL_STRICT = f"""{LOAD_TABLE_FROM_GLOB}
+    AND file_path NOT IN (SELECT file_path FROM checked WHERE undeclared NOTNULL)"""
 
 LOAD_TABLE_FROM_URI = f"""{_WITH_JSON},
 loads AS (
@@ -67,7 +69,9 @@ SELECT provider, ignore_unknown_values,
 FROM loads LEFT JOIN checked ON split_part(file_path, '/', 2) = provider GROUP BY 1, 2"""
 
 
-def _csv_load(folder: str, delimiter: str = ",", quote: str = '"', skip: int = 0, widths: str = "= 6", multiline: bool = False) -> str:
+def _csv_load(
+    folder: str, delimiter: str = ",", quote: str = '"', skip: int = 0, widths: str = "= 6", multiline: bool = False
+) -> str:
     quote = quote.replace("'", "''")
     quoted = f"{quote}(?:[^{quote}]|{quote}{quote})*{quote}"
     cell = rf"(?:{quoted}(?:[^{quote}{delimiter}\n][^{delimiter}\n]*)?|[^{quote}{delimiter}\n][^{delimiter}\n]*|)"
@@ -77,16 +81,19 @@ def _csv_load(folder: str, delimiter: str = ",", quote: str = '"', skip: int = 0
     files AS (
         SELECT file_path, array_to_string(list(line_text ORDER BY line_id)[{skip + 1}:], chr(10)) || chr(10) AS content
         FROM delivery_lines WHERE regexp_full_match(file_path, '{folder}/[^/]*/[^/]*\.csv') GROUP BY file_path),
-    records AS (SELECT file_path, unnest(regexp_extract_all(content, '{record}'))[:-2] || '{delimiter}' AS record FROM files),
+    records AS (
+        SELECT file_path, unnest(regexp_extract_all(content, '{record}'))[:-2] || '{delimiter}' AS record FROM files),
     split AS (
         SELECT file_path, regexp_full_match(record, '(?:{cell}{delimiter})*') AS closed,
             [nullif(IF(x[1] = '{quote}', replace(x[2:-2], '{quote}{quote}', '{quote}'), x), '')
                 FOR x IN regexp_extract_all(record, '({cell}){delimiter}', 1)] AS cells
         FROM records WHERE record != '{delimiter}'),
     named AS (SELECT *, {", ".join(f"cells[{i}] AS {name}" for i, name in enumerate(columns, 1))} FROM split)
-    SELECT doi, title, member::BIGINT AS member, issued::DATE AS issued, abstract::BOOL AS abstract, score::DOUBLE AS score
+    SELECT doi, title, member::BIGINT AS member, issued::DATE AS issued, abstract::BOOL AS abstract,
+        score::DOUBLE AS score
     FROM (FROM named QUALIFY bool_and(closed AND len(cells) {widths}
-        AND {_misfit(member="INTEGER", issued="DATE", abstract="BOOLEAN", score="float")} ISNULL) OVER (PARTITION BY file_path))"""
+        AND {_misfit(member="INTEGER", issued="DATE", abstract="BOOLEAN", score="float")} ISNULL)
+        OVER (PARTITION BY file_path))"""
 
 
 LOAD_CSV = _csv_load("csv")

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from colophon.operators.conform import conform, misfit_sql
-from colophon.operators.csv_records import CsvDialect
 from colophon.operators.json_records import inspect_records, json_records
 from colophon.plans.dataset import Dataset
 from colophon.sources import tables
@@ -20,7 +19,9 @@ def load_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
 def union_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many records and files each DOI has when all files are read as one table, which keeps repeats."""
     records = _delivered_records(spark, data_dir).where("fault IS NULL")
-    return records.groupBy("record.doi").agg(F.count("*").alias("records"), F.count_distinct("file_path").alias("files"))
+    return records.groupBy("record.doi").agg(
+        F.count("*").alias("records"), F.count_distinct("file_path").alias("files")
+    )
 
 
 def conform_to_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +34,8 @@ def conform_to_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_unknown_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nested fields of each JSON line that loads when undeclared fields are ignored at every depth."""
     data = Dataset(spark, data_dir)
-    records = json_records(data.json_lines(), data.schema("delivery_nested"), ignore_unknown_values=True, keep=["line_id"])
+    schema = data.schema("delivery_nested")
+    records = json_records(data.json_lines(), schema, ignore_unknown_values=True, keep=["line_id"])
     return records.where("fault IS NULL").select("line_id", "record.author", "record.journal_issue")
 
 
@@ -55,7 +57,8 @@ def write_jsonl_gz(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the eligible works into folders that mirror the dump's dated ones, and read them back."""
     data = Dataset(spark, data_dir)
-    works, folder = data.eligible_inputs().select("line_id", "work_id", "doi", "updated_date"), data.workspace.folder("export")
+    works = data.eligible_inputs().select("line_id", "work_id", "doi", "updated_date")
+    folder = data.workspace.folder("export")
     write_dated_folders(works, folder)
     return read_json_lines(spark, folder, works.schema.toDDL())
 
@@ -72,4 +75,4 @@ def table_description(spark: SparkSession, data_dir: str) -> DataFrame:
 def _delivered_records(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     scan = scan_files(spark, f"{data.land_deliveries('jsonl')}/*", SourceFormat.JSONL)
-    return read_records(scan, data.schema("delivery_nested"), SourceFormat.JSONL, CsvDialect(), ignore_unknown_values=True)
+    return read_records(scan, data.schema("delivery_nested"), SourceFormat.JSONL, ignore_unknown_values=True)

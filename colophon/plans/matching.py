@@ -19,7 +19,8 @@ def match_unstructured_references(spark: SparkSession, data_dir: str) -> DataFra
 def match_works_without_doi(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registry works with nearly the same title and year as an index work that lacks a DOI."""
     data = Dataset(spark, data_dir)
-    return titles.match_by_title(data.index_works("doi", "title", "publication_year"), data.registry_works("title", "issued"))
+    index_works = data.index_works("doi", "title", "publication_year")
+    return titles.match_by_title(index_works, data.registry_works("title", "issued"))
 
 
 def disambiguate_authors(spark: SparkSession, data_dir: str) -> DataFrame:

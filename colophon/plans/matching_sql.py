@@ -4,7 +4,9 @@ from colophon.plans.classification_sql import INDEX
 from colophon.plans.registry_sql import REGISTRY
 
 MATCH_STRUCTURED_REFERENCES = f"""WITH {REGISTRY},
-entries AS (SELECT doi AS citing_doi, generate_subscripts(reference, 1)::INT AS reference_no, unnest(reference) AS entry FROM works)
+entries AS (
+    SELECT doi AS citing_doi, generate_subscripts(reference, 1)::INT AS reference_no, unnest(reference) AS entry
+    FROM works)
 SELECT citing_doi, reference_no, count(doi) AS candidates, IF(candidates = 1, min(doi), NULL) AS matched_doi
 FROM entries LEFT JOIN works
     ON lower(trim(container_title, ' ')) = lower(trim(entry.journal_title, ' '))
@@ -17,7 +19,8 @@ GROUP BY 1, 2"""
 _WORDS = r"list_distinct(regexp_extract_all(lower(title), '[\pL\p{Nd}]+'))"
 
 MATCH_WORKS_WITHOUT_DOI = f"""WITH {INDEX}, {REGISTRY},
-wanted AS MATERIALIZED (SELECT work_id, publication_year, {_WORDS} AS a FROM current_lines WHERE coalesce(doi, '') = ''),
+wanted AS MATERIALIZED (
+    SELECT work_id, publication_year, {_WORDS} AS a FROM current_lines WHERE coalesce(doi, '') = ''),
 offered AS MATERIALIZED (SELECT doi, year(issued) AS year, {_WORDS} AS b FROM works)
 SELECT work_id, doi, len(list_intersect(a, b)) / len(list_distinct(a || b)) AS similarity
 FROM wanted JOIN offered ON abs(publication_year - year) <= 1 WHERE len(a) >= 4 AND len(b) >= 4 AND similarity >= 0.8"""

@@ -40,7 +40,8 @@ def score_with_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many labels each supplied logistic model would change, by publication year."""
     data = Dataset(spark, data_dir)
-    return evaluation.label_changes(data.scored_works("publication_year"), read_linear_models(data.read("linear_models")))
+    models = read_linear_models(data.read("linear_models"))
+    return evaluation.label_changes(data.scored_works("publication_year"), models)
 
 
 def evaluate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

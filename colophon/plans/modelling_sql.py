@@ -13,7 +13,8 @@ verdicts AS (
 curated AS (SELECT * FROM scored LEFT JOIN verdicts USING (work_id))"""
 
 # What the training plans start from.
-WORKS_WITH_VERDICTS = f"{_WITH_VERDICTS} SELECT work_id, publication_year, verdict, override_rule, [{FEATURE_COLUMNS}] FROM curated"
+WORKS_WITH_VERDICTS = f"""{_WITH_VERDICTS}
+SELECT work_id, publication_year, verdict, override_rule, is_research, [{FEATURE_COLUMNS}] AS features FROM curated"""
 
 SCORE_WITH_SUPPLIED_MODEL = f"""WITH {INDEX}
 SELECT line_id, work_id, doi, model_proba, override_rule, proba, is_research FROM labelled_lines"""
@@ -41,12 +42,15 @@ FROM rescored GROUP BY 1, 2"""
 EVALUATE_CLASSIFIER = f"""{_WITH_VERDICTS},
 settings AS (SELECT unnest([true, false]) AS with_overrides, range::INT AS threshold_pct FROM range(10, 100, 10)),
 predictions AS (
-    SELECT with_overrides, threshold_pct, verdict, IF(with_overrides, proba, model_proba) >= threshold_pct / 100 AS predicted
+    SELECT with_overrides, threshold_pct, verdict,
+        IF(with_overrides, proba, model_proba) >= threshold_pct / 100 AS predicted
     FROM settings LEFT JOIN curated ON verdict NOTNULL)
 SELECT with_overrides, threshold_pct,
     count(*) FILTER (predicted AND verdict) AS true_pos, count(*) FILTER (predicted AND NOT verdict) AS false_pos,
-    count(*) FILTER (NOT predicted AND verdict) AS false_neg, count(*) FILTER (NOT predicted AND NOT verdict) AS true_neg,
-    true_pos / nullif(true_pos + false_pos, 0) AS precision_score, true_pos / nullif(true_pos + false_neg, 0) AS recall_score,
+    count(*) FILTER (NOT predicted AND verdict) AS false_neg,
+        count(*) FILTER (NOT predicted AND NOT verdict) AS true_neg,
+    true_pos / nullif(true_pos + false_pos, 0) AS precision_score,
+        true_pos / nullif(true_pos + false_neg, 0) AS recall_score,
     2 * true_pos / nullif(2 * true_pos + false_pos + false_neg, 0) AS f1_score
 FROM predictions GROUP BY 1, 2"""
 
@@ -66,7 +70,8 @@ shares AS (
 SELECT updated_month, feature, line_count, sum((p - q) * ln(p / q)) AS drift FROM shares GROUP BY ALL"""
 
 NEAREST_NEIGHBOR_LABELS = f"""{_WITH_VERDICTS},
-points AS MATERIALIZED (SELECT work_id, verdict, override_rule, [ln(1 + x) FOR x IN [{FEATURE_COLUMNS}]] AS place FROM curated),
+points AS MATERIALIZED (
+    SELECT work_id, verdict, override_rule, [ln(1 + x) FOR x IN [{FEATURE_COLUMNS}]] AS place FROM curated),
 nearest AS (
     SELECT a.work_id, a.override_rule, b.verdict FROM points a JOIN points b ON a.verdict ISNULL AND b.verdict NOTNULL
     QUALIFY row_number() OVER (PARTITION BY a.work_id

@@ -21,7 +21,8 @@ _RECORD_COLUMNS = (
 def normalize_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the latest snapshot as normalised JSON Lines, and show each record with its main fields."""
     data = Dataset(spark, data_dir)
-    records = jobs.normalize_snapshot(spark, data.land_shards(data.latest_shards()), data.workspace.folder("normalized"))
+    root = data.land_shards(data.latest_shards())
+    records = jobs.normalize_snapshot(spark, root, data.workspace.folder("normalized"))
     parsed = records.withColumn("fields", F.from_json("record", _RECORD_COLUMNS, {"dateFormat": "yyyy-MM-dd"}))
     return parsed.select("file_path", "item_no", "fields.*", "record")
 
@@ -51,7 +52,7 @@ def upsert_works_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     table, schema = data.workspace.table("current_works"), data.schema("works")
     jobs.start_current_works_table(data.latest_shards(), table, schema)
-    works = jobs.merge_feed(data.read("registry_updates"), table, schema)
+    works = jobs.merge_feed(data.updates(), table, schema)
     return works.select("doi", "origin", "update_id", "title", "member", "issued", "is_referenced_by_count")
 
 

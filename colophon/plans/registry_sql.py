@@ -1,6 +1,7 @@
 """DuckDB SQL that states the results of ``registry`` and ``registry_steps``."""
 
 _ID = [{"id": "text", "id-type": "text", "asserted-by": "text"}]
+_AFFILIATION = [{"acronym": ["text"], "name": "text", "id": _ID, "place": ["text"], "department": ["text"]}]
 _TYPED_VALUE = [{"type": "text", "value": "text"}]
 _REFERENCE_TEXTS = """article-title author component doi-asserted-by edition first-page isbn-type issn-type issue
     journal-title key series-title standard-designator standards-body unstructured volume volume-title year"""
@@ -18,7 +19,7 @@ _RAW_WORK = {
     "author": [
         {
             "ORCID": "text",
-            "affiliation": [{"acronym": ["text"], "name": "text", "id": _ID, "place": ["text"], "department": ["text"]}],
+            "affiliation": _AFFILIATION,
             "authenticated-orcid": "boolean",
             **dict.fromkeys(["family", "given", "name", "sequence", "suffix"], "text"),
         }
@@ -138,9 +139,11 @@ EXPORTED_FIELDS = _latest_items("doi, title, container_title, issn, archive, abs
 REFRESH_WORKS_TABLE = f"WITH {REGISTRY} SELECT {', '.join(_COLUMNS)} FROM typed WHERE is_latest AND NOT unconvertible"
 
 REFRESH_REQUESTED_SNAPSHOT = f"""WITH {REGISTRY}
-SELECT doi, title, member, issued, "indexed", is_referenced_by_count, snapshot || '/all.json.tar.gz' AS table_description
+SELECT doi, title, member, issued, "indexed", is_referenced_by_count,
+    snapshot || '/all.json.tar.gz' AS table_description
 FROM typed
-WHERE NOT unconvertible AND snapshot = (SELECT IF(bool_or(snapshot = '2024/12'), '2024/12', max(snapshot)) FROM files)"""
+WHERE NOT unconvertible
+    AND snapshot = (SELECT IF(bool_or(snapshot = '2024/12'), '2024/12', max(snapshot)) FROM files)"""
 
 DEDUPE_REGISTRY_WORKS = f"""WITH {REGISTRY}
 SELECT doi, file_path, item_no, copies, title, member, issued, "indexed" FROM works"""
@@ -151,11 +154,13 @@ _FEED_COLUMNS = {key: _RAW_WORK[key] for key in ("title", "member", "issued", "i
 FEED_WINNERS = f"""
 usable AS MATERIALIZED (
     SELECT * FROM registry_updates
-    WHERE doi != '' AND indexed_at NOTNULL AND CASE WHEN json_valid(item_json) THEN json_type(item_json) END = 'OBJECT'),
+    WHERE doi != '' AND indexed_at NOTNULL
+        AND CASE WHEN json_valid(item_json) THEN json_type(item_json) END = 'OBJECT'),
 winners AS (
     SELECT lower(doi) AS doi, update_id, indexed_at,
         {_columns("item_json", _FEED_COLUMNS)}
-    FROM usable QUALIFY row_number() OVER (PARTITION BY lower(usable.doi) ORDER BY indexed_at DESC, update_id DESC) = 1)"""
+    FROM usable QUALIFY row_number() OVER (PARTITION BY lower(usable.doi) ORDER BY indexed_at DESC,
+        update_id DESC) = 1)"""
 
 UPSERT_WORKS_UPDATES = f"""WITH {REGISTRY}, {FEED_WINNERS},
 applied AS (
@@ -211,7 +216,8 @@ SELECT member, date_key, count(*) AS occurrences, count(date_value) FILTER (part
 FROM dates GROUP BY ALL"""
 
 FIELD_FILL_RATES = rf"""WITH RECURSIVE {declared_paths("works")}, {REGISTRY},
-loaded AS MATERIALIZED (SELECT file_path, item_no, to_json(typed) AS work FROM typed WHERE is_latest AND NOT unconvertible),
+loaded AS MATERIALIZED (
+    SELECT file_path, item_no, to_json(typed) AS work FROM typed WHERE is_latest AND NOT unconvertible),
 filled AS (
     SELECT DISTINCT file_path, item_no, regexp_replace(node.fullkey[3:], '\[\d+\]|"', '', 'g') AS path
     FROM loaded, json_tree(work) AS node WHERE node.value::TEXT NOT IN ('null', '""', '[]'))
@@ -229,13 +235,15 @@ SNAPSHOT_DIFF = f"""WITH {REGISTRY},
 earlier AS (
     SELECT * FROM per_snapshot
     WHERE snapshot = (SELECT max(snapshot) FROM files WHERE snapshot < (SELECT max(snapshot) FROM files)))
-SELECT doi, CASE WHEN earlier.doi ISNULL THEN 'added' WHEN works.doi ISNULL THEN 'removed' ELSE 'changed' END AS change_kind,
+SELECT doi,
+    CASE WHEN earlier.doi ISNULL THEN 'added' WHEN works.doi ISNULL THEN 'removed' ELSE 'changed' END AS change_kind,
     IF(change_kind = 'changed', list_sort(list_distinct([{_DIFFERING}])), []) AS changed_columns
 FROM earlier FULL JOIN works USING (doi) WHERE change_kind != 'changed' OR changed_columns != []"""
 
 WORKS_HISTORY = f"""WITH {REGISTRY},
 snapshots AS (
-    SELECT snapshot, row_number() OVER (ORDER BY snapshot) AS place, lead(snapshot) OVER (ORDER BY snapshot) AS successor
+    SELECT snapshot, row_number() OVER (ORDER BY snapshot) AS place,
+        lead(snapshot) OVER (ORDER BY snapshot) AS successor
     FROM (SELECT DISTINCT snapshot FROM files WHERE snapshot NOTNULL)),
 islands AS (
     SELECT doi, title, member, publisher, snapshot, successor,

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from colophon.functions.registry_fields import snapshot_of
 from colophon.operators.normalize import raw_item_type
 from colophon.operators.registry_items import date_occurrences, shard_items
 from colophon.operators.registry_works import all_works
@@ -17,7 +18,8 @@ def select_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     root = data.land_shards(data.shards())
     snapshot = shards.select_snapshot(spark, root)
-    return shards.SnapshotFiles(spark, root, snapshot).paths.select(F.lit(snapshot).alias("snapshot"), "file_path")
+    paths = shards.SnapshotFiles(spark, root, snapshot).paths()
+    return paths.select(snapshot_of(F.col("file_path")).alias("snapshot"), "file_path")
 
 
 def scan_json_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +27,7 @@ def scan_json_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     root = data.land_shards(data.latest_shards())
     files = shards.SnapshotFiles(spark, root, shards.select_snapshot(spark, root))
-    items = shard_items(files.shards, raw_item_type(works_schema("doi")))
+    items = shard_items(files.shards(), raw_item_type(works_schema("doi")))
     return items.selectExpr("file_path", "item_no", "item.DOI AS doi")
 
 

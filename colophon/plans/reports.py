@@ -60,7 +60,8 @@ def journal_issn_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def research_share_by_journal(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each journal's yearly output is research."""
-    return research_output.journal_research_shares(Dataset(spark, data_dir).scored_works("source_id", "publication_year"))
+    scored = Dataset(spark, data_dir).scored_works("source_id", "publication_year")
+    return research_output.journal_research_shares(scored)
 
 
 def open_access_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +83,8 @@ def author_h_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def institution_collaboration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The network of institutions that publish research together."""
-    return research_output.collaboration_network(Dataset(spark, data_dir).scored_works("authorships", "publication_year"))
+    scored = Dataset(spark, data_dir).scored_works("authorships", "publication_year")
+    return research_output.collaboration_network(scored)
 
 
 def approx_distinct_authors(spark: SparkSession, data_dir: str) -> DataFrame:

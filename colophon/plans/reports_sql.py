@@ -29,7 +29,8 @@ FROM articles GROUP BY member"""
 FUNDER_OUTPUT = f"""{_BOTH},
 entries AS (SELECT doi, is_research, is_referenced_by_count, unnest(funder) AS entry FROM joined),
 credits AS (
-    SELECT lower(entry.doi) AS funder_doi, doi, is_research, is_referenced_by_count, flatten(list(entry.award)) AS awards
+    SELECT lower(entry.doi) AS funder_doi, doi, is_research, is_referenced_by_count,
+        flatten(list(entry.award)) AS awards
     FROM entries WHERE entry.doi != '' GROUP BY 1, 2, 3, 4)
 SELECT funder_doi, count(*) AS works, count(*) FILTER (is_research) AS research_works,
     sum(coalesce(is_referenced_by_count, 0))::BIGINT AS citations,
@@ -58,13 +59,15 @@ FROM articles GROUP BY 1, 2"""
 PUBLICATION_DELAY = f"""WITH {REGISTRY},
 delays AS (SELECT member, list_min([published_online, published_print]) - accepted AS delay FROM works)
 SELECT member, count(*) FILTER (delay >= 0) AS works, count(*) FILTER (delay < 0) AS negative_delays,
-    quantile_cont(delay, 0.5) FILTER (delay >= 0) AS median_days, quantile_cont(delay, 0.9) FILTER (delay >= 0) AS p90_days
+    quantile_cont(delay, 0.5) FILTER (delay >= 0) AS median_days,
+        quantile_cont(delay, 0.9) FILTER (delay >= 0) AS p90_days
 FROM delays WHERE member NOTNULL AND delay NOTNULL GROUP BY member"""
 
 AUTHOR_AFFILIATIONS = f"""WITH {REGISTRY},
 authors AS (SELECT doi, generate_subscripts(author, 1)::INT AS author_no, unnest(author) AS person FROM works),
 places AS (
-    SELECT *, unnest(IF(len(person.affiliation) > 0, generate_series(1, len(person.affiliation)), [NULL]))::INT AS affiliation_no
+    SELECT *, unnest(IF(len(person.affiliation) > 0, generate_series(1, len(person.affiliation)), [NULL]))::INT
+        AS affiliation_no
     FROM authors),
 ids AS (
     SELECT *, unnest(IF(len(place.id) > 0, generate_series(1, len(place.id)), [NULL]))::INT AS id_no
@@ -75,9 +78,11 @@ FROM ids"""
 
 JOURNAL_ISSN_GROUPS = f"""WITH RECURSIVE {REGISTRY},
 carried AS MATERIALIZED (
-    SELECT DISTINCT * FROM (SELECT doi, upper(trim(unnest(string_split(issn, ',')), ' ')) AS issn FROM works) WHERE issn != ''),
+    SELECT DISTINCT * FROM (SELECT doi, upper(trim(unnest(string_split(issn, ',')), ' ')) AS issn FROM works)
+    WHERE issn != ''),
 together AS MATERIALIZED (SELECT DISTINCT a.issn, b.issn AS other FROM carried a JOIN carried b USING (doi)),
-reach AS (FROM together UNION SELECT reach.issn, together.other FROM reach JOIN together ON reach.other = together.issn),
+reach AS (
+    FROM together UNION SELECT reach.issn, together.other FROM reach JOIN together ON reach.other = together.issn),
 journals AS (SELECT issn, min(other) AS journal_issn, count(*) AS issn_count FROM reach GROUP BY issn)
 SELECT DISTINCT issn, journal_issn, issn_count, count(*) OVER (PARTITION BY issn) AS issn_works,
     count(DISTINCT doi) OVER (PARTITION BY journal_issn) AS journal_works

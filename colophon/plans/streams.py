@@ -46,7 +46,8 @@ def stream_upsert_works(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_load_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append delivered JSON Lines records as they arrive, setting bad ones aside."""
     data = Dataset(spark, data_dir)
-    schema, is_json_lines = data.schema("delivery_nested"), F.col("file_path").rlike(r"\Ajsonl/[^/]*/[^/]*\.jsonl(\.gz)?\z")
+    schema = data.schema("delivery_nested")
+    is_json_lines = F.col("file_path").rlike(r"\Ajsonl/[^/]*/[^/]*\.jsonl(\.gz)?\z")
 
     def job(lines: DataFrame, table: str, checkpoint: str) -> DataStreamWriter:
         return ingest.load_deliveries(lines.where(is_json_lines), table, checkpoint, schema)

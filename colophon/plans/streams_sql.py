@@ -5,7 +5,8 @@ from colophon.plans.loading_sql import JSON_DELIVERIES
 from colophon.plans.registry_sql import FEED_WINNERS, REGISTRY
 
 _MESSAGES = """messages AS (
-    SELECT DISTINCT update_id, lower(doi) AS doi, member_id, indexed_at, epoch_us(received_at) - epoch_us(indexed_at) AS lag,
+    SELECT DISTINCT update_id, lower(doi) AS doi, member_id, indexed_at,
+        epoch_us(received_at) - epoch_us(indexed_at) AS lag,
         lag > 48 * 3600e6 AS late
     FROM registry_updates)"""
 
@@ -27,9 +28,11 @@ FROM messages WHERE indexed_at NOTNULL GROUP BY 1, 2"""
 
 STREAM_DEPOSIT_BURSTS = f"""WITH {_MESSAGES},
 pauses AS (
-    SELECT *, epoch_us(indexed_at) - lag(epoch_us(indexed_at)) OVER (PARTITION BY member_id ORDER BY indexed_at) AS pause
+    SELECT *,
+        epoch_us(indexed_at) - lag(epoch_us(indexed_at)) OVER (PARTITION BY member_id ORDER BY indexed_at) AS pause
     FROM messages WHERE member_id NOTNULL AND NOT late),
-numbered AS (SELECT *, count(*) FILTER (pause > 1800e6) OVER (PARTITION BY member_id ORDER BY indexed_at) AS burst FROM pauses)
+numbered AS (
+    SELECT *, count(*) FILTER (pause > 1800e6) OVER (PARTITION BY member_id ORDER BY indexed_at) AS burst FROM pauses)
 SELECT member_id, min(indexed_at) AS first_at, max(indexed_at) AS last_at, count(*) AS updates,
     count(DISTINCT nullif(doi, '')) AS works
 FROM numbered GROUP BY member_id, burst"""

@@ -2,6 +2,7 @@
 
 from enum import StrEnum
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,6 @@ from colophon.functions.expressions import literal
 from colophon.operators.conform import converted_sql, misfit_sql, undeclared_fields
 from colophon.operators.csv_records import CsvDialect, csv_records
 from colophon.operators.json_records import json_records
-from colophon.sources.files import decoded_uri
 
 # The short name needs the spark-avro module. Spark 4 ships the class itself with Spark SQL.
 AVRO_PROVIDERS = ("avro", "org.apache.spark.sql.avro.AvroFileFormat")
@@ -37,7 +37,7 @@ def spark_format(spark: SparkSession, source_format: SourceFormat) -> str:
     for provider in AVRO_PROVIDERS:
         try:
             spark.read.format(provider).schema("probe string").load([])
-        except PySparkException:
+        except (PySparkException, Py4JJavaError):
             continue
         return provider
     raise FormatUnavailable("This Spark cannot read Avro; add the org.apache.spark:spark-avro package")
@@ -49,7 +49,11 @@ def scan_files(spark: SparkSession, pattern: str, source_format: SourceFormat) -
 
 
 def read_records(
-    scan: DataFrame, schema: T.StructType, source_format: SourceFormat, csv: CsvDialect, ignore_unknown_values: bool
+    scan: DataFrame,
+    schema: T.StructType,
+    source_format: SourceFormat,
+    ignore_unknown_values: bool,
+    csv: CsvDialect = CsvDialect(),
 ) -> DataFrame:
     """The ``file_path``, typed ``record`` and ``fault``, if any, of every record in a scan."""
     if source_format == SourceFormat.JSONL:
@@ -79,4 +83,4 @@ def _columnar_records(scan: DataFrame, schema: T.StructType, ignore_unknown_valu
 
 
 def _file_path(scan: DataFrame) -> Column:
-    return decoded_uri(scan.metadataColumn("_metadata")["file_path"]).alias("file_path")
+    return scan.metadataColumn("_metadata")["file_path"].alias("file_path")

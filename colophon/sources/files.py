@@ -1,6 +1,8 @@
 """Paths on any file system that Spark is configured for."""
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
@@ -8,6 +10,8 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_OPEN_COST = "spark.sql.files.openCostInBytes"
+
 
 def _resolve(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -26,6 +30,12 @@ def qualified_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toUri().toASCIIString()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, if they are missing."""
+    file_system, hadoop_path = _resolve(spark, path)
+    file_system.mkdirs(hadoop_path)
+
+
 def escape_glob(path: str) -> str:
     """A pattern that matches exactly this path."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
@@ -55,24 +65,44 @@ def check_scheme(spark: SparkSession, uri: str) -> None:
         raise refusal from error
 
 
-def decoded_uri(uri: Column) -> Column:
-    """A file's URI without percent-encoding."""
-    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-
-
 def relative_path(spark: SparkSession, root: str, uri: Column) -> Column:
     """The path below ``root`` of a file, given by its URI."""
     root_path = unquote(urlsplit(qualified_uri(spark, root)).path).rstrip("/")
-    path = decoded_uri(F.regexp_replace(uri, r"\A[^:/]+:(?://[^/]*)?", ""))
+    encoded_path = F.regexp_replace(uri, r"\A[^:/]+:(?://[^/]*)?", "")
+    path = F.url_decode(F.replace(encoded_path, F.lit("+"), F.lit("%2B")))
     return F.substr(path, F.lit(len(root_path) + 2))
 
 
-def listed_files(scan: DataFrame) -> DataFrame:
-    """The ``uri`` of every file that Spark listed for a scan, also of those that yield no row."""
-    return scan.sparkSession.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
+def file_count(scan: DataFrame) -> int:
+    """The number of files that Spark listed for a scan."""
+    return len(scan._jdf.inputFiles())
 
 
-def total_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files below a folder."""
-    file_system, hadoop_path = _resolve(spark, path)
-    return file_system.getContentSummary(hadoop_path).getLength()
+def scan_bytes(scan: DataFrame) -> int:
+    """The total size of the files that Spark listed for a scan."""
+    return int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of every file that Spark listed for a scan, also of those that yield no row."""
+    # ``DataFrame.inputFiles`` would fetch the names into Python with one call each.
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).mkString("\n")
+    return spark.createDataFrame(pa.table({"uri": pa.array(uris.split("\n") if uris else [], pa.string())}))
+
+
+@contextmanager
+def packed_by_size(spark: SparkSession) -> Iterator[None]:
+    """While active, share files among tasks by their size, unless the session has its own setting.
+
+    By default Spark counts every file as 4 MB more than it is, and packs the largest ones first. Among
+    small gzip files, that gives the first task most of the work and all the others next to none.
+    """
+    if spark.conf.get(_OPEN_COST, None) is not None:
+        yield
+        return
+    spark.conf.set(_OPEN_COST, "32k")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_OPEN_COST)

@@ -23,6 +23,8 @@ def read_index_dump(spark: SparkSession, root: str, folders: Collection[date] |
 
     Files in the root itself are leftovers and are skipped. With ``folders``, only those are listed.
     """
+    if not count_matches(spark, escape_glob(root)):
+        raise FileNotFoundError(f"The dump folder {root} does not exist")
     names = [_DATED] if folders is None else [f"updated_date={day}" for day in folders]
     if not names or not count_matches(spark, f"{escape_glob(root)}/{_DATED}"):
         return spark.createDataFrame([], "updated_date date, file_name string, line_text string")

@@ -19,7 +19,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from colophon.sources.files import qualified_uri
+from colophon.sources.files import make_folder, qualified_uri
 
 
 def land_shards(shards: DataFrame, root: str) -> None:
@@ -57,6 +57,7 @@ def _terminated_line() -> Column:
 
 
 def _land(pieces: DataFrame, root: str) -> None:
+    make_folder(pieces.sparkSession, root)
     encoded = pieces.toDF("file_path", "text").select("file_path", F.col("text").cast("binary"))
     write = partial(_write_files, qualified_uri(pieces.sparkSession, root))
     encoded.mapInArrow(write, "file_path string").write.format("noop").mode("append").save()

@@ -6,44 +6,41 @@ from pyspark.sql import functions as F
 from colophon.errors import SnapshotNotFound
 from colophon.sources.files import count_matches, escape_glob, listed_files, matches, relative_path
 
+_ANY_SNAPSHOT = "[0-9][0-9][0-9][0-9]/{0[1-9],1[0-2]}"
 
-def landed_snapshots(spark: SparkSession, root: str) -> list[str]:
-    """The ``YYYY/MM`` of every snapshot below ``root`` that has a file, oldest first."""
-    folders = matches(spark, f"{escape_glob(root)}/[0-9][0-9][0-9][0-9]/{{0[1-9],1[0-2]}}")
-    return [folder[-7:] for folder in folders if count_matches(spark, f"{escape_glob(folder)}/[^._]*")]
 
+def select_snapshot(spark: SparkSession, root: str, year: int | None = None, month: int | None = None) -> str | None:
+    """The ``YYYY/MM`` of the requested snapshot, by default the latest; None if none has landed yet.
 
-def select_snapshot(spark: SparkSession, root: str, year: int | None = None, month: int | None = None) -> str:
-    """The requested snapshot, by default the latest. Raises ``SnapshotNotFound`` if it has not landed."""
+    Raises ``SnapshotNotFound`` if the requested month has no file, or if ``root`` does not exist.
+    """
     if (year is None) != (month is None):
         raise ValueError("Give both year and month, or neither")
-    landed = landed_snapshots(spark, root)
-    if not landed:
-        raise SnapshotNotFound(f"No snapshot has landed in {root}")
-    snapshot = landed[-1] if year is None else f"{year:04d}/{month:02d}"
-    if snapshot not in landed:
-        raise SnapshotNotFound(f"Snapshot {snapshot} has not landed in {root}; the latest is {landed[-1]}")
-    return snapshot
+    if not count_matches(spark, escape_glob(root)):
+        raise SnapshotNotFound(f"The snapshot folder {root} does not exist")
+    wanted = _ANY_SNAPSHOT if year is None else f"{year:04d}/{month:02d}"
+    for folder in reversed(matches(spark, f"{escape_glob(root)}/{wanted}")):
+        if count_matches(spark, f"{escape_glob(folder)}/[^._]*"):
+            return folder[-len("YYYY/MM") :]
+    if year is not None:
+        raise SnapshotNotFound(f"Snapshot {wanted} has not landed in {root}")
+    return None
 
 
 class SnapshotFiles:
-    """The files of one snapshot. No other snapshot's folder is listed or read.
-
-    ``shards`` has one row of ``file_path`` (below the root) and ``file_text`` per file. A file that
-    is empty or does not unzip has no row there instead of failing the scan; ``paths`` still has it.
-    """
+    """The files of one snapshot, or of none. No other snapshot's folder is listed or read."""
 
-    def __init__(self, spark: SparkSession, root: str, snapshot: str):
+    def __init__(self, spark: SparkSession, root: str, snapshot: str | None):
         self._spark, self._root = spark, root
         reader = spark.read.options(wholetext=True, recursiveFileLookup=True, ignoreCorruptFiles=True)
-        self._scan = reader.format("text").load(f"{escape_glob(root)}/{snapshot}")
+        self._scan = reader.format("text").load([f"{escape_glob(root)}/{snapshot}"] if snapshot else [])
 
-    @property
     def shards(self) -> DataFrame:
+        """The ``file_path`` below the root and ``file_text`` of each file that has bytes and unzips."""
         file_path = relative_path(self._spark, self._root, F.col("_metadata.file_path"))
         return self._scan.select(file_path.alias("file_path"), F.col("value").alias("file_text"))
 
-    @property
     def paths(self) -> DataFrame:
+        """The ``file_path`` of every file, also of those that ``shards`` cannot read."""
         file_path = relative_path(self._spark, self._root, F.col("uri"))
         return listed_files(self._scan).select(file_path.alias("file_path"))

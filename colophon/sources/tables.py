@@ -1,7 +1,6 @@
 """Writing and dropping managed Parquet tables. A table is assumed to have one writer at a time."""
 
 import uuid
-from collections.abc import Sequence
 from enum import StrEnum
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -20,11 +19,7 @@ class Disposition(StrEnum):
 
 
 def write_table(
-    rows: DataFrame,
-    table: str,
-    disposition: Disposition | str = Disposition.WRITE_EMPTY,
-    description: str = "",
-    partition_by: Sequence[str] = (),
+    rows: DataFrame, table: str, disposition: Disposition | str = Disposition.WRITE_EMPTY, description: str = ""
 ) -> int:
     """Write rows to a table, creating it if needed, and return their number.
 
@@ -36,8 +31,6 @@ def write_table(
     check_target(spark, table, disposition)
     written = Observation()
     writer = rows.observe(written, F.count("*").alias("rows")).write.format("parquet")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
 
     if disposition is not Disposition.WRITE_TRUNCATE and spark.catalog.tableExists(table):
         writer.mode("append").saveAsTable(table)

@@ -96,11 +96,11 @@ def classify_works(
     older version cannot bring a removed work back. ``table`` is a view of its eligible rows.
     """
     spark = lines.sparkSession
-    scored = classify(model_inputs(lines, resolver=resolver), model)
+    scored = classify(model_inputs(lines, resolver=resolver), model).withColumn("bucket", bucket_of("work_id", buckets))
     columns = ("work_id", *LINE_VERSION, "doi", "is_research", "proba")
 
     def labels(rows: DataFrame) -> DataFrame:
-        return rows.where("work_id IS NOT NULL").select(*columns, "eligible", bucket_of("work_id", buckets).alias("bucket"))
+        return rows.where("work_id IS NOT NULL").select(*columns, "eligible", "bucket")
 
     versions_name = sibling_table(table, "_versions")
     versions = BatchTable(spark, versions_name, labels(scored).schema, partition="bucket")

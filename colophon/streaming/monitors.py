@@ -15,6 +15,7 @@ from colophon.functions.expressions import MICROS_PER_SECOND, floor_div, utc_dat
 from colophon.functions.text import doi_key
 from colophon.operators.bursts import BURST_COLUMNS, BURST_GAP, deposit_bursts
 from colophon.operators.joins import filter_by_keys, lookup
+from colophon.operators.newest import newest
 from colophon.schemas import from_ddl
 from colophon.sources.tables import sibling_table
 from colophon.sources.workspace import cached
@@ -39,7 +40,8 @@ def daily_updates(updates: DataFrame, table: str, checkpoint: str, disorder: str
     def write(changed: DataFrame, batch_id: int) -> None:
         with cached(changed):
             months = changed.agg(F.collect_set("month")).first()[0]
-            stored.rewrite(months, batch_id, lambda old: old.join(changed, _same(old, changed, keys), "left_anti").unionByName(changed))
+            # Counts only grow, so the greater one is the newer.
+            stored.rewrite(months, batch_id, lambda old: newest(old.unionByName(changed), keys, ["updates"]))
 
     return each_batch(counts, checkpoint, write)
 
@@ -83,7 +85,7 @@ def tag_updates(
 ) -> DataStreamWriter:
     """Append each update with its work's research label, or nulls. ``labels`` is a stored ``labels_by_doi``."""
     labels = labels.select("doi", "work_id", "is_research", "proba")
-    messages = _distinct(updates, disorder, "doi", "indexed_at").selectExpr("update_id", "lower(doi) AS doi", "indexed_at")
+    messages = _distinct(updates, disorder, "doi", "indexed_at").drop("received_at").withColumn("doi", F.lower("doi"))
     tagged = BatchTable(updates.sparkSession, table, messages.join(labels, "doi", "left").schema)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -113,7 +115,3 @@ def _is_late() -> Column:
 
 def _micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
-
-
-def _same(left: DataFrame, right: DataFrame, keys: list[str]) -> list[Column]:
-    return [left[key].eqNullSafe(right[key]) for key in keys]

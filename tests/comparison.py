@@ -1,7 +1,7 @@
 """Comparing a Spark result with that of DuckDB SQL over the same dataset folder."""
 
 import math
-from datetime import datetime
+from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
@@ -32,9 +32,10 @@ def assert_same_tables(actual: pa.Table, expected: pa.Table) -> None:
 
 
 def _sort_key(row: dict) -> tuple:
-    exact = [value.timestamp() if isinstance(value, datetime) else value for value in row.values()
-             if not isinstance(value, float)]
-    return repr(exact), [value for value in row.values() if isinstance(value, float)]
+    """Floating-point values sort last, so that their last digits cannot pair up the wrong rows."""
+    values = [str(value.astimezone(UTC)) if isinstance(value, datetime) else value for value in row.values()]
+    exact = [0 if isinstance(value, float) else value for value in values]
+    return repr(exact), [value for value in values if isinstance(value, float)]
 
 
 def _same(actual: dict, expected: dict) -> bool:

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from colophon.operators.graph import connected_components, nearest_targets, page_rank
+from colophon.operators.components import connected_components
+from colophon.operators.graph import nearest_targets, page_rank
 from colophon.operators.joins import lookup
 from colophon.sources.workspace import materialize
 

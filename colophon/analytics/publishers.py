@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from colophon.functions.expressions import identifier, literal, literals
-from colophon.operators.graph import connected_components
+from colophon.operators.components import connected_components
 from colophon.operators.joins import lookup
 from colophon.schemas import field_paths
 from colophon.sources.workspace import materialize
@@ -44,11 +44,11 @@ COMPLETENESS_FIELDS = (
     "member",
     "type",
     "abstract",
-    "reference.key",
-    "license.url",
-    "funder.doi",
+    "reference.#",
+    "license.#",
+    "funder.#",
     "author.orcid",
-    "author.affiliation.name",
+    "author.affiliation.#",
 )
 
 

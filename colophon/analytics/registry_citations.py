@@ -63,9 +63,10 @@ def most_cited(works: DataFrame, share: float = 0.001) -> DataFrame:
     parts = entries.groupBy("merge_group").agg(
         F.expr(f"approx_top_k_accumulate(cited_doi, {tracked}) AS sketch"), F.expr("count(*) AS entries")
     )
-    summary = parts.selectExpr(
-        f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported}) AS frequent",
-        "sum(entries) AS total_mentions",
+    # Grouped by a constant, so that no references give no row; Spark cannot combine zero sketches.
+    summary = parts.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported}) AS frequent"),
+        F.expr("sum(entries) AS total_mentions"),
     )
     frequent = summary.selectExpr("inline(frequent) AS (cited_doi, mentions)", "total_mentions")
     return frequent.where(F.col("mentions") >= F.col("total_mentions") * (0.75 * share))

@@ -26,9 +26,9 @@ def journal_research_shares(scored: DataFrame) -> DataFrame:
 
 
 def country_open_access(scored: DataFrame) -> DataFrame:
-    """Per country and ``publication_year``: the open share of research, from ``authorships`` and ``is_oa``.
+    """Per country and ``publication_year``: the share of research works for which ``is_oa`` is true.
 
-    A work counts once for each of its countries, and in ``fractional_works`` once in all.
+    A work counts once for each country of its ``author_institutions``, and in ``fractional_works`` once in all.
     """
     works = scored.where("is_research").withColumn("countries", _of_institutions("country_code"))
     by_country = works.withColumn("country_code", F.explode_outer("countries"))
@@ -68,13 +68,13 @@ def normalized_citations(scored: DataFrame) -> DataFrame:
 
 
 def h_indexes(scored: DataFrame) -> DataFrame:
-    """Per author in ``authorships``: works and h-index by ``cited_by_count``, of all and of research works.
+    """Per author in ``author_ids``: works and h-index by ``cited_by_count``, of all and of research works.
 
     With n works cited at least c times, the h-index is at least the smaller of n and c. So a
     histogram of an author's citation counts is enough to find it.
     """
     credits = scored.selectExpr(
-        "explode(array_distinct(array_compact(authorships.author.id))) AS author_id",
+        "explode(array_distinct(array_compact(author_ids))) AS author_id",
         "coalesce(cited_by_count, 0) AS citations",
         "is_research",
     )
@@ -92,7 +92,7 @@ def h_indexes(scored: DataFrame) -> DataFrame:
 
 
 def collaboration_network(scored: DataFrame) -> DataFrame:
-    """The institutions that share research works, from ``authorships`` and ``publication_year``.
+    """The institutions that share research works, from ``author_institutions`` and ``publication_year``.
 
     The pairs are the result, so none is spare. Each work's institutions are cut into blocks, and equal
     pairs of blocks are summed up across works before they are expanded. That merges recurring teams,
@@ -128,9 +128,9 @@ def collaboration_network(scored: DataFrame) -> DataFrame:
 
 
 def author_sketches(scored: DataFrame) -> DataFrame:
-    """Per ``source_id`` and ``publication_year``: research works, and a sketch of their ``authorships``."""
+    """Per ``source_id`` and ``publication_year``: research works, and a sketch of their ``author_ids``."""
     credits = scored.where("is_research AND source_id IS NOT NULL").selectExpr(
-        "source_id", "publication_year", "posexplode_outer(array_compact(authorships.author.id)) AS (at, author_id)"
+        "source_id", "publication_year", "posexplode_outer(array_compact(author_ids)) AS (at, author_id)"
     )
     # A sketch skips empty texts, so every id gets a character in front.
     return credits.groupBy("source_id", "publication_year").agg(
@@ -151,4 +151,4 @@ def distinct_authors(sketches: DataFrame) -> DataFrame:
 
 def _of_institutions(field: str) -> Column:
     """The distinct non-null values of a field over the institutions of all of a work's authors."""
-    return F.expr(f"array_distinct(array_compact(flatten(array_compact(authorships.institutions)).{field}))")
+    return F.expr(f"array_distinct(array_compact(flatten(array_compact(author_institutions)).{field}))")

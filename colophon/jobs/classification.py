@@ -19,7 +19,7 @@ from colophon.models.adapters import SuppliedModel
 from colophon.operators.classify import classify, current_inputs, malformed_lines, model_inputs
 from colophon.operators.conform import conform
 from colophon.schemas import document_types_schema
-from colophon.sources.files import count_matches, escape_glob, packed_by_size
+from colophon.sources.files import count_matches, escape_glob, make_folder, many_files
 from colophon.sources.folders import (
     check_output_folder,
     dated_folders,
@@ -63,7 +63,7 @@ def classify_snapshot(
     depends on its own line only, so nothing is shuffled.
     """
     check_output_folder(spark, output_folder, input_folder)
-    with _parsed(read_index_dump(spark, input_folder), options) as inputs:
+    with _parsed(spark, input_folder, options) as inputs:
         write_dated_folders(_labels(inputs, model, options), output_folder)
         write_dated_folders(malformed_lines(inputs), f"{output_folder}/_quarantine")
 
@@ -83,13 +83,14 @@ def resume_classification(
     run loses at most one step, whose output the next run replaces. Finished folders are not touched.
     """
     check_output_folder(spark, output_folder, input_folder)
+    make_folder(spark, output_folder)
     ledger = finished_folders(spark, output_folder)
     finished, last_run = ledger.agg(F.collect_set("updated_date"), F.max("finished_in_run")).first()
     pending = sorted({day for day in dated_folders(spark, input_folder) if day <= until} - set(finished))
 
     for start in range(0, len(pending), folders_per_step):
         folders = pending[start : start + folders_per_step]
-        with _parsed(read_index_dump(spark, input_folder, folders), options) as inputs:
+        with _parsed(spark, input_folder, options, folders) as inputs:
             _replace_folders(inputs, output_folder, folders, model, options)
             _record_finished(inputs, output_folder, folders, (last_run or 0) + 1)
     return pending
@@ -108,7 +109,7 @@ def reclassify_folders(
     check_output_folder(spark, output_folder, input_folder)
     folders = [day for day in dated_folders(spark, input_folder) if first <= day <= last]
     if folders:
-        with _parsed(read_index_dump(spark, input_folder, folders), options) as inputs:
+        with _parsed(spark, input_folder, options, folders) as inputs:
             _replace_folders(inputs, output_folder, folders, model, options)
     return folders
 
@@ -148,7 +149,7 @@ def refresh_document_types_table(
     Malformed lines go to the quarantine table. After a failed or stopped run the old table is readable.
     """
     schema = schema or document_types_schema()
-    with _parsed(read_index_dump(spark, input_folder), options) as inputs:
+    with _parsed(spark, input_folder, options) as inputs:
         replace_table(malformed_lines(inputs), quarantine_table(table))
         return replace_table(conform(_labels(inputs, model, options), schema).to(schema), table, TABLE_DESCRIPTION)
 
@@ -186,12 +187,16 @@ def merge_classifications(
 
 
 @contextmanager
-def _parsed(lines: DataFrame, options: ClassifyOptions) -> Iterator[DataFrame]:
-    """Parse the lines once for all outputs. What is kept of a line is about a hundred bytes."""
-    with packed_by_size(lines.sparkSession), cached(model_inputs(lines, resolver=options.resolver)) as inputs:
-        if options.strict:
-            refuse_any(malformed_lines(inputs).drop("line_text"), "malformed lines")
-        yield inputs
+def _parsed(
+    spark: SparkSession, dump: str, options: ClassifyOptions, folders: Collection[date] | None = None
+) -> Iterator[DataFrame]:
+    """Parse the dump's lines once for all outputs. What is kept of a line is about a hundred bytes."""
+    with many_files(spark):
+        lines = read_index_dump(spark, dump, folders).drop("line_id")
+        with cached(model_inputs(lines, resolver=options.resolver)) as inputs:
+            if options.strict:
+                refuse_any(malformed_lines(inputs).drop("line_text"), "malformed lines")
+            yield inputs
 
 
 def _labels(inputs: DataFrame, model: SuppliedModel, options: ClassifyOptions) -> DataFrame:

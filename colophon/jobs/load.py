@@ -15,9 +15,9 @@ from pyspark.sql import types as T
 
 from colophon.errors import LoadFailed
 from colophon.operators.csv_records import CsvDialect
-from colophon.operators.joins import filter_by_keys
+from colophon.operators.joins import split_by_keys
 from colophon.sources.deliveries import SourceFormat, read_records, scan_files
-from colophon.sources.files import check_scheme, count_matches, file_count, packed_by_size
+from colophon.sources.files import check_scheme, count_matches, file_count, many_files
 from colophon.sources.tables import Disposition, check_target, write_table
 from colophon.sources.workspace import cached, materialize_with
 
@@ -95,11 +95,12 @@ def _load(
     if not count_matches(spark, pattern):
         raise FileNotFoundError(f"No file matches {pattern}")
     check_target(spark, table, options.disposition)
-    scan = scan_files(spark, pattern, options.source_format)
+    with many_files(spark):
+        scan = scan_files(spark, pattern, options.source_format)
     input_files = file_count(scan)
     parsed = read_records(scan, schema, options.source_format, options.ignore_unknown_values, options.csv)
 
-    with packed_by_size(spark), cached(parsed) as records:
+    with many_files(spark), cached(parsed) as records:
         failed_files, failures = materialize_with(_failed_files(records), F.count("*"))
         if failures:
             message = f"{failures} of {input_files} files for {table} failed: {_summary(failed_files)}"
@@ -108,7 +109,7 @@ def _load(
             log.warning("%s", message)
             unit = F.col("file_path") if fails == "file" else F.regexp_replace("file_path", r"/[^/]*+\z", "")
             failed_units = failed_files.select(unit.alias("unit"))
-            records = filter_by_keys(records.withColumn("unit", unit), failed_units, "left_anti")
+            _, records = split_by_keys(records.withColumn("unit", unit), failed_units)
             if spark.catalog.tableExists(table) and records.isEmpty():
                 return LoadResult(table, input_files, 0, failures, failed_files)
         rows = records.select("record.*").to(schema)

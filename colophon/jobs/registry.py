@@ -7,11 +7,12 @@ from pyspark.sql import types as T
 from colophon.errors import SnapshotNotFound
 from colophon.functions.registry_records import normalized_record
 from colophon.jobs.quarantine import refuse_any
-from colophon.operators.registry_feed import checked_updates, merge_updates, unusable_updates, winning_updates
+from colophon.operators import registry_feed as feed
+from colophon.operators.joins import split_by_keys
 from colophon.operators.registry_items import READABLE, explode_items, parse_shards
 from colophon.operators.registry_works import accepted_works, checked_works, rejected_works, unique_works
 from colophon.schemas import works_schema
-from colophon.sources.files import packed_by_size
+from colophon.sources.files import many_files
 from colophon.sources.folders import check_output_folder, write_json_lines, write_text_lines
 from colophon.sources.shards import SnapshotFiles, select_snapshot
 from colophon.sources.tables import quarantine_table, recover_table, replace_table, table_description
@@ -38,11 +39,11 @@ def normalize_snapshot(
     check_output_folder(spark, output_folder, input_folder)
     files = SnapshotFiles(spark, input_folder, select_snapshot(spark, input_folder, year, month))
     items = explode_items(parse_shards(files.shards(), T.StringType()))
-    with packed_by_size(spark):
+    with many_files(spark):
         rows = materialize(items.withColumn("record", normalized_record(F.col("item"))).drop("item"))
 
     unreadable = rows.where(F.col("status") != READABLE).selectExpr("file_path", "status AS reason")
-    unreadable = unreadable.unionByName(_unopened(files, rows))
+    unreadable = _with_unopened(unreadable, files, rows)
     if strict:
         refuse_any(unreadable, "unreadable shards")
     records = rows.where("record IS NOT NULL").select("file_path", "item_no", "record")
@@ -71,8 +72,8 @@ def refresh_works_table(
     if snapshot is None:
         raise SnapshotNotFound(f"No snapshot has landed in {input_folder}")
     files = SnapshotFiles(spark, input_folder, snapshot)
-    with packed_by_size(spark), cached(checked_works(files.shards(), schema)) as checked:
-        rejected = rejected_works(checked).unionByName(_unopened(files, checked), allowMissingColumns=True)
+    with many_files(spark), cached(checked_works(files.shards(), schema)) as checked:
+        rejected = _with_unopened(rejected_works(checked), files, checked)
         if strict:
             refuse_any(rejected.drop("raw_item"), "unreadable shards and unconvertible items")
         replace_table(rejected, quarantine_table(table))
@@ -93,13 +94,18 @@ def merge_feed(updates: DataFrame, table: str, schema: T.StructType | None = Non
     """
     spark = updates.sparkSession
     recover_table(spark, table)
-    with cached(checked_updates(updates, schema or works_schema())) as checked:
-        replace_table(unusable_updates(checked), quarantine_table(table))
-        merged = merge_updates(spark.table(table), winning_updates(checked))
+    with cached(feed.checked_updates(updates, schema or works_schema())) as checked:
+        replace_table(feed.unusable_updates(checked), quarantine_table(table))
+        # The feed names few of the works. The others go straight from the old files to the new ones.
+        named, others = split_by_keys(feed.with_origin(spark.table(table)), checked.select("doi"))
+        merged = others.unionByName(feed.merge_updates(named, feed.winning_updates(checked)))
         return replace_table(merged, table, table_description(spark, table) or "")
 
 
-def _unopened(files: SnapshotFiles, read: DataFrame) -> DataFrame:
-    """The files that gave no row at all, such as a download that broke off inside its gzip stream."""
-    missing = files.paths().join(read.select("file_path").distinct(), "file_path", "left_anti")
-    return missing.withColumn("reason", F.lit("empty or damaged file"))
+def _with_unopened(rejected: DataFrame, files: SnapshotFiles, read: DataFrame) -> DataFrame:
+    """Add the files that gave no row at all, such as a download that broke off inside its gzip stream."""
+    opened = read.where("coalesce(item_no, 1) = 1").select("file_path")
+    if opened.count() == files.count():
+        return rejected
+    unopened = files.paths().join(opened, "file_path", "left_anti")
+    return rejected.unionByName(unopened.withColumn("reason", F.lit("empty or damaged file")), allowMissingColumns=True)

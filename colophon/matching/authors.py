@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from colophon.functions.expressions import literal
-from colophon.operators.graph import connected_components
+from colophon.operators.components import connected_components
 from colophon.operators.joins import lookup
 from colophon.sources.workspace import materialize
 

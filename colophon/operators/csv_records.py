@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from colophon.functions.expressions import literal, once
 from colophon.operators.conform import converted_sql, misfit_sql, text_leaves
-from colophon.operators.joins import filter_by_keys
+from colophon.operators.joins import split_by_keys
 from colophon.sources.workspace import materialize
 
 # Lines are searched for quotes in chunks of this many, however long their file is.
@@ -112,7 +112,8 @@ def skip_leading_lines(lines: DataFrame, count: int) -> DataFrame:
     # Spark applies a limit on a row number before the shuffle too, so only candidates are moved.
     position = F.row_number().over(Window.partitionBy("file_path").orderBy("block", "line_no"))
     leading = lines.select("line_no", position.alias("position")).where(F.col("position") <= count)
-    return filter_by_keys(lines, materialize(leading.select("line_no")), "left_anti")
+    _, rest = split_by_keys(lines, materialize(leading.select("line_no")))
+    return rest
 
 
 def join_quoted_lines(lines: DataFrame, dialect: CsvDialect) -> DataFrame:

@@ -22,7 +22,7 @@ FEATURES = (
 
 # The attributes of an index work that the features are made from.
 FEATURE_ATTRIBUTES = (
-    "authorships",
+    "author_entries",
     "license",
     "cited_by_count",
     "referenced_works",
@@ -40,7 +40,7 @@ def with_features(works: DataFrame) -> DataFrame:
     """Add the ten features. None is ever null: a missing input gives 0, and missing pages one page."""
     return works.withColumns(
         {
-            "author_count": _or_zero("array_size(authorships)"),
+            "author_count": _or_zero("array_size(author_entries)"),
             "has_license": _or_zero("license != ''"),
             "is_referenced_by_count": _or_zero("cited_by_count"),
             "references_count": _or_zero("array_size(referenced_works)"),

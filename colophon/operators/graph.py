@@ -5,46 +5,14 @@ pass in progress. Nodes with very many links are pre-aggregated or salted.
 """
 
 from contextlib import AbstractContextManager
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from colophon.operators.joins import find_hot_keys, lookup
+from colophon.operators.joins import find_hot_keys
 from colophon.sources.workspace import cached, materialize, materialize_with
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """Give every linked ``node`` a ``component``, which is one of its members. Direction is ignored.
-
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): each node merges into the neighbour
-    with the least hash, under a new hash in each pass. The graph shrinks by a constant share per
-    pass, so even a long chain takes only a logarithmic number of them.
-    """
-    edges = links.selectExpr("inline(array(struct(source, target), struct(target AS source, source AS target)))")
-    merges = []
-    for seed in count():
-        edges, remaining = materialize_with(edges.where("source != target"), F.count("*"))
-        if not remaining:
-            break
-        hubs = find_hot_keys(edges, ["source"], remaining)
-        choices = (f"named_struct('rank', xxhash64({seed}, {end}), 'node', {end})" for end in ("source", "target"))
-        merged = materialize(edges.groupBy("source").agg(F.expr(f"min(least({', '.join(choices)})).node AS head")))
-        merges.append((merged, hubs))
-        # Replace the source and turn the edge around; doing it twice replaces both ends.
-        for _ in range(2):
-            edges = lookup(edges, merged, ["source"], hot=hubs).selectExpr("target AS source", "head AS target")
-        edges = edges.distinct()
-
-    components = edges.selectExpr("source AS node", "source AS component").limit(0)
-    for merged, hubs in reversed(merges):
-        # A node can head no more nodes than it has neighbours, so only hubs can be hot here.
-        members = merged.selectExpr("source AS node", "head AS source")
-        components = lookup(members, components.withColumnRenamed("node", "source"), ["source"], "left", hubs)
-        components = components.selectExpr("node", "coalesce(component, source) AS component")
-    return components
-
-
 def page_rank(nodes: DataFrame, links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """The ``in_links``, ``out_links`` and PageRank ``score`` of each ``node``. Scores sum to 1.
 

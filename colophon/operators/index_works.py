@@ -45,6 +45,9 @@ _PATHS = {
     "issue": "biblio.issue",
     "first_page": "biblio.first_page",
     "last_page": "biblio.last_page",
+    "author_entries": "authorships.#",
+    "author_ids": "authorships.author.id",
+    "author_institutions": "authorships.institutions",
 }
 
 
@@ -57,7 +60,7 @@ def parse_lines(lines: DataFrame, attributes: Iterable[str], resolver: str = DOI
     paths = {name: _PATHS.get(name, name) for name in attributes}
     text = F.col("line_text")
     parsed = lines.withColumn("_work", once(parse_object(text, narrow(from_ddl(_WORK), paths.values()))))
-    columns = {name: F.col(f"_work.{path}") for name, path in paths.items()}
+    columns = {name: F.col(f"_work.{path.removesuffix('.#')}") for name, path in paths.items()}
     if "doi" in columns:
         columns["doi"] = strip_doi_prefix(columns["doi"], resolver)
     columns["line_kind"] = (

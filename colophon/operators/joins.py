@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 # A key with fewer rows than this is never worth splitting.
 MIN_HOT_ROWS = 20_000
-MAX_BROADCAST_BYTES = 32 << 20
+MAX_BROADCAST_BYTES = 64 << 20
 # Beyond this many hot keys, no further key can hold a large share.
 _MAX_HOT_KEYS = 2_000
 _PROBES_PER_HOT_KEY = 50
@@ -89,9 +89,14 @@ def join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
     return lookup(hot_right.copy(left, salt), hot_right.spread(right, salt), [*keys, salt], hot=hot_left).drop(salt)
 
 
-def filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """A semi or anti join with stored keys. They are measured, and if they are few, no row is shuffled."""
+def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that have one of the stored ``keys``, and the others.
+
+    The keys are measured. If they are few enough to broadcast, no row is shuffled.
+    """
     size = F.sum(F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES)
     if (keys.agg(size).first()[0] or 0) <= MAX_BROADCAST_BYTES:
-        return rows.join(F.broadcast(keys), keys.columns, how)
-    return lookup(rows, keys.distinct(), keys.columns, how)
+        table, hot = F.broadcast(keys), HotKeys(tuple(keys.columns))
+    else:
+        table, hot = keys.distinct(), find_hot_keys(rows, keys.columns)
+    return lookup(rows, table, hot.keys, "left_semi", hot), lookup(rows, table, hot.keys, "left_anti", hot)

@@ -46,17 +46,20 @@ def unusable_updates(checked: DataFrame) -> DataFrame:
     return checked.where("reason IS NOT NULL").select("update_id", "doi", "indexed_at", "reason", "raw_item")
 
 
+def with_origin(works: DataFrame) -> DataFrame:
+    """Give a snapshot's works the columns in which ``merge_updates`` records where a work came from."""
+    if "origin" in works.columns:
+        return works
+    return works.selectExpr("*", "timestamp(NULL) AS indexed_at", "bigint(NULL) AS update_id", "'snapshot' AS origin")
+
+
 def merge_updates(works: DataFrame, winners: DataFrame) -> DataFrame:
-    """Merge at most one update per DOI into works that are unique by DOI.
+    """Merge at most one update per DOI into works ``with_origin`` that are unique by DOI.
 
     An update replaces the whole work unless it is older than the work's ``indexed`` day or, for a
     work that came from the feed, than the update applied then. So a feed can be merged again, or
     piece by piece in any order. ``origin`` says 'snapshot', 'updated' or 'inserted'.
     """
-    if "origin" not in works.columns:
-        works = works.selectExpr(
-            "*", "'snapshot' AS origin", "cast(NULL AS timestamp) AS indexed_at", "cast(NULL AS bigint) AS update_id"
-        )
     columns = [name for name in works.columns if name not in ("doi", "origin")]
     pairs = works.select("doi", "origin", F.struct(*columns).alias("old")).join(
         winners.select("doi", F.struct(*columns).alias("new")), "doi", "full"

@@ -44,7 +44,8 @@ def filter_journal_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def project_work_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifteen attributes that classifying an eligible line takes."""
-    return _eligible_lines(spark, data_dir, "work_id", "doi", "is_paratext", "issue", *FEATURE_ATTRIBUTES)
+    attributes = ("authorships" if name == "author_entries" else name for name in FEATURE_ATTRIBUTES)
+    return _eligible_lines(spark, data_dir, "work_id", "doi", "is_paratext", "issue", *attributes)
 
 
 def strip_doi_prefix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,7 +66,7 @@ def research_share_by_journal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def open_access_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The open-access share of research articles by country and year."""
-    scored = Dataset(spark, data_dir).scored_works("authorships", "publication_year", "is_oa")
+    scored = Dataset(spark, data_dir).scored_works("author_institutions", "publication_year", "is_oa")
     return research_output.country_open_access(scored)
 
 
@@ -78,19 +78,19 @@ def field_normalized_citations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def author_h_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each author's output and h-index, with and without editorial content."""
-    return research_output.h_indexes(Dataset(spark, data_dir).scored_works("authorships", "cited_by_count"))
+    return research_output.h_indexes(Dataset(spark, data_dir).scored_works("author_ids", "cited_by_count"))
 
 
 def institution_collaboration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The network of institutions that publish research together."""
-    scored = Dataset(spark, data_dir).scored_works("authorships", "publication_year")
+    scored = Dataset(spark, data_dir).scored_works("author_institutions", "publication_year")
     return research_output.collaboration_network(scored)
 
 
 def approx_distinct_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of each journal's research authors per year, and estimate their numbers from those."""
     data = Dataset(spark, data_dir)
-    sketches = research_output.author_sketches(data.scored_works("source_id", "publication_year", "authorships"))
+    sketches = research_output.author_sketches(data.scored_works("source_id", "publication_year", "author_ids"))
     return research_output.distinct_authors(replace_table(sketches, data.workspace.table("author_sketches")))
 
 

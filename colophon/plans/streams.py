@@ -11,35 +11,31 @@ from colophon.models.linear import BASELINE_MODEL
 from colophon.operators.classify import labels_by_doi
 from colophon.plans.dataset import RESOLVER, Dataset
 from colophon.sources.tables import replace_table
+from colophon.sources.workspace import Workspace
 from colophon.streaming import ingest, monitors
 from colophon.streaming.replay import replay
 
-# The order in which each table's rows arrived.
-_ARRIVAL = {
-    "registry_shards": "unix_micros(landed_at)",
-    "registry_updates": "unix_micros(received_at)",
-    "index_lines": "line_id",
-    "delivery_lines": "line_id",
-}
+_RECEIVED = "unix_micros(received_at)"
 
 
 def stream_normalize_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the works of registry shards as they land, without waiting for a whole snapshot."""
     data = Dataset(spark, data_dir)
-    works = _backfill(data, "registry_shards", partial(ingest.normalize_shards, schema=data.schema("works")))
+    job = partial(ingest.normalize_shards, schema=data.schema("works"))
+    works = _backfill(data.shards(), "unix_micros(landed_at)", job)
     return works.select("snapshot", "file_path", "item_no", "doi", "title", "issn", "abstract", "member", "issued")
 
 
 def stream_classify_works(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one current label per index work as its lines arrive."""
     job = partial(ingest.classify_works, model=BASELINE_MODEL, resolver=RESOLVER)
-    return _backfill(Dataset(spark, data_dir), "index_lines", job)
+    return _backfill(Dataset(spark, data_dir).index_lines(), "line_id", job)
 
 
 def stream_upsert_works(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the newest version of each changed work, despite late and repeated messages."""
     data = Dataset(spark, data_dir)
-    works = _backfill(data, "registry_updates", partial(ingest.upsert_works, schema=data.schema("works")))
+    works = _backfill(data.updates(), _RECEIVED, partial(ingest.upsert_works, schema=data.schema("works")))
     return works.select("doi", "update_id", "indexed_at", "title", "member", "issued", "is_referenced_by_count")
 
 
@@ -52,29 +48,35 @@ def stream_load_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     def job(lines: DataFrame, table: str, checkpoint: str) -> DataStreamWriter:
         return ingest.load_deliveries(lines.where(is_json_lines), table, checkpoint, schema)
 
-    return _backfill(data, "delivery_lines", job).drop("batch_id")
+    return _backfill(data.json_lines(), "line_id", job).drop("batch_id")
 
 
 def stream_daily_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily update counts per publisher, without repeats and with late updates marked."""
-    return _backfill(Dataset(spark, data_dir), "registry_updates", monitors.daily_updates).drop("month", "batch_id")
+    return _backfill(_headers(spark, data_dir), _RECEIVED, monitors.daily_updates).drop("month", "batch_id")
 
 
 def stream_deposit_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each publisher's bursts of deposits, such as bulk corrections."""
-    return _backfill(Dataset(spark, data_dir), "registry_updates", monitors.bursts).drop("month", "batch_id")
+    return _backfill(_headers(spark, data_dir), _RECEIVED, monitors.bursts).drop("month", "batch_id")
 
 
 def stream_tag_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag each registry change with its work's label, so that consumers can ignore editorial content."""
     data = Dataset(spark, data_dir)
     labels = replace_table(labels_by_doi(data.scored_works()), data.workspace.table("labels"))
-    tagged = _backfill(data, "registry_updates", partial(monitors.tag_updates, labels=labels))
+    tagged = _backfill(_headers(spark, data_dir), _RECEIVED, partial(monitors.tag_updates, labels=labels))
     return tagged.select("update_id", "doi", "indexed_at", "work_id", "is_research", "proba")
 
 
-def _backfill(data: Dataset, source: str, job: Callable[..., DataStreamWriter]) -> DataFrame:
-    rows, table = data.read(source), data.workspace.table("streamed")
-    job = partial(job, table=table, checkpoint=data.workspace.folder("checkpoint"))
-    replay(rows, F.expr(_ARRIVAL[source]), data.workspace.folder("inbox"), job)
+def _headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change feed without its items, which the monitors do not read."""
+    return Dataset(spark, data_dir).read("registry_updates").drop("item_json")
+
+
+def _backfill(rows: DataFrame, arrival: str, job: Callable[..., DataStreamWriter]) -> DataFrame:
+    workspace = Workspace(rows.sparkSession)
+    table = workspace.table("streamed")
+    job = partial(job, table=table, checkpoint=workspace.folder("checkpoint"))
+    replay(rows, F.expr(arrival), workspace.folder("inbox"), job)
     return rows.sparkSession.table(table)

@@ -131,9 +131,12 @@ def field_paths(schema: T.StructType) -> Iterator[tuple[T.StructField, ...]]:
 
 
 def narrow(schema: T.StructType, paths: Iterable[str]) -> T.StructType:
-    """Keep only the given dotted paths, such as ``author.family``, in schema order."""
+    """Keep only the given dotted paths, such as ``author.family``, in schema order.
+
+    A path that ends in ``.#`` keeps a list's records but none of their fields, which is enough to count them.
+    """
     wanted: dict[str, list[str]] = {}
-    for path in paths:
+    for path in set(paths) - {"#"}:
         name, _, rest = path.partition(".")
         wanted.setdefault(name, []).append(rest)
     if unknown := wanted.keys() - set(schema.names):

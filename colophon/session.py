@@ -1,6 +1,7 @@
-"""A Spark session with the recommended settings. Results do not depend on any of them."""
+"""Session settings. They affect speed only; no result depends on any of them."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -20,3 +21,16 @@ def build_session(name: str = "colophon", settings: Mapping[str, str] | None = N
     """Get or start a session; ``settings`` add to the recommended ones or override them."""
     chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
+
+
+@contextmanager
+def temporary_defaults(spark: SparkSession, settings: Mapping[str, int]) -> Iterator[None]:
+    """While active, apply those of the settings for which the session has no value of its own."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

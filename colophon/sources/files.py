@@ -1,8 +1,7 @@
 """Paths on any file system that Spark is configured for."""
 
 import re
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
@@ -10,7 +9,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_OPEN_COST = "spark.sql.files.openCostInBytes"
+from colophon.session import temporary_defaults
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -91,18 +90,14 @@ def listed_files(scan: DataFrame) -> DataFrame:
     return spark.createDataFrame(pa.table({"uri": pa.array(uris.split("\n") if uris else [], pa.string())}))
 
 
-@contextmanager
-def packed_by_size(spark: SparkSession) -> Iterator[None]:
-    """While active, share files among tasks by their size, unless the session has its own setting.
+def many_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Temporary defaults for scans of very many files.
 
-    By default Spark counts every file as 4 MB more than it is, and packs the largest ones first. Among
-    small gzip files, that gives the first task most of the work and all the others next to none.
+    Left alone, Spark lists each path in a task of its own. It also counts each file as 4 MB more than
+    it is and packs the largest first, which among small gzip files gives one task most of the work.
     """
-    if spark.conf.get(_OPEN_COST, None) is not None:
-        yield
-        return
-    spark.conf.set(_OPEN_COST, "32k")
-    try:
-        yield
-    finally:
-        spark.conf.unset(_OPEN_COST)
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+        "spark.sql.files.openCostInBytes": 32 << 10,
+    }
+    return temporary_defaults(spark, settings)

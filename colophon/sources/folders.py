@@ -7,35 +7,46 @@ from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from colophon.errors import UnsafeOutputFolder
-from colophon.sources.files import count_matches, escape_glob, matches, qualified_uri
+from colophon.sources.files import count_matches, escape_glob, many_files, matches, qualified_uri
 
-_DATED = "updated_date=[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
-_WRITTEN_NAMES = f"{{part-*,_SUCCESS,_temporary,_quarantine,_finished,.*.crc,.spark-staging-*,{_DATED}}}"
+DATED_FOLDER = "updated_date=[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
+DUMP_SCAN_COLUMNS = "value string, updated_date date"
+# All that the jobs and Spark itself ever put into an output folder.
+_WRITTEN_NAMES = f"{{part-*,_SUCCESS,_temporary,_quarantine,_finished,.*.crc,.spark-staging-*,{DATED_FOLDER}}}"
 
 
 def dated_folders(spark: SparkSession, root: str) -> list[date]:
     """The dates of the subfolders of ``root``, oldest first."""
-    return [date.fromisoformat(path[-10:]) for path in matches(spark, f"{escape_glob(root)}/{_DATED}")]
+    return [date.fromisoformat(path[-10:]) for path in matches(spark, f"{escape_glob(root)}/{DATED_FOLDER}")]
 
 
 def read_index_dump(spark: SparkSession, root: str, folders: Collection[date] | None = None) -> DataFrame:
-    """The ``updated_date``, ``file_name`` and ``line_text`` of every line in the dated folders.
+    """The ``index_lines`` of the dated folders. With ``folders``, only those are listed.
 
-    Files in the root itself are leftovers and are skipped. With ``folders``, only those are listed.
+    Files in the root itself are leftovers and are skipped.
     """
     if not count_matches(spark, escape_glob(root)):
         raise FileNotFoundError(f"The dump folder {root} does not exist")
-    names = [_DATED] if folders is None else [f"updated_date={day}" for day in folders]
-    if not names or not count_matches(spark, f"{escape_glob(root)}/{_DATED}"):
-        return spark.createDataFrame([], "updated_date date, file_name string, line_text string")
-    reader = spark.read.schema("value string, updated_date date").option("basePath", root)
-    lines = reader.text([f"{escape_glob(root)}/{name}" for name in names])
-    return lines.selectExpr("updated_date", "_metadata.file_name", "value AS line_text")
+    days = dated_folders(spark, root) if folders is None else folders
+    if not days:
+        return index_lines(spark.read.text([]).selectExpr("*", "_metadata", "date(NULL) AS updated_date"))
+    reader = spark.read.schema(DUMP_SCAN_COLUMNS).option("basePath", root)
+    return index_lines(reader.text([f"{escape_glob(root)}/updated_date={day}" for day in days]))
+
+
+def index_lines(scan: DataFrame) -> DataFrame:
+    """The ``line_id``, ``updated_date``, ``file_name`` and ``line_text`` of each line of a dump's scan.
+
+    Files do not record an order of arrival, so the id is a hash of the line. Between two versions of
+    a work in the same folder it decides arbitrarily, but always in the same way.
+    """
+    return scan.selectExpr("xxhash64(value) AS line_id", "updated_date", "_metadata.file_name", "value AS line_text")
 
 
 def read_json_lines(spark: SparkSession, folder: str, columns: str) -> DataFrame:
     """Read what one of this module's writers wrote, under a DDL column list."""
-    return spark.read.schema(columns).option("mode", "FAILFAST").json(escape_glob(folder))
+    with many_files(spark):
+        return spark.read.schema(columns).option("mode", "FAILFAST").json(escape_glob(folder))
 
 
 def write_text_lines(lines: DataFrame, folder: str) -> None:
@@ -69,7 +80,7 @@ def check_output_folder(spark: SparkSession, output: str, source: str) -> None:
     inner, outer = sorted((qualified_uri(spark, path).rstrip("/") + "/" for path in (output, source)), reverse=True)
     if inner.startswith(outer):
         raise UnsafeOutputFolder(f"The output folder {output} overlaps the input folder {source}")
-    for folder in (escape_glob(output), f"{escape_glob(output)}/{_DATED}"):
+    for folder in (escape_glob(output), f"{escape_glob(output)}/{DATED_FOLDER}"):
         if count_matches(spark, f"{folder}/*") > count_matches(spark, f"{folder}/{_WRITTEN_NAMES}"):
             raise UnsafeOutputFolder(f"The output folder {output} holds files that are no earlier output")
 

@@ -1,15 +1,17 @@
 """Restore raw files that are archived as text in tables, so that the file-based jobs can read them.
 
 Spark's writers choose their own file names, but here a name carries meaning: the snapshot, the
-provider, the compression. So each task streams its rows into files of the archived names.
+provider, the compression. So each task streams its rows into files of the archived names. A file
+appears whole or not at all, and a retried task writes the same files again.
 """
 
 import gzip
 import posixpath
 import re
+import shutil
 import uuid
-from collections.abc import Iterator
-from contextlib import nullcontext
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, nullcontext
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -20,21 +22,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from colophon.sources.files import make_folder, qualified_uri
+from colophon.sources.workspace import Workspace
+
+_Batches = Iterator[pa.RecordBatch]
 
 
 def land_shards(shards: DataFrame, root: str) -> None:
     """Write each ``file_text`` to its ``file_path`` below ``root``."""
-    _land(shards.select("file_path", "file_text"), root)
-
-
-def land_deliveries(lines: DataFrame, root: str) -> None:
-    """Write the lines of each ``file_path`` in ``line_id`` order.
-
-    A delivery succeeds or fails as one file, so it cannot be split. Its lines are sorted with
-    spilling and streamed out, never held in memory together.
-    """
-    ordered = lines.repartition("file_path").sortWithinPartitions("file_path", "line_id")
-    _land(ordered.select("file_path", _terminated_line()), root)
+    _run(_written(shards.select("file_path", F.col("file_text").cast("binary")), root))
 
 
 def land_index_dump(lines: DataFrame, root: str) -> None:
@@ -48,34 +43,77 @@ def land_index_dump(lines: DataFrame, root: str) -> None:
         F.concat(F.lit("updated_date="), F.col("updated_date").cast("string")),
         F.format_string("%05d-%s.gz", F.spark_partition_id(), name),
     )
-    parts = lines.select(file_path.alias("file_path"), _terminated_line())
-    _land(parts.sortWithinPartitions("file_path"), root)
-
-
-def _terminated_line() -> Column:
-    return F.concat("line_text", F.lit("\n"))
-
-
-def _land(pieces: DataFrame, root: str) -> None:
-    make_folder(pieces.sparkSession, root)
-    encoded = pieces.toDF("file_path", "text").select("file_path", F.col("text").cast("binary"))
-    write = partial(_write_files, qualified_uri(pieces.sparkSession, root))
-    encoded.mapInArrow(write, "file_path string").write.format("noop").mode("append").save()
-
-
-def _write_files(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, root = FileSystem.from_uri(re.sub(r"\As3a:", "s3:", root_uri))
-    pieces = (piece for batch in batches for piece in zip(*(column.to_pylist() for column in batch.columns)))
-    for file_path, file_pieces in groupby(pieces, key=itemgetter(0)):
-        if {"", ".", ".."} & set(file_path.split("/")):
-            raise ValueError(f"{file_path!r} is not a plain relative path")
-        target = posixpath.join(root, file_path)
-        file_system.create_dir(posixpath.dirname(target))
-        # Readers skip hidden files, so a task that dies here leaves no half-written input behind.
-        unfinished = posixpath.join(posixpath.dirname(target), f".{uuid.uuid4().hex}")
-        with file_system.open_output_stream(unfinished, compression=None, buffer_size=1 << 20) as raw:
-            zipped = file_path.endswith(".gz")
-            with gzip.GzipFile("", "wb", 1, raw, mtime=0) if zipped else nullcontext(raw) as stream:
-                stream.writelines(text for _, text in file_pieces)
-        file_system.move(unfinished, target)
-        yield pa.record_batch({"file_path": [file_path]})
+    _run(_written(lines.select(file_path.alias("file_path"), _line_bytes()).sortWithinPartitions("file_path"), root))
+
+
+def land_deliveries(lines: DataFrame, root: str) -> None:
+    """Write the lines of each ``file_path`` in ``line_id`` order.
+
+    A delivery succeeds or fails as one file, so it must land as one. A long one is still sorted and
+    compressed in pieces, by many tasks; only the copying together of those pieces is left to one.
+    """
+    spark = lines.sparkSession
+    staging = Workspace(spark).folder("pieces")
+    ordered = lines.repartitionByRange("file_path", "line_id").sortWithinPartitions("file_path", "line_id")
+    piece_path = F.format_string("%010d/%s", F.spark_partition_id(), "file_path")
+    pieces = _written(ordered.select(piece_path, _line_bytes()), staging)
+
+    by_file = pieces.selectExpr("substr(path, instr(path, '/') + 1) AS file_path", "path").repartition("file_path")
+    copy_pieces = partial(_copy_pieces, qualified_uri(spark, staging))
+    _run(_written(by_file.sortWithinPartitions("file_path", "path"), root, copy_pieces))
+
+
+def _line_bytes() -> Column:
+    return F.concat("line_text", F.lit("\n")).cast("binary")
+
+
+def _write_texts(path: str, texts: Iterator[bytes], file: pa.NativeFile) -> None:
+    with gzip.GzipFile("", "wb", 1, file, mtime=0) if path.endswith(".gz") else nullcontext(file) as stream:
+        stream.writelines(texts)
+
+
+def _copy_pieces(staging_uri: str, _: str, pieces: Iterator[str], file: pa.NativeFile) -> None:
+    # Gzip files that are joined end to end are one valid gzip file.
+    file_system, staging = _open_folder(staging_uri)
+    for piece in pieces:
+        with file_system.open_input_stream(posixpath.join(staging, piece), compression=None) as source:
+            shutil.copyfileobj(source, file)
+
+
+def _written(rows: DataFrame, root: str, fill: Callable = _write_texts) -> DataFrame:
+    """The ``path`` of each file made below ``root`` from consecutive rows of a path and a content."""
+    make_folder(rows.sparkSession, root)
+    write = partial(_write_files, qualified_uri(rows.sparkSession, root), fill)
+    return rows.toDF("path", "content").mapInArrow(write, "path string")
+
+
+def _run(written: DataFrame) -> None:
+    written.write.format("noop").mode("append").save()
+
+
+def _write_files(root_uri: str, fill: Callable, batches: _Batches) -> _Batches:
+    file_system, root = _open_folder(root_uri)
+    rows = (row for batch in batches for row in zip(batch["path"].to_pylist(), batch["content"].to_pylist()))
+    paths = []
+    for path, file_rows in groupby(rows, key=itemgetter(0)):
+        if {"", ".", ".."} & set(path.split("/")):
+            raise ValueError(f"{path!r} is not a plain relative path")
+        with _whole_file(file_system, posixpath.join(root, path)) as file:
+            fill(path, map(itemgetter(1), file_rows), file)
+        paths.append(path)
+    yield pa.record_batch({"path": pa.array(paths, pa.string())})
+
+
+@contextmanager
+def _whole_file(file_system: FileSystem, path: str) -> Iterator[pa.NativeFile]:
+    # Readers skip hidden files, so a task that dies here leaves no half-written input behind.
+    folder = posixpath.dirname(path)
+    unfinished = posixpath.join(folder, f".{uuid.uuid4().hex}")
+    file_system.create_dir(folder)
+    with file_system.open_output_stream(unfinished, compression=None, buffer_size=1 << 18) as file:
+        yield file
+    file_system.move(unfinished, path)
+
+
+def _open_folder(uri: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(re.sub(r"\As3a:", "s3:", uri))

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from colophon.errors import SnapshotNotFound
-from colophon.sources.files import count_matches, escape_glob, listed_files, matches, relative_path
+from colophon.sources.files import count_matches, escape_glob, file_count, listed_files, matches, relative_path
 
-_ANY_SNAPSHOT = "[0-9][0-9][0-9][0-9]/{0[1-9],1[0-2]}"
+ALL_SNAPSHOTS = "[0-9][0-9][0-9][0-9]/{0[1-9],1[0-2]}"
 
 
 def select_snapshot(spark: SparkSession, root: str, year: int | None = None, month: int | None = None) -> str | None:
@@ -18,7 +18,7 @@ def select_snapshot(spark: SparkSession, root: str, year: int | None = None, mon
         raise ValueError("Give both year and month, or neither")
     if not count_matches(spark, escape_glob(root)):
         raise SnapshotNotFound(f"The snapshot folder {root} does not exist")
-    wanted = _ANY_SNAPSHOT if year is None else f"{year:04d}/{month:02d}"
+    wanted = ALL_SNAPSHOTS if year is None else f"{year:04d}/{month:02d}"
     for folder in reversed(matches(spark, f"{escape_glob(root)}/{wanted}")):
         if count_matches(spark, f"{escape_glob(folder)}/[^._]*"):
             return folder[-len("YYYY/MM") :]
@@ -28,7 +28,7 @@ def select_snapshot(spark: SparkSession, root: str, year: int | None = None, mon
 
 
 class SnapshotFiles:
-    """The files of one snapshot, or of none. No other snapshot's folder is listed or read."""
+    """The files of one snapshot, of none, or of ``ALL_SNAPSHOTS``. No other folder is listed or read."""
 
     def __init__(self, spark: SparkSession, root: str, snapshot: str | None):
         self._spark, self._root = spark, root
@@ -40,6 +40,10 @@ class SnapshotFiles:
         file_path = relative_path(self._spark, self._root, F.col("_metadata.file_path"))
         return self._scan.select(file_path.alias("file_path"), F.col("value").alias("file_text"))
 
+    def count(self) -> int:
+        """The number of files."""
+        return file_count(self._scan)
+
     def paths(self) -> DataFrame:
         """The ``file_path`` of every file, also of those that ``shards`` cannot read."""
         file_path = relative_path(self._spark, self._root, F.col("uri"))

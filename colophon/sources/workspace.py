@@ -8,6 +8,7 @@ from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 _SHARED_FOLDER = "spark.checkpoint.dir"
 
@@ -41,6 +42,18 @@ def materialize_with(rows: DataFrame, metric: Column) -> tuple[DataFrame, object
     return stored, observation.get["metric"]
 
 
+def store_as_table(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like ``materialize``, but as Parquet; also returns the number of rows.
+
+    A checkpoint inherits the size estimate of its plan, and a loop that joins each result to itself
+    multiplies that estimate until planning takes longer than the work. Files have a measured size.
+    """
+    spark, written = rows.sparkSession, Observation()
+    folder = Workspace(spark).folder("rows")
+    rows.observe(written, F.count("*").alias("rows")).write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder), written.get["rows"]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors' disks while several outputs are written from them.

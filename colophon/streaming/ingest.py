@@ -10,13 +10,12 @@ from colophon.models.adapters import SuppliedModel
 from colophon.operators.classify import classify, malformed_lines, model_inputs
 from colophon.operators.index_works import LINE_VERSION
 from colophon.operators.json_records import json_records
-from colophon.operators.newest import newest
 from colophon.operators.registry_feed import UPDATE_VERSION, checked_updates, unusable_updates, usable_updates
 from colophon.operators.registry_items import snapshot_shards
 from colophon.operators.registry_works import accepted_works, checked_works, rejected_works
 from colophon.sources.tables import quarantine_table, sibling_table
 from colophon.sources.workspace import cached
-from colophon.streaming.sinks import DEFAULT_BUCKETS, BatchTable, bucket_of, each_batch
+from colophon.streaming.sinks import BatchTable, KeyedTable, each_batch
 
 
 def normalize_shards(shards: DataFrame, table: str, checkpoint: str, schema: T.StructType) -> DataStreamWriter:
@@ -63,20 +62,20 @@ def load_deliveries(
 
 
 def upsert_works(
-    updates: DataFrame, table: str, checkpoint: str, schema: T.StructType, buckets: int = DEFAULT_BUCKETS
+    updates: DataFrame, table: str, checkpoint: str, schema: T.StructType, buckets: int | None = None
 ) -> DataStreamWriter:
     """Keep the newest version of each work in the change feed. Unusable messages are quarantined.
 
     The table itself is the state: a message wins by its time of change, however late it arrives.
     """
     spark = updates.sparkSession
-    checked = checked_updates(updates, schema).withColumn("bucket", bucket_of("doi", buckets))
-    works = BatchTable(spark, table, usable_updates(checked).schema, partition="bucket")
+    checked = checked_updates(updates, schema)
+    works = KeyedTable(spark, table, usable_updates(checked).schema, "doi", UPDATE_VERSION, buckets)
     quarantine = BatchTable(spark, quarantine_table(table), unusable_updates(checked).schema)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            _keep_newest(works, usable_updates(batch), batch_id, "doi", UPDATE_VERSION)
+            works.upsert(usable_updates(batch), batch_id)
             quarantine.append(unusable_updates(batch), batch_id)
 
     return each_batch(checked, checkpoint, write)
@@ -88,7 +87,7 @@ def classify_works(
     checkpoint: str,
     model: SuppliedModel,
     resolver: str = DOI_RESOLVER,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
 ) -> DataStreamWriter:
     """Keep one current label per index work as its lines arrive. Malformed lines are quarantined.
 
@@ -96,25 +95,20 @@ def classify_works(
     older version cannot bring a removed work back. ``table`` is a view of its eligible rows.
     """
     spark = lines.sparkSession
-    scored = classify(model_inputs(lines, resolver=resolver), model).withColumn("bucket", bucket_of("work_id", buckets))
+    scored = classify(model_inputs(lines, resolver=resolver), model)
     columns = ("work_id", *LINE_VERSION, "doi", "is_research", "proba")
 
     def labels(rows: DataFrame) -> DataFrame:
-        return rows.where("work_id IS NOT NULL").select(*columns, "eligible", "bucket")
+        return rows.where("work_id IS NOT NULL").select(*columns, "eligible")
 
     versions_name = sibling_table(table, "_versions")
-    versions = BatchTable(spark, versions_name, labels(scored).schema, partition="bucket")
+    versions = KeyedTable(spark, versions_name, labels(scored).schema, "work_id", LINE_VERSION, buckets)
     quarantine = BatchTable(spark, quarantine_table(table), malformed_lines(scored).schema)
     spark.sql(f"CREATE VIEW IF NOT EXISTS {table} AS SELECT {', '.join(columns)} FROM {versions_name} WHERE eligible")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            _keep_newest(versions, labels(batch), batch_id, "work_id", LINE_VERSION)
+            versions.upsert(labels(batch), batch_id)
             quarantine.append(malformed_lines(batch), batch_id)
 
     return each_batch(scored, checkpoint, write)
-
-
-def _keep_newest(table: BatchTable, rows: DataFrame, batch_id: int, key: str, version: tuple[str, ...]) -> None:
-    touched = rows.agg(F.collect_set("bucket")).first()[0]
-    table.rewrite(touched, batch_id, lambda stored: newest(stored.unionByName(rows), [key], version))

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from colophon.functions.expressions import MICROS_PER_SECOND, floor_div, utc_date
 from colophon.functions.text import doi_key
 from colophon.operators.bursts import BURST_COLUMNS, BURST_GAP, deposit_bursts
-from colophon.operators.joins import filter_by_keys, lookup
+from colophon.operators.joins import lookup, split_by_keys
 from colophon.operators.newest import newest
 from colophon.schemas import from_ddl
 from colophon.sources.tables import sibling_table
@@ -91,7 +91,7 @@ def tag_updates(
     def write(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             # Picking the batch's labels first saves shuffling all labels for every batch.
-            needed = filter_by_keys(labels, batch.select("doi").distinct(), "left_semi")
+            needed, _ = split_by_keys(labels, batch.select("doi"))
             tagged.append(lookup(batch, needed, ["doi"], "left"), batch_id)
 
     return each_batch(messages, checkpoint, write)

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from colophon.session import temporary_defaults
+
 
 def replay(
     rows: DataFrame, arrival: Column, inbox: str, job: Callable[[DataFrame], DataStreamWriter], batches: int = 3
@@ -15,6 +17,7 @@ def replay(
     After each slice the job starts from its checkpoint, takes what has arrived and stops, exactly
     as when it is run on a schedule.
     """
+    spark = rows.sparkSession
     first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
     first, span = (0, 0) if first is None else (first, last - first)
     writer = None
@@ -22,5 +25,7 @@ def replay(
         start, end = (first + span * edge // batches for edge in (batch, batch + 1))
         after_start = arrival > start if batch else F.lit(True)
         rows.where(after_start & (arrival <= end)).write.mode("append").parquet(inbox)
-        writer = writer or job(rows.sparkSession.readStream.schema(rows.schema).parquet(inbox))
-        writer.trigger(availableNow=True).start().awaitTermination()
+        writer = writer or job(spark.readStream.schema(rows.schema).parquet(inbox))
+        # Every state partition commits files in every batch, so there should be no more than cores.
+        with temporary_defaults(spark, {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}):
+            writer.trigger(availableNow=True).start().awaitTermination()

@@ -4,17 +4,18 @@ After a restart, Spark runs the unfinished batch again under the same id. So eve
 the ``batch_id`` that wrote it, and no partition is removed before its successor is complete.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from colophon.functions.expressions import literal
+from colophon.operators.joins import split_by_keys
+from colophon.operators.newest import newest
 
-# Choose the number of buckets so that each holds a few gigabytes at most. It must never change.
-DEFAULT_BUCKETS = 8
+_MAX_DEFAULT_BUCKETS = 1_024
 
 
 def each_batch(stream: DataFrame, checkpoint: str, write: Callable[[DataFrame, int], None]) -> DataStreamWriter:
@@ -22,11 +23,6 @@ def each_batch(stream: DataFrame, checkpoint: str, write: Callable[[DataFrame, i
     return stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
 
 
-def bucket_of(key: str, buckets: int) -> Column:
-    """The hash bucket of a key column."""
-    return F.pmod(F.hash(key), F.lit(buckets))
-
-
 class BatchTable:
     """A Parquet table partitioned by an optional column and then by ``batch_id``. Created if missing."""
 
@@ -72,3 +68,37 @@ class BatchTable:
         """The value and ``batch_id`` of every partition in the catalog."""
         specs = (row[0].partition("=")[2] for row in self._spark.sql(f"SHOW PARTITIONS {self._name}").collect())
         return [(value, int(version)) for value, version in (spec.split("/batch_id=") for spec in specs)]
+
+
+class KeyedTable(BatchTable):
+    """A table with the newest ``version`` of each ``key``, in hash buckets that are rewritten separately.
+
+    The number of buckets is fixed when the table is created; by default there is one per core.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        name: str,
+        schema: T.StructType,
+        key: str,
+        version: Sequence[str],
+        buckets: int | None = None,
+    ):
+        super().__init__(spark, name, T.StructType([*schema, T.StructField("bucket", T.IntegerType())]), "bucket")
+        self._key, self._version = key, version
+        recorded = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get("buckets")
+        self._buckets = int(recorded or buckets or min(spark.sparkContext.defaultParallelism, _MAX_DEFAULT_BUCKETS))
+        if not recorded:
+            spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES (buckets = {self._buckets})")
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Merge in a batch's cached rows. Stored rows with other keys are copied, not shuffled."""
+        rows = rows.withColumn("bucket", F.pmod(F.hash(self._key), F.lit(self._buckets)))
+
+        def merge(stored: DataFrame) -> DataFrame:
+            contested, others = split_by_keys(stored, rows.select(self._key))
+            winners = newest(contested.unionByName(rows), [self._key], self._version)
+            return others.unionByName(winners.hint("rebalance", "bucket"))
+
+        self.rewrite(rows.agg(F.collect_set("bucket")).first()[0], batch_id, merge)

@@ -1,12 +1,14 @@
 """Comparing a Spark result with that of DuckDB SQL over the same dataset folder."""
 
 import math
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -23,6 +25,13 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_tables(result.toArrow(), run_sql(sql, data_dir))
 
 
+def assert_plan_matches_sql(spark: SparkSession, plan: Callable, sql: str, data_dir: str) -> None:
+    """``assert_matches_sql`` for a plan, which runs at the same time as the SQL."""
+    with ThreadPoolExecutor(1) as pool:
+        expected = pool.submit(run_sql, sql, data_dir)
+        assert_same_tables(plan(spark, data_dir).toArrow(), expected.result())
+
+
 def assert_same_tables(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.column_names == expected.column_names
     actual_rows, expected_rows = (sorted(table.to_pylist(), key=_sort_key) for table in (actual, expected))

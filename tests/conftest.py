@@ -53,12 +53,15 @@ def table(spark: SparkSession) -> str:
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     """Change a session setting for one test."""
-    changed = []
+    previous = {}
 
     def set_option(name: str, value: object) -> None:
-        changed.append(name)
+        previous.setdefault(name, spark.conf.get(name, None))
         spark.conf.set(name, str(value))
 
     yield set_option
-    for name in changed:
-        spark.conf.unset(name)
+    for name, value in previous.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)

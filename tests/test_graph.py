@@ -3,8 +3,9 @@ import random
 import numpy as np
 import pytest
 
-from colophon.operators import joins
-from colophon.operators.graph import connected_components, nearest_targets, page_rank
+from colophon.operators import components, joins
+from colophon.operators.components import connected_components
+from colophon.operators.graph import nearest_targets, page_rank
 from tests.builders import frame, values_of
 
 LINKS = "source int, target int"
@@ -15,7 +16,10 @@ def salt_small_hubs(monkeypatch):
     monkeypatch.setattr(joins, "MIN_HOT_ROWS", 10)
 
 
-def test_components_of_a_long_chain_a_hub_and_a_pair(spark):
+@pytest.mark.parametrize("edges_per_chunk", [1, 100])
+def test_components_of_a_long_chain_a_hub_and_a_pair(spark, configure, monkeypatch, edges_per_chunk):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", edges_per_chunk)
+    monkeypatch.setattr(components, "_BATCHES_PER_CHUNK", 1)
     chain = random.Random(1).sample(range(500), 500)
     links = [*zip(chain, chain[1:]), *((leaf, 500) for leaf in range(501, 900)), (900, 901), (901, 900), (902, 902)]
     groups = {}

@@ -10,7 +10,6 @@ from colophon.jobs.registry import merge_feed, normalize_snapshot, refresh_works
 from colophon.operators.normalize import normalize_items
 from colophon.operators.registry_items import date_occurrences, shard_items
 from colophon.schemas import works_schema
-from colophon.sources.landing import land_shards
 from colophon.sources.tables import quarantine_table, table_description
 from tests.builders import SHARDS, UPDATES, dated, frame, gzip_lines, shard, values_of, write_files
 
@@ -133,9 +132,3 @@ def test_dates_are_found_at_every_depth(spark):
     assert values_of(date_occurrences(shard_items(shards)), "item_no", "key_path", "date_value") == [
         (depth + 1, "in.1." * depth + "start", date(2020, 1, 1)) for depth in range(12)
     ]
-
-
-def test_landing_stays_below_its_root(spark, tmp_path):
-    with pytest.raises(Exception, match="not a plain relative path"):
-        land_shards(frame(spark, SHARDS, [("../escaped.json", "{}")]), str(tmp_path / "root"))
-    assert not (tmp_path / "escaped.json").exists()

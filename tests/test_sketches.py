@@ -28,7 +28,7 @@ def test_distinct_authors_beyond_what_a_sketch_can_list(spark):
         "true AS is_research",
         "IF(id = 0, 'anonymous', 'large') AS source_id",
         "int(id % 3) AS publication_year",
-        "array(named_struct('author', named_struct('id', IF(id = 0, NULL, string(id % 100000))))) AS authorships",
+        "array(IF(id = 0, NULL, string(id % 100000))) AS author_ids",
     )
     anonymous, large = values_of(distinct_authors(author_sketches(works)).where("publication_year IS NULL"))
     assert anonymous == ("anonymous", None, 1, 0)

@@ -9,9 +9,9 @@ from pyspark.errors import StreamingQueryException
 from colophon.models.linear import BASELINE_MODEL
 from colophon.schemas import from_ddl, works_schema
 from colophon.sources.tables import quarantine_table
-from colophon.streaming import ingest, monitors
-from colophon.streaming.sinks import BatchTable
-from tests.builders import INDEX_LINES, SHARDS, UPDATES, frame, shard, values_of, work_line
+from colophon.streaming import ingest, monitors, sources
+from colophon.streaming.sinks import BatchTable, KeyedTable
+from tests.builders import INDEX_LINES, SHARDS, UPDATES, frame, shard, values_of, work_line, write_files
 
 MONTH_END = datetime(2025, 2, 28, 23, 0, tzinfo=UTC)
 
@@ -143,3 +143,25 @@ def test_each_update_is_tagged_once(spark, feed):
         [update(1, 0, "A"), update(2, 0, ""), update(3, 0, None)],
     )
     assert values_of(tagged, "update_id", "doi", "work_id") == [(1, "a", "W1"), (2, "", None), (3, None, None)]
+
+
+def test_an_upsert_rewrites_only_its_buckets_and_keeps_their_number(spark, table):
+    rows = spark.range(40).selectExpr("id", "0 AS version")
+    KeyedTable(spark, table, rows.schema, "id", ["version"], buckets=4).upsert(rows, batch_id=0)
+    reopened = KeyedTable(spark, table, rows.schema, "id", ["version"], buckets=7)
+    reopened.upsert(spark.range(1).selectExpr("id", "1 AS version"), batch_id=1)
+    assert values_of(spark.table(table), "id", "version") == [(0, 1), *((key, 0) for key in range(1, 40))]
+    assert values_of(spark.table(table).select("bucket", "batch_id").distinct(), "batch_id") == [(0,)] * 3 + [(1,)]
+
+
+def test_landing_folders_feed_the_streams(spark, table, tmp_path):
+    snapshots = write_files(tmp_path / "snapshots", {f"2025/01/{doi}.json.gz": shard({"DOI": doi}) for doi in "ab"})
+    dump = write_files(tmp_path / "dump", {f"updated_date=2024-07-0{day}/a.jsonl.gz": [work_line()] for day in "12"})
+    shards, lines = sources.shard_stream(spark, snapshots, 1), sources.index_stream(spark, dump, 1)
+    for writer in (
+        ingest.normalize_shards(shards, f"{table}_works", f"{tmp_path}/works", works_schema("doi")),
+        ingest.classify_works(lines, table, f"{tmp_path}/labels", BASELINE_MODEL),
+    ):
+        writer.trigger(availableNow=True).start().awaitTermination()
+    assert values_of(spark.table(f"{table}_works"), "snapshot", "doi") == [("2025/01", "a"), ("2025/01", "b")]
+    assert values_of(spark.table(table), "work_id", "updated_date") == [("W1", date(2024, 7, 2))]

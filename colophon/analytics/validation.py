@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from colophon.functions.conversions import from_text_sql
-from colophon.functions.json_text import is_blank
+from colophon.functions.json_text import is_blank_sql
 from colophon.functions.registry_fields import normalized_key_sql
 from colophon.operators.conform import json_undeclared_sql
 from colophon.operators.index_works import ELIGIBILITY_ATTRIBUTES, line_outcome, parse_lines
 from colophon.operators.json_records import inspect_records
 from colophon.operators.normalize import item_misfit_sql
-from colophon.operators.registry_items import READABLE, date_occurrences, parse_shards, shard_items, snapshot_shards
+from colophon.operators.registry_dates import date_occurrences
+from colophon.operators.registry_items import READABLE, parse_shards, shard_items, snapshot_shards
 
 
 def snapshot_health(shards: DataFrame) -> DataFrame:
@@ -84,7 +85,7 @@ def outcome_counts(outcomes: DataFrame) -> DataFrame:
 
 def delivery_faults(lines: DataFrame, schema: T.StructType) -> DataFrame:
     """Per JSON Lines file: its records, and how many have each kind of fault."""
-    is_record = ~is_blank(F.col("line_text"))
+    is_record = ~F.expr(is_blank_sql("line_text"))
     return inspect_records(lines, schema).groupBy("file_path").agg(
         F.count_if(is_record).alias("records"),
         F.count_if(is_record & F.col("malformed")).alias("malformed"),

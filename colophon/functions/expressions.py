@@ -30,13 +30,18 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.aggregate(F.array(), value, lambda start, _: start, body)
 
 
-def once(value: Column) -> Column:
-    """Select ``value`` so that it is computed once per row.
+def let_sql(name: str, value: str, body: str) -> str:
+    """``let`` for SQL text: ``body``, in which ``name`` stands for ``value``."""
+    return f"aggregate(array(), {value}, (start, unused) -> start, {name} -> {body})"
+
+
+def once(value: Column | str) -> Column:
+    """Select a column or SQL expression so that it is computed once per row.
 
     The optimiser copies a projected expression into every filter that it pushes past it, which
     would parse a JSON text once per predicate. It does not push filters through a generator.
     """
-    return F.explode(F.array(value))
+    return F.explode(F.array(F.expr(value) if isinstance(value, str) else value))
 
 
 def merge_group() -> Column:

@@ -1,65 +1,59 @@
-"""Strict JSON parsing.
+"""Strict JSON parsing, and tests of what a variant holds.
 
 Spark's parsers stop after the first value, so they accept ``{"a": 1} junk`` and two records glued
 together. Here the text is parsed as the first element of an array whose second element is a marker:
 the marker is found in its place only if the text is exactly one value.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from colophon.functions.expressions import let
+from colophon.functions.expressions import identifier, let_sql, literal
 from colophon.schemas import type_sql
 
 _MARKER = "__end_of_text__"
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "bad"}
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'bad')"
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_UP_TO_NEXT_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING})*+)({_NUMBER})(?=\s*+[,\]}}])'
+_BLANK = r"\A[ \t]*+\z"
 
 
-def is_blank(text: Column) -> Column:
+def is_blank_sql(text: str) -> str:
     """True for a line that is empty or holds only spaces and tabs."""
-    return text.rlike(r"\A[ \t]*+\z")
+    return f"({text} RLIKE {literal(_BLANK)})"
 
 
-def parse_value(text: Column, as_type: str = "variant") -> Column:
+def parse_value_sql(text: str, as_type: str = "variant") -> str:
     """The text's value cast to ``as_type``; null unless the text is exactly one valid JSON value."""
-    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_MARKER}"]')))
-    return let(
-        marked,
-        lambda pair: F.when(
-            F.try_variant_get(pair, "$[1]", "string") == _MARKER, F.try_variant_get(pair, "$[0]", as_type)
-        ),
-    )
+    pair = f"""try_parse_json(concat('[', {text}, ',"{_MARKER}"]'))"""
+    is_whole = f"try_variant_get(pair, '$[1]', 'string') = '{_MARKER}'"
+    return let_sql("pair", pair, f"IF({is_whole}, try_variant_get(pair, '$[0]', {literal(as_type)}), NULL)")
 
 
-def is_json(text: Column) -> Column:
+def is_json_sql(text: str) -> str:
     """True if the text is exactly one valid JSON value."""
-    return parse_value(text).isNotNull()
+    return f"({parse_value_sql(text)} IS NOT NULL)"
 
 
-def parse_object(text: Column, schema: T.StructType) -> Column:
+def parse_object_sql(text: str, schema: T.StructType) -> str:
     """The fields of ``schema`` as a struct; null unless the text is exactly one valid JSON object.
 
     One streaming pass checks the whole text and builds only these fields. A text that fails it is
     parsed again in full, so that a value of an unexpected type nulls that value and not the record.
     """
     element = type_sql(T.StructType([*schema, T.StructField(_MARKER, T.BooleanType())]))
-    marked = F.concat(F.lit('{"pair":['), text, F.lit(f',{{"{_MARKER}":true}}]}}'))
+    marked = f"""concat('{{"pair":[', {text}, ',{{"{_MARKER}":true}}]}}')"""
+    attempt = f"from_json({marked}, {literal(f'pair array<{element}>, bad string')}, {_STRICT})"
+    is_clean = f"attempt.bad IS NULL AND get(attempt.pair, 1).{_MARKER} AND attempt.pair[0] IS NOT NULL"
+    members = ", ".join(f"{literal(name)}, attempt.pair[0].{identifier(name)}" for name in schema.names)
+    parsed = f"IF({is_clean}, named_struct({members}), {parse_value_sql(text, type_sql(schema))})"
+    return let_sql("attempt", attempt, parsed)
 
-    def checked(attempt: Column) -> Column:
-        pair = attempt["pair"]
-        clean = attempt["bad"].isNull() & F.get(pair, 1)[_MARKER]
-        return F.when(clean, pair[0].dropFields(_MARKER)).otherwise(parse_value(text, type_sql(schema)))
 
-    return let(F.from_json(marked, f"pair array<{element}>, bad string", _STRICT), checked)
-
-
-def quote_numbers(text: Column) -> Column:
+def quote_numbers_sql(text: str) -> str:
     """Put quotes around the numbers of a JSON text, so that parsing keeps their exact spelling."""
-    return F.regexp_replace(text, rf'\G((?:[^"0-9-]++|{_STRING})*+)({_NUMBER})(?=\s*+[,\]}}])', '$1"$2"')
+    return f"""regexp_replace({text}, {literal(_UP_TO_NEXT_NUMBER)}, '$1"$2"')"""
 
 
 def is_object_sql(variant: str) -> str:
@@ -69,7 +63,7 @@ def is_object_sql(variant: str) -> str:
 
 def is_array_sql(variant: str) -> str:
     """True if the variant is a JSON array."""
-    return f"(try_cast({variant} AS array<struct< >>) IS NOT NULL)"
+    return f"(try_cast({variant} AS array<struct<>>) IS NOT NULL)"
 
 
 def entries_sql(variant: str) -> str:

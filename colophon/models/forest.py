@@ -1,7 +1,9 @@
 """Ensembles of decision trees that are supplied as a table of nodes."""
 
 import json
+import logging
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,20 +12,32 @@ from colophon.functions.expressions import let, once
 from colophon.models.adapters import Model
 from colophon.operators.features import FEATURES
 
-# The nodes travel with every task, at about 50 bytes each.
-MAX_NODES = 500_000
+log = logging.getLogger(__name__)
+
+# The nodes travel with every task, at about 100 bytes each.
+MAX_NODES = 250_000
 _NODES = "array<struct<feature: int, threshold: double, left: int, right: int, proba: double>>"
 
 
+class Node(NamedTuple):
+    """A leaf has only ``proba`` and an inner node all the rest. Features and children are positions."""
+
+    feature: int | None
+    threshold: float | None
+    left: int | None
+    right: int | None
+    proba: float | None
+
+
 @dataclass(frozen=True)
 class ForestModel(Model):
     """The mean leaf probability of several trees.
 
     The nodes are one constant array that each row walks natively, so the plan is as small for a
-    thousand trees as for one. ``roots``, ``left`` and ``right`` are positions in that array.
+    thousand trees as for one.
     """
 
-    nodes: tuple[dict, ...]
+    nodes: tuple[Node, ...]
     roots: tuple[int, ...]
     depth: int
 
@@ -31,54 +45,52 @@ class ForestModel(Model):
     def from_table(cls, table: DataFrame) -> "ForestModel":
         """Read rows of ``node_id, is_root, feature, threshold, left_id, right_id, leaf_proba``.
 
-        A work goes left if the named feature is at most the threshold. A leaf has no feature.
+        A work goes left if the named feature is at most the threshold, and otherwise right. Where gaps
+        in the table end its path without a probability, that tree is left out of the work's mean.
         """
         rows = table.take(MAX_NODES + 1)
         if len(rows) > MAX_NODES:
             raise ValueError(f"A forest can have at most {MAX_NODES} nodes; supply a larger one as an estimator")
-        place = {row.node_id: position for position, row in enumerate(rows)}
+        rows.sort(key=lambda row: row.node_id)
+        place = {row.node_id: position for position, row in enumerate(rows)}.get
+        features = (None if row.feature is None else FEATURES.index(row.feature) for row in rows)
         nodes = tuple(
-            {"proba": row.leaf_proba}
-            if row.feature is None
-            else {
-                "feature": FEATURES.index(row.feature),
-                "threshold": row.threshold,
-                "left": place[row.left_id],
-                "right": place[row.right_id],
-            }
-            for row in rows
+            Node(feature, row.threshold, place(row.left_id), place(row.right_id), row.leaf_proba)
+            for feature, row in zip(features, rows)
         )
-        roots = tuple(place[node_id] for node_id in sorted(row.node_id for row in rows if row.is_root))
+        roots = tuple(place(row.node_id) for row in rows if row.is_root)
         if not roots:
             raise ValueError("The forest has no tree")
+        if incomplete := sum(node.proba is None and None in node[:-1] for node in nodes):
+            log.warning("%d of the forest's %d nodes are incomplete", incomplete, len(nodes))
         return cls(nodes, roots, _depth(nodes, roots))
 
     def score(self, works: DataFrame) -> DataFrame:
-        nodes, roots = _constant(self.nodes, _NODES), _constant(self.roots, "array<int>")
-
-        def mean_leaf(features: Column) -> Column:
-            def descend(node: Column, _: Column) -> Column:
-                goes_left = features[node["feature"]] <= node["threshold"]
-                child = nodes[F.when(goes_left, node["left"]).otherwise(node["right"])]
-                return F.when(node["feature"].isNull(), node).otherwise(child)
+        # The optimiser folds this into one literal; ``lit`` would build an expression per value.
+        nodes = F.from_json(F.lit(json.dumps([node._asdict() for node in self.nodes])), _NODES)
+        inputs = F.struct(nodes.alias("nodes"), F.array(*FEATURES).cast("array<double>").alias("features"))
+        return works.withColumn("model_proba", once(let(let(inputs, self._leaf_probas), _mean)))
 
-            def add_tree(total: Column, root: Column) -> Column:
-                return total + F.aggregate(F.array_repeat(F.lit(0), self.depth), nodes[root], descend)["proba"]
+    def _leaf_probas(self, inputs: Column) -> Column:
+        nodes, features = inputs["nodes"], inputs["features"]
 
-            return F.aggregate(roots, F.lit(0.0), add_tree) / len(self.roots)
+        def descend(at: Column, _: Column) -> Column:
+            node = nodes[at]
+            goes_left = features[node["feature"]] <= node["threshold"]
+            return F.when(node["feature"].isNull(), at).when(goes_left, node["left"]).otherwise(node["right"])
 
-        return works.withColumn("model_proba", once(let(F.array(*FEATURES).cast("array<double>"), mean_leaf)))
+        roots, steps = F.from_json(F.lit(json.dumps(self.roots)), "array<int>"), F.array_repeat(F.lit(0), self.depth)
+        return F.array_compact(F.transform(roots, lambda root: nodes[F.aggregate(steps, root, descend)]["proba"]))
 
 
-def _constant(values: tuple, data_type: str) -> Column:
-    # The optimiser folds this into a literal; ``lit`` would build one expression per element.
-    return F.from_json(F.lit(json.dumps(values)), data_type)
+def _mean(values: Column) -> Column:
+    return F.try_divide(F.aggregate(values, F.lit(0.0), lambda total, value: total + value), F.size(values))
 
 
-def _depth(nodes: tuple[dict, ...], roots: tuple[int, ...]) -> int:
+def _depth(nodes: tuple[Node, ...], roots: tuple[int, ...]) -> int:
     level = set(roots)
     for depth in range(len(nodes)):
-        level = {nodes[at][side] for at in level if "feature" in nodes[at] for side in ("left", "right")}
+        level = {child for at in level for child in (nodes[at].left, nodes[at].right)} - {None}
         if not level:
             return depth
     raise ValueError("The nodes form a cycle, not trees")

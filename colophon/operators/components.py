@@ -48,7 +48,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _local_stars(edges: DataFrame, seed: int) -> DataFrame:
     """No more edges than before, which connect the same nodes."""
-    ranked = edges.selectExpr("*", f"xxhash64({seed}, source) AS source_rank", f"xxhash64({seed}, target) AS target_rank")
+    ranked = edges.selectExpr("*", *(f"xxhash64({seed}, {end}) AS {end}_rank" for end in ("source", "target")))
     return ranked.mapInArrow(_link_to_least, edges.schema.toNullable())
 
 

@@ -1,5 +1,7 @@
 """The ten integer features from which a model tells research from editorial content."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,7 +47,7 @@ def with_features(works: DataFrame) -> DataFrame:
             "is_referenced_by_count": _or_zero("cited_by_count"),
             "references_count": _or_zero("array_size(referenced_works)"),
             "has_funder": _or_zero("array_size(grants) > 0"),
-            "page_count": page_count(page_range(F.col("first_page"), F.col("last_page"))),
+            "page_count": _page_count(),
             # The JSON text of an object has a quote exactly if the object has a key.
             "has_abstract": _or_zero("""contains(abstract_inverted_index, '"')"""),
             "title_word_length": word_count(F.col("title")).cast("long"),
@@ -55,5 +57,11 @@ def with_features(works: DataFrame) -> DataFrame:
     )
 
 
+@cache
+def _page_count() -> Column:
+    # Building this takes hundreds of calls into the JVM, and it is the same for every plan.
+    return page_count(page_range(F.col("first_page"), F.col("last_page")))
+
+
 def _or_zero(value: str) -> Column:
     return F.expr(f"coalesce(cast({value} AS bigint), 0)")

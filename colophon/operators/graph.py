@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from colophon.operators.joins import find_hot_keys
-from colophon.sources.workspace import cached, materialize, materialize_with
+from colophon.sources.workspace import cached, materialize_with
+
+_ROWS_PER_PARTITION = 500_000
 
 
 def page_rank(nodes: DataFrame, links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -35,7 +37,7 @@ def page_rank(nodes: DataFrame, links: DataFrame, iterations: int = 20, damping:
         return rows.join(inflow, "node", "left").withColumn("score", F.expr("coalesce(inflow, 0D)") + base)
 
     flow = graph.selectExpr("node", "0D AS inflow").limit(0), 0.0
-    with _kept_by(graph.where("out_links > 0"), "node") as senders:
+    with _kept_by(graph.where("out_links > 0"), size, "node") as senders:
         for _ in range(iterations):
             shares = with_scores(senders, *flow).selectExpr("explode(targets) AS node", "score / out_links AS share")
             inflow = shares.groupBy("node").agg((damping * F.sum("share")).alias("inflow"))
@@ -53,7 +55,7 @@ def nearest_targets(links: DataFrame, targets: DataFrame) -> DataFrame:
     hubs = find_hot_keys(links, ["target"], size)
     reached, found = materialize_with(targets.selectExpr("node", "0 AS distance", "node AS nearest"), F.count("*"))
     distance = 0
-    with _kept_by(hubs.spread(links, "salt"), "target", "salt") as incoming:
+    with _kept_by(hubs.spread(links, "salt"), size, "target", "salt") as incoming:
         while found:
             frontier = reached.where(F.col("distance") == distance).withColumnRenamed("node", "target")
             stepped = incoming.join(hubs.copy(frontier, "salt"), ["target", "salt"])
@@ -64,6 +66,7 @@ def nearest_targets(links: DataFrame, targets: DataFrame) -> DataFrame:
     return reached
 
 
-def _kept_by(rows: DataFrame, *keys: str) -> AbstractContextManager[DataFrame]:
+def _kept_by(rows: DataFrame, row_count: int, *keys: str) -> AbstractContextManager[DataFrame]:
     """The rows cached by their join keys, so that no pass has to shuffle or sort them again."""
-    return cached(rows.repartition(*keys).sortWithinPartitions(*keys))
+    partitions = max(rows.sparkSession.sparkContext.defaultParallelism, row_count // _ROWS_PER_PARTITION)
+    return cached(rows.repartition(partitions, *keys).sortWithinPartitions(*keys))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from colophon.functions.expressions import literals, once
-from colophon.functions.json_text import is_blank, is_json, parse_object
+from colophon.functions.json_text import is_blank_sql, is_json_sql, parse_object_sql
 from colophon.functions.text import DOI_RESOLVER, strip_doi_prefix
 from colophon.operators.newest import newest
 from colophon.schemas import from_ddl, narrow
@@ -58,17 +58,15 @@ def parse_lines(lines: DataFrame, attributes: Iterable[str], resolver: str = DOI
     attributes are null. ``doi`` comes without the resolver prefix.
     """
     paths = {name: _PATHS.get(name, name) for name in attributes}
-    text = F.col("line_text")
-    parsed = lines.withColumn("_work", once(parse_object(text, narrow(from_ddl(_WORK), paths.values()))))
+    parsed = lines.withColumn("_work", once(parse_object_sql("line_text", narrow(from_ddl(_WORK), paths.values()))))
     columns = {name: F.col(f"_work.{path.removesuffix('.#')}") for name, path in paths.items()}
     if "doi" in columns:
         columns["doi"] = strip_doi_prefix(columns["doi"], resolver)
-    columns["line_kind"] = (
-        F.when(F.isnotnull("_work"), "work")
-        .when(is_blank(text), "blank")
-        .when(is_json(text), "not_object")
-        .otherwise("malformed")
-    )
+    columns["line_kind"] = F.expr(f"""CASE
+        WHEN _work IS NOT NULL THEN 'work'
+        WHEN {is_blank_sql("line_text")} THEN 'blank'
+        WHEN {is_json_sql("line_text")} THEN 'not_object'
+        ELSE 'malformed' END""")
     return parsed.withColumns(columns).drop("_work")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from colophon.functions.expressions import once
-from colophon.functions.json_text import is_blank, is_object_sql, parse_value, quote_numbers
+from colophon.functions.json_text import is_blank_sql, is_object_sql, parse_value_sql, quote_numbers_sql
 from colophon.operators.conform import converted_sql, json_misfit_sql, json_undeclared_sql, text_leaves
 from colophon.schemas import type_sql
 
@@ -18,7 +18,7 @@ def inspect_records(lines: DataFrame, schema: T.StructType) -> DataFrame:
     ``malformed`` is true unless the line is one valid JSON object. Otherwise ``undeclared`` and
     ``misfit`` are null or name an undeclared key and a value that does not fit its declared type.
     """
-    parsed = lines.withColumn("json", once(parse_value(quote_numbers(F.col("line_text")))))
+    parsed = lines.withColumn("json", once(parse_value_sql(quote_numbers_sql("line_text"))))
     is_object = is_object_sql("json")
     return parsed.selectExpr(
         "*",
@@ -34,7 +34,7 @@ def json_records(lines: DataFrame, schema: T.StructType, ignore_unknown_values:
     if not ignore_unknown_values:
         faults.append("concat('undeclared field ', undeclared)")
     as_text = text_leaves(schema)
-    inspected = inspect_records(lines.where(~is_blank(F.col("line_text"))), schema)
+    inspected = inspect_records(lines.where(f"NOT {is_blank_sql('line_text')}"), schema)
     return inspected.withColumn("texts", once(F.col("json").try_cast(type_sql(as_text)))).selectExpr(
         *keep, f"{converted_sql('texts', as_text, schema)} AS record", f"coalesce({', '.join(faults)}) AS fault"
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from colophon.functions.expressions import once, utc_date
-from colophon.functions.json_text import parse_object
+from colophon.functions.json_text import parse_object_sql
 from colophon.functions.text import doi_key
 from colophon.operators.newest import newest
 from colophon.operators.normalize import raw_item_type, typed_works
@@ -19,7 +19,7 @@ def checked_updates(updates: DataFrame, schema: T.StructType) -> DataFrame:
 
     An unusable message has a ``reason``, and keeps its text in ``raw_item``.
     """
-    parsed = updates.withColumn("item", once(parse_object(F.col("item_json"), raw_item_type(schema))))
+    parsed = updates.withColumn("item", once(parse_object_sql("item_json", raw_item_type(schema))))
     reason = """CASE
         WHEN message_doi IS NULL THEN 'no DOI'
         WHEN indexed_at IS NULL THEN 'no time of change'

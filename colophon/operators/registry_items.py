@@ -4,18 +4,15 @@ A shard is readable if it is one valid JSON object in which ``items`` is an arra
 objects in that array. An unreadable shard has none, even if it breaks off after some whole ones.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from colophon.functions.expressions import literals, once
-from colophon.functions.json_text import elements_sql, entries_sql, is_array_sql, is_json, is_object_sql, parse_object
-from colophon.functions.registry_fields import DATE_KEYS, date_parts_sql, date_sql, snapshot_of
+from colophon.functions.expressions import once
+from colophon.functions.json_text import is_json_sql, is_object_sql, parse_object_sql
+from colophon.functions.registry_fields import snapshot_of
 
 READABLE = "ok"
-_USUAL_NESTING = 7
-# The JSON parser refuses deeper documents.
-_MAX_NESTING = 1_000
 
 
 def snapshot_shards(shards: DataFrame) -> DataFrame:
@@ -47,9 +44,12 @@ def parse_shards(shards: DataFrame, item_type: T.DataType) -> DataFrame:
     Items are read as ``item_type``: a variant, JSON text, or a struct of only the fields that are
     needed. An element that is no object is null.
     """
-    text = F.col("file_text")
-    status = F.when(F.col("items").isNotNull(), READABLE).when(is_json(text), "no_items").otherwise("malformed")
-    return shards.withColumn("items", once(_items(text, item_type))).withColumn("status", status).drop("file_text")
+    status = f"""CASE
+        WHEN items IS NOT NULL THEN '{READABLE}'
+        WHEN {is_json_sql("file_text")} THEN 'no_items'
+        ELSE 'malformed' END"""
+    parsed = shards.withColumn("items", once(_items_sql(item_type)))
+    return parsed.withColumn("status", F.expr(status)).drop("file_text")
 
 
 def explode_items(parsed: DataFrame) -> DataFrame:
@@ -66,50 +66,13 @@ def shard_items(shards: DataFrame, item_type: T.DataType = T.VariantType()) -> D
     return explode_items(parse_shards(shards, item_type)).where("item IS NOT NULL").drop("status")
 
 
-def _items(text: Column, item_type: T.DataType) -> Column:
-    def read(element: T.DataType) -> Column:
-        return parse_object(text, T.StructType([T.StructField("items", T.ArrayType(element))]))["items"]
+def _items_sql(item_type: T.DataType) -> str:
+    def read(element: T.DataType) -> str:
+        return parse_object_sql("file_text", T.StructType([T.StructField("items", T.ArrayType(element))])) + ".items"
 
     if isinstance(item_type, T.VariantType):
-        return F.transform(read(item_type), lambda item: F.when(item.try_cast("struct<>").isNotNull(), item))
+        return f"transform({read(item_type)}, item -> IF({is_object_sql('item')}, item, NULL))"
     if isinstance(item_type, T.StringType):
         # As text, an object looks the same as a string that quotes one. An empty struct tells them apart.
-        return F.zip_with(read(T.StructType()), read(item_type), lambda shell, item: F.when(shell.isNotNull(), item))
+        return f"zip_with({read(T.StructType())}, {read(item_type)}, (shell, item) -> IF(shell IS NULL, NULL, item))"
     return read(item_type)
-
-
-def date_occurrences(items: DataFrame) -> DataFrame:
-    """One row per date key at any depth of the variant ``item``, declared or not.
-
-    Adds ``key_path`` (such as ``license.1.start``), ``date_key``, ``date_value`` and ``parts``, the
-    number of parts given. Each item is searched level by level within its own row.
-    """
-    nodes = "array<struct<path: string, key: string, value: variant>>"
-    start = f"named_struct('level', cast(array(struct('', '', item)) AS {nodes}), 'found', cast(array() AS {nodes}))"
-    # Every step costs a copy even if nothing is left, so only unusually deep items take them all.
-    deeper = _search_dates_sql("search", _MAX_NESTING, "search.found")
-    found = _search_dates_sql(start, _USUAL_NESTING, f"IF(size(search.level) = 0, search.found, {deeper})")
-    kept = [name for name in items.columns if name != "item"]
-    return items.selectExpr(*kept, f"explode({found}) AS node").selectExpr(
-        *kept,
-        "substr(node.path, 2) AS key_path",
-        "node.key AS date_key",
-        f"{date_sql('node.value')} AS date_value",
-        f"array_size({date_parts_sql('node.value')}) AS parts",
-    )
-
-
-def _search_dates_sql(start: str, levels: int, result: str) -> str:
-    """Move a ``search`` down some levels, adding the dates of each ``level`` to those ``found``."""
-    is_date = f"key IN ({literals(DATE_KEYS)})"
-    is_nested = f"{is_object_sql('e.value')} OR {is_array_sql('e.value')}"
-    numbered = f"transform({elements_sql('n.value')}, (x, i) -> named_struct('key', string(i + 1), 'value', x))"
-    children = f"""transform(
-        filter(
-            coalesce({entries_sql("n.value")}, {numbered}, array()),
-            e -> e.{is_date} OR (e.key != 'date-parts' AND ({is_nested}))),
-        e -> named_struct('path', concat(n.path, '.', e.key), 'key', e.key, 'value', e.value))"""
-    step = f"""named_struct(
-        'level', flatten(transform(search.level, n -> {children})),
-        'found', concat(search.found, filter(search.level, n -> n.{is_date})))"""
-    return f"aggregate(sequence(1, {levels}), {start}, (search, depth) -> {step}, search -> {result})"

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from colophon.analytics import changes, publishers, validation
 from colophon.errors import SnapshotNotFound
 from colophon.jobs import registry as jobs
-from colophon.operators.registry_items import date_occurrences, shard_items
+from colophon.operators.registry_dates import date_occurrences
+from colophon.operators.registry_items import shard_items
 from colophon.operators.registry_works import accepted_works, checked_works
 from colophon.plans.dataset import Dataset
 from colophon.sources.tables import replace_table, table_description

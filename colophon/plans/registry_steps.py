@@ -6,7 +6,8 @@ from pyspark.sql import types as T
 
 from colophon.functions.registry_fields import snapshot_of
 from colophon.operators.normalize import raw_item_type
-from colophon.operators.registry_items import date_occurrences, shard_items
+from colophon.operators.registry_dates import date_occurrences
+from colophon.operators.registry_items import shard_items
 from colophon.operators.registry_works import all_works
 from colophon.plans.dataset import Dataset
 from colophon.schemas import works_schema

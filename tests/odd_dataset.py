@@ -13,7 +13,7 @@ from tests.builders import dated
 
 _START = datetime(2025, 2, 1, tzinfo=UTC)
 _WORK_IDS = ["", "w1", "W𝛼", "Wａ", *(f"W{number}" for number in range(110))]
-_DOIS = ["", "no-slash", "10.1/A", " 10.1/a", *(f"10.{prefix}/{letter}" for prefix in "123" for letter in "abcdefghijkl")]
+_DOIS = ["", "no-slash", "10.1/A", " 10.1/a", *(f"10.{digit}/{letter}" for digit in "123" for letter in "abcdefghijkl")]
 _TITLES = ["", "One", "Moss on cold wet stones", "moss ON cold stones!", "Moss on cold, wet grey stones"]
 
 

@@ -62,7 +62,8 @@ def test_labels_mirror_the_dated_folders(spark, dump, output):
     (line,) = gzip_lines(output / f"updated_date={DAYS[0]}")
     assert line.startswith('{"work_id":"Wä","doi":null,"is_research":false,"proba":')
     assert json.loads(line)["proba"] == pytest.approx(1 / (1 + math.exp(2.005 - 0.02)))
-    assert values_of(jobs.read_classifications(spark, str(output)))[1:] == [(DAYS[1], "W2", "10.1/b", False, 0, None)] * 2
+    labels = values_of(jobs.read_classifications(spark, str(output)))
+    assert labels[1:] == [(DAYS[1], "W2", "10.1/b", False, 0, None)] * 2
     quarantined = gzip_lines(output / f"_quarantine/updated_date={DAYS[0]}")
     assert list(map(json.loads, quarantined)) == [{"file_name": "a.jsonl.gz", "line_text": work_line("cut")[:-9]}]
 
@@ -108,7 +109,8 @@ def test_reclassifying_replaces_only_the_range_even_with_nothing(spark, tmp_path
     outside = file_stamps(output / f"updated_date={DAYS[1]}")
 
     def reclassify() -> list[tuple]:
-        jobs.reclassify_folders(spark, dump, str(output), EVEN_ODDS, date.min, DAYS[0], ClassifyOptions(model_name="new"))
+        options = ClassifyOptions(model_name="new")
+        jobs.reclassify_folders(spark, dump, str(output), EVEN_ODDS, date.min, DAYS[0], options)
         return values_of(jobs.read_classifications(spark, str(output)), "model_name", "proba")
 
     assert reclassify() == reclassify() == [("new", 0.5), ("old", 0), ("old", 0)]
@@ -138,8 +140,9 @@ def test_merge_inserts_replaces_and_deletes_once(spark, table):
 
     jobs.merge_classifications(lines(DAYS[1], [work_line(name) for name in ("kept", "same", "gone")]), EVEN_ODDS, table)
     later = lines(DAYS[2], [work_line("same"), work_line("gone"), work_line("gone", type="letter"), work_line("new")])
+    outdated = lines(DAYS[0], [work_line("kept", type=None)])
     for _ in range(2):
-        merged = jobs.merge_classifications(later.union(lines(DAYS[0], [work_line("kept", type=None)])), EVEN_ODDS, table)
+        merged = jobs.merge_classifications(later.union(outdated), EVEN_ODDS, table)
         assert values_of(merged, "work_id", "updated_date", "merge_action") == [
             ("kept", DAYS[1], "kept"),
             ("new", DAYS[2], "inserted"),

@@ -11,14 +11,14 @@ from pyspark.sql import types as T
 
 from colophon.functions.conversions import from_text_sql
 from colophon.functions.expressions import literal, utc_date, value_counts
-from colophon.functions.json_text import is_json, parse_object, quote_numbers
+from colophon.functions.json_text import is_json_sql, parse_object_sql, quote_numbers_sql
 from colophon.functions.pages import page_count, page_range
 from colophon.functions.registry_fields import VALUE_RULES, snapshot_of
 from colophon.functions.registry_records import normalized_record
 from colophon.functions.text import strip_doi_prefix, word_count
 from colophon.operators.classify import is_research, override_rule
 from colophon.schemas import from_ddl
-from tests.builders import evaluate, frame, values_of
+from tests.builders import evaluate, frame
 
 
 def check(spark, expression, cases: dict) -> None:
@@ -158,7 +158,7 @@ NOT_JSON = [
 
 def test_json_must_be_exactly_one_valid_value(spark):
     valid = dict.fromkeys([' {"a": 1}\n', "[]", "17", "null", '"text"'], True)
-    check(spark, is_json(F.col("text")), valid | dict.fromkeys([*NOT_JSON, None], False))
+    check(spark, is_json_sql("text"), valid | dict.fromkeys([*NOT_JSON, None], False))
 
 
 def test_a_value_of_another_type_nulls_only_itself(spark):
@@ -168,7 +168,7 @@ def test_a_value_of_another_type_nulls_only_itself(spark):
         '{"list": [{"x": 1}, 5, {"x": 2}], "a": 3}': {"a": 3, "list": [{"x": 1}, None, {"x": 2}]},
         **dict.fromkeys([*NOT_JSON, '[{"a": 1}]', "null", "17", '""', '"{}"']),
     }
-    check(spark, parse_object(F.col("text"), from_ddl("a int, list array<struct<x: int>>")), cases)
+    check(spark, parse_object_sql("text", from_ddl("a int, list array<struct<x: int>>")), cases)
 
 
 def test_quoting_numbers_changes_nothing_else(spark):
@@ -177,12 +177,12 @@ def test_quoting_numbers_changes_nothing_else(spark):
         "{1: 2}": "{1: 2}",
         '{"a": 01}': '{"a": 01}',
     }
-    check(spark, quote_numbers(F.col("text")), cases)
+    check(spark, quote_numbers_sql("text"), cases)
 
 
 def test_long_texts_do_not_overflow_the_regex_stack(spark):
     line = json.dumps({"text": 'say "1" ' * 50_000, "words": ["w"] * 50_000, "n": 1})
-    assert evaluate(spark, quote_numbers(F.col("text")), [line]) == [line[:-2] + '"1"}']
+    assert evaluate(spark, quote_numbers_sql("text"), [line]) == [line[:-2] + '"1"}']
     assert evaluate(spark, page_count(F.col("text")), ["-".join(["1"] * 50_000)]) == [49_999]
 
 

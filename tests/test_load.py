@@ -93,7 +93,8 @@ def test_disposition_applies_once_to_all_files(load):
 
 
 def test_csv_quoting(load):
-    cells = {'"a, ""b"""': 'a, "b"', 'say "hi': 'say "hi', ' "x" ': ' "x" ', '"c:\\"': "c:\\", '"a"b"': 'ab"', '""': None}
+    quoted = {'"a, ""b"""': 'a, "b"', '"c:\\"': "c:\\", '"a"b"': 'ab"', '""': None}
+    cells = quoted | {text: text for text in ('say "hi', ' "x" ')}
     rows, failures = load({"a.csv": ["", *(f'{cell},"{n}"' for n, cell in enumerate(cells))]}, FLAT, "csv")
     assert ({member: title for title, member in rows}, failures) == (dict(enumerate(cells.values())), {})
 
@@ -141,12 +142,14 @@ def test_quoted_line_breaks_survive_any_splitting(load, configure, monkeypatch,
 @pytest.mark.parametrize("source_format", [SourceFormat.PARQUET, SourceFormat.ORC, SourceFormat.AVRO])
 def test_columnar_fields_match_by_name_and_a_fault_fails_its_folder(spark, table, tmp_path, source_format):
     columns = "author array<struct<role: string, name: string>>, member string"
-    for folder, row in [("good", ([{"role": "r", "name": "a"}, None], "7")), ("bad", ([], "8")), ("bad", (None, "n/a"))]:
+    files = [("good", ([{"role": "r", "name": "a"}, None], "7")), ("bad", ([], "8")), ("bad", (None, "n/a"))]
+    for folder, row in files:
         writer = frame(spark, columns, [row]).coalesce(1).write.format(spark_format(spark, source_format))
         writer.mode("append").save(str(tmp_path / folder))
 
     strict = load_table_from_folders(spark, f"{tmp_path}/*", table, from_ddl(NESTED), LoadOptions(source_format))
-    assert (strict.output_rows, set(values_of(strict.failed_files, "reason"))) == (0, {("undeclared field author.role",)})
+    assert strict.output_rows == 0
+    assert values_of(strict.failed_files, "reason") == [("undeclared field author.role",)] * 3
     options = LoadOptions(source_format, ignore_unknown_values=True)
     lenient = load_table_from_folders(spark, f"{tmp_path}/*", table, from_ddl(NESTED), options)
     assert values_of(lenient.failed_files, "reason") == [("unconvertible value at member",)]

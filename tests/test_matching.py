@@ -121,7 +121,8 @@ def test_persons_agree_with_identifiers_that_were_held_out(spark, large_data_dir
     works = materialize(Dataset(spark, large_data_dir).registry_works(*AUTHOR_FIELDS))
     blinded = works.withColumn("author", F.transform("author", lambda a: a.withField("orcid", F.lit(""))))
     truth = works.selectExpr("doi", "posexplode(author.orcid) AS (at, known)").selectExpr("*", "at + 1 AS author_no")
-    rows = values_of(author_persons(blinded).join(truth, ["doi", "author_no"]).where("known != ''"), "known", "person_id")
+    persons = author_persons(blinded).join(truth, ["doi", "author_no"])
+    rows = values_of(persons.where("known != ''"), "known", "person_id")
 
     def pairs(keys) -> int:
         return sum(comb(count, 2) for count in Counter(keys).values())

@@ -54,7 +54,8 @@ def test_cross_validation_pools_the_held_out_losses(spark, data_dir):
     expected = [pooled_loss(penalty) for penalty in modelling.PENALTIES]
     rows = sorted(modelling.cross_validate_classifier(spark, data_dir).collect())
     assert [row.log_loss for row in rows] == pytest.approx(expected, rel=0.002)
-    assert [(row.scored_works, row.is_best) for row in rows] == [(len(works), loss == min(expected)) for loss in expected]
+    assert [row.is_best for row in rows] == [loss == min(expected) for loss in expected]
+    assert {row.scored_works for row in rows} == {len(works)}
 
 
 def test_nothing_is_learned_from_one_kind_of_verdict(spark):
@@ -101,6 +102,14 @@ def test_forest_with_trees_of_different_depth(spark):
     assert values_of(ForestModel.from_table(nodes).score(works), "model_proba") == [(0.25,), (0.375,), (0.75,)]
 
 
+def test_a_tree_whose_path_breaks_off_is_left_out(spark, caplog):
+    broken = [(1, True, "author_count", 1.0, None, 2, None), (2, False, None, None, None, None, 1.0)]
+    forest = ForestModel.from_table(frame(spark, NODES, [*broken, (3, True, None, None, None, None, 0.5)]))
+    works = frame(spark, WORKS, [(f"W{value}", None, 2020, *[value] * 10) for value in (1, 2)])
+    assert values_of(forest.score(works), "work_id", "model_proba") == [("W1", 0.5), ("W2", 0.75)]
+    assert "1 of the forest's 3 nodes are incomplete" in caplog.text
+
+
 @pytest.mark.parametrize("labelled_count", [0, 4, 700])
 def test_neighbor_search_is_exact_across_cells(spark, monkeypatch, labelled_count):
     monkeypatch.setattr(neighbors, "POINTS_PER_CELL", 40)

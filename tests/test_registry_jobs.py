@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from colophon.errors import RejectedInput, SnapshotNotFound, UnsafeOutputFolder
 from colophon.jobs.registry import merge_feed, normalize_snapshot, refresh_works_table, start_current_works_table
 from colophon.operators.normalize import normalize_items
-from colophon.operators.registry_items import date_occurrences, shard_items
+from colophon.operators.registry_dates import date_occurrences
+from colophon.operators.registry_items import shard_items
 from colophon.schemas import works_schema
 from colophon.sources.tables import quarantine_table, table_description
 from tests.builders import SHARDS, UPDATES, dated, frame, gzip_lines, shard, values_of, write_files
@@ -23,7 +24,8 @@ def test_export_applies_the_rules_at_any_depth_and_keeps_everything_else(spark,
     root = write_files(tmp_path / "in [1] +%", {"2025/01/a b.json.gz": shard(7, item, "{}", None, {})})
     records = normalize_snapshot(spark, root, str(tmp_path / "out"))
 
-    expected = {"doi": "10.1/Ä", "CODEN": None, "a_b": [3, "x-y"], "deep": nested(12, {"url": "u", "end": "2020-05-01"})}
+    deep = nested(12, {"url": "u", "end": "2020-05-01"})
+    expected = {"doi": "10.1/Ä", "CODEN": None, "a_b": [3, "x-y"], "deep": deep}
     lines = gzip_lines(tmp_path / "out")
     assert list(map(json.loads, lines)) == [expected, {}]
     assert "Ä" in lines[0]

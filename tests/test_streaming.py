@@ -62,8 +62,13 @@ def test_shards_are_appended_by_snapshot(spark, table, feed):
         [("2025/01/1.json", shard({"DOI": "a"}, {"DOI": "a"})), ("incoming/2.json", shard({"DOI": "x"}))],
         [("2024/12/3.json", shard({"member": "n/a"}, {"DOI": "b"})), ("2025/01/4.json", '{"items": [')],
     )
-    assert values_of(works, "snapshot", "item_no", "doi") == [("2024/12", 2, "b"), ("2025/01", 1, "a"), ("2025/01", 2, "a")]
-    assert values_of(spark.table(quarantine_table(table)), "reason") == [("malformed",), ("unconvertible value at member",)]
+    assert values_of(works, "snapshot", "item_no", "doi") == [
+        ("2024/12", 2, "b"),
+        ("2025/01", 1, "a"),
+        ("2025/01", 2, "a"),
+    ]
+    reasons = values_of(spark.table(quarantine_table(table)), "reason")
+    assert reasons == [("malformed",), ("unconvertible value at member",)]
 
 
 def test_a_bad_delivery_line_affects_no_other(spark, table, feed):

@@ -9,21 +9,25 @@ from datetime import date, datetime
 from pathlib import Path
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from colophon.errors import ColophonError
 from colophon.functions.text import DOI_RESOLVER
-from colophon.jobs import classification, load, registry
+from colophon.jobs import classification, load, registry, training
 from colophon.models.adapters import SuppliedModel
 from colophon.models.linear import BASELINE_MODEL
 from colophon.models.store import load_model
+from colophon.models.training import fit_forest, fit_logistic
 from colophon.operators.csv_records import CsvDialect
 from colophon.schemas import parse_declared
 from colophon.session import build_session
 from colophon.sources.deliveries import SourceFormat
+from colophon.sources.folders import read_index_dump
 from colophon.sources.tables import Disposition, drop_table
 
 Arguments = argparse.Namespace
+_FITS = {"logistic": fit_logistic, "forest": fit_forest}
 _LOADS = {"file": load.load_table_from_glob, "folder": load.load_table_from_folders, "load": load.load_table_from_uri}
 
 
@@ -65,6 +69,15 @@ def _refresh_document_types(spark: SparkSession, args: Arguments) -> None:
     classification.refresh_document_types_table(spark, args.dump, model, args.table, args.schema, options)
 
 
+def _train(spark: SparkSession, args: Arguments) -> None:
+    """Train a classifier on a Parquet table of curators' verdicts, store it and show how well it does."""
+    lines, labels = read_index_dump(spark, args.dump), spark.read.parquet(args.labels)
+    scored = training.train_classifier(lines, labels, args.model_folder, args.last_training_year, _FITS[args.kind])
+    accuracy = scored.where("verdict IS NOT NULL").groupBy("split").agg(F.expr("avg(int(is_research = verdict))"))
+    for split, share in sorted(accuracy.collect()):
+        print(f"Accuracy on {split} works: {share:.3f}")
+
+
 def _load(spark: SparkSession, args: Arguments) -> None:
     """Load files into a table under a declared schema."""
     dialect = CsvDialect(args.delimiter, args.quote, args.allow_quoted_newlines, args.skip_leading_rows)
@@ -118,12 +131,15 @@ def _parser() -> argparse.ArgumentParser:
     classify = command("classify", _classify, "dump", "output")
     reclassify = command("reclassify", _reclassify, "dump", "output")
     labels = command("refresh-document-types", _refresh_document_types, "dump", "table")
+    train = command("train", _train, "dump", "labels", "model_folder")
     _add_load_options(command("load", _load, "files", "table"))
     command("drop", _drop, "table")
 
     classify.add_argument("--resumable", action="store_true", help="record finished folders, and skip recorded ones")
     reclassify.add_argument("first", type=date.fromisoformat)
     reclassify.add_argument("last", type=date.fromisoformat)
+    train.add_argument("--kind", choices=list(_FITS), default="logistic")
+    train.add_argument("--last-training-year", type=int, required=True, help="later works are held out for testing")
     for job in (normalize, works):
         job.add_argument("--snapshot", type=_year_and_month, default=(None, None), help="YYYY/MM; default: the latest")
     for job in (works, labels):

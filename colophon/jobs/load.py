@@ -96,7 +96,7 @@ def _load(
         raise FileNotFoundError(f"No file matches {pattern}")
     check_target(spark, table, options.disposition)
     with many_files(spark):
-        scan = scan_files(spark, pattern, options.source_format)
+        scan = scan_files(spark, pattern, schema, options.source_format)
     input_files = file_count(scan)
     parsed = read_records(scan, schema, options.source_format, options.ignore_unknown_values, options.csv)
 

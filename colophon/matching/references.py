@@ -7,11 +7,13 @@ from colophon.functions.text import words
 from colophon.operators.joins import lookup
 from colophon.sources.workspace import materialize
 
-# How much each kind of agreement between a free-text reference and a work counts.
-EVIDENCE_WEIGHTS = {"title": 0.5, "journal": 0.2, "author": 0.2, "volume": 0.1}
-MIN_SCORE = 0.6
-# Citation styles cut long titles short, so this many of a title's words count as all of it.
-ENOUGH_TITLE_WORDS = 6
+# The points that a work gains if a free-text reference quotes one of its fields, and loses if not.
+# A title gains them for each word. A field that the work lacks counts neither way.
+EVIDENCE = {"title": (1, 4), "author": (3, 2), "journal": (2, 2), "volume": (1, 1), "year": (1, 1)}
+MIN_POINTS = 5
+# Citation styles cut long titles and names short, so this many words count as all of them.
+ENOUGH_WORDS = 6
+_MAX_POINTS = sum(gain * (ENOUGH_WORDS if field == "title" else 1) for field, (gain, _) in EVIDENCE.items())
 
 _REFERENCE_KEY = ["citing_doi", "reference_no"]
 
@@ -69,10 +71,11 @@ UNSTRUCTURED_FIELDS = (
 def match_by_text(works: DataFrame) -> DataFrame:
     """Resolve free-text references, in any citation style: one row each, with ``matched_doi`` and ``score``.
 
-    A clue is a year together with two consecutive title words, the first author's name, or the end
-    of the journal's name and the volume. A work is a candidate for a text that contains a clue which
-    no other work has; a shared clue identifies nothing. So a text has at most one candidate per clue.
-    The best one is accepted if title, journal, author and volume agree well enough and none ties.
+    A clue is three consecutive title words, or a year together with a short phrase such as two title
+    words, the first author's name, or volume and page. A work is a candidate for a text that contains
+    a clue which no other work has; a shared clue identifies nothing. So a text has at most one
+    candidate per clue. The one with the most ``EVIDENCE`` is accepted if that is enough and none ties.
+    ``score`` is its share of the possible points.
     """
     works = materialize(works)
     targets = materialize(_citable_words(works))
@@ -82,22 +85,24 @@ def match_by_text(works: DataFrame) -> DataFrame:
     hits = lookup(_possible_clues(texts), _telling_clues(targets), ["clue"])
     candidates = materialize(hits.select(*_REFERENCE_KEY, "doi").distinct())
     compared = texts.join(lookup(candidates, targets, ["doi"]), _REFERENCE_KEY, "left")
-    best = compared.withColumn("score", _agreement()).groupBy(*_REFERENCE_KEY).agg(
-        F.expr("max(score) AS score"),
-        F.expr("min_by(doi, (-score, doi)) AS doi"),
-        F.expr("min_by(doi, (-score, doi)) != max_by(doi, (score, doi)) AS tied"),
+    best = compared.withColumn("points", _evidence_points()).groupBy(*_REFERENCE_KEY).agg(
+        F.expr("max(points) AS points"),
+        F.expr("min_by(doi, (-points, doi)) AS doi"),
+        F.expr("min_by(doi, (-points, doi)) != max_by(doi, (points, doi)) AS tied"),
     )
-    accepted = f"score >= {MIN_SCORE} AND NOT tied"
+    accepted = f"points >= {MIN_POINTS} AND NOT tied"
     return best.selectExpr(
-        *_REFERENCE_KEY, f"IF({accepted}, doi, NULL) AS matched_doi", f"IF({accepted}, score, NULL) AS score"
+        *_REFERENCE_KEY,
+        f"IF({accepted}, doi, NULL) AS matched_doi",
+        f"IF({accepted}, points / {_MAX_POINTS}, NULL) AS score",
     )
 
 
 def _citable_words(works: DataFrame) -> DataFrame:
-    """The year of each dated work, and the words of each field that a reference to it may quote."""
-    return works.where("issued IS NOT NULL").select(
+    """The words of each field that a reference to a work may quote."""
+    return works.select(
         "doi",
-        F.year("issued").cast("string").alias("year"),
+        _words_of("string(year(issued))").alias("year"),
         _words_of("title").alias("title"),
         _words_of("container_title").alias("journal"),
         _words_of("get(author.family, 0)").alias("author"),
@@ -108,25 +113,26 @@ def _citable_words(works: DataFrame) -> DataFrame:
 
 def _telling_clues(targets: DataFrame) -> DataFrame:
     """Each ``clue`` that exactly one work has, with that work's ``doi``."""
-    phrases = f"""concat({_word_pairs("title")}, array(
+    phrases = f"""concat({_word_runs("title", 2)}, array(
         try_element_at(author, -1),
         IF(size(title) = 1, title[0], NULL),
         try_element_at(title, -1) || ' ' || get(journal, 0),
         try_element_at(journal, -1) || ' ' || get(volume, 0),
         get(volume, 0) || ' ' || get(page, 0)))"""
-    clues = targets.selectExpr("doi", "year", f"explode(array_distinct(array_compact({phrases}))) AS phrase")
-    by_clue = clues.groupBy(F.xxhash64("year", "phrase").alias("clue"))
+    clues = f"array_union({_word_runs('title', 3)}, {_with_years('year', phrases)})"
+    by_clue = _hashed_clues(targets, ["doi"], clues).groupBy("clue")
     return by_clue.agg(F.min("doi").alias("doi"), F.count("*").alias("works")).where("works = 1").drop("works")
 
 
 def _possible_clues(texts: DataFrame) -> DataFrame:
-    """Each year in a reference's text together with each of its words and pairs of consecutive words."""
-    years = "array_compact(transform(text, word -> regexp_substr(word, '^[12][0-9]{3}(?=[a-z]?$)')))"
-    return (
-        texts.selectExpr("*", f"explode(array_distinct({years})) AS year")
-        .selectExpr("*", f"explode(array_distinct(concat(text, {_word_pairs('text')}))) AS phrase")
-        .select(*_REFERENCE_KEY, F.xxhash64("year", "phrase").alias("clue"))
-    )
+    """Everything in a reference's text that could be a work's ``clue``."""
+    years = "array_distinct(array_compact(transform(text, w -> regexp_substr(w, '^[12][0-9]{3}(?=[a-z]?$)'))))"
+    phrases = f"concat(text, {_word_runs('text', 2)})"
+    return _hashed_clues(texts, _REFERENCE_KEY, f"array_union({_word_runs('text', 3)}, {_with_years(years, phrases)})")
+
+
+def _hashed_clues(rows: DataFrame, key: list[str], clues: str) -> DataFrame:
+    return rows.selectExpr(*key, f"explode(array_compact({clues})) AS clue").withColumn("clue", F.xxhash64("clue"))
 
 
 def _references_without_doi(works: DataFrame) -> DataFrame:
@@ -146,15 +152,24 @@ def _words_of(text: str) -> Column:
     return words(F.expr(f"coalesce({text}, '')"))
 
 
-def _word_pairs(sequence: str) -> str:
-    return f"array_compact(transform({sequence}, (word, i) -> word || ' ' || get({sequence}, i + 1)))"
+def _word_runs(sequence: str, length: int) -> str:
+    run = " || ' ' || ".join(f"get({sequence}, i + {offset})" for offset in range(length))
+    return f"array_compact(transform({sequence}, (word, i) -> {run}))"
+
+
+def _with_years(years: str, phrases: str) -> str:
+    return f"flatten(transform({years}, y -> transform({phrases}, phrase -> y || ':' || phrase)))"
 
 
-def _agreement() -> Column:
-    """The weighted share of a work's words that are in ``text``, over the fields that the work has."""
-    found, possible = [], []
-    for field, weight in EVIDENCE_WEIGHTS.items():
-        needed = f"least(size(array_distinct({field})), {ENOUGH_TITLE_WORDS})"
-        found.append(f"IF(size({field}) > 0, {weight}D * least(size(array_intersect({field}, text)) / {needed}, 1), 0)")
-        possible.append(f"IF(size({field}) > 0, {weight}D, 0)")
-    return F.expr(f"try_divide({' + '.join(found)}, {' + '.join(possible)})")
+def _evidence_points() -> Column:
+    """A field counts as quoted if two thirds of its words are in ``text``; a journal's may be abbreviated."""
+    points = []
+    for field, (gain, loss) in EVIDENCE.items():
+        found = f"size(array_intersect({field}, text))"
+        if field == "journal":
+            is_quoted = "exists(text, t -> t = w OR (length(t) >= 3 AND startswith(w, t)))"
+            found = f"size(filter(array_distinct(journal), w -> {is_quoted}))"
+        quoted = f"3 * {found} >= 2 * least(size(array_distinct({field})), {ENOUGH_WORDS})"
+        gained = f"{gain} * least({found}, {ENOUGH_WORDS})" if field == "title" else gain
+        points.append(f"CASE WHEN size({field}) = 0 THEN 0 WHEN {quoted} THEN {gained} ELSE -{loss} END")
+    return F.expr(" + ".join(points))

@@ -1,4 +1,4 @@
-"""Measuring a classifier and watching its inputs. Each report takes a single pass over the works."""
+"""Measuring a classifier, the verdicts that it learns from and the inputs that it gets."""
 
 from collections.abc import Mapping, Sequence
 
@@ -9,6 +9,10 @@ from colophon.functions.expressions import literal, merge_group
 from colophon.models.linear import LinearModel
 from colophon.operators.classify import RESEARCH_THRESHOLD, is_research, overridden
 from colophon.operators.features import FEATURES
+from colophon.operators.index_works import LINE_VERSION
+from colophon.operators.joins import lookup
+from colophon.operators.newest import newest
+from colophon.sources.workspace import materialize
 
 COUNT_FEATURES = tuple(name for name in FEATURES if not name.startswith("has_"))
 # The least value of each drift bin but the first, which takes everything up to 0.
@@ -48,6 +52,53 @@ def confusion_by_threshold(labelled: DataFrame, thresholds_pct: Sequence[int] =
     )
 
 
+def calibration(labelled: DataFrame) -> DataFrame:
+    """Per tenth of ``model_proba``: the model's mean probability beside the curators' share of research."""
+    decile = F.expr("int(least(floor(model_proba * 10), 9)) + 1").alias("decile")
+    return labelled.where("verdict IS NOT NULL").groupBy(decile).agg(
+        F.expr("count(*) AS works"),
+        F.expr("avg(model_proba) AS mean_proba"),
+        F.expr("avg(int(verdict)) AS research_share"),
+        F.expr("avg(pow(model_proba - int(verdict), 2)) AS brier_score"),
+    )
+
+
+def agreement_by_curator(labels: DataFrame) -> DataFrame:
+    """Per curator: how many of the other curators' latest verdicts on the same works equal their own.
+
+    Each verdict is set against its work's totals, so verdicts are never paired up.
+    """
+    decided = labels.where("work_id IS NOT NULL AND curator IS NOT NULL AND is_research IS NOT NULL")
+    verdicts = materialize(newest(decided, ["work_id", "curator"], ["labeled_at", "label_id"]))
+    totals = verdicts.groupBy("work_id").agg(F.count("*").alias("given"), F.count_if("is_research").alias("research"))
+    by_curator = lookup(verdicts, totals, ["work_id"]).groupBy("curator").agg(
+        F.expr("count(*) AS works"),
+        F.expr("sum(given - 1) AS other_verdicts"),
+        F.expr("sum(IF(is_research, research, given - research) - 1) AS agreeing"),
+    )
+    return by_curator.withColumn("agreement", F.try_divide("agreeing", "other_verdicts"))
+
+
+def label_flips(scored_lines: DataFrame) -> DataFrame:
+    """Per latest ``publication_year``: the works whose last eligible line has another label than their first.
+
+    Citations accrue and metadata is completed, so labels move even under one model.
+    """
+    version = f"struct({', '.join(LINE_VERSION)})"
+    works = scored_lines.where("work_id IS NOT NULL").groupBy("work_id").agg(
+        F.expr(f"max_by(publication_year, {version}) AS publication_year"),
+        F.expr(f"min_by(is_research, {version}) AS at_first"),
+        F.expr(f"max_by(is_research, {version}) AS at_last"),
+        F.expr("min(updated_date) < max(updated_date) AS revised"),
+    )
+    return works.groupBy("publication_year").agg(
+        F.expr("count(*) AS works"),
+        F.expr("count_if(revised) AS revised_works"),
+        F.expr("count_if(at_last AND NOT at_first) AS to_research"),
+        F.expr("count_if(at_first AND NOT at_last) AS to_editorial"),
+    )
+
+
 def label_changes(scored: DataFrame, models: Mapping[str, LinearModel]) -> DataFrame:
     """Per model and ``publication_year``: how many labels of the scored works the model would change."""
     probas = (part for name, model in models.items() for part in (F.lit(name), overridden(model.proba())))

@@ -20,8 +20,8 @@ from colophon.operators.joins import lookup
 from colophon.sources.workspace import materialize, materialize_with
 
 POINTS_PER_CELL = 2_000
-PROBES_PER_TASK = 20_000
-# The cells are planned from a sample of at most this many points.
+PROBES_PER_TASK = 2_000
+# The cells are planned from a few dozen points each, and from about this many at most.
 _MAX_SAMPLE = 500_000
 _DISTANCES_PER_STEP = 1_000_000
 
@@ -80,7 +80,7 @@ def _plan_cells(points: DataFrame, point_count: int, neighbors: int) -> _Cut | i
     """Cut at medians until a cell's expected size is small enough. The cuts affect speed, not results."""
     if point_count <= POINTS_PER_CELL:
         return 1
-    share = min(1.0, _MAX_SAMPLE / point_count)
+    share = min(1.0, 4 * neighbors / POINTS_PER_CELL, _MAX_SAMPLE / point_count)
     sample = _coordinates(points.select(*_POINT).sample(share, seed=0).limit(2 * _MAX_SAMPLE).toArrow().to_pandas())
     cell_size = max(POINTS_PER_CELL * share, 2 * neighbors)
 

@@ -5,6 +5,7 @@ heading line and gives a file with quoted line breaks to a single task. A load t
 faulty files cannot use it, so records are cut from text lines with native expressions.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -14,10 +15,7 @@ from pyspark.sql import types as T
 from colophon.functions.expressions import literal, once
 from colophon.operators.conform import converted_sql, misfit_sql, text_leaves
 from colophon.operators.joins import split_by_keys
-from colophon.sources.workspace import materialize
-
-# Lines are searched for quotes in chunks of this many, however long their file is.
-LINES_PER_CHUNK = 65_536
+from colophon.sources.workspace import materialize, materialize_with
 
 
 @dataclass(frozen=True)
@@ -84,13 +82,7 @@ def csv_records(lines: DataFrame, schema: T.StructType, dialect: CsvDialect, ign
     if any(isinstance(field.dataType, (T.ArrayType, T.StructType)) for field in schema):
         raise ValueError("CSV cannot hold repeated or nested fields")
     if dialect.skip_leading_rows or dialect.allow_quoted_newlines:
-        # Both steps read the lines twice and rely on the same numbers each time.
-        lines = materialize(lines)
-    if dialect.skip_leading_rows:
-        lines = skip_leading_lines(lines, dialect.skip_leading_rows)
-    if dialect.allow_quoted_newlines and dialect.quote:
-        lines = join_quoted_lines(lines, dialect)
-
+        lines = _record_texts(lines, dialect)
     text, width = F.col("line_text"), len(schema)
     split = lines.where(text != "").select(
         "file_path", dialect.ends_in_quotes(text).alias("unclosed"), once(dialect.cells(text)).alias("cells")
@@ -107,6 +99,17 @@ def csv_records(lines: DataFrame, schema: T.StructType, dialect: CsvDialect, ign
     )
 
 
+def _record_texts(lines: DataFrame, dialect: CsvDialect) -> DataFrame:
+    # Both steps read the lines twice and rely on the same numbers each time.
+    lines, line_count = materialize_with(lines, F.count("*"))
+    if dialect.skip_leading_rows:
+        lines = skip_leading_lines(lines, dialect.skip_leading_rows)
+    if dialect.allow_quoted_newlines and dialect.quote:
+        # At this size a chunk has as few lines as the longest file can have chunks.
+        lines = join_quoted_lines(lines, dialect, lines_per_chunk=math.isqrt(line_count) + 1)
+    return lines
+
+
 def skip_leading_lines(lines: DataFrame, count: int) -> DataFrame:
     """Drop the first ``count`` lines of every file."""
     # Spark applies a limit on a row number before the shuffle too, so only candidates are moved.
@@ -116,7 +119,7 @@ def skip_leading_lines(lines: DataFrame, count: int) -> DataFrame:
     return rest
 
 
-def join_quoted_lines(lines: DataFrame, dialect: CsvDialect) -> DataFrame:
+def join_quoted_lines(lines: DataFrame, dialect: CsvDialect, lines_per_chunk: int) -> DataFrame:
     """Join the lines of each record whose quoted cells hold line breaks.
 
     Whether a line starts inside quotes depends on all lines before it. To keep a long file out of
@@ -127,7 +130,7 @@ def join_quoted_lines(lines: DataFrame, dialect: CsvDialect) -> DataFrame:
     in_chunk = Window.partitionBy(*chunk_key).orderBy("line_no")
     followed = lines.withColumns(
         {
-            "chunk": F.expr(f"line_no div {LINES_PER_CHUNK}"),
+            "chunk": F.expr(f"line_no div {lines_per_chunk}"),
             "open_from_outside": dialect.ends_in_quotes(text),
             "open_from_inside": dialect.ends_in_quotes(F.concat(F.lit(dialect.quote), text)),
         }

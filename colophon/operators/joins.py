@@ -77,6 +77,7 @@ def lookup(
     hot = hot or find_hot_keys(rows, keys)
     if not hot.hashes_by_tasks:
         return rows.join(table, list(keys), how)
+    _check_key_types(rows, table, keys)
     return hot.spread(rows, "_salt").join(hot.copy(table, "_salt"), [*keys, "_salt"], how).drop("_salt")
 
 
@@ -85,6 +86,7 @@ def join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
     hot_left, hot_right = find_hot_keys(left, keys), find_hot_keys(right, keys)
     if not hot_right.hashes_by_tasks:
         return lookup(left, right, keys, hot=hot_left)
+    _check_key_types(left, right, keys)
     salt = "_right_salt"
     return lookup(hot_right.copy(left, salt), hot_right.spread(right, salt), [*keys, salt], hot=hot_left).drop(salt)
 
@@ -100,3 +102,10 @@ def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFram
     else:
         table, hot = keys.distinct(), find_hot_keys(rows, keys.columns)
     return lookup(rows, table, hot.keys, "left_semi", hot), lookup(rows, table, hot.keys, "left_anti", hot)
+
+
+def _check_key_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
+    # Equal values of different types hash differently, so only one side would see a key as hot.
+    for key in keys:
+        if left.schema[key].dataType.simpleString() != right.schema[key].dataType.simpleString():
+            raise TypeError(f"The join key {key} must have the same type on both sides")

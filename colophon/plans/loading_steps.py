@@ -74,5 +74,6 @@ def table_description(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _delivered_records(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
-    scan = scan_files(spark, f"{data.land_deliveries('jsonl')}/*", SourceFormat.JSONL)
-    return read_records(scan, data.schema("delivery_nested"), SourceFormat.JSONL, ignore_unknown_values=True)
+    schema = data.schema("delivery_nested")
+    scan = scan_files(spark, f"{data.land_deliveries('jsonl')}/*", schema, SourceFormat.JSONL)
+    return read_records(scan, schema, SourceFormat.JSONL, ignore_unknown_values=True)

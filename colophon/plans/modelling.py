@@ -1,17 +1,15 @@
 """Swapping, measuring and training the research classifier."""
 
-from collections.abc import Callable
-
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from colophon.jobs.training import train_classifier, tune_classifier
 from colophon.models import evaluation, training
 from colophon.models.adapters import EstimatorModel, SuppliedModel
 from colophon.models.forest import ForestModel
 from colophon.models.linear import BASELINE_MODEL, read_linear_models
 from colophon.models.neighbors import neighbor_votes
-from colophon.models.store import load_model, save_model
 from colophon.operators.classify import classify, is_research, overridden
 from colophon.plans.dataset import Dataset
 from colophon.sources.workspace import materialize
@@ -65,52 +63,54 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.feature_quantiles(Dataset(spark, data_dir).scored_works())
 
 
+def classifier_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the model's probabilities can be taken at their word, by tenth of the probability range."""
+    data = Dataset(spark, data_dir)
+    return evaluation.calibration(training.with_verdicts(data.scored_works(), data.read("work_labels")))
+
+
+def curator_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each curator's verdicts agree with those of the others, which bounds what a model can reach."""
+    return evaluation.agreement_by_curator(Dataset(spark, data_dir).read("work_labels"))
+
+
+def label_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many works of each year have changed their label between their first and last eligible version."""
+    scored_lines = classify(Dataset(spark, data_dir).eligible_inputs("publication_year"), BASELINE_MODEL)
+    return evaluation.label_flips(scored_lines)
+
+
 def train_research_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and store a logistic model on the verdicts up to 2022, and label all current works with it."""
-    return _train_and_score(spark, data_dir, training.fit_logistic)
+    return train_classifier(*_training_setup(spark, data_dir), LAST_TRAINING_YEAR, training.fit_logistic)
 
 
 def train_tree_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and store a random forest on the verdicts up to 2022, and label all current works with it."""
-    return _train_and_score(spark, data_dir, training.fit_forest)
+    return train_classifier(*_training_setup(spark, data_dir), LAST_TRAINING_YEAR, training.fit_forest)
 
 
 def cross_validate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare penalties by cross-validation over years, and store the best one's model of all verdicts."""
-    data = Dataset(spark, data_dir)
-    labelled = materialize(_works_with_verdicts(data).where("verdict IS NOT NULL"))
-    results = training.cross_validate(labelled, PENALTIES)
-    best = training.best_validation(results)
-    if training.has_both_verdicts(labelled):
-        save_model(spark, training.fit_logistic(labelled, best.penalty), data.workspace.folder("model"))
+    results = tune_classifier(*_training_setup(spark, data_dir), PENALTIES)
     report = {
         "penalty_no": pa.array(range(1, len(results) + 1), pa.int32()),
         "penalty": [result.penalty for result in results],
         "scored_works": [result.scored_works for result in results],
         "log_loss": pa.array([result.log_loss for result in results], pa.float64()),
-        "is_best": [result is best for result in results],
+        "is_best": [result is training.best_validation(results) for result in results],
     }
     return spark.createDataFrame(pa.table(report))
 
 
 def nearest_neighbor_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label the works without a verdict by the verdicts of the fifteen most similar labelled works."""
-    votes = neighbor_votes(materialize(_works_with_verdicts(Dataset(spark, data_dir))))
-    label = is_research(overridden(F.col("model_proba")))
-    return votes.select("work_id", "neighbors", "model_proba", label.alias("is_research"))
-
-
-def _works_with_verdicts(data: Dataset) -> DataFrame:
-    return training.with_verdicts(data.current_inputs("publication_year").where("eligible"), data.read("work_labels"))
+    data = Dataset(spark, data_dir)
+    works = training.with_verdicts(data.current_inputs().where("eligible"), data.read("work_labels"))
+    label = is_research(overridden(F.col("model_proba"))).alias("is_research")
+    return neighbor_votes(materialize(works)).select("work_id", "neighbors", "model_proba", label)
 
 
-def _train_and_score(spark: SparkSession, data_dir: str, fit: Callable[[DataFrame], SuppliedModel]) -> DataFrame:
+def _training_setup(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, str]:
     data = Dataset(spark, data_dir)
-    works = materialize(_works_with_verdicts(data).withColumn("split", training.split_by_year(LAST_TRAINING_YEAR)))
-    examples = works.where("split = 'train'")
-    if training.has_both_verdicts(examples):
-        save_model(spark, fit(examples), path := data.workspace.folder("model"))
-        scored = classify(works, load_model(spark, path))
-    else:
-        scored = classify(works.where(F.lit(False)), BASELINE_MODEL)
-    return scored.select("work_id", "split", "verdict", "model_proba", "is_research")
+    return data.index_lines(), data.read("work_labels"), data.workspace.folder("model")

@@ -69,6 +69,29 @@ shares AS (
     FROM cells WINDOW whole AS (PARTITION BY feature, bin))
 SELECT updated_month, feature, line_count, sum((p - q) * ln(p / q)) AS drift FROM shares GROUP BY ALL"""
 
+CLASSIFIER_CALIBRATION = f"""{_WITH_VERDICTS}
+SELECT least(floor(model_proba * 10) + 1, 10)::INT AS decile, count(*) AS works, avg(model_proba) AS mean_proba,
+    count(*) FILTER (verdict) / count(*) AS research_share,
+    avg(IF(verdict, 1 - model_proba, model_proba) ** 2) AS brier_score
+FROM curated WHERE verdict NOTNULL GROUP BY 1"""
+
+CURATOR_AGREEMENT = """WITH latest AS (
+    SELECT work_id, curator, last(is_research ORDER BY labeled_at, label_id) AS verdict
+    FROM work_labels WHERE work_id NOTNULL AND curator NOTNULL AND is_research NOTNULL GROUP BY 1, 2)
+SELECT own.curator, count(DISTINCT own.work_id) AS works, count(other.verdict) AS other_verdicts,
+    count(*) FILTER (own.verdict = other.verdict) AS agreeing, avg((own.verdict = other.verdict)::INT) AS agreement
+FROM latest own LEFT JOIN latest other ON own.work_id = other.work_id AND own.curator != other.curator GROUP BY 1"""
+
+LABEL_STABILITY = f"""WITH {INDEX},
+histories AS (
+    SELECT list({{'day': updated_date, 'year': publication_year, 'label': is_research}}
+        ORDER BY updated_date, line_id) AS h
+    FROM labelled_lines WHERE work_id NOTNULL GROUP BY work_id)
+SELECT h[-1].year AS publication_year, count(*) AS works, count(*) FILTER (h[1].day != h[-1].day) AS revised_works,
+    count(*) FILTER (h[1].label < h[-1].label) AS to_research,
+        count(*) FILTER (h[1].label > h[-1].label) AS to_editorial
+FROM histories GROUP BY 1"""
+
 NEAREST_NEIGHBOR_LABELS = f"""{_WITH_VERDICTS},
 points AS MATERIALIZED (
     SELECT work_id, verdict, override_rule, [ln(1 + x) FOR x IN [{FEATURE_COLUMNS}]] AS place FROM curated),

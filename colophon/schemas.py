@@ -151,6 +151,20 @@ def narrow(schema: T.StructType, paths: Iterable[str]) -> T.StructType:
     return T.StructType(kept)
 
 
+def widen(source: T.StructType, schema: T.StructType) -> T.StructType:
+    """``source`` with the fields of ``schema`` that it lacks, at any depth."""
+    fields = []
+    for field in source:
+        inner = element_type(field.dataType)
+        declared = element_type(schema[field.name].dataType) if field.name in schema.names else None
+        if isinstance(inner, T.StructType) and isinstance(declared, T.StructType):
+            inner = widen(inner, declared)
+        fields.append(T.StructField(field.name, with_element_type(field.dataType, inner)))
+    # Spark cannot read two fields whose names differ only in case.
+    taken = {name.lower() for name in source.names}
+    return T.StructType([*fields, *(field for field in schema if field.name.lower() not in taken)])
+
+
 def type_sql(data_type: T.DataType) -> str:
     """A type as SQL text, with field names quoted and without comments or nullability."""
     if isinstance(data_type, T.ArrayType):

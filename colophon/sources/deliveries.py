@@ -13,6 +13,7 @@ from colophon.functions.expressions import literal
 from colophon.operators.conform import converted_sql, misfit_sql, undeclared_fields
 from colophon.operators.csv_records import CsvDialect, csv_records
 from colophon.operators.json_records import json_records
+from colophon.schemas import widen
 
 # The short name needs the spark-avro module. Spark 4 ships the class itself with Spark SQL.
 AVRO_PROVIDERS = ("avro", "org.apache.spark.sql.avro.AvroFileFormat")
@@ -43,9 +44,17 @@ def spark_format(spark: SparkSession, source_format: SourceFormat) -> str:
     raise FormatUnavailable("This Spark cannot read Avro; add the org.apache.spark:spark-avro package")
 
 
-def scan_files(spark: SparkSession, pattern: str, source_format: SourceFormat) -> DataFrame:
-    """One scan over all matching files. Text files that end in ``.gz`` are unzipped."""
-    return spark.read.format(spark_format(spark, source_format)).option("mergeSchema", True).load(pattern)
+def scan_files(spark: SparkSession, pattern: str, schema: T.StructType, source_format: SourceFormat) -> DataFrame:
+    """One scan over all matching files. Text files that end in ``.gz`` are unzipped.
+
+    Columnar files may differ in which fields they have, but not in a field's type.
+    """
+    reader = spark.read.format(spark_format(spark, source_format)).option("mergeSchema", True)
+    scan = reader.load(pattern)
+    if source_format == SourceFormat.AVRO:
+        # Spark takes an Avro schema from one file, which would silently drop the others' further fields.
+        return reader.schema(widen(scan.schema, schema)).load(pattern)
+    return scan
 
 
 def read_records(

@@ -12,7 +12,17 @@ from colophon.sources.files import count_matches, escape_glob, many_files, match
 DATED_FOLDER = "updated_date=[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
 DUMP_SCAN_COLUMNS = "value string, updated_date date"
 # All that the jobs and Spark itself ever put into an output folder.
-_WRITTEN_NAMES = f"{{part-*,_SUCCESS,_temporary,_quarantine,_finished,.*.crc,.spark-staging-*,{DATED_FOLDER}}}"
+_WRITTEN_NAMES = (
+    "part-*.json.gz",
+    "part-*.txt.gz",
+    DATED_FOLDER,
+    "_quarantine",
+    "_finished",
+    "_SUCCESS",
+    "_temporary",
+    ".spark-staging-*",
+    ".*.crc",
+)
 
 
 def dated_folders(spark: SparkSession, root: str) -> list[date]:
@@ -81,7 +91,7 @@ def check_output_folder(spark: SparkSession, output: str, source: str) -> None:
     if inner.startswith(outer):
         raise UnsafeOutputFolder(f"The output folder {output} overlaps the input folder {source}")
     for folder in (escape_glob(output), f"{escape_glob(output)}/{DATED_FOLDER}"):
-        if count_matches(spark, f"{folder}/*") > count_matches(spark, f"{folder}/{_WRITTEN_NAMES}"):
+        if count_matches(spark, f"{folder}/*") > count_matches(spark, f"{folder}/{{{','.join(_WRITTEN_NAMES)}}}"):
             raise UnsafeOutputFolder(f"The output folder {output} holds files that are no earlier output")
 
 

@@ -44,6 +44,21 @@ def test_classification_commands_take_every_kind_of_model(spark, root, table, tm
     assert values_of(spark.table(table)) == [("W1", None, True, 0.5)]
 
 
+@pytest.mark.parametrize("kind", ["logistic", "forest"])
+def test_a_trained_model_can_be_given_to_the_classification(spark, tmp_path, capsys, kind):
+    research = {"cited_by_count": 50, "authorships": [{}] * 5, "license": "open", "title": "A long study"}
+    lines = [work_line(f"W{n}", **(research if n % 2 else {})) for n in range(60)]
+    dump = write_files(tmp_path / "dump", {"updated_date=2024-07-30/a.jsonl.gz": lines})
+    verdicts = ("id AS label_id", "'W' || id AS work_id", "id % 2 = 1 AS is_research", "now() AS labeled_at")
+    spark.range(40).selectExpr(*verdicts).write.parquet(f"{tmp_path}/labels")
+
+    main(["train", dump, f"{tmp_path}/labels", f"{tmp_path}/model", "--kind", kind, "--last-training-year", "2022"])
+    assert capsys.readouterr().out == "Accuracy on train works: 1.000\n"
+    main(["classify", dump, f"{tmp_path}/out", "--model", f"{tmp_path}/model"])
+    labels = map(json.loads, gzip_lines(tmp_path / "out", "updated_date=*/*.gz"))
+    assert {label["work_id"]: label["is_research"] for label in labels} == {f"W{n}": n % 2 == 1 for n in range(60)}
+
+
 def test_load_and_drop_commands(spark, root, table):
     options = ["--schema", f"{root}/schema.json", "--format", "csv", "--delimiter", ";", "--skip-leading-rows", "1"]
     with pytest.raises(SystemExit, match="1 of 2 files failed"):

@@ -42,6 +42,11 @@ def test_keys_that_are_hot_on_either_side_or_both(spark, shuffled_joins, monkeyp
     assert values_of(join_many(left, right, ["key"])) == values_of(left.join(right, "key"))
 
 
+def test_a_hot_key_of_two_types_is_refused(spark):
+    with pytest.raises(TypeError, match="same type"):
+        lookup(spark.range(100_000).selectExpr("0L AS key"), spark.range(1).selectExpr("0 AS key"), ["key"])
+
+
 def test_newest_takes_the_whole_row_and_ranks_null_lowest(spark):
     versions = [("a", None, 9, "x"), ("a", 1, 1, "y"), ("a", 1, 2, None), ("b", None, None, "z")]
     rows = frame(spark, "key string, day int, number int, value string", versions)

@@ -128,7 +128,8 @@ def test_leading_rows_are_skipped_in_every_file_however_it_is_split(load, config
 @pytest.mark.parametrize("lines_per_chunk", [1, 7])
 def test_quoted_line_breaks_survive_any_splitting(load, configure, monkeypatch, lines_per_chunk):
     configure("spark.sql.files.maxPartitionBytes", 500)
-    monkeypatch.setattr(csv_records, "LINES_PER_CHUNK", lines_per_chunk)
+    join = csv_records.join_quoted_lines
+    monkeypatch.setattr(csv_records, "join_quoted_lines", lambda *inputs, **_: join(*inputs, lines_per_chunk))
     dice = random.Random(lines_per_chunk)
     records = [(n, *("".join(dice.choices("ab;'\"\n\n \\", k=dice.randint(1, 6))) for _ in "12")) for n in range(300)]
     text = io.StringIO()
@@ -156,6 +157,15 @@ def test_columnar_fields_match_by_name_and_a_fault_fails_its_folder(spark, table
     assert values_of(spark.table(table)) == [(None, 7, [{"name": "a", "since": None}, None])]
 
 
+@pytest.mark.parametrize("source_format", [SourceFormat.PARQUET, SourceFormat.ORC, SourceFormat.AVRO])
+def test_columnar_files_may_have_different_fields(spark, table, tmp_path, source_format):
+    for column in ("'a' AS title", "7L AS member"):
+        writer = spark.range(1, numPartitions=1).selectExpr(column).write.format(spark_format(spark, source_format))
+        writer.mode("append").save(str(tmp_path))
+    load_table_from_glob(spark, f"{tmp_path}/part-*", table, from_ddl(FLAT), LoadOptions(source_format))
+    assert values_of(spark.table(table)) == [(None, 7), ("a", None)]
+
+
 def test_missing_avro_support_is_explained(load, monkeypatch):
     monkeypatch.setattr(deliveries, "AVRO_PROVIDERS", ("no.such.Provider",))
     with pytest.raises(FormatUnavailable, match="spark-avro"):

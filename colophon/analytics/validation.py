@@ -7,8 +7,8 @@ from pyspark.sql import types as T
 from colophon.functions.conversions import from_text_sql
 from colophon.functions.json_text import is_blank_sql
 from colophon.functions.registry_fields import normalized_key_sql
-from colophon.operators.conform import json_undeclared_sql
 from colophon.operators.index_works import ELIGIBILITY_ATTRIBUTES, line_outcome, parse_lines
+from colophon.operators.json_checks import json_undeclared_sql
 from colophon.operators.json_records import inspect_records
 from colophon.operators.normalize import item_misfit_sql
 from colophon.operators.registry_dates import date_occurrences

@@ -5,18 +5,16 @@ A value that does not fit converts to null; the ``misfit`` expressions tell wher
 so that the caller can reject the record, its file or the whole load.
 """
 
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from colophon.functions.conversions import from_text_sql
-from colophon.functions.expressions import identifier, literal, literals
-from colophon.functions.json_text import elements_sql, entries_sql, is_array_sql, is_object_sql
+from colophon.functions.expressions import identifier, literal
 from colophon.schemas import element_type, type_sql
 
 _CONTAINERS = (T.ArrayType, T.StructType, T.MapType)
-_NO_PATH = "cast(NULL AS string)"
 
 
 def conform(rows: DataFrame, schema: T.StructType, keep: Iterable[str] = ()) -> DataFrame:
@@ -68,7 +66,7 @@ def misfit_sql(source: T.StructType, schema: T.StructType, record: str = "", pat
         for field in schema
         if field.name in source.names and type_sql(source[field.name].dataType) != type_sql(field.dataType)
     ]
-    return f"coalesce({', '.join([*checks, _NO_PATH])})"
+    return f"coalesce({', '.join([*checks, 'string(NULL)'])})"
 
 
 def _misfit(value: str, source: T.DataType, target: T.DataType, path: str) -> str:
@@ -100,60 +98,3 @@ def text_leaves(data_type: T.DataType) -> T.DataType:
     if isinstance(data_type, T.StructType):
         return T.StructType([T.StructField(field.name, text_leaves(field.dataType)) for field in data_type])
     return T.StringType()
-
-
-def json_misfit_sql(value: str, target: T.DataType, list_keys: Collection[str] = (), path: str = "''") -> str:
-    """The path of a value inside a variant that does not fit ``target``; null if all do.
-
-    Only the keys that a record has are visited. Scalar fields named in ``list_keys`` also take a list.
-    """
-    if isinstance(target, T.StructType):
-        inside = f"transform({entries_sql(value)}, e -> {_entry_misfit(target, list_keys, path)})"
-        fits = is_object_sql(value)
-    elif isinstance(target, T.ArrayType):
-        inside = f"transform({elements_sql(value)}, x -> {json_misfit_sql('x', target.elementType, list_keys, path)})"
-        fits = is_array_sql(value)
-    elif isinstance(target, T.StringType):
-        return f"IF({is_object_sql(value)} OR {is_array_sql(value)}, {path}, NULL)"
-    else:
-        converted = from_text_sql(f"cast({value} AS string)", target)
-        return f"IF(is_variant_null({value}) OR {converted} IS NOT NULL, NULL, {path})"
-    return f"CASE WHEN {fits} THEN array_min({inside}) WHEN NOT is_variant_null({value}) THEN {path} END"
-
-
-def _entry_misfit(record: T.StructType, list_keys: Collection[str], path: str) -> str:
-    def below(key: str) -> str:
-        return key if path == "''" else f"concat({path}, '.', {key})"
-
-    texts = [field.name for field in record if isinstance(field.dataType, T.StringType)]
-    cases = []
-    if listed := [name for name in texts if name in list_keys]:
-        cases.append(f"WHEN e.key IN ({literals(listed)}) AND {is_array_sql('e.value')} THEN NULL")
-    if texts:
-        check = json_misfit_sql("e.value", T.StringType(), path=below("e.key"))
-        cases.append(f"WHEN e.key IN ({literals(texts)}) THEN {check}")
-    for field in record:
-        if field.name not in texts:
-            check = json_misfit_sql("e.value", field.dataType, list_keys, below(literal(field.name)))
-            cases.append(f"WHEN e.key = {literal(field.name)} THEN {check}")
-    return f"CASE {' '.join(cases)} END" if cases else _NO_PATH
-
-
-def json_undeclared_sql(value: str, schema: T.StructType, rename: Callable[[str], str] = str, path: str = "") -> str:
-    """The paths of all keys inside a variant object that the schema lacks, as an array with repeats.
-
-    Keys that hold null count; keys below an undeclared key do not. ``rename`` turns the SQL for a
-    key into the SQL for the name that is looked up.
-    """
-    key = rename("e.key")
-    cases = [f"WHEN {key} NOT IN ({literals(schema.names)}) THEN array(concat({literal(path)}, {key}))"]
-    for field in schema:
-        record = element_type(field.dataType)
-        if not isinstance(record, T.StructType):
-            continue
-        repeated = isinstance(field.dataType, T.ArrayType)
-        found = json_undeclared_sql("x" if repeated else "e.value", record, rename, f"{path}{field.name}.")
-        if repeated:
-            found = f"coalesce(flatten(transform({elements_sql('e.value')}, x -> {found})), array())"
-        cases.append(f"WHEN {key} = {literal(field.name)} THEN {found}")
-    return f"coalesce(flatten(transform({entries_sql(value)}, e -> CASE {' '.join(cases)} ELSE array() END)), array())"

@@ -8,7 +8,8 @@ from pyspark.sql import types as T
 
 from colophon.functions.expressions import once
 from colophon.functions.json_text import is_blank_sql, is_object_sql, parse_value_sql, quote_numbers_sql
-from colophon.operators.conform import converted_sql, json_misfit_sql, json_undeclared_sql, text_leaves
+from colophon.operators.conform import converted_sql, text_leaves
+from colophon.operators.json_checks import json_misfit_sql, json_undeclared_sql
 from colophon.schemas import type_sql
 
 

@@ -20,7 +20,8 @@ from colophon.functions.registry_fields import (
     normalized_key,
     raw_key,
 )
-from colophon.operators.conform import conform, json_misfit_sql, record_sql
+from colophon.operators.conform import conform, record_sql
+from colophon.operators.json_checks import json_misfit_sql
 from colophon.schemas import element_type, field_paths, type_sql, with_element_type
 
 

@@ -1 +1 @@
-"""Readers and writers: the only modules that touch files or the catalog."""
+"""Readers and writers of files, folders and catalog tables."""

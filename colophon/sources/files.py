@@ -29,6 +29,12 @@ def qualified_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toUri().toASCIIString()
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """True if the path exists and is no folder."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.isFile(hadoop_path)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, if they are missing."""
     file_system, hadoop_path = _resolve(spark, path)

@@ -1,4 +1,7 @@
-"""Folders of gzip JSON Lines, flat or split into ``updated_date=YYYY-MM-DD`` subfolders."""
+"""Folders of gzip JSON Lines, flat or split into ``updated_date=YYYY-MM-DD`` subfolders.
+
+The writers replace earlier output, and refuse a folder that holds anything else.
+"""
 
 from collections.abc import Collection
 from datetime import date
@@ -7,7 +10,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from colophon.errors import UnsafeOutputFolder
-from colophon.sources.files import count_matches, escape_glob, many_files, matches, qualified_uri
+from colophon.sources.files import count_matches, escape_glob, is_file, many_files, matches, qualified_uri
 
 DATED_FOLDER = "updated_date=[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
 DUMP_SCAN_COLUMNS = "value string, updated_date date"
@@ -61,39 +64,46 @@ def read_json_lines(spark: SparkSession, folder: str, columns: str) -> DataFrame
 
 def write_text_lines(lines: DataFrame, folder: str) -> None:
     """Replace a folder with gzip files of the frame's only column. No rows give one empty file."""
-    lines.write.mode("overwrite").text(folder, compression="gzip")
+    _replacing(lines, folder).text(folder)
 
 
 def write_json_lines(rows: DataFrame, folder: str) -> None:
     """Replace a folder with gzip UTF-8 JSON Lines. Nulls are kept and non-ASCII text is not escaped."""
-    _json_writer(rows).save(folder)
+    _replacing(rows, folder).json(folder)
 
 
 def write_dated_folders(rows: DataFrame, root: str) -> None:
     """Replace all of ``root`` with one subfolder of JSON Lines per ``updated_date``."""
-    _json_writer(rows).option("partitionOverwriteMode", "static").partitionBy("updated_date").save(root)
+    _replacing(rows, root).option("partitionOverwriteMode", "static").partitionBy("updated_date").json(root)
 
 
 def replace_dated_folders(rows: DataFrame, root: str, folders: Collection[date]) -> None:
     """Replace the given subfolders with the rows, which must belong to them. Others stay untouched."""
     stored = set(dated_folders(rows.sparkSession, root)) & set(folders)
     written = Observation()
-    writer = _json_writer(rows.observe(written, F.collect_set(F.col("updated_date").cast("string")).alias("days")))
-    writer.option("partitionOverwriteMode", "dynamic").partitionBy("updated_date").save(root)
+    observed = rows.observe(written, F.expr("collect_set(string(updated_date)) AS days"))
+    _replacing(observed, root).option("partitionOverwriteMode", "dynamic").partitionBy("updated_date").json(root)
     # Spark replaces only the folders that receive a row.
     for day in stored - set(map(date.fromisoformat, written.get["days"])):
         write_json_lines(rows.drop("updated_date").limit(0), f"{root}/updated_date={day}")
 
 
 def check_output_folder(spark: SparkSession, output: str, source: str) -> None:
-    """Refuse an output folder that overlaps the input, or that holds anything but earlier output."""
+    """Before any work is done, refuse an output folder that overlaps the input or cannot be replaced."""
     inner, outer = sorted((qualified_uri(spark, path).rstrip("/") + "/" for path in (output, source)), reverse=True)
     if inner.startswith(outer):
         raise UnsafeOutputFolder(f"The output folder {output} overlaps the input folder {source}")
-    for folder in (escape_glob(output), f"{escape_glob(output)}/{DATED_FOLDER}"):
-        if count_matches(spark, f"{folder}/*") > count_matches(spark, f"{folder}/{{{','.join(_WRITTEN_NAMES)}}}"):
-            raise UnsafeOutputFolder(f"The output folder {output} holds files that are no earlier output")
+    _check_holds_only_output(spark, output)
+
+
+def _replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
+    _check_holds_only_output(rows.sparkSession, folder)
+    return rows.write.mode("overwrite").options(compression="gzip", ignoreNullFields=False)
 
 
-def _json_writer(rows: DataFrame) -> DataFrameWriter:
-    return rows.write.format("json").mode("overwrite").options(compression="gzip", ignoreNullFields=False)
+def _check_holds_only_output(spark: SparkSession, folder: str) -> None:
+    written = "{" + ",".join(_WRITTEN_NAMES) + "}"
+    levels = (escape_glob(folder), f"{escape_glob(folder)}/{DATED_FOLDER}")
+    has_others = any(count_matches(spark, f"{at}/*") > count_matches(spark, f"{at}/{written}") for at in levels)
+    if has_others or is_file(spark, folder):
+        raise UnsafeOutputFolder(f"{folder} is not a folder that holds only earlier output")

@@ -61,9 +61,9 @@ def test_rerun_replaces_earlier_output_even_with_nothing(spark, tmp_path, later_
     assert list((tmp_path / "out").glob("part-*.gz")) and gzip_lines(tmp_path / "out") == []
 
 
-@pytest.mark.parametrize("output", ["in", "in/2025", ".", "notes"])
+@pytest.mark.parametrize("output", ["in", "in/2025", ".", "notes", "notes/todo.txt", "table"])
 def test_output_never_replaces_input_or_foreign_files(spark, tmp_path, output):
-    write_files(tmp_path, {"in/2025/01/1.json.gz": shard({}), "notes/todo.txt": "keep me"})
+    write_files(tmp_path, {"in/2025/01/1.json.gz": shard({}), "notes/todo.txt": "keep me", "table/part-0.parquet": ""})
     with pytest.raises(UnsafeOutputFolder):
         normalize_snapshot(spark, str(tmp_path / "in"), str(tmp_path / output))
 

@@ -1,4 +1,4 @@
-"""The command line of the batch jobs. Master, memory and cluster settings come from ``spark-submit``."""
+"""The command line of the batch jobs. Master, memory and cluster settings come from spark-submit."""
 
 import argparse
 import logging

@@ -1,16 +1,19 @@
 """Matching index works without a DOI to registry works, by title and year."""
 
+import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from colophon.functions.text import words
-from colophon.operators.joins import join_many, lookup
+from colophon.operators.joins import find_hot_keys, join_many, lookup
 from colophon.sources.workspace import materialize
 
 MIN_TITLE_WORDS = 4
 MIN_SIMILARITY = Fraction(4, 5)
+# From this many words on, a title's rarest words are rare enough singly, and its pairs too many.
+_LONG_TITLE_WORDS = 40
 
 
 def match_by_title(index_works: DataFrame, registry_works: DataFrame) -> DataFrame:
@@ -30,42 +33,53 @@ def match_by_title(index_works: DataFrame, registry_works: DataFrame) -> DataFra
 
     titles = materialize(works.select("title_id", "wanted", "year", "title").distinct())
     pairs = materialize(_similar_titles(titles))
-    left = join_many(works.where("wanted").selectExpr("id AS work_id", "title_id"), pairs, ["title_id"])
+    left = join_many(works.where("wanted").selectExpr("id AS work_id", "title_id AS wanted_id"), pairs, ["wanted_id"])
     right = works.where("NOT wanted").selectExpr("id AS doi", "title_id AS offered_id")
     return join_many(left, right, ["offered_id"]).select("work_id", "doi", "similarity")
 
 
 def _similar_titles(titles: DataFrame) -> DataFrame:
-    """Pairs of a wanted ``title_id`` and an ``offered_id``, with their ``similarity``."""
+    """The ``wanted_id``, ``offered_id`` and ``similarity`` of the titles that share a signature and qualify."""
     signatures = _signatures(titles)
     probes = signatures.where("wanted").selectExpr(
-        "title_id", "title AS wanted_title", "signature", "explode(sequence(year - 1, year + 1)) AS year"
+        "title_id AS wanted_id", "size AS wanted_size", "signature", "explode(sequence(year - 1, year + 1)) AS year"
     )
-    offers = signatures.where("NOT wanted").selectExpr("title_id AS offered_id", "title", "signature", "year")
-    compared = join_many(offers, probes, ["signature", "year"]).selectExpr(
-        "title_id",
-        "offered_id",
-        "size(array_intersect(title, wanted_title)) AS shared",
-        "size(title) + size(wanted_title) - shared AS total",
-    )
-    similar = compared.where(F.col("shared") * MIN_SIMILARITY.denominator >= F.col("total") * MIN_SIMILARITY.numerator)
-    return similar.selectExpr("title_id", "offered_id", "shared / total AS similarity").distinct()
+    offers = signatures.where("NOT wanted").selectExpr("title_id AS offered_id", "size", "signature", "year")
+    alike_in_size = _is_similar(F.least("size", "wanted_size"), F.greatest("size", "wanted_size"))
+    hits = join_many(offers, probes, ["signature", "year"]).where(alike_in_size)
+    candidates = materialize(hits.select("wanted_id", "offered_id").distinct())
+
+    compared = candidates
+    for side in ("wanted", "offered"):
+        side_titles = titles.where(F.col("wanted") == (side == "wanted")).select("title_id", "title")
+        hot = find_hot_keys(candidates, [f"{side}_id"])
+        compared = lookup(compared, side_titles.toDF(f"{side}_id", side), hot.keys, hot=hot)
+    shared = F.size(F.array_intersect("wanted", "offered"))
+    total = F.size("wanted") + F.size("offered") - shared
+    similar = compared.where(_is_similar(shared, total))
+    return similar.select("wanted_id", "offered_id", (shared / total).alias("similarity"))
 
 
 def _signatures(titles: DataFrame) -> DataFrame:
     """Each title with every pair of its rarest words: the two-word prefix filter of Wang, Li and Feng, 2012.
 
     A title of n words has at most n / 5 that a similar title lacks. So the two rarest words that they
-    share are among its n / 5 + 2 rarest, and a word found in many titles hardly ever forms a key.
+    share are among its n / 5 + 2 rarest, and a word found in many titles hardly ever forms a signature.
+    Two long titles meet through single words instead.
     """
-    occurrences = titles.select("title_id", F.explode("title").alias("word"))
+    occurrences = titles.selectExpr("title_id", "wanted", "year", "explode(title) AS word")
     counted = lookup(occurrences, occurrences.groupBy("word").count(), ["word"])
-    by_rarity = counted.groupBy("title_id").agg(F.expr("sort_array(collect_list((count, word))).word AS rarest"))
-    slack = 1 - MIN_SIMILARITY
-    prefix = F.expr(f"slice(rarest, 1, int(size(rarest) * {slack.numerator} div {slack.denominator}) + 2)")
-    prefixed = materialize(titles.join(by_rarity.withColumn("rarest", prefix), "title_id"))
-    return (
-        prefixed.selectExpr("*", "posexplode(rarest) AS (at, first_word)")
-        .selectExpr("*", "explode(slice(rarest, at + 2, size(rarest))) AS second_word")
-        .withColumn("signature", F.xxhash64("first_word", "second_word"))
+    by_rarity = counted.groupBy("title_id", "wanted", "year").agg(
+        F.expr("count(*) AS size"), F.expr("sort_array(collect_list((count, word))).word AS rarest")
     )
+    slack = 1 - MIN_SIMILARITY
+    prefix = F.expr(f"slice(rarest, 1, int(size * {slack.numerator} div {slack.denominator}) + 2)")
+    pairs = "flatten(transform(rarest, (a, i) -> transform(slice(rarest, i + 2, size(rarest)), b -> xxhash64(a, b))))"
+    signatures = f"""concat(
+        IF(size < {math.ceil(_LONG_TITLE_WORDS / MIN_SIMILARITY)}, {pairs}, array()),
+        IF(size >= {_LONG_TITLE_WORDS}, transform(rarest, a -> xxhash64(a)), array()))"""
+    return materialize(by_rarity.withColumn("rarest", prefix)).selectExpr("*", f"explode({signatures}) AS signature")
+
+
+def _is_similar(part: Column, whole: Column) -> Column:
+    return part * MIN_SIMILARITY.denominator >= whole * MIN_SIMILARITY.numerator

@@ -31,8 +31,11 @@ def json_misfit_sql(value: str, target: T.DataType, list_keys: Collection[str] =
     elif isinstance(target, T.StringType):
         return f"IF({is_object_sql(value)} OR {is_array_sql(value)}, {path}, NULL)"
     else:
-        converted = from_text_sql(f"cast({value} AS string)", target)
-        return f"IF(is_variant_null({value}) OR {converted} IS NOT NULL, NULL, {path})"
+        fits = f"{from_text_sql(f'cast({value} AS string)', target)} IS NOT NULL"
+        if isinstance(target, T.LongType):
+            # A variant prints 12.0 as 12.
+            fits += f" AND schema_of_variant({value}) IN ('BIGINT', 'STRING')"
+        return f"IF(is_variant_null({value}) OR ({fits}), NULL, {path})"
     return f"CASE WHEN {fits} THEN array_min({inside}) WHEN NOT is_variant_null({value}) THEN {path} END"
 
 

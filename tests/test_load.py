@@ -49,6 +49,7 @@ def test_json_lines_take_declared_names_order_and_types(spark, table, load):
     assert spark.catalog.listColumns(table)[0].description == "As printed."
 
 
+# Made-up faulty records, each with the reason that is reported for it.
 JSON_FAULTS = {
     '{"title": "cut off': "malformed JSON record",
     '{"title": "a"} {"title": "b"}': "malformed JSON record",
@@ -100,6 +101,7 @@ def test_csv_quoting(load):
 
 
 def test_csv_faults(load):
+    # Made-up faulty records.
     faults = {
         'a,"1': "unclosed quote",
         '"a"",1': "unclosed quote",

@@ -1,3 +1,5 @@
+"""The names, identifiers and citations here are made up for these tests."""
+
 import random
 from collections import Counter
 from datetime import date
@@ -23,7 +25,7 @@ def works_of(spark, items: list[dict], fields: tuple[str, ...]):
 def test_title_matching_finds_exactly_the_pairs_of_a_brute_force_search(spark, monkeypatch):
     monkeypatch.setattr(joins, "MIN_HOT_ROWS", 5)
     dice = random.Random(4)
-    stems = [dice.sample([f"w{n}" for n in range(40)], size) for size in (4, 5, 6, 9, 10, 15, 21)]
+    stems = [dice.sample([f"w{n}" for n in range(size + 30)], size) for size in (4, 5, 6, 9, 10, 15, 21, 44, 55, 900)]
 
     def variation(number: int) -> tuple[str, list[str], int]:
         if number % 3 == 0:
@@ -31,7 +33,7 @@ def test_title_matching_finds_exactly_the_pairs_of_a_brute_force_search(spark, m
         kept = [word for word in dice.choice(stems) if dice.random() > 0.1]
         return str(number), kept + dice.sample(["a", "b"], dice.randint(0, 1)), dice.randint(2018, 2021)
 
-    wanted, offered = [variation(n) for n in range(90)], [variation(n) for n in range(120)]
+    wanted, offered = [variation(n) for n in range(150)], [variation(n) for n in range(180)]
     expected = [
         (work_id, doi, similarity)
         for work_id, a, year in wanted

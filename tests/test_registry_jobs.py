@@ -73,6 +73,7 @@ def test_refresh_loads_the_latest_or_requested_snapshot_and_survives_refusals(sp
         {"DOI": "10.1/new", "member": "7", "title": ["A", "B"], "license": [{"start": dated(2020), "applies-to": 1}]},
         {"DOI": "10.1/bad", "license": [{"delay-in-days": "soon"}]},
         {"DOI": {"nested": True}},
+        {"member": 12.0},
     ]
     files = {"2025/01/1.json.gz": shard(*items), "2024/12/1.json.gz": shard({"DOI": "10.1/old"}), "2025/13/1.json": ""}
     root = write_files(tmp_path, files)
@@ -84,6 +85,7 @@ def test_refresh_loads_the_latest_or_requested_snapshot_and_survives_refusals(sp
     assert values_of(spark.table(quarantine_table(table)), "item_no", "reason") == [
         (2, "unconvertible value at license.delay-in-days"),
         (3, "unconvertible value at DOI"),
+        (4, "unconvertible value at member"),
     ]
 
     schema = works_schema("doi", "license")

@@ -1,4 +1,7 @@
-"""Each stream is fed in an awkward order and stopped in the middle of a batch, and must still end right."""
+"""Each stream is fed in an awkward order and stopped in the middle of a batch, and must still end right.
+
+All records, the damaged ones too, are made up for these tests.
+"""
 
 from datetime import UTC, date, datetime, timedelta
 from functools import partial

@@ -17,7 +17,7 @@ from colophon.errors import LoadFailed
 from colophon.operators.csv_records import CsvDialect
 from colophon.operators.joins import split_by_keys
 from colophon.sources.deliveries import SourceFormat, read_records, scan_files
-from colophon.sources.files import check_scheme, count_matches, file_count, many_files
+from colophon.sources.files import check_scheme, file_count, many_files
 from colophon.sources.tables import Disposition, check_target, write_table
 from colophon.sources.workspace import cached, materialize_with
 
@@ -92,8 +92,6 @@ def _load(
     options: LoadOptions,
     fails: Literal["file", "folder", "load"],
 ) -> LoadResult:
-    if not count_matches(spark, pattern):
-        raise FileNotFoundError(f"No file matches {pattern}")
     check_target(spark, table, options.disposition)
     with many_files(spark):
         scan = scan_files(spark, pattern, schema, options.source_format)

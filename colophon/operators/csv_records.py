@@ -17,6 +17,8 @@ from colophon.operators.conform import converted_sql, misfit_sql, text_leaves
 from colophon.operators.joins import split_by_keys
 from colophon.sources.workspace import materialize, materialize_with
 
+_CHUNK_KEY = ["file_path", "block", "chunk"]
+
 
 @dataclass(frozen=True)
 class CsvDialect:
@@ -126,52 +128,47 @@ def join_quoted_lines(lines: DataFrame, dialect: CsvDialect, lines_per_chunk: in
     a single task, each chunk of lines is followed for both cases, starting outside and starting
     inside quotes. One summary row per chunk then settles which case is the true one.
     """
-    text, chunk_key = F.col("line_text"), ["file_path", "block", "chunk"]
-    in_chunk = Window.partitionBy(*chunk_key).orderBy("line_no")
-    followed = lines.withColumns(
-        {
-            "chunk": F.expr(f"line_no div {lines_per_chunk}"),
-            "open_from_outside": dialect.ends_in_quotes(text),
-            "open_from_inside": dialect.ends_in_quotes(F.concat(F.lit(dialect.quote), text)),
-        }
-    ).transform(_follow_quotes, in_chunk)
+    text, in_chunk = F.col("line_text"), Window.partitionBy(*_CHUNK_KEY).orderBy("line_no")
+    steps = {
+        "chunk": F.expr(f"line_no div {lines_per_chunk}"),
+        "open_from_outside": dialect.ends_in_quotes(text),
+        "open_from_inside": dialect.ends_in_quotes(F.concat(F.lit(dialect.quote), text)),
+    }
+    followed = _follow_quotes(lines.withColumns(steps), in_chunk)
+    placed = (
+        followed.join(_chunk_starts(followed), _CHUNK_KEY)
+        .withColumn("closes", F.expr("NOT IF(starts_inside, open_from_inside, open_from_outside)"))
+        .withColumn("begins", F.coalesce(F.lag("closes").over(in_chunk), ~F.col("starts_inside")))
+        .withColumn("record_no", F.expr("records_before - int(closes)") + F.count_if("closes").over(in_chunk))
+    )
+    # A quote that never closes would swallow the rest of its file. Its first line is enough to show the fault.
+    pieces = placed.where("NOT (begins AND closes) AND (begins OR record_no < closed_records)")
+    in_order = F.sort_array(F.collect_list(F.struct("block", "line_no", "line_text")))["line_text"]
+    joined = pieces.groupBy("file_path", "record_no").agg(F.array_join(in_order, "\n").alias("line_text"))
+    return placed.where("begins AND closes").select("file_path", "line_text").union(joined.drop("record_no"))
+
 
+def _chunk_starts(followed: DataFrame) -> DataFrame:
+    """Per chunk: whether it ``starts_inside`` quotes, its file's ``records_before`` it and ``closed_records``."""
     in_file = Window.partitionBy("file_path").orderBy("block", "chunk")
-    chunk_starts = (
-        followed.groupBy(*chunk_key)
-        .agg(
-            F.expr("max_by(open_from_outside, line_no) AS open_from_outside"),
-            F.expr("max_by(open_from_inside, line_no) AS open_from_inside"),
-            F.expr("count_if(NOT open_from_outside) AS ends_from_outside"),
-            F.expr("count_if(NOT open_from_inside) AS ends_from_inside"),
-        )
-        .transform(_follow_quotes, in_file)
+    summaries = followed.groupBy(*_CHUNK_KEY).agg(
+        F.expr("max_by(open_from_outside, line_no) AS open_from_outside"),
+        F.expr("max_by(open_from_inside, line_no) AS open_from_inside"),
+        F.expr("count_if(NOT open_from_outside) AS ends_from_outside"),
+        F.expr("count_if(NOT open_from_inside) AS ends_from_inside"),
+    )
+    return (
+        _follow_quotes(summaries, in_file)
         .withColumn("starts_inside", F.lag("open_from_outside", 1, False).over(in_file))
         .withColumn("ends", F.expr("IF(starts_inside, ends_from_inside, ends_from_outside)"))
         .select(
-            *chunk_key,
+            *_CHUNK_KEY,
             "starts_inside",
             (F.sum("ends").over(in_file) - F.col("ends")).alias("records_before"),
             F.sum("ends").over(Window.partitionBy("file_path")).alias("closed_records"),
         )
     )
 
-    placed = (
-        followed.join(chunk_starts, chunk_key)
-        .withColumn("closes", F.expr("NOT IF(starts_inside, open_from_inside, open_from_outside)"))
-        .withColumns(
-            {
-                "begins": F.coalesce(F.lag("closes").over(in_chunk), ~F.col("starts_inside")),
-                "record_no": F.expr("records_before - int(closes)") + F.count_if("closes").over(in_chunk),
-            }
-        )
-    )
-    # A quote that never closes would swallow the rest of its file. Its first line is enough to show the fault.
-    pieces = placed.where("NOT (begins AND closes) AND (begins OR record_no < closed_records)")
-    in_order = F.sort_array(F.collect_list(F.struct("block", "line_no", "line_text")))["line_text"]
-    joined = pieces.groupBy("file_path", "record_no").agg(F.array_join(in_order, "\n").alias("line_text"))
-    return placed.where("begins AND closes").select("file_path", "line_text").union(joined.drop("record_no"))
-
 
 def _follow_quotes(steps: DataFrame, window: WindowSpec) -> DataFrame:
     """Turn what each step does to the quote state into what all steps up to it do.

@@ -9,6 +9,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A row of an archive table can be a whole file, and 4,096 of those would not fit in a task.
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a call site for every column makes building a plan about four times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

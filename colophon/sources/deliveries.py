@@ -14,6 +14,7 @@ from colophon.operators.conform import converted_sql, misfit_sql, undeclared_fie
 from colophon.operators.csv_records import CsvDialect, csv_records
 from colophon.operators.json_records import json_records
 from colophon.schemas import widen
+from colophon.sources.files import count_matches
 
 # The short name needs the spark-avro module. Spark 4 ships the class itself with Spark SQL.
 AVRO_PROVIDERS = ("avro", "org.apache.spark.sql.avro.AvroFileFormat")
@@ -49,6 +50,8 @@ def scan_files(spark: SparkSession, pattern: str, schema: T.StructType, source_f
 
     Columnar files may differ in which fields they have, but not in a field's type.
     """
+    if not count_matches(spark, pattern):
+        raise FileNotFoundError(f"No file matches {pattern}")
     reader = spark.read.format(spark_format(spark, source_format)).option("mergeSchema", True)
     scan = reader.load(pattern)
     if source_format == SourceFormat.AVRO:

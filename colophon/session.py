@@ -12,6 +12,11 @@ RECOMMENDED_SETTINGS = {
     # A row of an archive table can be a whole file, and 4,096 of those would not fit in a task.
     "spark.sql.parquet.columnarReaderBatchSize": "256",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The feed monitors remember every message, which should not have to fit on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording a call site for every column makes building a plan about four times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -1,7 +1,7 @@
 """Streams that watch the registry's change feed, counting each message once.
 
-To drop repeats however late they come, the state store keeps every ``update_id``: use the RocksDB
-provider on a long-lived feed. If first deliveries are known to arrive at most some time out of
+To drop repeats however late they come, the state store keeps every ``update_id``; the recommended
+session settings put it on disk. If first deliveries are known to arrive at most some time out of
 ``received_at`` order, passing that time as ``disorder`` (such as '1 day') bounds the state.
 """
 

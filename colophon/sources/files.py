@@ -41,6 +41,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(hadoop_path)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run has made for itself, with all that it holds."""
+    file_system, hadoop_path = _resolve(spark, path)
+    file_system.delete(hadoop_path, True)
+
+
 def escape_glob(path: str) -> str:
     """A pattern that matches exactly this path."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

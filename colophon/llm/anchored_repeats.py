@@ -212,8 +212,11 @@ class _Pack:
             follows = is_repeat[ranges(batch["source"], batch["windows"])]
             is_repeat[ranges(batch["first"], batch["windows"])[follows]] = True
 
-        starts, ends = np.flatnonzero(np.diff(is_repeat, prepend=False)).reshape(-1, 2).T
-        ends = ends + self._method.window - 1
+        is_change = np.diff(is_repeat, prepend=False)
+        is_change[self._units.bounds] = True
+        changes = np.flatnonzero(is_change)
+        runs = np.flatnonzero(is_repeat[changes])
+        starts, ends = changes[runs], changes[runs + 1] + self._method.window - 1
         is_edge = np.ones(len(starts) + 1, bool)
         is_edge[1:-1] = (starts[1:] > ends[:-1]) | (np.diff(self._units.text_numbers(starts)) > 0)
         return starts[is_edge[:-1]], ends[is_edge[1:]]

@@ -75,4 +75,5 @@ class _BlockAnchors:
         counts = words.counts - self.window + 1
         piece = owners(counts)
         before = leads[piece] - ranges(0, counts)
-        return numbered(leftwards[before, piece] << 32 | rightwards[self.window - before, piece])
+        extensions = numbered(leftwards[before, piece] << 32 | rightwards[self.window - before, piece])
+        return extensions * self.block + before

@@ -77,6 +77,7 @@ def encode_texts(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Add the ``token_ids`` of each whole text; a null or empty text has none.
 
     The names of special tokens are ordinary text. Among pairs of equal rank the leftmost merges first.
+    What counts as a letter or digit follows the Unicode version of the installed ``regex`` package.
     """
     shared = broadcast(docs.sparkSession, tokenizer)
     ids = map_texts(lambda texts: shared.value.encode(texts), "array<int>", _ENCODING_BYTES)

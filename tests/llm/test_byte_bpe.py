@@ -1,6 +1,7 @@
 import base64
 import os
 import random
+import unicodedata
 from collections import Counter
 from hashlib import sha256
 from itertools import product
@@ -41,7 +42,8 @@ def test_any_text_is_encoded_like_tiktoken_does(tokenizer, library, values):
 
 
 def test_every_character_of_the_basic_plane_is_split_like_tiktoken_does(tokenizer, library):
-    characters = [chr(point) for point in range(0x10000) if not 0xD800 <= point < 0xE000]
+    # The two libraries follow different Unicode versions, and need not agree on the newest code points.
+    characters = [chr(point) for point in range(0x10000) if unicodedata.category(chr(point)) not in ("Cs", "Cn")]
     check(tokenizer, library, [f"{character}'s  {character}1" for character in characters])
 
 

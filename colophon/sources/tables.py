@@ -1,5 +1,14 @@
-"""Writing and dropping managed Parquet tables. A table is assumed to have one writer at a time."""
+"""Writing and dropping Parquet tables. A table is assumed to have one writer at a time.
 
+The rows of a table lie in a managed table ``<table>__data_<id>``, so that the catalog owns all files,
+and the table's own entry points at that folder. A replacement fills a new one and switches the
+location in one catalog step. No data is renamed, and the name never goes missing.
+
+Only new columns need a new entry. It is prepared as ``<table>__next`` and takes the name right after
+the old entry is dropped; if a run stops in between, ``recover_table`` or the next write finishes that.
+"""
+
+import re
 import uuid
 from enum import StrEnum
 
@@ -9,6 +18,8 @@ from pyspark.sql import functions as F
 from colophon.errors import TableNotEmpty
 from colophon.functions.expressions import literal
 
+_DATA_SUFFIX = re.compile(r"__data_[0-9a-f]{12}")
+
 
 class Disposition(StrEnum):
     """What a write does about the rows that its target already holds."""
@@ -34,16 +45,19 @@ def write_table(
 
     if disposition is not Disposition.WRITE_TRUNCATE and spark.catalog.tableExists(table):
         writer.mode("append").saveAsTable(table)
-        _describe(spark, table, description)
+        if description:
+            _describe(spark, table, description)
     else:
         # Spark's own overwrite drops the table before it computes a row, so a failure would lose it.
-        staged = sibling_table(table, f"__staged_{uuid.uuid4().hex[:12]}")
+        data = sibling_table(table, f"__data_{uuid.uuid4().hex[:12]}")
+        # Registered before it is filled, so that the next write finds what a killed run has left.
+        spark.catalog.createTable(data, source="parquet", schema=rows.schema.toNullable())
         try:
-            writer.saveAsTable(staged)
-            _describe(spark, staged, description)
-            _swap_in(spark, staged, table)
+            writer.insertInto(data)
+            _switch(spark, table, data, description)
         finally:
-            spark.sql(f"DROP TABLE IF EXISTS {staged}")
+            recover_table(spark, table)
+            _drop_unused_data(spark, table)
     return written.get["rows"]
 
 
@@ -64,13 +78,14 @@ def check_target(spark: SparkSession, table: str, disposition: Disposition) -> N
 
 def table_description(spark: SparkSession, table: str) -> str | None:
     """The description that is stored on a table."""
-    return spark.catalog.getTable(table).description
+    return spark.catalog.getTable(table).description or None
 
 
 def drop_table(spark: SparkSession, table: str) -> None:
-    """Drop a table; the catalog removes a managed table's data with it. A missing table is no error."""
+    """Drop a table and the managed tables with its data. A missing table is no error."""
     recover_table(spark, table)
     spark.sql(f"DROP TABLE IF EXISTS {table}")
+    _drop_unused_data(spark, table)
 
 
 def sibling_table(table: str, suffix: str) -> str:
@@ -84,30 +99,52 @@ def quarantine_table(table: str) -> str:
 
 
 def recover_table(spark: SparkSession, table: str) -> None:
-    """Settle a replacement that was stopped between its renames: finish it, or bring the old table back."""
-    outgoing = sibling_table(table, "__outgoing")
-    if not spark.catalog.tableExists(outgoing):
+    """Settle a change of columns that was stopped: finish it if the old entry is gone, else call it off."""
+    successor = sibling_table(table, "__next")
+    if not spark.catalog.tableExists(successor):
         return
     if spark.catalog.tableExists(table):
-        spark.sql(f"DROP TABLE {outgoing}")
+        spark.sql(f"DROP TABLE {successor}")
     else:
-        _rename(spark, outgoing, table)
+        # A table stays in its catalog, which the new name must therefore not repeat.
+        spark.sql(f"ALTER TABLE {successor} RENAME TO {'.'.join(table.split('.')[-2:])}")
 
 
-def _swap_in(spark: SparkSession, staged: str, table: str) -> None:
-    if spark.catalog.tableExists(table):
-        _rename(spark, table, sibling_table(table, "__outgoing"))
-    try:
-        _rename(spark, staged, table)
-    finally:
+def _switch(spark: SparkSession, table: str, data: str, description: str) -> None:
+    location, schema = _details(spark, data)["Location"], spark.table(data).schema
+    if not spark.catalog.tableExists(table):
+        spark.catalog.createTable(table, location, "parquet", schema, description)
+    elif _data_suffix(spark, table) and spark.table(table).schema == schema:
+        spark.sql(f"ALTER TABLE {table} SET LOCATION {literal(location)}")
+        _describe(spark, table, description)
+    else:
+        spark.catalog.createTable(sibling_table(table, "__next"), location, "parquet", schema, description)
+        spark.sql(f"DROP TABLE {table}")
         recover_table(spark, table)
+    spark.catalog.refreshTable(table)
+
+
+def _drop_unused_data(spark: SparkSession, table: str) -> None:
+    database, _, name = table.rpartition(".")
+    if database and not spark.catalog.databaseExists(database):
+        return
+    name, in_use = name.strip("`"), _data_suffix(spark, table)
+    listing = spark.sql(f"SHOW TABLES {database and 'IN ' + database} LIKE {literal(name + '__data_*')}")
+    for suffix in (row.tableName[len(name) :] for row in listing.collect()):
+        if suffix != in_use and _DATA_SUFFIX.fullmatch(suffix):
+            spark.sql(f"DROP TABLE {sibling_table(table, suffix)}")
+
+
+def _data_suffix(spark: SparkSession, table: str) -> str | None:
+    """Which data table the table points at; None if it is missing or was made by someone else."""
+    location = _details(spark, table).get("Location", "") if spark.catalog.tableExists(table) else ""
+    found = _DATA_SUFFIX.search(location.rpartition("/")[2])
+    return found and found[0]
 
 
-def _rename(spark: SparkSession, table: str, new_name: str) -> None:
-    # A table stays in its catalog, which the new name must therefore not repeat.
-    spark.sql(f"ALTER TABLE {table} RENAME TO {'.'.join(new_name.split('.')[-2:])}")
+def _details(spark: SparkSession, table: str) -> dict[str, str]:
+    return {row[0]: row[1] for row in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
 
 
 def _describe(spark: SparkSession, table: str, description: str) -> None:
-    if description:
-        spark.sql(f"COMMENT ON TABLE {table} IS {literal(description)}")
+    spark.sql(f"COMMENT ON TABLE {table} IS {literal(description)}")

@@ -1,11 +1,12 @@
+from contextlib import suppress
+from itertools import count
 from pathlib import Path
 from urllib.parse import urlsplit
 
 import pytest
 
 from colophon.errors import TableNotEmpty
-from colophon.sources import tables
-from colophon.sources.tables import Disposition, drop_table, table_description, write_table
+from colophon.sources.tables import Disposition, drop_table, recover_table, table_description, write_table
 
 
 def ids(spark, table: str) -> list[int]:
@@ -18,7 +19,8 @@ def failing_rows(spark):
 
 def stored_folders(spark, table: str) -> list[str]:
     location = spark.catalog.getDatabase(table.split(".")[0]).locationUri
-    return sorted(folder.name for folder in Path(urlsplit(location).path).iterdir() if any(folder.rglob("part-*")))
+    folders = Path(urlsplit(location).path).iterdir()
+    return sorted(folder.name.split("__data_")[0] for folder in folders if any(folder.rglob("part-*")))
 
 
 def test_default_disposition_fills_only_a_table_without_rows(spark, table):
@@ -59,25 +61,37 @@ def test_failed_first_write_creates_no_table_and_can_be_repeated(spark, table):
     assert write_table(spark.range(2), table) == 2
 
 
-def test_failed_swap_brings_the_old_table_back(spark, table, monkeypatch):
-    write_table(spark.range(2), table)
-    rename = tables._rename
-
-    def refuse_staged(session, name, new_name):
-        if "__staged" in name:
-            raise OSError("made-up outage")
-        rename(session, name, new_name)
-
-    monkeypatch.setattr(tables, "_rename", refuse_staged)
-    with pytest.raises(OSError):
-        write_table(spark.range(5), table, "WRITE_TRUNCATE")
-    assert ids(spark, table) == [0, 1]
-
-
-def test_next_write_recovers_from_a_stop_between_the_renames(spark, table):
-    write_table(spark.range(2), f"{table}__outgoing")
-    write_table(spark.range(1), table, "WRITE_APPEND")
-    assert ids(spark, table) == [0, 0, 1]
+@pytest.mark.parametrize("columns", [["id"], ["id", "id AS added"]], ids=["same columns", "new columns"])
+def test_a_replacement_can_be_killed_at_any_step(spark, table, monkeypatch, columns):
+    run_sql = spark.sql
+    for survived in count():
+        write_table(spark.range(2), table, "WRITE_TRUNCATE")
+        assert stored_folders(spark, table) == ["target"]
+        statements = []
+
+        def until_killed(statement: str):
+            statements.append(statement)
+            if len(statements) > survived:
+                raise InterruptedError("made-up kill")
+            return run_sql(statement)
+
+        with monkeypatch.context() as patch, suppress(InterruptedError):
+            patch.setattr(spark, "sql", until_killed)
+            write_table(spark.range(3).selectExpr(*columns), table, "WRITE_TRUNCATE")
+        if len(columns) > 1:
+            recover_table(spark, table)
+        assert ids(spark, table) in ([0, 1], [0, 1, 2])
+        if len(statements) <= survived:
+            break
+    assert ids(spark, table) == [0, 1, 2]
+
+
+def test_a_database_in_an_oddly_named_folder(spark, tmp_path):
+    spark.sql("CREATE DATABASE oddly_placed LOCATION ?", [f"{tmp_path}/my tables 100%"])
+    for size in (1, 2):
+        write_table(spark.range(size), "oddly_placed.`Works`", "WRITE_TRUNCATE")
+    assert ids(spark, "oddly_placed.works") == [0, 1]
+    assert len(list((tmp_path / "my tables 100%").iterdir())) == 1
 
 
 def test_three_part_names(spark, table):

@@ -45,18 +45,21 @@ class ForestModel(Model):
     def from_table(cls, table: DataFrame) -> "ForestModel":
         """Read rows of ``node_id, is_root, feature, threshold, left_id, right_id, leaf_proba``.
 
-        A work goes left if the named feature is at most the threshold, and otherwise right. Where gaps
-        in the table end its path without a probability, that tree is left out of the work's mean.
+        A node with a probability is a leaf. At any other, a work goes left if the named feature is at
+        most the threshold, and otherwise right. Where an unknown feature or child ends its path, that
+        tree is left out of the work's mean, which is null if no tree is left.
         """
         rows = table.take(MAX_NODES + 1)
         if len(rows) > MAX_NODES:
             raise ValueError(f"A forest can have at most {MAX_NODES} nodes; supply a larger one as an estimator")
         rows.sort(key=lambda row: row.node_id)
         place = {row.node_id: position for position, row in enumerate(rows)}.get
-        features = (None if row.feature is None else FEATURES.index(row.feature) for row in rows)
+        feature = {name: position for position, name in enumerate(FEATURES)}.get
         nodes = tuple(
-            Node(feature, row.threshold, place(row.left_id), place(row.right_id), row.leaf_proba)
-            for feature, row in zip(features, rows)
+            Node(feature(row.feature), row.threshold, place(row.left_id), place(row.right_id), None)
+            if row.leaf_proba is None
+            else Node(None, None, None, None, row.leaf_proba)
+            for row in rows
         )
         roots = tuple(place(row.node_id) for row in rows if row.is_root)
         if not roots:

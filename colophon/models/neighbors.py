@@ -1,12 +1,12 @@
 """Labelling works by the verdicts of their nearest labelled works.
 
-The search is exact. Feature space is cut into cells of similar size, and each work is compared
-with its own cell first. That gives a radius within which its neighbours lie, and only the few other
-cells that reach into that radius are searched as well. Works with equal features are searched for
-once, so very common features make no large task.
+Feature space is cut into cells of similar size, and each work is compared with the labelled works
+in the few cells whose centres are nearest. So the comparisons grow with the number of works, not with
+its square, and a neighbour in a farther cell can be missed. Works with equal features are searched
+for once, so very common features make no large task.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,10 +19,12 @@ from colophon.operators.features import FEATURES
 from colophon.operators.joins import lookup
 from colophon.sources.workspace import materialize, materialize_with
 
-POINTS_PER_CELL = 2_000
+POINTS_PER_CELL = 256
+CELLS_PER_PROBE = 8
 PROBES_PER_TASK = 2_000
-# The cells are planned from a few dozen points each, and from about this many at most.
-_MAX_SAMPLE = 500_000
+# The cells are planned from this many points each, and from about this many in all.
+_SAMPLE_PER_CELL = 128
+_MAX_SAMPLE = 1_000_000
 _DISTANCES_PER_STEP = 1_000_000
 
 _POINT = list(FEATURES)
@@ -31,13 +33,32 @@ _FOUND_DDL = f"{_POINT_DDL}, cell bigint, distance array<double>, work_id array<
 
 
 @dataclass(frozen=True)
-class _Cut:
-    """Divides a region: points up to ``position`` on ``axis`` lie in ``low``. A number is a cell."""
+class _Regions:
+    """A tree of regions, of which 0 is the whole space. A region is cut on its ``axis`` at its ``position``.
 
-    axis: int
-    position: float
-    low: "_Cut | int"
-    high: "_Cut | int"
+    A cell is its own first half. The last region is empty, and is the second half of every cell.
+    """
+
+    axes: np.ndarray
+    positions: np.ndarray
+    halves: np.ndarray
+    centres: np.ndarray
+
+    def homes(self, coordinates: np.ndarray) -> np.ndarray:
+        """For each point, the one cell that it lies in."""
+        regions, rows = np.zeros(len(coordinates), np.int64), np.arange(len(coordinates))
+        while (self.halves[regions, 0] != regions).any():
+            regions = self.halves[regions, (coordinates[rows, self.axes[regions]] > self.positions[regions]) * 1]
+        return regions[:, None]
+
+    def nearest(self, coordinates: np.ndarray, count: int) -> np.ndarray:
+        """For each point, the cells with the nearest centres that a beam search finds."""
+        beam = np.zeros((len(coordinates), 1), np.int64)
+        while (self.halves[beam, 0] != beam).any():
+            beam = self.halves[beam].reshape(len(beam), -1)
+            distances = np.abs(self.centres[beam] - coordinates[:, None]).sum(axis=2)
+            beam = np.take_along_axis(beam, distances.argsort(axis=1, kind="stable")[:, : 2 * count], axis=1)
+        return beam[:, :count]
 
 
 def neighbor_votes(works: DataFrame, neighbors: int = 15) -> DataFrame:
@@ -51,18 +72,15 @@ def neighbor_votes(works: DataFrame, neighbors: int = 15) -> DataFrame:
     labelled = works.where("verdict IS NOT NULL").select(*_POINT, "work_id", "verdict", rank.alias("rank"))
     # Of labelled works with equal features, only the first few can ever be neighbours.
     points, point_count = materialize_with(labelled.where(F.col("rank") <= neighbors).drop("rank"), F.count("*"))
-    cells = _plan_cells(points, point_count, neighbors)
+    regions = _plan_cells(points, point_count, neighbors)
 
-    def in_cells(rows: DataFrame) -> DataFrame:
+    def in_cells(rows: DataFrame, choose: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
         columns = rows.withColumn("cell", F.lit(0).cast("long")).schema
-        return materialize(rows.mapInPandas(partial(_route, cells), columns))
+        return materialize(rows.mapInPandas(partial(_route, choose), columns))
 
     unlabelled = works.where("verdict IS NULL")
-    points = in_cells(points)
-    at_home = materialize(_search(in_cells(unlabelled.select(*_POINT).distinct()), points, neighbors))
-    radius = f"IF(size(distance) < {neighbors}, double('Infinity'), array_max(distance)) AS radius"
-    nearby = in_cells(at_home.selectExpr(*_POINT, "cell AS home", radius)).where("cell != home")
-    found = at_home.union(_search(nearby, points, neighbors))
+    probes = in_cells(unlabelled.select(*_POINT).distinct(), partial(regions.nearest, count=CELLS_PER_PROBE))
+    found = _search(probes, in_cells(points, regions.homes), neighbors)
 
     candidates = "flatten(collect_list(arrays_zip(distance, work_id, verdict)))"
     votes = found.groupBy(*_POINT).agg(F.expr(f"slice(sort_array({candidates}), 1, {neighbors}).verdict AS votes"))
@@ -76,51 +94,38 @@ def _coordinates(frame: pd.DataFrame) -> np.ndarray:
     return np.log1p(frame[_POINT].to_numpy(np.float64))
 
 
-def _plan_cells(points: DataFrame, point_count: int, neighbors: int) -> _Cut | int:
-    """Cut at medians until a cell's expected size is small enough. The cuts affect speed, not results."""
-    if point_count <= POINTS_PER_CELL:
-        return 1
-    share = min(1.0, 4 * neighbors / POINTS_PER_CELL, _MAX_SAMPLE / point_count)
-    sample = _coordinates(points.select(*_POINT).sample(share, seed=0).limit(2 * _MAX_SAMPLE).toArrow().to_pandas())
-    cell_size = max(POINTS_PER_CELL * share, 2 * neighbors)
+def _plan_cells(points: DataFrame, point_count: int, neighbors: int) -> _Regions:
+    """Cut at medians until a cell's expected size is small enough. Each cell keeps enough points for a vote."""
+    share = min(1.0, _SAMPLE_PER_CELL / POINTS_PER_CELL, _MAX_SAMPLE / max(point_count, 1))
+    chosen = points.where(F.pmod(F.xxhash64("work_id"), F.lit(1 << 40)) < share * (1 << 40))
+    sample = _coordinates(chosen.select(*_POINT).limit(2 * _MAX_SAMPLE).toArrow().to_pandas())
+    regions = []
 
-    def cut(region: np.ndarray, cell: int) -> _Cut | int:
-        if len(region) > cell_size and cell < 1 << 60:
-            for axis in np.argsort(-region.var(axis=0)):
+    def cut(region: np.ndarray) -> int:
+        number, centre = len(regions), region.sum(axis=0) / max(len(region), 1)
+        regions.append((0, np.inf, (number, -1), centre))
+        if len(region) > POINTS_PER_CELL * share:
+            for axis in np.argsort(-np.abs(region - centre).mean(axis=0)):
                 values, counts = np.unique(region[:, axis], return_counts=True)
                 below = np.cumsum(counts)
                 at = np.abs(below - len(region) / 2).argmin()
                 if min(below[at], len(region) - below[at]) >= neighbors:
                     low = region[:, axis] <= values[at]
-                    position = (values[at] + values[at + 1]) / 2
-                    return _Cut(axis, position, cut(region[low], 2 * cell), cut(region[~low], 2 * cell + 1))
-        return cell
+                    halves = cut(region[low]), cut(region[~low])
+                    regions[number] = (axis, (values[at] + values[at + 1]) / 2, halves, centre)
+                    break
+        return number
 
-    return cut(sample, 1)
+    cut(sample)
+    regions.append((0, np.inf, (-1, -1), np.full(len(_POINT), np.inf)))
+    return _Regions(*map(np.array, zip(*regions)))
 
 
-def _route(root: _Cut | int, frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Emit each row once for every cell within its ``radius``; without one, for the cell it lies in."""
+def _route(choose: Callable[[np.ndarray], np.ndarray], frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Emit each row once for every cell that is chosen for it."""
     for frame in frames:
-        coordinates = _coordinates(frame)
-        radius = frame["radius"].to_numpy() + 1e-9 if "radius" in frame else np.zeros(len(frame))
-        # ``gaps`` holds, per row and axis, how far the row lies outside the region.
-        pending = [(root, np.arange(len(frame)), np.zeros_like(coordinates))]
-        rows, cells = [], []
-        while pending:
-            region, members, gaps = pending.pop()
-            if not isinstance(region, _Cut):
-                rows.append(members)
-                cells.append(np.full(len(members), region))
-                continue
-            offset = coordinates[members, region.axis] - region.position
-            for side, outside in ((region.low, offset), (region.high, -offset)):
-                side_gaps = gaps.copy()
-                side_gaps[:, region.axis] = np.maximum(gaps[:, region.axis], outside)
-                near = side_gaps.sum(axis=1) <= radius[members]
-                if near.any():
-                    pending.append((side, members[near], side_gaps[near]))
-        yield frame.iloc[np.concatenate(rows)].assign(cell=np.concatenate(cells))
+        cells = choose(_coordinates(frame))
+        yield frame.iloc[np.nonzero(cells >= 0)[0]].assign(cell=cells[cells >= 0])
 
 
 def _search(probes: DataFrame, points: DataFrame, neighbors: int) -> DataFrame:

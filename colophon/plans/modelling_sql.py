@@ -24,10 +24,10 @@ walk AS (
     SELECT line_id, unnest((SELECT list(node_id) FROM forest_nodes WHERE is_root)) AS node_id FROM labelled_lines
     UNION ALL
     SELECT line_id, IF(value <= threshold, left_id, right_id)
-    FROM walk JOIN forest_nodes USING (node_id) JOIN feature_values USING (line_id, feature)),
+    FROM walk JOIN forest_nodes USING (node_id) JOIN feature_values USING (line_id, feature) WHERE leaf_proba ISNULL),
 means AS (SELECT line_id, avg(leaf_proba) AS mean FROM walk JOIN forest_nodes USING (node_id) GROUP BY line_id)
 SELECT line_id, work_id, mean AS model_proba, IF(override_rule ISNULL, mean, 0) AS proba,
-    override_rule ISNULL AND mean >= 0.5 AS is_research
+    (override_rule ISNULL AND mean >= 0.5) IS TRUE AS is_research
 FROM means JOIN labelled_lines USING (line_id)"""
 
 COMPARE_MODELS = f"""WITH {INDEX},

@@ -6,9 +6,10 @@ from colophon.models.adapters import as_model
 from colophon.models.forest import ForestModel
 from colophon.models.linear import LinearModel
 from colophon.models.training import Validation, best_validation, cross_validate, has_both_verdicts
+from colophon.operators.classify import classify
 from colophon.operators.features import FEATURES
 from colophon.plans import modelling
-from colophon.plans.modelling_sql import WORKS_WITH_VERDICTS
+from colophon.plans.modelling_sql import NEAREST_NEIGHBOR_LABELS, WORKS_WITH_VERDICTS
 from tests.builders import frame, values_of
 from tests.comparison import run_sql
 
@@ -110,8 +111,32 @@ def test_a_tree_whose_path_breaks_off_is_left_out(spark, caplog):
     assert "1 of the forest's 3 nodes are incomplete" in caplog.text
 
 
+def test_a_probability_makes_a_leaf_and_no_leaf_makes_no_research(spark):
+    nodes = [(1, True, "author_count", 1.0, 2, 3, None), (2, False, "page_count", 0.0, 3, 3, 0.75)]
+    forest = ForestModel.from_table(frame(spark, NODES, [*nodes, (3, False, "shoe_size", 1.0, None, None, None)]))
+    works = frame(spark, WORKS, [(f"W{value}", None, 2020, *[value] * 10) for value in (1, 2)])
+    labels = classify(works.selectExpr("*", "string(NULL) AS override_rule"), forest)
+    assert values_of(labels, "proba", "is_research") == [(None, False), (0.75, True)]
+
+
+def test_neighbor_search_compares_a_bounded_share_and_stays_close(spark, large_data_dir, monkeypatch):
+    monkeypatch.setattr(neighbors, "POINTS_PER_CELL", 128)
+    compared, search = [], neighbors._search
+
+    def counted(probes, points, count):
+        compared.append(probes.join(points.select("cell"), "cell").count())
+        return search(probes, points, count)
+
+    monkeypatch.setattr(neighbors, "_search", counted)
+    found = dict(values_of(modelling.nearest_neighbor_labels(spark, large_data_dir), "work_id", "model_proba"))
+    exact = run_sql(NEAREST_NEIGHBOR_LABELS, large_data_dir).to_pylist()
+    assert sum(abs(found[row["work_id"]] - row["model_proba"]) <= 0.07 for row in exact) >= 0.95 * len(exact)
+    assert sum(compared) <= len(exact) * neighbors.CELLS_PER_PROBE * neighbors.POINTS_PER_CELL
+
+
 @pytest.mark.parametrize("labelled_count", [0, 4, 700])
-def test_neighbor_search_is_exact_across_cells(spark, monkeypatch, labelled_count):
+def test_neighbor_search_is_exact_if_it_visits_every_cell(spark, monkeypatch, labelled_count):
+    monkeypatch.setattr(neighbors, "CELLS_PER_PROBE", 40)
     monkeypatch.setattr(neighbors, "POINTS_PER_CELL", 40)
     monkeypatch.setattr(neighbors, "PROBES_PER_TASK", 60)
     dice = np.random.default_rng(3)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from colophon.operators.joins import find_hot_keys
-from colophon.sources.workspace import cached, materialize_with
+from colophon.sources.workspace import cached, materialize_with, store_as_table
 
 _ROWS_PER_PARTITION = 500_000
 
@@ -49,20 +49,20 @@ def nearest_targets(links: DataFrame, targets: DataFrame) -> DataFrame:
     """For each ``node`` that reaches one of the ``targets``: the least ``distance`` and the ``nearest``.
 
     Among several at that distance it is the least. The search spreads backwards from all targets
-    at once, and follows only the nodes found in the step before.
+    at once. Each step follows the nodes found in the step before, and stores only those that are new.
     """
     links, size = materialize_with(links, F.count("*"))
     hubs = find_hot_keys(links, ["target"], size)
-    reached, found = materialize_with(targets.selectExpr("node", "0 AS distance", "node AS nearest"), F.count("*"))
-    distance = 0
+    frontier, found = materialize_with(targets.selectExpr("node", "0 AS distance", "node AS nearest"), F.count("*"))
+    reached = frontier
     with _kept_by(hubs.spread(links, "salt"), size, "target", "salt") as incoming:
         while found:
-            frontier = reached.where(F.col("distance") == distance).withColumnRenamed("node", "target")
-            stepped = incoming.join(hubs.copy(frontier, "salt"), ["target", "salt"])
-            paths = reached.union(stepped.selectExpr("source", "distance + 1", "nearest"))
-            best = paths.groupBy("node").agg(F.expr("min(struct(distance, nearest)) AS best")).select("node", "best.*")
-            distance += 1
-            reached, found = materialize_with(best, F.count_if(F.col("distance") == distance))
+            stepped = incoming.join(hubs.copy(frontier.withColumnRenamed("node", "target"), "salt"), ["target", "salt"])
+            best = stepped.groupBy(F.col("source").alias("node")).agg(
+                F.expr("min(distance) + 1 AS distance"), F.expr("min(nearest) AS nearest")
+            )
+            frontier, found = store_as_table(best.join(reached, "node", "left_anti"))
+            reached = reached.union(frontier)
     return reached
 
 

@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pytest
 
-from colophon.operators import components, joins
+from colophon.operators import components, graph, joins
 from colophon.operators.components import connected_components
 from colophon.operators.graph import nearest_targets, page_rank
 from tests.builders import frame, values_of
@@ -16,14 +16,14 @@ def salt_small_hubs(monkeypatch):
     monkeypatch.setattr(joins, "MIN_HOT_ROWS", 10)
 
 
-@pytest.mark.parametrize("edges_per_chunk", [1, 100])
-def test_components_of_a_long_chain_a_hub_and_a_pair(spark, configure, monkeypatch, edges_per_chunk):
+@pytest.mark.parametrize(("edges_per_chunk", "edges_per_task"), [(1, 0), (100, 0), (1, 200)])
+def test_components_of_a_long_chain_a_hub_and_a_pair(spark, configure, monkeypatch, edges_per_chunk, edges_per_task):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", edges_per_chunk)
     monkeypatch.setattr(components, "_BATCHES_PER_CHUNK", 1)
     chain = random.Random(1).sample(range(500), 500)
     links = [*zip(chain, chain[1:]), *((leaf, 500) for leaf in range(501, 900)), (900, 901), (901, 900), (902, 902)]
     groups = {}
-    for node, component in values_of(connected_components(frame(spark, LINKS, links))):
+    for node, component in values_of(connected_components(frame(spark, LINKS, links), edges_per_task)):
         groups.setdefault(component, []).append(node)
     assert sorted(groups.values()) == [list(range(500)), list(range(500, 900)), [900, 901]]
     assert all(component in members for component, members in groups.items())
@@ -54,6 +54,13 @@ def test_nearest_target_follows_direction_and_prefers_the_least(spark):
     ]
 
 
+def test_a_hop_stores_only_its_frontier(spark, monkeypatch):
+    stored, store = [], graph.store_as_table
+    monkeypatch.setattr(graph, "store_as_table", lambda rows: stored.append(store(rows)) or stored[-1])
+    nearest_targets(frame(spark, LINKS, [(2, 1), (3, 1), (4, 2), (4, 3), (1, 4)]), frame(spark, "node int", [(1,)]))
+    assert [count for _, count in stored] == [2, 1, 0]
+
+
 def test_empty_graph(spark):
     links, nodes = frame(spark, LINKS, []), frame(spark, "node int", [])
     for result in (connected_components(links), page_rank(nodes, links, iterations=2), nearest_targets(links, nodes)):

@@ -8,20 +8,47 @@ from pyspark.sql import types as T
 
 from colophon.functions.expressions import literal
 
-# The accepted spelling of each type.
+_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_CLOCK = r"[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,9})?"
+_ZONE = r" ?(?:Z|UTC|[+-][0-9]{2}(?::?[0-9]{2})?)"
+
+# The accepted spelling of each type. Bytes are in Base64.
 _SPELLINGS = {
-    T.LongType(): r"-?[0-9]++",
-    T.DoubleType(): r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?",
-    T.DateType(): r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}",
-    T.BooleanType(): r"(?i:true|false)",
+    T.LongType: r"-?[0-9]++",
+    T.DoubleType: _NUMBER,
+    T.DecimalType: _NUMBER,
+    T.DateType: _DATE,
+    T.TimestampNTZType: f"{_DATE}(?:{_CLOCK})?",
+    T.TimestampType: f"{_DATE}(?:{_CLOCK}(?:{_ZONE})?)?",
+    T.BooleanType: r"(?i:true|false)",
+    T.BinaryType: r"[A-Za-z0-9+/]*+={0,2}",
 }
 
 
 def from_text_sql(text: str, target: T.DataType) -> str:
-    """The text as a value of type ``target``; null if it does not spell one."""
+    """The text as a value of type ``target``; null if it does not spell one.
+
+    An instant without a zone is in UTC. A decimal is rounded to its scale, halves away from zero.
+    """
     if isinstance(target, T.StringType):
         return text
-    if target not in _SPELLINGS:
+    if type(target) not in _SPELLINGS:
         raise ValueError(f"Text cannot be converted to {target.simpleString()}")
-    pattern = literal(rf"\A{_SPELLINGS[target]}\z")
-    return f"IF({text} RLIKE {pattern}, try_cast({text} AS {target.simpleString()}), NULL)"
+    match target:
+        case T.BinaryType():
+            value = f"try_to_binary({text}, 'base64')"
+        case T.TimestampType():
+            has_zone = f"{text} RLIKE {literal(_CLOCK + _ZONE)}"
+            value = f"try_cast({text} || IF({has_zone}, '', IF(length({text}) > 10, 'Z', 'T00:00:00Z')) AS timestamp)"
+        case _:
+            value = f"try_cast({text} AS {target.simpleString()})"
+    pattern = literal(rf"\A{_SPELLINGS[type(target)]}\z")
+    return f"IF({text} RLIKE {pattern}, {value}, NULL)"
+
+
+def as_text_sql(value: str, source: T.DataType) -> str:
+    """A scalar as text. An instant gives its clock time in UTC, whatever the session's time zone."""
+    if isinstance(source, T.TimestampType):
+        value = f"timestampadd(MICROSECOND, unix_micros({value}), TIMESTAMP_NTZ '1970-01-01 00:00:00')"
+    return f"cast({value} AS string)"

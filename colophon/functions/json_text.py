@@ -2,15 +2,18 @@
 
 Spark's parsers stop after the first value, so they accept ``{"a": 1} junk`` and two records glued
 together. Here the text is parsed as the first element of an array whose second element is a marker:
-the marker is found in its place only if the text is exactly one value.
+the marker is found in its place only if the text is exactly one value. It is random, so that no text can
+forge it.
 """
 
+import secrets
+
 from pyspark.sql import types as T
 
 from colophon.functions.expressions import identifier, let_sql, literal
 from colophon.schemas import type_sql
 
-_MARKER = "__end_of_text__"
+_MARKER = f"end_{secrets.token_hex(8)}"
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'bad')"
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'

@@ -1,20 +1,18 @@
-"""Normalisation of a registry item as JSON text, for output that keeps undeclared keys.
+"""Normalisation of a registry shard into JSON Lines, for output that keeps undeclared keys.
 
 Tables are normalised by native expressions over their schema. An export has no schema: it must keep
 unknown keys at any depth and tell an absent key from a null one, which a struct cannot. So this one
-step runs in Python, on Arrow batches, as a hook of the standard JSON decoder.
+step runs in Python, as a hook of the standard JSON decoder, which parses each shard once.
 """
 
 import json
 import re
+import secrets
 from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import date
 from functools import lru_cache
 
-import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from colophon.functions.registry_fields import ABSTRACT_KEY, DATE_KEYS, JOINED_KEYS, TITLE_KEYS, normalized_key
 
 _FULL_DATE = re.compile(r"[1-9][0-9]{3}-[0-9]{1,2}-[0-9]{1,2}")
@@ -25,6 +23,24 @@ class _Dated(dict):
     """A decoded object that had a ``date-parts`` key before its keys were renamed."""
 
 
+@dataclass(frozen=True)
+class _Spelled:
+    """A number that a float would round or write in another way."""
+
+    token: str
+
+    def __str__(self) -> str:
+        return self.token
+
+
+def _number(token: str) -> float | _Spelled:
+    return value if repr(value := float(token)) == token else _Spelled(token)
+
+
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")
+
+
 def _first(value: object) -> object:
     return next(iter(value), None) if isinstance(value, list) else value
 
@@ -58,7 +74,13 @@ _RULES: dict[str, Callable[[object], object]] = {
 }
 
 
-def _normalize_batch(items: pa.Array) -> pa.Array:
+def shard_normalizer() -> Callable[[bytes], dict[int, bytes] | None]:
+    """A function that gives the normalised line of each item of a shard, under its position from 1.
+
+    It returns None for JSON without an ``items`` array, and raises ``ValueError`` for any other text.
+    Numbers keep their spelling, and half of a surrogate pair stays escaped.
+    """
+
     # Objects come in few shapes, so what to do is worked out once per tuple of keys.
     @lru_cache(_CACHED_SHAPES)
     def steps(keys: tuple[str, ...]) -> tuple[type, list[str], list[str]]:
@@ -71,11 +93,25 @@ def _normalize_batch(items: pa.Array) -> pa.Array:
             members[key] = _RULES[key](members[key])
         return kind(zip(names, members.values()))
 
-    decode = json.JSONDecoder(object_hook=on_object).decode
-    encode = json.JSONEncoder(ensure_ascii=False, check_circular=False, separators=(",", ":")).encode
-    return pa.array([text and encode(decode(text)) for text in items.to_pylist()], pa.string())
-
+    # The encoder cannot write a given token, so it writes a marked string, which is unquoted afterwards.
+    mark = secrets.token_hex(8)
+    marked = re.compile(f'"{mark}([^"]+)"')
+    decode = json.JSONDecoder(object_hook=on_object, parse_float=_number, parse_constant=_refuse).decode
+    encode = json.JSONEncoder(
+        ensure_ascii=False, check_circular=False, separators=(",", ":"), default=lambda number: f"{mark}{number}"
+    ).encode
+
+    def line(item: dict) -> bytes:
+        text = encode(item)
+        return (marked.sub(r"\1", text) if mark in text else text).encode(errors="backslashreplace") + b"\n"
+
+    def normalize(shard: bytes) -> dict[int, bytes] | None:
+        try:
+            match decode(shard.decode(errors="replace")):
+                case {"items": list(items)}:
+                    return {number: line(item) for number, item in enumerate(items, 1) if isinstance(item, dict)}
+        except RecursionError as error:
+            raise ValueError("The JSON is nested too deeply") from error
+        return None
 
-def normalized_record(item_json: Column) -> Column:
-    """A raw item, given as valid JSON text, as one line of normalised JSON. Null stays null."""
-    return F.arrow_udf(_normalize_batch, "string")(item_json)
+    return normalize

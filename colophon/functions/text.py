@@ -1,12 +1,20 @@
 """DOIs and words."""
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from colophon.functions.expressions import non_empty
+from colophon.functions.expressions import literal, non_empty
 
 # The address that the index puts in front of a DOI.
 DOI_RESOLVER = "https://doi.org/"
+# Each small Latin letter that Unicode names as another "with" a mark, and that other letter.
+_BASE_LETTERS = {
+    chr(point): name.split()[3].lower()
+    for point in range(0xC0, 0x250)
+    if (name := unicodedata.name(chr(point))).startswith("LATIN SMALL LETTER") and name[20:].startswith(" WITH ")
+}
 
 
 def strip_doi_prefix(doi: Column, resolver: str = DOI_RESOLVER) -> Column:
@@ -30,3 +38,10 @@ def word_count(text: Column) -> Column:
 def words(text: Column) -> Column:
     """The runs of letters and decimal digits in the lower-cased text, in order."""
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{Nd}]++"), 0)
+
+
+def plain_sql(text: str) -> str:
+    """A name or title in lower case, without accents and with single spaces for punctuation; null if empty."""
+    unaccented = f"translate(lower({text}), '{''.join(_BASE_LETTERS)}', '{''.join(_BASE_LETTERS.values())}')"
+    separators = literal(r"(?:</?[a-z]++>|[^\p{L}\p{M}\p{Nd}])++")
+    return f"nullif(trim(regexp_replace({unaccented}, {separators}, ' ')), '')"

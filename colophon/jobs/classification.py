@@ -8,41 +8,37 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from colophon.analytics.validation import line_outcomes, outcome_counts
+from colophon.errors import UnsafeOutputFolder
 from colophon.functions.text import DOI_RESOLVER
 from colophon.jobs.quarantine import refuse_any
 from colophon.models.adapters import SuppliedModel
 from colophon.operators.classify import classify, current_inputs, malformed_lines, model_inputs
-from colophon.operators.conform import conform
+from colophon.operators.conform import as_declared, conform
 from colophon.schemas import document_types_schema
-from colophon.sources.files import count_matches, escape_glob, make_folder, many_files
-from colophon.sources.folders import (
-    check_output_folder,
-    dated_folders,
-    read_index_dump,
-    read_json_lines,
-    replace_dated_folders,
-    write_dated_folders,
-)
-from colophon.sources.tables import quarantine_table, recover_table, replace_table
+from colophon.sources.files import count_matches, escape_glob, make_folder, many_files, subfolders
+from colophon.sources.folders import date_of, read_index_dump, read_named_folders, write_named_folders
+from colophon.sources.publishing import LEDGER, QUARANTINE, check_output_folder, staged_output
+from colophon.sources.tables import quarantine_table, recover_table, replace_table, sibling_table
 from colophon.sources.workspace import cached, materialize
 
 # The description of the classification table.
 TABLE_DESCRIPTION = "Document Type Classification"
 
 _LABEL_COLUMNS = ("work_id", "doi", "is_research", "proba")
-_OUTPUT = "updated_date date, work_id string, doi string, is_research boolean, proba double, model_name string"
-_LEDGER = "updated_date date, finished_in_run int, input_lines bigint"
+_OUTPUT = "work_id string, doi string, is_research boolean, proba double, model_name string"
+_LEDGER_COLUMNS = "folder string, updated_date date, finished_in_run int, input_lines bigint"
 
 
 @dataclass(frozen=True)
 class ClassifyOptions:
-    """``resolver`` is stripped from DOIs. In ``strict`` mode a malformed line fails the run, before
-    its folder is written. A ``model_name`` is recorded on every line of folder output.
+    """``resolver`` is stripped from DOIs. In ``strict`` mode a malformed line or a damaged file fails the
+    run, before its folder is written. A ``model_name`` is recorded on every line of folder output.
     """
 
     resolver: str = DOI_RESOLVER
@@ -57,15 +53,15 @@ def classify_snapshot(
     model: SuppliedModel,
     options: ClassifyOptions = ClassifyOptions(),
 ) -> None:
-    """Label every eligible line of the dump, into gzip JSON Lines in folders of the same dates.
+    """Label every eligible line of the dump's subfolders, into gzip JSON Lines in folders of the same names.
 
-    Replaces all earlier output. Malformed lines go to ``_quarantine`` below the output. Each label
-    depends on its own line only, so nothing is shuffled.
+    Malformed lines and damaged files are listed in ``_quarantine`` below the output. A successful run
+    replaces all earlier output, and a failed one leaves it. Each label depends on its own line only,
+    so nothing is shuffled.
     """
-    check_output_folder(spark, output_folder, input_folder)
-    with _parsed(spark, input_folder, options) as inputs:
-        write_dated_folders(_labels(inputs, model, options), output_folder)
-        write_dated_folders(malformed_lines(inputs), f"{output_folder}/_quarantine")
+    folders = _folders_to_mirror(spark, input_folder, output_folder)
+    with _parsed(spark, input_folder, options, folders) as inputs, staged_output(spark, output_folder) as staging:
+        _write_folders(inputs, staging, folders, model, options)
 
 
 def resume_classification(
@@ -76,17 +72,17 @@ def resume_classification(
     options: ClassifyOptions = ClassifyOptions(),
     until: date = date.max,
     folders_per_step: int = 64,
-) -> list[date]:
-    """Classify the folders up to ``until`` that no earlier run has finished, and return their dates.
+) -> list[str]:
+    """Classify the folders that no earlier run has finished, but none dated after ``until``; return their names.
 
     Folders are recorded as finished after their output is written, a step at a time. So a stopped
     run loses at most one step, whose output the next run replaces. Finished folders are not touched.
     """
-    check_output_folder(spark, output_folder, input_folder)
-    make_folder(spark, output_folder)
+    names = _folders_to_mirror(spark, input_folder, output_folder)
+    make_folder(spark, f"{output_folder}/{QUARANTINE}")
     ledger = finished_folders(spark, output_folder)
-    finished, last_run = ledger.agg(F.collect_set("updated_date"), F.max("finished_in_run")).first()
-    pending = sorted({day for day in dated_folders(spark, input_folder) if day <= until} - set(finished))
+    finished, last_run = ledger.agg(F.collect_set("folder"), F.max("finished_in_run")).first()
+    pending = sorted({name for name in names if (date_of(name) or date.min) <= until} - set(finished))
 
     for start in range(0, len(pending), folders_per_step):
         folders = pending[start : start + folders_per_step]
@@ -104,10 +100,10 @@ def reclassify_folders(
     first: date,
     last: date,
     options: ClassifyOptions = ClassifyOptions(),
-) -> list[date]:
-    """Replace the output of the folders from ``first`` to ``last`` only, and return their dates."""
-    check_output_folder(spark, output_folder, input_folder)
-    folders = [day for day in dated_folders(spark, input_folder) if first <= day <= last]
+) -> list[str]:
+    """Replace the output of the folders dated from ``first`` to ``last`` only, and return their names."""
+    names = _folders_to_mirror(spark, input_folder, output_folder)
+    folders = [name for name in names if (day := date_of(name)) and first <= day <= last]
     if folders:
         with _parsed(spark, input_folder, options, folders) as inputs:
             _replace_folders(inputs, output_folder, folders, model, options)
@@ -125,15 +121,16 @@ def validate_index_dump(lines: DataFrame, quarantine: str) -> DataFrame:
 
 
 def read_classifications(spark: SparkSession, output_folder: str) -> DataFrame:
-    """The labels that the folder jobs have written."""
-    return read_json_lines(spark, output_folder, _OUTPUT).select("updated_date", *_LABEL_COLUMNS, "model_name")
+    """The labels that the folder jobs have written, each with its ``folder`` and that folder's ``updated_date``."""
+    folders = [name for name in subfolders(spark, output_folder) if name not in (QUARANTINE, LEDGER)]
+    return read_named_folders(spark, output_folder, folders, _OUTPUT)
 
 
 def finished_folders(spark: SparkSession, output_folder: str) -> DataFrame:
     """The record that ``resume_classification`` keeps: one row per finished folder."""
-    if not count_matches(spark, f"{escape_glob(output_folder)}/_finished/part-*"):
-        return spark.createDataFrame([], _LEDGER)
-    return spark.read.schema(_LEDGER).parquet(f"{escape_glob(output_folder)}/_finished/part-*")
+    if not count_matches(spark, f"{escape_glob(output_folder)}/{LEDGER}/part-*"):
+        return spark.createDataFrame([], _LEDGER_COLUMNS)
+    return spark.read.schema(_LEDGER_COLUMNS).parquet(f"{escape_glob(output_folder)}/{LEDGER}/part-*")
 
 
 def refresh_document_types_table(
@@ -151,7 +148,8 @@ def refresh_document_types_table(
     schema = schema or document_types_schema()
     with _parsed(spark, input_folder, options) as inputs:
         replace_table(malformed_lines(inputs), quarantine_table(table))
-        return replace_table(conform(_labels(inputs, model, options), schema).to(schema), table, TABLE_DESCRIPTION)
+        labels = as_declared(conform(_labels(inputs, model, options), schema), schema)
+        return replace_table(labels, table, TABLE_DESCRIPTION)
 
 
 def merge_classifications(
@@ -162,33 +160,48 @@ def merge_classifications(
     A work's latest version among them is inserted or replaces the stored row; if it is ineligible,
     the stored row is deleted. Only the new lines are parsed and scored. ``merge_action`` says
     'kept', 'updated' or 'inserted'. Merging the same folders again changes nothing.
+
+    ``<table>_versions`` stores the newest version of every work, also an ineligible one, so that an
+    older folder cannot bring a deleted work back. ``table`` is a view of its eligible rows.
     """
-    spark = new_lines.sparkSession
-    recover_table(spark, table)
+    spark, versions = new_lines.sparkSession, sibling_table(table, "_versions")
+    recover_table(spark, versions)
     latest = classify(current_inputs(model_inputs(new_lines, resolver=resolver)), model)
-    columns = ("updated_date", "line_id", "doi", "is_research", "proba")
-    if not spark.catalog.tableExists(table):
-        first = latest.where("eligible").selectExpr("work_id", *columns, "'inserted' AS merge_action")
-        return replace_table(first, table, TABLE_DESCRIPTION)
-
-    stored = spark.table(table).select("work_id", "merge_action", F.struct(*columns).alias("old"))
-    pairs = stored.join(latest.select("work_id", "eligible", F.struct(*columns).alias("new")), "work_id", "full")
-    action = """CASE
-        WHEN old IS NULL THEN 'inserted'
-        WHEN new IS NULL OR (new.updated_date, new.line_id) < (old.updated_date, old.line_id) THEN 'kept'
-        WHEN new.line_id = old.line_id THEN merge_action
-        ELSE 'updated' END"""
-    merged = (
-        pairs.withColumn("merge_action", F.expr(action))
-        .where("merge_action = 'kept' OR eligible")
-        .withColumn("label", F.expr("IF(merge_action = 'kept', old, new)"))
+    columns = ("updated_date", "line_id", "doi", "is_research", "proba", "eligible")
+    merged = latest.selectExpr("work_id", *columns, "'inserted' AS merge_action")
+    if spark.catalog.tableExists(versions):
+        stored = spark.table(versions).select("work_id", "merge_action", F.struct(*columns).alias("old"))
+        pairs = stored.join(latest.select("work_id", F.struct(*columns).alias("new")), "work_id", "full")
+        action = """CASE
+            WHEN new IS NULL THEN 'kept'
+            WHEN old IS NULL THEN 'inserted'
+            WHEN (new.updated_date, new.line_id) < (old.updated_date, old.line_id) THEN 'kept'
+            WHEN (new.updated_date, new.line_id) = (old.updated_date, old.line_id) THEN merge_action
+            ELSE IF(old.eligible, 'updated', 'inserted') END"""
+        merged = (
+            pairs.withColumn("merge_action", F.expr(action))
+            .withColumn("label", F.expr("IF(merge_action = 'kept', old, new)"))
+            .select("work_id", "label.*", "merge_action")
+        )
+    replace_table(merged, versions)
+    spark.sql(
+        f"CREATE VIEW IF NOT EXISTS {table} COMMENT '{TABLE_DESCRIPTION}' "
+        f"AS SELECT * EXCEPT (eligible) FROM {versions} WHERE eligible"
     )
-    return replace_table(merged.select("work_id", "label.*", "merge_action"), table, TABLE_DESCRIPTION)
+    return spark.table(table)
+
+
+def _folders_to_mirror(spark: SparkSession, dump: str, output_folder: str) -> list[str]:
+    check_output_folder(spark, output_folder, dump)
+    folders = subfolders(spark, dump)
+    if taken := {QUARANTINE, LEDGER} & set(folders):
+        raise UnsafeOutputFolder(f"The output needs the name {min(taken)} for itself, so it cannot mirror that folder")
+    return folders
 
 
 @contextmanager
 def _parsed(
-    spark: SparkSession, dump: str, options: ClassifyOptions, folders: Collection[date] | None = None
+    spark: SparkSession, dump: str, options: ClassifyOptions, folders: Collection[str] | None = None
 ) -> Iterator[DataFrame]:
     """Parse the dump's lines once for all outputs. What is kept of a line is about a hundred bytes."""
     with many_files(spark):
@@ -200,20 +213,28 @@ def _parsed(
 
 
 def _labels(inputs: DataFrame, model: SuppliedModel, options: ClassifyOptions) -> DataFrame:
-    labels = classify(inputs.where("eligible"), model).select("updated_date", *_LABEL_COLUMNS)
+    labels = classify(inputs.where("eligible"), model).select("folder", "updated_date", *_LABEL_COLUMNS)
     return labels.withColumn("model_name", F.lit(options.model_name)) if options.model_name else labels
 
 
+def _write_folders(
+    inputs: DataFrame, root: str, folders: Collection[str], model: SuppliedModel, options: ClassifyOptions
+) -> None:
+    write_named_folders(_labels(inputs, model, options).drop("updated_date"), root, folders)
+    write_named_folders(malformed_lines(inputs).drop("updated_date"), f"{root}/{QUARANTINE}", folders, keep_empty=False)
+
+
 def _replace_folders(
-    inputs: DataFrame, output_folder: str, folders: Collection[date], model: SuppliedModel, options: ClassifyOptions
+    inputs: DataFrame, output_folder: str, folders: Collection[str], model: SuppliedModel, options: ClassifyOptions
 ) -> None:
-    replace_dated_folders(_labels(inputs, model, options), output_folder, folders)
-    replace_dated_folders(malformed_lines(inputs), f"{output_folder}/_quarantine", folders)
+    make_folder(inputs.sparkSession, f"{output_folder}/{QUARANTINE}")
+    parts = [*folders, *(f"{QUARANTINE}/{folder}" for folder in folders)]
+    with staged_output(inputs.sparkSession, output_folder, parts) as staging:
+        _write_folders(inputs, staging, folders, model, options)
 
 
-def _record_finished(inputs: DataFrame, output_folder: str, folders: list[date], run: int) -> None:
-    days = inputs.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(folders)).alias("updated_date"))
-    entries = days.join(inputs.groupBy("updated_date").count(), "updated_date", "left").selectExpr(
-        "updated_date", f"{run} AS finished_in_run", "coalesce(count, 0) AS input_lines"
-    )
-    entries.write.mode("append").parquet(f"{output_folder}/_finished")
+def _record_finished(inputs: DataFrame, output_folder: str, folders: list[str], run: int) -> None:
+    named = pa.table({"folder": folders, "updated_date": pa.array(map(date_of, folders), pa.date32())})
+    entries = inputs.sparkSession.createDataFrame(named).join(inputs.groupBy("folder").count(), "folder", "left")
+    entries = entries.selectExpr("folder", "updated_date", f"{run} AS finished_in_run", "nvl(count, 0) AS input_lines")
+    entries.coalesce(1).write.mode("append").parquet(f"{output_folder}/{LEDGER}")

@@ -16,10 +16,10 @@ from pyspark.sql import types as T
 from colophon.errors import LoadFailed
 from colophon.operators.csv_records import CsvDialect
 from colophon.operators.joins import split_by_keys
-from colophon.sources.deliveries import SourceFormat, read_records, scan_files
-from colophon.sources.files import check_scheme, file_count, many_files
-from colophon.sources.tables import Disposition, check_target, write_table
-from colophon.sources.workspace import cached, materialize_with
+from colophon.sources.deliveries import SourceFormat, find_files, read_records
+from colophon.sources.files import check_scheme, many_files
+from colophon.sources.tables import Disposition, check_target, replace_table, write_table
+from colophon.sources.workspace import cached, materialize, materialize_with
 
 log = logging.getLogger(__name__)
 _FAILURES_IN_MESSAGE = 20
@@ -84,6 +84,29 @@ def load_table_from_uri(
     return _load(spark, uri, table, schema, options, fails="load")
 
 
+def sound_records(
+    spark: SparkSession, pattern: str, quarantine: str, schema: T.StructType, options: LoadOptions
+) -> DataFrame:
+    """The ``file_path`` and ``record`` of every record without a fault, also from files that have faults.
+
+    The table ``quarantine`` is replaced by the number of ``faulty_records`` of each file and ``reason``.
+    """
+    with many_files(spark):
+        records = materialize(_read(spark, pattern, schema, options)[1])
+    faults = records.where("fault IS NOT NULL").groupBy("file_path", F.col("fault").alias("reason"))
+    faults = replace_table(faults.agg(F.count("*").alias("faulty_records")), quarantine)
+    if not faults.isEmpty():
+        log.warning("Faulty records are left out and listed in %s: %s", quarantine, _summary(faults))
+    return records.where("fault IS NULL").drop("fault")
+
+
+def _read(spark: SparkSession, pattern: str, schema: T.StructType, options: LoadOptions) -> tuple[int, DataFrame]:
+    with many_files(spark):
+        files = find_files(spark, pattern)
+        records = read_records(files, schema, options.source_format, options.ignore_unknown_values, options.csv)
+        return files.count(), records
+
+
 def _load(
     spark: SparkSession,
     pattern: str,
@@ -93,10 +116,7 @@ def _load(
     fails: Literal["file", "folder", "load"],
 ) -> LoadResult:
     check_target(spark, table, options.disposition)
-    with many_files(spark):
-        scan = scan_files(spark, pattern, schema, options.source_format)
-    input_files = file_count(scan)
-    parsed = read_records(scan, schema, options.source_format, options.ignore_unknown_values, options.csv)
+    input_files, parsed = _read(spark, pattern, schema, options)
 
     with many_files(spark), cached(parsed) as records:
         failed_files, failures = materialize_with(_failed_files(records), F.count("*"))
@@ -110,7 +130,7 @@ def _load(
             _, records = split_by_keys(records.withColumn("unit", unit), failed_units)
             if spark.catalog.tableExists(table) and records.isEmpty():
                 return LoadResult(table, input_files, 0, failures, failed_files)
-        rows = records.select("record.*").to(schema)
+        rows = records.select("record.*").to(schema.toNullable())
         written = write_table(rows, table, options.disposition, options.description)
     return LoadResult(table, input_files, written, failures, failed_files)
 

@@ -1,25 +1,37 @@
 """Jobs that turn registry snapshots and their change feed into files and tables."""
 
+from collections.abc import Iterator
+from functools import partial
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from colophon.errors import SnapshotNotFound
-from colophon.functions.registry_records import normalized_record
+from colophon.errors import RejectedInput, SnapshotNotFound
+from colophon.functions.registry_records import shard_normalizer
 from colophon.jobs.quarantine import refuse_any
 from colophon.operators import registry_feed as feed
+from colophon.operators.conform import as_declared
 from colophon.operators.joins import split_by_keys
-from colophon.operators.registry_items import READABLE, explode_items, parse_shards
+from colophon.operators.registry_items import MALFORMED, NO_ITEMS, READABLE, explode_items, parse_shards
 from colophon.operators.registry_works import accepted_works, checked_works, rejected_works, unique_works
 from colophon.schemas import works_schema
-from colophon.sources.files import many_files
-from colophon.sources.folders import check_output_folder, write_json_lines, write_text_lines
+from colophon.sources.file_sets import DAMAGED, FileSet, unzip_bytes
+from colophon.sources.files import escape_glob, many_files, qualified_uri, relative_path
+from colophon.sources.folders import gzip_json
+from colophon.sources.landing import file_writer
+from colophon.sources.publishing import QUARANTINE, check_output_folder, staged_output
 from colophon.sources.shards import SnapshotFiles, select_snapshot
 from colophon.sources.tables import quarantine_table, recover_table, replace_table, table_description
-from colophon.sources.workspace import cached, materialize
+from colophon.sources.workspace import cached, materialize, materialize_with
 
 # The registry's name for a monthly archive, which the works table is described by.
 SNAPSHOT_ARCHIVE = "{snapshot}/all.json.tar.gz"
+_MANIFEST = pa.schema(
+    {"file_path": pa.string(), "reason": pa.string(), "output_name": pa.string(), "item_numbers": pa.list_(pa.int32())}
+)
 
 
 def normalize_snapshot(
@@ -32,24 +44,46 @@ def normalize_snapshot(
 ) -> DataFrame:
     """Export a snapshot, by default the latest, as normalised gzip JSON Lines with all its fields.
 
-    Replaces all earlier output. Unreadable shards are listed in ``_quarantine`` below the output; in
-    strict mode they fail the run before anything is written. Returns each written ``record`` with
-    the ``file_path`` and ``item_no`` that it came from.
+    Each readable shard is parsed once and written to a file of its own, with its items in order:
+    ``7.json.gz`` gives ``7.jsonl.gz``. Unreadable shards are listed in ``_quarantine`` below the output,
+    or in strict mode fail the run. A successful run replaces all earlier output, and a failed one leaves it.
+
+    Returns a row per shard: its ``file_path`` and ``output_name``, the ``item_numbers`` of its items, and
+    their ``records`` as read back from the file.
     """
     check_output_folder(spark, output_folder, input_folder)
     files = SnapshotFiles(spark, input_folder, select_snapshot(spark, input_folder, year, month))
-    items = explode_items(parse_shards(files.shards(), T.StringType()))
-    with many_files(spark):
-        rows = materialize(items.withColumn("record", normalized_record(F.col("item"))).drop("item"))
+    with many_files(spark), staged_output(spark, output_folder) as staging:
+        export = partial(_export_shards, qualified_uri(spark, staging))
+        manifest = files.contents().mapInArrow(export, from_arrow_schema(_MANIFEST))
+        manifest, opened = materialize_with(manifest, F.count("*"))
+        exported = manifest.where("reason IS NULL").drop("reason")
+        if clash := exported.groupBy("output_name").count().where("count > 1").first():
+            raise RejectedInput(f"Two shards would be exported as {clash.output_name}")
+        unreadable = manifest.where("reason IS NOT NULL").select("file_path", "reason")
+        unreadable = _with_empty_files(unreadable, files, opened)
+        if strict:
+            refuse_any(unreadable, "unreadable shards")
+        gzip_json(unreadable).save(f"{staging}/{QUARANTINE}")
+    return exported.join(_exported_records(spark, output_folder), "output_name")
+
 
+def exported_items(exported: DataFrame) -> DataFrame:
+    """The ``file_path``, ``item_no`` and ``record`` of every item in the result of ``normalize_snapshot``."""
+    return exported.selectExpr("file_path", "inline(arrays_zip(item_numbers, records)) AS (item_no, record)")
+
+
+def read_snapshot_items(spark: SparkSession, input_folder: str, item_type: T.DataType, quarantine: str) -> DataFrame:
+    """The ``file_path``, ``item_no`` and raw ``item`` of every item of the latest snapshot.
+
+    The table ``quarantine`` is replaced by the ``file_path`` and ``reason`` of each unreadable shard.
+    """
+    files = SnapshotFiles(spark, input_folder, select_snapshot(spark, input_folder))
+    with many_files(spark):
+        rows = materialize(explode_items(parse_shards(files.shards(), item_type)))
     unreadable = rows.where(F.col("status") != READABLE).selectExpr("file_path", "status AS reason")
-    unreadable = _with_unopened(unreadable, files, rows)
-    if strict:
-        refuse_any(unreadable, "unreadable shards")
-    records = rows.where("record IS NOT NULL").select("file_path", "item_no", "record")
-    write_text_lines(records.select("record"), output_folder)
-    write_json_lines(unreadable, f"{output_folder}/_quarantine")
-    return records
+    replace_table(_with_empty_files(unreadable, files, _opened(rows)), quarantine)
+    return rows.where("item IS NOT NULL").drop("status")
 
 
 def refresh_works_table(
@@ -73,17 +107,18 @@ def refresh_works_table(
         raise SnapshotNotFound(f"No snapshot has landed in {input_folder}")
     files = SnapshotFiles(spark, input_folder, snapshot)
     with many_files(spark), cached(checked_works(files.shards(), schema)) as checked:
-        rejected = _with_unopened(rejected_works(checked), files, checked)
+        rejected = _with_empty_files(rejected_works(checked), files, _opened(checked))
         if strict:
             refuse_any(rejected.drop("raw_item"), "unreadable shards and unconvertible items")
         replace_table(rejected, quarantine_table(table))
-        return replace_table(accepted_works(checked).to(schema), table, SNAPSHOT_ARCHIVE.format(snapshot=snapshot))
+        works = as_declared(accepted_works(checked), schema)
+        return replace_table(works, table, SNAPSHOT_ARCHIVE.format(snapshot=snapshot))
 
 
 def start_current_works_table(shards: DataFrame, table: str, schema: T.StructType | None = None) -> DataFrame:
     """Replace a table with one work per DOI of a snapshot's shards, as the base for ``merge_feed``."""
     schema = schema or works_schema()
-    return replace_table(unique_works(shards, schema).to(schema), table)
+    return replace_table(as_declared(unique_works(shards, schema), schema), table)
 
 
 def merge_feed(updates: DataFrame, table: str, schema: T.StructType | None = None) -> DataFrame:
@@ -102,10 +137,41 @@ def merge_feed(updates: DataFrame, table: str, schema: T.StructType | None = Non
         return replace_table(merged, table, table_description(spark, table) or "")
 
 
-def _with_unopened(rejected: DataFrame, files: SnapshotFiles, read: DataFrame) -> DataFrame:
-    """Add the files that gave no row at all, such as a download that broke off inside its gzip stream."""
-    opened = read.where("coalesce(item_no, 1) = 1").select("file_path")
-    if opened.count() == files.count():
+def _export_shards(output_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write each readable shard's file. A file appears whole, and a retried task writes the same one again."""
+    write, normalize = file_writer(output_uri), shard_normalizer()
+
+    def export(file_path: str, content: bytes) -> dict:
+        if (text := unzip_bytes(file_path, content)) is None:
+            return {"reason": DAMAGED}
+        try:
+            lines = normalize(text)
+        except ValueError:
+            return {"reason": MALFORMED}
+        if lines is None:
+            return {"reason": NO_ITEMS}
+        name = file_path.split("/", 2)[2].removesuffix(".gz") + "l.gz"
+        write(name, [b"".join(lines.values())])
+        return {"output_name": name, "item_numbers": list(lines)}
+
+    for batch in batches:
+        entries = [{"file_path": shard["file_path"], **export(**shard)} for shard in batch.to_pylist()]
+        yield pa.RecordBatch.from_pylist(entries, _MANIFEST)
+
+
+def _exported_records(spark: SparkSession, folder: str) -> DataFrame:
+    files = FileSet(spark, escape_glob(folder))
+    scan = files.scan(spark.read.format("text").option("wholetext", True))
+    name = relative_path(spark, folder, files.file_path(scan)).alias("output_name")
+    return scan.select(name, F.array_remove(F.split("value", "\n"), "").alias("records"))
+
+
+def _opened(items: DataFrame) -> int:
+    return items.where("coalesce(item_no, 1) = 1").count()
+
+
+def _with_empty_files(rejected: DataFrame, files: SnapshotFiles, opened: int) -> DataFrame:
+    """Add the files that no task has opened because they have no bytes."""
+    if opened == files.count():
         return rejected
-    unopened = files.paths().join(opened, "file_path", "left_anti")
-    return rejected.unionByName(unopened.withColumn("reason", F.lit("empty or damaged file")), allowMissingColumns=True)
+    return rejected.unionByName(files.empty_files().withColumn("reason", F.lit(DAMAGED)), allowMissingColumns=True)

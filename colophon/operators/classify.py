@@ -11,7 +11,7 @@ from colophon.operators.features import FEATURE_ATTRIBUTES, FEATURES, with_featu
 from colophon.operators.index_works import (
     ELIGIBILITY_ATTRIBUTES,
     LINE_VERSION,
-    dated_lines,
+    folder_lines,
     is_eligible,
     parse_lines,
 )
@@ -34,8 +34,8 @@ def override_rule(is_paratext: Column, issue: Column) -> Column:
 
 
 def is_research(proba: Column) -> Column:
-    """True from the threshold up. Spark sorts NaN above all numbers, but it is not research."""
-    return F.nanvl(proba, F.lit(0.0)) >= RESEARCH_THRESHOLD
+    """True from the threshold up. Null is not research, and nor is NaN, which Spark sorts above all numbers."""
+    return F.coalesce(F.nanvl(proba, F.lit(0.0)) >= RESEARCH_THRESHOLD, F.lit(False))
 
 
 def overridden(model_proba: Column) -> Column:
@@ -50,12 +50,12 @@ def classify(works: DataFrame, model: SuppliedModel) -> DataFrame:
 
 
 def model_inputs(lines: DataFrame, attributes: Sequence[str] = (), resolver: str = DOI_RESOLVER) -> DataFrame:
-    """Reduce every dated line to what classifying it takes, and the named further ``attributes``.
+    """Reduce every line in a folder to what classifying it takes, and the named further ``attributes``.
 
     That is ``work_id``, ``doi``, ``eligible``, ``override_rule`` and the features. Of the line's text,
     only that of a malformed line is kept, in ``malformed_text``.
     """
-    parsed = with_features(parse_lines(dated_lines(lines), [*_ATTRIBUTES, *attributes], resolver))
+    parsed = with_features(parse_lines(folder_lines(lines), [*_ATTRIBUTES, *attributes], resolver))
     return parsed.select(
         *(name for name in lines.columns if name != "line_text"),
         *dict.fromkeys(["work_id", "doi", *FEATURES, *attributes]),
@@ -68,7 +68,8 @@ def model_inputs(lines: DataFrame, attributes: Sequence[str] = (), resolver: str
 def malformed_lines(inputs: DataFrame) -> DataFrame:
     """The rows of ``model_inputs`` to quarantine, each with its folder and file."""
     malformed = inputs.where("malformed_text IS NOT NULL")
-    return malformed.selectExpr("updated_date", "file_name", "malformed_text AS line_text")
+    place = [name for name in ("folder", "updated_date", "file_name") if name in inputs.columns]
+    return malformed.selectExpr(*place, "malformed_text AS line_text")
 
 
 def current_inputs(inputs: DataFrame) -> DataFrame:
@@ -76,7 +77,7 @@ def current_inputs(inputs: DataFrame) -> DataFrame:
 
     Ineligible versions take part: a work that has stopped being eligible must not keep an old label.
     """
-    versions = inputs.where("work_id IS NOT NULL").drop("file_name", "malformed_text")
+    versions = inputs.where("work_id IS NOT NULL").drop("folder", "file_name", "malformed_text")
     return newest(versions, ["work_id"], LINE_VERSION)
 
 

@@ -8,10 +8,11 @@ so that the caller can reject the record, its file or the whole load.
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from colophon.functions.conversions import from_text_sql
-from colophon.functions.expressions import identifier, literal
+from colophon.functions.conversions import as_text_sql, from_text_sql
+from colophon.functions.expressions import identifier, literal, once
 from colophon.schemas import element_type, type_sql
 
 _CONTAINERS = (T.ArrayType, T.StructType, T.MapType)
@@ -50,7 +51,7 @@ def converted_sql(value: str, source: T.DataType, target: T.DataType) -> str:
             return f"cast({value} AS double)"
     if isinstance(source, (T.NullType, *_CONTAINERS)) or isinstance(target, _CONTAINERS):
         return f"cast(NULL AS {type_sql(target)})"
-    return from_text_sql(f"cast({value} AS string)", target)
+    return from_text_sql(as_text_sql(value, source), target)
 
 
 def record_sql(original: str, members: dict[str, str]) -> str:
@@ -78,6 +79,36 @@ def _misfit(value: str, source: T.DataType, target: T.DataType, path: str) -> st
     return f"IF({value} IS NOT NULL AND {converted_sql(value, source, target)} IS NULL, {literal(path)}, NULL)"
 
 
+def check_required(records: DataFrame, schema: T.StructType) -> DataFrame:
+    """Give each typed ``record`` that lacks a required value a ``fault``, unless it has one."""
+    if not (missing := _missing_sql(schema, "record.")):
+        return records
+    fault = F.expr(f"coalesce(fault, concat('missing required value at ', {missing}))")
+    return records.withColumn("record", once("record")).withColumn("fault", fault)
+
+
+def as_declared(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """Typed rows with exactly the declared columns and comments. A missing required value fails the job."""
+    rows = rows.to(schema.toNullable())
+    if not (missing := _missing_sql(schema)):
+        return rows
+    return rows.where(f"assert_true({missing} IS NULL, concat('missing required value at ', {missing})) IS NULL")
+
+
+def _missing_sql(schema: T.StructType, record: str = "", path: str = "") -> str | None:
+    """The path of the first required field that is null in a record that is not; None if none is required."""
+    checks = []
+    for field in schema:
+        value, inner = record + identifier(field.name), element_type(field.dataType)
+        element = "x" if isinstance(field.dataType, T.ArrayType) else value
+        if not field.nullable:
+            checks.append(f"IF({value} IS NULL, {literal(path + field.name)}, NULL)")
+        if isinstance(inner, T.StructType) and (below := _missing_sql(inner, f"{element}.", f"{path}{field.name}.")):
+            below = f"IF({element} IS NULL, NULL, {below})"
+            checks.append(below if element == value else f"array_min(transform({value}, x -> {below}))")
+    return f"coalesce({', '.join(checks)})" if checks else None
+
+
 def undeclared_fields(source: T.StructType, schema: T.StructType) -> list[str]:
     """The paths of the fields of ``source`` that the schema lacks."""
     paths = []

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from colophon.functions.expressions import literal, once
-from colophon.operators.conform import converted_sql, misfit_sql, text_leaves
-from colophon.operators.joins import split_by_keys
-from colophon.sources.workspace import materialize, materialize_with
+from colophon.operators.conform import check_required, converted_sql, misfit_sql, text_leaves
+from colophon.operators.joins import lookup
+from colophon.sources.workspace import materialize_with
 
 _CHUNK_KEY = ["file_path", "block", "chunk"]
 
@@ -79,12 +79,11 @@ def csv_records(lines: DataFrame, schema: T.StructType, dialect: CsvDialect, ign
     """The ``file_path``, typed ``record`` and ``fault``, if any, of each record. Cells fill columns in order.
 
     ``lines`` has ``file_path`` and ``line_text``, ordered within a file by ``block`` and then by a
-    ``line_no`` that is unique across files.
+    ``line_no`` that counts from 0 in each block.
     """
     if any(isinstance(field.dataType, (T.ArrayType, T.StructType)) for field in schema):
         raise ValueError("CSV cannot hold repeated or nested fields")
-    if dialect.skip_leading_rows or dialect.allow_quoted_newlines:
-        lines = _record_texts(lines, dialect)
+    lines = _record_texts(lines, dialect).select("file_path", "line_text")
     text, width = F.col("line_text"), len(schema)
     split = lines.where(text != "").select(
         "file_path", dialect.ends_in_quotes(text).alias("unclosed"), once(dialect.cells(text)).alias("cells")
@@ -96,29 +95,34 @@ def csv_records(lines: DataFrame, schema: T.StructType, dialect: CsvDialect, ign
         WHEN size(cells) {"<" if ignore_unknown_values else "!="} {width}
             THEN concat('record has ', size(cells), ' cells instead of {width}')
         ELSE concat('unconvertible value at ', {misfit_sql(as_text, schema, "texts.")}) END"""
-    return split.withColumn("texts", once(F.expr(f"named_struct({', '.join(members)})"))).selectExpr(
+    records = split.withColumn("texts", once(F.expr(f"named_struct({', '.join(members)})"))).selectExpr(
         "file_path", f"{converted_sql('texts', as_text, schema)} AS record", f"{fault} AS fault"
     )
+    return check_required(records, schema)
 
 
 def _record_texts(lines: DataFrame, dialect: CsvDialect) -> DataFrame:
-    # Both steps read the lines twice and rely on the same numbers each time.
-    lines, line_count = materialize_with(lines, F.count("*"))
     if dialect.skip_leading_rows:
         lines = skip_leading_lines(lines, dialect.skip_leading_rows)
     if dialect.allow_quoted_newlines and dialect.quote:
+        lines, line_count = materialize_with(lines, F.count("*"))
         # At this size a chunk has as few lines as the longest file can have chunks.
         lines = join_quoted_lines(lines, dialect, lines_per_chunk=math.isqrt(line_count) + 1)
     return lines
 
 
 def skip_leading_lines(lines: DataFrame, count: int) -> DataFrame:
-    """Drop the first ``count`` lines of every file."""
-    # Spark applies a limit on a row number before the shuffle too, so only candidates are moved.
-    position = F.row_number().over(Window.partitionBy("file_path").orderBy("block", "line_no"))
-    leading = lines.select("line_no", position.alias("position")).where(F.col("position") <= count)
-    _, rest = split_by_keys(lines, materialize(leading.select("line_no")))
-    return rest
+    """Drop the first ``count`` lines of every file, by their position. No line is stored or shuffled for it,
+    unless a heading is longer than the first block of its file.
+    """
+    blocks = lines.groupBy("file_path", "block").count()
+    before = F.sum("count").over(Window.partitionBy("file_path").orderBy("block")) - F.col("count")
+    overflow = blocks.select("file_path", "block", (count - before).alias("heading")).where("block > 0 AND heading > 0")
+    overflow, overflowing = materialize_with(overflow, F.count("*"))
+    rest = lines.where((F.col("block") > 0) | (F.col("line_no") >= count))
+    if not overflowing:
+        return rest
+    return lookup(rest, overflow, ["file_path", "block"], "left").where("line_no >= nvl(heading, 0)").drop("heading")
 
 
 def join_quoted_lines(lines: DataFrame, dialect: CsvDialect, lines_per_chunk: int) -> DataFrame:

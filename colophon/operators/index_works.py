@@ -90,21 +90,21 @@ def is_eligible() -> Column:
         AND publication_year >= {FIRST_ELIGIBLE_YEAR}, false)""")
 
 
-def dated_lines(lines: DataFrame) -> DataFrame:
-    """The lines in dated folders. Files in the dump's root are leftovers."""
-    return lines.where("updated_date IS NOT NULL")
+def folder_lines(lines: DataFrame) -> DataFrame:
+    """The lines in a ``folder``, which an archive names by its date alone. Files in the dump's root are leftovers."""
+    return lines.where(F.isnotnull("folder" if "folder" in lines.columns else "updated_date"))
 
 
 def eligible_lines(lines: DataFrame, attributes: Iterable[str], resolver: str = DOI_RESOLVER) -> DataFrame:
     """Every line that holds an eligible work, older versions and repeats included."""
-    parsed = parse_lines(dated_lines(lines), [*attributes, *ELIGIBILITY_ATTRIBUTES], resolver)
+    parsed = parse_lines(folder_lines(lines), [*attributes, *ELIGIBILITY_ATTRIBUTES], resolver)
     return parsed.where(is_eligible()).drop("line_text", "line_kind")
 
 
 def work_versions(lines: DataFrame, attributes: Iterable[str], resolver: str = DOI_RESOLVER) -> DataFrame:
     """Every dated line that holds a work with an id, eligible or not."""
     attributes = list(dict.fromkeys(["work_id", *attributes]))
-    parsed = parse_lines(dated_lines(lines), attributes, resolver)
+    parsed = parse_lines(folder_lines(lines), attributes, resolver)
     return parsed.where("work_id IS NOT NULL").select(*LINE_VERSION, *attributes)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from colophon.functions.expressions import once
 from colophon.functions.json_text import is_blank_sql, is_object_sql, parse_value_sql, quote_numbers_sql
-from colophon.operators.conform import converted_sql, text_leaves
+from colophon.operators.conform import check_required, converted_sql, text_leaves
 from colophon.operators.json_checks import json_misfit_sql, json_undeclared_sql
 from colophon.schemas import type_sql
 
@@ -36,6 +36,7 @@ def json_records(lines: DataFrame, schema: T.StructType, ignore_unknown_values:
         faults.append("concat('undeclared field ', undeclared)")
     as_text = text_leaves(schema)
     inspected = inspect_records(lines.where(f"NOT {is_blank_sql('line_text')}"), schema)
-    return inspected.withColumn("texts", once(F.col("json").try_cast(type_sql(as_text)))).selectExpr(
+    records = inspected.withColumn("texts", once(F.col("json").try_cast(type_sql(as_text)))).selectExpr(
         *keep, f"{converted_sql('texts', as_text, schema)} AS record", f"coalesce({', '.join(faults)}) AS fault"
     )
+    return check_required(records, schema)

@@ -11,8 +11,11 @@ from pyspark.sql import types as T
 from colophon.functions.expressions import once
 from colophon.functions.json_text import is_json_sql, is_object_sql, parse_object_sql
 from colophon.functions.registry_fields import snapshot_of
+from colophon.sources.file_sets import DAMAGED
 
 READABLE = "ok"
+NO_ITEMS = "no_items"
+MALFORMED = "malformed"
 
 
 def snapshot_shards(shards: DataFrame) -> DataFrame:
@@ -41,13 +44,14 @@ def latest_shards(shards: DataFrame) -> DataFrame:
 def parse_shards(shards: DataFrame, item_type: T.DataType) -> DataFrame:
     """Replace ``file_text`` by ``items`` and by a ``status`` of 'ok', 'no_items' or 'malformed'.
 
-    Items are read as ``item_type``: a variant, JSON text, or a struct of only the fields that are
-    needed. An element that is no object is null.
+    Items are read as ``item_type``: a variant, or a struct of only the fields that are needed. An element
+    that is no object is null. A null text stands for a file that does not unzip, and its status says so.
     """
     status = f"""CASE
         WHEN items IS NOT NULL THEN '{READABLE}'
-        WHEN {is_json_sql("file_text")} THEN 'no_items'
-        ELSE 'malformed' END"""
+        WHEN file_text IS NULL THEN '{DAMAGED}'
+        WHEN {is_json_sql("file_text")} THEN '{NO_ITEMS}'
+        ELSE '{MALFORMED}' END"""
     parsed = shards.withColumn("items", once(_items_sql(item_type)))
     return parsed.withColumn("status", F.expr(status)).drop("file_text")
 
@@ -72,7 +76,4 @@ def _items_sql(item_type: T.DataType) -> str:
 
     if isinstance(item_type, T.VariantType):
         return f"transform({read(item_type)}, item -> IF({is_object_sql('item')}, item, NULL))"
-    if isinstance(item_type, T.StringType):
-        # As text, an object looks the same as a string that quotes one. An empty struct tells them apart.
-        return f"zip_with({read(T.StructType())}, {read(item_type)}, (shell, item) -> IF(shell IS NULL, NULL, item))"
     return read(item_type)

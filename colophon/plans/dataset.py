@@ -1,7 +1,5 @@
 """A dataset folder: the raw files of all sources, archived as Parquet tables ``<name>.parquet``."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -10,11 +8,11 @@ from colophon.jobs.classification import ClassifyOptions
 from colophon.models.adapters import SuppliedModel
 from colophon.models.linear import BASELINE_MODEL
 from colophon.operators.classify import current_inputs, model_inputs, score_current_works
+from colophon.operators.conform import conform
 from colophon.operators.index_works import current_works
 from colophon.operators.registry_items import latest_shards
 from colophon.operators.registry_works import unique_works
 from colophon.schemas import parse_declared, works_schema
-from colophon.sources.files import scan_bytes
 from colophon.sources.landing import land_deliveries, land_index_dump, land_shards
 from colophon.sources.workspace import Workspace
 
@@ -33,8 +31,6 @@ _COLUMNS = {
     "delivery_lines": "line_id bigint, file_path string, line_text string",
     "table_schemas": "schema_key string, schema_json string",
 }
-# Spark cuts no scan into pieces smaller than this.
-_SMALLEST_SPLIT_BYTES = 4 << 20
 
 
 class Dataset:
@@ -58,23 +54,27 @@ class Dataset:
 
     def shards(self) -> DataFrame:
         """All landed registry files."""
-        return self._for_parsing("registry_shards", "file_path")
+        return self.read("registry_shards")
 
     def latest_shards(self) -> DataFrame:
         """The files of the latest registry snapshot."""
-        return self._for_parsing("registry_shards", "file_path", latest_shards)
+        return latest_shards(self.shards())
 
     def registry_works(self, *fields: str) -> DataFrame:
         """The given fields of the latest snapshot's works, one per DOI."""
         return unique_works(self.latest_shards(), works_schema("doi", "indexed", *fields))
 
+    def backfile_works(self, *fields: str) -> DataFrame:
+        """The given fields of the works from publishers' back catalogues, which are in no snapshot."""
+        return conform(self.read("backfile_works"), works_schema("doi", *fields))
+
     def updates(self) -> DataFrame:
         """All messages of the registry's change feed."""
-        return self._for_parsing("registry_updates", "update_id")
+        return self.read("registry_updates")
 
     def index_lines(self) -> DataFrame:
         """All lines of the index dump."""
-        return self._for_parsing("index_lines", "line_id")
+        return self.read("index_lines")
 
     def index_works(self, *attributes: str) -> DataFrame:
         """The given attributes of each index work's current version."""
@@ -94,8 +94,7 @@ class Dataset:
 
     def json_lines(self) -> DataFrame:
         """The lines of all delivered JSON Lines files."""
-        in_folder = F.col("file_path").startswith("jsonl/")
-        return self._for_parsing("delivery_lines", "line_id", lambda lines: lines.where(in_folder))
+        return self.read("delivery_lines").where(F.col("file_path").startswith("jsonl/"))
 
     def land_shards(self, shards: DataFrame) -> str:
         """Restore registry files to the workspace, and return their root folder."""
@@ -112,15 +111,3 @@ class Dataset:
         lines = self.read("delivery_lines").where(F.col("file_path").startswith(f"{folder}/"))
         land_deliveries(lines, root := self.workspace.folder("deliveries"))
         return f"{root}/{folder}"
-
-    def _for_parsing(self, name: str, key: str, select: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """A table of JSON, spread over the cores if it is too small to be split but worth the trouble.
-
-        Parsing is most of any plan's work, and compressed JSON is several times larger than it looks.
-        A table of any real size has enough splits, and is not shuffled.
-        """
-        table, cores = self.read(name), self._spark.sparkContext.defaultParallelism
-        rows = select(table) if select else table
-        if _SMALLEST_SPLIT_BYTES / 4 < scan_bytes(table) < _SMALLEST_SPLIT_BYTES * cores / 2:
-            return rows.repartition(cores, key)
-        return rows

@@ -116,9 +116,10 @@ LOAD_ORC = LOAD_PARQUET
 LOAD_AVRO = LOAD_PARQUET
 
 CONFORM_TO_SCHEMA = f"{_CONFORMED} SELECT * EXCLUDE (provider) FROM checked"
-LOAD_JSONL = f"{_WITH_JSON} SELECT unnest(record) FROM checked WHERE sound"
+LOAD_JSONL = f"{_WITH_JSON} SELECT unnest(record) FROM checked WHERE sound AND matches_glob"
 UNION_SHARDS = f"""{_WITH_JSON}
-SELECT record.doi, count(*) AS records, count(DISTINCT file_path) AS files FROM checked WHERE sound GROUP BY 1"""
+SELECT record.doi, count(*) AS records, count(DISTINCT file_path) AS files
+FROM checked WHERE sound AND matches_glob GROUP BY 1"""
 DROP_UNKNOWN_FIELDS = f"{_WITH_JSON} SELECT line_id, record.author, record.journal_issue FROM checked WHERE sound"
 REJECT_UNKNOWN_FIELDS = f"{_WITH_JSON} SELECT line_id, file_path, undeclared FROM checked WHERE undeclared NOTNULL"
 WRITE_JSONL_GZ = "SELECT * FROM delivery_rows"

@@ -3,22 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from colophon.jobs.load import LoadOptions, sound_records
 from colophon.operators.conform import conform, misfit_sql
 from colophon.operators.json_records import inspect_records, json_records
 from colophon.plans.dataset import Dataset
+from colophon.plans.loading import JSON_LINES
 from colophon.sources import tables
-from colophon.sources.deliveries import SourceFormat, read_records, scan_files
 from colophon.sources.folders import read_json_lines, write_dated_folders, write_json_lines
 
 
 def load_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sound record in the delivered JSON Lines files, plain or gzip, under the declared schema."""
-    return _delivered_records(spark, data_dir).where("fault IS NULL").select("record.*")
+    """Every sound record in the delivered JSON Lines files, plain or gzip; faulty ones are quarantined."""
+    return _delivered_records(spark, data_dir).select("record.*")
 
 
 def union_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many records and files each DOI has when all files are read as one table, which keeps repeats."""
-    records = _delivered_records(spark, data_dir).where("fault IS NULL")
+    records = _delivered_records(spark, data_dir)
     return records.groupBy("record.doi").agg(
         F.count("*").alias("records"), F.count_distinct("file_path").alias("files")
     )
@@ -74,6 +75,5 @@ def table_description(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _delivered_records(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
-    schema = data.schema("delivery_nested")
-    scan = scan_files(spark, f"{data.land_deliveries('jsonl')}/*", schema, SourceFormat.JSONL)
-    return read_records(scan, schema, SourceFormat.JSONL, ignore_unknown_values=True)
+    pattern, options = f"{data.land_deliveries('jsonl')}/{JSON_LINES}", LoadOptions("jsonl", ignore_unknown_values=True)
+    return sound_records(spark, pattern, data.workspace.table("quarantine"), data.schema("delivery_nested"), options)

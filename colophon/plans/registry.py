@@ -21,13 +21,20 @@ _RECORD_COLUMNS = (
 
 def normalize_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the latest snapshot as normalised JSON Lines, and show each record with its main fields."""
-    data = Dataset(spark, data_dir)
-    root = data.land_shards(data.latest_shards())
-    records = jobs.normalize_snapshot(spark, root, data.workspace.folder("normalized"))
+    records = jobs.exported_items(_export(spark, data_dir))
     parsed = records.withColumn("fields", F.from_json("record", _RECORD_COLUMNS, {"dateFormat": "yyyy-MM-dd"}))
     return parsed.select("file_path", "item_no", "fields.*", "record")
 
 
+def export_shard_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the latest snapshot as one file per shard, and list the DOIs on the lines of each ``*.jsonl.gz``."""
+    return _export(spark, data_dir).where(F.col("output_name").rlike(r"\A[^/]*\.jsonl\.gz\z")).selectExpr(
+        "output_name",
+        "bigint(size(records)) AS line_count",
+        "transform(records, record -> from_json(record, 'doi string').doi) AS dois",
+    )
+
+
 def refresh_works_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the works table with the latest snapshot, and return all its columns."""
     data = Dataset(spark, data_dir)
@@ -108,3 +115,8 @@ def works_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history of each work's title and publisher across all snapshots."""
     data = Dataset(spark, data_dir)
     return replace_table(changes.work_history(data.shards()), data.workspace.table("works_history"))
+
+
+def _export(spark: SparkSession, data_dir: str) -> DataFrame:
+    data = Dataset(spark, data_dir)
+    return jobs.normalize_snapshot(spark, data.land_shards(data.latest_shards()), data.workspace.folder("normalized"))

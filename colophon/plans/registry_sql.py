@@ -136,6 +136,12 @@ def _latest_items(columns: str) -> str:
 # The columns of an export but its ``record``, whose key order and spacing are open.
 EXPORTED_FIELDS = _latest_items("doi, title, container_title, issn, archive, abstract, issued")
 
+EXPORT_SHARD_FILES = rf"""WITH {REGISTRY}
+SELECT regexp_replace(file_path[9:], '\.gz$', '') || 'l.gz' AS output_name, count(item_no) AS line_count,
+    coalesce(list(doi ORDER BY item_no) FILTER (item_no NOTNULL), []) AS dois
+FROM files LEFT JOIN typed USING (file_path, snapshot)
+WHERE status = 'ok' AND snapshot = (SELECT max(snapshot) FROM files) GROUP BY file_path"""
+
 REFRESH_WORKS_TABLE = f"WITH {REGISTRY} SELECT {', '.join(_COLUMNS)} FROM typed WHERE is_latest AND NOT unconvertible"
 
 REFRESH_REQUESTED_SNAPSHOT = f"""WITH {REGISTRY}

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from colophon.functions.registry_fields import snapshot_of
+from colophon.jobs.registry import read_snapshot_items
 from colophon.operators.normalize import raw_item_type
 from colophon.operators.registry_dates import date_occurrences
 from colophon.operators.registry_items import shard_items
@@ -19,16 +20,15 @@ def select_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     root = data.land_shards(data.shards())
     snapshot = shards.select_snapshot(spark, root)
-    paths = shards.SnapshotFiles(spark, root, snapshot).paths()
+    paths = shards.SnapshotFiles(spark, root, snapshot).contents()
     return paths.select(snapshot_of(F.col("file_path")).alias("snapshot"), "file_path")
 
 
 def scan_json_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the gzip shards into one row per item, shown with its raw DOI."""
+    """Read the gzip shards into one row per item, shown with its raw DOI; unreadable shards are quarantined."""
     data = Dataset(spark, data_dir)
     root = data.land_shards(data.latest_shards())
-    files = shards.SnapshotFiles(spark, root, shards.select_snapshot(spark, root))
-    items = shard_items(files.shards(), raw_item_type(works_schema("doi")))
+    items = read_snapshot_items(spark, root, raw_item_type(works_schema("doi")), data.workspace.table("quarantine"))
     return items.selectExpr("file_path", "item_no", "item.DOI AS doi")
 
 

@@ -18,6 +18,11 @@ _SCALAR_TYPES = {
     "BOOLEAN": T.BooleanType(),
     "BOOL": T.BooleanType(),
     "DATE": T.DateType(),
+    "TIMESTAMP": T.TimestampType(),
+    "DATETIME": T.TimestampNTZType(),
+    "NUMERIC": T.DecimalType(38, 9),
+    "DECIMAL": T.DecimalType(38, 9),
+    "BYTES": T.BinaryType(),
 }
 
 # The columns of the works table, in table order.
@@ -90,7 +95,8 @@ def document_types_schema() -> T.StructType:
 def parse_declared(schema_json: str) -> T.StructType:
     """Read a schema file: a JSON array of ``{name, type, mode, fields, description}``.
 
-    Type and mode names may have any case. A description becomes the column's comment.
+    Type and mode names may have any case. A description becomes the column's comment, and a
+    REQUIRED field is not nullable.
     """
     return T.StructType([_declared_field(entry) for entry in json.loads(schema_json)])
 
@@ -103,10 +109,11 @@ def _declared_field(entry: dict) -> T.StructField:
         data_type = _SCALAR_TYPES[kind]
     else:
         raise ValueError(f"Field {name!r}: {entry['type']!r} is no supported scalar or record with fields")
-    if mode not in ("NULLABLE", "REPEATED"):
+    if mode not in ("NULLABLE", "REQUIRED", "REPEATED"):
         raise ValueError(f"Field {name!r}: mode {entry['mode']!r} is not supported")
     metadata = {"comment": entry["description"]} if entry.get("description") else None
-    return T.StructField(name, T.ArrayType(data_type) if mode == "REPEATED" else data_type, True, metadata)
+    data_type = T.ArrayType(data_type) if mode == "REPEATED" else data_type
+    return T.StructField(name, data_type, mode != "REQUIRED", metadata)
 
 
 def element_type(data_type: T.DataType) -> T.DataType:
@@ -151,20 +158,6 @@ def narrow(schema: T.StructType, paths: Iterable[str]) -> T.StructType:
     return T.StructType(kept)
 
 
-def widen(source: T.StructType, schema: T.StructType) -> T.StructType:
-    """``source`` with the fields of ``schema`` that it lacks, at any depth."""
-    fields = []
-    for field in source:
-        inner = element_type(field.dataType)
-        declared = element_type(schema[field.name].dataType) if field.name in schema.names else None
-        if isinstance(inner, T.StructType) and isinstance(declared, T.StructType):
-            inner = widen(inner, declared)
-        fields.append(T.StructField(field.name, with_element_type(field.dataType, inner)))
-    # Spark cannot read two fields whose names differ only in case.
-    taken = {name.lower() for name in source.names}
-    return T.StructType([*fields, *(field for field in schema if field.name.lower() not in taken)])
-
-
 def type_sql(data_type: T.DataType) -> str:
     """A type as SQL text, with field names quoted and without comments or nullability."""
     if isinstance(data_type, T.ArrayType):

@@ -1,20 +1,25 @@
 """Delivered files of any supported format, read as typed records with their faults."""
 
 from enum import StrEnum
+from functools import reduce
 
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from colophon.errors import FormatUnavailable
 from colophon.functions.expressions import literal
-from colophon.operators.conform import converted_sql, misfit_sql, undeclared_fields
+from colophon.operators.conform import check_required, converted_sql, misfit_sql, undeclared_fields
 from colophon.operators.csv_records import CsvDialect, csv_records
 from colophon.operators.json_records import json_records
-from colophon.schemas import widen
-from colophon.sources.files import count_matches
+from colophon.schemas import type_sql
+from colophon.sources.file_schemas import avro_schema, orc_schema, parquet_schema
+from colophon.sources.file_sets import DAMAGED, FileSet
+from colophon.sources.files import count_matches, escape_glob
+from colophon.sources.workspace import cached
 
 # The short name needs the spark-avro module. Spark 4 ships the class itself with Spark SQL.
 AVRO_PROVIDERS = ("avro", "org.apache.spark.sql.avro.AvroFileFormat")
@@ -30,6 +35,9 @@ class SourceFormat(StrEnum):
     AVRO = "avro"
 
 
+_SCHEMA_READERS = {SourceFormat.PARQUET: parquet_schema, SourceFormat.ORC: orc_schema, SourceFormat.AVRO: avro_schema}
+
+
 def spark_format(spark: SparkSession, source_format: SourceFormat) -> str:
     """The name of the Spark data source that scans files of this format."""
     if source_format in (SourceFormat.JSONL, SourceFormat.CSV):
@@ -45,54 +53,64 @@ def spark_format(spark: SparkSession, source_format: SourceFormat) -> str:
     raise FormatUnavailable("This Spark cannot read Avro; add the org.apache.spark:spark-avro package")
 
 
-def scan_files(spark: SparkSession, pattern: str, schema: T.StructType, source_format: SourceFormat) -> DataFrame:
-    """One scan over all matching files. Text files that end in ``.gz`` are unzipped.
-
-    Columnar files may differ in which fields they have, but not in a field's type.
-    """
+def find_files(spark: SparkSession, pattern: str) -> FileSet:
+    """The files that a pattern matches; ``FileNotFoundError`` if it matches nothing."""
     if not count_matches(spark, pattern):
         raise FileNotFoundError(f"No file matches {pattern}")
-    reader = spark.read.format(spark_format(spark, source_format)).option("mergeSchema", True)
-    scan = reader.load(pattern)
-    if source_format == SourceFormat.AVRO:
-        # Spark takes an Avro schema from one file, which would silently drop the others' further fields.
-        return reader.schema(widen(scan.schema, schema)).load(pattern)
-    return scan
+    return FileSet(spark, pattern)
 
 
 def read_records(
-    scan: DataFrame,
+    files: FileSet,
     schema: T.StructType,
     source_format: SourceFormat,
     ignore_unknown_values: bool,
     csv: CsvDialect = CsvDialect(),
 ) -> DataFrame:
-    """The ``file_path``, typed ``record`` and ``fault``, if any, of every record in a scan."""
-    if source_format == SourceFormat.JSONL:
-        lines = scan.select(_file_path(scan), F.col("value").alias("line_text"))
-        return json_records(lines, schema, ignore_unknown_values, keep=["file_path"])
-    if source_format == SourceFormat.CSV:
-        # Each block of a file is read in order by one task, so the pair orders the file's lines.
-        lines = scan.select(
-            _file_path(scan),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("line_no"),
-            F.col("value").alias("line_text"),
-        )
-        return csv_records(lines, schema, csv, ignore_unknown_values)
-    return _columnar_records(scan, schema, ignore_unknown_values)
-
-
-def _columnar_records(scan: DataFrame, schema: T.StructType, ignore_unknown_values: bool) -> DataFrame:
+    """The ``file_path``, typed ``record`` and ``fault``, if any, of every record in the files.
+
+    Text files that end in ``.gz`` are unzipped, and each columnar file is judged by its own schema.
+    A file that does not unzip, or whose schema cannot be read, gives one faulty record and no other.
+    """
+    if source_format in _SCHEMA_READERS:
+        scans, damaged = _scans_by_schema(files, source_format)
+        parts = [_columnar_records(files, scan, schema, ignore_unknown_values) for scan in scans]
+    else:
+        lines, damaged = files.text_lines()
+        if source_format == SourceFormat.CSV:
+            parts = [csv_records(lines, schema, csv, ignore_unknown_values)]
+        else:
+            parts = [json_records(lines.drop("line_no"), schema, ignore_unknown_values, keep=["file_path"])]
+    if damaged or not parts:
+        paths = files.spark.createDataFrame(pa.table({"file_path": pa.array(damaged, pa.string())}))
+        no_record = f"cast(NULL AS {type_sql(schema)}) AS record"
+        parts.append(paths.selectExpr("file_path", no_record, f"{literal(DAMAGED)} AS fault"))
+    return reduce(DataFrame.union, parts)
+
+
+def _scans_by_schema(files: FileSet, source_format: SourceFormat) -> tuple[list[DataFrame], list[str]]:
+    """A scan for each distinct schema among the files, and the ``file_path`` of those that have none."""
+    reader = files.spark.read.format(spark_format(files.spark, source_format))
+    with cached(files.examine(_SCHEMA_READERS[source_format]).withColumn("finding", F.md5("finding"))) as examined:
+        schemas = examined.agg(F.collect_set(F.coalesce("finding", F.lit("")))).first()[0]
+        if len(schemas) == 1 and schemas != [""]:
+            return [files.scan(reader)], []
+
+        # Spark keeps the paths of every scan on its own side, so this fetches nothing that it would not hold anyway.
+        def column(name: str, finding: str | None) -> list[str]:
+            return examined.where(F.col("finding").eqNullSafe(finding)).select(name).toArrow()[name].to_pylist()
+
+        groups = [column("path", finding) for finding in sorted(schemas) if finding]
+        return [reader.load(list(map(escape_glob, paths))) for paths in groups], column("file_path", None)
+
+
+def _columnar_records(files: FileSet, scan: DataFrame, schema: T.StructType, ignore_unknown_values: bool) -> DataFrame:
     undeclared = [] if ignore_unknown_values else undeclared_fields(scan.schema, schema)
     if undeclared:
         fault = literal(f"undeclared field {undeclared[0]}")
     else:
         fault = f"concat('unconvertible value at ', {misfit_sql(scan.schema, schema, 'raw.')})"
-    return scan.select(_file_path(scan), F.struct("*").alias("raw")).selectExpr(
+    records = scan.select(files.file_path(scan), F.struct("*").alias("raw")).selectExpr(
         "file_path", f"{converted_sql('raw', scan.schema, schema)} AS record", f"{fault} AS fault"
     )
-
-
-def _file_path(scan: DataFrame) -> Column:
-    return scan.metadataColumn("_metadata")["file_path"].alias("file_path")
+    return check_required(records, schema)

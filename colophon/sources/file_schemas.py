@@ -1,0 +1,46 @@
+"""The schema of one columnar file as text, read from its header or footer alone."""
+
+import pyarrow as pa
+from pyarrow import orc, parquet
+
+_AVRO_MAGIC = b"Obj\x01"
+_SPARK_SCHEMA = b"org.apache.spark.sql.parquet.row.metadata"
+
+
+def parquet_schema(file: pa.NativeFile) -> str:
+    schema = parquet.read_schema(file)
+    return f"{schema.remove_metadata().serialize().to_pybytes()} {(schema.metadata or {}).get(_SPARK_SCHEMA)}"
+
+
+def orc_schema(file: pa.NativeFile) -> str:
+    return str(orc.ORCFile(file).schema.remove_metadata().serialize().to_pybytes())
+
+
+def avro_schema(file: pa.NativeFile) -> str:
+    if file.read(len(_AVRO_MAGIC)) != _AVRO_MAGIC:
+        raise ValueError("The file is not an Avro container")
+    while entries := _avro_long(file):
+        if entries < 0:
+            # A negative count is followed by the size of its block.
+            _avro_long(file)
+        for _ in range(abs(entries)):
+            key, value = _avro_bytes(file), _avro_bytes(file)
+            if key == b"avro.schema":
+                return value.decode()
+    raise ValueError("The Avro header has no schema")
+
+
+def _avro_long(file: pa.NativeFile) -> int:
+    value = 0
+    for shift in range(0, 70, 7):
+        (byte,) = file.read(1)
+        value |= (byte & 0x7F) << shift
+        if byte < 0x80:
+            return value >> 1 ^ -(value & 1)
+    raise ValueError("An Avro number does not end")
+
+
+def _avro_bytes(file: pa.NativeFile) -> bytes:
+    if not 0 <= (size := _avro_long(file)) <= file.size() - file.tell():
+        raise ValueError("The Avro header is cut off")
+    return file.read(size)

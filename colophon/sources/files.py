@@ -2,18 +2,26 @@
 
 import re
 from contextlib import AbstractContextManager
-from urllib.parse import unquote, urlsplit
+from urllib.parse import urlsplit
 
-import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from colophon.session import temporary_defaults
 
+# What writers and the jobs keep beside their data.
+_BOOKKEEPING = re.compile(
+    r"_(SUCCESS|temporary|(common_|spark_)?metadata|(started|committed)_[0-9]+|quarantine|finished)"
+)
+
+
+def _path(spark: SparkSession, path: str):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+
 
 def _resolve(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = _path(spark, path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -47,9 +55,20 @@ def remove_folder(spark: SparkSession, path: str) -> None:
     file_system.delete(hadoop_path, True)
 
 
+def move_if_present(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder, if there is one, to a path that is free."""
+    file_system, source_path = _resolve(spark, source)
+    if not file_system.exists(source_path):
+        return
+    target_path = _path(spark, target)
+    file_system.mkdirs(target_path.getParent())
+    if file_system.exists(target_path) or not file_system.rename(source_path, target_path):
+        raise OSError(f"{source} could not be renamed to {target}")
+
+
 def escape_glob(path: str) -> str:
     """A pattern that matches exactly this path."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+    return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path)
 
 
 def count_matches(spark: SparkSession, pattern: str) -> int:
@@ -64,6 +83,35 @@ def matches(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(hadoop_path) or ())
 
 
+def subfolders(spark: SparkSession, root: str) -> list[str]:
+    """The names of all folders directly below ``root``, in order."""
+    file_system, hadoop_path = _resolve(spark, root)
+    if not file_system.exists(hadoop_path):
+        raise FileNotFoundError(f"The folder {root} does not exist")
+    return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path) if status.isDirectory())
+
+
+def underscored(spark: SparkSession, pattern: str) -> tuple[list[str], list[str]]:
+    """The data that Spark would skip for its name: URIs of files, and paths of folders below the matches."""
+    file_system, _ = _resolve(spark, pattern)
+    is_underscored = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")("_*")
+    uris, folders, depth = [], [], 0
+    while count_matches(spark, level := pattern + "/[^.]*" * depth):
+        for status in file_system.globStatus(_path(spark, level), is_underscored) or ():
+            path = status.getPath().toString()
+            names = path.split("/")[-depth - 1 :]
+            # A folder that the pattern itself matches is read whatever its name.
+            is_folder, below = status.isDirectory(), names[1:] or names
+            if "=" in names[-1] or (is_folder and not depth) or any(map(_BOOKKEEPING.fullmatch, below)):
+                continue
+            if is_folder:
+                folders.append(path)
+            else:
+                uris.append(status.getPath().toUri().toString())
+        depth += 1
+    return uris, folders
+
+
 def check_scheme(spark: SparkSession, uri: str) -> None:
     """Raise ``ValueError`` unless the URI names a file system that Spark can list."""
     scheme = urlsplit(uri).scheme
@@ -76,12 +124,11 @@ def check_scheme(spark: SparkSession, uri: str) -> None:
         raise refusal from error
 
 
-def relative_path(spark: SparkSession, root: str, uri: Column) -> Column:
+def relative_path(spark: SparkSession, root: str, uri: Column, decode: bool = True) -> Column:
     """The path below ``root`` of a file, given by its URI."""
-    root_path = unquote(urlsplit(qualified_uri(spark, root)).path).rstrip("/")
-    encoded_path = F.regexp_replace(uri, r"\A[^:/]+:(?://[^/]*)?", "")
-    path = F.url_decode(F.replace(encoded_path, F.lit("+"), F.lit("%2B")))
-    return F.substr(path, F.lit(len(root_path) + 2))
+    depth = urlsplit(qualified_uri(spark, root)).path.rstrip("/").count("/")
+    path = F.regexp_replace(uri, rf"\A[^:/]+:(?://[^/]*)?(?:/[^/]+){{{depth}}}/", "")
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))) if decode else path
 
 
 def file_count(scan: DataFrame) -> int:
@@ -89,17 +136,12 @@ def file_count(scan: DataFrame) -> int:
     return len(scan._jdf.inputFiles())
 
 
-def scan_bytes(scan: DataFrame) -> int:
-    """The total size of the files that Spark listed for a scan."""
-    return int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
-
-
 def listed_files(scan: DataFrame) -> DataFrame:
-    """The ``uri`` of every file that Spark listed for a scan, also of those that yield no row."""
-    # ``DataFrame.inputFiles`` would fetch the names into Python with one call each.
-    spark = scan.sparkSession
-    uris = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).mkString("\n")
-    return spark.createDataFrame(pa.table({"uri": pa.array(uris.split("\n") if uris else [], pa.string())}))
+    """Spark's own listing for a scan, as a column ``uri``. Unlike the scan, it has the empty files too."""
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    uris = jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toSeq()
+    listing = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listing.toDF(), spark).select(F.regexp_replace("value", ":///", ":/").alias("uri"))
 
 
 def many_files(spark: SparkSession) -> AbstractContextManager[None]:

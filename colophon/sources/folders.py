@@ -1,109 +1,106 @@
-"""Folders of gzip JSON Lines, flat or split into ``updated_date=YYYY-MM-DD`` subfolders.
-
-The writers replace earlier output, and refuse a folder that holds anything else.
-"""
+"""Folders of gzip JSON Lines, flat or split into subfolders of any name."""
 
+import re
 from collections.abc import Collection
 from datetime import date
+from hashlib import sha256
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from colophon.errors import UnsafeOutputFolder
-from colophon.sources.files import count_matches, escape_glob, is_file, many_files, matches, qualified_uri
+from colophon.sources import files
+from colophon.sources.file_sets import DAMAGED, FileSet
+from colophon.sources.publishing import staged_output
 
-DATED_FOLDER = "updated_date=[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
-DUMP_SCAN_COLUMNS = "value string, updated_date date"
-# All that the jobs and Spark itself ever put into an output folder.
-_WRITTEN_NAMES = (
-    "part-*.json.gz",
-    "part-*.txt.gz",
-    DATED_FOLDER,
-    "_quarantine",
-    "_finished",
-    "_SUCCESS",
-    "_temporary",
-    ".spark-staging-*",
-    ".*.crc",
-)
+# A date in a folder's name, as in "updated_date=2024-07-30" or "batch 20240730".
+_DATE_IN_NAME = r"(?<![0-9])[1-9][0-9]{3}(-?)[0-9]{2}\1[0-9]{2}(?![0-9])"
 
 
-def dated_folders(spark: SparkSession, root: str) -> list[date]:
-    """The dates of the subfolders of ``root``, oldest first."""
-    return [date.fromisoformat(path[-10:]) for path in matches(spark, f"{escape_glob(root)}/{DATED_FOLDER}")]
+def date_of(folder: str) -> date | None:
+    """The date in a folder's name, if there is one."""
+    found = re.search(_DATE_IN_NAME, folder)
+    try:
+        return date.fromisoformat(found[0]) if found else None
+    except ValueError:
+        return None
 
 
-def read_index_dump(spark: SparkSession, root: str, folders: Collection[date] | None = None) -> DataFrame:
-    """The ``index_lines`` of the dated folders. With ``folders``, only those are listed.
+def read_index_dump(spark: SparkSession, root: str, folders: Collection[str] | None = None) -> DataFrame:
+    """The ``index_lines`` of every subfolder, or of the named ones. Files in the root itself are leftovers.
 
-    Files in the root itself are leftovers and are skipped.
+    A file that does not unzip gives one line that says so. It is no JSON, so the jobs quarantine it.
     """
-    if not count_matches(spark, escape_glob(root)):
-        raise FileNotFoundError(f"The dump folder {root} does not exist")
-    days = dated_folders(spark, root) if folders is None else folders
-    if not days:
-        return index_lines(spark.read.text([]).selectExpr("*", "_metadata", "date(NULL) AS updated_date"))
-    reader = spark.read.schema(DUMP_SCAN_COLUMNS).option("basePath", root)
-    return index_lines(reader.text([f"{escape_glob(root)}/updated_date={day}" for day in days]))
+    lines, damaged = _files_below(spark, root, folders).text_lines()
+    if damaged:
+        reports = spark.createDataFrame(pa.table({"file_path": damaged})).withColumn("line_text", F.lit(DAMAGED))
+        lines = lines.unionByName(reports, allowMissingColumns=True)
+    return index_lines(lines, root)
 
 
-def index_lines(scan: DataFrame) -> DataFrame:
-    """The ``line_id``, ``updated_date``, ``file_name`` and ``line_text`` of each line of a dump's scan.
+def index_lines(lines: DataFrame, root: str) -> DataFrame:
+    """The ``line_id``, ``folder``, ``updated_date``, ``file_name`` and ``line_text`` of a dump's ``numbered_lines``.
 
-    Files do not record an order of arrival, so the id is a hash of the line. Between two versions of
-    a work in the same folder it decides arbitrarily, but always in the same way.
+    The date is that in the folder's name. The id orders lines by file name and then by position.
     """
-    return scan.selectExpr("xxhash64(value) AS line_id", "updated_date", "_metadata.file_name", "value AS line_text")
+    path = files.relative_path(lines.sparkSession, root, F.col("file_path"))
+    line_id = F.struct(path.alias("file"), "block", "line_no").alias("line_id")
+    file_name = F.substr(path, F.instr(path, "/") + 1).alias("file_name")
+    return lines.select(line_id, *_folder_and_date(path), file_name, "line_text")
 
 
 def read_json_lines(spark: SparkSession, folder: str, columns: str) -> DataFrame:
-    """Read what one of this module's writers wrote, under a DDL column list."""
-    with many_files(spark):
-        return spark.read.schema(columns).option("mode", "FAILFAST").json(escape_glob(folder))
-
-
-def write_text_lines(lines: DataFrame, folder: str) -> None:
-    """Replace a folder with gzip files of the frame's only column. No rows give one empty file."""
-    _replacing(lines, folder).text(folder)
+    """Read what ``write_json_lines`` or ``write_dated_folders`` wrote, under a DDL column list."""
+    with files.many_files(spark):
+        return spark.read.schema(columns).option("mode", "FAILFAST").json(files.escape_glob(folder))
 
 
-def write_json_lines(rows: DataFrame, folder: str) -> None:
-    """Replace a folder with gzip UTF-8 JSON Lines. Nulls are kept and non-ASCII text is not escaped."""
-    _replacing(rows, folder).json(folder)
-
+def read_named_folders(spark: SparkSession, root: str, folders: Collection[str], columns: str) -> DataFrame:
+    """Read what ``write_named_folders`` wrote, each row with its ``folder`` and ``updated_date``."""
+    with files.many_files(spark):
+        found = _files_below(spark, root, folders)
+        scan = found.scan(spark.read.format("json").schema(columns).option("mode", "FAILFAST"))
+    return scan.select(*_folder_and_date(files.relative_path(spark, root, found.file_path(scan))), "*")
 
-def write_dated_folders(rows: DataFrame, root: str) -> None:
-    """Replace all of ``root`` with one subfolder of JSON Lines per ``updated_date``."""
-    _replacing(rows, root).option("partitionOverwriteMode", "static").partitionBy("updated_date").json(root)
 
+def gzip_json(rows: DataFrame) -> DataFrameWriter:
+    """A writer of gzip UTF-8 JSON Lines to a new folder. Nulls are kept and non-ASCII text is not escaped."""
+    return rows.write.format("json").options(compression="gzip", ignoreNullFields=False)
 
-def replace_dated_folders(rows: DataFrame, root: str, folders: Collection[date]) -> None:
-    """Replace the given subfolders with the rows, which must belong to them. Others stay untouched."""
-    stored = set(dated_folders(rows.sparkSession, root)) & set(folders)
-    written = Observation()
-    observed = rows.observe(written, F.expr("collect_set(string(updated_date)) AS days"))
-    _replacing(observed, root).option("partitionOverwriteMode", "dynamic").partitionBy("updated_date").json(root)
-    # Spark replaces only the folders that receive a row.
-    for day in stored - set(map(date.fromisoformat, written.get["days"])):
-        write_json_lines(rows.drop("updated_date").limit(0), f"{root}/updated_date={day}")
 
-
-def check_output_folder(spark: SparkSession, output: str, source: str) -> None:
-    """Before any work is done, refuse an output folder that overlaps the input or cannot be replaced."""
-    inner, outer = sorted((qualified_uri(spark, path).rstrip("/") + "/" for path in (output, source)), reverse=True)
-    if inner.startswith(outer):
-        raise UnsafeOutputFolder(f"The output folder {output} overlaps the input folder {source}")
-    _check_holds_only_output(spark, output)
-
-
-def _replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
-    _check_holds_only_output(rows.sparkSession, folder)
-    return rows.write.mode("overwrite").options(compression="gzip", ignoreNullFields=False)
+def write_json_lines(rows: DataFrame, folder: str) -> None:
+    """Replace a folder with gzip JSON Lines. No rows give one empty file."""
+    with staged_output(rows.sparkSession, folder) as staging:
+        gzip_json(rows).mode("append").save(staging)
 
 
-def _check_holds_only_output(spark: SparkSession, folder: str) -> None:
-    written = "{" + ",".join(_WRITTEN_NAMES) + "}"
-    levels = (escape_glob(folder), f"{escape_glob(folder)}/{DATED_FOLDER}")
-    has_others = any(count_matches(spark, f"{at}/*") > count_matches(spark, f"{at}/{written}") for at in levels)
-    if has_others or is_file(spark, folder):
-        raise UnsafeOutputFolder(f"{folder} is not a folder that holds only earlier output")
+def write_dated_folders(rows: DataFrame, root: str) -> None:
+    """Replace all of ``root`` with one subfolder ``updated_date=YYYY-MM-DD`` of JSON Lines per date."""
+    with staged_output(rows.sparkSession, root) as staging:
+        gzip_json(rows).mode("append").partitionBy("updated_date").save(staging)
+
+
+def write_named_folders(rows: DataFrame, root: str, folders: Collection[str], keep_empty: bool = True) -> None:
+    """Write the rows of each ``folder``, which is one of ``folders``, to a new subfolder of exactly that name."""
+    spark, parts = rows.sparkSession, f"{root}/.parts"
+    # Spark escapes the names of its partitions, so they are written under a digest and then renamed.
+    gzip_json(rows.withColumn("folder", F.sha2("folder", 256))).partitionBy("folder").save(parts)
+    written = set(files.subfolders(spark, parts))
+    for folder in folders:
+        if (partition := f"folder={sha256(folder.encode()).hexdigest()}") in written:
+            files.move_if_present(spark, f"{parts}/{partition}", f"{root}/{folder}")
+        elif keep_empty:
+            files.make_folder(spark, f"{root}/{folder}")
+    files.remove_folder(spark, parts)
+
+
+def _files_below(spark: SparkSession, root: str, folders: Collection[str] | None) -> FileSet:
+    names = ",".join(map(files.escape_glob, files.subfolders(spark, root) if folders is None else folders))
+    return FileSet(spark, f"{files.escape_glob(root)}/{{{names}}}" if names else None)
+
+
+def _folder_and_date(path: Column) -> tuple[Column, Column]:
+    folder = F.substring_index(path, "/", 1)
+    digits = F.replace(F.regexp_extract(folder, _DATE_IN_NAME, 0), F.lit("-"))
+    iso_date = F.regexp_replace(digits, "(....)(..)(..)", "$1-$2-$3")
+    return folder.alias("folder"), iso_date.try_cast("date").alias("updated_date")

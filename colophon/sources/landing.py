@@ -10,11 +10,12 @@ import posixpath
 import re
 import shutil
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager, nullcontext
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -32,15 +33,15 @@ def land_shards(shards: DataFrame, root: str) -> None:
     _run(_written(shards.select("file_path", F.col("file_text").cast("binary")), root))
 
 
-def land_index_dump(lines: DataFrame, root: str) -> None:
-    """Write index lines as gzip files into ``updated_date=`` folders, and undated ones into the root.
+def land_index_dump(lines: DataFrame, root: str, folder: Column | None = None) -> None:
+    """Write index lines as gzip files into their ``folder``, by default ``updated_date=``; null is the root.
 
     Each task writes its own part of an archived file, so there is no shuffle and no oversized file.
     """
     name = F.regexp_replace("file_name", r"\.gz\z|/", "")
     file_path = F.concat_ws(
         "/",
-        F.concat(F.lit("updated_date="), F.col("updated_date").cast("string")),
+        F.concat(F.lit("updated_date="), F.col("updated_date").cast("string")) if folder is None else folder,
         F.format_string("%05d-%s.gz", F.spark_partition_id(), name),
     )
     _run(_written(lines.select(file_path.alias("file_path"), _line_bytes()).sortWithinPartitions("file_path"), root))
@@ -63,6 +64,22 @@ def land_deliveries(lines: DataFrame, root: str) -> None:
     _run(_written(by_file.sortWithinPartitions("file_path", "path"), root, copy_pieces))
 
 
+def copy_files(files: DataFrame, root: str) -> None:
+    """Copy the file at each ``uri`` to its ``path`` below ``root``."""
+    _run(_written(files.select("path", "uri").repartition("path"), root, _copy_file))
+
+
+def open_file(uri: str) -> pa.NativeFile:
+    """Open a file for reading, in a task."""
+    file_system, path = _open_folder(uri)
+    return file_system.open_input_file(path)
+
+
+def file_writer(root_uri: str) -> Callable[[str, Iterable[bytes]], None]:
+    """A function with which a task writes whole files below a folder, zipped if their names say so."""
+    return partial(_write_file, *_open_folder(root_uri), _write_texts)
+
+
 def _line_bytes() -> Column:
     return F.concat("line_text", F.lit("\n")).cast("binary")
 
@@ -72,6 +89,11 @@ def _write_texts(path: str, texts: Iterator[bytes], file: pa.NativeFile) -> None
         stream.writelines(texts)
 
 
+def _copy_file(_: str, uris: Iterator[str], file: pa.NativeFile) -> None:
+    with open_file(next(uris)) as source:
+        shutil.copyfileobj(source, file)
+
+
 def _copy_pieces(staging_uri: str, _: str, pieces: Iterator[str], file: pa.NativeFile) -> None:
     # Gzip files that are joined end to end are one valid gzip file.
     file_system, staging = _open_folder(staging_uri)
@@ -96,14 +118,18 @@ def _write_files(root_uri: str, fill: Callable, batches: _Batches) -> _Batches:
     rows = (row for batch in batches for row in zip(batch["path"].to_pylist(), batch["content"].to_pylist()))
     paths = []
     for path, file_rows in groupby(rows, key=itemgetter(0)):
-        if {"", ".", ".."} & set(path.split("/")):
-            raise ValueError(f"{path!r} is not a plain relative path")
-        with _whole_file(file_system, posixpath.join(root, path)) as file:
-            fill(path, map(itemgetter(1), file_rows), file)
+        _write_file(file_system, root, fill, path, map(itemgetter(1), file_rows))
         paths.append(path)
     yield pa.record_batch({"path": pa.array(paths, pa.string())})
 
 
+def _write_file(file_system: FileSystem, root: str, fill: Callable, path: str, contents: Iterable) -> None:
+    if {"", ".", ".."} & set(path.split("/")):
+        raise ValueError(f"{path!r} is not a plain relative path")
+    with _whole_file(file_system, posixpath.join(root, path)) as file:
+        fill(path, contents, file)
+
+
 @contextmanager
 def _whole_file(file_system: FileSystem, path: str) -> Iterator[pa.NativeFile]:
     # Readers skip hidden files, so a task that dies here leaves no half-written input behind.
@@ -116,4 +142,4 @@ def _whole_file(file_system: FileSystem, path: str) -> Iterator[pa.NativeFile]:
 
 
 def _open_folder(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(re.sub(r"\As3a:", "s3:", uri))
+    return FileSystem.from_uri(quote(re.sub(r"\As3a:", "s3:", uri), safe="%/:@"))

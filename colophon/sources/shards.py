@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from colophon.errors import SnapshotNotFound
-from colophon.sources.files import count_matches, escape_glob, file_count, listed_files, matches, relative_path
+from colophon.sources.file_sets import FileSet, unzipped
+from colophon.sources.files import count_matches, escape_glob, matches, relative_path, underscored
 
 ALL_SNAPSHOTS = "[0-9][0-9][0-9][0-9]/{0[1-9],1[0-2]}"
 
@@ -20,7 +21,7 @@ def select_snapshot(spark: SparkSession, root: str, year: int | None = None, mon
         raise SnapshotNotFound(f"The snapshot folder {root} does not exist")
     wanted = ALL_SNAPSHOTS if year is None else f"{year:04d}/{month:02d}"
     for folder in reversed(matches(spark, f"{escape_glob(root)}/{wanted}")):
-        if count_matches(spark, f"{escape_glob(folder)}/[^._]*"):
+        if count_matches(spark, f"{escape_glob(folder)}/[^._]*") or any(underscored(spark, escape_glob(folder))):
             return folder[-len("YYYY/MM") :]
     if year is not None:
         raise SnapshotNotFound(f"Snapshot {wanted} has not landed in {root}")
@@ -31,20 +32,21 @@ class SnapshotFiles:
     """The files of one snapshot, of none, or of ``ALL_SNAPSHOTS``. No other folder is listed or read."""
 
     def __init__(self, spark: SparkSession, root: str, snapshot: str | None):
-        self._spark, self._root = spark, root
-        reader = spark.read.options(wholetext=True, recursiveFileLookup=True, ignoreCorruptFiles=True)
-        self._scan = reader.format("text").load([f"{escape_glob(root)}/{snapshot}"] if snapshot else [])
+        self._files = FileSet(spark, snapshot and f"{escape_glob(root)}/{snapshot}")
+        self._file_path = relative_path(spark, root, F.col("file_path"))
+
+    def contents(self) -> DataFrame:
+        """The ``file_path`` below the root and the raw ``content`` of each file that has bytes."""
+        return self._files.contents().withColumn("file_path", self._file_path)
 
     def shards(self) -> DataFrame:
-        """The ``file_path`` below the root and ``file_text`` of each file that has bytes and unzips."""
-        file_path = relative_path(self._spark, self._root, F.col("_metadata.file_path"))
-        return self._scan.select(file_path.alias("file_path"), F.col("value").alias("file_text"))
+        """The ``file_path`` and ``file_text`` of each file that has bytes; the text is null if it does not unzip."""
+        return self.contents().select("file_path", unzipped(F.col("file_path"), F.col("content")).alias("file_text"))
 
     def count(self) -> int:
         """The number of files."""
-        return file_count(self._scan)
+        return self._files.count()
 
-    def paths(self) -> DataFrame:
-        """The ``file_path`` of every file, also of those that ``shards`` cannot read."""
-        file_path = relative_path(self._spark, self._root, F.col("uri"))
-        return listed_files(self._scan).select(file_path.alias("file_path"))
+    def empty_files(self) -> DataFrame:
+        """The ``file_path`` of each file without bytes."""
+        return self._files.empty_files().withColumn("file_path", self._file_path)

@@ -1,22 +1,29 @@
-"""Landing folders as streams, in the shape that the streaming jobs take."""
+"""Landing folders as streams, in the shape that the streaming jobs take.
+
+A file whose name starts with a dot or an underscore counts as still being written, and is read once it is renamed.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from colophon.sources.file_sets import numbered_lines, unzipped
 from colophon.sources.files import escape_glob, relative_path
-from colophon.sources.folders import DATED_FOLDER, DUMP_SCAN_COLUMNS, index_lines
+from colophon.sources.folders import index_lines
 
 DEFAULT_FILES_PER_BATCH = 1_000
+_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 
 def shard_stream(spark: SparkSession, root: str, files_per_batch: int = DEFAULT_FILES_PER_BATCH) -> DataFrame:
-    """The ``file_path`` below ``root`` and the ``file_text`` of each registry shard that lands."""
-    reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+    """The ``file_path`` below ``root`` and the ``file_text`` of each shard that lands; null if it does not unzip."""
+    reader = spark.readStream.format("binaryFile").options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
     file_path = relative_path(spark, root, F.col("_metadata.file_path"))
-    return reader.text(root, wholetext=True).select(file_path.alias("file_path"), F.col("value").alias("file_text"))
+    scan = reader.schema(_BINARY_FILE).load(escape_glob(root))
+    return scan.select(file_path.alias("file_path"), unzipped(F.col("path"), F.col("content")).alias("file_text"))
 
 
 def index_stream(spark: SparkSession, root: str, files_per_batch: int = DEFAULT_FILES_PER_BATCH) -> DataFrame:
-    """The lines of each file that lands in a dated folder of the index dump."""
-    reader = spark.readStream.schema(DUMP_SCAN_COLUMNS).options(basePath=root, maxFilesPerTrigger=files_per_batch)
-    return index_lines(reader.text(f"{escape_glob(root)}/{DATED_FOLDER}"))
+    """The lines of each file that lands in a subfolder of the index dump."""
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+    scan = reader.text(f"{escape_glob(root)}/*/*")
+    return index_lines(numbered_lines(scan, F.col("_metadata.file_path")), root)

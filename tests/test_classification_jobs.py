@@ -1,3 +1,4 @@
+import gzip
 import json
 import math
 from datetime import date
@@ -10,10 +11,13 @@ from colophon.jobs.classification import ClassifyOptions
 from colophon.models.linear import BASELINE_MODEL, LinearModel
 from colophon.operators.classify import model_inputs
 from colophon.operators.features import FEATURES
+from colophon.operators.index_works import current_works
+from colophon.sources.folders import read_index_dump
 from colophon.sources.tables import quarantine_table, table_description
 from tests.builders import INDEX_LINES, file_stamps, frame, gzip_lines, values_of, work_line, write_files
 
 DAYS = [date(2024, 7, day) for day in (1, 2, 3)]
+FOLDERS = [f"updated_date={day}" for day in DAYS]
 EVEN_ODDS = LinearModel(0.0, (0.0,) * 10)
 
 
@@ -58,16 +62,56 @@ def test_labels_mirror_the_dated_folders(spark, dump, output):
     write_files(output, {"updated_date=2020-01-01/part-00000.json.gz": ["{}"]})
     jobs.classify_snapshot(spark, dump, str(output), BASELINE_MODEL)
 
-    assert sorted(path.name[-10:] for path in output.glob("updated_date=*")) == [str(day) for day in DAYS[:2]]
+    assert sorted(path.name[-10:] for path in output.glob("updated_date=*")) == [str(day) for day in DAYS]
     (line,) = gzip_lines(output / f"updated_date={DAYS[0]}")
     assert line.startswith('{"work_id":"Wä","doi":null,"is_research":false,"proba":')
     assert json.loads(line)["proba"] == pytest.approx(1 / (1 + math.exp(2.005 - 0.02)))
-    labels = values_of(jobs.read_classifications(spark, str(output)))
+    labels = values_of(jobs.read_classifications(spark, str(output)).drop("folder"))
     assert labels[1:] == [(DAYS[1], "W2", "10.1/b", False, 0, None)] * 2
     quarantined = gzip_lines(output / f"_quarantine/updated_date={DAYS[0]}")
     assert list(map(json.loads, quarantined)) == [{"file_name": "a.jsonl.gz", "line_text": work_line("cut")[:-9]}]
 
 
+def test_every_subfolder_and_file_is_read_whatever_its_name(spark, tmp_path, output, table):
+    names = ["2024-01-01", "batch 20240102", "_20240103", ".x", "a,b [1] 100%"]
+    files = {f"{name}/{file}": [work_line(name)] for name in names for file in ("a.gz", "_b.gz", "more/_c/d.jsonl")}
+    dump = write_files(tmp_path / "dump", files | {"nothing eligible/a.gz": ["{}"], "nothing eligible/_SUCCESS": "{"})
+    jobs.classify_snapshot(spark, dump, str(output), BASELINE_MODEL, ClassifyOptions(strict=True))
+
+    assert {path.name for path in output.iterdir()} == {*names, "nothing eligible", "_quarantine"}
+    labels = jobs.read_classifications(spark, str(output))
+    assert values_of(labels, "folder", "work_id") == sorted([(name, name) for name in names] * 3)
+    assert {day and day.day for (day,) in values_of(labels, "updated_date")} == {1, 2, 3, None}
+    assert jobs.refresh_document_types_table(spark, dump, BASELINE_MODEL, table).count() == len(files)
+
+
+def test_a_damaged_file_is_quarantined_and_a_failed_rerun_keeps_the_output(spark, tmp_path, dump, output):
+    class Broken:
+        def predict_proba(self, features):
+            raise RuntimeError("made-up model failure")
+
+    # A made-up download that broke off after many whole lines.
+    lines = "".join(f"{work_line(f'W{number}')}\n" for number in range(10, 5_000))
+    (tmp_path / "dump" / FOLDERS[2] / "cut off.gz").write_bytes(gzip.compress(lines.encode())[:-500])
+    jobs.classify_snapshot(spark, dump, str(output), BASELINE_MODEL)
+    assert jobs.read_classifications(spark, str(output)).count() == 3
+    (report,) = map(json.loads, gzip_lines(output / "_quarantine" / FOLDERS[2]))
+    assert report == {"file_name": "cut off.gz", "line_text": "empty or damaged file"}
+
+    before = file_stamps(tmp_path)
+    with pytest.raises(Exception, match="made-up model failure"):
+        jobs.classify_snapshot(spark, dump, str(output), Broken())
+    assert file_stamps(tmp_path) == before
+
+
+def test_the_later_line_of_a_file_is_the_current_version(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", 9_000)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    lines = [work_line(f"W{number}", title=str(version)) for version in range(5) for number in range(30)]
+    dump = write_files(tmp_path, {f"{FOLDERS[0]}/a.jsonl": lines})
+    assert values_of(current_works(read_index_dump(spark, dump), ["title"]), "title") == [("4",)] * 30
+
+
 def test_strict_mode_fails_before_writing(spark, dump, output):
     with pytest.raises(RejectedInput, match=r"a\.jsonl\.gz"):
         jobs.classify_snapshot(spark, dump, str(output), BASELINE_MODEL, ClassifyOptions(strict=True))
@@ -85,7 +129,7 @@ def test_stopped_run_is_resumed_without_touching_finished_folders(spark, dump, o
     record = jobs._record_finished
 
     def stop_at_second_folder(inputs, folder, days, run):
-        if days == [DAYS[1]]:
+        if days == [FOLDERS[1]]:
             raise InterruptedError
         record(inputs, folder, days, run)
 
@@ -94,10 +138,11 @@ def test_stopped_run_is_resumed_without_touching_finished_folders(spark, dump, o
         jobs.resume_classification(spark, dump, str(output), BASELINE_MODEL, folders_per_step=1)
     finished = file_stamps(output / f"updated_date={DAYS[0]}")
 
-    assert jobs.resume_classification(spark, dump, str(output), BASELINE_MODEL) == DAYS[1:]
+    assert jobs.resume_classification(spark, dump, str(output), BASELINE_MODEL) == FOLDERS[1:]
     assert file_stamps(output / f"updated_date={DAYS[0]}") == finished
     assert values_of(jobs.read_classifications(spark, str(output)), "work_id") == [("W2",), ("W2",), ("Wä",)]
-    assert values_of(jobs.finished_folders(spark, str(output))) == [(DAYS[0], 1, 4), (DAYS[1], 2, 2), (DAYS[2], 2, 1)]
+    ledger = jobs.finished_folders(spark, str(output)).drop("folder")
+    assert values_of(ledger) == [(DAYS[0], 1, 4), (DAYS[1], 2, 2), (DAYS[2], 2, 1)]
 
     everything = file_stamps(output)
     assert jobs.resume_classification(spark, dump, str(output), BASELINE_MODEL) == []
@@ -150,8 +195,17 @@ def test_merge_inserts_replaces_and_deletes_once(spark, table):
         ]
 
 
+def test_merging_an_old_folder_again_does_not_bring_a_deleted_work_back(spark, table):
+    january, february = (1, date(2024, 1, 1), "a", work_line()), (2, date(2024, 2, 1), "a", work_line(type="letter"))
+    merges = (frame(spark, INDEX_LINES, [line]) for line in (january, february, january))
+    assert [jobs.merge_classifications(lines, EVEN_ODDS, table).count() for lines in merges] == [1, 0, 0]
+
+
 def test_validation_quarantines_malformed_lines_of_dated_folders(spark, table):
+    # Two made-up values on one line.
+    glued = work_line() + ',{"__end_of_text__":true}'
     lines = frame(spark, INDEX_LINES, [(1, None, "root", "{"), (2, DAYS[0], "a", "{"), (3, DAYS[0], "a", " ")])
+    lines = lines.union(frame(spark, INDEX_LINES, [(4, DAYS[0], "a", glued)]))
     outcomes = values_of(jobs.validate_index_dump(lines, table), "outcome", "line_count")
-    assert outcomes == [("blank", 1), ("malformed", 1), ("root_file", 1)]
-    assert values_of(spark.table(table)) == [(DAYS[0], "a", "{")]
+    assert outcomes == [("blank", 1), ("malformed", 2), ("root_file", 1)]
+    assert values_of(spark.table(table)) == [(DAYS[0], "a", "{"), (DAYS[0], "a", glued)]

@@ -1,16 +1,25 @@
 import csv
+import gzip
 import io
+import json
 import random
-from datetime import date
+from datetime import UTC, date, datetime
+from decimal import Decimal
 
 import pytest
 
 from colophon.errors import FormatUnavailable, LoadFailed, TableNotEmpty
-from colophon.jobs.load import LoadOptions, load_table_from_folders, load_table_from_glob, load_table_from_uri
+from colophon.jobs.load import (
+    LoadOptions,
+    load_table_from_folders,
+    load_table_from_glob,
+    load_table_from_uri,
+    sound_records,
+)
 from colophon.operators import csv_records, joins
 from colophon.operators.csv_records import CsvDialect
-from colophon.schemas import from_ddl
-from colophon.sources import deliveries
+from colophon.schemas import from_ddl, parse_declared
+from colophon.sources import deliveries, file_sets
 from colophon.sources.deliveries import SourceFormat, spark_format
 from colophon.sources.tables import table_description
 from tests.builders import frame, values_of, write_files
@@ -23,10 +32,11 @@ FLAT = "title string, member bigint"
 def load(spark, table, tmp_path):
     """Load made-up files; return the table's rows and the reason for each failed file."""
 
-    def run(files: dict, columns: str, source_format: str, **options):
+    def run(files: dict, columns: str | list[dict], source_format: str, **options):
         root = write_files(tmp_path / "in", files)
         options = LoadOptions(source_format, **options)
-        result = load_table_from_glob(spark, f"{root}/*", table, from_ddl(columns), options)
+        schema = from_ddl(columns) if isinstance(columns, str) else parse_declared(json.dumps(columns))
+        result = load_table_from_glob(spark, f"{root}/*", table, schema, options)
         failures = values_of(result.failed_files, "file_path", "reason")
         return values_of(spark.table(table)), {path.rsplit("/", 1)[1]: reason for path, reason in failures}
 
@@ -119,12 +129,15 @@ def test_csv_without_quoting_and_with_extra_cells(load):
     assert (rows, list(failures)) == ([('"a', 1)], ["b.csv"])
 
 
-def test_leading_rows_are_skipped_in_every_file_however_it_is_split(load, configure):
+def test_leading_rows_are_skipped_in_every_file_however_it_is_split(load, configure, monkeypatch):
+    stored, store = [], csv_records.materialize_with
+    monkeypatch.setattr(csv_records, "materialize_with", lambda *inputs: stored.append(store(*inputs)) or stored[-1])
     configure("spark.sql.files.maxPartitionBytes", 64)
     heading = ['an "odd heading, ' * 10, "", "title,member"]
     files = {"a.csv": [*heading, *(f"a,{n}" for n in range(40))], "b.csv.gz": [*heading, "b,1"], "short.csv": ["x"]}
     rows, failures = load(files, FLAT, "csv", csv=CsvDialect(skip_leading_rows=3))
     assert (rows, failures) == ([*(("a", n) for n in range(40)), ("b", 1)], {})
+    assert sum(count for _, count in stored) <= len(heading)
 
 
 @pytest.mark.parametrize("lines_per_chunk", [1, 7])
@@ -168,6 +181,69 @@ def test_columnar_files_may_have_different_fields(spark, table, tmp_path, source
     assert values_of(spark.table(table)) == [(None, 7), ("a", None)]
 
 
+@pytest.mark.parametrize("source_format", [SourceFormat.PARQUET, SourceFormat.ORC, SourceFormat.AVRO])
+@pytest.mark.parametrize("odd_folder", ["a", "z"])
+def test_each_columnar_delivery_is_judged_by_its_own_schema(spark, table, tmp_path, source_format, odd_folder):
+    columns = {"m": ["'7' AS member"], "n": ["8L AS member"], odd_folder: ["9L AS member", "1 AS extra"]}
+    for folder, values in columns.items():
+        writer = spark.range(1, numPartitions=1).selectExpr(*values).write.format(spark_format(spark, source_format))
+        writer.save(str(tmp_path / folder))
+    write_files(tmp_path, {"o/part-0": "made-up junk"})
+    result = load_table_from_folders(spark, f"{tmp_path}/*", table, from_ddl(FLAT), LoadOptions(source_format))
+    assert values_of(spark.table(table), "member") == [(7,), (8,)]
+    assert values_of(result.failed_files, "reason") == [("empty or damaged file",), ("undeclared field extra",)]
+
+
+@pytest.mark.parametrize("whole_file_bytes", [0, 1 << 20], ids=["streamed", "whole"])
+def test_a_cut_off_gzip_file_fails_alone(spark, table, load, tmp_path, monkeypatch, whole_file_bytes):
+    monkeypatch.setattr(file_sets, "_WHOLE_FILE_BYTES", whole_file_bytes)
+    # Made-up downloads that broke off after many whole lines.
+    cut = gzip.compress("".join(f'{{"member": {number}}}\n' for number in range(9_000)).encode())[:-500]
+    write_files(tmp_path / "in", {"_SUCCESS": "{", ".hidden": "{"})
+    for name in ("cut 1.jsonl.gz", "_cut.jsonl.gz"):
+        (tmp_path / "in" / name).write_bytes(cut)
+    rows, failures = load({"a.jsonl.gz": ['{"title": "a"}'], "_b.jsonl": ['{"title": "b"}']}, FLAT, "jsonl")
+    assert rows == [("a", None), ("b", None)]
+    assert failures == dict.fromkeys(["cut%201.jsonl.gz", "_cut.jsonl.gz"], "empty or damaged file")
+    with pytest.raises(LoadFailed, match="2 of 4 files"):
+        load_table_from_uri(spark, f"file://{tmp_path}/in/*", f"{table}_whole", from_ddl(FLAT), LoadOptions("jsonl"))
+
+
+def test_sound_records_are_kept_and_the_others_reported(spark, table, tmp_path):
+    root = write_files(tmp_path, {"a.csv": ["a,1", "b,x", "c,y"]})
+    records = sound_records(spark, root, table, from_ddl(FLAT), LoadOptions("csv"))
+    assert values_of(records, "record.title") == [("a",)]
+    assert values_of(spark.table(table), "reason", "faulty_records") == [("unconvertible value at member", 2)]
+
+
+def test_required_fields_times_decimals_and_bytes_at_any_depth(load):
+    kinds = {"at": "TIMESTAMP", "clock": "DATETIME", "amount": "NUMERIC", "blob": "BYTES"}
+    required = {"name": "id", "type": "STRING", "mode": "REQUIRED"}
+    fields = [required, *({"name": name, "type": kind} for name, kind in kinds.items())]
+    schema = [required, {"name": "parts", "type": "RECORD", "mode": "REPEATED", "fields": fields}]
+    sound = [
+        {"id": "", "at": "2025-02-01T05:30:00.000001+05:30", "amount": "-0.0000000005", "blob": "/wA="},
+        {"id": "", "at": "2025-02-01 00:00:00", "clock": "2024-09-29T02:30:00.5", "amount": 1e3, "blob": ""},
+        None,
+    ]
+    # Made-up faulty values.
+    faulty = {"id": None, "at": "2025-02-30 00:00:00", "clock": "2025-02-01T00:00:00Z", "amount": "1e29", "blob": "a"}
+    files = {name: [json.dumps({"id": "x", "parts": [{"id": "y", name: value}]})] for name, value in faulty.items()}
+    rows, failures = load(files | {"absent": ["{}"], "good": [json.dumps({"id": "", "parts": sound})]}, schema, "jsonl")
+
+    midnight = datetime(2025, 2, 1, tzinfo=UTC)
+    assert [part and list(part.values())[1:] for _, parts in rows for part in parts] == [
+        [midnight.replace(microsecond=1), None, Decimal("-0.000000001"), b"\xff\x00"],
+        [midnight, datetime(2024, 9, 29, 2, 30, 0, 500_000), Decimal(1_000), b""],
+        None,
+    ]
+    assert failures == {
+        "absent": "missing required value at id",
+        "id": "missing required value at parts.id",
+        **{name: f"unconvertible value at parts.{name}" for name in kinds},
+    }
+
+
 def test_missing_avro_support_is_explained(load, monkeypatch):
     monkeypatch.setattr(deliveries, "AVRO_PROVIDERS", ("no.such.Provider",))
     with pytest.raises(FormatUnavailable, match="spark-avro"):

@@ -4,13 +4,22 @@ from datetime import UTC, date, datetime
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from colophon.errors import RejectedInput, SnapshotNotFound, UnsafeOutputFolder
-from colophon.jobs.registry import merge_feed, normalize_snapshot, refresh_works_table, start_current_works_table
+from colophon.jobs.registry import (
+    exported_items,
+    merge_feed,
+    normalize_snapshot,
+    read_snapshot_items,
+    refresh_works_table,
+    start_current_works_table,
+)
 from colophon.operators.normalize import normalize_items
 from colophon.operators.registry_dates import date_occurrences
 from colophon.operators.registry_items import shard_items
 from colophon.schemas import works_schema
+from colophon.sources.shards import SnapshotFiles
 from colophon.sources.tables import quarantine_table, table_description
 from tests.builders import SHARDS, UPDATES, dated, frame, gzip_lines, shard, values_of, write_files
 
@@ -22,7 +31,7 @@ def nested(depth: int, leaf: dict) -> dict:
 def test_export_applies_the_rules_at_any_depth_and_keeps_everything_else(spark, tmp_path):
     item = {"DOI": "10.1/Ä", "CODEN": None, "a-b": [3, "x-y"], "deep": nested(12, {"URL": "u", "end": dated(2020, 5)})}
     root = write_files(tmp_path / "in [1] +%", {"2025/01/a b.json.gz": shard(7, item, "{}", None, {})})
-    records = normalize_snapshot(spark, root, str(tmp_path / "out"))
+    records = exported_items(normalize_snapshot(spark, root, str(tmp_path / "out")))
 
     deep = nested(12, {"url": "u", "end": "2020-05-01"})
     expected = {"doi": "10.1/Ä", "CODEN": None, "a_b": [3, "x-y"], "deep": deep}
@@ -32,7 +41,25 @@ def test_export_applies_the_rules_at_any_depth_and_keeps_everything_else(spark,
     assert values_of(records) == [("2025/01/a b.json.gz", 2, lines[0]), ("2025/01/a b.json.gz", 5, lines[1])]
 
 
-def test_unreadable_shards_are_quarantined_or_fail_a_strict_run(spark, tmp_path):
+def test_export_keeps_half_surrogates_and_the_spelling_of_numbers(spark, tmp_path):
+    # A made-up title that was cut inside an emoji.
+    item = r'{"title":"cut \ud83d","n":[1e999,0.12345678901234567890123,1.50,2.5,123456789012345678901234567890]}'
+    shards = {"2025/01/7.json.gz": f'{{"items": [{item}]}}', "2025/01/_8.json.gz": shard({})}
+    root = write_files(tmp_path / "in", shards)
+    exported = normalize_snapshot(spark, root, str(tmp_path / "out"))
+    assert values_of(exported, "output_name", "records") == [("7.jsonl.gz", [item]), ("_8.jsonl.gz", ["{}"])]
+    assert gzip_lines(tmp_path / "out", "*.jsonl.gz") == [item, "{}"]
+
+
+def test_a_read_error_fails_the_run_instead_of_dropping_the_shard(spark, tmp_path):
+    files = SnapshotFiles(spark, write_files(tmp_path, {"2025/01/1.json.gz": shard({})}), "2025/01")
+    # A made-up checksum file, which makes the file system refuse to hand out the sound shard.
+    (tmp_path / "2025/01/.1.json.gz.crc").write_bytes(b"crc\0" + (512).to_bytes(4) + bytes(4))
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        files.shards().collect()
+
+
+def test_unreadable_shards_are_quarantined_or_fail_a_strict_run(spark, table, tmp_path):
     # Made-up damaged downloads.
     whole = shard({"DOI": "10.1/a"}, {"DOI": "10.1/b"})
     files = {"good": whole, "cut": whole[:-5], "error": '{"status": "error"}', "twice": whole * 2}
@@ -49,6 +76,8 @@ def test_unreadable_shards_are_quarantined_or_fail_a_strict_run(spark, tmp_path)
         "stream": "empty or damaged file",
         "zero": "empty or damaged file",
     }
+    assert read_snapshot_items(spark, root, T.VariantType(), table).count() == 2
+    assert spark.table(table).count() == 5
     with pytest.raises(RejectedInput, match="2025/01"):
         normalize_snapshot(spark, root, str(tmp_path / "out"), strict=True)
     assert len(gzip_lines(tmp_path / "out")) == 2
@@ -57,8 +86,8 @@ def test_unreadable_shards_are_quarantined_or_fail_a_strict_run(spark, tmp_path)
 @pytest.mark.parametrize("later_files", [{"2025/02/1.json.gz": shard()}, {}])
 def test_rerun_replaces_earlier_output_even_with_nothing(spark, tmp_path, later_files):
     output = write_files(tmp_path / "out", {"part-00007.txt.gz": ["left by a stopped run"]})
-    assert normalize_snapshot(spark, write_files(tmp_path / "in", later_files), output).isEmpty()
-    assert list((tmp_path / "out").glob("part-*.gz")) and gzip_lines(tmp_path / "out") == []
+    assert exported_items(normalize_snapshot(spark, write_files(tmp_path / "in", later_files), output)).isEmpty()
+    assert len(list((tmp_path / "out").glob("*.gz"))) == len(later_files) and gzip_lines(tmp_path / "out") == []
 
 
 @pytest.mark.parametrize("output", ["in", "in/2025", ".", "notes", "notes/todo.txt", "table"])

@@ -15,7 +15,7 @@ from colophon.operators.registry_items import snapshot_shards
 from colophon.operators.registry_works import accepted_works, checked_works, rejected_works
 from colophon.sources.tables import quarantine_table, sibling_table
 from colophon.sources.workspace import cached
-from colophon.streaming.sinks import BatchTable, KeyedTable, each_batch
+from colophon.streaming.sinks import COMPACT_AFTER_BATCHES, BatchTable, KeyedTable, each_batch
 
 
 def normalize_shards(shards: DataFrame, table: str, checkpoint: str, schema: T.StructType) -> DataStreamWriter:
@@ -62,7 +62,7 @@ def load_deliveries(
 
 
 def upsert_works(
-    updates: DataFrame, table: str, checkpoint: str, schema: T.StructType, buckets: int | None = None
+    updates: DataFrame, table: str, checkpoint: str, schema: T.StructType, compact_after: int = COMPACT_AFTER_BATCHES
 ) -> DataStreamWriter:
     """Keep the newest version of each work in the change feed. Unusable messages are quarantined.
 
@@ -70,7 +70,7 @@ def upsert_works(
     """
     spark = updates.sparkSession
     checked = checked_updates(updates, schema)
-    works = KeyedTable(spark, table, usable_updates(checked).schema, "doi", UPDATE_VERSION, buckets)
+    works = KeyedTable(spark, table, usable_updates(checked).schema, "doi", UPDATE_VERSION, compact_after)
     quarantine = BatchTable(spark, quarantine_table(table), unusable_updates(checked).schema)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -87,11 +87,11 @@ def classify_works(
     checkpoint: str,
     model: SuppliedModel,
     resolver: str = DOI_RESOLVER,
-    buckets: int | None = None,
+    compact_after: int = COMPACT_AFTER_BATCHES,
 ) -> DataStreamWriter:
     """Keep one current label per index work as its lines arrive. Malformed lines are quarantined.
 
-    ``<table>_versions`` stores the newest version of every work, also an ineligible one, so that an
+    ``<table>_versions`` shows the newest version of every work, also an ineligible one, so that an
     older version cannot bring a removed work back. ``table`` is a view of its eligible rows.
     """
     spark = lines.sparkSession
@@ -102,7 +102,7 @@ def classify_works(
         return rows.where("work_id IS NOT NULL").select(*columns, "eligible")
 
     versions_name = sibling_table(table, "_versions")
-    versions = KeyedTable(spark, versions_name, labels(scored).schema, "work_id", LINE_VERSION, buckets)
+    versions = KeyedTable(spark, versions_name, labels(scored).schema, "work_id", LINE_VERSION, compact_after)
     quarantine = BatchTable(spark, quarantine_table(table), malformed_lines(scored).schema)
     spark.sql(f"CREATE VIEW IF NOT EXISTS {table} AS SELECT {', '.join(columns)} FROM {versions_name} WHERE eligible")
 

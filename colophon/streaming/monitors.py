@@ -18,7 +18,7 @@ from colophon.operators.joins import lookup, split_by_keys
 from colophon.operators.newest import newest
 from colophon.schemas import from_ddl
 from colophon.sources.tables import sibling_table
-from colophon.sources.workspace import cached
+from colophon.sources.workspace import cached, materialize_with
 from colophon.streaming.sinks import BatchTable, each_batch
 
 # An update that is received longer than this after the change is late.
@@ -50,8 +50,8 @@ def bursts(updates: DataFrame, table: str, checkpoint: str, disorder: str | None
     """Keep each publisher's bursts of punctual updates, the one still open included.
 
     A session window would hold a large publisher's updates in one task and withhold its last burst.
-    Instead the updates are logged in ``<table>_log``, and each batch works out afresh the bursts
-    that its updates can touch. That also joins two bursts when an update arrives between them.
+    Instead the updates are logged in ``<table>_log``, and each batch works out afresh those bursts
+    of its own publishers that it can touch. That also joins two bursts when an update arrives between them.
     """
     spark = updates.sparkSession
     punctual = updates.where(F.isnotnull("member_id") & ~_is_late())
@@ -64,18 +64,19 @@ def bursts(updates: DataFrame, table: str, checkpoint: str, disorder: str | None
     def write(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             log.append(batch, batch_id)
-            earliest = batch.agg(F.min("micros")).first()[0]
+            members = batch.groupBy("member_id").agg(F.min("micros").alias("earliest"))
+            members, earliest = materialize_with(members, F.min("earliest"))
         if earliest is None:
             return
-        in_reach = F.unix_micros("last_at") >= earliest - _micros(BURST_GAP)
-        reopened = stored.read().where(in_reach)
-        began, old_months = reopened.agg(F.min(F.unix_micros("first_at")), F.collect_set("month")).first()
-        recent = log.read().where(F.col("micros") >= (earliest if began is None else min(began, earliest)))
-        # A burst that this cuts in two is out of the batch's reach, and its stored row stays.
-        fresh = deposit_bursts(recent).where(in_reach).withColumn("month", F.trunc(utc_date(F.col("last_at")), "month"))
-        with cached(fresh):
-            months = {*old_months, *fresh.agg(F.collect_set("month")).first()[0]}
-            stored.rewrite(months, batch_id, lambda old: old.where(~in_reach).unionByName(fresh))
+
+        def out_of_reach(old: DataFrame) -> DataFrame:
+            return old.join(members, "member_id", "left").where(~_in_reach()).drop("earliest")
+
+        fresh = deposit_bursts(_deposits_to_revisit(log.read(), stored.read(), members, earliest))
+        with cached(fresh.withColumn("month", F.trunc(utc_date(F.col("last_at")), "month"))) as fresh:
+            reopened = stored.read().where(_in_reach(earliest)).join(members, "member_id").where(_in_reach())
+            months = reopened.select("month").union(fresh.select("month")).agg(F.collect_set("month")).first()[0]
+            stored.rewrite(months, batch_id, lambda old: out_of_reach(old).unionByName(fresh))
 
     return each_batch(deposits, checkpoint, write)
 
@@ -97,6 +98,20 @@ def tag_updates(
     return each_batch(messages, checkpoint, write)
 
 
+def _deposits_to_revisit(log: DataFrame, stored: DataFrame, members: DataFrame, earliest: int) -> DataFrame:
+    """The logged updates of a batch's publishers, each from the start of its first burst that the batch can touch."""
+    reopened = stored.where(_in_reach(earliest)).join(members, "member_id").where(_in_reach())
+    starts = members.union(reopened.select("member_id", F.unix_micros("first_at")))
+    starts, first = materialize_with(starts.groupBy("member_id").agg(F.min("earliest").alias("since")), F.min("since"))
+    return lookup(log.where(F.col("micros") >= first), starts, ["member_id"]).where("micros >= since").drop("since")
+
+
+def _in_reach(earliest: int | None = None) -> Column:
+    """True for a burst that an update from that time on can change; by default, from the column ``earliest`` on."""
+    start = F.col("earliest") if earliest is None else F.lit(earliest)
+    return F.coalesce(F.unix_micros("last_at") >= start - _micros(BURST_GAP), F.lit(False))
+
+
 def _distinct(updates: DataFrame, disorder: str | None, *columns: str) -> DataFrame:
     # A repeat has its original's ``received_at``, so once that is behind the watermark it is dropped as late.
     messages = updates.select("update_id", "received_at", *columns)

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
-from colophon.functions.expressions import literal
-from colophon.operators.joins import split_by_keys
+from colophon.functions.expressions import identifier, literal
 from colophon.operators.newest import newest
+from colophon.sources.tables import sibling_table
 
-_MAX_DEFAULT_BUCKETS = 1_024
+COMPACT_AFTER_BATCHES = 32
 
 
 def each_batch(stream: DataFrame, checkpoint: str, write: Callable[[DataFrame, int], None]) -> DataStreamWriter:
@@ -40,9 +40,9 @@ class BatchTable:
         self._spark.catalog.refreshTable(self._name)
         return self._spark.table(self._name).drop("batch_id")
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a batch's rows, in place of what an earlier attempt at that batch added."""
-        rows.select(*self._columns, F.lit(batch_id).cast("long")).write.insertInto(self._name, overwrite=True)
+    def append(self, rows: DataFrame, batch_id: int, replace: bool = True) -> None:
+        """Add a batch's rows, by default in place of what an earlier attempt at that batch added."""
+        rows.select(*self._columns, F.lit(batch_id).cast("long")).write.insertInto(self._name, overwrite=replace)
         self._spark.catalog.refreshTable(self._name)
 
     def rewrite(self, partitions: Collection, batch_id: int, merge: Callable[[DataFrame], DataFrame]) -> None:
@@ -70,10 +70,11 @@ class BatchTable:
         return [(value, int(version)) for value, version in (spec.split("/batch_id=") for spec in specs)]
 
 
-class KeyedTable(BatchTable):
-    """A table with the newest ``version`` of each ``key``, in hash buckets that are rewritten separately.
+class KeyedTable:
+    """A view with the newest ``version`` of each ``key`` in the table ``<name>_log``.
 
-    The number of buckets is fixed when the table is created; by default there is one per core.
+    A batch only appends its own rows. Rows that a repeated batch appends again do no harm, since the
+    view picks one per key. Once the log has ``compact_after`` batches, the next one takes in their winners.
     """
 
     def __init__(
@@ -83,22 +84,24 @@ class KeyedTable(BatchTable):
         schema: T.StructType,
         key: str,
         version: Sequence[str],
-        buckets: int | None = None,
+        compact_after: int = COMPACT_AFTER_BATCHES,
     ):
-        super().__init__(spark, name, T.StructType([*schema, T.StructField("bucket", T.IntegerType())]), "bucket")
-        self._key, self._version = key, version
-        recorded = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get("buckets")
-        self._buckets = int(recorded or buckets or min(spark.sparkContext.defaultParallelism, _MAX_DEFAULT_BUCKETS))
-        if not recorded:
-            spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES (buckets = {self._buckets})")
+        self._spark, self._log_name = spark, sibling_table(name, "_log")
+        self._log = BatchTable(spark, self._log_name, schema)
+        self._key, self._version, self._compact_after = key, version, compact_after
+        others = ", ".join(identifier(column) for column in schema.names if column != key)
+        winners = f"SELECT {key}, max_by(struct({others}), struct({', '.join(version)})) AS newest"
+        spark.sql(
+            f"CREATE VIEW IF NOT EXISTS {name} "
+            f"AS SELECT {key}, newest.* FROM ({winners} FROM {self._log_name} GROUP BY {key})"
+        )
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Merge in a batch's cached rows. Stored rows with other keys are copied, not shuffled."""
-        rows = rows.withColumn("bucket", F.pmod(F.hash(self._key), F.lit(self._buckets)))
-
-        def merge(stored: DataFrame) -> DataFrame:
-            contested, others = split_by_keys(stored, rows.select(self._key))
-            winners = newest(contested.unionByName(rows), [self._key], self._version)
-            return others.unionByName(winners.hint("rebalance", "bucket"))
-
-        self.rewrite(rows.agg(F.collect_set("bucket")).first()[0], batch_id, merge)
+        """Add a batch's rows, and now and then compact the log."""
+        partitions = [row[0] for row in self._spark.sql(f"SHOW PARTITIONS {self._log_name}").collect()]
+        earlier = [f"PARTITION ({partition})" for partition in partitions if partition != f"batch_id={batch_id}"]
+        compact = len(earlier) >= self._compact_after
+        rows = rows.unionByName(self._log.read()) if compact else rows
+        self._log.append(newest(rows, [self._key], self._version), batch_id, replace=False)
+        if compact:
+            self._spark.sql(f"ALTER TABLE {self._log_name} DROP {', '.join(earlier)}")

@@ -25,8 +25,8 @@ def feed(spark, table, tmp_path, monkeypatch, configure):
     configure("spark.sql.shuffle.partitions", 2)
     append = BatchTable.append
 
-    def append_then_stop(*arguments):
-        append(*arguments)
+    def append_then_stop(*arguments, **options):
+        append(*arguments, **options)
         raise InterruptedError("made-up stop")
 
     def run(job, columns: str, *batches: list[tuple]):
@@ -89,7 +89,7 @@ def test_a_bad_delivery_line_affects_no_other(spark, table, feed):
 
 def test_a_late_or_repeated_update_never_wins(spark, table, feed):
     works = feed(
-        partial(ingest.upsert_works, schema=works_schema("doi", "title"), buckets=2),
+        partial(ingest.upsert_works, schema=works_schema("doi", "title"), compact_after=1),
         UPDATES,
         [update(1, 0, "A"), update(2, 0, "b"), update(3, 0, "c")],
         [update(4, 0, "a"), update(5, -1, "b"), update(1, 0, "A"), update(6, 9, "")],
@@ -103,7 +103,7 @@ def test_an_old_version_does_not_bring_a_removed_work_back(spark, table, feed):
         return line_id, date(2024, 7, day), "a.jsonl.gz", text
 
     labels = feed(
-        partial(ingest.classify_works, model=BASELINE_MODEL, buckets=2),
+        partial(ingest.classify_works, model=BASELINE_MODEL, compact_after=1),
         INDEX_LINES,
         [line(1, 2, work_line("gone")), line(2, 2, work_line("stays"))],
         [line(3, 3, work_line("gone", type="letter")), line(4, 2, work_line("stays")), line(5, 3, "{")],
@@ -153,18 +153,37 @@ def test_each_update_is_tagged_once(spark, feed):
     assert values_of(tagged, "update_id", "doi", "work_id") == [(1, "a", "W1"), (2, "", None), (3, None, None)]
 
 
-def test_an_upsert_rewrites_only_its_buckets_and_keeps_their_number(spark, table):
+def test_an_upsert_leaves_stored_files_alone_until_it_compacts(spark, table):
     rows = spark.range(40).selectExpr("id", "0 AS version")
-    KeyedTable(spark, table, rows.schema, "id", ["version"], buckets=4).upsert(rows, batch_id=0)
-    reopened = KeyedTable(spark, table, rows.schema, "id", ["version"], buckets=7)
-    reopened.upsert(spark.range(1).selectExpr("id", "1 AS version"), batch_id=1)
-    assert values_of(spark.table(table), "id", "version") == [(0, 1), *((key, 0) for key in range(1, 40))]
-    assert values_of(spark.table(table).select("bucket", "batch_id").distinct(), "batch_id") == [(0,)] * 3 + [(1,)]
+    keyed = KeyedTable(spark, table, rows.schema, "id", ["version"], compact_after=2)
+    keyed.upsert(rows, batch_id=0)
+    first_files = set(spark.table(f"{table}_log").inputFiles())
+    keyed.upsert(spark.range(1).selectExpr("id", "1 AS version"), batch_id=1)
+    assert first_files < set(spark.table(f"{table}_log").inputFiles()) and spark.table(f"{table}_log").count() == 41
+
+    keyed.upsert(spark.range(1).selectExpr("id", "2 AS version"), batch_id=2)
+    assert values_of(spark.table(f"{table}_log").groupBy("batch_id").count()) == [(2, 40)]
+    keyed.upsert(spark.range(1).selectExpr("id", "2 AS version"), batch_id=2)
+    assert values_of(spark.table(table)) == [(0, 2), *((key, 0) for key in range(1, 40))]
+
+
+def test_an_old_update_reopens_only_its_own_publishers_bursts(feed, monkeypatch):
+    revisited, find_bursts = [], monitors.deposit_bursts
+
+    def watched(deposits):
+        revisited.append(values_of(deposits, "member_id"))
+        return find_bursts(deposits)
+
+    monkeypatch.setattr(monitors, "deposit_bursts", watched)
+    bursts = feed(monitors.bursts, UPDATES, [update(1, 10), update(2, 20, member=2)], [update(3, 0)])
+    assert revisited[-1] == [(1,), (1,)]
+    assert values_of(bursts, "member_id", "updates") == [(1, 2), (2, 1)]
 
 
 def test_landing_folders_feed_the_streams(spark, table, tmp_path):
     snapshots = write_files(tmp_path / "snapshots", {f"2025/01/{doi}.json.gz": shard({"DOI": doi}) for doi in "ab"})
-    dump = write_files(tmp_path / "dump", {f"updated_date=2024-07-0{day}/a.jsonl.gz": [work_line()] for day in "12"})
+    versions = [work_line(doi=f"10.1/{number}") for number in range(50)]
+    dump = write_files(tmp_path / "dump", {"updated_date=2024-07-01/a.jsonl.gz": versions, "20240702/a.gz": versions})
     shards, lines = sources.shard_stream(spark, snapshots, 1), sources.index_stream(spark, dump, 1)
     for writer in (
         ingest.normalize_shards(shards, f"{table}_works", f"{tmp_path}/works", works_schema("doi")),
@@ -172,4 +191,4 @@ def test_landing_folders_feed_the_streams(spark, table, tmp_path):
     ):
         writer.trigger(availableNow=True).start().awaitTermination()
     assert values_of(spark.table(f"{table}_works"), "snapshot", "doi") == [("2025/01", "a"), ("2025/01", "b")]
-    assert values_of(spark.table(table), "work_id", "updated_date") == [("W1", date(2024, 7, 2))]
+    assert values_of(spark.table(table), "work_id", "updated_date", "doi") == [("W1", date(2024, 7, 2), "10.1/49")]

@@ -3,38 +3,41 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from colophon.functions.expressions import literal
+from colophon.functions.expressions import let_sql, literal
+from colophon.functions.text import plain_sql
 from colophon.operators.components import connected_components
 from colophon.operators.joins import lookup
 from colophon.sources.workspace import materialize
 
 AUTHOR_FIELDS = ("author.family", "author.given", "author.name", "author.orcid", "author.affiliation")
+# A byline's signature is its names of least hash, wherever they stand: all of them, but for a large team.
+SIGNATURE_NAMES = 64
 _ORCID = "(?:[0-9]{4}-){3}[0-9]{3}[0-9X]"
+# Words that mark the organisation within an address such as "School of Moss, North University, Tarn".
+_ORGANISATION = "univers|institu|college|hospital|clinic|centre|center|academ|laborator"
 
 
 def author_persons(works: DataFrame) -> DataFrame:
     """Give each mention (``doi``, ``author_no``) a ``person_id``, and count that person's ``mentions``.
 
     Mentions are one person if they have the same ORCID. They are also linked by the same family name
-    and first initial together with an organisation, or with a co-author who is first, last or next to
-    them in the byline; and by a full name that no one is known to share. Links chain. Evidence that
-    two different ORCIDs or given names share says nothing and is ignored, and no chain ever merges
-    two ORCIDs. Mentions are linked through their evidence, never compared in pairs.
+    and first initial together with an organisation, or with a co-author in both bylines' signatures.
+    Where mentions with the same evidence differ in first name or ORCID, they are split along those
+    lines. Links chain, but no chain ever merges two ORCIDs. Mentions are linked through their
+    evidence, never compared in pairs.
+
+    An equal name never joins two people with organisations. Someone without any joins a namesake
+    only if the evidence has shown all affiliated mentions of that full name to be one person.
 
     ``person_id`` is the ORCID if one is known, else the person's least ``doi#author_no``.
     """
     mentions = materialize(_mentions(works))
-    traces = mentions.selectExpr("mention", "orcid_key", "first_name", "explode(evidence) AS evidence")
-    consistent = " AND ".join(f"min({name}) <=> max({name})" for name in ("orcid_key", "first_name"))
-    groups = traces.groupBy("evidence").agg(
-        F.min("mention").alias("target"), F.expr(f"count(*) > 1 AND {consistent} AS links")
-    )
-    by_evidence = lookup(traces, groups.where("links"), ["evidence"]).selectExpr("mention AS source", "target")
     by_orcid = mentions.where("orcid_key IS NOT NULL").select("mention", "orcid_key")
-    components = connected_components(by_evidence.union(by_orcid).distinct()).withColumnRenamed("node", "mention")
+    links = _evidence_links(mentions).union(by_orcid).distinct()
+    components = connected_components(links).withColumnRenamed("node", "mention")
 
     chained = mentions.drop("evidence").join(components, "mention", "left")
-    chained = materialize(chained.withColumn("component", F.coalesce("component", "mention")))
+    chained = _place_unaffiliated(materialize(chained.withColumn("component", F.coalesce("component", "mention"))))
     names = chained.groupBy("component").agg(
         F.expr("IF(min(orcid_key) = max(orcid_key), min(orcid_key), min(mention)) AS chain_id")
     )
@@ -44,45 +47,63 @@ def author_persons(works: DataFrame) -> DataFrame:
     return lookup(persons, sizes, ["person_id"]).select(*persons.columns, "mentions")
 
 
+def _evidence_links(mentions: DataFrame) -> DataFrame:
+    """Links within each group of equal evidence or, where that is in conflict, within its consistent parts."""
+    parts = "array(array(evidence), array(evidence, first_name), array(evidence, first_name, orcid_key))"
+    traces = mentions.selectExpr("mention", "orcid_key", "first_name", "explode(evidence) AS evidence")
+    traces = traces.withColumn("part", F.explode(F.expr(parts))).drop("evidence")
+    consistent = " AND ".join(f"min({name}) <=> max({name})" for name in ("orcid_key", "first_name"))
+    groups = traces.groupBy("part").agg(
+        F.min("mention").alias("target"), F.expr(f"count(*) > 1 AND {consistent} AS links")
+    )
+    return lookup(traces, groups.where("links"), ["part"]).selectExpr("mention AS source", "target")
+
+
+def _place_unaffiliated(chained: DataFrame) -> DataFrame:
+    bearers = chained.where("affiliated AND full_name IS NOT NULL").groupBy("full_name")
+    homes = bearers.agg(F.expr("IF(min(component) = max(component), min(component), NULL) AS home"))
+    moves = lookup(chained, homes, ["full_name"], "left").groupBy("component").agg(
+        F.expr("IF(NOT bool_or(affiliated) AND min(home) = max(home), min(home), NULL) AS home")
+    )
+    moved = lookup(chained, moves.where("home IS NOT NULL"), ["component"], "left")
+    return materialize(moved.withColumn("component", F.coalesce("home", "component")).drop("home"))
+
+
 def _mentions(works: DataFrame) -> DataFrame:
     """One row per author mention, with an array of the ``evidence`` texts that can link it to others."""
-    people = _byline_entries(works).selectExpr(
-        "*",
-        f"{_plain('person.given')} AS given_names",
-        "regexp_substr(given_names, '^[^ ]{2,}') AS first_name",
-    )
     context = f"""concat(
-        transform(array_except(coauthors, array(short_name)), name -> 'with ' || name),
-        coalesce(transform(person.affiliation.name, name -> 'at ' || {_plain("name")}), array()),
+        transform(array_except(signature, array(short_name)), name -> 'with ' || name),
+        coalesce(transform({_organisations("person.affiliation.name")}, name -> 'at ' || name), array()),
         coalesce(transform(flatten(array_compact(person.affiliation.id)).id, id -> 'in ' || nullif(id, '')), array()),
-        array(
-            IF(first_name IS NULL, NULL, 'called ' || given_names),
-            IF(person.family IS NULL, 'as a group', NULL)))"""
-    return people.selectExpr(
+        array(IF(person.family IS NULL, 'as a group', NULL)))"""
+    return _byline_entries(works).selectExpr(
         "doi",
         "author_no",
         "person.given",
         "person.family",
         "person.orcid",
         "concat(doi, '#', author_no) AS mention",
-        "first_name",
+        f"regexp_substr({plain_sql('person.given')}, '^[^ ]{{2,}}') AS first_name",
+        "short_name || '|' || first_name AS full_name",
+        "coalesce(exists(person.affiliation, a -> a.name != '' OR array_size(a.id) > 0), false) AS affiliated",
         f"coalesce(regexp_substr(upper(person.orcid), '{_ORCID}'), nullif(trim(person.orcid), '')) AS orcid_key",
         f"array_distinct(array_compact(transform({context}, item -> short_name || '|' || item))) AS evidence",
     )
 
 
 def _byline_entries(works: DataFrame) -> DataFrame:
-    """Each ``person`` of each byline, with their ``short_name`` and those of up to four ``coauthors``."""
-    short_name = f"{_plain('coalesce(a.family, a.name)')} || coalesce(' ' || left({_plain('a.given')}, 1), '')"
+    """Each ``person`` of each byline, with their ``short_name`` and the byline's ``signature``."""
+    short_name = f"{plain_sql('coalesce(a.family, a.name)')} || coalesce(' ' || left({plain_sql('a.given')}, 1), '')"
+    by_hash = "sort_array(transform(array_distinct(array_compact(names)), n -> struct(xxhash64(n), n AS name)))"
     bylines = works.selectExpr("doi", "author", f"transform(author, a -> {short_name}) AS names")
-    # Co-authors are picked before the explode, so that a long byline is not copied to each of its rows.
-    entries = """transform(author, (a, i) -> named_struct(
-        'author_no', i + 1, 'person', a, 'short_name', names[i],
-        'coauthors', array(names[0], get(names, i - 1), get(names, i + 1), element_at(names, -1))))"""
-    return bylines.selectExpr("doi", f"inline({entries})")
+    entries = "transform(author, (a, i) -> named_struct('author_no', i + 1, 'person', a, 'short_name', names[i]))"
+    signed = bylines.selectExpr("*", f"slice({by_hash}.name, 1, {SIGNATURE_NAMES}) AS signature")
+    return signed.selectExpr("doi", "signature", f"inline({entries})")
 
 
-def _plain(name: str) -> str:
-    """A name in lower case, with single spaces in place of punctuation; null if nothing is left."""
-    separators = literal(r"[^\p{L}\p{M}\p{Nd}]+")
-    return f"nullif(trim(regexp_replace(lower({name}), {separators}, ' ')), '')"
+def _organisations(addresses: str) -> str:
+    """Of each address, the parts between commas that name an organisation; the whole if none does."""
+    parts = f"transform(split(address, ','), part -> {plain_sql('part')})"
+    named = f"filter({parts}, part -> part RLIKE {literal(_ORGANISATION)})"
+    chosen = let_sql("named", named, f"IF(size(named) > 0, named, array({plain_sql('address')}))")
+    return f"flatten(transform({addresses}, address -> {chosen}))"

@@ -1,19 +1,23 @@
 """Finding the works that references without a DOI cite."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from colophon.functions.text import words
-from colophon.operators.joins import lookup
+from colophon.functions.expressions import literals
+from colophon.functions.text import plain_sql
+from colophon.operators.joins import join_many, lookup
 from colophon.sources.workspace import materialize
 
-# The points that a work gains if a free-text reference quotes one of its fields, and loses if not.
-# A title gains them for each word. A field that the work lacks counts neither way.
-EVIDENCE = {"title": (1, 4), "author": (3, 2), "journal": (2, 2), "volume": (1, 1), "year": (1, 1)}
+# The points that a work gains for each field, times the share of its words that a reference quotes.
+EVIDENCE = {"title": 5.0, "author": 2.0, "journal": 1.5, "volume": 1.0, "first_page": 1.5, "year": 1.0}
 MIN_POINTS = 5
-# Citation styles cut long titles and names short, so this many words count as all of them.
-ENOUGH_WORDS = 6
-_MAX_POINTS = sum(gain * (ENOUGH_WORDS if field == "title" else 1) for field, (gain, _) in EVIDENCE.items())
+# A work loses one point for each word of the reference that it does not account for, but these.
+_FILLER_WORDS = ("and", "et", "al", "in", "vol", "no", "pp")
+# Words that tell a notice or a sequel from the work that it is about, and what disagreeing on one costs.
+_MARKER_WORDS = ("comment", "reply", "correction", "corrigendum", "erratum", "retraction", "ii", "iii")
+_MARKER_PENALTY = 6
+# Of each kind, a text follows its rarest clues, in case the very rarest is a coincidence.
+_CLUES_PER_KIND = 3
 
 _REFERENCE_KEY = ["citing_doi", "reference_no"]
 
@@ -71,18 +75,21 @@ UNSTRUCTURED_FIELDS = (
 def match_by_text(works: DataFrame) -> DataFrame:
     """Resolve free-text references, in any citation style: one row each, with ``matched_doi`` and ``score``.
 
-    A clue is three consecutive title words, or a year together with a short phrase such as two title
-    words, the first author's name, or volume and page. A work is a candidate for a text that contains
-    a clue which no other work has; a shared clue identifies nothing. So a text has at most one
-    candidate per clue. The one with the most ``EVIDENCE`` is accepted if that is enough and none ties.
-    ``score`` is its share of the possible points.
+    A clue is a run of title words, alone or with the year or the volume; or the first author's name with
+    the volume and the year or the first page. Every work is indexed under all its clues, however many works
+    share them. The candidates for a text are all works with one of its rarest clues. The one with the most
+    ``EVIDENCE`` is accepted if that is enough and none ties. ``score`` is its share of the possible points.
     """
     works = materialize(works)
     targets = materialize(_citable_words(works))
     texts = _references_without_doi(works).where("trim(entry.unstructured) != ''")
     texts = materialize(texts.select(*_REFERENCE_KEY, _words_of("entry.unstructured").alias("text")))
 
-    hits = lookup(_possible_clues(texts), _telling_clues(targets), ["clue"])
+    index = materialize(_work_clues(targets))
+    known = lookup(_text_clues(texts), index.groupBy("clue").count(), ["clue"])
+    rarity = F.row_number().over(Window.partitionBy(*_REFERENCE_KEY, "kind").orderBy("count", "clue"))
+    rarest = known.withColumn("rarity", rarity).where(F.col("rarity") <= _CLUES_PER_KIND)
+    hits = join_many(materialize(rarest.select(*_REFERENCE_KEY, "clue")), index.drop("kind"), ["clue"])
     candidates = materialize(hits.select(*_REFERENCE_KEY, "doi").distinct())
     compared = texts.join(lookup(candidates, targets, ["doi"]), _REFERENCE_KEY, "left")
     best = compared.withColumn("points", _evidence_points()).groupBy(*_REFERENCE_KEY).agg(
@@ -94,7 +101,7 @@ def match_by_text(works: DataFrame) -> DataFrame:
     return best.selectExpr(
         *_REFERENCE_KEY,
         f"IF({accepted}, doi, NULL) AS matched_doi",
-        f"IF({accepted}, points / {_MAX_POINTS}, NULL) AS score",
+        f"IF({accepted}, points / {sum(EVIDENCE.values())}D, NULL) AS score",
     )
 
 
@@ -107,32 +114,39 @@ def _citable_words(works: DataFrame) -> DataFrame:
         _words_of("container_title").alias("journal"),
         _words_of("get(author.family, 0)").alias("author"),
         _words_of("volume").alias("volume"),
-        _words_of("page").alias("page"),
+        F.slice(_words_of("page"), 1, 1).alias("first_page"),
+        _words_of("concat_ws(' ', page, author.family)").alias("details"),
     )
 
 
-def _telling_clues(targets: DataFrame) -> DataFrame:
-    """Each ``clue`` that exactly one work has, with that work's ``doi``."""
-    phrases = f"""concat({_word_runs("title", 2)}, array(
-        try_element_at(author, -1),
-        IF(size(title) = 1, title[0], NULL),
-        try_element_at(title, -1) || ' ' || get(journal, 0),
-        try_element_at(journal, -1) || ' ' || get(volume, 0),
-        get(volume, 0) || ' ' || get(page, 0)))"""
-    clues = f"array_union({_word_runs('title', 3)}, {_with_years('year', phrases)})"
-    by_clue = _hashed_clues(targets, ["doi"], clues).groupBy("clue")
-    return by_clue.agg(F.min("doi").alias("doi"), F.count("*").alias("works")).where("works = 1").drop("works")
+def _work_clues(targets: DataFrame) -> DataFrame:
+    surname, volume = "array(try_element_at(author, -1))", "slice(volume, 1, 1)"
+    title = f"IF(size(title) < 3, array(array_join(title, ' ')), {_word_runs('title', 3)})"
+    place = "array(get(volume, 0) || ' ' || get(first_page, 0))"
+    return _clues(targets, ["doi"], title, surname, "year", volume, place)
 
 
-def _possible_clues(texts: DataFrame) -> DataFrame:
-    """Everything in a reference's text that could be a work's ``clue``."""
+def _text_clues(texts: DataFrame) -> DataFrame:
+    """Everything in a reference's text that could be a work's clue."""
     years = "array_distinct(array_compact(transform(text, w -> regexp_substr(w, '^[12][0-9]{3}(?=[a-z]?$)'))))"
-    phrases = f"concat(text, {_word_runs('text', 2)})"
-    return _hashed_clues(texts, _REFERENCE_KEY, f"array_union({_word_runs('text', 3)}, {_with_years(years, phrases)})")
-
-
-def _hashed_clues(rows: DataFrame, key: list[str], clues: str) -> DataFrame:
-    return rows.selectExpr(*key, f"explode(array_compact({clues})) AS clue").withColumn("clue", F.xxhash64("clue"))
+    numbers = "array_distinct(filter(text, w -> w RLIKE '[0-9]'))"
+    phrases = f"concat(text, {_word_runs('text', 2)}, {_word_runs('text', 3)})"
+    places = f"filter({_word_runs('text', 2)}, pair -> pair RLIKE '[0-9].* .*[0-9]')"
+    texts = texts.selectExpr("*", f"{years} AS years", f"{numbers} AS numbers", f"{places} AS places")
+    return _clues(texts, _REFERENCE_KEY, phrases, "array_distinct(text)", "years", "numbers", "places")
+
+
+def _clues(rows: DataFrame, key: list[str], title: str, name: str, year: str, volume: str, place: str) -> DataFrame:
+    """Each ``kind`` and hashed ``clue`` that can be combined from the given arrays of phrases."""
+    dated_titles = _combinations(title, f"array_union({year}, {volume})")
+    kinds = {
+        "title": f"concat({dated_titles}, filter({title}, t -> t LIKE '% % %'))",
+        "author": _combinations(name, f"concat({_combinations(year, volume)}, {place})"),
+    }
+    entries = ", ".join(f"'{kind}', array_distinct({clues})" for kind, clues in kinds.items())
+    phrases = rows.selectExpr(*key, f"explode(map({entries})) AS (kind, phrases)")
+    clues = phrases.select(*key, "kind", F.explode(F.array_compact("phrases")).alias("clue"))
+    return clues.withColumn("clue", F.xxhash64("kind", "clue"))
 
 
 def _references_without_doi(works: DataFrame) -> DataFrame:
@@ -149,7 +163,7 @@ def _is_complete(location: str) -> str:
 
 
 def _words_of(text: str) -> Column:
-    return words(F.expr(f"coalesce({text}, '')"))
+    return F.expr(f"coalesce(split({plain_sql(text)}, ' '), array())")
 
 
 def _word_runs(sequence: str, length: int) -> str:
@@ -157,19 +171,25 @@ def _word_runs(sequence: str, length: int) -> str:
     return f"array_compact(transform({sequence}, (word, i) -> {run}))"
 
 
-def _with_years(years: str, phrases: str) -> str:
-    return f"flatten(transform({years}, y -> transform({phrases}, phrase -> y || ':' || phrase)))"
+def _combinations(firsts: str, seconds: str) -> str:
+    return f"flatten(transform({firsts}, one -> transform({seconds}, other -> one || ':' || other)))"
 
 
 def _evidence_points() -> Column:
-    """A field counts as quoted if two thirds of its words are in ``text``; a journal's may be abbreviated."""
-    points = []
-    for field, (gain, loss) in EVIDENCE.items():
-        found = f"size(array_intersect({field}, text))"
-        if field == "journal":
-            is_quoted = "exists(text, t -> t = w OR (length(t) >= 3 AND startswith(w, t)))"
-            found = f"size(filter(array_distinct(journal), w -> {is_quoted}))"
-        quoted = f"3 * {found} >= 2 * least(size(array_distinct({field})), {ENOUGH_WORDS})"
-        gained = f"{gain} * least({found}, {ENOUGH_WORDS})" if field == "title" else gain
-        points.append(f"CASE WHEN size({field}) = 0 THEN 0 WHEN {quoted} THEN {gained} ELSE -{loss} END")
-    return F.expr(" + ".join(points))
+    """A journal's words may be abbreviated, a title may be cut inside a word, and a year may have a letter."""
+    quoted = {field: f"array_intersect({field}, text)" for field in EVIDENCE}
+    abbreviated = "exists(text, t -> t = w OR (length(t) >= 3 AND startswith(w, t)))"
+    quoted["journal"] = f"filter(array_distinct(journal), w -> {abbreviated})"
+    quoted["year"] = "filter(year, y -> exists(text, t -> startswith(t, y) AND length(t) <= 5))"
+    # A page that equals the volume must stand in the text twice.
+    quoted["first_page"] = "filter(first_page, p -> size(filter(text, t -> t = p)) > int(array_contains(volume, p)))"
+    gains = (
+        f"{points}D * size({quoted[field]}) / greatest(size(array_distinct({field})), 1)"
+        for field, points in EVIDENCE.items()
+    )
+    own = f"concat({', '.join(EVIDENCE)}, details, array({literals(_FILLER_WORDS)}))"
+    is_short_form = "exists(concat(title, journal), w -> startswith(w, t)) OR array_contains(year, left(t, 4))"
+    foreign = f"filter(array_except(text, {own}), t -> t RLIKE '..|[0-9]' AND NOT ({is_short_form}))"
+    markers = (f"array_intersect(array({literals(_MARKER_WORDS)}), {words})" for words in ("text", "title || journal"))
+    penalty = f"IF({' = '.join(markers)}, 0, {_MARKER_PENALTY})"
+    return F.round(F.expr(f"{' + '.join(gains)} - size({foreign}) - {penalty}"), 6)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from colophon.matching import authors, references, titles
+from colophon.matching import affiliations, authors, references, titles
 from colophon.plans.dataset import Dataset
 
 
@@ -26,3 +26,21 @@ def match_works_without_doi(spark: SparkSession, data_dir: str) -> DataFrame:
 def disambiguate_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registry's author mentions grouped into persons, by identifier, name, affiliation and co-authors."""
     return authors.author_persons(Dataset(spark, data_dir).registry_works(*authors.AUTHOR_FIELDS))
+
+
+def match_affiliations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An organisation identifier for each free-text affiliation, from the names that are deposited with one."""
+    return affiliations.match_organisations(Dataset(spark, data_dir).registry_works(*affiliations.AFFILIATION_FIELDS))
+
+
+def match_backfile_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The back-catalogue and registry works that the back catalogue's free-text references cite."""
+    data = Dataset(spark, data_dir)
+    backfile = data.backfile_works(*references.UNSTRUCTURED_FIELDS)
+    citable = data.registry_works(*references.UNSTRUCTURED_FIELDS).select(backfile.drop("reference").columns)
+    return references.match_by_text(backfile.unionByName(citable, allowMissingColumns=True))
+
+
+def disambiguate_backfile_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The back catalogue's author mentions grouped into persons, with namesakes kept apart."""
+    return authors.author_persons(Dataset(spark, data_dir).backfile_works(*authors.AUTHOR_FIELDS))

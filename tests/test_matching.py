@@ -7,6 +7,7 @@ from math import comb
 
 from pyspark.sql import functions as F
 
+from colophon.matching.affiliations import AFFILIATION_FIELDS, match_organisations
 from colophon.matching.authors import AUTHOR_FIELDS, author_persons
 from colophon.matching.references import UNSTRUCTURED_FIELDS, match_by_text
 from colophon.matching.titles import match_by_title
@@ -67,6 +68,11 @@ def test_free_text_references_in_several_styles(spark):
         "Velm (2019) An unrelated book about kites. Kite Press": None,
         "Orr (2019) Editorial. Annals of Moss 19": None,
         "Personal communication": None,
+        "K. Velm, Ann. Moss 19, 10 (2019).": None,
+        "P. Tarn, Ann. Moss 20, 10 (2020).": "10.1/b",
+        "Senn (2019) Comment on slow growth on cold stones. Annals of Moss 19": "10.1/e",
+        "Velm (2019) Slow growth on cold stones II. Annals of Moss 19": None,
+        "Tarn (2018) A survey of lichens in city parks with notes on dogs. Annals of Moss 18": None,
     }
     references = [{"unstructured": text} for text in cases] + [{"DOI": "10.1/a", "unstructured": "known"}, None, {}]
     items = [
@@ -74,6 +80,9 @@ def test_free_text_references_in_several_styles(spark):
         article("10.1/b", "Slow growth on cold stones", "Tarn", 2020),
         article("10.1/c", "Editorial", "Orr", 2019),
         article("10.1/d", "Editorial", "Orr", 2019),
+        article("10.1/e", "Comment on slow growth on cold stones", "Senn", 2019),
+        article("10.1/f", "Spores in the wind", "Velm", 2019),
+        article("10.1/g", "A survey of lichens on sea cliffs between two long northern fjords", "Tarn", 2018),
         {"DOI": "10.1/citing", "reference": references},
     ]
     matches = match_by_text(works_of(spark, items, UNSTRUCTURED_FIELDS))
@@ -105,6 +114,12 @@ def test_authors_are_linked_by_evidence_and_kept_apart_by_identifiers(spark):
         "namesake south": [person("Li", "Orr", "0000-0000-0000-0002", "South College")],
         "colleague ida": [person("Ida", "Senn", None, "Moss Institute")],
         "colleague ivo": [person("Ivo", "Senn", None, "Moss Institute")],
+        "common name north": [person("Wei", "Wang", None, "North")],
+        "common name south": [person("Wei", "Wang", None, "South")],
+        "shared desk one": [person("Jo", "Rusk", "0000-0000-0000-0003", "Moss Institute")],
+        "shared desk two": [person("Jo", "Rusk", "0000-0000-0000-0004", "Moss Institute")],
+        "third at that desk a": [person("Jan", "Rusk", None, "Moss Institute")],
+        "third at that desk b": [person("JAN", "Rúsk", None, "School of Ferns, Moss Institute, Tarn")],
         "group a": [{"name": "The Moss Group"}],
         "group b": [{"name": "The Moss Group"}],
         "nameless": [{}],
@@ -119,6 +134,29 @@ def test_authors_are_linked_by_evidence_and_kept_apart_by_identifiers(spark):
     assert ("one person d", "0000-0000-0000-000X", 4) in mentions
 
 
+def test_co_authors_count_wherever_they_stand_in_the_byline(spark):
+    def byline(number: int) -> list[dict]:
+        families = [f"First{number}", "Tarn", "Orr", f"Left{number}", "Velm", f"Right{number}", f"Last{number}"]
+        return [{"given": "J", "family": family} for family in families]
+
+    works = works_of(spark, [{"DOI": str(number), "author": byline(number)} for number in (1, 2)], AUTHOR_FIELDS)
+    assert values_of(author_persons(works).where("author_no = 5"), "mentions") == [(2,), (2,)]
+
+
+def test_affiliations_take_the_id_of_the_longest_known_name_in_them(spark):
+    def known(name: str, org_id: str) -> dict:
+        return {"name": name, "id": [{"id": "other", "id-type": "ISNI"}, {"id": org_id, "id-type": "ORG"}]}
+
+    deposited = [known("Moss Institute", "1"), known("North Moss Institute", "2"), known("Fern Lab", "3")]
+    names = ["The MOSS-institute, Tarn", "North Moss Institute", "Fern Lab, Moss Institute", "Moss Institutes", None]
+    items = [{"DOI": "a", "author": [None, {"affiliation": [*deposited, *({"name": name} for name in names)]}]}]
+    matched = match_organisations(works_of(spark, items, AFFILIATION_FIELDS))
+    assert [row[1:] for row in values_of(matched.where("author_no = 2"), "affiliation_no", "org_id", "origin")] == [
+        *((org_id, "deposited") for org_id in "123"),
+        *[("1", "matched"), ("2", "matched"), (None, "ambiguous"), (None, "unmatched"), (None, "unmatched")],
+    ]
+
+
 def test_persons_agree_with_identifiers_that_were_held_out(spark, large_data_dir):
     works = materialize(Dataset(spark, large_data_dir).registry_works(*AUTHOR_FIELDS))
     blinded = works.withColumn("author", F.transform("author", lambda a: a.withField("orcid", F.lit(""))))

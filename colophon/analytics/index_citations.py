@@ -1,13 +1,16 @@
 """The citation graph of the index. Each function takes current works with their ``referenced_works``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from colophon.functions.text import doi_key
 from colophon.operators.components import connected_components
 from colophon.operators.graph import nearest_targets, page_rank
 from colophon.operators.joins import lookup
 from colophon.sources.workspace import materialize
 
+_ARTICLES_PER_BLOCK = 64
+
 
 def citation_graph(works: DataFrame) -> DataFrame:
     """The distinct links from a citing ``source`` to a cited ``target``, both among the stored works."""
@@ -63,3 +66,53 @@ def retraction_distances(works: DataFrame) -> DataFrame:
     works = materialize(works.select("work_id", "is_retracted", "referenced_works"))
     reached = nearest_targets(citation_graph(works), works.where("is_retracted").selectExpr("work_id AS node"))
     return reached.selectExpr("node AS work_id", "distance", "nearest AS nearest_retracted")
+
+
+def doi_links(works: DataFrame) -> DataFrame:
+    """The citations among stored works as ``citing_doi`` and ``cited_doi``, where both have one and they differ."""
+    named = works.withColumn("doi", doi_key(F.col("doi"))).where("doi IS NOT NULL")
+    references = named.selectExpr("doi AS citing_doi", "explode(array_distinct(referenced_works)) AS work_id")
+    links = lookup(references, named.selectExpr("work_id", "doi AS cited_doi"), ["work_id"])
+    return links.where("citing_doi != cited_doi").drop("work_id")
+
+
+def most_co_cited(works: DataFrame, limit: int = 10) -> DataFrame:
+    """For each work that ``is_article``, the other articles that most works cite together with it.
+
+    ``similarity`` is the cosine of the two articles' sets of citers. Ties go to the least id.
+    """
+    works = materialize(works.select("work_id", "is_article", "referenced_works"))
+    # Pairs are counted by number, which is a fifth of the size of an id and sorts in the same order.
+    numbered = materialize(works.where("is_article").select("work_id").orderBy("work_id"))
+    numbered = materialize(numbered.withColumn("article", F.monotonically_increasing_id()))
+    references = works.selectExpr("work_id AS citer", "explode(array_distinct(referenced_works)) AS work_id")
+    citations = materialize(lookup(references.where("citer != work_id"), numbered, ["work_id"]))
+    articles = materialize(citations.groupBy("article", "work_id").agg(F.count("*").alias("citers")))
+
+    pairs = _co_citation_counts(citations).selectExpr(
+        "inline(array(struct(a AS article, b AS related), struct(b AS article, a AS related)))", "co_citations"
+    )
+    # Each task keeps only its own best few of an article, so an article that is cited with all others is no burden.
+    rank = F.row_number().over(Window.partitionBy("article").orderBy(F.desc("co_citations"), "related"))
+    best = materialize(pairs.withColumn("related_rank", rank).where(F.col("related_rank") <= limit))
+    named = lookup(best, articles.toDF("related", "related_id", "related_citers"), ["related"])
+    named = named.join(articles, "article")
+    similarity = "co_citations / sqrt(citers * related_citers) AS similarity"
+    return named.selectExpr("work_id", "related_rank", "related_id", "co_citations", similarity)
+
+
+def _co_citation_counts(citations: DataFrame) -> DataFrame:
+    """The number of citers of each two articles ``a < b``. A long list is paired up block by block, in many tasks."""
+    size = _ARTICLES_PER_BLOCK
+    lists = citations.groupBy("citer").agg(F.sort_array(F.collect_list("article")).alias("cited"))
+    blocks = f"transform(sequence(1, size(cited), {size}), start -> slice(cited, start, {size}))"
+    block_pairs = (
+        lists.where("size(cited) > 1")
+        .selectExpr(f"{blocks} AS blocks")
+        .selectExpr("blocks", "posexplode(blocks) AS (at, block_a)")
+        .selectExpr("block_a", "explode(slice(blocks, at + 1, size(blocks))) AS block_b")
+        .groupBy("block_a", "block_b")
+        .count()
+    )
+    pairs = block_pairs.withColumn("a", F.explode("block_a")).withColumn("b", F.explode("block_b")).where("a < b")
+    return pairs.groupBy("a", "b").agg(F.sum("count").alias("co_citations"))

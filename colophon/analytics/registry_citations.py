@@ -5,6 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from colophon.analytics.index_citations import doi_links
 from colophon.functions.expressions import merge_group, value_counts
 from colophon.functions.text import doi_key
 from colophon.operators.joins import lookup
@@ -28,6 +29,24 @@ def resolved_links(works: DataFrame) -> DataFrame:
     )
 
 
+def merged_links(works: DataFrame, index_works: DataFrame) -> DataFrame:
+    """Each citation between two DOIs that is ``in_registry``, ``in_index`` or both.
+
+    It is ``comparable`` if both sources know both DOIs, so that a source which lacks it has a real gap.
+    """
+    works = materialize(works.select("doi", _cited_dois().alias("cited")))
+    index_works = materialize(index_works.select("work_id", "doi", "referenced_works"))
+    deposited = works.selectExpr("doi AS citing_doi", "explode(cited) AS cited_doi").where("cited_doi != citing_doi")
+    links = deposited.withColumn("deposited", F.lit(True)).union(doi_links(index_works).select("*", F.lit(False)))
+    sources = F.expr("bool_or(deposited) AS in_registry"), F.expr("bool_or(NOT deposited) AS in_index")
+    links = materialize(links.groupBy("citing_doi", "cited_doi").agg(*sources))
+
+    shared = materialize(works.select("doi").intersect(index_works.select(doi_key(F.col("doi")))))
+    marked = lookup(links, shared.selectExpr("doi AS cited_doi", "true AS cited_shared"), ["cited_doi"], "left")
+    marked = marked.join(shared.selectExpr("doi AS citing_doi", "true AS citing_shared"), "citing_doi", "left")
+    return marked.selectExpr(*links.columns, "coalesce(citing_shared AND cited_shared, false) AS comparable")
+
+
 RETRACTION_FIELDS = ("issued", "reference.doi", "update_to.doi", "update_to.type", "update_to.updated")
 
 

@@ -52,3 +52,16 @@ def retraction_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every work that builds on a retracted work through a chain of citations, and how directly."""
     works = Dataset(spark, data_dir).index_works("referenced_works", "is_retracted")
     return index_citations.retraction_distances(works)
+
+
+def merge_citation_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store one DOI-to-DOI citation table from registry and index, which shows what each source lacks."""
+    data = Dataset(spark, data_dir)
+    works, index_works = data.registry_works("reference.doi"), data.index_works("doi", "referenced_works")
+    return replace_table(registry_citations.merged_links(works, index_works), data.workspace.table("citations"))
+
+
+def co_cited_works(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Related reading: for each research article, the ten that are most often cited together with it."""
+    scored = classify(Dataset(spark, data_dir).current_inputs("referenced_works"), BASELINE_MODEL)
+    return index_citations.most_co_cited(scored.withColumn("is_article", F.expr("eligible AND is_research")))

@@ -78,3 +78,26 @@ reached (work_id, distance, nearest_retracted) USING KEY (work_id) AS (
     SELECT source, min(distance) + 1, min(nearest_retracted) FROM reached JOIN links ON target = work_id
     WHERE source NOT IN (SELECT work_id FROM recurring.reached) GROUP BY source)
 FROM reached"""
+
+MERGE_CITATION_SOURCES = f"""{_DOI_LINKS}, {INDEX},
+named AS MATERIALIZED (SELECT work_id, lower(doi) AS doi, referenced_works FROM current_lines WHERE doi != ''),
+shared AS (SELECT doi FROM works INTERSECT SELECT doi FROM named),
+both_sources AS (
+    SELECT citing_doi, cited_doi, true AS deposited FROM links
+    UNION ALL
+    SELECT citing_doi, doi, false
+    FROM (SELECT doi AS citing_doi, unnest(referenced_works) AS work_id FROM named) JOIN named USING (work_id)
+    WHERE citing_doi != doi)
+SELECT citing_doi, cited_doi, bool_or(deposited) AS in_registry, bool_or(NOT deposited) AS in_index,
+    citing_doi IN (FROM shared) AND cited_doi IN (FROM shared) AS comparable
+FROM both_sources GROUP BY 1, 2"""
+
+CO_CITED_WORKS = f"""{_GRAPH},
+cited AS MATERIALIZED (
+    SELECT *, count(*) OVER (PARTITION BY target) AS citers
+    FROM links WHERE target IN (SELECT work_id FROM scored WHERE is_research))
+SELECT a.target AS work_id,
+    row_number() OVER (PARTITION BY a.target ORDER BY count(*) DESC, b.target)::INT AS related_rank,
+    b.target AS related_id, count(*) AS co_citations, count(*) / sqrt(max(a.citers * b.citers)) AS similarity
+FROM cited AS a JOIN cited AS b ON a.source = b.source AND a.target != b.target
+GROUP BY a.target, b.target QUALIFY related_rank <= 10"""

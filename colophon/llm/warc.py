@@ -23,6 +23,7 @@ from colophon.llm.warc_format import (
     split_message,
 )
 from colophon.operators.joins import lookup
+from colophon.sources.files import escape_glob, matches, move_if_present
 
 # The standard's name for a revisit whose payload equals that of an earlier record.
 _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -63,8 +64,7 @@ def write_archives(pages: DataFrame, folder: str, options: ArchiveOptions | None
     ``page_id`` is the smallest. Signs that a URI cannot hold are percent-encoded, and a null or empty
     ``url`` is ``about:blank``. Other columns are ignored, and an empty table gives a folder without records.
 
-    Each part file is one ``.warc.zst`` archive. Spark names and commits them, so a retried task leaves
-    no second copy.
+    Spark writes and commits the archives, so a retried task leaves no second copy.
     """
     options = options or ArchiveOptions()
     rows = pages.select(F.col("page_id").cast("long"), text_bytes("url"), text_bytes("html"))
@@ -85,6 +85,8 @@ def write_archives(pages: DataFrame, folder: str, options: ArchiveOptions | None
             rows = lookup(rows, responses, ["digest"], "left")
         archives = rows.drop("digest").mapInArrow(archive, "value binary")
         archives.select(F.col("value").cast("string")).write.option("maxRecordsPerFile", 1).text(folder, "none", "\n")
+    for path in matches(pages.sparkSession, f"{escape_glob(folder)}/part-*.txt"):
+        move_if_present(pages.sparkSession, path, f"{path.removesuffix('.txt')}.warc.zst")
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:

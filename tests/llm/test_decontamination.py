@@ -28,7 +28,8 @@ def benchmark(spark, rows: Rows):
 
 def sequences(values: list[list[int]]) -> Sequences:
     lengths = np.array([len(value) for value in values])
-    return Sequences(np.array([word for value in values for word in value], np.uint64), offsets_of(lengths)[:-1], lengths)
+    words = np.array([word for value in values for word in value], np.uint64)
+    return Sequences(words, offsets_of(lengths)[:-1], lengths)
 
 
 @settings(max_examples=200)

@@ -47,7 +47,7 @@ def test_each_archive_has_a_dictionary_and_a_frame_per_record(spark, data_dir, t
     pages, folder = plans.read_table(spark, data_dir, "pages"), tmp_path / "archives"
     write_archives(pages, str(folder), ArchiveOptions(archive_bytes=300_000))
     records = read_archives(spark, str(folder)).collect()
-    files, with_dictionary, without = list(folder.glob("part-*")), 0, 0
+    files, with_dictionary, without = list(folder.glob("*.warc.zst")), 0, 0
     assert len(files) > 1 and len(records) == pages.count()
     for file in files:
         archive = file.read_bytes()

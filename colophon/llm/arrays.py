@@ -78,6 +78,20 @@ def equal_pairs(probes: np.ndarray, ordered: np.ndarray) -> tuple[np.ndarray, np
     return owners(counts), ranges(first, counts)
 
 
+class HashFilter:
+    """A table of flags that has every given hash, and about one in fifty others."""
+
+    def __init__(self, hashes: np.ndarray):
+        self._shift = 64 - (32 * len(hashes) + 1).bit_length()
+        flags = np.zeros(1 << 64 - self._shift, bool)
+        flags[hashes >> self._shift] = True
+        self._flags = np.packbits(flags, bitorder="little")
+
+    def may_have(self, hashes: np.ndarray) -> np.ndarray:
+        places = (hashes >> self._shift).view(np.int64)
+        return (self._flags[places >> 3] >> (places & 7).astype(np.uint8) & 1).view(bool)
+
+
 def lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     """The consecutive parts of ``values`` as an Arrow column of lists."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from colophon.llm.arrays import GOLDEN, equal_pairs, mix, offsets_of, ranges, slices
+from colophon.llm.arrays import GOLDEN, HashFilter, equal_pairs, mix, offsets_of, ranges, slices
 
 _SAMPLED_COORDINATES = 4
 _TABLES_PER_WALK = 8
@@ -54,14 +54,16 @@ class WalkIndex:
         keys = np.concatenate([self._keys(items[part]) for part in self._steps(items)]).ravel()
         order = np.argsort(keys)
         self._sorted_keys, self._items = keys[order], (order // (walks * _TABLES_PER_WALK)).astype(np.int32)
+        self._filter = HashFilter(keys)
 
     def candidates(self, windows: Sequences) -> tuple[np.ndarray, np.ndarray]:
         """The distinct pairs of a window and an item that agree in one of the tables."""
         pairs = [np.empty(0, np.int64)]
         for part in self._steps(windows):
             keys = self._keys(windows[part])
-            probes, entries = equal_pairs(keys.ravel(), self._sorted_keys)
-            pairs.append(np.unique(part.start + probes // keys.shape[1] << 32 | self._items[entries]))
+            numbers, tables = np.nonzero(self._filter.may_have(keys))
+            probes, entries = equal_pairs(keys[numbers, tables], self._sorted_keys)
+            pairs.append(np.unique((part.start + numbers[probes]) << 32 | self._items[entries]))
         return np.divmod(np.concatenate(pairs), 1 << 32)
 
     def _steps(self, sequences: Sequences) -> list[slice]:

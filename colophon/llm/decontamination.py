@@ -2,7 +2,7 @@
 
 Every word of a document starts an item-sized window. Windows are embedded by random walks and looked
 up in the hash tables of ``cgk``, and each candidate is confirmed by its exact edit distance. Before
-that, a count of word pairs sets aside the windows that provably start no match.
+that, a count of shared word pairs and triples sets aside the windows that provably start no match.
 
 The benchmark is broadcast in blocks of a measured size, so the documents are never shuffled.
 """
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from colophon.llm.arrays import lists, offsets_of, ranges, rolling_hashes, run_offsets, structs
+from colophon.llm.arrays import HashFilter, lists, offsets_of, ranges, rolling_hashes, run_offsets, structs
 from colophon.llm.cgk import Sequences, index_for_recall, least_edit_distances
 from colophon.llm.frames import broadcast, map_texts, text_bytes
 from colophon.llm.scratch import Scratch
@@ -24,6 +24,7 @@ from colophon.llm.texts import WITHOUT_PUNCTUATION, Texts
 _MATCHES = "array<struct<item_id: long, edits: long>>"
 # Items share an index if their lengths differ by less than this factor.
 _LENGTH_RATIO = 1.25
+_GRAM_WORDS = (2, 3)
 _SEARCH_BYTES = 2 << 20
 
 
@@ -85,16 +86,12 @@ class _BenchmarkBlock:
         searched = np.flatnonzero(sequences.lengths >= options.min_words)
         sizes = np.floor(np.log(sequences.lengths[searched]) / np.log(_LENGTH_RATIO))
         self._classes = [_LengthClass(sequences, searched[sizes == size], options) for size in np.unique(sizes)]
-
-        pairs = rolling_hashes(sequences.words, 2)[ranges(sequences.starts[searched], sequences.lengths[searched] - 1)]
-        self._pair_bits = (32 * len(pairs) + 1).bit_length()
-        self._has_pair = np.zeros(1 << self._pair_bits, bool)
-        self._has_pair[pairs >> 64 - self._pair_bits] = True
+        self._grams = {size: _gram_filter(sequences[searched], size) for size in _GRAM_WORDS}
 
     def search(self, texts: Texts) -> pa.ListArray:
         documents = _word_sequences(texts)
-        known_pairs = offsets_of(self._has_pair[rolling_hashes(documents.words, 2) >> 64 - self._pair_bits])
-        found = [length_class.search(documents, known_pairs) for length_class in self._classes]
+        known = {n: offsets_of(grams.may_have(rolling_hashes(documents.words, n))) for n, grams in self._grams.items()}
+        found = [length_class.search(documents, known) for length_class in self._classes]
         found = np.unique(np.concatenate([np.empty((0, 3), np.int64), *found]), axis=0)
         numbers, items, edits = found[run_offsets(found[:, 0] << 32 | found[:, 1])[:-1]].T
         matches = structs(item_id=self._item_ids.take(items), edits=edits)
@@ -106,17 +103,18 @@ class _LengthClass:
         self._numbers, self._items = numbers, benchmark[numbers]
         self._edits = np.floor(self._items.lengths * options.max_edit_share + 1e-9).astype(np.int64)
         self._index = index_for_recall(self._items, self._edits, options.target_recall, options.seed)
-        # An edit spoils at most two of an item's word pairs, and makes the match at most one word longer.
-        self._least_pairs = (self._items.lengths - 1 - 2 * self._edits).min()
-        self._most_pairs = (self._items.lengths - 1 + self._edits).max()
 
-    def search(self, documents: Sequences, known_pairs: np.ndarray) -> np.ndarray:
+    def search(self, documents: Sequences, known: dict[int, np.ndarray]) -> np.ndarray:
         """Rows of a document's number, an item's number and their distance at one place.
 
-        ``known_pairs`` counts the word pairs before each word that may occur in the benchmark.
+        ``known[n]`` counts the n-grams before each word that may occur in the benchmark.
         """
-        ahead = np.append(known_pairs, np.full(self._most_pairs, known_pairs[-1]))[self._most_pairs :]
-        starts = np.flatnonzero((ahead - known_pairs)[: len(documents.words)] >= self._least_pairs)
+        starts = np.arange(len(documents.words))
+        for size, counts in known.items():
+            # An edit spoils at most n of an item's n-grams, and makes the match at most one word longer.
+            grams = np.maximum(self._items.lengths - size + 1, 0)
+            ahead = counts.take(starts + (grams + self._edits).max(), mode="clip") - counts.take(starts, mode="clip")
+            starts = starts[ahead >= (grams - size * self._edits).min()]
         document_ends = documents.starts + documents.lengths
         numbers = np.searchsorted(document_ends, starts, "right")
         windows = Sequences(documents.words, starts, np.minimum(document_ends[numbers] - starts, self._index.width))
@@ -132,3 +130,7 @@ class _LengthClass:
 def _word_sequences(texts: Texts) -> Sequences:
     words = texts.words(WITHOUT_PUNCTUATION)
     return Sequences(words.spelled.hashes(), words.bounds[:-1], words.counts)
+
+
+def _gram_filter(items: Sequences, size: int) -> HashFilter:
+    return HashFilter(rolling_hashes(items.words, size)[ranges(items.starts, np.maximum(items.lengths - size + 1, 0))])

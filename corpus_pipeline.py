@@ -16,7 +16,7 @@ from colophon.llm.frames import text_bytes
 from colophon.llm.language_id import drop_unidentified, train_language_filters
 from colophon.llm.near_dedup import drop_near_duplicates
 from colophon.llm.plans import read_table, standard_tokenizer
-from colophon.llm.scratch import Scratch
+from colophon.llm.scratch import Scratch, temporary_scratch
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,8 +61,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, storing each result as Parquet in the shared folder."""
-    docs, scratch = read_table(spark, sf_dir, "documents"), Scratch(spark)
-    for _, stage in STAGES:
-        docs = scratch.store(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to ``documents``, storing each result as Parquet in the shared folder. The last one stays."""
+    docs = read_table(spark, sf_dir, "documents")
+    *filters, encode = (stage for _, stage in STAGES)
+    with temporary_scratch(spark) as scratch:
+        for stage in filters:
+            docs = scratch.store(stage(spark, docs, sf_dir))
+        return Scratch(spark).store(encode(spark, docs, sf_dir))

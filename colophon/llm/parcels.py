@@ -6,6 +6,7 @@ of a corpus.
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 
 from colophon.llm.arrays import run_offsets
 from colophon.llm.texts import Texts
@@ -17,13 +18,18 @@ def parcels(sender: int, addresses: np.ndarray, records: np.ndarray, texts: Text
     """One row for each distinct address, with its records and, if there are any, their texts."""
     order = np.argsort(addresses, kind="stable")
     runs = run_offsets(addresses[order])
-    count, texts = len(runs) - 1, None if texts is None else texts.take(order)
+    text = pa.nulls(len(runs) - 1, pa.binary())
+    if texts is not None:
+        texts = texts.take(order)
+        # The shuffle's own codec has no entropy coder, and barely shrinks scattered scraps of text.
+        bundles = Texts(texts.data, texts.offsets[runs]).to_arrow().to_pylist()
+        text = pa.array(map(zstandard.ZstdCompressor(level=1).compress, bundles), pa.binary())
     return pa.table(
         {
             "address": addresses[order[runs[:-1]]].astype(np.int32),
-            "sender": np.full(count, sender, np.int32),
+            "sender": np.full(len(text), sender, np.int32),
             "records": Texts(records.take(order).view(np.uint8), runs * records.itemsize).to_arrow(),
-            "text": pa.nulls(count, "binary") if texts is None else Texts(texts.data, texts.offsets[runs]).to_arrow(),
+            "text": text,
         }
     )
 
@@ -32,4 +38,5 @@ def open_parcels(rows: pa.Table, layout: np.dtype) -> tuple[np.ndarray, np.ndarr
     """All records, the sender of each, and the bytes of all their texts."""
     bundles = Texts.of(rows["records"])
     senders = np.repeat(rows["sender"].to_numpy(), bundles.lengths // layout.itemsize)
-    return bundles.data.view(layout), senders, Texts.of(rows["text"]).data
+    text = b"".join(map(zstandard.ZstdDecompressor().decompress, rows["text"].drop_null().to_pylist()))
+    return bundles.data.view(layout), senders, np.frombuffer(text, np.uint8)

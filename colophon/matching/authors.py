@@ -27,7 +27,8 @@ def author_persons(works: DataFrame) -> DataFrame:
     evidence, never compared in pairs.
 
     An equal name never joins two people with organisations. Someone without any joins a namesake
-    only if the evidence has shown all affiliated mentions of that full name to be one person.
+    only if the evidence has shown all affiliated mentions of that full name to be one person or, where
+    there are none, if the family name is so rare that it occurs with no other first name.
 
     ``person_id`` is the ORCID if one is known, else the person's least ``doi#author_no``.
     """
@@ -36,7 +37,7 @@ def author_persons(works: DataFrame) -> DataFrame:
     links = _evidence_links(mentions).union(by_orcid).distinct()
     components = connected_components(links).withColumnRenamed("node", "mention")
 
-    chained = mentions.drop("evidence").join(components, "mention", "left")
+    chained = mentions.drop("evidence", "organisations").join(components, "mention", "left")
     chained = _place_unaffiliated(materialize(chained.withColumn("component", F.coalesce("component", "mention"))))
     names = chained.groupBy("component").agg(
         F.expr("IF(min(orcid_key) = max(orcid_key), min(orcid_key), min(mention)) AS chain_id")
@@ -51,6 +52,7 @@ def _evidence_links(mentions: DataFrame) -> DataFrame:
     """Links within each group of equal evidence or, where that is in conflict, within its consistent parts."""
     parts = "array(array(evidence), array(evidence, first_name), array(evidence, first_name, orcid_key))"
     traces = mentions.selectExpr("mention", "orcid_key", "first_name", "explode(evidence) AS evidence")
+    traces = traces.unionByName(_names_of_identified_organisations(mentions))
     traces = traces.withColumn("part", F.explode(F.expr(parts))).drop("evidence")
     consistent = " AND ".join(f"min({name}) <=> max({name})" for name in ("orcid_key", "first_name"))
     groups = traces.groupBy("part").agg(
@@ -59,9 +61,25 @@ def _evidence_links(mentions: DataFrame) -> DataFrame:
     return lookup(traces, groups.where("links"), ["part"]).selectExpr("mention AS source", "target")
 
 
+def _names_of_identified_organisations(mentions: DataFrame) -> DataFrame:
+    """Further evidence for a mention with an organisation's id: the name that is most often deposited with it."""
+    entries = mentions.selectExpr("mention", "orcid_key", "first_name", "short_name", "inline(organisations)")
+    entries = entries.withColumn("id", F.explode("ids")).where("id != ''")
+    spellings = entries.select("id", F.explode("names").alias("name")).where("name IS NOT NULL").groupBy("id", "name")
+    usual = spellings.count().groupBy("id").agg(F.expr("max_by(name, (count, name)) AS name"))
+    named = lookup(entries.drop("names", "ids").where("short_name IS NOT NULL"), usual, ["id"])
+    return named.selectExpr("mention", "orcid_key", "first_name", "short_name || '|at ' || name AS evidence")
+
+
 def _place_unaffiliated(chained: DataFrame) -> DataFrame:
-    bearers = chained.where("affiliated AND full_name IS NOT NULL").groupBy("full_name")
-    homes = bearers.agg(F.expr("IF(min(component) = max(component), min(component), NULL) AS home"))
+    bearers = chained.where("full_name IS NOT NULL").groupBy("full_name", "family_name").agg(
+        F.expr("min(component) FILTER (WHERE affiliated) AS least"),
+        F.expr("max(component) FILTER (WHERE affiliated) AS greatest"),
+        F.expr("min(component) AS anyone"),
+    )
+    is_rare = "count(*) OVER (PARTITION BY family_name) = 1"
+    home = f"CASE WHEN least = greatest THEN least WHEN least IS NULL AND {is_rare} THEN anyone END"
+    homes = bearers.selectExpr("full_name", f"{home} AS home")
     moves = lookup(chained, homes, ["full_name"], "left").groupBy("component").agg(
         F.expr("IF(NOT bool_or(affiliated) AND min(home) = max(home), min(home), NULL) AS home")
     )
@@ -71,20 +89,25 @@ def _place_unaffiliated(chained: DataFrame) -> DataFrame:
 
 def _mentions(works: DataFrame) -> DataFrame:
     """One row per author mention, with an array of the ``evidence`` texts that can link it to others."""
-    context = f"""concat(
+    organisation = f"named_struct('names', {_organisation_names('a.name')}, 'ids', coalesce(a.id.id, array()))"
+    organisations = F.expr(f"coalesce(transform(person.affiliation, a -> {organisation}), array())")
+    context = """concat(
         transform(array_except(signature, array(short_name)), name -> 'with ' || name),
-        coalesce(transform({_organisations("person.affiliation.name")}, name -> 'at ' || name), array()),
-        coalesce(transform(flatten(array_compact(person.affiliation.id)).id, id -> 'in ' || nullif(id, '')), array()),
+        transform(flatten(organisations.names), name -> 'at ' || name),
+        transform(flatten(organisations.ids), id -> 'in ' || nullif(id, '')),
         array(IF(person.family IS NULL, 'as a group', NULL)))"""
-    return _byline_entries(works).selectExpr(
+    return _byline_entries(works).withColumn("organisations", organisations).selectExpr(
         "doi",
         "author_no",
+        "short_name",
+        "organisations",
         "person.given",
         "person.family",
         "person.orcid",
         "concat(doi, '#', author_no) AS mention",
         f"regexp_substr({plain_sql('person.given')}, '^[^ ]{{2,}}') AS first_name",
-        "short_name || '|' || first_name AS full_name",
+        f"{plain_sql('person.family')} AS family_name",
+        "family_name || '|' || first_name AS full_name",
         "coalesce(exists(person.affiliation, a -> a.name != '' OR array_size(a.id) > 0), false) AS affiliated",
         f"coalesce(regexp_substr(upper(person.orcid), '{_ORCID}'), nullif(trim(person.orcid), '')) AS orcid_key",
         f"array_distinct(array_compact(transform({context}, item -> short_name || '|' || item))) AS evidence",
@@ -101,9 +124,8 @@ def _byline_entries(works: DataFrame) -> DataFrame:
     return signed.selectExpr("doi", "signature", f"inline({entries})")
 
 
-def _organisations(addresses: str) -> str:
-    """Of each address, the parts between commas that name an organisation; the whole if none does."""
-    parts = f"transform(split(address, ','), part -> {plain_sql('part')})"
+def _organisation_names(address: str) -> str:
+    """The parts of an address, between commas, that name an organisation; the whole if none does."""
+    parts = f"transform(split({address}, ','), part -> {plain_sql('part')})"
     named = f"filter({parts}, part -> part RLIKE {literal(_ORGANISATION)})"
-    chosen = let_sql("named", named, f"IF(size(named) > 0, named, array({plain_sql('address')}))")
-    return f"flatten(transform({addresses}, address -> {chosen}))"
+    return let_sql("named", named, f"IF(size(named) > 0, named, array({plain_sql(address)}))")

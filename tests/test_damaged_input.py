@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import types as T
 
+from colophon.functions.registry_records import shard_normalizer
 from colophon.operators.csv_records import CsvDialect, csv_records
 from colophon.operators.index_works import parse_lines
 from colophon.operators.json_records import inspect_records
@@ -42,12 +43,25 @@ def test_index_and_delivery_lines(spark, damaged):
     assert dict(values_of(works)) == dict(values_of(records)) == objects
 
 
-@pytest.mark.parametrize("item_type", [T.VariantType(), T.StringType(), None], ids=["variant", "text", "struct"])
-def test_shards(spark, damaged, item_type):
-    def object_positions(value: object) -> list[bool] | None:
-        items = value.get("items") if isinstance(value, dict) else None
-        return [isinstance(item, dict) for item in items] if isinstance(items, list) else None
+def object_positions(value: object) -> list[bool] | None:
+    items = value.get("items") if isinstance(value, dict) else None
+    return [isinstance(item, dict) for item in items] if isinstance(items, list) else None
+
+
+def test_shards_for_the_export(damaged):
+    normalize = shard_normalizer()
+    for text, value in damaged.items():
+        if isinstance(value, ValueError):
+            with pytest.raises(ValueError):
+                normalize(text.encode())
+        elif (positions := object_positions(value)) is None:
+            assert normalize(text.encode()) is None
+        else:
+            assert list(normalize(text.encode())) == [number for number, found in enumerate(positions, 1) if found]
 
+
+@pytest.mark.parametrize("item_type", [T.VariantType(), None], ids=["variant", "struct"])
+def test_shards(spark, damaged, item_type):
     shards = frame(spark, "text string, file_text string", [(text, text) for text in damaged])
     parsed = parse_shards(shards, item_type or raw_item_type(works_schema("doi", "author.family")))
     found = values_of(parsed.selectExpr("text", "transform(items, item -> item IS NOT NULL) AS found"))

@@ -14,7 +14,7 @@ from colophon.functions.expressions import literal, utc_date, value_counts
 from colophon.functions.json_text import is_json_sql, parse_object_sql, quote_numbers_sql
 from colophon.functions.pages import page_count, page_range
 from colophon.functions.registry_fields import VALUE_RULES, snapshot_of
-from colophon.functions.registry_records import normalized_record
+from colophon.functions.registry_records import shard_normalizer
 from colophon.functions.text import strip_doi_prefix, word_count
 from colophon.operators.classify import is_research, override_rule
 from colophon.schemas import from_ddl
@@ -123,8 +123,9 @@ def test_value_rule_for_tables(spark, key):
 
 
 @pytest.mark.parametrize("key", RULE_CASES)
-def test_value_rule_for_exports(spark, key):
-    records = evaluate(spark, normalized_record(F.col("text")), [f'{{"{key}": {raw}}}' for raw in RULE_CASES[key]])
+def test_value_rule_for_exports(key):
+    items = ", ".join(f'{{"{key}": {raw}}}' for raw in RULE_CASES[key])
+    records = shard_normalizer()(f'{{"items": [{items}]}}'.encode()).values()
     expected = [value.isoformat() if isinstance(value, date) else value for value in RULE_CASES[key].values()]
     assert list(map(json.loads, records)) == [{key.lower(): value} for value in expected]
 

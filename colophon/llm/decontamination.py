@@ -4,6 +4,9 @@ Every word of a document starts an item-sized window. Windows are embedded by ra
 up in the hash tables of ``cgk``, and each candidate is confirmed by its exact edit distance. Before
 that, a count of shared word pairs and triples sets aside the windows that provably start no match.
 
+Walks drift apart over many edits, so a long item is indexed as several passages. If it matches, one of
+them has no more than its share of the edits; the distance is then computed for the whole item.
+
 The benchmark is broadcast in blocks of a measured size, so the documents are never shuffled.
 """
 
@@ -15,14 +18,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from colophon.llm.arrays import HashFilter, lists, offsets_of, ranges, rolling_hashes, run_offsets, structs
+from colophon.llm.arrays import HashFilter, lists, offsets_of, owners, ranges, rolling_hashes, run_offsets, structs
 from colophon.llm.cgk import Sequences, index_for_recall, least_edit_distances
 from colophon.llm.frames import broadcast, map_texts, text_bytes
 from colophon.llm.scratch import Scratch
 from colophon.llm.texts import WITHOUT_PUNCTUATION, Texts
 
 _MATCHES = "array<struct<item_id: long, edits: long>>"
-# Items share an index if their lengths differ by less than this factor.
+_PASSAGE_WORDS = 64
+# Passages share an index if their lengths differ by less than this factor.
 _LENGTH_RATIO = 1.25
 _GRAM_WORDS = (2, 3)
 _SEARCH_BYTES = 2 << 20
@@ -82,49 +86,75 @@ class _BenchmarkBlock:
     def __init__(self, items: pa.Table, options: SearchOptions):
         items = items.sort_by([("item_id", "ascending"), ("text", "ascending")])
         self._item_ids = pa.array(items["item_id"].to_pylist(), pa.int64())
-        sequences = _word_sequences(Texts.of(items["text"]))
-        searched = np.flatnonzero(sequences.lengths >= options.min_words)
-        sizes = np.floor(np.log(sequences.lengths[searched]) / np.log(_LENGTH_RATIO))
-        self._classes = [_LengthClass(sequences, searched[sizes == size], options) for size in np.unique(sizes)]
-        self._grams = {size: _gram_filter(sequences[searched], size) for size in _GRAM_WORDS}
+        self._items = _word_sequences(Texts.of(items["text"]))
+        self._edits = _allowed_edits(self._items, options)
+
+        lengths = self._items.lengths
+        counts = np.where(lengths >= options.min_words, -(-lengths // _PASSAGE_WORDS), 0)
+        self._owners = owners(counts)
+        first, last = ((ranges(edge, counts) * lengths[self._owners]) // counts[self._owners] for edge in (0, 1))
+        self._shifts = first
+        passages = Sequences(self._items.words, self._items.starts[self._owners] + first, last - first)
+        self._classes = [_LengthClass(passages, numbers, options) for numbers in _by_length(passages.lengths)]
+        self._grams = {size: _gram_filter(passages, size) for size in _GRAM_WORDS}
 
     def search(self, texts: Texts) -> pa.ListArray:
         documents = _word_sequences(texts)
         known = {n: offsets_of(grams.may_have(rolling_hashes(documents.words, n))) for n, grams in self._grams.items()}
-        found = [length_class.search(documents, known) for length_class in self._classes]
-        found = np.unique(np.concatenate([np.empty((0, 3), np.int64), *found]), axis=0)
+        hits = [length_class.search(documents, known) for length_class in self._classes]
+        found = np.unique(self._verify(documents, *np.concatenate([np.empty((0, 3), np.int64), *hits]).T), axis=0)
         numbers, items, edits = found[run_offsets(found[:, 0] << 32 | found[:, 1])[:-1]].T
         matches = structs(item_id=self._item_ids.take(items), edits=edits)
         return lists(matches, np.searchsorted(numbers, np.arange(len(texts) + 1)))
 
+    def _verify(self, documents: Sequences, numbers: np.ndarray, passages: np.ndarray, hits: np.ndarray) -> np.ndarray:
+        """Rows of a document's number, an item's number and their distance around a hit, if that is allowed."""
+        items = self._owners[passages]
+        # Hits that put an item's start within the same item-sized stretch are verified together.
+        stretches = (hits - self._shifts[passages] - documents.starts[numbers]) // self._items.lengths[items]
+        numbers, items, stretches = np.unique(np.column_stack([numbers, items, stretches]), axis=0).T
+        lengths, allowed = self._items.lengths[items], self._edits[items]
+        margins = allowed + np.minimum(lengths, _PASSAGE_WORDS)
+        first = np.maximum(stretches * lengths - margins, 0)
+        last = np.minimum((stretches + 2) * lengths + margins, documents.lengths[numbers])
+        regions, edits = Sequences(documents.words, documents.starts[numbers] + first, last - first), allowed + 1
+        possible = np.flatnonzero(regions.lengths >= lengths - allowed)
+        for alike in (possible[group] for group in _by_length(lengths[possible])):
+            edits[alike] = least_edit_distances(self._items[items[alike]], regions[alike])
+        return np.column_stack([numbers, items, edits])[edits <= allowed]
+
 
 class _LengthClass:
-    def __init__(self, benchmark: Sequences, numbers: np.ndarray, options: SearchOptions):
-        self._numbers, self._items = numbers, benchmark[numbers]
-        self._edits = np.floor(self._items.lengths * options.max_edit_share + 1e-9).astype(np.int64)
-        self._index = index_for_recall(self._items, self._edits, options.target_recall, options.seed)
+    def __init__(self, passages: Sequences, numbers: np.ndarray, options: SearchOptions):
+        self._numbers, self._lengths = numbers, passages.lengths[numbers]
+        self._edits = _allowed_edits(passages[numbers], options)
+        self._index = index_for_recall(passages[numbers], self._edits, options.target_recall, options.seed)
 
     def search(self, documents: Sequences, known: dict[int, np.ndarray]) -> np.ndarray:
-        """Rows of a document's number, an item's number and their distance at one place.
+        """Rows of a document's number, a passage's number and the word at which a window resembles it.
 
         ``known[n]`` counts the n-grams before each word that may occur in the benchmark.
         """
         starts = np.arange(len(documents.words))
         for size, counts in known.items():
-            # An edit spoils at most n of an item's n-grams, and makes the match at most one word longer.
-            grams = np.maximum(self._items.lengths - size + 1, 0)
+            # An edit spoils at most n of a passage's n-grams, and makes the match at most one word longer.
+            grams = np.maximum(self._lengths - size + 1, 0)
             ahead = counts.take(starts + (grams + self._edits).max(), mode="clip") - counts.take(starts, mode="clip")
             starts = starts[ahead >= (grams - size * self._edits).min()]
         document_ends = documents.starts + documents.lengths
         numbers = np.searchsorted(document_ends, starts, "right")
         windows = Sequences(documents.words, starts, np.minimum(document_ends[numbers] - starts, self._index.width))
+        hits, passages = self._index.candidates(windows)
+        return np.column_stack([numbers[hits], self._numbers[passages], starts[hits]])
+
+
+def _allowed_edits(sequences: Sequences, options: SearchOptions) -> np.ndarray:
+    return np.floor(sequences.lengths * options.max_edit_share + 1e-9).astype(np.int64)
+
 
-        hits, items = self._index.candidates(windows)
-        starts, numbers, allowed = starts[hits], numbers[hits], self._edits[items]
-        first = np.maximum(starts - self._items.lengths[items] - allowed, documents.starts[numbers])
-        last = np.minimum(starts + 2 * self._items.lengths[items] + allowed, document_ends[numbers])
-        edits = least_edit_distances(self._items[items], Sequences(documents.words, first, last - first))
-        return np.column_stack([numbers, self._numbers[items], edits])[edits <= allowed]
+def _by_length(lengths: np.ndarray) -> list[np.ndarray]:
+    classes = np.floor(np.log(lengths) / np.log(_LENGTH_RATIO))
+    return [np.flatnonzero(classes == number) for number in np.unique(classes)]
 
 
 def _word_sequences(texts: Texts) -> Sequences:

@@ -75,6 +75,15 @@ def test_odd_rows_on_both_sides(spark):
     assert bag(drop_contaminated(docs, items)) == bag(with_clashing_columns(documents(spark, clean)))
 
 
+def test_a_long_item_must_match_as_a_whole(spark):
+    generator = random.Random(3)
+    item = prose(generator, 2_000).split()
+    every_fifth_changed = " ".join("changed" if place % 5 == 2 else word for place, word in enumerate(item))
+    rows = [(1, f"{prose(generator, 3_333)} {every_fifth_changed}"), (2, " ".join(item[:1_500] + ["other"] * 600))]
+    found = find_benchmark_items(documents(spark, rows), benchmark(spark, [(7, " ".join(item))]))
+    assert {row.doc_id: row.matches for row in found.collect()} == {1: [(7, 400)], 2: []}
+
+
 def test_empty_tables(spark):
     rows = [(1, prose(random.Random(2), 30))]
     assert find_benchmark_items(documents(spark, []), benchmark(spark, rows)).collect() == []

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from colophon.llm.arrays import lists, numbered, ranges, run_offsets, slices, structs
 from colophon.llm.frames import document_id, text_bytes
-from colophon.llm.parcels import PARCEL_SCHEMA, open_parcels, parcels
+from colophon.llm.parcels import PARCEL_SCHEMA, open_parcels, parcels, unzipped, zipped
 from colophon.llm.scratch import share_count
 from colophon.llm.texts import Texts
 
@@ -102,7 +102,8 @@ def remove_repeats(docs: DataFrame, method: Method, pack_bytes: int = PACK_BYTES
     texts = docs.select(document_id(), text_bytes())
     total_bytes = texts.agg(F.sum(F.length("text") + 16)).first()[0] or 0
     count = share_count(docs.sparkSession, total_bytes, pack_bytes)
-    packs = texts.withColumn("address", F.pmod(F.hash("doc_id", "text"), F.lit(count))).groupBy("address")
+    address = F.pmod(F.hash("doc_id", "text"), F.lit(count)).alias("address")
+    packs = texts.select(address, "doc_id", F.arrow_udf(zipped, "binary")("text").alias("text")).groupBy("address")
 
     def in_packs(received: DataFrame, step, schema: str) -> DataFrame:
         together = packs.cogroup(received.groupBy("address"))
@@ -123,7 +124,7 @@ class _Pack:
         self._address = rows["address"][0].as_py()
         self._doc_ids = self._rows["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy()
         self._method, self._addresses = method, addresses
-        self._units = method.units(Texts.of(self._rows["text"]))
+        self._units = method.units(unzipped(self._rows["text"]))
 
     def sightings(self) -> pa.Table:
         """Each distinct fingerprint, with how often it occurs here."""
@@ -199,7 +200,7 @@ class _Pack:
     def _send(
         self, pieces: np.ndarray, texts: Texts, routes: np.ndarray, wanted: np.ndarray, mail: list[pa.Table]
     ) -> None:
-        pieces["key"] = routes
+        pieces["key"] = routes * (pieces["lead"] != _SINGLE_WINDOW)
         mail.append(parcels(self._address, routes[wanted] >> 32, pieces[wanted], texts.take(np.flatnonzero(wanted))))
 
     def _covered_runs(self, verdicts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -15,28 +15,31 @@ PARCEL_SCHEMA = "address int, sender int, records binary, text binary"
 
 
 def parcels(sender: int, addresses: np.ndarray, records: np.ndarray, texts: Texts | None = None) -> pa.Table:
-    """One row for each distinct address, with its records and, if there are any, their texts."""
+    """One row for each distinct address, with its records. If they have texts, both are zipped."""
     order = np.argsort(addresses, kind="stable")
     runs = run_offsets(addresses[order])
-    text = pa.nulls(len(runs) - 1, pa.binary())
+    bundles = Texts(records.take(order).view(np.uint8), runs * records.itemsize).to_arrow()
+    text = pa.nulls(len(bundles), pa.binary())
     if texts is not None:
         texts = texts.take(order)
-        # The shuffle's own codec has no entropy coder, and barely shrinks scattered scraps of text.
-        bundles = Texts(texts.data, texts.offsets[runs]).to_arrow().to_pylist()
-        text = pa.array(map(zstandard.ZstdCompressor(level=1).compress, bundles), pa.binary())
-    return pa.table(
-        {
-            "address": addresses[order[runs[:-1]]].astype(np.int32),
-            "sender": np.full(len(text), sender, np.int32),
-            "records": Texts(records.take(order).view(np.uint8), runs * records.itemsize).to_arrow(),
-            "text": text,
-        }
-    )
+        bundles, text = zipped(bundles), zipped(Texts(texts.data, texts.offsets[runs]).to_arrow())
+    senders = np.full(len(bundles), sender, np.int32)
+    columns = [addresses[order[runs[:-1]]].astype(np.int32), senders, bundles, text]
+    return pa.table(columns, ["address", "sender", "records", "text"])
 
 
 def open_parcels(rows: pa.Table, layout: np.dtype) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All records, the sender of each, and the bytes of all their texts."""
-    bundles = Texts.of(rows["records"])
+    """All records, the sender of each, and the bytes of their texts. All the parcels have texts, or none has."""
+    texts = unzipped(rows["text"].drop_null())
+    bundles = unzipped(rows["records"]) if len(texts) else Texts.of(rows["records"])
     senders = np.repeat(rows["sender"].to_numpy(), bundles.lengths // layout.itemsize)
-    text = b"".join(map(zstandard.ZstdDecompressor().decompress, rows["text"].drop_null().to_pylist()))
-    return bundles.data.view(layout), senders, np.frombuffer(text, np.uint8)
+    return bundles.data.view(layout), senders, texts.data
+
+
+def zipped(values: pa.Array) -> pa.Array:
+    """Each value compressed. The shuffle's own codec has no entropy coder, and does little for scraps of text."""
+    return pa.array(map(zstandard.ZstdCompressor(level=1).compress, values.to_pylist()), pa.binary())
+
+
+def unzipped(values: pa.ChunkedArray) -> Texts:
+    return Texts.of(pa.array(map(zstandard.ZstdDecompressor().decompress, values.to_pylist()), pa.large_binary()))

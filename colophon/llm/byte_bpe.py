@@ -12,9 +12,9 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from colophon.llm.arrays import lists, offsets_of, ranges, slices
+from colophon.llm.arrays import lists, offsets_of, ranges, slices, structs
 from colophon.llm.bpe_merges import PairRanks, merge_pieces
-from colophon.llm.frames import broadcast, map_texts
+from colophon.llm.frames import broadcast, map_texts, with_fields
 from colophon.llm.texts import Texts
 
 # The usual split for byte-level vocabularies: contractions, letters, digits, other signs and white space.
@@ -97,3 +97,14 @@ def decode_tokens(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
                 yield shared.value.decode(batch[part])
 
     return rows.withColumn("decoded", F.arrow_udf(decode, "binary")("token_ids"))
+
+
+def encode_and_decode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """``decode_tokens`` after ``encode_texts``, with one Python worker per task instead of two."""
+    shared = broadcast(docs.sparkSession, tokenizer)
+
+    def both_ways(texts: Texts) -> pa.StructArray:
+        ids = shared.value.encode(texts)
+        return structs(token_ids=ids, decoded=shared.value.decode(ids))
+
+    return with_fields(docs, map_texts(both_ways, "token_ids array<int>, decoded binary", _ENCODING_BYTES))

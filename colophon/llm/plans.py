@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from colophon.llm.byte_bpe import Tokenizer, decode_tokens, encode_texts
+from colophon.llm.byte_bpe import Tokenizer, encode_and_decode
 from colophon.llm.decontamination import find_benchmark_items
 from colophon.llm.exact_dedup import find_exact_duplicates
 from colophon.llm.language_id import identify_languages, train_language_filters
@@ -52,8 +52,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_bpe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document encoded into token ids, and these decoded again."""
-    tokenizer = standard_tokenizer()
-    coded = decode_tokens(encode_texts(read_table(spark, data_dir, "documents"), tokenizer), tokenizer)
+    coded = encode_and_decode(read_table(spark, data_dir, "documents"), standard_tokenizer())
     return coded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),

@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from colophon.llm import plans
-from colophon.llm.byte_bpe import SPLIT_PATTERN, Tokenizer, decode_tokens, encode_texts
+from colophon.llm.byte_bpe import SPLIT_PATTERN, Tokenizer, decode_tokens, encode_and_decode, encode_texts
 from tests.llm.corpora import bag, documents, odd_rows, texts, with_clashing_columns
 
 
@@ -70,7 +70,7 @@ def test_odd_rows_round_trip(spark, tokenizer, library):
     assert Counter((row.doc_id, row.text) for row in coded) == Counter(rows)
     for row in coded:
         assert (row.token_ids, row.decoded) == (library.encode_ordinary(row.text or ""), (row.text or "").encode())
-    assert decode_tokens(encode_texts(documents(spark, []), tokenizer), tokenizer).collect() == []
+    assert encode_and_decode(documents(spark, []), tokenizer).collect() == []
 
 
 def test_unknown_ids_are_refused(tokenizer):

@@ -78,6 +78,7 @@ def encode_texts(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
     The names of special tokens are ordinary text. Among pairs of equal rank the leftmost merges first.
     What counts as a letter or digit follows the Unicode version of the installed ``regex`` package.
+    Each row is encoded alone, so repeated rows repeat. Other columns stay, and an empty table stays empty.
     """
     shared = broadcast(docs.sparkSession, tokenizer)
     ids = map_texts(lambda texts: shared.value.encode(texts), "array<int>", _ENCODING_BYTES)

@@ -57,7 +57,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, options: SearchO
 
     Words are compared with A-Z in lower case, and ASCII punctuation separates them like white space.
     Matches are sorted by item. A null or empty text, on either side, matches nothing; repeated
-    benchmark rows count once, and a null ``item_id`` is reported as it is.
+    benchmark rows count once, and a null ``item_id`` is reported as it is. Each document is searched
+    alone and whole, so repeated rows repeat. Other columns stay, and an empty table stays empty.
     """
     spark, scratch = docs.sparkSession, Scratch(docs.sparkSession)
     items = benchmark.select(F.col("item_id").cast("long"), text_bytes()).distinct()

@@ -35,7 +35,8 @@ def find_exact_duplicates(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) ->
     Returns one row per input row: ``doc_id``, the group's largest id as ``keep_id``, its number of
     rows as ``group_size``, ``kept``, the ``text_sha256`` of the lower-cased text, and a ``text_hash``
     that tells apart rows with the same id. A null ``doc_id`` is the smallest, and rows that tie for
-    the largest are all ``kept``. A task holds at most ``bucket_bytes``, or eight records.
+    the largest are all ``kept``. A task holds at most ``bucket_bytes``, or eight records of any length.
+    Other columns are ignored, and an empty table gives no rows.
     """
     member = F.struct(document_id(), text_hash()).alias("member")
     rows = docs.select(member, text_bytes().alias("content"), document_id().alias("keep_id"))

@@ -108,7 +108,8 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     """Add ``lang_pred``, and as ``score`` the estimated share of the text's n-grams that are typical of it.
 
     A text that is null or has no letter is ``und`` with score 0, and so is every text if no language
-    was learned. A tie goes to the language with the most training text. Nothing is shuffled.
+    was learned. A tie goes to the language with the most training text. Each row is judged alone
+    and whole, however long, without a shuffle. Other columns stay, and an empty table stays empty.
     """
     shared = broadcast(docs.sparkSession, filters)
     return with_fields(docs, map_texts(lambda texts: shared.value.predict(texts), "lang_pred string, score double"))

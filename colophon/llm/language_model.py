@@ -74,7 +74,8 @@ def score_documents(docs: DataFrame, held_out: Column, options: ModelOptions = M
     ``n_known`` (those seen in training), ``train_tokens``, and two log10 probabilities of the text:
     ``base_score`` under an add-one unigram model, and ``score`` under the hidden Markov model.
     A null or empty text is the end token alone. Repeated rows count each time. Without training
-    rows no token is known, and ``score`` comes from the model's prior.
+    rows no token is known, and ``score`` comes from the model's prior. Scaling keeps the score of a very
+    long text finite. Other columns are ignored, and an empty table gives no rows.
     """
     spark, scratch = docs.sparkSession, Scratch(docs.sparkSession)
     rows = docs.select(document_id(), F.coalesce(held_out, F.lit(True)).alias("held_out"), text_bytes())

@@ -65,7 +65,8 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Returns one row per input row: ``doc_id``, ``n_shingles``, the group's smallest id as
     ``component_id``, whether the row has that id as ``kept``, and a ``text_hash`` that tells apart
-    rows with the same id. A null ``doc_id`` is the largest.
+    rows with the same id. A null ``doc_id`` is the largest, and rows that tie for the smallest are all
+    ``kept``. Texts of any length count whole, other columns are ignored, and an empty table gives no rows.
     """
     return _group_documents(docs, similarity).drop("kept_hash")
 

@@ -101,7 +101,8 @@ def find_secrets(docs: DataFrame, max_distance: int = 200) -> DataFrame:
 
     Positions count code points, and the end is exclusive. Findings are sorted by start, then in the
     order of ``RULES``. Parts link across a gap of at most ``max_distance``. Strong findings may overlap,
-    but a weak one yields to a finding of an earlier rule. A null or empty text has no findings.
+    but a weak one yields to a finding of an earlier rule. A null or empty text has no findings. Each row
+    is scanned alone and whole, so repeated rows repeat. Other columns stay, and an empty table stays empty.
     """
     return docs.withColumn("secrets", map_texts(lambda texts: _scan(texts, max_distance), _FINDINGS, _SCAN_BYTES))
 

@@ -27,7 +27,8 @@ def remove_repeated_words(docs: DataFrame, window: int = 20, pack_bytes: int = P
     white space and compared as written. A null text has none, and a text shorter than the window stays.
 
     Returns one row per input row: ``doc_id``, ``n_words``, the removed ``spans`` of word positions
-    (end exclusive), and as ``text`` the remaining words joined by one space.
+    (end exclusive), and as ``text`` the remaining words joined by one space. Texts of any length are
+    judged whole, other columns are ignored, and an empty table gives no rows.
     """
     if not 1 <= window <= MAX_WINDOW:
         raise ValueError(f"A window has 1 to {MAX_WINDOW} words")

@@ -29,7 +29,8 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 50, pack_bytes: int = P
     input. Rows that share a ``doc_id`` do not remove each other, and a null ``doc_id`` comes last.
 
     Returns one row per input row: ``doc_id``, ``n_bytes``, the maximal removed ``spans`` (end
-    exclusive), and the remaining bytes as ``kept``. A span may end inside a character.
+    exclusive), and the remaining bytes as ``kept``. A span may end inside a character. Texts of any
+    length are judged whole, other columns are ignored, and an empty table gives no rows.
     """
     if not MIN_WINDOW <= window <= MAX_WINDOW:
         raise ValueError(f"A window has {MIN_WINDOW} to {MAX_WINDOW} bytes")

@@ -24,7 +24,7 @@ from colophon.schemas import document_types_schema
 from colophon.sources.files import count_matches, escape_glob, make_folder, many_files, subfolders
 from colophon.sources.folders import date_of, read_index_dump, read_named_folders, write_named_folders
 from colophon.sources.publishing import LEDGER, QUARANTINE, check_output_folder, staged_output
-from colophon.sources.tables import quarantine_table, recover_table, replace_table, sibling_table
+from colophon.sources.tables import ensure_view, quarantine_table, recover_table, replace_table, sibling_table
 from colophon.sources.workspace import cached, materialize
 
 # The description of the classification table.
@@ -184,10 +184,7 @@ def merge_classifications(
             .select("work_id", "label.*", "merge_action")
         )
     replace_table(merged, versions)
-    spark.sql(
-        f"CREATE VIEW IF NOT EXISTS {table} COMMENT '{TABLE_DESCRIPTION}' "
-        f"AS SELECT * EXCEPT (eligible) FROM {versions} WHERE eligible"
-    )
+    ensure_view(spark, table, f"SELECT * EXCEPT (eligible) FROM {versions} WHERE eligible", TABLE_DESCRIPTION)
     return spark.table(table)
 
 

@@ -88,6 +88,12 @@ def drop_table(spark: SparkSession, table: str) -> None:
     _drop_unused_data(spark, table)
 
 
+def ensure_view(spark: SparkSession, name: str, query: str, description: str = "") -> None:
+    """Create a view unless there is one of that name. A table of that name is an error."""
+    if not spark.catalog.tableExists(name) or spark.catalog.getTable(name).tableType != "VIEW":
+        spark.sql(f"CREATE VIEW {name} COMMENT {literal(description)} AS {query}")
+
+
 def sibling_table(table: str, suffix: str) -> str:
     """The name of a companion table in the same database."""
     return f"{table[:-1]}{suffix}`" if table.endswith("`") else f"{table}{suffix}"

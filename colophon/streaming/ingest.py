@@ -13,7 +13,7 @@ from colophon.operators.json_records import json_records
 from colophon.operators.registry_feed import UPDATE_VERSION, checked_updates, unusable_updates, usable_updates
 from colophon.operators.registry_items import snapshot_shards
 from colophon.operators.registry_works import accepted_works, checked_works, rejected_works
-from colophon.sources.tables import quarantine_table, sibling_table
+from colophon.sources.tables import ensure_view, quarantine_table, sibling_table
 from colophon.sources.workspace import cached
 from colophon.streaming.sinks import COMPACT_AFTER_BATCHES, BatchTable, KeyedTable, each_batch
 
@@ -104,7 +104,7 @@ def classify_works(
     versions_name = sibling_table(table, "_versions")
     versions = KeyedTable(spark, versions_name, labels(scored).schema, "work_id", LINE_VERSION, compact_after)
     quarantine = BatchTable(spark, quarantine_table(table), malformed_lines(scored).schema)
-    spark.sql(f"CREATE VIEW IF NOT EXISTS {table} AS SELECT {', '.join(columns)} FROM {versions_name} WHERE eligible")
+    ensure_view(spark, table, f"SELECT {', '.join(columns)} FROM {versions_name} WHERE eligible")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from colophon.functions.expressions import identifier, literal
 from colophon.operators.newest import newest
-from colophon.sources.tables import sibling_table
+from colophon.sources.tables import ensure_view, sibling_table
 
 COMPACT_AFTER_BATCHES = 32
 
@@ -91,10 +91,7 @@ class KeyedTable:
         self._key, self._version, self._compact_after = key, version, compact_after
         others = ", ".join(identifier(column) for column in schema.names if column != key)
         winners = f"SELECT {key}, max_by(struct({others}), struct({', '.join(version)})) AS newest"
-        spark.sql(
-            f"CREATE VIEW IF NOT EXISTS {name} "
-            f"AS SELECT {key}, newest.* FROM ({winners} FROM {self._log_name} GROUP BY {key})"
-        )
+        ensure_view(spark, name, f"SELECT {key}, newest.* FROM ({winners} FROM {self._log_name} GROUP BY {key})")
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch's rows, and now and then compact the log."""

@@ -72,7 +72,7 @@ def test_free_text_references_in_several_styles(spark):
         "P. Tarn, Ann. Moss 20, 10 (2020).": "10.1/b",
         "Senn (2019) Comment on slow growth on cold stones. Annals of Moss 19": "10.1/e",
         "Velm (2019) Slow growth on cold stones II. Annals of Moss 19": None,
-        "Tarn (2018) A survey of lichens in city parks with notes on dogs. Annals of Moss 18": None,
+        "Tarn (2018) A census of lichens in city parks with notes on dogs. Annals of Moss 18": None,
     }
     references = [{"unstructured": text} for text in cases] + [{"DOI": "10.1/a", "unstructured": "known"}, None, {}]
     items = [
@@ -82,7 +82,7 @@ def test_free_text_references_in_several_styles(spark):
         article("10.1/d", "Editorial", "Orr", 2019),
         article("10.1/e", "Comment on slow growth on cold stones", "Senn", 2019),
         article("10.1/f", "Spores in the wind", "Velm", 2019),
-        article("10.1/g", "A survey of lichens on sea cliffs between two long northern fjords", "Tarn", 2018),
+        article("10.1/g", "A census of lichens on sea cliffs between two long northern fjords", "Tarn", 2018),
         {"DOI": "10.1/citing", "reference": references},
     ]
     matches = match_by_text(works_of(spark, items, UNSTRUCTURED_FIELDS))

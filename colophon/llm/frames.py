@@ -71,8 +71,9 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
 
 def one_row_each(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """For each ``doc_id`` and ``text_hash`` in ``chosen``, one such row of ``docs`` with all its columns."""
-    rows = docs.select(F.struct(document_id(), text_hash()).alias("key"), F.struct("*").alias("row"))
-    keys = chosen.select(F.struct("doc_id", "text_hash").alias("key"))
+    rows = docs.select(F.concat_ws(":", document_id(), text_hash()).alias("key"), F.struct("*").alias("row"))
+    keys = chosen.select(F.concat_ws(":", "doc_id", "text_hash").alias("key")).distinct()
     others = F.to_json(F.col("row").dropFields("text"))
     place = F.row_number().over(Window.partitionBy("key").orderBy(others, F.col("row.text").isNull()))
-    return rows.join(keys, "key", "left_semi").withColumn("place", place).where("place = 1").select("row.*")
+    # After an inner join the window reuses the partitioning; a semi-join would be moved below the key.
+    return rows.join(keys, "key").withColumn("place", place).where("place = 1").select("row.*")

@@ -57,6 +57,12 @@ def test_exactly_one_unchanged_row_of_each_group_stays(spark):
     assert Counter(found) == Counter(expected)
 
 
+def test_picking_the_rows_that_stay_shuffles_them_once(spark, data_dir, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    drop_exact_duplicates(plans.read_table(spark, data_dir, "documents")).explain()
+    assert "Exchange" not in capsys.readouterr().out.partition("SortMergeJoin")[0]
+
+
 def test_empty_table(spark):
     assert drop_exact_duplicates(documents(spark, [])).collect() == []
 

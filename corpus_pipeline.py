@@ -9,7 +9,7 @@ An empty table stays empty.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from colophon.llm.byte_bpe import decode_tokens, encode_texts
+from colophon.llm.byte_bpe import encode_and_decode
 from colophon.llm.decontamination import drop_contaminated
 from colophon.llm.exact_dedup import drop_exact_duplicates
 from colophon.llm.frames import text_bytes
@@ -41,9 +41,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``doc_id``, ``n_tokens`` and ``token_ids``, and whether these decode to its text again."""
-    tokenizer = standard_tokenizer()
     texts = docs.select("doc_id", "text", F.sha2(text_bytes(), 256).alias("text_sha256"))
-    return decode_tokens(encode_texts(texts, tokenizer), tokenizer).select(
+    return encode_and_decode(texts, standard_tokenizer()).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         "token_ids",

@@ -11,6 +11,7 @@ few megabytes, and then:
 
 Popular text makes no large group. A pack sends equal fingerprints and equal pieces once, and the
 pieces of a frequent anchor are cut into single windows, which are dealt out by their own content.
+Rows that repeat whole would share a pack, so where they could overfill it, one stands for all.
 """
 
 from dataclasses import dataclass
@@ -32,6 +33,7 @@ PACK_BYTES = 4 << 20
 # An anchor with more occurrences than this is frequent.
 FREQUENT_ABOVE = 128
 _PIECES_PER_STEP = 1 << 15
+_COPIES_PER_BLOCK = 500
 _SINGLE_WINDOW = -1
 _REPEATED = -1
 
@@ -45,7 +47,7 @@ _PIECE = np.dtype(
 )
 # These windows are repeated, or else share the fate of the equal ones that start at ``source``.
 _VERDICT = np.dtype([("first", "<i4"), ("windows", "<i2"), ("source", "<i4")])
-_RESULT_SCHEMA = "doc_id long, n_units long, spans array<struct<start: long, end: long>>, kept binary"
+_RESULT_SCHEMA = "doc_id long, n_units long, spans array<struct<start: long, end: long>>, kept binary, copies long"
 
 
 @dataclass(frozen=True)
@@ -100,10 +102,26 @@ class Method(Protocol):
 def remove_repeats(docs: DataFrame, method: Method, pack_bytes: int = PACK_BYTES) -> DataFrame:
     """Per document: ``doc_id``, ``n_units``, the removed ``spans`` of units, and the ``kept`` bytes."""
     texts = docs.select(document_id(), text_bytes())
-    total_bytes = texts.agg(F.sum(F.length("text") + 16)).first()[0] or 0
-    count = share_count(docs.sparkSession, total_bytes, pack_bytes)
+    ids = texts.groupBy("doc_id").agg(F.count("*").alias("rows"), F.sum(F.length("text") + 16).alias("bytes"))
+    total_bytes, heaviest_shared_id = ids.selectExpr("sum(bytes)", "max(bytes) FILTER (WHERE rows > 1)").first()
+    count = share_count(docs.sparkSession, total_bytes or 0, pack_bytes)
+    if (heaviest_shared_id or 0) <= pack_bytes:
+        return _search(texts.withColumn("copies", F.lit(1).cast("long")), method, count).drop("copies")
+    distinct = texts.groupBy("doc_id", "text").agg(F.count("*").alias("copies"))
+    return _expand_copies(_search(distinct, method, count))
+
+
+def _expand_copies(rows: DataFrame) -> DataFrame:
+    """Each row ``copies`` times. They are dealt out in blocks first, so that no task writes them all."""
+    blocks = rows.selectExpr("*", f"explode(sequence(0L, copies - 1, {_COPIES_PER_BLOCK}L)) AS done").hint("rebalance")
+    copies = blocks.selectExpr("*", f"explode(sequence(1L, least(copies - done, {_COPIES_PER_BLOCK}))) AS copy")
+    return copies.drop("copies", "done", "copy")
+
+
+def _search(texts: DataFrame, method: Method, count: int) -> DataFrame:
     address = F.pmod(F.hash("doc_id", "text"), F.lit(count)).alias("address")
-    packs = texts.select(address, "doc_id", F.arrow_udf(zipped, "binary")("text").alias("text")).groupBy("address")
+    text = F.arrow_udf(zipped, "binary")("text").alias("text")
+    packs = texts.select(address, "doc_id", "copies", text).groupBy("address")
 
     def in_packs(received: DataFrame, step, schema: str) -> DataFrame:
         together = packs.cogroup(received.groupBy("address"))
@@ -174,7 +192,7 @@ class _Pack:
         removed_before = np.append(0, np.cumsum(stretches[1::2]))[span_offsets]
         kept = Texts(texts.data[is_kept], texts.offsets - removed_before)
         columns = [self._rows["doc_id"], np.diff(units.bounds), lists(spans, span_offsets), kept.to_arrow()]
-        return pa.table(columns, ["doc_id", "n_units", "spans", "kept"])
+        return pa.table([*columns, self._rows["copies"]], ["doc_id", "n_units", "spans", "kept", "copies"])
 
     def _routes(self, fingerprints: np.ndarray) -> np.ndarray:
         """The address of each fingerprint in the upper half, and its key in the lower."""

@@ -56,8 +56,9 @@ def find_exact_duplicates(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) ->
 
 def drop_exact_duplicates(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """Of each group of equal texts exactly one row, unchanged: one with the largest ``doc_id``."""
-    tied = find_exact_duplicates(docs, bucket_bytes).where("kept").groupBy("doc_id", "text_sha256")
-    return one_row_each(docs, tied.agg(F.min("text_hash").alias("text_hash")))
+    verdicts = find_exact_duplicates(docs, bucket_bytes)
+    tied = verdicts.where("kept").groupBy("doc_id", "text_sha256")
+    return one_row_each(docs, verdicts, tied.agg(F.min("text_hash").alias("text_hash")))
 
 
 def first_equal(contents: pa.BinaryArray, hashes: np.ndarray) -> np.ndarray:

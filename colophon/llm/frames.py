@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from colophon.llm.arrays import slices
 from colophon.llm.texts import Texts
+from colophon.operators.joins import find_hot_keys, lookup
 
 # Working arrays are many times larger than their text, and at this size they stay in the processor's cache.
 CHUNK_BYTES = 1 << 18
@@ -69,11 +70,16 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     return held.withColumns({name: held[holder][name] for name in held.schema[holder].dataType.names}).drop(holder)
 
 
-def one_row_each(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """For each ``doc_id`` and ``text_hash`` in ``chosen``, one such row of ``docs`` with all its columns."""
+def one_row_each(docs: DataFrame, verdicts: DataFrame, chosen: DataFrame) -> DataFrame:
+    """For each ``doc_id`` and ``text_hash`` in ``chosen``, one such row of ``docs`` with all its columns.
+
+    ``verdicts`` has these two columns for every row of ``docs``. It shows which rows repeat so often
+    that they must be dealt out to several tasks, without another scan of the texts.
+    """
+    key = F.concat_ws(":", "doc_id", "text_hash").alias("key")
     rows = docs.select(F.concat_ws(":", document_id(), text_hash()).alias("key"), F.struct("*").alias("row"))
-    keys = chosen.select(F.concat_ws(":", "doc_id", "text_hash").alias("key")).distinct()
+    wanted = lookup(rows, chosen.select(key).distinct(), ["key"], hot=find_hot_keys(verdicts.select(key), ["key"]))
     others = F.to_json(F.col("row").dropFields("text"))
     place = F.row_number().over(Window.partitionBy("key").orderBy(others, F.col("row.text").isNull()))
     # After an inner join the window reuses the partitioning; a semi-join would be moved below the key.
-    return rows.join(keys, "key").withColumn("place", place).where("place = 1").select("row.*")
+    return wanted.withColumn("place", place).where("place = 1").select("row.*")

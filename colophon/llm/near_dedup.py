@@ -28,7 +28,7 @@ from colophon.llm.scratch import Scratch, temporary_scratch
 from colophon.llm.shingles import ShingleSets, overlaps
 from colophon.llm.texts import LOWER_CASE, Texts
 from colophon.operators.components import connected_components
-from colophon.operators.joins import find_hot_keys, join_many, lookup
+from colophon.operators.joins import HotKeys, find_hot_keys, join_many, lookup
 
 _BITMAP_WORDS = 8
 
@@ -73,7 +73,8 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Of each group exactly one row, unchanged: one with the smallest ``doc_id``."""
-    return one_row_each(docs, _group_documents(docs, similarity).where("kept AND text_hash = kept_hash"))
+    verdicts = _group_documents(docs, similarity)
+    return one_row_each(docs, verdicts, verdicts.where("kept AND text_hash = kept_hash"))
 
 
 def _group_documents(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -82,7 +83,7 @@ def _group_documents(docs: DataFrame, similarity: Similarity) -> DataFrame:
     with temporary_scratch(docs.sparkSession) as scratch:
         sketches = scratch.store(with_fields(rows, _sketch(similarity)).drop("text"))
         nodes = _distinct_texts(sketches, scratch)
-        components = _Linker(similarity, scratch).components(nodes, rows)
+        components = _Linker(similarity, scratch).components(nodes, rows, find_hot_keys(sketches, ["key"]))
 
         members = scratch.store(nodes.join(components, "node", "left").select("digest", "key", _component()))
         firsts = members.groupBy("component").agg(F.min("key").alias("first"))
@@ -122,12 +123,13 @@ class _Linker:
     def __init__(self, similarity: Similarity, scratch: Scratch):
         self._similarity, self._scratch = similarity, scratch
 
-    def components(self, nodes: DataFrame, rows: DataFrame) -> DataFrame:
-        """The ``component`` of each ``node`` that has a link."""
+    def components(self, nodes: DataFrame, rows: DataFrame, repeated: HotKeys) -> DataFrame:
+        """The ``component`` of each ``node`` that has a link. ``repeated`` are the keys that many rows share."""
         store = self._scratch.store
         entries = self._shared_buckets(nodes)
         suspects = nodes.join(entries, "node", "left_semi").select("key", "node")
-        texts = store(rows.join(suspects, "key").dropDuplicates(["key"]).select("node", text_bytes()))
+        suspect_rows = lookup(rows, suspects, ["key"], hot=repeated)
+        texts = store(suspect_rows.dropDuplicates(["key"]).select("node", text_bytes()))
 
         hot = find_hot_keys(entries, ["bucket"])
         centres = entries.groupBy("bucket").agg(F.max(F.struct("centrality", "node"))["node"].alias("target"))

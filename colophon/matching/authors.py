@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from colophon.functions.expressions import let_sql, literal
 from colophon.functions.text import plain_sql
 from colophon.operators.components import connected_components
-from colophon.operators.joins import lookup
+from colophon.operators.joins import join_many, lookup
 from colophon.sources.workspace import materialize
 
 AUTHOR_FIELDS = ("author.family", "author.given", "author.name", "author.orcid", "author.affiliation")
 # A byline's signature is its names of least hash, wherever they stand: all of them, but for a large team.
 SIGNATURE_NAMES = 64
+_TRACED = ("mention", "orcid_key", "first_name")
 _ORCID = "(?:[0-9]{4}-){3}[0-9]{3}[0-9X]"
 # Words that mark the organisation within an address such as "School of Moss, North University, Tarn".
 _ORGANISATION = "univers|institu|college|hospital|clinic|centre|center|academ|laborator"
@@ -21,10 +22,11 @@ def author_persons(works: DataFrame) -> DataFrame:
     """Give each mention (``doi``, ``author_no``) a ``person_id``, and count that person's ``mentions``.
 
     Mentions are one person if they have the same ORCID. They are also linked by the same family name
-    and first initial together with an organisation, or with a co-author in both bylines' signatures.
+    and first initial together with an organisation, or with a co-author anywhere in both bylines.
     Where mentions with the same evidence differ in first name or ORCID, they are split along those
     lines. Links chain, but no chain ever merges two ORCIDs. Mentions are linked through their
-    evidence, never compared in pairs.
+    evidence, never compared in pairs. A large team is first linked by its byline's signature, and the
+    rest of the byline is read for those names that are still split over several persons after that.
 
     An equal name never joins two people with organisations. Someone without any joins a namesake
     only if the evidence has shown all affiliated mentions of that full name to be one person or, where
@@ -34,11 +36,13 @@ def author_persons(works: DataFrame) -> DataFrame:
     """
     mentions = materialize(_mentions(works))
     by_orcid = mentions.where("orcid_key IS NOT NULL").select("mention", "orcid_key")
-    links = _evidence_links(mentions).union(by_orcid).distinct()
+    traces = mentions.selectExpr(*_TRACED, "explode(evidence) AS evidence")
+    links = _evidence_links(traces.union(_names_of_identified_organisations(mentions))).union(by_orcid).distinct()
     components = connected_components(links).withColumnRenamed("node", "mention")
 
     chained = mentions.drop("evidence", "organisations").join(components, "mention", "left")
-    chained = _place_unaffiliated(materialize(chained.withColumn("component", F.coalesce("component", "mention"))))
+    chained = materialize(chained.withColumn("component", F.coalesce("component", "mention")))
+    chained = _place_unaffiliated(_link_beyond_signatures(chained))
     names = chained.groupBy("component").agg(
         F.expr("IF(min(orcid_key) = max(orcid_key), min(orcid_key), min(mention)) AS chain_id")
     )
@@ -48,11 +52,9 @@ def author_persons(works: DataFrame) -> DataFrame:
     return lookup(persons, sizes, ["person_id"]).select(*persons.columns, "mentions")
 
 
-def _evidence_links(mentions: DataFrame) -> DataFrame:
+def _evidence_links(traces: DataFrame) -> DataFrame:
     """Links within each group of equal evidence or, where that is in conflict, within its consistent parts."""
     parts = "array(array(evidence), array(evidence, first_name), array(evidence, first_name, orcid_key))"
-    traces = mentions.selectExpr("mention", "orcid_key", "first_name", "explode(evidence) AS evidence")
-    traces = traces.unionByName(_names_of_identified_organisations(mentions))
     traces = traces.withColumn("part", F.explode(F.expr(parts))).drop("evidence")
     consistent = " AND ".join(f"min({name}) <=> max({name})" for name in ("orcid_key", "first_name"))
     groups = traces.groupBy("part").agg(
@@ -61,14 +63,34 @@ def _evidence_links(mentions: DataFrame) -> DataFrame:
     return lookup(traces, groups.where("links"), ["part"]).selectExpr("mention AS source", "target")
 
 
+def _link_beyond_signatures(chained: DataFrame) -> DataFrame:
+    """Merge the components that share a name and a co-author whom some signature leaves out."""
+    named = chained.where("short_name IS NOT NULL")
+    names = named.groupBy("short_name").agg(
+        F.expr("bool_or(in_large_team) AND min(component) != max(component) AS unsettled"),
+        F.expr("NOT bool_and(in_signature) AND min(doi) != max(doi) AS left_out"),
+    )
+    involved = materialize(lookup(named, names.where("unsettled OR left_out"), ["short_name"]))
+    co_authors = involved.where("left_out").selectExpr("doi", "short_name AS co_author")
+    if co_authors.isEmpty():
+        return chained
+    # A component stands in for its mentions, so a team's many bylines give each trace once.
+    traces = join_many(involved.where("unsettled"), co_authors, ["doi"]).where("short_name != co_author").selectExpr(
+        "component AS mention", "orcid_key", "first_name", "short_name || '|with ' || co_author AS evidence"
+    )
+    merges = connected_components(_evidence_links(materialize(traces.distinct()))).toDF("component", "merged")
+    merged = lookup(chained, merges, ["component"], "left")
+    return materialize(merged.withColumn("component", F.coalesce("merged", "component")).drop("merged"))
+
+
 def _names_of_identified_organisations(mentions: DataFrame) -> DataFrame:
     """Further evidence for a mention with an organisation's id: the name that is most often deposited with it."""
-    entries = mentions.selectExpr("mention", "orcid_key", "first_name", "short_name", "inline(organisations)")
+    entries = mentions.selectExpr(*_TRACED, "short_name", "inline(organisations)")
     entries = entries.withColumn("id", F.explode("ids")).where("id != ''")
     spellings = entries.select("id", F.explode("names").alias("name")).where("name IS NOT NULL").groupBy("id", "name")
     usual = spellings.count().groupBy("id").agg(F.expr("max_by(name, (count, name)) AS name"))
     named = lookup(entries.drop("names", "ids").where("short_name IS NOT NULL"), usual, ["id"])
-    return named.selectExpr("mention", "orcid_key", "first_name", "short_name || '|at ' || name AS evidence")
+    return named.selectExpr(*_TRACED, "short_name || '|at ' || name AS evidence")
 
 
 def _place_unaffiliated(chained: DataFrame) -> DataFrame:
@@ -100,6 +122,8 @@ def _mentions(works: DataFrame) -> DataFrame:
         "doi",
         "author_no",
         "short_name",
+        "in_large_team",
+        "array_contains(signature, short_name) AS in_signature",
         "organisations",
         "person.given",
         "person.family",
@@ -121,7 +145,8 @@ def _byline_entries(works: DataFrame) -> DataFrame:
     bylines = works.selectExpr("doi", "author", f"transform(author, a -> {short_name}) AS names")
     entries = "transform(author, (a, i) -> named_struct('author_no', i + 1, 'person', a, 'short_name', names[i]))"
     signed = bylines.selectExpr("*", f"slice({by_hash}.name, 1, {SIGNATURE_NAMES}) AS signature")
-    return signed.selectExpr("doi", "signature", f"inline({entries})")
+    in_large_team = f"size(names) > {SIGNATURE_NAMES} AS in_large_team"
+    return signed.selectExpr("doi", "signature", in_large_team, f"inline({entries})")
 
 
 def _organisation_names(address: str) -> str:

@@ -143,6 +143,17 @@ def test_co_authors_count_wherever_they_stand_in_the_byline(spark):
     assert values_of(author_persons(works).where("author_no = 5"), "mentions") == [(2,), (2,)]
 
 
+def test_one_shared_co_author_links_two_large_teams(spark):
+    def byline(pair: int, side: str) -> list[dict]:
+        families = [*(f"Team{pair}{side}{number}" for number in range(400)), f"Velm{pair}", f"Tarn{pair}"]
+        return [{"given": "J", "family": family} for family in families]
+
+    items = [{"DOI": f"{pair}{side}", "author": byline(pair, side)} for pair in range(4) for side in "ab"]
+    items.append({"DOI": "namesake", "author": byline(0, "c")[:-1]})
+    persons = author_persons(works_of(spark, items, AUTHOR_FIELDS)).where("author_no > 400")
+    assert Counter(values_of(persons, "mentions")) == {(2,): 16, (1,): 1}
+
+
 def test_affiliations_take_the_id_of_the_longest_known_name_in_them(spark):
     def known(name: str, org_id: str) -> dict:
         return {"name": name, "id": [{"id": "other", "id-type": "ISNI"}, {"id": org_id, "id-type": "ORG"}]}

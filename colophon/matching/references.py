@@ -16,8 +16,10 @@ _FILLER_WORDS = ("and", "et", "al", "in", "vol", "no", "pp")
 # Words that tell a notice or a sequel from the work that it is about, and what disagreeing on one costs.
 _MARKER_WORDS = ("comment", "reply", "correction", "corrigendum", "erratum", "retraction", "ii", "iii")
 _MARKER_PENALTY = 6
-# Of each kind, a text follows its rarest clues, in case the very rarest is a coincidence.
+# Of each kind, a text follows this many of its rarest clues first. That affects the work done, never the result.
 _CLUES_PER_KIND = 3
+# A word and its short forms are compared by this many first letters when points are bounded.
+_STEM_LETTERS = 3
 
 _REFERENCE_KEY = ["citing_doi", "reference_no"]
 
@@ -77,28 +79,42 @@ def match_by_text(works: DataFrame) -> DataFrame:
 
     A clue is a run of title words, alone or with the year or the volume; or the first author's name with
     the volume and the year or the first page. Every work is indexed under all its clues, however many works
-    share them. The candidates for a text are all works with one of its rarest clues. The one with the most
+    share them. The candidates for a text are all works with any of its clues. The one with the most
     ``EVIDENCE`` is accepted if that is enough and none ties. ``score`` is its share of the possible points.
+
+    The rarest clues are followed first and set the points to reach. All other clues are followed next,
+    and each work that they lead to is scored unless it provably falls short of those points.
     """
     works = materialize(works)
     targets = materialize(_citable_words(works))
     texts = _references_without_doi(works).where("trim(entry.unstructured) != ''")
     texts = materialize(texts.select(*_REFERENCE_KEY, _words_of("entry.unstructured").alias("text")))
 
-    index = materialize(_work_clues(targets))
+    index = materialize(_work_clues(targets.withColumn("work_bits", _work_bits())))
     known = lookup(_text_clues(texts), index.groupBy("clue").count(), ["clue"])
     rarity = F.row_number().over(Window.partitionBy(*_REFERENCE_KEY, "kind").orderBy("count", "clue"))
-    rarest = known.withColumn("rarity", rarity).where(F.col("rarity") <= _CLUES_PER_KIND)
-    hits = join_many(materialize(rarest.select(*_REFERENCE_KEY, "clue")), index.drop("kind"), ["clue"])
-    candidates = materialize(hits.select(*_REFERENCE_KEY, "doi").distinct())
-    compared = texts.join(lookup(candidates, targets, ["doi"]), _REFERENCE_KEY, "left")
-    best = compared.withColumn("points", _evidence_points()).groupBy(*_REFERENCE_KEY).agg(
+    clues = materialize(known.select(*_REFERENCE_KEY, "clue", (rarity <= _CLUES_PER_KIND).alias("is_rarest")))
+
+    def scored(hits: DataFrame) -> DataFrame:
+        candidates = materialize(hits.select(*_REFERENCE_KEY, "doi").distinct())
+        compared = texts.join(lookup(candidates, targets, ["doi"]), _REFERENCE_KEY, "left")
+        return compared.withColumn("points", _evidence_points())
+
+    first = scored(join_many(clues.where("is_rarest"), index.select("clue", "doi"), ["clue"]))
+    first = materialize(first.select(*_REFERENCE_KEY, "doi", "points", _text_bits().alias("text_bits")))
+    bars = first.groupBy(*_REFERENCE_KEY, "text_bits").agg(F.expr(f"greatest(max(points), {MIN_POINTS}) AS bar"))
+    remaining = materialize(clues.where("NOT is_rarest").join(bars, _REFERENCE_KEY))
+    others = scored(join_many(remaining, index.drop("kind"), ["clue"]).where(_most_points() >= F.col("bar")))
+
+    columns = [*_REFERENCE_KEY, "doi", "points"]
+    compared = first.select(columns).union(others.select(columns)).where("doi IS NOT NULL")
+    best = compared.groupBy(*_REFERENCE_KEY).agg(
         F.expr("max(points) AS points"),
         F.expr("min_by(doi, (-points, doi)) AS doi"),
         F.expr("min_by(doi, (-points, doi)) != max_by(doi, (points, doi)) AS tied"),
     )
     accepted = f"points >= {MIN_POINTS} AND NOT tied"
-    return best.selectExpr(
+    return texts.join(best, _REFERENCE_KEY, "left").selectExpr(
         *_REFERENCE_KEY,
         f"IF({accepted}, doi, NULL) AS matched_doi",
         f"IF({accepted}, points / {sum(EVIDENCE.values())}D, NULL) AS score",
@@ -123,7 +139,7 @@ def _work_clues(targets: DataFrame) -> DataFrame:
     surname, volume = "array(try_element_at(author, -1))", "slice(volume, 1, 1)"
     title = f"IF(size(title) < 3, array(array_join(title, ' ')), {_word_runs('title', 3)})"
     place = "array(get(volume, 0) || ' ' || get(first_page, 0))"
-    return _clues(targets, ["doi"], title, surname, "year", volume, place)
+    return _clues(targets, ["doi", "work_bits"], title, surname, "year", volume, place)
 
 
 def _text_clues(texts: DataFrame) -> DataFrame:
@@ -175,6 +191,35 @@ def _combinations(firsts: str, seconds: str) -> str:
     return f"flatten(transform({firsts}, one -> transform({seconds}, other -> one || ':' || other)))"
 
 
+def _own_words() -> str:
+    return f"concat({', '.join(EVIDENCE)}, details, array({literals(_FILLER_WORDS)}))"
+
+
+def _bits(words: str, part: str = "w") -> str:
+    """One of 64 bits for each word ``w``. A bit that only one of two sets has proves a word that the other lacks."""
+    return f"aggregate({words}, 0L, (bits, w) -> bits | shiftleft(1L, pmod(hash({part}), 64)))"
+
+
+def _stem_bits(words: str) -> str:
+    return _bits(f"filter({words}, w -> length(w) >= {_STEM_LETTERS})", f"left(w, {_STEM_LETTERS})")
+
+
+def _work_bits() -> Column:
+    title = f"{_bits('title')} AS title, size(array_distinct(title)) AS title_words"
+    return F.expr(f"struct({title}, {_stem_bits(_own_words())} AS stems)")
+
+
+def _text_bits() -> Column:
+    return F.expr(f"struct({_bits('text')} AS words, {_stem_bits('text')} AS stems)")
+
+
+def _most_points() -> Column:
+    """An upper bound of ``_evidence_points``: all points, less those lost by words that the bits prove unshared."""
+    unquoted = "bit_count(work_bits.title & ~text_bits.words) / greatest(work_bits.title_words, 1)"
+    foreign = "bit_count(text_bits.stems & ~work_bits.stems)"
+    return F.round(F.expr(f"{sum(EVIDENCE.values())}D - {EVIDENCE['title']}D * {unquoted} - {foreign}"), 6)
+
+
 def _evidence_points() -> Column:
     """A journal's words may be abbreviated, a title may be cut inside a word, and a year may have a letter."""
     quoted = {field: f"array_intersect({field}, text)" for field in EVIDENCE}
@@ -187,7 +232,7 @@ def _evidence_points() -> Column:
         f"{points}D * size({quoted[field]}) / greatest(size(array_distinct({field})), 1)"
         for field, points in EVIDENCE.items()
     )
-    own = f"concat({', '.join(EVIDENCE)}, details, array({literals(_FILLER_WORDS)}))"
+    own = _own_words()
     is_short_form = "exists(concat(title, journal), w -> startswith(w, t)) OR array_contains(year, left(t, 4))"
     foreign = f"filter(array_except(text, {own}), t -> t RLIKE '..|[0-9]' AND NOT ({is_short_form}))"
     markers = (f"array_intersect(array({literals(_MARKER_WORDS)}), {words})" for words in ("text", "title || journal"))

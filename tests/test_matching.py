@@ -89,6 +89,30 @@ def test_free_text_references_in_several_styles(spark):
     assert [doi for _, doi in values_of(matches, "reference_no", "matched_doi")] == list(cases.values())
 
 
+def test_a_work_is_found_and_a_tie_is_seen_when_other_works_own_the_rarest_clues(spark):
+    def article(doi: str, title: str, family: str, **fields) -> dict:
+        return {"DOI": doi, "title": [title], "author": [{"family": family}], "container-title": ["Moss"], **fields}
+
+    cases = {
+        "Velm (2019) Slow growth on cold stones. Moss 19": "10.1/no-volume",
+        "Tarn (2020) Spores carried by northern winds. Moss 20": "10.1/no-date",
+        "Orr (2018) Lichens of old city parks. Moss 18": None,
+    }
+    pair = [{"family": "Senn"}, {"family": "Orr"}]
+    items = [
+        article("10.1/no-volume", "Slow growth on cold stones", "Velm", issued=dated(2019)),
+        article("10.1/sequel", "Slow growth on cold stones II", "Velm", issued=dated(2019), volume="19"),
+        article("10.1/no-date", "Spores carried by northern winds", "Tarn", volume="20"),
+        article("10.1/comment", "Comment on spores carried by northern winds", "Senn", issued=dated(2020), volume="20"),
+        # The first owns the rarest clues. It loses two points by its first author, the second two by its year.
+        article("10.1/tie-a", "Lichens of old city parks", "Senn", issued=dated(2018), volume="18", author=pair),
+        article("10.1/tie-b", "Lichens of old city parks", "Orr", volume="18"),
+        {"DOI": "10.1/citing", "reference": [{"unstructured": text} for text in cases]},
+    ]
+    matches = match_by_text(works_of(spark, items, UNSTRUCTURED_FIELDS))
+    assert [doi for _, doi in values_of(matches, "reference_no", "matched_doi")] == list(cases.values())
+
+
 def test_works_are_found_again_from_shortened_citations_of_them(spark, large_data_dir):
     works = Dataset(spark, large_data_dir).registry_works(*UNSTRUCTURED_FIELDS)
     text = "concat_ws(', ', get(author.family, 0), left(title, 50), container_title, volume, year(issued))"

@@ -28,20 +28,28 @@ _HASH_FUNCTIONS = 3
 _SLOTS_PER_NGRAM = 12
 # A language leaves out an n-gram that is this many times more frequent in another: a quotation or a wrong label.
 _FOREIGN_RATIO = 4
+# A text is in another language if its share of known longest n-grams is this far below the usual share,
+# and by so many standard errors more, since a short text can fall low by chance.
+_FOREIGN_MARGIN = 0.5
+_STANDARD_ERRORS = 3
 _BLANK = ord(" ")
 _COUNTING_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """Bit ``i % 8`` of ``slices[i // 8, slot]`` is that slot of the Bloom filter of ``languages[i]``."""
+    """Bit ``i % 8`` of ``slices[i // 8, slot]`` is that slot of the Bloom filter of ``languages[i]``.
+
+    ``usual_shares[i]`` is the share of the longest n-grams in unseen text of that language that its filter holds.
+    """
 
     languages: tuple[str, ...]
     slices: np.ndarray
     false_positive_rates: np.ndarray
+    usual_shares: np.ndarray | float = 0.0
 
     @classmethod
-    def of(cls, ngrams: dict[str, np.ndarray]) -> Self:
+    def of(cls, ngrams: dict[str, np.ndarray], usual_shares: np.ndarray | float = 0.0) -> Self:
         """Filters that hold each language's n-gram hashes."""
         largest = max([1, *map(len, ngrams.values())])
         size = 1 << math.ceil(math.log2(largest * _SLOTS_PER_NGRAM))
@@ -51,21 +59,40 @@ class LanguageFilters:
             for slots in _slots(hashes, size):
                 plane[slots] |= bit
             fill_rates.append(np.count_nonzero(plane & bit) / size)
-        return cls(tuple(ngrams), slices, np.array(fill_rates) ** _HASH_FUNCTIONS)
+        return cls(tuple(ngrams), slices, np.array(fill_rates) ** _HASH_FUNCTIONS, usual_shares)
 
     def predict(self, texts: Texts) -> pa.StructArray:
         """The ``lang_pred`` and ``score`` of each text."""
-        hits, totals = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts))
-        for hashes, text_numbers in _ngrams(texts):
-            hits += self._count_hits(hashes, text_numbers, len(texts))
-            totals += np.bincount(text_numbers, minlength=len(texts))
-        rates = self.false_positive_rates
-        shares = (hits / np.maximum(totals, 1)[:, None] - rates) / (1 - rates)
+        shares, totals = self._shares(self._tallies(texts))
         # The last column wins only where there is no n-gram or no language.
         best = np.column_stack([shares, np.where(totals > 0, -np.inf, np.inf)]).argmax(axis=1)
         names = pa.array([*self.languages, UNDETERMINED])
         return structs(lang_pred=names.take(best), score=shares.max(axis=1, initial=0).clip(0, 1))
 
+    def recognizes(self, texts: Texts, min_score: float) -> pa.BooleanArray:
+        """Whether each text reaches ``min_score`` in its best language, and has enough of its longest n-grams."""
+        if not self.languages:
+            return pa.array(np.zeros(len(texts), bool))
+        tallies = self._tallies(texts)
+        (shares, totals), (long_shares, long_totals) = self._shares(tallies), self._shares(tallies[-1:])
+        bars = np.maximum(self.usual_shares - _FOREIGN_MARGIN, 0)
+        errors = np.sqrt(bars * (1 - bars) / np.maximum(long_totals, 1)[:, None])
+        fits = (shares.clip(0, 1) >= min_score) & (long_shares.clip(0, 1) >= bars - _STANDARD_ERRORS * errors)
+        return pa.array((totals > 0) & fits[np.arange(len(texts)), shares.argmax(axis=1)])
+
+    def _tallies(self, texts: Texts) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each order, every text's hits by language and its number of n-grams."""
+        return [
+            (self._count_hits(hashes, text_numbers, len(texts)), np.bincount(text_numbers, minlength=len(texts)))
+            for hashes, text_numbers in _ngrams(texts)
+        ]
+
+    def _shares(self, tallies: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        """Over the tallied orders, every text's share of true hits by language and its number of n-grams."""
+        hits, totals = map(sum, zip(*tallies))
+        rates = self.false_positive_rates
+        return (hits / np.maximum(totals, 1)[:, None] - rates) / (1 - rates), totals
+
     def _count_hits(self, hashes: np.ndarray, text_numbers: np.ndarray, text_count: int) -> np.ndarray:
         slots = _slots(hashes, self.slices.shape[1])
         mask_bits = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
@@ -96,12 +123,14 @@ def train_language_filters(
 
     fractions = F.create_map(*(F.lit(value) for lang, size in sizes for value in (lang, sample_bytes / size)))
     sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 40)) / (1 << 40) < fractions[F.col("lang")])
-    counts = sample.mapInArrow(_count_ngrams, "lang string, ngram long, count long")
+    counts = sample.mapInArrow(_count_ngrams, "lang string, ngram long, count long, is_long boolean")
     with temporary_scratch(labelled.sparkSession) as scratch:
-        counts = scratch.store(counts.groupBy("lang", "ngram").agg(F.sum("count").alias("count")))
+        counts = scratch.store(counts.groupBy("lang", "ngram", "is_long").agg(F.sum("count").alias("count")))
         profiles = _typical_ngrams(counts, ngrams_per_language).toArrow()
-    ngrams = {lang.as_py(): hashes.values.to_numpy().view(np.uint64) for lang, hashes in zip(*profiles.columns)}
-    return LanguageFilters.of({lang: ngrams[lang] for lang, _ in sizes if lang in ngrams})
+    learned = profiles["lang"].to_pylist()
+    profiles = profiles.take(pa.array([learned.index(lang) for lang, _ in sizes if lang in learned], pa.int64()))
+    ngrams = {lang.as_py(): hashes.values.to_numpy().view(np.uint64) for lang, hashes, _ in zip(*profiles.columns)}
+    return LanguageFilters.of(ngrams, profiles["usual_share"].to_numpy())
 
 
 def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
@@ -116,18 +145,30 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
 
 
 def drop_unidentified(docs: DataFrame, filters: LanguageFilters, min_score: float = 0.4) -> DataFrame:
-    """The documents, unchanged, that are in a learned language with a score of at least ``min_score``."""
-    judged = identify_languages(docs.select(F.struct("*").alias("row"), "text"), filters)
-    return judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select("row.*")
+    """The documents, unchanged, that are in a learned language with a score of at least ``min_score``.
+
+    Languages of one script share their letters and many short n-grams, so the score alone does not tell an
+    unlearned one. A text also goes if far fewer of its longest n-grams are known than is usual in its best
+    language. A text of a few words says too little for that, and is judged by its score.
+    """
+    shared = broadcast(docs.sparkSession, filters)
+    known = map_texts(lambda texts: shared.value.recognizes(texts, min_score), "boolean")
+    return docs.select(F.struct("*").alias("row"), known.alias("known")).where("known").select("row.*")
 
 
 def _typical_ngrams(counts: DataFrame, limit: int) -> DataFrame:
-    """One row per language, with at most ``limit`` n-grams. No group is larger than one language's sample."""
+    """One row per language, with at most ``limit`` n-grams. No group is larger than one language's sample.
+
+    ``usual_share`` holds out each of the longest n-grams in turn, so one that occurs once counts as unknown.
+    """
     language = Window.partitionBy("lang")
     rated = counts.withColumn("rate", F.col("count") / F.sum("count").over(language))
+    long_total = F.sum(F.when(F.col("is_long"), F.col("count"))).over(language)
+    rated = rated.withColumn("share", F.when(F.expr("is_long AND count > 1"), F.col("count") / long_total).otherwise(0))
     rated = rated.withColumn("place", F.row_number().over(language.orderBy(F.desc("count"), "ngram")))
     frequent = rated.where(F.col("place") <= limit).withColumn("top", F.max("rate").over(Window.partitionBy("ngram")))
-    return frequent.where(F.col("rate") * _FOREIGN_RATIO >= F.col("top")).groupBy("lang").agg(F.collect_list("ngram"))
+    typical = frequent.where(F.col("rate") * _FOREIGN_RATIO >= F.col("top"))
+    return typical.groupBy("lang").agg(F.collect_list("ngram"), F.sum("share").alias("usual_share"))
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,9 +176,10 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         labels = chunk["lang"].dictionary_encode()
         for number, lang in enumerate(labels.dictionary):
             texts = Texts.of(chunk["text"].filter(labels.indices.to_numpy() == number))
-            for hashes, _ in _ngrams(texts):
+            for order, (hashes, _) in zip(_ORDERS, _ngrams(texts)):
                 ngrams, counts = np.unique(hashes.view(np.int64), return_counts=True)
-                yield pa.record_batch({"lang": pa.repeat(lang, len(ngrams)), "ngram": ngrams, "count": counts})
+                langs, is_long = pa.repeat(lang, len(ngrams)), pa.repeat(order == _ORDERS[-1], len(ngrams))
+                yield pa.record_batch({"lang": langs, "ngram": ngrams, "count": counts, "is_long": is_long})
 
 
 def _slots(hashes: np.ndarray, size: int) -> list[np.ndarray]:

@@ -65,6 +65,25 @@ def test_texts_in_no_learned_language_are_dropped(spark, filters):
     assert drop_unidentified(docs, filters).collect() == docs.where("doc_id = 1").collect()
 
 
+@pytest.mark.parametrize("left_out", ["en", "es"])
+def test_an_unlearned_language_of_the_same_script_goes_and_short_texts_stay(spark, data_dir, left_out):
+    docs = plans.read_table(spark, data_dir, "documents")
+    learned = train_language_filters(docs.where(f"lang != '{left_out}' AND doc_id % 2 = 0"))
+    unseen = docs.where("doc_id % 2 = 1").collect()
+    groups = [
+        [row.text for row in unseen if row.lang == left_out],
+        [row.text for row in unseen if row.lang != left_out],
+        [" ".join(row.text.split()[:4]) for row in unseen if row.lang != left_out],
+    ]
+    rows = [(number, text) for number, group in enumerate(groups) for text in group]
+    # Only texts whose score is no reason to drop them.
+    scores = learned.predict(texts(text for _, text in rows)).field("score").to_pylist()
+    offered = documents(spark, [row for row, score in zip(rows, scores) if score >= 0.4])
+    before, after = bag(offered, "doc_id"), bag(drop_unidentified(offered, learned), "doc_id")
+    foreign, whole, short = (after[number,] / before[number,] for number in range(3))
+    assert foreign <= 0.05 and whole >= 0.99 and short >= 0.98, (foreign, whole, short)
+
+
 def test_nothing_to_learn_from(spark, filters):
     empty = documents(spark, []).withColumn("lang", F.lit("l0"))
     assert identify_languages(empty, filters).collect() == []

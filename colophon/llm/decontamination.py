@@ -6,6 +6,7 @@ that, a count of shared word pairs and triples sets aside the windows that prova
 
 Walks drift apart over many edits, so a long item is indexed as several passages. If it matches, one of
 them has no more than its share of the edits; the distance is then computed for the whole item.
+A short item is looked up as an exact run of words.
 
 The benchmark is broadcast in blocks of a measured size, so the documents are never shuffled.
 """
@@ -15,10 +16,21 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from colophon.llm.arrays import HashFilter, lists, offsets_of, owners, ranges, rolling_hashes, run_offsets, structs
+from colophon.llm.arrays import (
+    HashFilter,
+    equal_pairs,
+    lists,
+    offsets_of,
+    owners,
+    ranges,
+    rolling_hashes,
+    run_offsets,
+    structs,
+)
 from colophon.llm.cgk import Sequences, index_for_recall, least_edit_distances
 from colophon.llm.frames import broadcast, map_texts, text_bytes
 from colophon.llm.scratch import Scratch
@@ -30,6 +42,13 @@ _PASSAGE_WORDS = 64
 _LENGTH_RATIO = 1.25
 _GRAM_WORDS = (2, 3)
 _SEARCH_BYTES = 2 << 20
+# Scripts that put no spaces between words, with their punctuation.
+_UNSPACED = (
+    r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}"
+    r"\x{3000}-\x{30ff}\x{ff01}-\x{ff0f}\x{ff1a}-\x{ff20}]"
+)
+# Quotes, dashes and the like beyond ASCII, which would hide a word that they touch from an exact search.
+_SIGNS = r"[^\x00-\x7f\p{L}\p{M}\p{N}]"
 
 
 @dataclass(frozen=True)
@@ -37,8 +56,8 @@ class SearchOptions:
     """An item matches a stretch of text that differs by edits to at most ``max_edit_share`` of its words.
 
     An unchanged item is always found. Of those with the most edits allowed, ``target_recall`` are,
-    as measured on random edits when the index is built. Items of fewer than ``min_words`` words would
-    occur by chance, and match nothing. About ``block_bytes`` of the benchmark are indexed at a time.
+    as measured on random edits when the index is built. Items of fewer than ``min_words`` words match
+    only unchanged. About ``block_bytes`` of the benchmark are indexed at a time.
     """
 
     max_edit_share: float = 0.2
@@ -56,6 +75,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, options: SearchO
     """Add ``matches``: the ``item_id`` of each ``text`` of the benchmark that occurs, with its least ``edits``.
 
     Words are compared with A-Z in lower case, and ASCII punctuation separates them like white space.
+    In scripts without spaces, such as Chinese, each character is a word. Every item with a word is
+    searched for, so one that is only a common word matches every document that has it.
     Matches are sorted by item. A null or empty text, on either side, matches nothing; repeated
     benchmark rows count once, and a null ``item_id`` is reported as it is. Each document is searched
     alone and whole, so repeated rows repeat. Other columns stay, and an empty table stays empty.
@@ -99,11 +120,19 @@ class _BenchmarkBlock:
         self._classes = [_LengthClass(passages, numbers, options) for numbers in _by_length(passages.lengths)]
         self._grams = {size: _gram_filter(passages, size) for size in _GRAM_WORDS}
 
+        short = np.flatnonzero((lengths > 0) & (lengths < options.min_words))
+        runs = _word_sequences(_set_apart(Texts.of(items["text"].take(short)), _SIGNS))
+        self._short = [_ExactClass(runs[runs.lengths == n], short[runs.lengths == n]) for n in np.unique(runs.lengths)]
+
     def search(self, texts: Texts) -> pa.ListArray:
         documents = _word_sequences(texts)
         known = {n: offsets_of(grams.may_have(rolling_hashes(documents.words, n))) for n, grams in self._grams.items()}
         hits = [length_class.search(documents, known) for length_class in self._classes]
-        found = np.unique(self._verify(documents, *np.concatenate([np.empty((0, 3), np.int64), *hits]).T), axis=0)
+        found = [self._verify(documents, *np.concatenate([np.empty((0, 3), np.int64), *hits]).T)]
+        if self._short:
+            parted = _word_sequences(_set_apart(texts, _SIGNS))
+            found += [exact_class.search(parted) for exact_class in self._short]
+        found = np.unique(np.concatenate(found), axis=0)
         numbers, items, edits = found[run_offsets(found[:, 0] << 32 | found[:, 1])[:-1]].T
         matches = structs(item_id=self._item_ids.take(items), edits=edits)
         return lists(matches, np.searchsorted(numbers, np.arange(len(texts) + 1)))
@@ -149,6 +178,30 @@ class _LengthClass:
         return np.column_stack([numbers[hits], self._numbers[passages], starts[hits]])
 
 
+class _ExactClass:
+    """Items of one length that match only unchanged."""
+
+    def __init__(self, items: Sequences, numbers: np.ndarray):
+        self._width = int(items.lengths[0])
+        words = items.padded(self._width)
+        hashes = rolling_hashes(words.ravel(), self._width)[:: self._width]
+        order = np.argsort(hashes)
+        self._hashes, self._words, self._numbers = hashes[order], words[order], numbers[order]
+        self._filter = HashFilter(hashes)
+
+    def search(self, documents: Sequences) -> np.ndarray:
+        """Rows of a document's number, the number of an item in it and their distance, which is 0."""
+        hashes = rolling_hashes(documents.words, self._width)
+        starts = np.flatnonzero(self._filter.may_have(hashes))
+        hits, entries = equal_pairs(hashes[starts], self._hashes)
+        starts, document_ends = starts[hits], documents.starts + documents.lengths
+        numbers = np.searchsorted(document_ends, starts, "right")
+        equal = starts + self._width <= document_ends[numbers]
+        for shift in range(self._width):
+            equal &= documents.words[starts + shift] == self._words[entries, shift]
+        return np.column_stack([numbers, self._numbers[entries], np.zeros_like(numbers)])[equal]
+
+
 def _allowed_edits(sequences: Sequences, options: SearchOptions) -> np.ndarray:
     return np.floor(sequences.lengths * options.max_edit_share + 1e-9).astype(np.int64)
 
@@ -158,8 +211,13 @@ def _by_length(lengths: np.ndarray) -> list[np.ndarray]:
     return [np.flatnonzero(classes == number) for number in np.unique(classes)]
 
 
+def _set_apart(texts: Texts, characters: str) -> Texts:
+    """Put spaces around each character of a class, so that it is a word of its own."""
+    return Texts.of(pc.replace_substring_regex(texts.to_arrow().view(pa.string()), characters, r" \0 "))
+
+
 def _word_sequences(texts: Texts) -> Sequences:
-    words = texts.words(WITHOUT_PUNCTUATION)
+    words = _set_apart(texts, _UNSPACED).words(WITHOUT_PUNCTUATION)
     return Sequences(words.spelled.hashes(), words.bounds[:-1], words.counts)
 
 

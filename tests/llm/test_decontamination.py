@@ -71,10 +71,30 @@ def test_odd_rows_on_both_sides(spark):
     leaks = [(22, f"«{other}"), (None, item.upper().replace(" ", ",\n")), (24, f"{prose(generator, 400_000)} {item}")]
     docs = with_clashing_columns(documents(spark, clean + leaks, partitions=1))
     found = find_benchmark_items(docs, items).where("size(matches) > 0").select("doc_id", "matches").collect()
-    assert {row.doc_id: row.matches for row in found} == {22: [(None, 1)], None: [(1, 0)], 24: [(1, 0)]}
+    expected = {4: [(5, 0)], 5: [(5, 0)], 22: [(None, 1)], None: [(1, 0)], 24: [(1, 0)]}
+    assert {row.doc_id: row.matches for row in found} == expected
+    clean = [row for row in clean if row[1] not in ("a", "A")]
     assert bag(drop_contaminated(docs, items)) == bag(with_clashing_columns(documents(spark, clean)))
 
 
+def test_short_items_and_scripts_without_spaces(spark):
+    # These benchmark questions are made up for the test.
+    items = [(1, "Which moss grows fastest?"), (2, "哪一种苔藓在寒冷的石头上长得最快"), (3, "コケの色"), (4, "Name a lichen")]
+    cases = {
+        "Quiz: WHICH moss\ngrows fastest, and name a lichen. Name a lichen!": [(1, 0), (4, 0)],
+        "They asked “which moss grows fastest”": [(1, 0)],
+        "which fern grows fastest; rename a lichen; which moss": [],
+        "grows fastest": [],
+        "请问哪一种苔藓在寒冷的石头上长得最快呢？": [(2, 0)],
+        "请问哪一种苔藓在寒冷的木头上长得最快呢？": [(2, 1)],
+        "このコケの色は緑です": [(3, 0)],
+        "このコケの形は丸い": [],
+    }
+    docs = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string").coalesce(1)
+    found = find_benchmark_items(docs, benchmark(spark, items))
+    assert {row.text: row.matches for row in found.collect()} == cases
+
+
 def test_a_long_item_must_match_as_a_whole(spark):
     generator = random.Random(3)
     item = prose(generator, 2_000).split()

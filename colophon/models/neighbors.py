@@ -1,11 +1,14 @@
 """Labelling works by the verdicts of their nearest labelled works.
 
 Feature space is cut into cells of similar size, and each work is compared with the labelled works
-in the few cells whose centres are nearest. So the comparisons grow with the number of works, not with
-its square, and a neighbour in a farther cell can be missed. Works with equal features are searched
-for once, so very common features make no large task.
+in the cells whose centres are nearest, so a neighbour in a farther cell can be missed. The number of
+cells grows until a sample of the works finds ``TARGET_RECALL`` of the neighbours that comparing with all
+labelled works gives. Works with equal features are searched for once, so very common features make no
+large task.
 """
 
+import logging
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -20,12 +23,17 @@ from colophon.operators.joins import lookup
 from colophon.sources.workspace import materialize, materialize_with
 
 POINTS_PER_CELL = 256
+# A probe searches at least this many cells, and more if the recall needs them.
 CELLS_PER_PROBE = 8
+TARGET_RECALL = 0.9
 PROBES_PER_TASK = 2_000
 # The cells are planned from this many points each, and from about this many in all.
 _SAMPLE_PER_CELL = 128
 _MAX_SAMPLE = 1_000_000
 _DISTANCES_PER_STEP = 1_000_000
+_RECALL_PROBES = 500
+
+_log = logging.getLogger(__name__)
 
 _POINT = list(FEATURES)
 _POINT_DDL = ", ".join(f"{name} bigint" for name in FEATURES)
@@ -79,8 +87,9 @@ def neighbor_votes(works: DataFrame, neighbors: int = 15) -> DataFrame:
         return materialize(rows.mapInPandas(partial(_route, choose), columns))
 
     unlabelled = works.where("verdict IS NULL")
-    probes = in_cells(unlabelled.select(*_POINT).distinct(), partial(regions.nearest, count=CELLS_PER_PROBE))
-    found = _search(probes, in_cells(points, regions.homes), neighbors)
+    probes, points = materialize(unlabelled.select(*_POINT).distinct()), in_cells(points, regions.homes)
+    cell_count = _cells_for_recall(regions, probes, points, neighbors)
+    found = _search(in_cells(probes, partial(regions.nearest, count=cell_count)), points, neighbors)
 
     candidates = "flatten(collect_list(arrays_zip(distance, work_id, verdict)))"
     votes = found.groupBy(*_POINT).agg(F.expr(f"slice(sort_array({candidates}), 1, {neighbors}).verdict AS votes"))
@@ -121,6 +130,36 @@ def _plan_cells(points: DataFrame, point_count: int, neighbors: int) -> _Regions
     return _Regions(*map(np.array, zip(*regions)))
 
 
+def _cells_for_recall(regions: _Regions, probes: DataFrame, points: DataFrame, neighbors: int) -> int:
+    """How many cells a sample of the probes must search to find ``TARGET_RECALL`` of its true neighbours."""
+    sample = probes.orderBy(F.xxhash64(*_POINT)).limit(_RECALL_PROBES).toArrow().to_pandas()
+    if sample.empty:
+        return CELLS_PER_PROBE
+    coordinates, columns = _coordinates(sample), "probe bigint, distance double, work_id string, cell bigint"
+    near = points.mapInPandas(partial(_nearest_in_frames, coordinates, neighbors), columns)
+    rank = F.row_number().over(Window.partitionBy("probe").orderBy("distance", "work_id"))
+    true = near.withColumn("rank", rank).where(F.col("rank") <= neighbors).select("probe", "cell").toArrow()
+    numbers, homes = (column.to_numpy() for column in true.columns)
+
+    count = CELLS_PER_PROBE
+    # Searching all cells finds every neighbour, so this ends.
+    while len(homes):
+        recall = (regions.nearest(coordinates, count)[numbers] == homes[:, None]).any(axis=1).mean()
+        _log.info("Searching %d cells finds %.3f of the neighbours of %d probes", count, recall, len(sample))
+        if recall >= TARGET_RECALL:
+            break
+        count += math.ceil(count / 4)
+    return count
+
+
+def _nearest_in_frames(probes: np.ndarray, neighbors: int, frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The nearest points that each frame has for every ``probe``."""
+    for frame in (frame.sort_values("work_id") for frame in frames if len(frame)):
+        positions, distances = _closest(probes, frame, neighbors)
+        numbers = np.repeat(np.arange(len(probes)), positions.shape[1])
+        yield frame[["work_id", "cell"]].iloc[positions.ravel()].assign(probe=numbers, distance=distances.ravel())
+
+
 def _route(choose: Callable[[np.ndarray], np.ndarray], frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Emit each row once for every cell that is chosen for it."""
     for frame in frames:
@@ -142,9 +181,7 @@ def _nearest(probes: pd.DataFrame, points: pd.DataFrame, neighbors: int) -> pd.D
     if probes.empty or points.empty:
         return pd.DataFrame()
     points = points.sort_values("work_id")
-    axes, keep = np.ascontiguousarray(_coordinates(points).T), min(neighbors, len(points))
-    steps = np.array_split(_coordinates(probes), 1 + len(probes) * len(points) // _DISTANCES_PER_STEP)
-    positions, distances = (np.concatenate(parts) for parts in zip(*map(partial(_least, axes, keep), steps)))
+    positions, distances = _closest(_coordinates(probes), points, neighbors)
     return probes[[*_POINT, "cell"]].assign(
         distance=list(distances),
         work_id=list(points["work_id"].to_numpy()[positions]),
@@ -152,6 +189,13 @@ def _nearest(probes: pd.DataFrame, points: pd.DataFrame, neighbors: int) -> pd.D
     )
 
 
+def _closest(probes: np.ndarray, points: pd.DataFrame, neighbors: int) -> tuple[np.ndarray, ...]:
+    """``_least`` for any number of probes, in steps of a bounded size."""
+    axes, keep = np.ascontiguousarray(_coordinates(points).T), min(neighbors, len(points))
+    steps = np.array_split(probes, 1 + len(probes) * len(points) // _DISTANCES_PER_STEP)
+    return tuple(np.concatenate(parts) for parts in zip(*map(partial(_least, axes, keep), steps)))
+
+
 def _least(axes: np.ndarray, keep: int, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The positions and distances of each probe's ``keep`` nearest points, the first among equals."""
     distances = np.zeros((len(probes), axes.shape[1]))

@@ -134,6 +134,21 @@ def test_neighbor_search_compares_a_bounded_share_and_stays_close(spark, large_d
     assert sum(compared) <= len(exact) * neighbors.CELLS_PER_PROBE * neighbors.POINTS_PER_CELL
 
 
+def test_neighbor_search_visits_more_cells_where_a_few_miss_neighbors(spark, monkeypatch):
+    searched, search = [], neighbors._search
+    monkeypatch.setattr(neighbors, "_search", lambda *given: searched.append(search(*given)) or searched[-1])
+    features, labelled_count = np.random.default_rng(5).integers(50, size=(30_200, 10)), 30_000
+    rows = [(f"{at:05d}", at < labelled_count or None, 2020, *values) for at, values in enumerate(features.tolist())]
+    neighbors.neighbor_votes(frame(spark, WORKS, rows))
+
+    seen = {(*row[:10], int(work_id)) for row in searched[0].collect() for work_id in row.work_id}
+    places, found = np.log1p(features), []
+    for at in range(labelled_count, len(rows)):
+        nearest = np.abs(places[:labelled_count] - places[at]).sum(axis=1).round(10).argsort(kind="stable")[:15]
+        found += [(*rows[at][3:], other) in seen for other in nearest.tolist()]
+    assert np.mean(found) >= 0.9, np.mean(found)
+
+
 @pytest.mark.parametrize("labelled_count", [0, 4, 700])
 def test_neighbor_search_is_exact_if_it_visits_every_cell(spark, monkeypatch, labelled_count):
     monkeypatch.setattr(neighbors, "CELLS_PER_PROBE", 40)

@@ -20,20 +20,16 @@ from colophon.sources.workspace import materialize, store_as_table
 _BATCHES_PER_CHUNK = 200
 
 
-def connected_components(links: DataFrame, edges_per_task: int = 1_000_000) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """Give each ``source`` and ``target`` of a link, as ``node``, a ``component``: one of its members.
 
-    The graph is contracted until ``edges_per_task`` edges are left, which one task then connects.
+    The graph is contracted until no edge is left, in the same way at every size.
     """
     edges, merges = links.select("source", "target"), []
     for seed in count():
         edges, edge_count = store_as_table(_local_stars(edges.where("source != target"), seed))
         if not edge_count:
             break
-        if edge_count <= edges_per_task:
-            stars, _ = store_as_table(_local_stars(edges.coalesce(1), seed, batches_per_chunk=edge_count))
-            edges = stars.union(stars.select("target", "target").distinct())
-            break
         both_ways = edges.union(edges.select("target", "source"))
         hubs = find_hot_keys(both_ways, ["source"], edge_count)
         choices = (f"named_struct('rank', xxhash64({seed}, {end}), 'node', {end})" for end in ("source", "target"))
@@ -53,15 +49,15 @@ def connected_components(links: DataFrame, edges_per_task: int = 1_000_000) -> D
     return components
 
 
-def _local_stars(edges: DataFrame, seed: int, batches_per_chunk: int = _BATCHES_PER_CHUNK) -> DataFrame:
+def _local_stars(edges: DataFrame, seed: int) -> DataFrame:
     """No more edges than before, which connect the same nodes."""
     ranked = edges.selectExpr("*", *(f"xxhash64({seed}, {end}) AS {end}_rank" for end in ("source", "target")))
-    return ranked.mapInArrow(lambda batches: _link_to_least(batches, batches_per_chunk), edges.schema.toNullable())
+    return ranked.mapInArrow(_link_to_least, edges.schema.toNullable())
 
 
-def _link_to_least(batches: Iterator[pa.RecordBatch], batches_per_chunk: int) -> Iterator[pa.RecordBatch]:
+def _link_to_least(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Link each node of a chunk of edges straight to the least-ranked node that the chunk joins it to."""
-    for chunk in batched(batches, batches_per_chunk):
+    for chunk in batched(batches, _BATCHES_PER_CHUNK):
         ends, ranks = (
             pa.concat_arrays([batch[end + suffix] for end in ("source", "target") for batch in chunk])
             for suffix in ("", "_rank")

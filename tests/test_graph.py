@@ -16,19 +16,28 @@ def salt_small_hubs(monkeypatch):
     monkeypatch.setattr(joins, "MIN_HOT_ROWS", 10)
 
 
-@pytest.mark.parametrize(("edges_per_chunk", "edges_per_task"), [(1, 0), (100, 0), (1, 200)])
-def test_components_of_a_long_chain_a_hub_and_a_pair(spark, configure, monkeypatch, edges_per_chunk, edges_per_task):
+@pytest.mark.parametrize("edges_per_chunk", [1, 100])
+def test_components_of_a_long_chain_a_hub_and_a_pair(spark, configure, monkeypatch, edges_per_chunk):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", edges_per_chunk)
     monkeypatch.setattr(components, "_BATCHES_PER_CHUNK", 1)
     chain = random.Random(1).sample(range(500), 500)
     links = [*zip(chain, chain[1:]), *((leaf, 500) for leaf in range(501, 900)), (900, 901), (901, 900), (902, 902)]
     groups = {}
-    for node, component in values_of(connected_components(frame(spark, LINKS, links), edges_per_task)):
+    for node, component in values_of(connected_components(frame(spark, LINKS, links))):
         groups.setdefault(component, []).append(node)
     assert sorted(groups.values()) == [list(range(500)), list(range(500, 900)), [900, 901]]
     assert all(component in members for component, members in groups.items())
 
 
+def test_a_small_graph_is_contracted_until_no_edge_is_left(spark, monkeypatch):
+    stored, store = [], components.store_as_table
+    monkeypatch.setattr(components, "store_as_table", lambda rows: stored.append(store(rows)) or stored[-1])
+    chain = spark.range(0, 40, numPartitions=4).selectExpr("id AS source", "id + 1 AS target")
+    nodes, labels = zip(*values_of(connected_components(chain)))
+    assert list(nodes) == list(range(41)) and len(set(labels)) == 1
+    assert stored[-1][1] == 0
+
+
 def test_page_rank_equals_the_matrix_iteration(spark):
     dice, size = random.Random(2), 30
     links = {(source, dice.choice([0, dice.randrange(size - 1)])) for source in range(1, 20) for _ in range(3)}

@@ -51,7 +51,9 @@ def chunks(batches: Iterable[pa.RecordBatch], name: str, limit: int = CHUNK_BYTE
             yield batch[part]
 
 
-def map_texts(function: Callable[[Texts], pa.Array], result_type: str, limit: int = CHUNK_BYTES) -> Column:
+def map_texts(
+    function: Callable[[Texts], pa.Array], result_type: str, limit: int = CHUNK_BYTES, text: Column | None = None
+) -> Column:
     """The column that ``function`` computes from ``text``, at most ``limit`` bytes or one text at a time."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -60,7 +62,7 @@ def map_texts(function: Callable[[Texts], pa.Array], result_type: str, limit: in
                 yield function(Texts.of(batch[part]))
 
     # Unmarked, the optimizer would copy the call into each filter on its result.
-    return F.arrow_udf(apply, result_type).asNondeterministic()(text_bytes())
+    return F.arrow_udf(apply, result_type).asNondeterministic()(text_bytes() if text is None else text)
 
 
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:

@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from colophon.llm.byte_bpe import Tokenizer, encode_and_decode
 from colophon.llm.decontamination import find_benchmark_items
 from colophon.llm.exact_dedup import find_exact_duplicates
+from colophon.llm.importance import Resampling, resample_documents
 from colophon.llm.language_id import identify_languages, train_language_filters
 from colophon.llm.language_model import score_documents
 from colophon.llm.near_dedup import Similarity, find_near_duplicates
 from colophon.llm.secret_scan import STRONG_KINDS, find_secrets
 from colophon.llm.substring_dedup import remove_repeated_words
 from colophon.llm.suffix_dedup import remove_repeated_bytes
+from colophon.llm.toxicity import labelled_sample, score_toxicity, train_toxicity_model
 from colophon.llm.warc import read_archives, write_archives
 from colophon.sources.workspace import Workspace
 
@@ -112,6 +114,20 @@ def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_near_duplicates(read_table(spark, data_dir, "documents"), similarity).drop("text_hash")
 
 
+def importance_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeness to the ``benchmark`` in its single words, and its rank in a tenth that is drawn."""
+    options = Resampling(max_run_words=1, buckets=10_000, min_words=20, percent=10, seed=2024)
+    docs, target = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return resample_documents(docs, target, options)
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of each document, learned from the ``labels`` of four fifths of them."""
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", _fold(5) == 0)
+    model = train_toxicity_model(labelled_sample(docs, read_table(spark, data_dir, "labels").where(_fold(5) != 0)))
+    return score_toxicity(docs, model).select("doc_id", "held_out", "score", "predicted")
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 

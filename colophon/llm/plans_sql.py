@@ -48,3 +48,32 @@ reachable AS (
     SELECT doc_id, target FROM reachable JOIN links ON source = other)
 SELECT doc_id, len(shingles) AS n_shingles, component_id, doc_id = component_id AS kept
 FROM sets JOIN (SELECT doc_id, min(other) AS component_id FROM reachable GROUP BY doc_id) USING (doc_id)"""
+
+# DuckDB has no CRC-32, so it is computed bit by bit; 3988292384 is the reversed polynomial.
+IMPORTANCE_RESAMPLING = rf"""WITH
+texts AS (SELECT doc_id, text FROM documents UNION ALL SELECT NULL, text FROM benchmark),
+words AS MATERIALIZED (
+    SELECT doc_id, unnest(regexp_extract_all({_LOWER_TEXT}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')) AS word FROM texts),
+spellings AS (
+    SELECT word, flatten([
+        [('0x' || pair)::BIGINT >> place & 1 FOR place IN range(8)]
+        FOR pair IN regexp_extract_all(hex(encode(word)), '..')]) AS bits
+    FROM (SELECT DISTINCT word FROM words)),
+hashed AS (
+    SELECT word, xor(4294967295, list_reduce(
+        bits, lambda crc, digit: xor(crc >> 1, (xor(crc, digit) & 1) * 3988292384), 4294967295)) % 10000 AS bucket
+    FROM spellings),
+features AS MATERIALIZED (SELECT doc_id, bucket FROM words JOIN hashed USING (word)),
+gains AS (
+    SELECT bucket, floor(1000 * ln(
+        (t + 1)::DOUBLE * (sum(s) OVER () + 10000) / ((s + 1)::DOUBLE * (sum(t) OVER () + 10000)))) AS gain
+    FROM (SELECT bucket, count(doc_id) AS s, count(*) - s AS t FROM features GROUP BY bucket)),
+scores AS (
+    SELECT doc_id, count(gain) AS n_features, coalesce(floor(sum(gain) / n_features), 0)::BIGINT AS weight,
+        weight + floor(-1000 * ln(-ln(
+            (('0x' || sha256('2024:' || doc_id)[:8])::BIGINT + 0.5::DOUBLE) / 4294967296)))::BIGINT AS score
+    FROM documents LEFT JOIN features USING (doc_id) LEFT JOIN gains USING (bucket) GROUP BY doc_id),
+drawn AS (
+    SELECT doc_id, row_number() OVER (ORDER BY score DESC, doc_id) AS rank FROM scores WHERE n_features >= 20
+    QUALIFY rank <= 10 * count(*) OVER () // 100)
+SELECT * FROM scores LEFT JOIN drawn USING (doc_id)"""

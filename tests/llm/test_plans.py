@@ -4,7 +4,9 @@ from colophon.llm import plans, plans_sql
 from tests.comparison import assert_matches_sql
 
 
-@pytest.mark.parametrize("name", ["substring_dedup", "exact_dedup", "warc_round_trip", "near_dedup"])
+@pytest.mark.parametrize(
+    "name", ["substring_dedup", "exact_dedup", "warc_round_trip", "near_dedup", "importance_resampling"]
+)
 def test_plan_equals_its_sql(spark, data_dir, name):
     assert_matches_sql(getattr(plans, name)(spark, data_dir), getattr(plans_sql, name.upper()), data_dir)
 

@@ -2,23 +2,39 @@
 
 The rows of a table lie in a managed table ``<table>__data_<id>``, so that the catalog owns all files,
 and the table's own entry points at that folder. A replacement fills a new one and switches the
-location in one catalog step. No data is renamed, and the name never goes missing.
+location. No data is renamed, and the name never goes missing. The replaced data stays for a while,
+so that queries which are reading it can finish, and a later write releases it.
 
-Only new columns need a new entry. It is prepared as ``<table>__next`` and takes the name right after
-the old entry is dropped; if a run stops in between, ``recover_table`` or the next write finishes that.
+A catalog changes location and description in two steps. In between the table has no description, so rows
+never carry one that is not theirs, and it holds a note of how to go back. Only new columns need a new
+entry. It is prepared as ``<table>__next`` and takes the name right after the old entry is dropped. If
+a run is killed in the middle of either, ``recover_table`` or the next write settles it.
 """
 
+import json
 import re
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from datetime import UTC, datetime, timedelta
 from enum import StrEnum
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from colophon.errors import TableNotEmpty
 from colophon.functions.expressions import literal
+from colophon.session import temporary_defaults
+
+# The session setting for how many hours replaced data stays readable, and its default.
+KEEP_REPLACED_HOURS = "spark.colophon.keepReplacedHours"
+_DEFAULT_HOURS = "24"
 
 _DATA_SUFFIX = re.compile(r"__data_[0-9a-f]{12}")
+_REPLACED_AT = "Replaced at "
+_UNDO = "colophon.undo"
+_OUTCOME = "load_outcome"
 
 
 class Disposition(StrEnum):
@@ -44,20 +60,12 @@ def write_table(
     writer = rows.observe(written, F.count("*").alias("rows")).write.format("parquet")
 
     if disposition is not Disposition.WRITE_TRUNCATE and spark.catalog.tableExists(table):
-        writer.mode("append").saveAsTable(table)
-        if description:
-            _describe(spark, table, description)
+        with _described(spark, table, description):
+            writer.mode("append").saveAsTable(table)
     else:
-        # Spark's own overwrite drops the table before it computes a row, so a failure would lose it.
-        data = sibling_table(table, f"__data_{uuid.uuid4().hex[:12]}")
-        # Registered before it is filled, so that the next write finds what a killed run has left.
-        spark.catalog.createTable(data, source="parquet", schema=rows.schema.toNullable())
-        try:
+        with _new_data(spark, table, rows.schema) as data:
             writer.insertInto(data)
-            _switch(spark, table, data, description)
-        finally:
-            recover_table(spark, table)
-            _drop_unused_data(spark, table)
+            _switch(spark, table, _location(spark, data), spark.table(data).schema, description)
     return written.get["rows"]
 
 
@@ -67,6 +75,31 @@ def replace_table(rows: DataFrame, table: str, description: str = "") -> DataFra
     return rows.sparkSession.table(table)
 
 
+def replace_and_quarantine(
+    rows: DataFrame, table: str, rejection: str, description: str = "", check: Callable[[DataFrame], None] | None = None
+) -> DataFrame:
+    """Replace a table and its quarantine from one pass over the rows, and return the table.
+
+    A row belongs to the table if its struct ``rejection`` is null; otherwise that struct's fields are quarantined.
+    One write routes the rows into two folders, and the table then points at the first. Before that, ``check`` is
+    shown the rejections and may raise, which leaves both tables as they were.
+    """
+    spark = rows.sparkSession
+    routed = rows.withColumn(_OUTCOME, F.when(F.isnull(rejection), "accepted").otherwise("rejected"))
+    with _new_data(spark, table, routed.schema, _OUTCOME) as data:
+        # With a writer for each folder open at once, a task need not sort its rows.
+        with temporary_defaults(spark, {"spark.sql.maxConcurrentOutputFileWriters": 4}):
+            routed.write.insertInto(data)
+        rejected = spark.table(data).where(F.col(_OUTCOME) == "rejected").select(f"{rejection}.*")
+        if check:
+            check(rejected)
+        replace_table(rejected, quarantine_table(table))
+        spark.sql(f"ALTER TABLE {data} ADD IF NOT EXISTS PARTITION ({_OUTCOME} = 'accepted')")
+        schema = spark.table(data).drop(_OUTCOME, rejection).schema
+        _switch(spark, table, f"{_location(spark, data)}/{_OUTCOME}=accepted", schema, description)
+    return spark.table(table)
+
+
 def check_target(spark: SparkSession, table: str, disposition: Disposition) -> None:
     """Raise ``TableNotEmpty`` if the disposition forbids writing to the table as it is now."""
     recover_table(spark, table)
@@ -85,7 +118,30 @@ def drop_table(spark: SparkSession, table: str) -> None:
     """Drop a table and the managed tables with its data. A missing table is no error."""
     recover_table(spark, table)
     spark.sql(f"DROP TABLE IF EXISTS {table}")
-    _drop_unused_data(spark, table)
+    release_replaced_data(spark, table, timedelta.min)
+
+
+def release_replaced_data(spark: SparkSession, table: str, keep_for: timedelta | None = None) -> int:
+    """Drop the data that was replaced longer than ``keep_for`` ago, and return the number of such versions.
+
+    The default is the session's ``KEEP_REPLACED_HOURS``. What a failed write has left is dropped at once.
+    """
+    database, _, name = table.rpartition(".")
+    if database and not spark.catalog.databaseExists(database):
+        return 0
+    if keep_for is None:
+        keep_for = timedelta(hours=float(spark.conf.get(KEEP_REPLACED_HOURS, _DEFAULT_HOURS)))
+    recover_table(spark, table)
+    name, in_use, released = name.strip("`"), _data_suffix(spark, table), 0
+    listing = spark.sql(f"SHOW TABLES {database and 'IN ' + database} LIKE {literal(name + '__data_*')}")
+    for suffix in (row.tableName[len(name) :] for row in listing.collect()):
+        if suffix == in_use or not _DATA_SUFFIX.fullmatch(suffix):
+            continue
+        note = table_description(spark, data := sibling_table(table, suffix))
+        if not note or datetime.now(UTC) - datetime.fromisoformat(note.removeprefix(_REPLACED_AT)) >= keep_for:
+            spark.sql(f"DROP TABLE {data}")
+            released += 1
+    return released
 
 
 def ensure_view(spark: SparkSession, name: str, query: str, description: str = "") -> None:
@@ -105,52 +161,80 @@ def quarantine_table(table: str) -> str:
 
 
 def recover_table(spark: SparkSession, table: str) -> None:
-    """Settle a change of columns that was stopped: finish it if the old entry is gone, else call it off."""
+    """Settle a replacement that was stopped: finish it if the old entry is gone, and else take it back."""
     successor = sibling_table(table, "__next")
-    if not spark.catalog.tableExists(successor):
-        return
     if spark.catalog.tableExists(table):
-        spark.sql(f"DROP TABLE {successor}")
-    else:
+        if spark.catalog.tableExists(successor):
+            spark.sql(f"DROP TABLE {successor}")
+        if undo := dict(spark.sql(f"SHOW TBLPROPERTIES {table}").collect()).get(_UNDO):
+            _point_at(spark, table, *json.loads(bytes.fromhex(undo)))
+    elif spark.catalog.tableExists(successor):
         # A table stays in its catalog, which the new name must therefore not repeat.
         spark.sql(f"ALTER TABLE {successor} RENAME TO {'.'.join(table.split('.')[-2:])}")
 
 
-def _switch(spark: SparkSession, table: str, data: str, description: str) -> None:
-    location, schema = _details(spark, data)["Location"], spark.table(data).schema
-    if not spark.catalog.tableExists(table):
-        spark.catalog.createTable(table, location, "parquet", schema, description)
-    elif _data_suffix(spark, table) and spark.table(table).schema == schema:
-        spark.sql(f"ALTER TABLE {table} SET LOCATION {literal(location)}")
-        _describe(spark, table, description)
+@contextmanager
+def _new_data(spark: SparkSession, table: str, schema: T.StructType, partition: str | None = None) -> Iterator[str]:
+    """An empty data table to fill and switch to. Spark's own overwrite drops a table before it computes a row."""
+    data = sibling_table(table, f"__data_{uuid.uuid4().hex[:12]}")
+    # Registered before it is filled, so that the next write finds what a killed run has left.
+    if partition:
+        no_rows = spark.createDataFrame([], schema.toNullable()).limit(0)
+        no_rows.write.saveAsTable(data, "parquet", partitionBy=partition)
     else:
+        spark.catalog.createTable(data, source="parquet", schema=schema.toNullable())
+    try:
+        yield data
+    finally:
+        release_replaced_data(spark, table)
+
+
+def _switch(spark: SparkSession, table: str, location: str, schema: T.StructType, description: str) -> None:
+    if in_use := _data_suffix(spark, table):
+        _describe(spark, sibling_table(table, in_use), f"{_REPLACED_AT}{datetime.now(UTC).isoformat()}")
+    if in_use and spark.table(table).schema == schema:
+        # In hex, because Spark hides a property whose text looks like a secret.
+        undo = json.dumps([_location(spark, table), table_description(spark, table) or ""]).encode().hex()
+        _describe(spark, table, "", undo)
+        _point_at(spark, table, location, description)
+    elif spark.catalog.tableExists(table):
         spark.catalog.createTable(sibling_table(table, "__next"), location, "parquet", schema, description)
         spark.sql(f"DROP TABLE {table}")
         recover_table(spark, table)
+    else:
+        spark.catalog.createTable(table, location, "parquet", schema, description)
+
+
+def _point_at(spark: SparkSession, table: str, location: str, description: str) -> None:
+    spark.sql(f"ALTER TABLE {table} SET LOCATION {literal(location)}")
     spark.catalog.refreshTable(table)
+    _describe(spark, table, description)
 
 
-def _drop_unused_data(spark: SparkSession, table: str) -> None:
-    database, _, name = table.rpartition(".")
-    if database and not spark.catalog.databaseExists(database):
-        return
-    name, in_use = name.strip("`"), _data_suffix(spark, table)
-    listing = spark.sql(f"SHOW TABLES {database and 'IN ' + database} LIKE {literal(name + '__data_*')}")
-    for suffix in (row.tableName[len(name) :] for row in listing.collect()):
-        if suffix != in_use and _DATA_SUFFIX.fullmatch(suffix):
-            spark.sql(f"DROP TABLE {sibling_table(table, suffix)}")
+@contextmanager
+def _described(spark: SparkSession, table: str, description: str) -> Iterator[None]:
+    """Give a table its new description, if there is one, and the old one again if the block fails."""
+    before = table_description(spark, table) or ""
+    if description:
+        _describe(spark, table, description)
+    try:
+        yield
+    except BaseException:
+        _describe(spark, table, before)
+        raise
 
 
 def _data_suffix(spark: SparkSession, table: str) -> str | None:
     """Which data table the table points at; None if it is missing or was made by someone else."""
-    location = _details(spark, table).get("Location", "") if spark.catalog.tableExists(table) else ""
-    found = _DATA_SUFFIX.search(location.rpartition("/")[2])
+    location = _location(spark, table) if spark.catalog.tableExists(table) else ""
+    found = _DATA_SUFFIX.search(location.removesuffix(f"/{_OUTCOME}=accepted").rpartition("/")[2])
     return found and found[0]
 
 
-def _details(spark: SparkSession, table: str) -> dict[str, str]:
-    return {row[0]: row[1] for row in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+def _location(spark: SparkSession, table: str) -> str:
+    return {row[0]: row[1] for row in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}.get("Location", "")
 
 
-def _describe(spark: SparkSession, table: str, description: str) -> None:
-    spark.sql(f"COMMENT ON TABLE {table} IS {literal(description)}")
+def _describe(spark: SparkSession, table: str, description: str, undo: str = "") -> None:
+    """Set the description, and in the same step leave or clear the note of how to go back."""
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('comment' = {literal(description)}, '{_UNDO}' = '{undo}')")

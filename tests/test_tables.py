@@ -1,4 +1,5 @@
 from contextlib import suppress
+from datetime import timedelta
 from itertools import count
 from pathlib import Path
 from urllib.parse import urlsplit
@@ -6,7 +7,17 @@ from urllib.parse import urlsplit
 import pytest
 
 from colophon.errors import TableNotEmpty
-from colophon.sources.tables import Disposition, drop_table, recover_table, table_description, write_table
+from colophon.sources.tables import (
+    KEEP_REPLACED_HOURS,
+    Disposition,
+    drop_table,
+    quarantine_table,
+    recover_table,
+    release_replaced_data,
+    replace_and_quarantine,
+    table_description,
+    write_table,
+)
 
 
 def ids(spark, table: str) -> list[int]:
@@ -62,31 +73,83 @@ def test_failed_first_write_creates_no_table_and_can_be_repeated(spark, table):
 
 
 @pytest.mark.parametrize("columns", [["id"], ["id", "id AS added"]], ids=["same columns", "new columns"])
-def test_a_replacement_can_be_killed_at_any_step(spark, table, monkeypatch, columns):
-    run_sql = spark.sql
+def test_a_replacement_can_be_killed_at_any_step(spark, table, monkeypatch, configure, columns):
+    configure(KEEP_REPLACED_HOURS, 0)
+    run_sql, old, new = spark.sql, ([0, 1], "old token"), ([0, 1, 2], "new")
     for survived in count():
-        write_table(spark.range(2), table, "WRITE_TRUNCATE")
+        write_table(spark.range(2), table, "WRITE_TRUNCATE", "old token")
         assert stored_folders(spark, table) == ["target"]
         statements = []
 
         def until_killed(statement: str):
             statements.append(statement)
-            if len(statements) > survived:
+            if sum(not seen.startswith(("SHOW", "DESCRIBE")) for seen in statements) > survived:
                 raise InterruptedError("made-up kill")
             return run_sql(statement)
 
+        finished = False
         with monkeypatch.context() as patch, suppress(InterruptedError):
             patch.setattr(spark, "sql", until_killed)
-            write_table(spark.range(3).selectExpr(*columns), table, "WRITE_TRUNCATE")
-        if len(columns) > 1:
-            recover_table(spark, table)
-        assert ids(spark, table) in ([0, 1], [0, 1, 2])
-        if len(statements) <= survived:
+            finished = write_table(spark.range(3).selectExpr(*columns), table, "WRITE_TRUNCATE", "new")
+        if len(columns) == 1:
+            assert (ids(spark, table), table_description(spark, table)) in (old, new, (old[0], None), (new[0], None))
+        recover_table(spark, table)
+        assert (ids(spark, table), table_description(spark, table)) in (old, new)
+        if finished:
             break
     assert ids(spark, table) == [0, 1, 2]
 
 
-def test_a_database_in_an_oddly_named_folder(spark, tmp_path):
+def test_a_failure_at_the_description_takes_the_new_rows_back(spark, table, monkeypatch):
+    write_table(spark.range(2), table, description="old")
+    run_sql = spark.sql
+
+    def refuse_description(statement: str):
+        if "'new'" in statement:
+            raise ConnectionError("made-up catalog failure")
+        return run_sql(statement)
+
+    monkeypatch.setattr(spark, "sql", refuse_description)
+    for disposition in (Disposition.WRITE_TRUNCATE, Disposition.WRITE_APPEND):
+        with pytest.raises(ConnectionError):
+            write_table(spark.range(3), table, disposition, "new")
+        assert (ids(spark, table), table_description(spark, table)) == ([0, 1], "old")
+    assert stored_folders(spark, table) == ["target"]
+
+
+@pytest.mark.parametrize("columns", [["id"], ["id", "id AS added"]], ids=["same columns", "new columns"])
+def test_a_running_reader_outlives_replacements_until_their_data_is_released(spark, table, columns):
+    write_table(spark.range(40, numPartitions=4), table)
+    reader = spark.table(table).toLocalIterator()
+    seen = [next(reader).id]
+    for size in (2, 3):
+        write_table(spark.range(size).selectExpr(*columns), table, "WRITE_TRUNCATE")
+    assert sorted(seen + [row.id for row in reader]) == list(range(40))
+
+    assert [release_replaced_data(spark, table, keep) for keep in (None, timedelta(0))] == [0, 2]
+    assert (ids(spark, table), stored_folders(spark, table)) == ([0, 1, 2], ["target"])
+
+
+def test_one_write_routes_rows_to_a_table_and_its_quarantine(spark, table):
+    def routed(rejected: str):
+        return spark.range(4).selectExpr("id", f"IF({rejected}, struct(id), NULL) AS why")
+
+    def refuse(rejections):
+        raise ValueError(f"{rejections.count()} rejections")
+
+    assert replace_and_quarantine(routed("true"), table, "why").isEmpty()
+    assert replace_and_quarantine(routed("id = 3"), table, "why", "routed").columns == ["id"]
+    with pytest.raises(ValueError, match="2 rejections"):
+        replace_and_quarantine(routed("id < 2"), table, "why", "refused", refuse)
+    write_table(spark.range(1), table, "WRITE_APPEND")
+    assert (ids(spark, table), ids(spark, quarantine_table(table))) == ([0, 0, 1, 2], [3])
+    assert table_description(spark, table) == "routed"
+    drop_table(spark, table)
+    assert set(stored_folders(spark, table)) == {"target_quarantine"}
+
+
+def test_a_database_in_an_oddly_named_folder(spark, tmp_path, configure):
+    configure(KEEP_REPLACED_HOURS, 0)
     spark.sql("CREATE DATABASE oddly_placed LOCATION ?", [f"{tmp_path}/my tables 100%"])
     for size in (1, 2):
         write_table(spark.range(size), "oddly_placed.`Works`", "WRITE_TRUNCATE")

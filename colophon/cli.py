@@ -5,7 +5,7 @@ import logging
 import pickle
 import sys
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from colophon.errors import ColophonError
 from colophon.functions.text import DOI_RESOLVER
-from colophon.jobs import classification, load, registry, training
+from colophon.jobs import abstracts, classification, load, registry, training
 from colophon.models.adapters import SuppliedModel
 from colophon.models.linear import BASELINE_MODEL
 from colophon.models.store import load_model
@@ -24,7 +24,7 @@ from colophon.schemas import parse_declared
 from colophon.session import build_session
 from colophon.sources.deliveries import SourceFormat
 from colophon.sources.folders import read_index_dump
-from colophon.sources.tables import Disposition, drop_table
+from colophon.sources.tables import Disposition, drop_table, release_replaced_data
 
 Arguments = argparse.Namespace
 _FITS = {"logistic": fit_logistic, "forest": fit_forest}
@@ -52,9 +52,8 @@ def _refresh_works(spark: SparkSession, args: Arguments) -> None:
 
 
 def _classify(spark: SparkSession, args: Arguments) -> None:
-    """Label the index dump's journal articles, into dated folders of gzip JSON Lines."""
-    job = classification.resume_classification if args.resumable else classification.classify_snapshot
-    job(spark, args.dump, args.output, _model(spark, args), _classify_options(args))
+    """Label the index dump's journal articles, into mirrored folders of gzip JSON Lines."""
+    args.job(spark, args.dump, args.output, _model(spark, args), _classify_options(args))
 
 
 def _reclassify(spark: SparkSession, args: Arguments) -> None:
@@ -69,9 +68,15 @@ def _refresh_document_types(spark: SparkSession, args: Arguments) -> None:
     classification.refresh_document_types_table(spark, args.dump, model, args.table, args.schema, options)
 
 
+def _refresh_abstracts(spark: SparkSession, args: Arguments) -> None:
+    """Replace a table with the readable abstracts of the index dump's works."""
+    abstracts.refresh_abstracts_table(spark, args.dump, args.table)
+
+
 def _train(spark: SparkSession, args: Arguments) -> None:
     """Train a classifier on a Parquet table of curators' verdicts, store it and show how well it does."""
-    lines, labels = read_index_dump(spark, args.dump), spark.read.parquet(args.labels)
+    lines = read_index_dump(spark, args.dump, reduce_lines=training.training_inputs)
+    labels = spark.read.parquet(args.labels)
     scored = training.train_classifier(lines, labels, args.model_folder, args.last_training_year, _FITS[args.kind])
     accuracy = scored.where("verdict IS NOT NULL").groupBy("split").agg(F.expr("avg(int(is_research = verdict))"))
     for split, share in sorted(accuracy.collect()):
@@ -81,7 +86,9 @@ def _train(spark: SparkSession, args: Arguments) -> None:
 def _load(spark: SparkSession, args: Arguments) -> None:
     """Load files into a table under a declared schema."""
     dialect = CsvDialect(args.delimiter, args.quote, args.allow_quoted_newlines, args.skip_leading_rows)
-    options = load.LoadOptions(args.format, args.disposition, args.description, args.ignore_unknown_values, dialect)
+    options = load.LoadOptions(
+        args.format, args.disposition, args.description, args.ignore_unknown_values, dialect, args.manifest_table
+    )
     result = _LOADS[args.fault_fails](spark, args.files, args.table, args.schema, options)
     print(f"Loaded {result.output_rows} rows into {result.table}")
     if result.failed_file_count:
@@ -93,6 +100,12 @@ def _drop(spark: SparkSession, args: Arguments) -> None:
     drop_table(spark, args.table)
 
 
+def _release(spark: SparkSession, args: Arguments) -> None:
+    """Drop the data that a table held before its replacements."""
+    released = release_replaced_data(spark, args.table, timedelta(hours=args.keep_hours))
+    print(f"Released {released} earlier versions of {args.table}")
+
+
 def _model(spark: SparkSession, args: Arguments) -> SuppliedModel:
     if args.pickled_estimator:
         return pickle.loads(args.pickled_estimator.read_bytes())
@@ -133,9 +146,12 @@ def _parser() -> argparse.ArgumentParser:
     labels = command("refresh-document-types", _refresh_document_types, "dump", "table")
     train = command("train", _train, "dump", "labels", "model_folder")
     _add_load_options(command("load", _load, "files", "table"))
+    command("refresh-abstracts", _refresh_abstracts, "dump", "table")
     command("drop", _drop, "table")
+    release = command("release", _release, "table")
 
-    classify.add_argument("--resumable", action="store_true", help="record finished folders, and skip recorded ones")
+    _add_classify_modes(classify)
+    release.add_argument("--keep-hours", type=float, default=0, help="keep what was replaced more recently than this")
     reclassify.add_argument("first", type=date.fromisoformat)
     reclassify.add_argument("last", type=date.fromisoformat)
     train.add_argument("--kind", choices=list(_FITS), default="logistic")
@@ -151,6 +167,16 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_classify_modes(job: argparse.ArgumentParser) -> None:
+    modes = job.add_mutually_exclusive_group()
+    for flag, run, meaning in (
+        ("--resumable", classification.resume_classification, "record finished folders, and skip recorded ones"),
+        ("--per-file", classification.classify_files, "write one label file for each input file"),
+    ):
+        modes.add_argument(flag, dest="job", action="store_const", const=run, help=meaning)
+    job.set_defaults(job=classification.classify_snapshot)
+
+
 def _add_model_options(job: argparse.ArgumentParser) -> None:
     model = job.add_mutually_exclusive_group(required=True)
     model.add_argument("--model", help="the folder of a stored model")
@@ -169,6 +195,7 @@ def _add_load_options(job: argparse.ArgumentParser) -> None:
     job.add_argument("--description", default="")
     job.add_argument("--ignore-unknown-values", action="store_true", help="drop undeclared fields and extra cells")
     job.add_argument("--fault-fails", choices=list(_LOADS), default="file", help="what a faulty record keeps out")
+    job.add_argument("--manifest-table", help="a table to replace with the outcome of every matching file")
     csv = job.add_argument_group("CSV options")
     csv.add_argument("--delimiter", default=",")
     csv.add_argument("--quote", default='"')

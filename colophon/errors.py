@@ -27,6 +27,10 @@ class FormatUnavailable(ColophonError):
     """This Spark installation cannot read the requested file format."""
 
 
+class UnreliableStorage(ColophonError):
+    """A file could not be read to its end, but not because of its bytes. Running the job again may succeed."""
+
+
 class LoadFailed(ColophonError):
     """An all-or-nothing load met faulty files, which ``failed_files`` lists with their reasons."""
 

@@ -6,19 +6,25 @@ refuse such values, so the spelling is checked first.
 
 from pyspark.sql import types as T
 
-from colophon.functions.expressions import literal
+from colophon.functions.expressions import let_sql, literal
+from colophon.functions.json_text import parse_value_sql
+from colophon.schemas import BigNumericText, JsonText, TimeText, is_plain_text
 
 _NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK = r"[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,9})?"
 _ZONE = r" ?(?:Z|UTC|[+-][0-9]{2}(?::?[0-9]{2})?)"
+# The digits that a BIGNUMERIC holds on each side of the point.
+_BIG_DIGITS = 38
 
 # The accepted spelling of each type. Bytes are in Base64.
 _SPELLINGS = {
     T.LongType: r"-?[0-9]++",
     T.DoubleType: _NUMBER,
     T.DecimalType: _NUMBER,
+    BigNumericText: _NUMBER,
     T.DateType: _DATE,
+    TimeText: r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6}0*+)?",
     T.TimestampNTZType: f"{_DATE}(?:{_CLOCK})?",
     T.TimestampType: f"{_DATE}(?:{_CLOCK}(?:{_ZONE})?)?",
     T.BooleanType: r"(?i:true|false)",
@@ -30,9 +36,12 @@ def from_text_sql(text: str, target: T.DataType) -> str:
     """The text as a value of type ``target``; null if it does not spell one.
 
     An instant without a zone is in UTC. A decimal is rounded to its scale, halves away from zero.
+    The JSON text ``null`` is null.
     """
-    if isinstance(target, T.StringType):
+    if is_plain_text(target):
         return text
+    if isinstance(target, JsonText):
+        return f"IF({parse_value_sql(text, 'string')} IS NULL, NULL, {text})"
     if type(target) not in _SPELLINGS:
         raise ValueError(f"Text cannot be converted to {target.simpleString()}")
     match target:
@@ -41,6 +50,10 @@ def from_text_sql(text: str, target: T.DataType) -> str:
         case T.TimestampType():
             has_zone = f"{text} RLIKE {literal(_CLOCK + _ZONE)}"
             value = f"try_cast({text} || IF({has_zone}, '', IF(length({text}) > 10, 'Z', 'T00:00:00Z')) AS timestamp)"
+        case TimeText():
+            value = f"left({text}, 8) || '.' || rpad(substr({text}, 10), 6, '0')"
+        case BigNumericText():
+            value = _big_numeric_sql(text)
         case _:
             value = f"try_cast({text} AS {target.simpleString()})"
     pattern = literal(rf"\A{_SPELLINGS[type(target)]}\z")
@@ -52,3 +65,25 @@ def as_text_sql(value: str, source: T.DataType) -> str:
     if isinstance(source, T.TimestampType):
         value = f"timestampadd(MICROSECOND, unix_micros({value}), TIMESTAMP_NTZ '1970-01-01 00:00:00')"
     return f"cast({value} AS string)"
+
+
+def _big_numeric_sql(number: str) -> str:
+    """A number's text with exactly 38 decimals; null if it is too large. Computed on digits, as no decimal holds it."""
+    side, width = _BIG_DIGITS, 2 * _BIG_DIGITS
+    steps = {
+        "digits": f"trim(LEADING '0' FROM regexp_replace({number}, '[eE].*|[^0-9]', ''))",
+        "whole_digits": f"""length(digits) - length(regexp_extract({number}, '[.]([0-9]*)'))
+            + bigint(try_cast(regexp_extract({number} || 'e0', '[eE]([+-]?[0-9]+)') AS int))""",
+        # All digits in their places, and one more that decides the rounding.
+        "placed": f"""CASE WHEN digits = '' THEN repeat('0', {width + 1}) WHEN whole_digits <= {side}
+            THEN rpad(repeat('0', least({side} - whole_digits, {width + 1})) || digits, {width + 1}, '0') END""",
+        "before_nines": f"trim(TRAILING '9' FROM left(placed, {width}))",
+        "rounded": f"""CASE WHEN right(placed, 1) < '5' THEN left(placed, {width}) WHEN before_nines != '' THEN rpad(
+            left(before_nines, length(before_nines) - 1) || (int(right(before_nines, 1)) + 1), {width}, '0') END""",
+    }
+    value = f"""IF(startswith({number}, '-') AND trim(LEADING '0' FROM rounded) != '', '-', '')
+        || trim(LEADING '0' FROM left(rounded, {side - 1})) || substr(rounded, {side}, 1)
+        || '.' || right(rounded, {side})"""
+    for name, step in reversed(steps.items()):
+        value = let_sql(name, step, value)
+    return value

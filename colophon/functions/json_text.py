@@ -39,24 +39,32 @@ def is_json_sql(text: str) -> str:
     return f"({parse_value_sql(text)} IS NOT NULL)"
 
 
-def parse_object_sql(text: str, schema: T.StructType) -> str:
+def parse_object_sql(text: str, schema: T.StructType, salvage: bool = True) -> str:
     """The fields of ``schema`` as a struct; null unless the text is exactly one valid JSON object.
 
-    One streaming pass checks the whole text and builds only these fields. A text that fails it is
-    parsed again in full, so that a value of an unexpected type nulls that value and not the record.
+    One streaming pass checks the whole text and builds only these fields. To ``salvage`` a text that
+    fails it, it is parsed again in full, so that a value of an unexpected type nulls that value and not the record.
     """
     element = type_sql(T.StructType([*schema, T.StructField(_MARKER, T.BooleanType())]))
     marked = f"""concat('{{"pair":[', {text}, ',{{"{_MARKER}":true}}]}}')"""
     attempt = f"from_json({marked}, {literal(f'pair array<{element}>, bad string')}, {_STRICT})"
     is_clean = f"attempt.bad IS NULL AND get(attempt.pair, 1).{_MARKER} AND attempt.pair[0] IS NOT NULL"
     members = ", ".join(f"{literal(name)}, attempt.pair[0].{identifier(name)}" for name in schema.names)
-    parsed = f"IF({is_clean}, named_struct({members}), {parse_value_sql(text, type_sql(schema))})"
-    return let_sql("attempt", attempt, parsed)
+    otherwise = parse_value_sql(text, type_sql(schema)) if salvage else "NULL"
+    return let_sql("attempt", attempt, f"IF({is_clean}, named_struct({members}), {otherwise})")
 
 
-def quote_numbers_sql(text: str) -> str:
-    """Put quotes around the numbers of a JSON text, so that parsing keeps their exact spelling."""
-    return f"""regexp_replace({text}, {literal(_UP_TO_NEXT_NUMBER)}, '$1"$2"')"""
+def quote_numbers_sql(text: str, marked: bool = False) -> str:
+    """Put quotes around the numbers of a JSON text, so that parsing keeps their exact spelling.
+
+    If they are ``marked``, ``exact_json_sql`` can tell them from texts again.
+    """
+    return f"""regexp_replace({text}, {literal(_UP_TO_NEXT_NUMBER)}, '$1"{_MARKER if marked else ""}$2"')"""
+
+
+def exact_json_sql(variant: str) -> str:
+    """A variant with marked numbers as JSON text, in which they are spelled as they were."""
+    return f"""regexp_replace(to_json({variant}), '"{_MARKER}([^"]++)"', '$1')"""
 
 
 def is_object_sql(variant: str) -> str:

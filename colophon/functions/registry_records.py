@@ -107,7 +107,7 @@ def shard_normalizer() -> Callable[[bytes], dict[int, bytes] | None]:
 
     def normalize(shard: bytes) -> dict[int, bytes] | None:
         try:
-            match decode(shard.decode(errors="replace")):
+            match decode(shard.decode()):
                 case {"items": list(items)}:
                     return {number: line(item) for number, item in enumerate(items, 1) if isinstance(item, dict)}
         except RecursionError as error:

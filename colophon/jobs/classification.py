@@ -1,6 +1,8 @@
 """Jobs that label the index dump's journal articles as research or editorial.
 
-A ``model`` is a ``Model``, a fitted Spark ML classifier or any object with ``predict_proba``.
+A ``model`` is a ``Model``, a fitted Spark ML classifier or any object with ``predict_proba``. Each job
+unzips, checks and parses the dump in one pass. Malformed lines are quarantined, and so are files that are
+empty, damaged or no UTF-8, which give no label at all. The quarantine of an output folder lies beside it.
 """
 
 from collections.abc import Collection, Iterator
@@ -14,16 +16,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from colophon.analytics.validation import line_outcomes, outcome_counts
-from colophon.errors import UnsafeOutputFolder
 from colophon.functions.text import DOI_RESOLVER
 from colophon.jobs.quarantine import refuse_any
 from colophon.models.adapters import SuppliedModel
-from colophon.operators.classify import classify, current_inputs, malformed_lines, model_inputs
+from colophon.operators.classify import classify, current_inputs, malformed_lines, model_inputs, rejected_input
 from colophon.operators.conform import as_declared, conform
 from colophon.schemas import document_types_schema
-from colophon.sources.files import count_matches, escape_glob, make_folder, many_files, subfolders
-from colophon.sources.folders import date_of, read_index_dump, read_named_folders, write_named_folders
-from colophon.sources.publishing import LEDGER, QUARANTINE, check_output_folder, staged_output
+from colophon.sources.files import children, load_literally, make_folder, many_files, subfolders
+from colophon.sources.folders import PLACE, IndexDump, date_of, read_named_folders, write_named_folders
+from colophon.sources.landing import write_line_files
+from colophon.sources.publishing import LEDGER, QUARANTINE, check_output_folder, records_folder, staged_output
 from colophon.sources.tables import ensure_view, quarantine_table, recover_table, replace_table, sibling_table
 from colophon.sources.workspace import cached, materialize
 
@@ -32,18 +34,32 @@ TABLE_DESCRIPTION = "Document Type Classification"
 
 _LABEL_COLUMNS = ("work_id", "doi", "is_research", "proba")
 _OUTPUT = "work_id string, doi string, is_research boolean, proba double, model_name string"
+_REJECTED = "file_name string, line_text string, reason string, first_bad_line bigint"
+# What follows the whole name of an input file in the name of its label file.
+_LABEL_FILE_SUFFIX = "l.gz"
 _LEDGER_COLUMNS = "folder string, updated_date date, finished_in_run int, input_lines bigint"
 
 
 @dataclass(frozen=True)
 class ClassifyOptions:
-    """``resolver`` is stripped from DOIs. In ``strict`` mode a malformed line or a damaged file fails the
-    run, before its folder is written. A ``model_name`` is recorded on every line of folder output.
+    """``resolver`` is stripped from DOIs. In ``strict`` mode a malformed line or a refused file fails the
+    run, before its folder is written. A ``model_name`` is recorded on every line of folder output,
+    and with ``name_files`` so is the ``file_name`` that the line comes from.
     """
 
     resolver: str = DOI_RESOLVER
     strict: bool = False
     model_name: str | None = None
+    name_files: bool = False
+
+
+@dataclass(frozen=True)
+class _ParsedDump:
+    """The ``model_inputs`` of the sound files, what is ``rejected``, and the place of all ``files``."""
+
+    inputs: DataFrame
+    rejected: DataFrame
+    files: DataFrame
 
 
 def classify_snapshot(
@@ -55,13 +71,40 @@ def classify_snapshot(
 ) -> None:
     """Label every eligible line of the dump's subfolders, into gzip JSON Lines in folders of the same names.
 
-    Malformed lines and damaged files are listed in ``_quarantine`` below the output. A successful run
-    replaces all earlier output, and a failed one leaves it. Each label depends on its own line only,
-    so nothing is shuffled.
+    A successful run replaces all earlier output, and a failed one leaves it. Each label depends on its
+    own line only, so no line is shuffled.
+    """
+    folders = _folders_to_mirror(spark, input_folder, output_folder)
+    with _parsed(spark, input_folder, options, folders) as dump, _new_output(dump, output_folder, folders) as staging:
+        write_named_folders(_folder_labels(dump, model, options), staging, folders)
+
+
+def classify_files(
+    spark: SparkSession,
+    input_folder: str,
+    output_folder: str,
+    model: SuppliedModel,
+    options: ClassifyOptions = ClassifyOptions(),
+) -> None:
+    """Like ``classify_snapshot``, but with one label file for each input file, so that every label can be traced.
+
+    ``a.jsonl.gz`` gives ``a.jsonl.gzl.gz``, with its labels in the order of its lines. A file without eligible
+    lines, or a refused one, gives a file without labels. Only the labels are shuffled.
     """
     folders = _folders_to_mirror(spark, input_folder, output_folder)
-    with _parsed(spark, input_folder, options, folders) as inputs, staged_output(spark, output_folder) as staging:
-        _write_folders(inputs, staging, folders, model, options)
+    file_path = F.concat("folder", F.lit("/"), "file_name", F.lit(_LABEL_FILE_SUFFIX)).alias("file_path")
+    place = ("folder", "file_name", "line_id")
+    with (
+        _parsed(spark, input_folder, options, folders, numbered=True) as dump,
+        _new_output(dump, output_folder, folders) as staging,
+    ):
+        labels = _labels(dump, model, options, *place)
+        line_text = F.to_json(F.struct(*labels.columns[len(place) :]), {"ignoreNullFields": "false"})
+        line_id = F.struct("line_id.block", "line_id.line_no")
+        lines = labels.select(file_path, line_id.alias("line_id"), line_text.alias("line_text"))
+        write_line_files(lines.unionByName(dump.files.select(file_path), allowMissingColumns=True), staging)
+        for folder in folders:
+            make_folder(spark, f"{staging}/{folder}")
 
 
 def resume_classification(
@@ -79,16 +122,16 @@ def resume_classification(
     run loses at most one step, whose output the next run replaces. Finished folders are not touched.
     """
     names = _folders_to_mirror(spark, input_folder, output_folder)
-    make_folder(spark, f"{output_folder}/{QUARANTINE}")
+    make_folder(spark, output_folder)
     ledger = finished_folders(spark, output_folder)
     finished, last_run = ledger.agg(F.collect_set("folder"), F.max("finished_in_run")).first()
     pending = sorted({name for name in names if (date_of(name) or date.min) <= until} - set(finished))
 
     for start in range(0, len(pending), folders_per_step):
         folders = pending[start : start + folders_per_step]
-        with _parsed(spark, input_folder, options, folders) as inputs:
-            _replace_folders(inputs, output_folder, folders, model, options)
-            _record_finished(inputs, output_folder, folders, (last_run or 0) + 1)
+        with _parsed(spark, input_folder, options, folders) as dump:
+            _replace_folders(dump, output_folder, folders, model, options)
+            _record_finished(dump.inputs, output_folder, folders, (last_run or 0) + 1)
     return pending
 
 
@@ -105,8 +148,8 @@ def reclassify_folders(
     names = _folders_to_mirror(spark, input_folder, output_folder)
     folders = [name for name in names if (day := date_of(name)) and first <= day <= last]
     if folders:
-        with _parsed(spark, input_folder, options, folders) as inputs:
-            _replace_folders(inputs, output_folder, folders, model, options)
+        with _parsed(spark, input_folder, options, folders) as dump:
+            _replace_folders(dump, output_folder, folders, model, options)
     return folders
 
 
@@ -120,17 +163,39 @@ def validate_index_dump(lines: DataFrame, quarantine: str) -> DataFrame:
     return outcome_counts(outcomes)
 
 
-def read_classifications(spark: SparkSession, output_folder: str) -> DataFrame:
+def read_classifications(spark: SparkSession, output_folder: str, name_files: bool = False) -> DataFrame:
     """The labels that the folder jobs have written, each with its ``folder`` and that folder's ``updated_date``."""
-    folders = [name for name in subfolders(spark, output_folder) if name not in (QUARANTINE, LEDGER)]
-    return read_named_folders(spark, output_folder, folders, _OUTPUT)
+    return read_named_folders(spark, output_folder, f"file_name string, {_OUTPUT}" if name_files else _OUTPUT)
+
+
+def read_label_files(spark: SparkSession, output_folder: str) -> DataFrame:
+    """The labels that ``classify_files`` has written, each with its ``folder``, ``output_name`` and ``row_no`` from 1.
+
+    A file without labels gives one row, with 0 for its number and null for the label. A damaged one is an error.
+    """
+    with many_files(spark):
+        output = IndexDump(spark, output_folder)
+    damage = F.raise_error(F.concat_ws(": ", "file_path", "file_fault.reason"))
+    text = F.when(F.isnull("file_fault"), F.col("line_text")).otherwise(damage)
+    lines = output.lines.withColumn("label", F.from_json(text, _OUTPUT, {"mode": "FAILFAST"}))
+    labels = lines.selectExpr("folder", "file_name", "line_id.line_no + 1 AS row_no", "label.*")
+    unlabelled = output.listing().join(labels.where("row_no = 1"), ["folder", "file_name"], "left_anti")
+    rows = labels.unionByName(unlabelled.selectExpr("folder", "file_name", "0L AS row_no"), allowMissingColumns=True)
+    return rows.withColumnRenamed("file_name", "output_name")
+
+
+def read_quarantine(spark: SparkSession, output_folder: str) -> DataFrame:
+    """What the folder jobs have kept out: its ``folder``, ``updated_date``, ``file_name`` and ``reason``.
+
+    A malformed line has its ``line_text``, and a file that is no UTF-8 its ``first_bad_line``.
+    """
+    return read_named_folders(spark, f"{records_folder(spark, output_folder)}/{QUARANTINE}", _REJECTED)
 
 
 def finished_folders(spark: SparkSession, output_folder: str) -> DataFrame:
     """The record that ``resume_classification`` keeps: one row per finished folder."""
-    if not count_matches(spark, f"{escape_glob(output_folder)}/{LEDGER}/part-*"):
-        return spark.createDataFrame([], _LEDGER_COLUMNS)
-    return spark.read.schema(_LEDGER_COLUMNS).parquet(f"{escape_glob(output_folder)}/{LEDGER}/part-*")
+    entries = children(spark, f"{records_folder(spark, output_folder)}/{LEDGER}", "part-*")
+    return load_literally(spark.read.format("parquet").schema(_LEDGER_COLUMNS), entries)
 
 
 def refresh_document_types_table(
@@ -143,12 +208,12 @@ def refresh_document_types_table(
 ) -> DataFrame:
     """Replace the classification table with a label for every eligible line, and return the table.
 
-    Malformed lines go to the quarantine table. After a failed or stopped run the old table is readable.
+    What is rejected goes to the quarantine table. After a failed or stopped run the old table is readable.
     """
     schema = schema or document_types_schema()
-    with _parsed(spark, input_folder, options) as inputs:
-        replace_table(malformed_lines(inputs), quarantine_table(table))
-        labels = as_declared(conform(_labels(inputs, model, options), schema), schema)
+    with _parsed(spark, input_folder, options) as dump:
+        replace_table(dump.rejected, quarantine_table(table))
+        labels = as_declared(conform(_labels(dump, model, options, *PLACE), schema), schema)
         return replace_table(labels, table, TABLE_DESCRIPTION)
 
 
@@ -190,48 +255,64 @@ def merge_classifications(
 
 def _folders_to_mirror(spark: SparkSession, dump: str, output_folder: str) -> list[str]:
     check_output_folder(spark, output_folder, dump)
-    folders = subfolders(spark, dump)
-    if taken := {QUARANTINE, LEDGER} & set(folders):
-        raise UnsafeOutputFolder(f"The output needs the name {min(taken)} for itself, so it cannot mirror that folder")
-    return folders
+    return subfolders(spark, dump)
 
 
 @contextmanager
 def _parsed(
-    spark: SparkSession, dump: str, options: ClassifyOptions, folders: Collection[str] | None = None
-) -> Iterator[DataFrame]:
-    """Parse the dump's lines once for all outputs. What is kept of a line is about a hundred bytes."""
+    spark: SparkSession,
+    root: str,
+    options: ClassifyOptions,
+    folders: Collection[str] | None = None,
+    numbered: bool = False,
+) -> Iterator[_ParsedDump]:
+    """Read the dump's lines once for all outputs. What is kept of a line is about a hundred bytes."""
     with many_files(spark):
-        lines = read_index_dump(spark, dump, folders).drop("line_id")
-        with cached(model_inputs(lines, resolver=options.resolver)) as inputs:
+        dump = IndexDump(spark, root, folders)
+        lines = dump.lines if numbered else dump.lines.drop("line_id")
+        with cached(model_inputs(lines, resolver=options.resolver)) as stored:
+            inputs, refused = dump.settle(stored)
+            rejected = rejected_input(inputs, refused)
             if options.strict:
-                refuse_any(malformed_lines(inputs).drop("line_text"), "malformed lines")
-            yield inputs
+                refuse_any(rejected.drop("line_text"), "malformed lines and unreadable files")
+            yield _ParsedDump(inputs, rejected, dump.listing())
 
 
-def _labels(inputs: DataFrame, model: SuppliedModel, options: ClassifyOptions) -> DataFrame:
-    labels = classify(inputs.where("eligible"), model).select("folder", "updated_date", *_LABEL_COLUMNS)
+def _labels(dump: _ParsedDump, model: SuppliedModel, options: ClassifyOptions, *place: str) -> DataFrame:
+    labels = classify(dump.inputs.where("eligible"), model).select(*place, *_LABEL_COLUMNS)
     return labels.withColumn("model_name", F.lit(options.model_name)) if options.model_name else labels
 
 
-def _write_folders(
-    inputs: DataFrame, root: str, folders: Collection[str], model: SuppliedModel, options: ClassifyOptions
-) -> None:
-    write_named_folders(_labels(inputs, model, options).drop("updated_date"), root, folders)
-    write_named_folders(malformed_lines(inputs).drop("updated_date"), f"{root}/{QUARANTINE}", folders, keep_empty=False)
+def _folder_labels(dump: _ParsedDump, model: SuppliedModel, options: ClassifyOptions) -> DataFrame:
+    labels = _labels(dump, model, options, "folder", "file_name")
+    return labels if options.name_files else labels.drop("file_name")
+
+
+@contextmanager
+def _new_output(dump: _ParsedDump, output_folder: str, folders: Collection[str], whole: bool = True) -> Iterator[str]:
+    """A folder for labels. On success they and their quarantine replace the ``whole`` output, or only ``folders``."""
+    spark = dump.inputs.sparkSession
+    labels, reports = ([""], [""]) if whole else (folders, [f"{QUARANTINE}/{folder}" for folder in folders])
+    # The records are replaced first, so that no ledger outlives the output that it vouches for.
+    with (
+        staged_output(spark, output_folder, labels) as staging,
+        staged_output(spark, records_folder(spark, output_folder), reports) as records,
+    ):
+        yield staging
+        write_named_folders(dump.rejected.drop("updated_date"), f"{records}/{QUARANTINE}", folders, keep_empty=False)
 
 
 def _replace_folders(
-    inputs: DataFrame, output_folder: str, folders: Collection[str], model: SuppliedModel, options: ClassifyOptions
+    dump: _ParsedDump, output_folder: str, folders: Collection[str], model: SuppliedModel, options: ClassifyOptions
 ) -> None:
-    make_folder(inputs.sparkSession, f"{output_folder}/{QUARANTINE}")
-    parts = [*folders, *(f"{QUARANTINE}/{folder}" for folder in folders)]
-    with staged_output(inputs.sparkSession, output_folder, parts) as staging:
-        _write_folders(inputs, staging, folders, model, options)
+    spark = dump.inputs.sparkSession
+    make_folder(spark, f"{records_folder(spark, output_folder)}/{QUARANTINE}")
+    with _new_output(dump, output_folder, folders, whole=False) as staging:
+        write_named_folders(_folder_labels(dump, model, options), staging, folders)
 
 
 def _record_finished(inputs: DataFrame, output_folder: str, folders: list[str], run: int) -> None:
     named = pa.table({"folder": folders, "updated_date": pa.array(map(date_of, folders), pa.date32())})
     entries = inputs.sparkSession.createDataFrame(named).join(inputs.groupBy("folder").count(), "folder", "left")
     entries = entries.selectExpr("folder", "updated_date", f"{run} AS finished_in_run", "nvl(count, 0) AS input_lines")
-    entries.coalesce(1).write.mode("append").parquet(f"{output_folder}/{LEDGER}")
+    entries.coalesce(1).write.mode("append").parquet(f"{records_folder(inputs.sparkSession, output_folder)}/{LEDGER}")

@@ -1,8 +1,8 @@
 """Bulk loads of delivered files into tables, under a declared schema.
 
-The three entry points differ in what a faulty record takes down with it: its file, its folder or the
-whole load. Each parses its files once and applies the write disposition once. Each raises
-``FileNotFoundError`` if nothing matches.
+The three entry points differ in what a fault takes down with it: its file, its folder or the whole
+load. Each reads its files once, applies the write disposition once, and accounts for every matching
+file in a manifest. Each raises ``FileNotFoundError`` if nothing matches.
 """
 
 import logging
@@ -16,13 +16,17 @@ from pyspark.sql import types as T
 from colophon.errors import LoadFailed
 from colophon.operators.csv_records import CsvDialect
 from colophon.operators.joins import split_by_keys
-from colophon.sources.deliveries import SourceFormat, find_files, read_records
+from colophon.sources.deliveries import SourceFormat, read_records
+from colophon.sources.file_faults import DAMAGED, EMPTY, NOT_UTF8
+from colophon.sources.file_sets import FileSet
 from colophon.sources.files import check_scheme, many_files
 from colophon.sources.tables import Disposition, check_target, replace_table, write_table
-from colophon.sources.workspace import cached, materialize, materialize_with
+from colophon.sources.workspace import Workspace, materialize_with, temporary_folder
 
 log = logging.getLogger(__name__)
 _FAILURES_IN_MESSAGE = 20
+# The status of a file that is refused for each reason. Any other reason is a fault in one of its records.
+_REFUSED_STATUSES = {EMPTY: "empty", DAMAGED: "damaged", NOT_UTF8: "not_utf8"}
 
 
 @dataclass(frozen=True)
@@ -30,7 +34,8 @@ class LoadOptions:
     """How files are read and written. An unknown format or disposition raises ``ValueError``.
 
     With ``ignore_unknown_values``, undeclared fields and extra CSV cells are dropped; without it they
-    are faults. ``csv`` matters for that format only.
+    are faults. ``csv`` matters for that format only. A ``manifest_table`` is replaced by the manifest,
+    also when files fail the whole load.
     """
 
     source_format: SourceFormat | str
@@ -38,6 +43,7 @@ class LoadOptions:
     description: str = ""
     ignore_unknown_values: bool = False
     csv: CsvDialect = CsvDialect()
+    manifest_table: str | None = None
 
     def __post_init__(self):
         object.__setattr__(self, "source_format", SourceFormat(self.source_format))
@@ -46,13 +52,23 @@ class LoadOptions:
 
 @dataclass(frozen=True)
 class LoadResult:
-    """What a load did. ``failed_files`` has each one's ``file_path`` (a URI), ``reason`` and ``faulty_records``."""
+    """What a load did.
+
+    The ``manifest`` has a row for every matching file: its ``file_path`` (a URI), ``status``, ``loaded_rows``, and for
+    a failed one its ``reason``, ``faulty_records`` and the ``first_bad_line`` that is no UTF-8. The status is the first
+    that applies of 'empty', 'damaged', 'not_utf8', 'unconvertible', 'withheld' (for another file's fault) and 'loaded'.
+    """
 
     table: str
     input_files: int
     output_rows: int
     failed_file_count: int
-    failed_files: DataFrame
+    manifest: DataFrame
+
+    @property
+    def failed_files(self) -> DataFrame:
+        """The manifest's rows for the files that have a fault."""
+        return _failed(self.manifest)
 
 
 def load_table_from_glob(
@@ -89,22 +105,20 @@ def sound_records(
 ) -> DataFrame:
     """The ``file_path`` and ``record`` of every record without a fault, also from files that have faults.
 
-    The table ``quarantine`` is replaced by the number of ``faulty_records`` of each file and ``reason``.
+    A file that is empty, damaged or no UTF-8 gives none. The table ``quarantine`` is replaced by the
+    number of ``faulty_records`` of each file and ``reason``.
     """
     with many_files(spark):
-        records = materialize(_read(spark, pattern, schema, options)[1])
+        records, refused = _read(FileSet.matching(spark, pattern), Workspace(spark).folder("records"), schema, options)
     faults = records.where("fault IS NOT NULL").groupBy("file_path", F.col("fault").alias("reason"))
-    faults = replace_table(faults.agg(F.count("*").alias("faulty_records")), quarantine)
-    if not faults.isEmpty():
+    faults = faults.agg(F.count("*").alias("faulty_records")).union(refused.select("file_path", "reason", F.lit(0)))
+    if not (faults := replace_table(faults, quarantine)).isEmpty():
         log.warning("Faulty records are left out and listed in %s: %s", quarantine, _summary(faults))
     return records.where("fault IS NULL").drop("fault")
 
 
-def _read(spark: SparkSession, pattern: str, schema: T.StructType, options: LoadOptions) -> tuple[int, DataFrame]:
-    with many_files(spark):
-        files = find_files(spark, pattern)
-        records = read_records(files, schema, options.source_format, options.ignore_unknown_values, options.csv)
-        return files.count(), records
+def _read(files: FileSet, staging: str, schema: T.StructType, options: LoadOptions) -> tuple[DataFrame, DataFrame]:
+    return read_records(files, staging, schema, options.source_format, options.ignore_unknown_values, options.csv)
 
 
 def _load(
@@ -116,28 +130,63 @@ def _load(
     fails: Literal["file", "folder", "load"],
 ) -> LoadResult:
     check_target(spark, table, options.disposition)
-    input_files, parsed = _read(spark, pattern, schema, options)
-
-    with many_files(spark), cached(parsed) as records:
-        failed_files, failures = materialize_with(_failed_files(records), F.count("*"))
+    with many_files(spark), temporary_folder(spark) as staging:
+        files = FileSet.matching(spark, pattern)
+        records, refused = _read(files, staging, schema, options)
+        manifest, failures = materialize_with(_manifest(files, records, refused), F.count("reason"))
         if failures:
-            message = f"{failures} of {input_files} files for {table} failed: {_summary(failed_files)}"
+            message = f"{failures} of {len(files)} files for {table} failed: {_summary(_failed(manifest))}"
             if fails == "load":
-                raise LoadFailed(message, input_files, failed_files)
+                raise LoadFailed(message, len(files), _failed(_published(_withheld(manifest), table, options)))
             log.warning("%s", message)
-            unit = F.col("file_path") if fails == "file" else F.regexp_replace("file_path", r"/[^/]*+\z", "")
-            failed_units = failed_files.select(unit.alias("unit"))
-            _, records = split_by_keys(records.withColumn("unit", unit), failed_units)
-            if spark.catalog.tableExists(table) and records.isEmpty():
-                return LoadResult(table, input_files, 0, failures, failed_files)
+            records, manifest = _without_failures(records, manifest, fails)
+        is_left_alone = failures and spark.catalog.tableExists(table) and records.isEmpty()
         rows = records.select("record.*").to(schema.toNullable())
-        written = write_table(rows, table, options.disposition, options.description)
-    return LoadResult(table, input_files, written, failures, failed_files)
-
-
-def _failed_files(records: DataFrame) -> DataFrame:
-    by_file = records.where("fault IS NOT NULL").groupBy("file_path")
-    return by_file.agg(F.min("fault").alias("reason"), F.count("*").alias("faulty_records"))
+        written = 0 if is_left_alone else write_table(rows, table, options.disposition, options.description)
+    return LoadResult(table, len(files), written, failures, _published(manifest, table, options))
+
+
+def _manifest(files: FileSet, records: DataFrame, refused: DataFrame) -> DataFrame:
+    """Reconcile the listed files with what was read from them, as if each succeeded or failed alone."""
+    read = records.groupBy("file_path", "fault").count()
+    facts = read.unionByName(refused, allowMissingColumns=True).unionByName(files.listing(), allowMissingColumns=True)
+    by_file = facts.groupBy("file_path").agg(
+        F.expr("nvl(sum(count), 0) AS records"),
+        F.expr("nvl(min(reason), min(fault)) AS reason"),
+        F.expr("sum(IF(fault IS NULL, 0, count)) AS faulty_records"),
+        F.expr("min(first_bad_line) AS first_bad_line"),
+    )
+    status = F.when(F.isnull("reason"), "loaded")
+    for reason, name in _REFUSED_STATUSES.items():
+        status = status.when(F.col("reason") == reason, name)
+    outcome = status.otherwise("unconvertible").alias("status"), F.expr("IF(reason IS NULL, records, 0) AS loaded_rows")
+    return by_file.select("file_path", *outcome, "reason", "faulty_records", "first_bad_line")
+
+
+def _without_failures(records: DataFrame, manifest: DataFrame, fails: str) -> tuple[DataFrame, DataFrame]:
+    """The records outside the failed files or folders, and the manifest that says so."""
+    if fails == "file":
+        return split_by_keys(records, _failed(manifest).select("file_path"))[1], manifest
+    folder = F.regexp_replace("file_path", r"/[^/]*+\z", "").alias("folder")
+    failed_folders = _failed(manifest).select(folder)
+    inside, outside = split_by_keys(manifest.select("*", folder), failed_folders)
+    manifest = _withheld(inside).unionByName(outside).drop("folder")
+    return split_by_keys(records.select("*", folder), failed_folders)[1], manifest
+
+
+def _withheld(manifest: DataFrame) -> DataFrame:
+    status = F.expr("IF(reason IS NULL, 'withheld', status)")
+    return manifest.withColumns({"status": status, "loaded_rows": F.lit(0).cast("long")})
+
+
+def _failed(manifest: DataFrame) -> DataFrame:
+    return manifest.where("reason IS NOT NULL")
+
+
+def _published(manifest: DataFrame, table: str, options: LoadOptions) -> DataFrame:
+    if options.manifest_table:
+        replace_table(manifest, options.manifest_table, f"The files of the latest load into {table}")
+    return manifest
 
 
 def _summary(failed_files: DataFrame) -> str:

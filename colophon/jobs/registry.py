@@ -16,21 +16,31 @@ from colophon.operators import registry_feed as feed
 from colophon.operators.conform import as_declared
 from colophon.operators.joins import split_by_keys
 from colophon.operators.registry_items import MALFORMED, NO_ITEMS, READABLE, explode_items, parse_shards
-from colophon.operators.registry_works import accepted_works, checked_works, rejected_works, unique_works
+from colophon.operators.registry_works import checked_works, routed_works, unique_works
 from colophon.schemas import works_schema
-from colophon.sources.file_sets import DAMAGED, FileSet, unzip_bytes
-from colophon.sources.files import escape_glob, many_files, qualified_uri, relative_path
-from colophon.sources.folders import gzip_json
+from colophon.sources.file_faults import FILE_FAULT, FaultyFile
+from colophon.sources.file_sets import FileSet
+from colophon.sources.files import many_files, qualified_uri, relative_path
+from colophon.sources.folders import gzip_json, read_json_lines
 from colophon.sources.landing import file_writer
 from colophon.sources.publishing import QUARANTINE, check_output_folder, staged_output
 from colophon.sources.shards import SnapshotFiles, select_snapshot
-from colophon.sources.tables import quarantine_table, recover_table, replace_table, table_description
-from colophon.sources.workspace import cached, materialize, materialize_with
+from colophon.sources.tables import (
+    quarantine_table,
+    recover_table,
+    replace_and_quarantine,
+    replace_table,
+    table_description,
+)
+from colophon.sources.text_files import checked_text
+from colophon.sources.workspace import cached, materialize
 
 # The registry's name for a monthly archive, which the works table is described by.
 SNAPSHOT_ARCHIVE = "{snapshot}/all.json.tar.gz"
+# The column in which rows that are bound for the quarantine say why.
+REJECTION = "load_rejection"
 _MANIFEST = pa.schema(
-    {"file_path": pa.string(), "reason": pa.string(), "output_name": pa.string(), "item_numbers": pa.list_(pa.int32())}
+    [("file_path", pa.string()), *FILE_FAULT, ("output_name", pa.string()), ("item_numbers", pa.list_(pa.int32()))]
 )
 
 
@@ -45,8 +55,9 @@ def normalize_snapshot(
     """Export a snapshot, by default the latest, as normalised gzip JSON Lines with all its fields.
 
     Each readable shard is parsed once and written to a file of its own, with its items in order:
-    ``7.json.gz`` gives ``7.jsonl.gz``. Unreadable shards are listed in ``_quarantine`` below the output,
-    or in strict mode fail the run. A successful run replaces all earlier output, and a failed one leaves it.
+    ``7.json.gz`` gives ``7.jsonl.gz``. Unreadable shards, such as those that are no UTF-8, are listed in
+    ``_quarantine`` below the output, or in strict mode fail the run. A successful run replaces all earlier
+    output, and a failed one leaves it.
 
     Returns a row per shard: its ``file_path`` and ``output_name``, the ``item_numbers`` of its items, and
     their ``records`` as read back from the file.
@@ -55,13 +66,11 @@ def normalize_snapshot(
     files = SnapshotFiles(spark, input_folder, select_snapshot(spark, input_folder, year, month))
     with many_files(spark), staged_output(spark, output_folder) as staging:
         export = partial(_export_shards, qualified_uri(spark, staging))
-        manifest = files.contents().mapInArrow(export, from_arrow_schema(_MANIFEST))
-        manifest, opened = materialize_with(manifest, F.count("*"))
-        exported = manifest.where("reason IS NULL").drop("reason")
+        manifest = materialize(files.contents().mapInArrow(export, from_arrow_schema(_MANIFEST)))
+        exported = manifest.where("reason IS NULL").drop("reason", "first_bad_line")
         if clash := exported.groupBy("output_name").count().where("count > 1").first():
             raise RejectedInput(f"Two shards would be exported as {clash.output_name}")
-        unreadable = manifest.where("reason IS NOT NULL").select("file_path", "reason")
-        unreadable = _with_empty_files(unreadable, files, opened)
+        unreadable = manifest.where("reason IS NOT NULL").select("file_path", "reason", "first_bad_line")
         if strict:
             refuse_any(unreadable, "unreadable shards")
         gzip_json(unreadable).save(f"{staging}/{QUARANTINE}")
@@ -73,17 +82,24 @@ def exported_items(exported: DataFrame) -> DataFrame:
     return exported.selectExpr("file_path", "inline(arrays_zip(item_numbers, records)) AS (item_no, record)")
 
 
-def read_snapshot_items(spark: SparkSession, input_folder: str, item_type: T.DataType, quarantine: str) -> DataFrame:
-    """The ``file_path``, ``item_no`` and raw ``item`` of every item of the latest snapshot.
+def unexported_shards(spark: SparkSession, output_folder: str) -> DataFrame:
+    """The ``file_path``, ``reason`` and ``first_bad_line`` of each shard that ``normalize_snapshot`` has kept out."""
+    columns = "file_path string, reason string, first_bad_line bigint"
+    return read_json_lines(spark, f"{output_folder}/{QUARANTINE}", columns)
+
 
-    The table ``quarantine`` is replaced by the ``file_path`` and ``reason`` of each unreadable shard.
+def read_snapshot_items(spark: SparkSession, input_folder: str, item_type: T.DataType) -> DataFrame:
+    """The ``file_path``, ``item_no`` and raw ``item`` of every item of the latest snapshot. Nothing is stored.
+
+    An unreadable shard gives one row without an item, whose ``REJECTION`` has its ``file_path``, ``reason`` and
+    ``first_bad_line``. So the step that consumes the items can quarantine it, as ``replace_and_quarantine`` does.
     """
-    files = SnapshotFiles(spark, input_folder, select_snapshot(spark, input_folder))
     with many_files(spark):
-        rows = materialize(explode_items(parse_shards(files.shards(), item_type)))
-    unreadable = rows.where(F.col("status") != READABLE).selectExpr("file_path", "status AS reason")
-    replace_table(_with_empty_files(unreadable, files, _opened(rows)), quarantine)
-    return rows.where("item IS NOT NULL").drop("status")
+        shards = SnapshotFiles(spark, input_folder, select_snapshot(spark, input_folder)).shards()
+    details = F.struct("file_path", F.col("status").alias("reason"), "file_fault.first_bad_line")
+    rows = explode_items(parse_shards(shards, item_type))
+    rows = rows.select("file_path", "item_no", "item", F.when(F.col("status") != READABLE, details).alias(REJECTION))
+    return rows.where(F.isnotnull("item") | F.isnotnull(REJECTION))
 
 
 def refresh_works_table(
@@ -100,19 +116,18 @@ def refresh_works_table(
     Undeclared fields are dropped and repeated items stay. Unreadable shards and items with an
     unconvertible value go to the quarantine table, or in strict mode fail the run. A month that has
     not landed raises ``SnapshotNotFound``. After any failure the table is as it was.
+
+    Works and rejections stream from the shards into one write; nothing is cached or shuffled.
     """
     schema = schema or works_schema()
     snapshot = select_snapshot(spark, input_folder, year, month)
     if snapshot is None:
         raise SnapshotNotFound(f"No snapshot has landed in {input_folder}")
-    files = SnapshotFiles(spark, input_folder, snapshot)
-    with many_files(spark), cached(checked_works(files.shards(), schema)) as checked:
-        rejected = _with_empty_files(rejected_works(checked), files, _opened(checked))
-        if strict:
-            refuse_any(rejected.drop("raw_item"), "unreadable shards and unconvertible items")
-        replace_table(rejected, quarantine_table(table))
-        works = as_declared(accepted_works(checked), schema)
-        return replace_table(works, table, SNAPSHOT_ARCHIVE.format(snapshot=snapshot))
+    check = _refuse_rejected_works if strict else None
+    with many_files(spark):
+        checked = checked_works(SnapshotFiles(spark, input_folder, snapshot).shards(), schema)
+        works = as_declared(routed_works(checked, REJECTION), schema, unless=REJECTION)
+        return replace_and_quarantine(works, table, REJECTION, SNAPSHOT_ARCHIVE.format(snapshot=snapshot), check)
 
 
 def start_current_works_table(shards: DataFrame, table: str, schema: T.StructType | None = None) -> DataFrame:
@@ -142,10 +157,10 @@ def _export_shards(output_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterat
     write, normalize = file_writer(output_uri), shard_normalizer()
 
     def export(file_path: str, content: bytes) -> dict:
-        if (text := unzip_bytes(file_path, content)) is None:
-            return {"reason": DAMAGED}
         try:
-            lines = normalize(text)
+            lines = normalize(checked_text(file_path, content))
+        except FaultyFile as refusal:
+            return refusal.fault
         except ValueError:
             return {"reason": MALFORMED}
         if lines is None:
@@ -160,18 +175,11 @@ def _export_shards(output_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterat
 
 
 def _exported_records(spark: SparkSession, folder: str) -> DataFrame:
-    files = FileSet(spark, escape_glob(folder))
+    files = FileSet(spark, [folder])
     scan = files.scan(spark.read.format("text").option("wholetext", True))
     name = relative_path(spark, folder, files.file_path(scan)).alias("output_name")
     return scan.select(name, F.array_remove(F.split("value", "\n"), "").alias("records"))
 
 
-def _opened(items: DataFrame) -> int:
-    return items.where("coalesce(item_no, 1) = 1").count()
-
-
-def _with_empty_files(rejected: DataFrame, files: SnapshotFiles, opened: int) -> DataFrame:
-    """Add the files that no task has opened because they have no bytes."""
-    if opened == files.count():
-        return rejected
-    return rejected.unionByName(files.empty_files().withColumn("reason", F.lit(DAMAGED)), allowMissingColumns=True)
+def _refuse_rejected_works(rejected: DataFrame) -> None:
+    refuse_any(rejected.drop("raw_item"), "unreadable shards and unconvertible items")

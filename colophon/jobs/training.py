@@ -1,6 +1,7 @@
 """Jobs that train a research classifier on curators' verdicts and store it for the classification jobs.
 
-``lines`` are index lines. ``labels`` has ``label_id``, ``work_id``, ``is_research`` and ``labeled_at``.
+``lines`` are index lines, or their ``training_inputs``.
+``labels`` has ``label_id``, ``work_id``, ``is_research`` and ``labeled_at``.
 ``model_folder`` must not exist yet, so that a model in use is never replaced.
 """
 
@@ -60,6 +61,11 @@ def tune_classifier(
     return results
 
 
+def training_inputs(lines: DataFrame) -> DataFrame:
+    """Index lines reduced to what training needs of them."""
+    return model_inputs(lines, ["publication_year"]).drop("doi") if "line_text" in lines.columns else lines
+
+
 def _curated(lines: DataFrame, labels: DataFrame) -> DataFrame:
-    works = current_inputs(model_inputs(lines, ["publication_year"]).drop("doi")).where("eligible")
+    works = current_inputs(training_inputs(lines)).where("eligible")
     return training.with_verdicts(works, labels)

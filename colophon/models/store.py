@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from colophon.models.adapters import Model, SparkMlModel
 from colophon.models.forest import ForestModel
 from colophon.models.linear import LinearModel
-from colophon.sources.files import count_matches, escape_glob
+from colophon.sources.files import exists
 
 
 def save_model(spark: SparkSession, model: LinearModel | SparkMlModel, path: str) -> None:
@@ -21,7 +21,7 @@ def save_model(spark: SparkSession, model: LinearModel | SparkMlModel, path: str
 
 def load_model(spark: SparkSession, path: str) -> Model:
     """Load a Spark ML pipeline, or a Parquet table with one logistic model or the nodes of a forest."""
-    if count_matches(spark, f"{escape_glob(path)}/stages"):
+    if exists(spark, f"{path}/stages"):
         return SparkMlModel(PipelineModel.load(path))
     table = spark.read.parquet(path)
     if "node_id" in table.columns:

@@ -72,6 +72,12 @@ def malformed_lines(inputs: DataFrame) -> DataFrame:
     return malformed.selectExpr(*place, "malformed_text AS line_text")
 
 
+def rejected_input(inputs: DataFrame, refused_files: DataFrame) -> DataFrame:
+    """The ``malformed_lines`` together with the files that were refused whole, each with its ``reason``."""
+    lines = malformed_lines(inputs).withColumn("reason", F.lit("malformed line"))
+    return lines.unionByName(refused_files, allowMissingColumns=True)
+
+
 def current_inputs(inputs: DataFrame) -> DataFrame:
     """The ``model_inputs`` of each work's current version.
 

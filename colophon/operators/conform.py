@@ -13,7 +13,8 @@ from pyspark.sql import types as T
 
 from colophon.functions.conversions import as_text_sql, from_text_sql
 from colophon.functions.expressions import identifier, literal, once
-from colophon.schemas import element_type, type_sql
+from colophon.functions.json_text import is_json_sql
+from colophon.schemas import CheckedText, JsonText, element_type, holds, type_sql
 
 _CONTAINERS = (T.ArrayType, T.StructType, T.MapType)
 
@@ -33,7 +34,7 @@ def conform(rows: DataFrame, schema: T.StructType, keep: Iterable[str] = ()) ->
 
 def converted_sql(value: str, source: T.DataType, target: T.DataType) -> str:
     """A value of type ``source`` as type ``target``. Null records and arrays stay null."""
-    if type_sql(source) == type_sql(target):
+    if _is_already(source, target):
         return value
     match source, target:
         case T.StructType(), T.StructType():
@@ -49,11 +50,17 @@ def converted_sql(value: str, source: T.DataType, target: T.DataType) -> str:
             return f"transform({value}, x -> {converted_sql('x', source.elementType, target.elementType)})"
         case T.NumericType(), T.DoubleType():
             return f"cast({value} AS double)"
+        case T.StructType() | T.ArrayType() | T.MapType() | T.VariantType(), JsonText():
+            return f"nullif(to_json({value}, map('ignoreNullFields', 'false', 'timeZone', 'UTC')), 'null')"
     if isinstance(source, (T.NullType, *_CONTAINERS)) or isinstance(target, _CONTAINERS):
         return f"cast(NULL AS {type_sql(target)})"
     return from_text_sql(as_text_sql(value, source), target)
 
 
+def _is_already(source: T.DataType, target: T.DataType) -> bool:
+    return type_sql(source) == type_sql(target) and not holds(target, CheckedText)
+
+
 def record_sql(original: str, members: dict[str, str]) -> str:
     """A struct of the given members that is null wherever ``original`` is."""
     arguments = ", ".join(f"{literal(name)}, {value}" for name, value in members.items())
@@ -65,7 +72,7 @@ def misfit_sql(source: T.StructType, schema: T.StructType, record: str = "", pat
     checks = [
         _misfit(record + identifier(field.name), source[field.name].dataType, field.dataType, path + field.name)
         for field in schema
-        if field.name in source.names and type_sql(source[field.name].dataType) != type_sql(field.dataType)
+        if field.name in source.names and not _is_already(source[field.name].dataType, field.dataType)
     ]
     return f"coalesce({', '.join([*checks, 'string(NULL)'])})"
 
@@ -76,6 +83,10 @@ def _misfit(value: str, source: T.DataType, target: T.DataType, path: str) -> st
             return misfit_sql(source, target, f"{value}.", f"{path}.")
         case T.ArrayType(), T.ArrayType():
             return f"array_min(transform({value}, x -> {_misfit('x', source.elementType, target.elementType, path)}))"
+        case T.VariantType(), JsonText():
+            return "string(NULL)"
+        case T.StringType(), JsonText():
+            return f"IF({value} IS NULL OR {is_json_sql(value)}, NULL, {literal(path)})"
     return f"IF({value} IS NOT NULL AND {converted_sql(value, source, target)} IS NULL, {literal(path)}, NULL)"
 
 
@@ -87,12 +98,16 @@ def check_required(records: DataFrame, schema: T.StructType) -> DataFrame:
     return records.withColumn("record", once("record")).withColumn("fault", fault)
 
 
-def as_declared(rows: DataFrame, schema: T.StructType) -> DataFrame:
-    """Typed rows with exactly the declared columns and comments. A missing required value fails the job."""
-    rows = rows.to(schema.toNullable())
+def as_declared(rows: DataFrame, schema: T.StructType, unless: str | None = None) -> DataFrame:
+    """Typed rows with exactly the declared columns and comments. A missing required value fails the job.
+
+    The column ``unless`` is kept too, and rows in which it has a value need no required ones.
+    """
+    rows = rows.to(T.StructType([*schema, *([rows.schema[unless]] if unless else [])]).toNullable())
     if not (missing := _missing_sql(schema)):
         return rows
-    return rows.where(f"assert_true({missing} IS NULL, concat('missing required value at ', {missing})) IS NULL")
+    is_complete = f"{missing} IS NULL OR {identifier(unless) if unless else 'NULL'} IS NOT NULL"
+    return rows.where(f"assert_true({is_complete}, concat('missing required value at ', {missing})) IS NULL")
 
 
 def _missing_sql(schema: T.StructType, record: str = "", path: str = "") -> str | None:

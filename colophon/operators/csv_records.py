@@ -6,6 +6,7 @@ faulty files cannot use it, so records are cut from text lines with native expre
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -15,7 +16,7 @@ from pyspark.sql import types as T
 from colophon.functions.expressions import literal, once
 from colophon.operators.conform import check_required, converted_sql, misfit_sql, text_leaves
 from colophon.operators.joins import lookup
-from colophon.sources.workspace import materialize_with
+from colophon.sources.workspace import materialize, materialize_with
 
 _CHUNK_KEY = ["file_path", "block", "chunk"]
 
@@ -75,19 +76,45 @@ class CsvDialect:
         return f"(?:{quote}{self._quoted_text}{quote}|(?!{quote})){plain}"
 
 
-def csv_records(lines: DataFrame, schema: T.StructType, dialect: CsvDialect, ignore_unknown_values: bool) -> DataFrame:
-    """The ``file_path``, typed ``record`` and ``fault``, if any, of each record. Cells fill columns in order.
+def csv_records(
+    lines: DataFrame,
+    schema: T.StructType,
+    dialect: CsvDialect,
+    ignore_unknown_values: bool,
+    store: Callable[[DataFrame], DataFrame] = materialize,
+) -> DataFrame:
+    """The stored ``file_path``, typed ``record`` and ``fault``, if any, of each record. Cells fill columns in order.
 
     ``lines`` has ``file_path`` and ``line_text``, ordered within a file by ``block`` and then by a
-    ``line_no`` that counts from 0 in each block.
+    ``line_no`` that counts from 0 in each block. They are computed once, by one call of ``store``,
+    which gets their further columns too.
     """
     if any(isinstance(field.dataType, (T.ArrayType, T.StructType)) for field in schema):
         raise ValueError("CSV cannot hold repeated or nested fields")
-    lines = _record_texts(lines, dialect).select("file_path", "line_text")
+    heading, is_empty = dialect.skip_leading_rows, F.col("line_text").eqNullSafe("")
+
+    def parse(texts: DataFrame) -> DataFrame:
+        return _parsed(texts, schema, dialect, ignore_unknown_values)
+
+    if dialect.allow_quoted_newlines and dialect.quote:
+        lines = store(lines)
+        # At this size a chunk has as few lines as the longest file can have chunks.
+        size = math.isqrt(lines.count()) + 1
+        texts = join_quoted_lines(skip_leading_lines(lines, heading), dialect, lines_per_chunk=size)
+        return materialize(parse(texts.where(~is_empty)))
+    if not heading:
+        return store(parse(lines.drop("block", "line_no").where(~is_empty)))
+    # Headings are parsed like all other lines. Which ones they are is settled on the stored numbers alone.
+    records = skip_leading_lines(store(parse(lines.withColumn("is_empty", is_empty))), heading)
+    return records.where("NOT is_empty").drop("block", "line_no", "is_empty")
+
+
+def _parsed(texts: DataFrame, schema: T.StructType, dialect: CsvDialect, ignore_unknown_values: bool) -> DataFrame:
+    """Replace each ``line_text``, which is one whole record, by its ``record`` and ``fault``."""
     text, width = F.col("line_text"), len(schema)
-    split = lines.where(text != "").select(
-        "file_path", dialect.ends_in_quotes(text).alias("unclosed"), once(dialect.cells(text)).alias("cells")
-    )
+    keep = [name for name in texts.columns if name != "line_text"]
+    unclosed, cells = dialect.ends_in_quotes(text), once(dialect.cells(text))
+    split = texts.select(*keep, unclosed.alias("unclosed"), cells.alias("cells"))
     members = (f"{literal(name)}, {dialect.cell_text_sql(f'get(cells, {i})')}" for i, name in enumerate(schema.names))
     as_text = text_leaves(schema)
     fault = f"""CASE
@@ -96,26 +123,19 @@ def csv_records(lines: DataFrame, schema: T.StructType, dialect: CsvDialect, ign
             THEN concat('record has ', size(cells), ' cells instead of {width}')
         ELSE concat('unconvertible value at ', {misfit_sql(as_text, schema, "texts.")}) END"""
     records = split.withColumn("texts", once(F.expr(f"named_struct({', '.join(members)})"))).selectExpr(
-        "file_path", f"{converted_sql('texts', as_text, schema)} AS record", f"{fault} AS fault"
+        *keep, f"{converted_sql('texts', as_text, schema)} AS record", f"{fault} AS fault"
     )
     return check_required(records, schema)
 
 
-def _record_texts(lines: DataFrame, dialect: CsvDialect) -> DataFrame:
-    if dialect.skip_leading_rows:
-        lines = skip_leading_lines(lines, dialect.skip_leading_rows)
-    if dialect.allow_quoted_newlines and dialect.quote:
-        lines, line_count = materialize_with(lines, F.count("*"))
-        # At this size a chunk has as few lines as the longest file can have chunks.
-        lines = join_quoted_lines(lines, dialect, lines_per_chunk=math.isqrt(line_count) + 1)
-    return lines
-
-
 def skip_leading_lines(lines: DataFrame, count: int) -> DataFrame:
-    """Drop the first ``count`` lines of every file, by their position. No line is stored or shuffled for it,
-    unless a heading is longer than the first block of its file.
+    """Drop the first ``count`` of every file's stored lines, by their position.
+
+    No line is shuffled for it, unless a heading is longer than the first block of its file.
     """
-    blocks = lines.groupBy("file_path", "block").count()
+    if not count:
+        return lines
+    blocks = lines.where(F.col("line_no") < count).groupBy("file_path", "block").count()
     before = F.sum("count").over(Window.partitionBy("file_path").orderBy("block")) - F.col("count")
     overflow = blocks.select("file_path", "block", (count - before).alias("heading")).where("block > 0 AND heading > 0")
     overflow, overflowing = materialize_with(overflow, F.count("*"))

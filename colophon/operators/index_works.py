@@ -22,8 +22,9 @@ ELIGIBILITY_ATTRIBUTES = ("source_type", "work_type", "publication_year")
 
 # The abstract is only tested for emptiness, so it is read as JSON text and not unpacked.
 _WORK = """
-    id STRING, doi STRING, title STRING, type STRING, field STRING, license STRING, publication_year INT,
-    cited_by_count BIGINT, institutions_distinct_count BIGINT, is_paratext BOOLEAN, is_retracted BOOLEAN,
+    id STRING, doi STRING, title STRING, type STRING, field STRING, license STRING, language STRING,
+    publication_year INT, cited_by_count BIGINT, institutions_distinct_count BIGINT,
+    is_paratext BOOLEAN, is_retracted BOOLEAN,
     primary_location STRUCT<source: STRUCT<id: STRING, type: STRING>>,
     open_access STRUCT<is_oa: BOOLEAN>,
     biblio STRUCT<issue: STRING, first_page: STRING, last_page: STRING>,

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from colophon.functions.conversions import from_text_sql
 from colophon.functions.expressions import literal, literals
 from colophon.functions.json_text import elements_sql, entries_sql, is_array_sql, is_object_sql
-from colophon.schemas import element_type
+from colophon.schemas import JsonText, element_type, is_plain_text
 
 _ROOT = "''"
 
@@ -28,7 +28,9 @@ def json_misfit_sql(value: str, target: T.DataType, list_keys: Collection[str] =
     elif isinstance(target, T.ArrayType):
         inside = f"transform({elements_sql(value)}, x -> {json_misfit_sql('x', target.elementType, list_keys, path)})"
         fits = is_array_sql(value)
-    elif isinstance(target, T.StringType):
+    elif isinstance(target, JsonText):
+        return "string(NULL)"
+    elif is_plain_text(target):
         return f"IF({is_object_sql(value)} OR {is_array_sql(value)}, {path}, NULL)"
     else:
         fits = f"{from_text_sql(f'cast({value} AS string)', target)} IS NOT NULL"
@@ -43,7 +45,7 @@ def _entry_misfit(record: T.StructType, list_keys: Collection[str], path: str) -
     def below(key: str) -> str:
         return key if path == _ROOT else f"concat({path}, '.', {key})"
 
-    texts = [field.name for field in record if isinstance(field.dataType, T.StringType)]
+    texts = [field.name for field in record if is_plain_text(field.dataType)]
     cases = []
     if listed := [name for name in texts if name in list_keys]:
         cases.append(f"WHEN e.key IN ({literals(listed)}) AND {is_array_sql('e.value')} THEN NULL")

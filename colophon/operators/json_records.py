@@ -6,11 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from colophon.functions.expressions import once
-from colophon.functions.json_text import is_blank_sql, is_object_sql, parse_value_sql, quote_numbers_sql
-from colophon.operators.conform import check_required, converted_sql, text_leaves
+from colophon.functions.expressions import identifier, literal, once
+from colophon.functions.json_text import (
+    elements_sql,
+    exact_json_sql,
+    is_blank_sql,
+    is_object_sql,
+    parse_value_sql,
+    quote_numbers_sql,
+)
+from colophon.operators.conform import check_required, converted_sql, record_sql, text_leaves
 from colophon.operators.json_checks import json_misfit_sql, json_undeclared_sql
-from colophon.schemas import type_sql
+from colophon.schemas import JsonText, holds, type_sql
 
 
 def inspect_records(lines: DataFrame, schema: T.StructType) -> DataFrame:
@@ -35,8 +42,28 @@ def json_records(lines: DataFrame, schema: T.StructType, ignore_unknown_values:
     if not ignore_unknown_values:
         faults.append("concat('undeclared field ', undeclared)")
     as_text = text_leaves(schema)
-    inspected = inspect_records(lines.where(f"NOT {is_blank_sql('line_text')}"), schema)
-    records = inspected.withColumn("texts", once(F.col("json").try_cast(type_sql(as_text)))).selectExpr(
+    inspected = inspect_records(lines.where(f"{is_blank_sql('line_text')} IS NOT TRUE"), schema)
+    texts = inspected.withColumn("texts", once(F.col("json").try_cast(type_sql(as_text))))
+    if holds(schema, JsonText):
+        texts = texts.withColumn("json", once(parse_value_sql(quote_numbers_sql("line_text", marked=True))))
+        texts = texts.withColumn("texts", once(_with_json_fields("texts", "json", schema)))
+    records = texts.selectExpr(
         *keep, f"{converted_sql('texts', as_text, schema)} AS record", f"coalesce({', '.join(faults)}) AS fault"
     )
     return check_required(records, schema)
+
+
+def _with_json_fields(texts: str, marked: str, target: T.DataType) -> str:
+    """The text leaves of a value, with those of its JSON fields taken from a variant that tells numbers from texts."""
+    if not holds(target, JsonText):
+        return texts
+    if isinstance(target, T.ArrayType):
+        return f"zip_with({texts}, {elements_sql(marked)}, (t, m) -> {_with_json_fields('t', 'm', target.elementType)})"
+    if not isinstance(target, T.StructType):
+        return exact_json_sql(marked)
+    by_key = f"try_cast({marked} AS map<string, variant>)"
+    members = {
+        name: _with_json_fields(f"{texts}.{identifier(name)}", f"{by_key}[{literal(name)}]", target[name].dataType)
+        for name in target.names
+    }
+    return record_sql(texts, members)

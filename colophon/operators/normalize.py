@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from colophon.functions.expressions import identifier, once
+from colophon.functions.conversions import from_text_sql
+from colophon.functions.expressions import identifier, literal, once
+from colophon.functions.json_text import is_object_sql
 from colophon.functions.registry_fields import (
     ABSTRACT_KEY,
     DATE_KEYS,
@@ -22,7 +24,12 @@ from colophon.functions.registry_fields import (
 )
 from colophon.operators.conform import conform, record_sql
 from colophon.operators.json_checks import json_misfit_sql
-from colophon.schemas import element_type, field_paths, type_sql, with_element_type
+from colophon.schemas import JsonText, element_type, field_paths, is_plain_text, type_sql, with_element_type
+
+_LIST_KEYS = (*TITLE_KEYS, *JOINED_KEYS)
+# JSON text never holds this character unescaped, so it can stand between the texts of an item.
+_BETWEEN = "char(1)"
+_NESTED_TEXT = r"\x01[\[{][^\x01]*+(?<=[\]}])"
 
 
 def raw_item_type(schema: T.StructType) -> T.StructType:
@@ -30,7 +37,8 @@ def raw_item_type(schema: T.StructType) -> T.StructType:
     fields = []
     for field in schema:
         key, inner = raw_key(field.name), element_type(field.dataType)
-        raw_inner = raw_item_type(inner) if isinstance(inner, T.StructType) else T.StringType()
+        leaf = T.VariantType() if isinstance(inner, JsonText) else T.StringType()
+        raw_inner = raw_item_type(inner) if isinstance(inner, T.StructType) else leaf
         raw = T.VariantType() if key in VALUE_RULES else with_element_type(field.dataType, raw_inner)
         fields.append(T.StructField(key, raw))
     return T.StructType(fields)
@@ -54,7 +62,35 @@ def typed_works(items: DataFrame, schema: T.StructType, keep: Sequence[str] = ()
 
 def item_misfit_sql(schema: T.StructType, item: str) -> str:
     """The raw path of a value in a variant item that, once normalised, does not fit the schema."""
-    return json_misfit_sql(item, _fallible_fields(schema), list_keys=(*TITLE_KEYS, *JOINED_KEYS))
+    return json_misfit_sql(item, _fallible_fields(schema), list_keys=_LIST_KEYS)
+
+
+def item_suspect_sql(schema: T.StructType, item: str) -> str:
+    """A cheap test on an item of the ``raw_item_type``. It is true wherever ``item_misfit_sql`` would find something.
+
+    Read as a struct, a list or object in the place of a text looks like a text in brackets, as few true texts do.
+    """
+    texts = _joined_texts(item, raw_item_type(schema), _fallible_fields(schema))
+    return f"concat({_BETWEEN}, {texts}) RLIKE {literal(_NESTED_TEXT)}"
+
+
+def _joined_texts(value: str, raw: T.DataType, target: T.DataType) -> str:
+    """All texts within a value, and empty brackets for each other leaf that does not fit."""
+    match raw:
+        case T.StructType():
+            parts = (_joined_texts(f"{value}.{identifier(f.name)}", raw[f.name].dataType, f.dataType) for f in target)
+            return f"concat_ws({', '.join([_BETWEEN, *parts])})"
+        case T.ArrayType(elementType=element) if not is_plain_text(target.elementType):
+            return f"transform({value}, x -> {_joined_texts('x', element, target.elementType)})"
+        case T.VariantType() if is_plain_text(target):
+            misfits = is_object_sql(value)
+        case T.VariantType():
+            misfits = f"{value} IS NOT NULL AND {json_misfit_sql(value, target, _LIST_KEYS)} IS NOT NULL"
+        case T.StringType() if not is_plain_text(target):
+            misfits = f"{value} IS NOT NULL AND {from_text_sql(value, target)} IS NULL"
+        case _:
+            return value
+    return f"IF({misfits}, '[]', NULL)"
 
 
 def _fallible_fields(schema: T.StructType) -> T.StructType:

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from colophon.functions.expressions import once
-from colophon.functions.json_text import is_json_sql, is_object_sql, parse_object_sql
+from colophon.functions.expressions import let_sql, once
+from colophon.functions.json_text import is_json_sql, is_object_sql, parse_object_sql, parse_value_sql
 from colophon.functions.registry_fields import snapshot_of
-from colophon.sources.file_sets import DAMAGED
+from colophon.schemas import type_sql
+from colophon.sources.file_faults import DAMAGED
 
 READABLE = "ok"
 NO_ITEMS = "no_items"
@@ -45,15 +46,27 @@ def parse_shards(shards: DataFrame, item_type: T.DataType) -> DataFrame:
     """Replace ``file_text`` by ``items`` and by a ``status`` of 'ok', 'no_items' or 'malformed'.
 
     Items are read as ``item_type``: a variant, or a struct of only the fields that are needed. An element
-    that is no object is null. A null text stands for a file that does not unzip, and its status says so.
+    that is no object is null. A file without a text has the reason of its ``file_fault`` as its status.
     """
-    status = f"""CASE
-        WHEN items IS NOT NULL THEN '{READABLE}'
-        WHEN file_text IS NULL THEN '{DAMAGED}'
-        WHEN {is_json_sql("file_text")} THEN '{NO_ITEMS}'
-        ELSE '{MALFORMED}' END"""
-    parsed = shards.withColumn("items", once(_items_sql(item_type)))
-    return parsed.withColumn("status", F.expr(status)).drop("file_text")
+    return _with_items(shards, _items_sql(item_type))
+
+
+def screened_items(shards: DataFrame, item_type: T.StructType, is_suspect: str) -> DataFrame:
+    """``explode_items`` as structs, with the variant ``suspect`` beside each item that may hide a faulty value.
+
+    One streaming pass builds the structs, and the SQL condition ``is_suspect`` looks at each ``item``. Only a shard
+    with a suspect, or with a list or record of the wrong kind, is parsed into variants as well.
+    """
+    typed = parse_object_sql("file_text", _envelope(item_type), salvage=False) + ".items"
+    variants = parse_value_sql("file_text", type_sql(_envelope(T.VariantType()))) + ".items"
+    variants = f"IF(typed IS NULL OR array_contains(flags, true), {variants}, array())"
+    zipped = f"arrays_zip(nvl(typed, array()), nvl(flags, array()), {variants})"
+    items = let_sql("typed", typed, let_sql("flags", f"transform(typed, item -> {is_suspect})", zipped))
+    struct, flag, variant = (f"item.`{place}`" for place in range(3))
+    exploded = explode_items(_with_items(shards, items))
+    suspect = f"IF(nvl({flag}, true) AND {is_object_sql(variant)}, {variant}, NULL)"
+    item = f"IF({flag} IS NULL, try_cast({variant} AS {type_sql(item_type)}), {struct})"
+    return exploded.withColumn("suspect", F.expr(suspect)).withColumn("item", once(item))
 
 
 def explode_items(parsed: DataFrame) -> DataFrame:
@@ -70,10 +83,21 @@ def shard_items(shards: DataFrame, item_type: T.DataType = T.VariantType()) -> D
     return explode_items(parse_shards(shards, item_type)).where("item IS NOT NULL").drop("status")
 
 
-def _items_sql(item_type: T.DataType) -> str:
-    def read(element: T.DataType) -> str:
-        return parse_object_sql("file_text", T.StructType([T.StructField("items", T.ArrayType(element))])) + ".items"
+def _with_items(shards: DataFrame, items_sql: str) -> DataFrame:
+    status = f"""CASE
+        WHEN items IS NOT NULL THEN '{READABLE}'
+        WHEN file_text IS NULL THEN {"file_fault.reason" if "file_fault" in shards.columns else f"'{DAMAGED}'"}
+        WHEN {is_json_sql("file_text")} THEN '{NO_ITEMS}'
+        ELSE '{MALFORMED}' END"""
+    return shards.withColumn("items", once(items_sql)).withColumn("status", F.expr(status)).drop("file_text")
 
+
+def _envelope(item_type: T.DataType) -> T.StructType:
+    return T.StructType([T.StructField("items", T.ArrayType(item_type))])
+
+
+def _items_sql(item_type: T.DataType) -> str:
+    items = parse_object_sql("file_text", _envelope(item_type)) + ".items"
     if isinstance(item_type, T.VariantType):
-        return f"transform({read(item_type)}, item -> IF({is_object_sql('item')}, item, NULL))"
-    return read(item_type)
+        return f"transform({items}, item -> IF({is_object_sql('item')}, item, NULL))"
+    return items

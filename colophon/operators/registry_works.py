@@ -9,11 +9,12 @@ from pyspark.sql import types as T
 from colophon.functions.expressions import once
 from colophon.functions.text import doi_key
 from colophon.operators.newest import newest
-from colophon.operators.normalize import item_misfit_sql, raw_item_type, typed_works
-from colophon.operators.registry_items import READABLE, explode_items, parse_shards, shard_items
+from colophon.operators.normalize import item_misfit_sql, item_suspect_sql, raw_item_type, typed_works
+from colophon.operators.registry_items import READABLE, screened_items, shard_items
 
 # Of several items with one DOI, the greatest in these columns is kept.
 ITEM_VERSION = ("indexed", "file_path", "item_no")
+_REJECTION = ("file_path", "item_no", "reason", "raw_item", "first_bad_line")
 
 
 def checked_works(shards: DataFrame, schema: T.StructType, keep: Sequence[str] = ()) -> DataFrame:
@@ -21,26 +22,34 @@ def checked_works(shards: DataFrame, schema: T.StructType, keep: Sequence[str] =
 
     ``is_item`` is false on the row that stands in for a shard without items. ``reason`` is null, or
     says why the shard is unreadable or which value of the item does not fit; ``raw_item`` then holds
-    that item as JSON.
+    that item as JSON, and ``first_bad_line`` is the line at which a shard is no UTF-8.
     """
-    items = explode_items(parse_shards(shards, T.VariantType()))
-    reason = F.when(F.col("status") != READABLE, F.col("status")).when(
-        F.col("item").isNotNull(), F.concat(F.lit("unconvertible value at "), F.expr(item_misfit_sql(schema, "item")))
-    )
+    items = screened_items(shards, raw_item_type(schema), item_suspect_sql(schema, "item"))
+    reason = f"""CASE WHEN status != '{READABLE}' THEN status
+        WHEN suspect IS NOT NULL THEN concat('unconvertible value at ', {item_misfit_sql(schema, "suspect")}) END"""
     flagged = items.withColumn("reason", once(reason)).selectExpr(
-        "*", "item IS NOT NULL AS is_item", "IF(reason IS NULL, NULL, to_json(item)) AS raw_item"
+        "*",
+        "item IS NOT NULL AS is_item",
+        "IF(reason IS NULL, NULL, to_json(suspect)) AS raw_item",
+        f"bigint({'file_fault.first_bad_line' if 'file_fault' in shards.columns else 'NULL'}) AS first_bad_line",
     )
-    return typed_works(flagged, schema, [*keep, "file_path", "item_no", "is_item", "reason", "raw_item"])
+    return typed_works(flagged, schema, [*keep, "is_item", *_REJECTION])
 
 
 def accepted_works(checked: DataFrame) -> DataFrame:
     """The rows of ``checked_works`` that belong in the works table."""
-    return checked.where("is_item AND reason IS NULL").drop("is_item", "reason", "raw_item")
+    return checked.where("is_item AND reason IS NULL").drop("is_item", "reason", "raw_item", "first_bad_line")
 
 
 def rejected_works(checked: DataFrame) -> DataFrame:
     """The unreadable shards and unconvertible items among the rows of ``checked_works``."""
-    return checked.where("reason IS NOT NULL").select("file_path", "item_no", "reason", "raw_item")
+    return checked.where("reason IS NOT NULL").select(*_REJECTION)
+
+
+def routed_works(checked: DataFrame, rejection: str) -> DataFrame:
+    """Accepted and rejected works together. The latter have their ``rejected_works`` in the struct ``rejection``."""
+    details = F.when(F.isnotnull("reason"), F.struct(*_REJECTION))
+    return checked.where("is_item OR reason IS NOT NULL").withColumn(rejection, details).drop("is_item", *_REJECTION)
 
 
 def all_works(shards: DataFrame, schema: T.StructType, keep: Sequence[str] = ()) -> DataFrame:

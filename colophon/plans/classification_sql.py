@@ -83,6 +83,14 @@ LATEST_INDEX_WORKS = _select(
     "work_id, line_id, updated_date, versions, work_type, publication_year, cited_by_count", "current_lines"
 )
 
+REBUILD_ABSTRACTS = f"""WITH {INDEX},
+occurrences AS (
+    SELECT DISTINCT work_id, title, j ->> 'language' AS language, entry.key AS word,
+        unnest(entry.value::BIGINT[]) AS place
+    FROM current_lines, json_each(j, '$.abstract_inverted_index') AS entry)
+SELECT work_id, title, language, string_agg(word, ' ' ORDER BY place, word) AS abstract_text, count(*) AS word_count
+FROM occurrences WHERE place NOTNULL GROUP BY ALL"""
+
 # A row's probability under the model of ``linear_models`` that it is joined to.
 SUPPLIED_PROBA = """IF(override_rule NOTNULL, 0, 1 / (1 + exp(-(intercept
     + w_author_count * author_count + w_has_license * has_license

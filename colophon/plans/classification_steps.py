@@ -15,16 +15,22 @@ from colophon.sources.folders import read_index_dump
 
 def scan_jsonl_gz(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the dump's gzip files into one row per line, telling works from blank and malformed lines."""
-    lines = read_index_dump(spark, Dataset(spark, data_dir).land_index_dump())
-    return parse_lines(lines, ["work_id"]).select("updated_date", "line_kind", "work_id")
+
+    def parsed(lines: DataFrame) -> DataFrame:
+        return parse_lines(lines, ["work_id"]).drop("line_id", "line_text")
+
+    lines = read_index_dump(spark, Dataset(spark, data_dir).land_index_dump(), reduce_lines=parsed)
+    return lines.select("updated_date", "line_kind", "work_id")
 
 
 def scan_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines and characters found in each dated folder; files in the dump's root are skipped."""
-    lines = read_index_dump(spark, Dataset(spark, data_dir).land_index_dump())
-    return lines.groupBy("updated_date").agg(
-        F.count("*").alias("line_count"), F.sum(F.length("line_text")).alias("characters")
-    )
+
+    def measured(lines: DataFrame) -> DataFrame:
+        return lines.withColumn("length", F.length("line_text")).drop("line_id", "line_text")
+
+    lines = read_index_dump(spark, Dataset(spark, data_dir).land_index_dump(), reduce_lines=measured)
+    return lines.groupBy("updated_date").agg(F.count("*").alias("line_count"), F.sum("length").alias("characters"))
 
 
 def filter_json_objects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from colophon.operators.index_works import current_works
 from colophon.operators.registry_items import latest_shards
 from colophon.operators.registry_works import unique_works
 from colophon.schemas import parse_declared, works_schema
-from colophon.sources.landing import land_deliveries, land_index_dump, land_shards
+from colophon.sources.landing import land_index_dump, land_shards, write_line_files
 from colophon.sources.workspace import Workspace
 
 # The addresses that the archived records use.
@@ -109,5 +109,5 @@ class Dataset:
     def land_deliveries(self, folder: str) -> str:
         """Restore one folder of delivered text files to the workspace, and return its path."""
         lines = self.read("delivery_lines").where(F.col("file_path").startswith(f"{folder}/"))
-        land_deliveries(lines, root := self.workspace.folder("deliveries"))
+        write_line_files(lines, root := self.workspace.folder("deliveries"))
         return f"{root}/{folder}"

@@ -69,9 +69,16 @@ SELECT provider, ignore_unknown_values,
 FROM loads LEFT JOIN checked ON split_part(file_path, '/', 2) = provider GROUP BY 1, 2"""
 
 
-def _csv_load(
-    folder: str, delimiter: str = ",", quote: str = '"', skip: int = 0, widths: str = "= 6", multiline: bool = False
+def csv_load(
+    folder: str,
+    delimiter: str = ",",
+    quote: str = '"',
+    skip: int = 0,
+    widths: str = "= 6",
+    multiline: bool = False,
+    keep: str = "",
 ) -> str:
+    """The rows that a folder's CSV files load into, after the columns in ``keep``."""
     quote = quote.replace("'", "''")
     quoted = f"{quote}(?:[^{quote}]|{quote}{quote})*{quote}"
     cell = rf"(?:{quoted}(?:[^{quote}{delimiter}\n][^{delimiter}\n]*)?|[^{quote}{delimiter}\n][^{delimiter}\n]*|)"
@@ -89,18 +96,18 @@ def _csv_load(
                 FOR x IN regexp_extract_all(record, '({cell}){delimiter}', 1)] AS cells
         FROM records WHERE record != '{delimiter}'),
     named AS (SELECT *, {", ".join(f"cells[{i}] AS {name}" for i, name in enumerate(columns, 1))} FROM split)
-    SELECT doi, title, member::BIGINT AS member, issued::DATE AS issued, abstract::BOOL AS abstract,
+    SELECT {keep} doi, title, member::BIGINT AS member, issued::DATE AS issued, abstract::BOOL AS abstract,
         score::DOUBLE AS score
     FROM (FROM named QUALIFY bool_and(closed AND len(cells) {widths}
         AND {_misfit(member="INTEGER", issued="DATE", abstract="BOOLEAN", score="float")} ISNULL)
         OVER (PARTITION BY file_path))"""
 
 
-LOAD_CSV = _csv_load("csv")
-LOAD_CSV_QUOTED_NEWLINES = _csv_load("csv_semicolon", ";", "'", multiline=True)
-LOAD_CSV_SKIP_ROWS = _csv_load("csv_report", skip=3, widths=">= 6")
+LOAD_CSV = csv_load("csv")
+LOAD_CSV_QUOTED_NEWLINES = csv_load("csv_semicolon", ";", "'", multiline=True)
+LOAD_CSV_SKIP_ROWS = csv_load("csv_report", skip=3, widths=">= 6")
 
-_CONFORMED = f"""WITH checked AS (
+CONFORMED = f"""WITH checked AS (
     SELECT provider, {_misfit(member="INTEGER", issued="DATE", abstract="BOOLEAN")} AS misfit, doi, title,
         IF({_misfit(member="INTEGER")} ISNULL, try_cast(member AS BIGINT), NULL) AS member,
         IF({_misfit(issued="DATE")} ISNULL, try_cast(issued AS DATE), NULL) AS issued,
@@ -110,12 +117,12 @@ _CONFORMED = f"""WITH checked AS (
         NULL::STRUCT(issue TEXT, published_print DATE) AS journal_issue
     FROM delivery_rows)"""
 
-LOAD_PARQUET = f"""{_CONFORMED}
+LOAD_PARQUET = f"""{CONFORMED}
 SELECT * EXCLUDE (provider, misfit) FROM checked QUALIFY count(misfit) OVER (PARTITION BY provider) = 0"""
 LOAD_ORC = LOAD_PARQUET
 LOAD_AVRO = LOAD_PARQUET
 
-CONFORM_TO_SCHEMA = f"{_CONFORMED} SELECT * EXCLUDE (provider) FROM checked"
+CONFORM_TO_SCHEMA = f"{CONFORMED} SELECT * EXCLUDE (provider) FROM checked"
 LOAD_JSONL = f"{_WITH_JSON} SELECT unnest(record) FROM checked WHERE sound AND matches_glob"
 UNION_SHARDS = f"""{_WITH_JSON}
 SELECT record.doi, count(*) AS records, count(DISTINCT file_path) AS files

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from colophon.functions.registry_fields import snapshot_of
-from colophon.jobs.registry import read_snapshot_items
+from colophon.jobs.registry import REJECTION, read_snapshot_items
 from colophon.operators.normalize import raw_item_type
 from colophon.operators.registry_dates import date_occurrences
 from colophon.operators.registry_items import shard_items
@@ -13,6 +13,8 @@ from colophon.operators.registry_works import all_works
 from colophon.plans.dataset import Dataset
 from colophon.schemas import works_schema
 from colophon.sources import shards
+from colophon.sources.files import many_files
+from colophon.sources.tables import replace_and_quarantine
 
 
 def select_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,8 +30,10 @@ def scan_json_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the gzip shards into one row per item, shown with its raw DOI; unreadable shards are quarantined."""
     data = Dataset(spark, data_dir)
     root = data.land_shards(data.latest_shards())
-    items = read_snapshot_items(spark, root, raw_item_type(works_schema("doi")), data.workspace.table("quarantine"))
-    return items.selectExpr("file_path", "item_no", "item.DOI AS doi")
+    items = read_snapshot_items(spark, root, raw_item_type(works_schema("doi")))
+    dois = items.selectExpr("file_path", "item_no", "item.DOI AS doi", REJECTION)
+    with many_files(spark):
+        return replace_and_quarantine(dois, data.workspace.table("raw_dois"), REJECTION)
 
 
 def rename_identifier_keys(spark: SparkSession, data_dir: str) -> DataFrame:

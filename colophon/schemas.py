@@ -8,6 +8,23 @@ from pyspark.sql import types as T
 
 from colophon.functions.expressions import identifier
 
+
+class CheckedText(T.StringType):
+    """A declared type that no Spark type holds without loss. Its values are checked, and stored as text."""
+
+
+class JsonText(CheckedText):
+    """Any JSON value. Numbers keep all their digits."""
+
+
+class TimeText(CheckedText):
+    """A time of day as ``HH:MM:SS.ffffff``, which sorts in order of time."""
+
+
+class BigNumericText(CheckedText):
+    """A decimal with up to 38 digits before the point and exactly 38 after it."""
+
+
 # The scalar type names of a schema file.
 _SCALAR_TYPES = {
     "STRING": T.StringType(),
@@ -18,11 +35,15 @@ _SCALAR_TYPES = {
     "BOOLEAN": T.BooleanType(),
     "BOOL": T.BooleanType(),
     "DATE": T.DateType(),
+    "TIME": TimeText(),
     "TIMESTAMP": T.TimestampType(),
     "DATETIME": T.TimestampNTZType(),
     "NUMERIC": T.DecimalType(38, 9),
     "DECIMAL": T.DecimalType(38, 9),
+    "BIGNUMERIC": BigNumericText(),
+    "BIGDECIMAL": BigNumericText(),
     "BYTES": T.BinaryType(),
+    "JSON": JsonText(),
 }
 
 # The columns of the works table, in table order.
@@ -116,6 +137,19 @@ def _declared_field(entry: dict) -> T.StructField:
     return T.StructField(name, data_type, mode != "REQUIRED", metadata)
 
 
+def is_plain_text(data_type: T.DataType) -> bool:
+    """True for the type that takes any text as it is."""
+    return isinstance(data_type, T.StringType) and not isinstance(data_type, CheckedText)
+
+
+def holds(data_type: T.DataType, kind: type[T.DataType]) -> bool:
+    """True if the type, or a field at any depth of it, is of that kind."""
+    inner = element_type(data_type)
+    if isinstance(inner, T.StructType):
+        return any(holds(field.dataType, kind) for field in inner)
+    return isinstance(inner, kind)
+
+
 def element_type(data_type: T.DataType) -> T.DataType:
     """The type below any enclosing arrays."""
     return element_type(data_type.elementType) if isinstance(data_type, T.ArrayType) else data_type

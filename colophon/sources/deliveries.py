@@ -3,7 +3,6 @@
 from enum import StrEnum
 from functools import reduce
 
-import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +15,11 @@ from colophon.operators.conform import check_required, converted_sql, misfit_sql
 from colophon.operators.csv_records import CsvDialect, csv_records
 from colophon.operators.json_records import json_records
 from colophon.schemas import type_sql
-from colophon.sources.file_schemas import avro_schema, orc_schema, parquet_schema
-from colophon.sources.file_sets import DAMAGED, FileSet
-from colophon.sources.files import count_matches, escape_glob
-from colophon.sources.workspace import cached
+from colophon.sources.columnar_files import ColumnarScan
+from colophon.sources.file_sets import FileSet
+from colophon.sources.footers import avro_footer, orc_footer, parquet_footer
+from colophon.sources.text_files import TextScan
+from colophon.sources.workspace import stage
 
 # The short name needs the spark-avro module. Spark 4 ships the class itself with Spark SQL.
 AVRO_PROVIDERS = ("avro", "org.apache.spark.sql.avro.AvroFileFormat")
@@ -35,7 +35,7 @@ class SourceFormat(StrEnum):
     AVRO = "avro"
 
 
-_SCHEMA_READERS = {SourceFormat.PARQUET: parquet_schema, SourceFormat.ORC: orc_schema, SourceFormat.AVRO: avro_schema}
+_FOOTER_READERS = {SourceFormat.PARQUET: parquet_footer, SourceFormat.ORC: orc_footer, SourceFormat.AVRO: avro_footer}
 
 
 def spark_format(spark: SparkSession, source_format: SourceFormat) -> str:
@@ -53,64 +53,47 @@ def spark_format(spark: SparkSession, source_format: SourceFormat) -> str:
     raise FormatUnavailable("This Spark cannot read Avro; add the org.apache.spark:spark-avro package")
 
 
-def find_files(spark: SparkSession, pattern: str) -> FileSet:
-    """The files that a pattern matches; ``FileNotFoundError`` if it matches nothing."""
-    if not count_matches(spark, pattern):
-        raise FileNotFoundError(f"No file matches {pattern}")
-    return FileSet(spark, pattern)
-
-
 def read_records(
     files: FileSet,
+    staging: str,
     schema: T.StructType,
     source_format: SourceFormat,
     ignore_unknown_values: bool,
     csv: CsvDialect = CsvDialect(),
-) -> DataFrame:
-    """The ``file_path``, typed ``record`` and ``fault``, if any, of every record in the files.
+) -> tuple[DataFrame, DataFrame]:
+    """Read the files once into the new folder ``staging``, and return their records and the files that are refused.
 
-    Text files that end in ``.gz`` are unzipped, and each columnar file is judged by its own schema.
-    A file that does not unzip, or whose schema cannot be read, gives one faulty record and no other.
+    A record has its ``file_path``, the typed ``record`` and its ``fault``, if any. Text files that end in ``.gz``
+    are unzipped, and each columnar file is judged by its own schema. A file that is empty, not wholly decodable or
+    no UTF-8 gives no record; it is listed with its ``file_path``, ``reason`` and ``first_bad_line``.
     """
-    if source_format in _SCHEMA_READERS:
-        scans, damaged = _scans_by_schema(files, source_format)
-        parts = [_columnar_records(files, scan, schema, ignore_unknown_values) for scan in scans]
-    else:
-        lines, damaged = files.text_lines()
-        if source_format == SourceFormat.CSV:
-            parts = [csv_records(lines, schema, csv, ignore_unknown_values)]
+    if source_format in _FOOTER_READERS:
+        scan = ColumnarScan(files, spark_format(files.spark, source_format), _FOOTER_READERS[source_format])
+        if parts := [_columnar_records(rows, schema, ignore_unknown_values) for rows in scan.parts]:
+            records = scan.settle(stage(reduce(DataFrame.union, parts), staging))
         else:
-            parts = [json_records(lines.drop("line_no"), schema, ignore_unknown_values, keep=["file_path"])]
-    if damaged or not parts:
-        paths = files.spark.createDataFrame(pa.table({"file_path": pa.array(damaged, pa.string())}))
-        no_record = f"cast(NULL AS {type_sql(schema)}) AS record"
-        parts.append(paths.selectExpr("file_path", no_record, f"{literal(DAMAGED)} AS fault"))
-    return reduce(DataFrame.union, parts)
+            records = files.spark.createDataFrame([], f"file_path string, record {type_sql(schema)}, fault string")
+        return records, scan.refused.withColumn("first_bad_line", F.lit(None).cast("long"))
 
+    text = TextScan(files)
 
-def _scans_by_schema(files: FileSet, source_format: SourceFormat) -> tuple[list[DataFrame], list[str]]:
-    """A scan for each distinct schema among the files, and the ``file_path`` of those that have none."""
-    reader = files.spark.read.format(spark_format(files.spark, source_format))
-    with cached(files.examine(_SCHEMA_READERS[source_format]).withColumn("finding", F.md5("finding"))) as examined:
-        schemas = examined.agg(F.collect_set(F.coalesce("finding", F.lit("")))).first()[0]
-        if len(schemas) == 1 and schemas != [""]:
-            return [files.scan(reader)], []
+    def store(rows: DataFrame) -> DataFrame:
+        return text.settle(stage(rows, staging))
 
-        # Spark keeps the paths of every scan on its own side, so this fetches nothing that it would not hold anyway.
-        def column(name: str, finding: str | None) -> list[str]:
-            return examined.where(F.col("finding").eqNullSafe(finding)).select(name).toArrow()[name].to_pylist()
-
-        groups = [column("path", finding) for finding in sorted(schemas) if finding]
-        return [reader.load(list(map(escape_glob, paths))) for paths in groups], column("file_path", None)
+    if source_format == SourceFormat.CSV:
+        records = csv_records(text.lines, schema, csv, ignore_unknown_values, store)
+    else:
+        lines = text.lines.drop("line_no")
+        records = store(json_records(lines, schema, ignore_unknown_values, keep=["file_path", "file_fault"]))
+    return records, text.refused
 
 
-def _columnar_records(files: FileSet, scan: DataFrame, schema: T.StructType, ignore_unknown_values: bool) -> DataFrame:
-    undeclared = [] if ignore_unknown_values else undeclared_fields(scan.schema, schema)
+def _columnar_records(rows: DataFrame, schema: T.StructType, ignore_unknown_values: bool) -> DataFrame:
+    source = rows.schema["raw"].dataType
+    undeclared = [] if ignore_unknown_values else undeclared_fields(source, schema)
     if undeclared:
         fault = literal(f"undeclared field {undeclared[0]}")
     else:
-        fault = f"concat('unconvertible value at ', {misfit_sql(scan.schema, schema, 'raw.')})"
-    records = scan.select(files.file_path(scan), F.struct("*").alias("raw")).selectExpr(
-        "file_path", f"{converted_sql('raw', scan.schema, schema)} AS record", f"{fault} AS fault"
-    )
+        fault = f"concat('unconvertible value at ', {misfit_sql(source, schema, 'raw.')})"
+    records = rows.selectExpr("file_path", f"{converted_sql('raw', source, schema)} AS record", f"{fault} AS fault")
     return check_required(records, schema)

@@ -1,162 +1,116 @@
-"""All files that a pattern matches, read so that none is skipped or cut short without a report.
+"""A set of input files, listed so that none can be skipped without a report.
 
-Spark's readers pass over names that start with an underscore. They also either fail a whole job on a
-damaged file, or keep its first rows and take a passing read error for damage too.
+Left to itself, Spark passes over files without bytes and names that start with an underscore, and takes
+signs in a path for a pattern.
 """
 
-import gzip
-import zlib
-from collections.abc import Callable, Iterator
+import re
+from collections.abc import Collection, Iterator, Sequence
 from functools import cached_property
+from typing import Self
 from urllib.parse import unquote, urlsplit
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from colophon.sources.files import escape_glob, file_count, listed_files, relative_path, underscored
-from colophon.sources.landing import copy_files, open_file
+from colophon.sources import files
+from colophon.sources.landing import copy_files
 from colophon.sources.workspace import Workspace
 
-DAMAGED = "empty or damaged file"
-GZIP_ERRORS = (gzip.BadGzipFile, EOFError, zlib.error)
-# Spark hands a task a file of up to this size whole. A larger one is streamed.
-_WHOLE_FILE_BYTES = 32 << 20
+# Hidden and unfinished files, and what writers and the jobs keep beside their data.
+_NOT_DATA = re.compile(
+    r"(?s)\..*|.*\._COPYING_|_(SUCCESS|temporary|(common_|spark_)?metadata|(started|committed)_[0-9]+|quarantine)"
+)
+# File names that Spark does not scan, or that Hadoop cannot open.
+_AWKWARD_NAME = re.compile(r"(?s)_[^=]*|.*:.*")
 
 
 class FileSet:
-    """The files that a glob pattern matches, and all files below the folders that it matches.
+    """The given files, and all files below the given folders. Paths are taken literally.
 
-    Names that start with a dot, and the markers that writers leave, are not data. Without a pattern
-    the set is empty.
+    Names that start with a dot, and the markers that writers leave, are not data. A file is known by its
+    ``file_path``, a URI. Like Spark, a set keeps the list of these, ``uris``, in the session's own process.
     """
 
-    def __init__(self, spark: SparkSession, pattern: str | None):
-        self.spark = spark
-        files, folders = underscored(spark, pattern) if pattern else ([], [])
-        self._roots = [pattern, *map(escape_glob, folders)] if pattern else []
-        self._copies = self._file_system = None
-        if files:
-            # Spark reads copies of these files, in whose paths every name has an "x" in front.
-            self._copies = Workspace(spark).folder("copies")
-            self._file_system = files[0].removesuffix(urlsplit(files[0]).path)
-            paths = [unquote(urlsplit(uri).path).replace("/", "/x")[1:] for uri in files]
-            copy_files(spark.createDataFrame(pa.table({"path": paths, "uri": files})), self._copies)
-            self._roots.append(escape_glob(self._copies))
-
-    def scan(self, reader: DataFrameReader) -> DataFrame:
-        """One scan over all the files."""
-        return reader.option("recursiveFileLookup", True).load(self._roots)
+    def __init__(self, spark: SparkSession, paths: Sequence[str]):
+        self.spark, self._roots, self._copies = spark, list(paths), {}
+        self._binary = self.scan(spark.read.format("binaryFile"))
+        listed = (uri for uri in files.listed_uris(self._binary) if not _AWKWARD_NAME.fullmatch(files.name_of(uri)))
+        self.uris = list(dict.fromkeys(listed))
+        if others := list(_passed_over(spark, paths, set(map(unquote, self.uris)))):
+            self._include(others)
+
+    @classmethod
+    def matching(cls, spark: SparkSession, pattern: str) -> Self:
+        """The files and folders that a glob pattern matches; ``FileNotFoundError`` if there are none."""
+        if not (paths := files.matches(spark, pattern)):
+            raise FileNotFoundError(f"No file matches {pattern}")
+        return cls(spark, paths)
+
+    def __len__(self) -> int:
+        return len(self.uris)
+
+    def listing(self) -> DataFrame:
+        """The ``file_path`` of every file."""
+        return self.spark.createDataFrame(pa.table({"file_path": pa.array(self.uris, pa.string())}))
+
+    def scan(self, reader: DataFrameReader, only: Collection[str] | None = None) -> DataFrame:
+        """One scan over all the files that have bytes, or ``only`` over those with the given URIs."""
+        if only is None or len(only) == len(self):
+            paths = self._roots
+        else:
+            paths = [self._copies.get(uri) or unquote(uri) for uri in only]
+        scan = files.load_literally(reader.option("recursiveFileLookup", True), paths)
+        return scan.where(~F.col("_metadata.file_name").contains(":")) if self._copies else scan
 
     def file_path(self, scan: DataFrame) -> Column:
         """The URI of the file that each row of a scan comes from."""
-        return self._original(scan.metadataColumn("_metadata")["file_path"])
-
-    def count(self) -> int:
-        """The number of files, empty ones included."""
-        return file_count(self._binary)
-
-    def contents(self) -> DataFrame:
-        """The ``file_path`` and ``content`` of each file that has bytes. Unused content is not read."""
-        return self._binary.select(self.file_path(self._binary), "content")
-
-    def empty_files(self) -> DataFrame:
-        """The ``file_path`` of the files without bytes, which no scan shows."""
-        listed = listed_files(self._binary).select(self._original(F.col("uri")))
-        return listed.join(self.contents().select("file_path"), "file_path", "left_anti")
-
-    def examine(self, describe: Callable[[pa.NativeFile], str], suffix: str = "") -> DataFrame:
-        """The ``finding`` of a function on each file whose name has the suffix; null if the file is damaged.
-
-        Also gives the ``file_path``, and the ``path`` and ``uri`` under which Spark reads the file.
-        An error of the file system is not damage: it fails the task, which Spark then retries.
-        """
-        scan = self._binary.where(F.col("_metadata.file_name").endswith(suffix))
-        names = [self.file_path(scan), "path", F.col("_metadata.file_path").alias("uri")]
-        is_small = F.col("_metadata.file_size") <= _WHOLE_FILE_BYTES
-        files = scan.where(is_small).select(*names, "content").union(scan.where(~is_small).select(*names, F.lit(None)))
-
-        def examine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                findings = [_finding(describe, uri.as_py(), data) for uri, data in zip(batch["uri"], batch["content"])]
-                yield batch.drop_columns("content").append_column("finding", pa.array(findings, pa.string()))
-
-        return files.mapInArrow(examine, "file_path string, path string, uri string, finding string")
-
-    def text_lines(self) -> tuple[DataFrame, list[str]]:
-        """The ``numbered_lines`` of all sound files, and the ``file_path`` of those that do not unzip to their end.
-
-        Gzip files are tested first, which takes a fraction of the time that parsing them does.
-        """
-        damaged = self.examine(_unzip_to_end, ".gz").where("finding IS NULL").collect()
-        scan = self.scan(self.spark.read.format("text"))
-        if damaged:
-            scan = scan.where(~F.col("_metadata.file_path").isin([file.uri for file in damaged]))
-        return numbered_lines(scan, self.file_path(scan)), [file.file_path for file in damaged]
-
-    @cached_property
-    def _binary(self) -> DataFrame:
-        return self.scan(self.spark.read.format("binaryFile"))
-
-    def _original(self, uri: Column) -> Column:
+        uri = scan.metadataColumn("_metadata")["file_path"]
         if self._copies:
-            below = relative_path(self.spark, self._copies, uri, decode=False)
-            original = F.concat(F.lit(self._file_system), F.regexp_replace(below, r"(?:\A|/)x", "/"))
-            uri = F.when(uri.contains("/".join(self._copies.split("/")[-2:])), original).otherwise(uri)
+            first = next(iter(self._copies))
+            below = F.regexp_replace(files.relative_path(self.spark, self._roots[-1], uri), r"(?:\A|/)x", "/")
+            original = F.concat(F.lit(first.removesuffix(urlsplit(first).path)), F.regexp_replace(below, "%3A", ":"))
+            uri = F.when(uri.contains("/".join(self._roots[-1].split("/")[-2:])), original).otherwise(uri)
         return uri.alias("file_path")
 
+    def contents(self) -> DataFrame:
+        """The ``file_path`` and ``content`` of every file. Unused content is not read."""
+        found = self._binary.select(self.file_path(self._binary), "content")
+        return found if self.empty_files is None else found.union(self.empty_files.withColumn("content", F.lit(b"")))
 
-def numbered_lines(scan: DataFrame, file_path: Column) -> DataFrame:
-    """The ``file_path``, ``block``, ``line_no`` from 0 within the block, and ``line_text`` of a text scan.
-
-    One task reads a block from start to end, so it can count. The numbers cost nothing unless they are used.
-    """
-    block = F.col("_metadata.file_block_start")
-    count = F.arrow_udf(_count_within_runs, "long").asNondeterministic()
-    line_no = count(F.xxhash64("_metadata.file_path", block))
-    return scan.select(file_path, block, line_no, "value").toDF("file_path", "block", "line_no", "line_text")
-
-
-def unzipped(file_path: Column, content: Column) -> Column:
-    """The text of a file's bytes, unzipped if its name ends in ``.gz``; null if they do not unzip."""
-
-    def unzip(paths: pa.Array, contents: pa.Array) -> pa.Array:
-        return pa.array(map(unzip_bytes, paths.to_pylist(), contents.to_pylist()), pa.binary())
-
-    return F.arrow_udf(unzip, "binary").asNondeterministic()(file_path, content).cast("string")
-
-
-def unzip_bytes(file_path: str, content: bytes) -> bytes | None:
-    """``unzipped`` for one file."""
-    try:
-        return gzip.decompress(content) if file_path.endswith(".gz") else content
-    except GZIP_ERRORS:
-        return None
-
-
-def _count_within_runs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    last_key, counted = None, 0
-    for batch in batches:
-        keys, places = batch.to_numpy(), np.arange(len(batch))
-        first_start = -counted if keys[0] == last_key else 0
-        numbers = places - np.maximum.accumulate(np.where(np.diff(keys, prepend=keys[0]), places, first_start))
-        last_key, counted = keys[-1], numbers[-1] + 1
-        yield pa.array(numbers)
-
-
-def _finding(describe: Callable[[pa.NativeFile], str], uri: str, content: pa.BinaryScalar) -> str | None:
-    # Bytes in memory cannot fail to be read, so there an OSError is a decoder's complaint too.
-    damage = (*GZIP_ERRORS, ValueError, OSError) if content.is_valid else (*GZIP_ERRORS, ValueError)
-    with pa.BufferReader(content.as_buffer()) if content.is_valid else open_file(uri) as file:
-        try:
-            return describe(file)
-        except damage:
-            return None
-
-
-def _unzip_to_end(file: pa.NativeFile) -> str:
-    with gzip.GzipFile(fileobj=file) as stream:
-        while stream.read(1 << 20):
-            pass
-    return "sound"
+    @cached_property
+    def empty_files(self) -> DataFrame | None:
+        """The ``file_path`` of the files without bytes, which no scan shows; None if there are none."""
+        found = self._binary.select(self.file_path(self._binary))
+        return None if found.count() == len(self) else self.listing().join(found, "file_path", "left_anti")
+
+    def _include(self, paths: list[str]) -> None:
+        """Add files that the listing lacks. Those with awkward names are read from copies with harmless ones."""
+        uris = {path: files.scan_uri(self.spark, path) for path in paths}
+        self.uris += uris.values()
+        self._roots += [path for path in paths if not _AWKWARD_NAME.fullmatch(files.name_of(path))]
+        if awkward := [uri for uri in uris.values() if _AWKWARD_NAME.fullmatch(files.name_of(uri))]:
+            folder = Workspace(self.spark).folder("copies")
+            names = [urlsplit(uri).path.replace(":", "%3A").replace("/", "/x")[1:] for uri in awkward]
+            copy_files(self.spark.createDataFrame(pa.table({"path": names, "uri": awkward})), folder)
+            self._copies = {uri: f"{folder}/{name}" for uri, name in zip(awkward, names)}
+            self._roots.append(folder)
+        self._binary = self.scan(self.spark.read.format("binaryFile"))
+
+
+def holds_data(spark: SparkSession, folder: str) -> bool:
+    """True if there is a data file anywhere below the folder."""
+    return any(_passed_over(spark, [folder], set()))
+
+
+def _passed_over(spark: SparkSession, paths: Sequence[str], listed: set[str]) -> Iterator[str]:
+    """The data files at and below the paths that are not ``listed``. A folder that is named is always entered."""
+    for path in paths:
+        if path in listed:
+            continue
+        if below := files.children(spark, path):
+            data = [child for child in below if not _NOT_DATA.fullmatch(files.name_of(child))]
+            yield from _passed_over(spark, data, listed)
+        elif not _NOT_DATA.fullmatch(files.name_of(path)) and files.is_file(spark, path):
+            yield from {files.qualified_path(spark, path)} - listed

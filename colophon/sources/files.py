@@ -1,23 +1,33 @@
 """Paths on any file system that Spark is configured for."""
 
+import posixpath
 import re
 from contextlib import AbstractContextManager
 from urllib.parse import urlsplit
 
+from py4j.java_collections import JavaArray
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from colophon.session import temporary_defaults
 
-# What writers and the jobs keep beside their data.
-_BOOKKEEPING = re.compile(
-    r"_(SUCCESS|temporary|(common_|spark_)?metadata|(started|committed)_[0-9]+|quarantine|finished)"
-)
+# A name in a glob pattern that has a wildcard which is not escaped.
+_WILDCARD = re.compile(r"(?s)(?:[^\\*?\[{]|\\.)*+[*?\[{]")
+
+
+def _hadoop(spark: SparkSession, name: str):
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
+
+
+def _texts(spark: SparkSession, array: JavaArray) -> list[str]:
+    """The elements of a Java array as texts, fetched in one call however many they are."""
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(array).mkString("\0")
+    return joined.split("\0") if joined else []
 
 
 def _path(spark: SparkSession, path: str):
-    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return _hadoop(spark, "Path")(path)
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -37,6 +47,22 @@ def qualified_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toUri().toASCIIString()
 
 
+def scan_uri(spark: SparkSession, path: str) -> str:
+    """The URI under which a scan names the file at a qualified path."""
+    return _path(spark, path).toUri().toString()
+
+
+def name_of(path: str) -> str:
+    """The last name in a path or URI."""
+    return path.rpartition("/")[2]
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """True if the path is that of a file or folder."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.exists(hadoop_path)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """True if the path exists and is no folder."""
     file_system, hadoop_path = _resolve(spark, path)
@@ -71,16 +97,32 @@ def escape_glob(path: str) -> str:
     return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path)
 
 
-def count_matches(spark: SparkSession, pattern: str) -> int:
-    """The number of files and folders that match a glob pattern."""
-    file_system, hadoop_path = _resolve(spark, pattern)
-    return len(file_system.globStatus(hadoop_path) or ())
+def children(spark: SparkSession, folder: str, names: str = "*") -> list[str]:
+    """The qualified paths directly below a folder whose ``names`` match a pattern; none if it is no folder."""
+    file_system, hadoop_path = _resolve(spark, folder)
+    if not file_system.isDirectory(hadoop_path):
+        return []
+    wanted = [] if names == "*" else [_hadoop(spark, "GlobFilter")(names)]
+    return _texts(spark, _hadoop(spark, "FileUtil").stat2Paths(file_system.listStatus(hadoop_path, *wanted)))
 
 
 def matches(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, in order. Meant for folders, of which there are few."""
-    file_system, hadoop_path = _resolve(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(hadoop_path) or ())
+    """The qualified paths that match a glob pattern, in order.
+
+    Folders are listed by their literal paths. Hadoop's own expansion parses each name that it meets as a URI,
+    and fails on one such as ``2024-01-01T10:30``.
+    """
+    found = set()
+    for alternative in _hadoop(spark, "GlobExpander").expand(qualified_path(spark, pattern)):
+        root, below = re.fullmatch(r"(?s)([^/]*(?://[^/]*)?/)(.*)", alternative).groups()
+        paths = [root]
+        for name in below.split("/"):
+            if is_listed := _WILDCARD.match(name):
+                paths = [child for path in paths for child in children(spark, path, name)]
+            else:
+                paths = [posixpath.join(path, re.sub(r"(?s)\\(.)", r"\1", name)) for path in paths]
+        found.update(path for path in paths if is_listed or exists(spark, path))
+    return sorted(found)
 
 
 def subfolders(spark: SparkSession, root: str) -> list[str]:
@@ -91,27 +133,6 @@ def subfolders(spark: SparkSession, root: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path) if status.isDirectory())
 
 
-def underscored(spark: SparkSession, pattern: str) -> tuple[list[str], list[str]]:
-    """The data that Spark would skip for its name: URIs of files, and paths of folders below the matches."""
-    file_system, _ = _resolve(spark, pattern)
-    is_underscored = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")("_*")
-    uris, folders, depth = [], [], 0
-    while count_matches(spark, level := pattern + "/[^.]*" * depth):
-        for status in file_system.globStatus(_path(spark, level), is_underscored) or ():
-            path = status.getPath().toString()
-            names = path.split("/")[-depth - 1 :]
-            # A folder that the pattern itself matches is read whatever its name.
-            is_folder, below = status.isDirectory(), names[1:] or names
-            if "=" in names[-1] or (is_folder and not depth) or any(map(_BOOKKEEPING.fullmatch, below)):
-                continue
-            if is_folder:
-                folders.append(path)
-            else:
-                uris.append(status.getPath().toUri().toString())
-        depth += 1
-    return uris, folders
-
-
 def check_scheme(spark: SparkSession, uri: str) -> None:
     """Raise ``ValueError`` unless the URI names a file system that Spark can list."""
     scheme = urlsplit(uri).scheme
@@ -124,24 +145,21 @@ def check_scheme(spark: SparkSession, uri: str) -> None:
         raise refusal from error
 
 
-def relative_path(spark: SparkSession, root: str, uri: Column, decode: bool = True) -> Column:
+def relative_path(spark: SparkSession, root: str, uri: Column) -> Column:
     """The path below ``root`` of a file, given by its URI."""
     depth = urlsplit(qualified_uri(spark, root)).path.rstrip("/").count("/")
     path = F.regexp_replace(uri, rf"\A[^:/]+:(?://[^/]*)?(?:/[^/]+){{{depth}}}/", "")
-    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))) if decode else path
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
 
-def file_count(scan: DataFrame) -> int:
-    """The number of files that Spark listed for a scan."""
-    return len(scan._jdf.inputFiles())
+def load_literally(reader: DataFrameReader, paths: list[str]) -> DataFrame:
+    """Load exactly these paths, whatever signs they hold."""
+    return reader.option("__globPaths__", False).load(paths)
 
 
-def listed_files(scan: DataFrame) -> DataFrame:
-    """Spark's own listing for a scan, as a column ``uri``. Unlike the scan, it has the empty files too."""
-    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
-    uris = jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toSeq()
-    listing = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING())
-    return DataFrame(listing.toDF(), spark).select(F.regexp_replace("value", ":///", ":/").alias("uri"))
+def listed_uris(scan: DataFrame) -> list[str]:
+    """Spark's own listing for a scan. Unlike the scan, it has the empty files too."""
+    return [uri.replace(":///", ":/", 1) for uri in _texts(scan.sparkSession, scan._jdf.inputFiles())]
 
 
 def many_files(spark: SparkSession) -> AbstractContextManager[None]:

@@ -1,18 +1,24 @@
 """Folders of gzip JSON Lines, flat or split into subfolders of any name."""
 
+import logging
 import re
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import date
 from hashlib import sha256
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from colophon.sources import files
-from colophon.sources.file_sets import DAMAGED, FileSet
+from colophon.sources.file_sets import FileSet
 from colophon.sources.publishing import staged_output
+from colophon.sources.text_files import TextScan
+from colophon.sources.workspace import store_as_table
 
+log = logging.getLogger(__name__)
+
+# The columns that say which of a dump's files a row comes from.
+PLACE = ("folder", "updated_date", "file_name")
 # A date in a folder's name, as in "updated_date=2024-07-30" or "batch 20240730".
 _DATE_IN_NAME = r"(?<![0-9])[1-9][0-9]{3}(-?)[0-9]{2}\1[0-9]{2}(?![0-9])"
 
@@ -26,39 +32,66 @@ def date_of(folder: str) -> date | None:
         return None
 
 
-def read_index_dump(spark: SparkSession, root: str, folders: Collection[str] | None = None) -> DataFrame:
-    """The ``index_lines`` of every subfolder, or of the named ones. Files in the root itself are leftovers.
+class IndexDump:
+    """One pass over the files in every subfolder of a dump, or in the named ones. Files in the root are leftovers.
 
-    A file that does not unzip gives one line that says so. It is no JSON, so the jobs quarantine it.
+    ``lines`` are ``index_lines``. Derive and store what is needed of them, then pass that through ``settle``.
     """
-    lines, damaged = _files_below(spark, root, folders).text_lines()
-    if damaged:
-        reports = spark.createDataFrame(pa.table({"file_path": damaged})).withColumn("line_text", F.lit(DAMAGED))
-        lines = lines.unionByName(reports, allowMissingColumns=True)
-    return index_lines(lines, root)
+
+    def __init__(self, spark: SparkSession, root: str, folders: Collection[str] | None = None):
+        self._root, self._files = root, _files_below(spark, root, folders)
+        self._scan = TextScan(self._files)
+        self.lines = index_lines(self._scan.lines, root)
+
+    def listing(self) -> DataFrame:
+        """The ``PLACE`` of every file."""
+        return self._files.listing().select(_place(self._files.spark, self._root))
+
+    def settle(self, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The stored rows of the sound files, and the ``PLACE``, ``reason`` and ``first_bad_line`` of the others."""
+        sound = self._scan.settle(stored, PLACE)
+        return sound.drop("file_path"), self._scan.refused.drop("file_path")
+
+
+def read_index_dump(
+    spark: SparkSession,
+    root: str,
+    folders: Collection[str] | None = None,
+    reduce_lines: Callable[[DataFrame], DataFrame] = lambda lines: lines,
+) -> DataFrame:
+    """The lines of an ``IndexDump``, read once. A file that is empty, damaged or no UTF-8 gives none and is logged.
+
+    The result is stored in the shared folder. ``reduce_lines`` can first replace each ``line_text`` by
+    what is needed of it, and must keep the columns that name the file and its fault.
+    """
+    with files.many_files(spark):
+        dump = IndexDump(spark, root, folders)
+        sound, refused = dump.settle(store_as_table(reduce_lines(dump.lines))[0])
+    if count := refused.count():
+        log.warning("%d files of %s are left out, such as %s", count, root, refused.first().asDict())
+    return sound
 
 
 def index_lines(lines: DataFrame, root: str) -> DataFrame:
-    """The ``line_id``, ``folder``, ``updated_date``, ``file_name`` and ``line_text`` of a dump's ``numbered_lines``.
+    """The ``line_id``, ``PLACE``, ``line_text``, ``file_path`` and ``file_fault`` of a dump's ``TextScan.lines``.
 
     The date is that in the folder's name. The id orders lines by file name and then by position.
     """
     path = files.relative_path(lines.sparkSession, root, F.col("file_path"))
     line_id = F.struct(path.alias("file"), "block", "line_no").alias("line_id")
-    file_name = F.substr(path, F.instr(path, "/") + 1).alias("file_name")
-    return lines.select(line_id, *_folder_and_date(path), file_name, "line_text")
+    return lines.select(line_id, *_place(lines.sparkSession, root), "line_text", "file_path", "file_fault")
 
 
 def read_json_lines(spark: SparkSession, folder: str, columns: str) -> DataFrame:
     """Read what ``write_json_lines`` or ``write_dated_folders`` wrote, under a DDL column list."""
     with files.many_files(spark):
-        return spark.read.schema(columns).option("mode", "FAILFAST").json(files.escape_glob(folder))
+        return files.load_literally(spark.read.format("json").schema(columns).option("mode", "FAILFAST"), [folder])
 
 
-def read_named_folders(spark: SparkSession, root: str, folders: Collection[str], columns: str) -> DataFrame:
+def read_named_folders(spark: SparkSession, root: str, columns: str) -> DataFrame:
     """Read what ``write_named_folders`` wrote, each row with its ``folder`` and ``updated_date``."""
     with files.many_files(spark):
-        found = _files_below(spark, root, folders)
+        found = _files_below(spark, root, None)
         scan = found.scan(spark.read.format("json").schema(columns).option("mode", "FAILFAST"))
     return scan.select(*_folder_and_date(files.relative_path(spark, root, found.file_path(scan))), "*")
 
@@ -95,8 +128,13 @@ def write_named_folders(rows: DataFrame, root: str, folders: Collection[str], ke
 
 
 def _files_below(spark: SparkSession, root: str, folders: Collection[str] | None) -> FileSet:
-    names = ",".join(map(files.escape_glob, files.subfolders(spark, root) if folders is None else folders))
-    return FileSet(spark, f"{files.escape_glob(root)}/{{{names}}}" if names else None)
+    names = files.subfolders(spark, root) if folders is None else folders
+    return FileSet(spark, [f"{root}/{name}" for name in names])
+
+
+def _place(spark: SparkSession, root: str) -> list[Column]:
+    path = files.relative_path(spark, root, F.col("file_path"))
+    return [*_folder_and_date(path), F.substr(path, F.instr(path, "/") + 1).alias("file_name")]
 
 
 def _folder_and_date(path: Column) -> tuple[Column, Column]:

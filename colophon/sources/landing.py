@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from colophon.sources.files import make_folder, qualified_uri
-from colophon.sources.workspace import Workspace
+from colophon.sources.workspace import temporary_folder
 
 _Batches = Iterator[pa.RecordBatch]
 
@@ -47,21 +47,20 @@ def land_index_dump(lines: DataFrame, root: str, folder: Column | None = None) -
     _run(_written(lines.select(file_path.alias("file_path"), _line_bytes()).sortWithinPartitions("file_path"), root))
 
 
-def land_deliveries(lines: DataFrame, root: str) -> None:
-    """Write the lines of each ``file_path`` in ``line_id`` order.
+def write_line_files(lines: DataFrame, root: str) -> None:
+    """Write the ``line_text`` of each ``file_path`` in ``line_id`` order. A null text makes the file but adds no line.
 
-    A delivery succeeds or fails as one file, so it must land as one. A long one is still sorted and
-    compressed in pieces, by many tasks; only the copying together of those pieces is left to one.
+    A long file is still sorted and compressed in pieces, by many tasks; only the copying together of
+    those pieces is left to one.
     """
     spark = lines.sparkSession
-    staging = Workspace(spark).folder("pieces")
     ordered = lines.repartitionByRange("file_path", "line_id").sortWithinPartitions("file_path", "line_id")
     piece_path = F.format_string("%010d/%s", F.spark_partition_id(), "file_path")
-    pieces = _written(ordered.select(piece_path, _line_bytes()), staging)
-
-    by_file = pieces.selectExpr("substr(path, instr(path, '/') + 1) AS file_path", "path").repartition("file_path")
-    copy_pieces = partial(_copy_pieces, qualified_uri(spark, staging))
-    _run(_written(by_file.sortWithinPartitions("file_path", "path"), root, copy_pieces))
+    with temporary_folder(spark) as staging:
+        pieces = _written(ordered.select(piece_path, _line_bytes()), staging)
+        by_file = pieces.selectExpr("substr(path, instr(path, '/') + 1) AS file_path", "path").repartition("file_path")
+        copy_pieces = partial(_copy_pieces, qualified_uri(spark, staging))
+        _run(_written(by_file.sortWithinPartitions("file_path", "path"), root, copy_pieces))
 
 
 def copy_files(files: DataFrame, root: str) -> None:
@@ -75,13 +74,22 @@ def open_file(uri: str) -> pa.NativeFile:
     return file_system.open_input_file(path)
 
 
+def can_open(uri: str) -> bool:
+    """True if ``open_file`` reaches the file, which it does without any of Spark's file system settings."""
+    try:
+        open_file(uri).close()
+    except (pa.ArrowException, OSError):
+        return False
+    return True
+
+
 def file_writer(root_uri: str) -> Callable[[str, Iterable[bytes]], None]:
     """A function with which a task writes whole files below a folder, zipped if their names say so."""
     return partial(_write_file, *_open_folder(root_uri), _write_texts)
 
 
 def _line_bytes() -> Column:
-    return F.concat("line_text", F.lit("\n")).cast("binary")
+    return F.coalesce(F.concat("line_text", F.lit("\n")), F.lit("")).cast("binary")
 
 
 def _write_texts(path: str, texts: Iterator[bytes], file: pa.NativeFile) -> None:

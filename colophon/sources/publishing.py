@@ -3,6 +3,9 @@
 New output is written to ``.<name>.staged`` beside the folder, and renamed into place once it is
 complete. Earlier output is never deleted. It moves to ``.<name>.replaced``, where it can be restored
 from, and which wants an expiry rule.
+
+An output that mirrors its input's subfolders cannot reserve any name. Its quarantine and its ledger
+lie beside it, in ``<name>.records``.
 """
 
 import posixpath
@@ -45,23 +48,28 @@ def staged_output(spark: SparkSession, folder: str, parts: Collection[str] = (""
         files.remove_folder(spark, staging)
 
 
+def records_folder(spark: SparkSession, output: str) -> str:
+    """The folder beside an output that holds what a job records about it."""
+    return f"{files.qualified_path(spark, output)}.records"
+
+
 def check_output_folder(spark: SparkSession, output: str, source: str) -> None:
     """Before any work is done, refuse an output folder that overlaps the input or cannot be replaced."""
-    uris = (files.qualified_uri(spark, path).rstrip("/") + "/" for path in (output, source))
-    inner, outer = sorted(uris, reverse=True)
-    if inner.startswith(outer):
-        raise UnsafeOutputFolder(f"The output folder {output} overlaps the input folder {source}")
+    for folder in (output, records_folder(spark, output)):
+        uris = (files.qualified_uri(spark, path).rstrip("/") + "/" for path in (folder, source))
+        inner, outer = sorted(uris, reverse=True)
+        if inner.startswith(outer):
+            raise UnsafeOutputFolder(f"The output folder {folder} overlaps the input folder {source}")
     _check_holds_only_output(spark, output)
 
 
 def _check_holds_only_output(spark: SparkSession, folder: str) -> None:
     """A job's output is known by its quarantine. Any other folder may hold nothing but part files."""
-    root = files.escape_glob(folder)
-    if files.count_matches(spark, f"{root}/{QUARANTINE}"):
+    if any(files.exists(spark, f"{home}/{QUARANTINE}") for home in (folder, records_folder(spark, folder))):
         return
     has_others = any(
-        files.count_matches(spark, f"{level}/*") > files.count_matches(spark, f"{level}/{_PART_FILES}")
-        for level in (root, f"{root}/*=*")
+        len(files.children(spark, level)) > len(files.children(spark, level, _PART_FILES))
+        for level in (folder, *files.children(spark, folder, "*=*"))
     )
     if has_others or files.is_file(spark, folder):
         raise UnsafeOutputFolder(f"{folder} is not a folder that holds only earlier output")

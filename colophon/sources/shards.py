@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from colophon.errors import SnapshotNotFound
-from colophon.sources.file_sets import FileSet, unzipped
-from colophon.sources.files import count_matches, escape_glob, matches, relative_path, underscored
+from colophon.sources.file_sets import FileSet, holds_data
+from colophon.sources.files import escape_glob, exists, matches, relative_path
+from colophon.sources.text_files import whole_texts
 
 ALL_SNAPSHOTS = "[0-9][0-9][0-9][0-9]/{0[1-9],1[0-2]}"
 
@@ -17,11 +18,11 @@ def select_snapshot(spark: SparkSession, root: str, year: int | None = None, mon
     """
     if (year is None) != (month is None):
         raise ValueError("Give both year and month, or neither")
-    if not count_matches(spark, escape_glob(root)):
+    if not exists(spark, root):
         raise SnapshotNotFound(f"The snapshot folder {root} does not exist")
     wanted = ALL_SNAPSHOTS if year is None else f"{year:04d}/{month:02d}"
     for folder in reversed(matches(spark, f"{escape_glob(root)}/{wanted}")):
-        if count_matches(spark, f"{escape_glob(folder)}/[^._]*") or any(underscored(spark, escape_glob(folder))):
+        if holds_data(spark, folder):
             return folder[-len("YYYY/MM") :]
     if year is not None:
         raise SnapshotNotFound(f"Snapshot {wanted} has not landed in {root}")
@@ -32,21 +33,13 @@ class SnapshotFiles:
     """The files of one snapshot, of none, or of ``ALL_SNAPSHOTS``. No other folder is listed or read."""
 
     def __init__(self, spark: SparkSession, root: str, snapshot: str | None):
-        self._files = FileSet(spark, snapshot and f"{escape_glob(root)}/{snapshot}")
+        self._files = FileSet(spark, matches(spark, f"{escape_glob(root)}/{snapshot}") if snapshot else [])
         self._file_path = relative_path(spark, root, F.col("file_path"))
 
     def contents(self) -> DataFrame:
-        """The ``file_path`` below the root and the raw ``content`` of each file that has bytes."""
+        """The ``file_path`` below the root and the raw ``content`` of every file."""
         return self._files.contents().withColumn("file_path", self._file_path)
 
     def shards(self) -> DataFrame:
-        """The ``file_path`` and ``file_text`` of each file that has bytes; the text is null if it does not unzip."""
-        return self.contents().select("file_path", unzipped(F.col("file_path"), F.col("content")).alias("file_text"))
-
-    def count(self) -> int:
-        """The number of files."""
-        return self._files.count()
-
-    def empty_files(self) -> DataFrame:
-        """The ``file_path`` of each file without bytes."""
-        return self._files.empty_files().withColumn("file_path", self._file_path)
+        """Every file's ``file_path`` and its ``file_text``, or a ``file_fault`` if it is empty, damaged or no UTF-8."""
+        return whole_texts(self.contents())

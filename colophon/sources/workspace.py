@@ -10,6 +10,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from colophon.sources.files import remove_folder
+
 _SHARED_FOLDER = "spark.checkpoint.dir"
 
 
@@ -48,10 +50,24 @@ def store_as_table(rows: DataFrame) -> tuple[DataFrame, int]:
     A checkpoint inherits the size estimate of its plan, and a loop that joins each result to itself
     multiplies that estimate until planning takes longer than the work. Files have a measured size.
     """
-    spark, written = rows.sparkSession, Observation()
-    folder = Workspace(spark).folder("rows")
-    rows.observe(written, F.count("*").alias("rows")).write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder), written.get["rows"]
+    written, folder = Observation(), Workspace(rows.sparkSession).folder("rows")
+    return stage(rows.observe(written, F.count("*").alias("rows")), folder), written.get["rows"]
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """A new path in the shared folder. It is removed on exit, so nothing that is returned may read it."""
+    folder = f"{shared_folder(spark)}/colophon_{uuid.uuid4().hex}"
+    try:
+        yield folder
+    finally:
+        remove_folder(spark, folder)
+
+
+def stage(rows: DataFrame, folder: str) -> DataFrame:
+    """Store the rows as Parquet in a new folder. A later step then reads only the columns that it needs."""
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager

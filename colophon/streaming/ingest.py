@@ -7,12 +7,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from colophon.functions.text import DOI_RESOLVER
 from colophon.models.adapters import SuppliedModel
-from colophon.operators.classify import classify, malformed_lines, model_inputs
+from colophon.operators.classify import classify, malformed_lines, model_inputs, rejected_input
 from colophon.operators.index_works import LINE_VERSION
 from colophon.operators.json_records import json_records
 from colophon.operators.registry_feed import UPDATE_VERSION, checked_updates, unusable_updates, usable_updates
 from colophon.operators.registry_items import snapshot_shards
 from colophon.operators.registry_works import accepted_works, checked_works, rejected_works
+from colophon.sources.file_faults import refusals, withdraw_refused
+from colophon.sources.folders import PLACE
 from colophon.sources.tables import ensure_view, quarantine_table, sibling_table
 from colophon.sources.workspace import cached
 from colophon.streaming.sinks import COMPACT_AFTER_BATCHES, BatchTable, KeyedTable, each_batch
@@ -89,8 +91,9 @@ def classify_works(
     resolver: str = DOI_RESOLVER,
     compact_after: int = COMPACT_AFTER_BATCHES,
 ) -> DataStreamWriter:
-    """Keep one current label per index work as its lines arrive. Malformed lines are quarantined.
+    """Keep one current label per index work as its lines arrive.
 
+    Malformed lines are quarantined, and so is a file with a ``file_fault``, which gives no label.
     ``<table>_versions`` shows the newest version of every work, also an ineligible one, so that an
     older version cannot bring a removed work back. ``table`` is a view of its eligible rows.
     """
@@ -103,12 +106,15 @@ def classify_works(
 
     versions_name = sibling_table(table, "_versions")
     versions = KeyedTable(spark, versions_name, labels(scored).schema, "work_id", LINE_VERSION, compact_after)
-    quarantine = BatchTable(spark, quarantine_table(table), malformed_lines(scored).schema)
+    from_files = "file_fault" in lines.columns
+    shape = rejected_input(scored, refusals(scored, PLACE)) if from_files else malformed_lines(scored)
+    quarantine = BatchTable(spark, quarantine_table(table), shape.drop("file_path").schema)
     ensure_view(spark, table, f"SELECT {', '.join(columns)} FROM {versions_name} WHERE eligible")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            versions.upsert(labels(batch), batch_id)
-            quarantine.append(malformed_lines(batch), batch_id)
+            sound, refused = withdraw_refused(batch, PLACE) if from_files else (batch, None)
+            versions.upsert(labels(sound), batch_id)
+            quarantine.append(rejected_input(sound, refused) if from_files else malformed_lines(sound), batch_id)
 
     return each_batch(scored, checkpoint, write)

@@ -6,24 +6,32 @@ A file whose name starts with a dot or an underscore counts as still being writt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from colophon.sources.file_sets import numbered_lines, unzipped
 from colophon.sources.files import escape_glob, relative_path
 from colophon.sources.folders import index_lines
+from colophon.sources.text_files import piece_options, plain_lines, whole_texts, zipped_lines
 
 DEFAULT_FILES_PER_BATCH = 1_000
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 
 def shard_stream(spark: SparkSession, root: str, files_per_batch: int = DEFAULT_FILES_PER_BATCH) -> DataFrame:
-    """The ``file_path`` below ``root`` and the ``file_text`` of each shard that lands; null if it does not unzip."""
+    """The ``file_path`` below ``root`` of each shard that lands, and its ``file_text`` or else its ``file_fault``."""
     reader = spark.readStream.format("binaryFile").options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
     file_path = relative_path(spark, root, F.col("_metadata.file_path"))
     scan = reader.schema(_BINARY_FILE).load(escape_glob(root))
-    return scan.select(file_path.alias("file_path"), unzipped(F.col("path"), F.col("content")).alias("file_text"))
+    return whole_texts(scan.select(file_path.alias("file_path"), "content"))
 
 
 def index_stream(spark: SparkSession, root: str, files_per_batch: int = DEFAULT_FILES_PER_BATCH) -> DataFrame:
-    """The lines of each file that lands in a subfolder of the index dump."""
-    reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
-    scan = reader.text(f"{escape_glob(root)}/*/*")
-    return index_lines(numbered_lines(scan, F.col("_metadata.file_path")), root)
+    """The ``index_lines`` of each file that lands in a subfolder of the index dump.
+
+    A file is read in one batch, so the row that reports its ``file_fault`` comes together with all its lines.
+    """
+
+    def scan(**options: str) -> DataFrame:
+        reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, **options)
+        return reader.format("text").load(f"{escape_glob(root)}/*/*")
+
+    file_path = F.col("_metadata.file_path")
+    lines = zipped_lines(scan(**piece_options(spark)), file_path).union(plain_lines(scan(), file_path))
+    return index_lines(lines, root)

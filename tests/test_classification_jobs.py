@@ -68,19 +68,22 @@ def test_labels_mirror_the_dated_folders(spark, dump, output):
     assert json.loads(line)["proba"] == pytest.approx(1 / (1 + math.exp(2.005 - 0.02)))
     labels = values_of(jobs.read_classifications(spark, str(output)).drop("folder"))
     assert labels[1:] == [(DAYS[1], "W2", "10.1/b", False, 0, None)] * 2
-    quarantined = gzip_lines(output / f"_quarantine/updated_date={DAYS[0]}")
-    assert list(map(json.loads, quarantined)) == [{"file_name": "a.jsonl.gz", "line_text": work_line("cut")[:-9]}]
+    assert values_of(jobs.read_quarantine(spark, str(output))) == [
+        (FOLDERS[0], DAYS[0], "a.jsonl.gz", work_line("cut")[:-9], "malformed line", None)
+    ]
 
 
 def test_every_subfolder_and_file_is_read_whatever_its_name(spark, tmp_path, output, table):
-    names = ["2024-01-01", "batch 20240102", "_20240103", ".x", "a,b [1] 100%"]
-    files = {f"{name}/{file}": [work_line(name)] for name in names for file in ("a.gz", "_b.gz", "more/_c/d.jsonl")}
+    names = ["2024-01-01", "batch 20240102", "_20240103", ".x", "a,b [1] 100%", "{ü}\\*", "2024-01-01T10:30"]
+    names += ["_finished", "_quarantine"]
+    file_names = ("a.gz", "_b.gz", "more/_c/d.jsonl", "10:30 %3A+.gz")
+    files = {f"{name}/{file}": [work_line(name)] for name in names for file in file_names}
     dump = write_files(tmp_path / "dump", files | {"nothing eligible/a.gz": ["{}"], "nothing eligible/_SUCCESS": "{"})
     jobs.classify_snapshot(spark, dump, str(output), BASELINE_MODEL, ClassifyOptions(strict=True))
 
-    assert {path.name for path in output.iterdir()} == {*names, "nothing eligible", "_quarantine"}
+    assert {path.name for path in output.iterdir()} == {*names, "nothing eligible"}
     labels = jobs.read_classifications(spark, str(output))
-    assert values_of(labels, "folder", "work_id") == sorted([(name, name) for name in names] * 3)
+    assert values_of(labels, "folder", "work_id") == sorted([(name, name) for name in names] * len(file_names))
     assert {day and day.day for (day,) in values_of(labels, "updated_date")} == {1, 2, 3, None}
     assert jobs.refresh_document_types_table(spark, dump, BASELINE_MODEL, table).count() == len(files)
 
@@ -95,8 +98,8 @@ def test_a_damaged_file_is_quarantined_and_a_failed_rerun_keeps_the_output(spark
     (tmp_path / "dump" / FOLDERS[2] / "cut off.gz").write_bytes(gzip.compress(lines.encode())[:-500])
     jobs.classify_snapshot(spark, dump, str(output), BASELINE_MODEL)
     assert jobs.read_classifications(spark, str(output)).count() == 3
-    (report,) = map(json.loads, gzip_lines(output / "_quarantine" / FOLDERS[2]))
-    assert report == {"file_name": "cut off.gz", "line_text": "empty or damaged file"}
+    (report,) = map(json.loads, gzip_lines(tmp_path / "labels.records/_quarantine" / FOLDERS[2]))
+    assert report == {"file_name": "cut off.gz", "line_text": None, "reason": "damaged file", "first_bad_line": None}
 
     before = file_stamps(tmp_path)
     with pytest.raises(Exception, match="made-up model failure"):
@@ -104,6 +107,48 @@ def test_a_damaged_file_is_quarantined_and_a_failed_rerun_keeps_the_output(spark
     assert file_stamps(tmp_path) == before
 
 
+def test_empty_and_mis_encoded_files_give_no_label_and_fail_a_strict_refresh(spark, tmp_path, table):
+    # A made-up export in Latin-1, whose first such byte is in a line that is not eligible.
+    latin = f"{work_line('latin')}\n\n{work_line(type='Müller')}\n".encode("latin-1")
+    faulty = {"zero.gz": b"", "latin.gz": gzip.compress(latin), "latin.jsonl": latin}
+    dump = write_files(tmp_path, {"batch/sound.gz": [work_line()], "batch/no lines.gz": []})
+    for name, content in faulty.items():
+        (tmp_path / "batch" / name).write_bytes(content)
+
+    jobs.refresh_document_types_table(spark, dump, EVEN_ODDS, table)
+    assert values_of(spark.table(quarantine_table(table)), "file_name", "reason", "first_bad_line") == [
+        ("latin.gz", "text is not UTF-8", 3),
+        ("latin.jsonl", "text is not UTF-8", 3),
+        ("zero.gz", "empty file", None),
+    ]
+    write_files(tmp_path, {"batch/latin.gz": [], "batch/latin.jsonl": [""]})
+    with pytest.raises(RejectedInput, match="zero.gz, reason=empty file"):
+        jobs.refresh_document_types_table(spark, dump, BASELINE_MODEL, table, options=ClassifyOptions(strict=True))
+    assert values_of(spark.table(table)) == [("W1", None, True, 0.5)]
+
+
+def test_each_input_file_gets_its_own_label_file_in_line_order(spark, tmp_path, output, configure):
+    configure("spark.sql.files.maxPartitionBytes", 4_000)
+    ids = [f"W{number * 37 % 100}" for number in range(100)]
+    files = {"_finished/a.jsonl": list(map(work_line, ids)), "10:30/b.jsonl.gz": ["{}"], "10:30/c.gz": ["{"]}
+    dump = write_files(tmp_path / "dump", files)
+    (tmp_path / "dump/unfilled").mkdir()
+    jobs.classify_files(spark, dump, str(output), EVEN_ODDS)
+    before = (output / "_finished/a.jsonll.gz").read_bytes()
+
+    write_files(tmp_path / "dump", {"10:30/c.gz": [work_line(None)]})
+    jobs.classify_files(spark, dump, str(output), EVEN_ODDS, ClassifyOptions(strict=True))
+    written = {str(path.relative_to(output)) for path in output.rglob("*")}
+    assert written == {"_finished", "10:30", "unfilled", *(f"{name}l.gz" for name in files)}
+    assert gzip.decompress((output / "_finished/a.jsonll.gz").read_bytes()) == gzip.decompress(before)
+    assert gzip_lines(output / "10:30") == ['{"work_id":null,"doi":null,"is_research":true,"proba":0.5}']
+    assert values_of(jobs.read_label_files(spark, str(output)), "output_name", "row_no", "work_id") == [
+        *(("a.jsonll.gz", row_no, work_id) for row_no, work_id in enumerate(ids, 1)),
+        ("b.jsonl.gzl.gz", 0, None),
+        ("c.gzl.gz", 1, None),
+    ]
+
+
 def test_the_later_line_of_a_file_is_the_current_version(spark, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", 9_000)
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
@@ -144,9 +189,9 @@ def test_stopped_run_is_resumed_without_touching_finished_folders(spark, dump, o
     ledger = jobs.finished_folders(spark, str(output)).drop("folder")
     assert values_of(ledger) == [(DAYS[0], 1, 4), (DAYS[1], 2, 2), (DAYS[2], 2, 1)]
 
-    everything = file_stamps(output)
+    everything = file_stamps(output.parent)
     assert jobs.resume_classification(spark, dump, str(output), BASELINE_MODEL) == []
-    assert file_stamps(output) == everything
+    assert file_stamps(output.parent) == everything
 
 
 def test_reclassifying_replaces_only_the_range_even_with_nothing(spark, tmp_path, dump, output):
@@ -161,7 +206,7 @@ def test_reclassifying_replaces_only_the_range_even_with_nothing(spark, tmp_path
     assert reclassify() == reclassify() == [("new", 0.5), ("old", 0), ("old", 0)]
     write_files(tmp_path / "dump", {f"updated_date={DAYS[0]}/a.jsonl.gz": [work_line(type="letter")]})
     assert reclassify() == [("old", 0), ("old", 0)]
-    assert gzip_lines(output / "_quarantine", "*/*.gz") == []
+    assert jobs.read_quarantine(spark, str(output)).isEmpty()
     assert file_stamps(output / f"updated_date={DAYS[1]}") == outside
 
 

@@ -59,10 +59,22 @@ def test_a_trained_model_can_be_given_to_the_classification(spark, tmp_path, cap
     assert {label["work_id"]: label["is_research"] for label in labels} == {f"W{n}": n % 2 == 1 for n in range(60)}
 
 
+def test_per_file_abstract_and_release_commands(spark, table, tmp_path, capsys):
+    dump = write_files(tmp_path / "dump", {"batch/a.jsonl.gz": [work_line(abstract_inverted_index={"Moss": [0]})]})
+    main(["classify", dump, f"{tmp_path}/out", "--baseline", "--per-file"])
+    assert len(gzip_lines(tmp_path / "out", "batch/a.jsonl.gzl.gz")) == 1
+    for _ in range(2):
+        main(["refresh-abstracts", dump, table])
+    main(["release", table])
+    assert capsys.readouterr().out.startswith("Released 1 earlier")
+    assert values_of(spark.table(table), "work_id", "abstract_text") == [("W1", "Moss")]
+
+
 def test_load_and_drop_commands(spark, root, table):
     options = ["--schema", f"{root}/schema.json", "--format", "csv", "--delimiter", ";", "--skip-leading-rows", "1"]
     with pytest.raises(SystemExit, match="1 of 2 files failed"):
-        main(["load", f"{root}/in/*.csv", table, *options])
+        main(["load", f"{root}/in/*.csv", table, *options, "--manifest-table", f"{table}_files"])
     assert values_of(spark.table(table)) == [("10.1/a", 1)]
+    assert values_of(spark.table(f"{table}_files"), "status", "loaded_rows") == [("loaded", 1), ("unconvertible", 0)]
     main(["drop", table])
     assert not spark.catalog.tableExists(table)

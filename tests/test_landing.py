@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from colophon.sources.folders import read_index_dump
-from colophon.sources.landing import land_deliveries, land_index_dump, land_shards
+from colophon.sources.landing import land_index_dump, land_shards, write_line_files
 from colophon.sources.shards import ALL_SNAPSHOTS, SnapshotFiles
 from tests.builders import INDEX_LINES, SHARDS, frame, gzip_lines, values_of
 
@@ -13,7 +13,7 @@ from tests.builders import INDEX_LINES, SHARDS, frame, gzip_lines, values_of
 def test_shards_come_back_unchanged(spark, tmp_path):
     shards = [("2024/12/a b.json.gz", '{\r\n "items": ["ü"]\n}'), ("2025/01/more/2.json", "cut of")]
     land_shards(frame(spark, SHARDS, [*shards, ("incoming/3.json.gz", "")]), str(tmp_path))
-    assert values_of(SnapshotFiles(spark, str(tmp_path), ALL_SNAPSHOTS).shards()) == shards
+    assert values_of(SnapshotFiles(spark, str(tmp_path), ALL_SNAPSHOTS).shards()) == [(*row, None) for row in shards]
     assert gzip.decompress((tmp_path / "incoming/3.json.gz").read_bytes()) == b""
 
 
@@ -29,7 +29,7 @@ def test_a_delivery_written_by_many_tasks_is_one_file_in_line_order(spark, tmp_p
     configure("spark.sql.adaptive.enabled", "false")
     paths = ["csv/long.csv", "jsonl/long.jsonl.gz"]
     lines = [(number, paths[number % 2], f"line {number}") for number in random.Random(5).sample(range(2000), 2000)]
-    land_deliveries(frame(spark, "line_id bigint, file_path string, line_text string", lines), str(tmp_path))
+    write_line_files(frame(spark, "line_id bigint, file_path string, line_text string", lines), str(tmp_path))
 
     assert sorted(str(path.relative_to(tmp_path)) for path in tmp_path.rglob("*") if path.is_file()) == paths
     texts = [(tmp_path / paths[0]).read_text(), gzip.decompress((tmp_path / paths[1]).read_bytes()).decode()]

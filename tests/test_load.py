@@ -4,11 +4,12 @@ import io
 import json
 import random
 from datetime import UTC, date, datetime
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Context, Decimal
 
 import pytest
 
 from colophon.errors import FormatUnavailable, LoadFailed, TableNotEmpty
+from colophon.functions.conversions import from_text_sql
 from colophon.jobs.load import (
     LoadOptions,
     load_table_from_folders,
@@ -18,11 +19,11 @@ from colophon.jobs.load import (
 )
 from colophon.operators import csv_records, joins
 from colophon.operators.csv_records import CsvDialect
-from colophon.schemas import from_ddl, parse_declared
-from colophon.sources import deliveries, file_sets
+from colophon.schemas import BigNumericText, from_ddl, parse_declared
+from colophon.sources import deliveries, text_files
 from colophon.sources.deliveries import SourceFormat, spark_format
 from colophon.sources.tables import table_description
-from tests.builders import frame, values_of, write_files
+from tests.builders import evaluate, frame, values_of, write_files
 
 NESTED = "title string COMMENT 'As printed.', member bigint, author array<struct<name: string, since: date>>"
 FLAT = "title string, member bigint"
@@ -191,12 +192,12 @@ def test_each_columnar_delivery_is_judged_by_its_own_schema(spark, table, tmp_pa
     write_files(tmp_path, {"o/part-0": "made-up junk"})
     result = load_table_from_folders(spark, f"{tmp_path}/*", table, from_ddl(FLAT), LoadOptions(source_format))
     assert values_of(spark.table(table), "member") == [(7,), (8,)]
-    assert values_of(result.failed_files, "reason") == [("empty or damaged file",), ("undeclared field extra",)]
+    assert values_of(result.failed_files, "reason") == [("damaged file",), ("undeclared field extra",)]
 
 
-@pytest.mark.parametrize("whole_file_bytes", [0, 1 << 20], ids=["streamed", "whole"])
-def test_a_cut_off_gzip_file_fails_alone(spark, table, load, tmp_path, monkeypatch, whole_file_bytes):
-    monkeypatch.setattr(file_sets, "_WHOLE_FILE_BYTES", whole_file_bytes)
+@pytest.mark.parametrize("batch_bytes", [1 << 10, 1 << 20], ids=["streamed", "whole"])
+def test_a_cut_off_gzip_file_fails_alone(spark, table, load, tmp_path, monkeypatch, batch_bytes):
+    monkeypatch.setattr(text_files, "BATCH_BYTES", batch_bytes)
     # Made-up downloads that broke off after many whole lines.
     cut = gzip.compress("".join(f'{{"member": {number}}}\n' for number in range(9_000)).encode())[:-500]
     write_files(tmp_path / "in", {"_SUCCESS": "{", ".hidden": "{"})
@@ -204,7 +205,7 @@ def test_a_cut_off_gzip_file_fails_alone(spark, table, load, tmp_path, monkeypat
         (tmp_path / "in" / name).write_bytes(cut)
     rows, failures = load({"a.jsonl.gz": ['{"title": "a"}'], "_b.jsonl": ['{"title": "b"}']}, FLAT, "jsonl")
     assert rows == [("a", None), ("b", None)]
-    assert failures == dict.fromkeys(["cut%201.jsonl.gz", "_cut.jsonl.gz"], "empty or damaged file")
+    assert failures == dict.fromkeys(["cut%201.jsonl.gz", "_cut.jsonl.gz"], "damaged file")
     with pytest.raises(LoadFailed, match="2 of 4 files"):
         load_table_from_uri(spark, f"file://{tmp_path}/in/*", f"{table}_whole", from_ddl(FLAT), LoadOptions("jsonl"))
 
@@ -244,6 +245,53 @@ def test_required_fields_times_decimals_and_bytes_at_any_depth(load):
     }
 
 
+LOSSLESS = [{"name": name, "type": kind} for name, kind in {"any": "JSON", "at": "TIME", "sum": "BIGNUMERIC"}.items()]
+
+
+def test_json_times_of_day_and_big_decimals_at_any_depth(load):
+    schema = [{"name": "parts", "type": "RECORD", "mode": "REPEATED", "fields": LOSSLESS}]
+    schema += [{"name": "tags", "type": "JSON", "mode": "REPEATED"}]
+    free = '{"a":[1.50,"1.50",1e999,123456789012345678901234567890123456789012],"b":{"c":null}}'
+    parts = f'{{"any": {free}, "at": "23:59:59.000001", "sum": -{"9" * 38}.5}}, {{"any": null, "at": "00:00:00"}}, null'
+    # Made-up faulty values.
+    faulty = [("at", "24:00:00"), ("at", "12:60:00"), ("at", "12:00:00.1234567"), ("sum", "n/a"), ("sum", "1e38")]
+    files = {f"{name}{n}": [json.dumps({"parts": [{name: value}]})] for n, (name, value) in enumerate(faulty)}
+    rows, failures = load(files | {"good": [f'{{"parts": [{parts}], "tags": ["7", 7, [], null]}}']}, schema, "jsonl")
+
+    first = {"any": free, "at": "23:59:59.000001", "sum": f"-{'9' * 38}.5{'0' * 37}"}
+    assert rows == [([first, {"any": None, "at": "00:00:00.000000", "sum": None}, None], ['"7"', "7", "[]", None])]
+    assert failures == {name: f"unconvertible value at parts.{name[:-1]}" for name in files}
+
+
+def test_the_same_types_from_csv_and_from_columns(spark, table, load, tmp_path):
+    files = {"good.csv": ['"[1, 2]",01:02:03.5,1e-1', "null,,"], "bad.csv": ["{,01:02:03,1"]}
+    expected = ["01:02:03.500000", f"0.1{'0' * 37}"]
+    assert load(files, LOSSLESS, "csv") == (
+        [(None, None, None), ("[1, 2]", *expected)],
+        {"bad.csv": "unconvertible value at any"},
+    )
+    spark.sql("SELECT array(1, 2) AS any, '01:02:03.5' AS at, 0.1 AS sum").write.parquet(f"{tmp_path}/columns")
+    schema, options = parse_declared(json.dumps(LOSSLESS)), LoadOptions("parquet", "WRITE_TRUNCATE")
+    load_table_from_glob(spark, f"{tmp_path}/columns", table, schema, options)
+    assert values_of(spark.table(table)) == [("[1,2]", *expected)]
+
+
+def test_big_decimals_round_as_exact_arithmetic_does(spark):
+    dice = random.Random(8)
+
+    def digits() -> str:
+        return "".join(dice.choices(dice.choice(["9", "0", "09", "0123456789"]), k=dice.choice([1, 2, 37, 38, 39, 45])))
+
+    def exact(text: str) -> str | None:
+        value = Decimal(text).quantize(Decimal("1e-38"), ROUND_HALF_UP, Context(prec=500))
+        return None if value.copy_abs() >= 10**38 else f"{value if value else value.copy_abs():f}"
+
+    exponents = ["", "", "e0", "E+3", "e-40", "e40", "e-200"]
+    texts = [f"{dice.choice(['', '-', '+'])}{digits()}.{digits()}{dice.choice(exponents)}" for _ in range(3_000)]
+    texts += ["0", "-0", ".5", "5.", "12", "5e-39", "-4e-39"]
+    assert evaluate(spark, from_text_sql("text", BigNumericText()), texts) == list(map(exact, texts))
+
+
 def test_missing_avro_support_is_explained(load, monkeypatch):
     monkeypatch.setattr(deliveries, "AVRO_PROVIDERS", ("no.such.Provider",))
     with pytest.raises(FormatUnavailable, match="spark-avro"):

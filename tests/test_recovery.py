@@ -7,7 +7,7 @@ import pytest
 from pyspark import TaskContext
 
 from colophon.jobs.classification import classify_snapshot, read_classifications
-from colophon.sources.landing import land_deliveries, land_shards
+from colophon.sources.landing import land_shards, write_line_files
 from colophon.sources.tables import write_table
 from colophon.sources.workspace import materialize, shared_folder
 from tests.builders import gzip_lines, values_of, work_line, write_files
@@ -37,7 +37,7 @@ def test_retried_tasks_land_each_file_once(spark, tmp_path, interrupted):
     shards = numbers.selectExpr("id || '.gz' AS file_path", "string(id) AS file_text")
     lines = numbers.selectExpr("id AS line_id", "'all.gz' AS file_path", "string(id) AS line_text")
     land_shards(interrupted(shards), str(tmp_path / "shards"))
-    land_deliveries(interrupted(lines), str(tmp_path / "lines"))
+    write_line_files(interrupted(lines), str(tmp_path / "lines"))
     assert gzip_lines(tmp_path / "shards") == gzip_lines(tmp_path / "lines") == sorted(map(str, range(100)))
 
 

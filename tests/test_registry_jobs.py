@@ -8,12 +8,14 @@ from pyspark.sql import types as T
 
 from colophon.errors import RejectedInput, SnapshotNotFound, UnsafeOutputFolder
 from colophon.jobs.registry import (
+    REJECTION,
     exported_items,
     merge_feed,
     normalize_snapshot,
     read_snapshot_items,
     refresh_works_table,
     start_current_works_table,
+    unexported_shards,
 )
 from colophon.operators.normalize import normalize_items
 from colophon.operators.registry_dates import date_occurrences
@@ -66,6 +68,8 @@ def test_unreadable_shards_are_quarantined_or_fail_a_strict_run(spark, table, tm
     root = write_files(tmp_path / "in", {f"2025/01/{name}.json.gz": text for name, text in files.items()})
     (tmp_path / "in/2025/01/stream.json.gz").write_bytes(gzip.compress(whole.encode())[:-12])
     (tmp_path / "in/2025/01/zero.json.gz").touch()
+    latin = '{"items": [{"DOI": "10.1/c"},\n{"unused": "Müller"}]}'.encode("latin-1")
+    (tmp_path / "in/2025/01/latin.json.gz").write_bytes(gzip.compress(latin))
 
     normalize_snapshot(spark, root, str(tmp_path / "out"))
     quarantined = map(json.loads, gzip_lines(tmp_path / "out/_quarantine"))
@@ -73,11 +77,17 @@ def test_unreadable_shards_are_quarantined_or_fail_a_strict_run(spark, table, tm
         "cut": "malformed",
         "twice": "malformed",
         "error": "no_items",
-        "stream": "empty or damaged file",
-        "zero": "empty or damaged file",
+        "stream": "damaged file",
+        "zero": "empty file",
+        "latin": "text is not UTF-8",
     }
-    assert read_snapshot_items(spark, root, T.VariantType(), table).count() == 2
-    assert spark.table(table).count() == 5
+    unexported = values_of(unexported_shards(spark, str(tmp_path / "out")))
+    assert ("2025/01/latin.json.gz", "text is not UTF-8", 2) in unexported
+    items = read_snapshot_items(spark, root, T.VariantType())
+    assert items.where("item IS NOT NULL").count() == 2
+    assert values_of(items.where("item IS NULL"), f"{REJECTION}.*") == unexported
+    assert refresh_works_table(spark, root, table, schema=works_schema("doi")).count() == 2
+    assert values_of(spark.table(quarantine_table(table)), "file_path", "reason", "first_bad_line") == unexported
     with pytest.raises(RejectedInput, match="2025/01"):
         normalize_snapshot(spark, root, str(tmp_path / "out"), strict=True)
     assert len(gzip_lines(tmp_path / "out")) == 2

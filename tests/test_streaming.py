@@ -3,6 +3,7 @@
 All records, the damaged ones too, are made up for these tests.
 """
 
+import gzip
 from datetime import UTC, date, datetime, timedelta
 from functools import partial
 
@@ -184,7 +185,10 @@ def test_landing_folders_feed_the_streams(spark, table, tmp_path):
     snapshots = write_files(tmp_path / "snapshots", {f"2025/01/{doi}.json.gz": shard({"DOI": doi}) for doi in "ab"})
     versions = [work_line(doi=f"10.1/{number}") for number in range(50)]
     dump = write_files(tmp_path / "dump", {"updated_date=2024-07-01/a.jsonl.gz": versions, "20240702/a.gz": versions})
-    shards, lines = sources.shard_stream(spark, snapshots, 1), sources.index_stream(spark, dump, 1)
+    cut_off = gzip.compress("".join(f"{work_line(f'W{number}')}\n" for number in range(20_000)).encode())[:-9]
+    for path in ("snapshots/2025/01/cut.json.gz", "dump/20240702/cut.gz"):
+        (tmp_path / path).write_bytes(cut_off)
+    shards, lines = sources.shard_stream(spark, snapshots, 2), sources.index_stream(spark, dump, 2)
     for writer in (
         ingest.normalize_shards(shards, f"{table}_works", f"{tmp_path}/works", works_schema("doi")),
         ingest.classify_works(lines, table, f"{tmp_path}/labels", BASELINE_MODEL),
@@ -192,3 +196,5 @@ def test_landing_folders_feed_the_streams(spark, table, tmp_path):
         writer.trigger(availableNow=True).start().awaitTermination()
     assert values_of(spark.table(f"{table}_works"), "snapshot", "doi") == [("2025/01", "a"), ("2025/01", "b")]
     assert values_of(spark.table(table), "work_id", "updated_date", "doi") == [("W1", date(2024, 7, 2), "10.1/49")]
+    for name in (table, f"{table}_works"):
+        assert values_of(spark.table(quarantine_table(name)), "reason") == [("damaged file",)]

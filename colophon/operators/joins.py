@@ -13,11 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A key with fewer rows than this is never worth splitting.
-MIN_HOT_ROWS = 2_000
+MIN_HOT_ROWS = 500
 MAX_BROADCAST_BYTES = 64 << 20
 # Beyond this many hot keys, no further key can hold a large share.
 _MAX_HOT_KEYS = 2_000
-_PROBES_PER_HOT_KEY = 50
+_PROBES_PER_HOT_KEY = 15
 _ROW_OVERHEAD_BYTES = 64
 
 

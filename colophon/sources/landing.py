@@ -11,7 +11,7 @@ import re
 import shutil
 import uuid
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager, nullcontext
+from contextlib import contextmanager, nullcontext, suppress
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -68,6 +68,19 @@ def copy_files(files: DataFrame, root: str) -> None:
     _run(_written(files.select("path", "uri").repartition("path"), root, _copy_file))
 
 
+def change_suffix(files: DataFrame, old: str, new: str) -> None:
+    """Rename the file at each ``uri`` in a task. One that an earlier attempt has renamed is passed over."""
+
+    def rename(batches: _Batches) -> _Batches:
+        for batch in batches:
+            for file_system, path in map(_open_folder, batch["uri"].to_pylist()):
+                with suppress(FileNotFoundError):
+                    file_system.move(path, path.removesuffix(old) + new)
+            yield batch
+
+    _run(files.mapInArrow(rename, files.schema))
+
+
 def open_file(uri: str) -> pa.NativeFile:
     """Open a file for reading, in a task."""
     file_system, path = _open_folder(uri)

@@ -1,22 +1,28 @@
-"""An index of word sequences that finds them again after a few edits.
+"""Locality-sensitive hashes of word sequences, which still collide after a few edits.
 
 The embedding of Chakraborty, Goldenberg and Koucký (2016) walks along a sequence. At each step it
 writes down the current word, and moves on if a random bit of that word and step is set. Two walks
 that an edit has put out of step soon fall back in, so a small edit distance becomes a small Hamming
-distance. Each hash table then samples a few coordinates of an embedding (Zhang and Zhang, 2017).
+distance. Each hash then samples some bits of an embedding (Zhang and Zhang, 2017).
 """
 
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 
-from colophon.llm.arrays import GOLDEN, HashFilter, equal_pairs, mix, offsets_of, ranges, slices
+from colophon.llm.arrays import GOLDEN, mix, offsets_of, owners, ranges, slices
 
+# A hash takes about 16 bits each from a few coordinates. Walks agree in stretches, so these lie close together.
 _SAMPLED_COORDINATES = 4
-_TABLES_PER_WALK = 8
-_WALK_COUNTS = (4, 6, 8, 12, 16, 24, 32, 48, 64, 96, 128)
-_TRIALS = 1_000
+_STRETCH_STEPS = 16
+_HASHES_PER_WALK = 8
+_WALKS_PER_ROUND = 2
+_MAX_ROUNDS = 128
+_TRIALS_PER_PATTERN = 200
 _CELLS_PER_STEP = 1 << 20
+# Where the edits of a trial lie, and how many words each leaves for one: it deletes, replaces or inserts.
+_EDIT_PATTERNS = [("scattered", (0, 1, 2)), *product(("even", "block", "leading"), ((0,), (1,), (2,)))]
 
 
 @dataclass(frozen=True)
@@ -39,67 +45,73 @@ class Sequences:
         matrix[np.arange(width) < self.lengths[:, None]] = self.words[ranges(self.starts, self.lengths)]
         return matrix
 
-
-class WalkIndex:
-    """Hash tables over the embeddings of items of like length; windows are as wide as the longest."""
-
-    def __init__(self, items: Sequences, walks: int, seed: int):
-        random = np.random.default_rng(seed)
-        self.width = int(items.lengths.max())
+    def windows(self, firsts: np.ndarray, lengths: np.ndarray, width: int) -> np.ndarray:
+        """Like ``padded``, for a stretch of each sequence. Beyond its ends stand words that match nothing."""
+        places = firsts[:, None] + np.arange(width)
+        is_inside = (places >= 0) & (places < self.lengths[:, None])
+        inside = self.words.take(self.starts[:, None] + places, mode="clip")
+        return np.where(is_inside, inside, mix(places.view(np.uint64) + GOLDEN)) * (np.arange(width) < lengths[:, None])
+
+
+class WalkHashes:
+    """The hashes of items of like length, and of item-sized windows, in rounds of a few walks each.
+
+    There are as many rounds as it takes to find ``recall`` of the items again after their full number of
+    ``edits``, under the hardest of several patterns of edits.
+    """
+
+    def __init__(self, items: Sequences, edits: np.ndarray, recall: float, seed: int):
+        self._random = np.random.default_rng(seed)
+        self._shortest, self._width, self._rounds = int(items.lengths.min()), int(items.lengths.max()) + 1, []
+        chosen = self._random.integers(len(items), size=_TRIALS_PER_PATTERN * len(_EDIT_PATTERNS))
+        texts, firsts = _edited(items[chosen], edits[chosen], self._random)
+        missed = np.arange(len(chosen))
+        # Half of the allowed misses are kept in hand for the chance in so few trials.
+        while np.bincount(missed % len(_EDIT_PATTERNS), minlength=1).max() > (1 - recall) / 2 * _TRIALS_PER_PATTERN:
+            if len(self._rounds) == _MAX_ROUNDS:
+                raise ValueError(f"{_MAX_ROUNDS} rounds of walks do not reach a recall of {recall} with so many edits")
+            self._rounds.append(self._new_round())
+            trials = items[chosen[missed]], edits[chosen[missed]], texts[missed], firsts[missed]
+            missed = missed[~self.collide(*trials, first_round=len(self._rounds) - 1)]
+
+    def collide(
+        self, items: Sequences, edits: np.ndarray, texts: Sequences, firsts: np.ndarray, first_round: int = 0
+    ) -> np.ndarray:
+        """Whether each item shares a hash with a window of its text that starts within ``edits`` of a word."""
+        found, spans = np.zeros(len(items), bool), 2 * edits + 1
+        for walks in self._rounds[first_round:]:
+            pending = np.flatnonzero(~found)
+            for part in slices(spans[pending] * walks[0].size, _CELLS_PER_STEP // 4):
+                chosen = pending[part]
+                rows, starts = owners(spans[chosen]), ranges(firsts[chosen] - edits[chosen], spans[chosen])
+                windows = texts[chosen[rows]].windows(starts, items.lengths[chosen[rows]], self._width)
+                is_equal = _hashes(windows, *walks) == _hashes(items[chosen].padded(self._width), *walks)[:, rows]
+                found[chosen[rows[is_equal.any(axis=0)]]] = True
+        return found
+
+    def _new_round(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The salt of each step of some walks, the coordinates that each hash samples, and their sampled bits."""
         # A walk stays on a word for two steps on average.
-        steps = max(2 * int(items.lengths.min()), _SAMPLED_COORDINATES)
-        self._salts = random.integers(1 << 63, size=(steps, walks, 1), dtype=np.uint64) << 1 | 1
-        choices = random.random((walks, _TABLES_PER_WALK, steps))
-        self._coordinates = choices.argsort(axis=2)[:, :, :_SAMPLED_COORDINATES]
-        keys = np.concatenate([self._keys(items[part]) for part in self._steps(items)]).ravel()
-        order = np.argsort(keys)
-        self._sorted_keys, self._items = keys[order], (order // (walks * _TABLES_PER_WALK)).astype(np.int32)
-        self._filter = HashFilter(keys)
-
-    def candidates(self, windows: Sequences) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of a window and an item that agree in one of the tables."""
-        pairs = [np.empty(0, np.int64)]
-        for part in self._steps(windows):
-            keys = self._keys(windows[part])
-            numbers, tables = np.nonzero(self._filter.may_have(keys))
-            probes, entries = equal_pairs(keys[numbers, tables], self._sorted_keys)
-            pairs.append(np.unique((part.start + numbers[probes]) << 32 | self._items[entries]))
-        return np.divmod(np.concatenate(pairs), 1 << 32)
-
-    def _steps(self, sequences: Sequences) -> list[slice]:
-        return list(slices(np.full(len(sequences), self._salts.size), _CELLS_PER_STEP))
-
-    def _keys(self, sequences: Sequences) -> np.ndarray:
-        """For each sequence, its key in every table."""
-        embeddings, walks = self._embed(sequences), np.arange(len(self._coordinates))[:, None]
-        keys = np.arange(walks.size * _TABLES_PER_WALK, dtype=np.uint64).reshape(-1, _TABLES_PER_WALK, 1)
-        for coordinates in np.moveaxis(self._coordinates, 2, 0):
-            keys = keys * GOLDEN + embeddings[coordinates, walks]
-        return mix(keys).reshape(-1, len(sequences)).T
-
-    def _embed(self, sequences: Sequences) -> np.ndarray:
-        """The word at every step of every walk along every sequence. Padding never moves a walk on."""
-        steps, walks, _ = self._salts.shape
-        words = sequences.padded(self.width + 1).ravel()
-        places = np.tile(np.arange(len(sequences)) * (self.width + 1), (walks, 1))
-        embeddings = np.empty((steps, walks, len(sequences)), np.uint64)
-        for written, salts in zip(embeddings, self._salts):
-            written[:] = words[places]
-            places += (written * salts >> 63).view(np.int64)
-        return embeddings
-
-
-def index_for_recall(items: Sequences, edits: np.ndarray, recall: float, seed: int) -> WalkIndex:
-    """The smallest index that finds ``recall`` of the items again after their full number of random ``edits``."""
-    random = np.random.default_rng([seed, 1])
-    chosen = random.integers(len(items), size=_TRIALS)
-    trials = _edited(items[chosen], edits[chosen], int(items.lengths.max()), random)
-    for walks in _WALK_COUNTS:
-        index = WalkIndex(items, walks, seed)
-        trial_numbers, found = index.candidates(trials)
-        if np.count_nonzero(chosen[trial_numbers] == found) >= recall * _TRIALS:
-            return index
-    raise ValueError(f"{_WALK_COUNTS[-1]} walks do not reach a recall of {recall} with so many edits")
+        steps, shape = 2 * self._shortest, (_SAMPLED_COORDINATES, _WALKS_PER_ROUND, _HASHES_PER_WALK)
+        salts = self._random.integers(1 << 63, size=(steps, _WALKS_PER_ROUND, 1), dtype=np.uint64) << 1 | 1
+        stretch = min(_STRETCH_STEPS, steps)
+        coordinates = self._random.integers(stretch, size=shape)
+        coordinates += self._random.integers(steps - stretch + 1, size=shape[1:])
+        bits = self._random.integers(1 << 64, size=(2, *shape, 1), dtype=np.uint64)
+        return salts, coordinates, bits[0] & bits[1]
+
+
+def _hashes(matrix: np.ndarray, salts: np.ndarray, coordinates: np.ndarray, masks: np.ndarray) -> np.ndarray:
+    """A row for each hash of a round, and a column for each padded sequence. Padding never moves a walk on."""
+    words, places = matrix.ravel(), np.tile(np.arange(len(matrix)) * matrix.shape[1], (_WALKS_PER_ROUND, 1))
+    embeddings = np.empty((len(salts), *places.shape), np.uint64)
+    for written, step_salts in zip(embeddings, salts):
+        written[:] = words[places]
+        places += (written * step_salts >> 63).view(np.int64)
+    hashes = np.zeros((_WALKS_PER_ROUND, _HASHES_PER_WALK, len(matrix)), np.uint64)
+    for steps, bits in zip(coordinates, masks):
+        hashes = hashes * GOLDEN + (embeddings[steps, np.arange(_WALKS_PER_ROUND)[:, None]] & bits)
+    return hashes.reshape(-1, len(matrix))
 
 
 def least_edit_distances(items: Sequences, regions: Sequences) -> np.ndarray:
@@ -116,15 +128,22 @@ def least_edit_distances(items: Sequences, regions: Sequences) -> np.ndarray:
     return distances
 
 
-def _edited(items: Sequences, edits: np.ndarray, width: int, random: np.random.Generator) -> Sequences:
-    """Windows that start with the items, after random replacements, deletions and insertions."""
-    windows = random.integers(1, 1 << 63, size=(len(items), width), dtype=np.uint64)
-    for window, start, length, count in zip(windows, items.starts, items.lengths, edits):
-        places, kinds = random.permutation(length)[:count], random.integers(3, size=count)
+def _edited(items: Sequences, edits: np.ndarray, random: np.random.Generator) -> tuple[Sequences, np.ndarray]:
+    """The items under each of the ``_EDIT_PATTERNS`` in turn, and where one of their words puts their start."""
+    texts, firsts = [], []
+    for number, (start, length, count) in enumerate(zip(items.starts, items.lengths, edits)):
+        layout, kinds = _EDIT_PATTERNS[number % len(_EDIT_PATTERNS)]
+        if layout == "scattered":
+            places = random.permutation(length)[:count]
+        elif layout == "even":
+            places = (np.arange(count) * length + random.integers(length)) // max(count, 1)
+        else:
+            places = np.arange(count) + (random.integers(length - count + 1) if layout == "block" else 0)
         copies = np.ones(length, np.int64)
-        copies[places] = kinds
-        words = np.repeat(items.words[start : start + length], copies)
-        new = offsets_of(copies)[places[kinds > 0]]
-        words[new] = random.integers(1, 1 << 63, size=len(new), dtype=np.uint64)
-        window[: len(words)] = words[:width]
-    return Sequences(windows.ravel(), np.arange(len(items)) * width, np.full(len(items), width))
+        copies[places] = np.take(kinds, random.integers(len(kinds), size=count))
+        words, offsets = np.repeat(items.words[start : start + length], copies), offsets_of(copies)
+        words[offsets[places[copies[places] > 0]]] *= GOLDEN
+        texts.append(words)
+        firsts.append(offsets[anchor := random.integers(length)] - anchor)
+    lengths = np.array(list(map(len, texts)))
+    return Sequences(np.concatenate(texts), offsets_of(lengths)[:-1], lengths), np.array(firsts)

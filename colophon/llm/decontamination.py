@@ -1,109 +1,132 @@
 """Find benchmark items in documents, also where some of their words were changed, added or left out.
 
-Every word of a document starts an item-sized window. Windows are embedded by random walks and looked
-up in the hash tables of ``cgk``, and each candidate is confirmed by its exact edit distance. Before
-that, a count of shared word pairs and triples sets aside the windows that provably start no match.
+Item-sized windows of a document are embedded by the random walks of ``cgk`` and hashed by sampling bits.
+A window that shares a hash with an item is confirmed by their exact edit distance. Before that,
+``piece_filter`` sets aside the pairs of a window and an item that provably start no match, so the cost
+hardly grows with the benchmark.
 
-Walks drift apart over many edits, so a long item is indexed as several passages. If it matches, one of
+Walks drift apart over many edits, so a long item is hashed as several passages. If it matches, one of
 them has no more than its share of the edits; the distance is then computed for the whole item.
-A short item is looked up as an exact run of words.
 
-The benchmark is broadcast in blocks of a measured size, so the documents are never shuffled.
+The benchmark is broadcast in blocks of a measured size. With one block, the documents are never shuffled.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from colophon.llm.arrays import (
-    HashFilter,
-    equal_pairs,
-    lists,
-    offsets_of,
-    owners,
-    ranges,
-    rolling_hashes,
-    run_offsets,
-    structs,
-)
-from colophon.llm.cgk import Sequences, index_for_recall, least_edit_distances
+from colophon.errors import RejectedInput
+from colophon.llm.arrays import lists, owners, ranges, run_offsets, structs
+from colophon.llm.cgk import Sequences, WalkHashes, least_edit_distances
 from colophon.llm.frames import broadcast, map_texts, text_bytes
+from colophon.llm.piece_filter import PieceFilter
 from colophon.llm.scratch import Scratch
 from colophon.llm.texts import WITHOUT_PUNCTUATION, Texts
+from colophon.operators.joins import lookup
 
 _MATCHES = "array<struct<item_id: long, edits: long>>"
 _PASSAGE_WORDS = 64
-# Passages share an index if their lengths differ by less than this factor.
+# Passages share their hash functions if their lengths differ by less than this factor.
 _LENGTH_RATIO = 1.25
-_GRAM_WORDS = (2, 3)
 _SEARCH_BYTES = 2 << 20
-# Scripts that put no spaces between words, with their punctuation.
-_UNSPACED = (
-    r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}"
-    r"\x{3000}-\x{30ff}\x{ff01}-\x{ff0f}\x{ff1a}-\x{ff20}]"
-)
-# Quotes, dashes and the like beyond ASCII, which would hide a word that they touch from an exact search.
-_SIGNS = r"[^\x00-\x7f\p{L}\p{M}\p{N}]"
+# An item of fewer words may be an everyday phrase. It is taken for one only if more documents than this have it.
+_DISTINCTIVE_WORDS = 8
+_FEW_DOCUMENTS = 10
+# Quotes, dashes and spaces beyond ASCII, which separate words.
+_SEPARATORS = r"[^\x00-\x7f\p{L}\p{M}\p{N}\p{S}]"
+# Characters that are words of their own: the scripts that put no spaces between words, and pictographs.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}\x{3000}-\x{30ff}\p{So}]"
 
 
 @dataclass(frozen=True)
 class SearchOptions:
     """An item matches a stretch of text that differs by edits to at most ``max_edit_share`` of its words.
 
-    An unchanged item is always found. Of those with the most edits allowed, ``target_recall`` are,
-    as measured on random edits when the index is built. Items of fewer than ``min_words`` words match
-    only unchanged. About ``block_bytes`` of the benchmark are indexed at a time.
+    An unchanged item is always found. Of those with the most edits allowed, ``target_recall`` are, as measured on
+    scattered, evenly spread, leading and adjacent edits. About ``block_bytes`` of the benchmark are held at a time.
     """
 
     max_edit_share: float = 0.2
     target_recall: float = 0.99
-    min_words: int = 8
-    block_bytes: int = 4 << 20
+    block_bytes: int = 8 << 20
     seed: int = 0
 
     def __post_init__(self):
-        if not 0 <= self.max_edit_share < 0.5 or self.min_words < 1:
-            raise ValueError("An item needs at least one word, and fewer than half of them may be edited")
+        if not 0 <= self.max_edit_share < 0.5 or not 0 < self.target_recall <= 1:
+            raise ValueError("Fewer than half of an item's words may be edited, and a recall is above 0 and up to 1")
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, options: SearchOptions = SearchOptions()) -> DataFrame:
     """Add ``matches``: the ``item_id`` of each ``text`` of the benchmark that occurs, with its least ``edits``.
 
-    Words are compared with A-Z in lower case, and ASCII punctuation separates them like white space.
+    Words are compared with A-Z in lower case, and punctuation separates them like white space.
     In scripts without spaces, such as Chinese, each character is a word. Every item with a word is
-    searched for, so one that is only a common word matches every document that has it.
+    searched for under the same rule, so one that is only a common word matches every document that has it.
     Matches are sorted by item. A null or empty text, on either side, matches nothing; repeated
     benchmark rows count once, and a null ``item_id`` is reported as it is. Each document is searched
     alone and whole, so repeated rows repeat. Other columns stay, and an empty table stays empty.
     """
-    spark, scratch = docs.sparkSession, Scratch(docs.sparkSession)
-    items = benchmark.select(F.col("item_id").cast("long"), text_bytes()).distinct()
-    blocks = math.ceil((items.agg(F.sum(F.length("text") + 8)).first()[0] or 0) / options.block_bytes)
-
-    def search(block: int) -> Column:
-        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        shared = broadcast(spark, _BenchmarkBlock(chosen.toArrow(), options))
-        return map_texts(lambda texts: shared.value.search(texts), _MATCHES, _SEARCH_BYTES)
+    blocks, searches = _searches(benchmark, options)
+    if blocks == 1:
+        return docs.withColumn("matches", F.sort_array(next(searches)))
+    # A task holds one block at a time. Of each pass only the matches are stored, under a digest of their text.
+    scratch, digest = Scratch(docs.sparkSession), F.sha2(text_bytes(), 256).alias("digest")
+    passes = [scratch.store(docs.select("text", F.inline(found)).withColumn("text", digest)) for found in searches]
+    by_text = reduce(DataFrame.union, passes).groupBy(F.col("text").alias("digest"))
+    matches = by_text.agg(F.sort_array(F.collect_set(F.struct("item_id", "edits"))).alias("found"))
+    joined = lookup(docs.select(F.struct("*").alias("row"), digest), matches, ["digest"], "left")
+    return joined.select(F.col("row").withField("matches", F.coalesce("found", F.array())).alias("row")).select("row.*")
+
+
+def find_everyday_items(
+    docs: DataFrame, benchmark: DataFrame, options: SearchOptions = SearchOptions(), max_share: float = 0.01
+) -> DataFrame:
+    """The ``item_id`` of each item of a few words that more than ``max_share`` of the ``documents`` have.
+
+    Such an item is an everyday phrase, and says nothing about a leak. Without short items no document is read.
+    """
+    words = map_texts(lambda texts: pa.array(_word_sequences(texts).lengths), "long")
+    short = benchmark.select("item_id", "text", words.alias("words")).where(f"words < {_DISTINCTIVE_WORDS}")
+    docs = docs.limit(0) if short.where("words > 0").isEmpty() else docs
+    found = find_benchmark_items(docs.select("text"), short, options).select(F.inline("matches"))
+    counts = found.groupBy("item_id").agg(F.count("*").alias("documents"))
+    return counts.where(F.col("documents") > max(max_share * docs.count(), _FEW_DOCUMENTS))
 
-    found = docs.withColumn("matches", F.array().cast(_MATCHES))
-    for block in range(blocks):
-        # Storing between blocks keeps one index at a time in a task.
-        found = scratch.store(found) if block else found
-        found = found.withColumn("matches", F.sort_array(F.concat("matches", search(block))))
-    return found
 
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, options: SearchOptions = SearchOptions(), max_share: float = 0.01
+) -> DataFrame:
+    """The documents, unchanged, in which no benchmark item occurs.
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, options: SearchOptions = SearchOptions()) -> DataFrame:
-    """The documents, unchanged, in which no benchmark item occurs."""
+    Raises ``RejectedInput`` before anything is dropped if there are ``find_everyday_items``.
+    """
+    if everyday := find_everyday_items(docs, benchmark, options, max_share).orderBy(F.desc("documents")).take(20):
+        details = ", ".join(f"{item_id} ({documents} documents)" for item_id, documents in everyday)
+        raise RejectedInput(f"These items are everyday phrases; leave them out or raise max_share: {details}")
     found = find_benchmark_items(docs.select(F.struct("*").alias("row"), "text"), benchmark, options)
     return found.where(F.size("matches") == 0).select("row.*")
 
 
+def _searches(benchmark: DataFrame, options: SearchOptions) -> tuple[int, Iterator[Column]]:
+    """The number of blocks, and for each the matches in a ``text``. A block is fetched when its turn comes."""
+    items = benchmark.select(F.col("item_id").cast("long"), text_bytes()).distinct()
+    blocks = math.ceil((items.agg(F.sum(F.length("text") + 8)).first()[0] or 1) / options.block_bytes)
+    chosen = (items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block) for block in range(blocks))
+    return blocks, (_search(benchmark.sparkSession, _BenchmarkBlock(rows.toArrow(), options)) for rows in chosen)
+
+
+def _search(spark: SparkSession, block: "_BenchmarkBlock") -> Column:
+    shared = broadcast(spark, block)
+    return map_texts(lambda texts: shared.value.search(texts), _MATCHES, _SEARCH_BYTES)
+
+
 class _BenchmarkBlock:
     def __init__(self, items: pa.Table, options: SearchOptions):
         items = items.sort_by([("item_id", "ascending"), ("text", "ascending")])
@@ -112,36 +135,42 @@ class _BenchmarkBlock:
         self._edits = _allowed_edits(self._items, options)
 
         lengths = self._items.lengths
-        counts = np.where(lengths >= options.min_words, -(-lengths // _PASSAGE_WORDS), 0)
+        counts = -(-lengths // _PASSAGE_WORDS)
         self._owners = owners(counts)
         first, last = ((ranges(edge, counts) * lengths[self._owners]) // counts[self._owners] for edge in (0, 1))
         self._shifts = first
-        passages = Sequences(self._items.words, self._items.starts[self._owners] + first, last - first)
-        self._classes = [_LengthClass(passages, numbers, options) for numbers in _by_length(passages.lengths)]
-        self._grams = {size: _gram_filter(passages, size) for size in _GRAM_WORDS}
-
-        short = np.flatnonzero((lengths > 0) & (lengths < options.min_words))
-        runs = _word_sequences(_set_apart(Texts.of(items["text"].take(short)), _SIGNS))
-        self._short = [_ExactClass(runs[runs.lengths == n], short[runs.lengths == n]) for n in np.unique(runs.lengths)]
+        self._passages = Sequences(self._items.words, self._items.starts[self._owners] + first, last - first)
+        self._passage_edits = edits = _allowed_edits(self._passages, options)
+        self._filter, self._classes = PieceFilter(self._passages, edits), _length_classes(self._passages.lengths)
+        self._hashes = {
+            self._classes[some[0]]: WalkHashes(self._passages[some], edits[some], options.target_recall, options.seed)
+            for some in _by_length(self._passages.lengths)
+        }
 
     def search(self, texts: Texts) -> pa.ListArray:
-        documents = _word_sequences(texts)
-        known = {n: offsets_of(grams.may_have(rolling_hashes(documents.words, n))) for n, grams in self._grams.items()}
-        hits = [length_class.search(documents, known) for length_class in self._classes]
-        found = [self._verify(documents, *np.concatenate([np.empty((0, 3), np.int64), *hits]).T)]
-        if self._short:
-            parted = _word_sequences(_set_apart(texts, _SIGNS))
-            found += [exact_class.search(parted) for exact_class in self._short]
+        documents, found = _word_sequences(texts), [np.empty((0, 3), np.int64)]
+        for places in self._filter.places(documents):
+            collides = self._collide(documents, *places)
+            found.append(self._verify(documents, *(column[collides] for column in places)))
         found = np.unique(np.concatenate(found), axis=0)
         numbers, items, edits = found[run_offsets(found[:, 0] << 32 | found[:, 1])[:-1]].T
         matches = structs(item_id=self._item_ids.take(items), edits=edits)
         return lists(matches, np.searchsorted(numbers, np.arange(len(texts) + 1)))
 
+    def _collide(self, documents: Sequences, numbers: np.ndarray, passages: np.ndarray, hits: np.ndarray) -> np.ndarray:
+        """Whether each passage shares a hash with a window of its document that starts near a hit."""
+        collides = np.zeros(len(passages), bool)
+        for alike in _by_length(self._passages.lengths[passages]):
+            chosen = passages[alike]
+            pairs = self._passages[chosen], self._passage_edits[chosen], documents[numbers[alike]], hits[alike]
+            collides[alike] = self._hashes[self._classes[chosen[0]]].collide(*pairs)
+        return collides
+
     def _verify(self, documents: Sequences, numbers: np.ndarray, passages: np.ndarray, hits: np.ndarray) -> np.ndarray:
         """Rows of a document's number, an item's number and their distance around a hit, if that is allowed."""
         items = self._owners[passages]
         # Hits that put an item's start within the same item-sized stretch are verified together.
-        stretches = (hits - self._shifts[passages] - documents.starts[numbers]) // self._items.lengths[items]
+        stretches = (hits - self._shifts[passages]) // self._items.lengths[items]
         numbers, items, stretches = np.unique(np.column_stack([numbers, items, stretches]), axis=0).T
         lengths, allowed = self._items.lengths[items], self._edits[items]
         margins = allowed + np.minimum(lengths, _PASSAGE_WORDS)
@@ -154,72 +183,20 @@ class _BenchmarkBlock:
         return np.column_stack([numbers, items, edits])[edits <= allowed]
 
 
-class _LengthClass:
-    def __init__(self, passages: Sequences, numbers: np.ndarray, options: SearchOptions):
-        self._numbers, self._lengths = numbers, passages.lengths[numbers]
-        self._edits = _allowed_edits(passages[numbers], options)
-        self._index = index_for_recall(passages[numbers], self._edits, options.target_recall, options.seed)
-
-    def search(self, documents: Sequences, known: dict[int, np.ndarray]) -> np.ndarray:
-        """Rows of a document's number, a passage's number and the word at which a window resembles it.
-
-        ``known[n]`` counts the n-grams before each word that may occur in the benchmark.
-        """
-        starts = np.arange(len(documents.words))
-        for size, counts in known.items():
-            # An edit spoils at most n of a passage's n-grams, and makes the match at most one word longer.
-            grams = np.maximum(self._lengths - size + 1, 0)
-            ahead = counts.take(starts + (grams + self._edits).max(), mode="clip") - counts.take(starts, mode="clip")
-            starts = starts[ahead >= (grams - size * self._edits).min()]
-        document_ends = documents.starts + documents.lengths
-        numbers = np.searchsorted(document_ends, starts, "right")
-        windows = Sequences(documents.words, starts, np.minimum(document_ends[numbers] - starts, self._index.width))
-        hits, passages = self._index.candidates(windows)
-        return np.column_stack([numbers[hits], self._numbers[passages], starts[hits]])
-
-
-class _ExactClass:
-    """Items of one length that match only unchanged."""
-
-    def __init__(self, items: Sequences, numbers: np.ndarray):
-        self._width = int(items.lengths[0])
-        words = items.padded(self._width)
-        hashes = rolling_hashes(words.ravel(), self._width)[:: self._width]
-        order = np.argsort(hashes)
-        self._hashes, self._words, self._numbers = hashes[order], words[order], numbers[order]
-        self._filter = HashFilter(hashes)
-
-    def search(self, documents: Sequences) -> np.ndarray:
-        """Rows of a document's number, the number of an item in it and their distance, which is 0."""
-        hashes = rolling_hashes(documents.words, self._width)
-        starts = np.flatnonzero(self._filter.may_have(hashes))
-        hits, entries = equal_pairs(hashes[starts], self._hashes)
-        starts, document_ends = starts[hits], documents.starts + documents.lengths
-        numbers = np.searchsorted(document_ends, starts, "right")
-        equal = starts + self._width <= document_ends[numbers]
-        for shift in range(self._width):
-            equal &= documents.words[starts + shift] == self._words[entries, shift]
-        return np.column_stack([numbers, self._numbers[entries], np.zeros_like(numbers)])[equal]
-
-
 def _allowed_edits(sequences: Sequences, options: SearchOptions) -> np.ndarray:
     return np.floor(sequences.lengths * options.max_edit_share + 1e-9).astype(np.int64)
 
 
-def _by_length(lengths: np.ndarray) -> list[np.ndarray]:
-    classes = np.floor(np.log(lengths) / np.log(_LENGTH_RATIO))
-    return [np.flatnonzero(classes == number) for number in np.unique(classes)]
+def _length_classes(lengths: np.ndarray) -> np.ndarray:
+    return np.floor(np.log(lengths) / np.log(_LENGTH_RATIO))
 
 
-def _set_apart(texts: Texts, characters: str) -> Texts:
-    """Put spaces around each character of a class, so that it is a word of its own."""
-    return Texts.of(pc.replace_substring_regex(texts.to_arrow().view(pa.string()), characters, r" \0 "))
+def _by_length(lengths: np.ndarray) -> list[np.ndarray]:
+    classes = _length_classes(lengths)
+    return [np.flatnonzero(classes == number) for number in np.unique(classes)]
 
 
 def _word_sequences(texts: Texts) -> Sequences:
-    words = _set_apart(texts, _UNSPACED).words(WITHOUT_PUNCTUATION)
+    spaced = pc.replace_substring_regex(texts.to_arrow().view(pa.string()), f"{_SEPARATORS}|({_UNSPACED})", r" \1 ")
+    words = Texts.of(spaced).words(WITHOUT_PUNCTUATION)
     return Sequences(words.spelled.hashes(), words.bounds[:-1], words.counts)
-
-
-def _gram_filter(items: Sequences, size: int) -> HashFilter:
-    return HashFilter(rolling_hashes(items.words, size)[ranges(items.starts, np.maximum(items.lengths - size + 1, 0))])

@@ -1,14 +1,18 @@
 import random
+from itertools import product
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from colophon.errors import RejectedInput
 from colophon.llm import plans
 from colophon.llm.arrays import offsets_of
 from colophon.llm.cgk import Sequences, least_edit_distances
 from colophon.llm.decontamination import SearchOptions, drop_contaminated, find_benchmark_items
+from colophon.llm.piece_filter import PieceFilter
+from colophon.llm.scratch import Scratch
 from tests.llm.corpora import Rows, bag, documents, edited, odd_rows, prose, with_clashing_columns
 
 
@@ -41,9 +45,11 @@ def test_edit_distances_are_exact(pairs):
 
 
 @pytest.mark.parametrize("block_bytes", [1 << 20, 2_500])
-def test_recall_against_brute_force(spark, block_bytes):
+def test_recall_against_brute_force(spark, block_bytes, monkeypatch):
+    stored, store = [], Scratch.store
+    monkeypatch.setattr(Scratch, "store", lambda *inputs: stored.append(store(*inputs)) or stored[-1])
     generator = random.Random(0)
-    items = [prose(generator, generator.randint(8, 70)) for _ in range(30)]
+    items = [prose(generator, generator.randint(5, 70)) for _ in range(30)]
     rows, expected = [], {}
     for doc_id in range(600):
         item = items[doc_id % len(items)]
@@ -60,6 +66,55 @@ def test_recall_against_brute_force(spark, block_bytes):
     assert found.items() <= expected.items()
     assert len(found) >= options.target_recall * len(expected)
     assert all(pair in found for pair, distance in expected.items() if distance == 0)
+    assert sum(table.count() for table in stored) <= len(found)
+
+
+def test_recall_holds_for_every_pattern_of_deletions_anywhere_in_a_text(spark):
+    generator = random.Random(4)
+    items = [prose(generator, length).split() for length in [*range(5, 65)] * 3]
+    patterns = (
+        lambda place, length: place < length // 5,
+        lambda place, length: place >= length - length // 5,
+        lambda place, length: 0 <= place - length // 3 < length // 5,
+        lambda place, length: place % 5 == 4,
+    )
+    cases = [(is_gone, before, after) for is_gone in patterns for before in (0, 9) for after in (0, 9)]
+    rows = []
+    for case, (is_gone, before, after) in enumerate(cases):
+        for item in items:
+            left = [word for place, word in enumerate(item) if not is_gone(place, len(item))]
+            rows.append((case, " ".join([prose(generator, before), *left, prose(generator, after)])))
+    found = find_benchmark_items(documents(spark, rows), benchmark(spark, list(enumerate(map(" ".join, items)))))
+    recalls = found.selectExpr("doc_id", "size(matches) AS found").groupBy("doc_id").avg("found").collect()
+    assert min(recall for _, recall in recalls) >= 0.98
+
+
+@settings(max_examples=300)
+@given(
+    st.lists(st.lists(st.integers(1, 4), min_size=1, max_size=12), min_size=1, max_size=4),
+    st.lists(st.lists(st.integers(1, 4), max_size=20), min_size=1, max_size=4),
+    st.sampled_from([0, 0.2, 0.49]),
+)
+def test_the_filter_loses_no_match(items, texts, share):
+    edits = np.array([int(share * len(item)) for item in items])
+    steps = PieceFilter(sequences(items), edits).places(sequences(texts))
+    passed = {pair for numbers, passages, _ in steps for pair in zip(numbers, passages)}
+    for (number, text), (passage, item) in product(enumerate(texts), enumerate(items)):
+        assert (number, passage) in passed or least_distance(item, text) > edits[passage]
+
+
+def test_a_large_benchmark_in_the_corpus_own_words_lets_few_windows_through():
+    generator = np.random.default_rng(0)
+    items, texts = (sequences(generator.zipf(1.15, size).tolist()) for size in ((14_000, 40), (200, 500)))
+    assert sum(len(numbers) for numbers, _, _ in PieceFilter(items, np.full(14_000, 8)).places(texts)) < 100
+
+
+def test_an_everyday_phrase_cannot_empty_the_corpus(spark):
+    docs = documents(spark, [(doc_id, f"{'the' if doc_id < 60 else 'one'} text {doc_id}") for doc_id in range(100)])
+    items = benchmark(spark, [(1, "The"), (2, "text 99")])
+    with pytest.raises(RejectedInput, match=r"max_share: 1 \(60 documents\)$"):
+        drop_contaminated(docs, items)
+    assert drop_contaminated(docs, items, max_share=1).count() == 39
 
 
 def test_odd_rows_on_both_sides(spark):
@@ -71,7 +126,7 @@ def test_odd_rows_on_both_sides(spark):
     leaks = [(22, f"«{other}"), (None, item.upper().replace(" ", ",\n")), (24, f"{prose(generator, 400_000)} {item}")]
     docs = with_clashing_columns(documents(spark, clean + leaks, partitions=1))
     found = find_benchmark_items(docs, items).where("size(matches) > 0").select("doc_id", "matches").collect()
-    expected = {4: [(5, 0)], 5: [(5, 0)], 22: [(None, 1)], None: [(1, 0)], 24: [(1, 0)]}
+    expected = {4: [(5, 0)], 5: [(5, 0)], 22: [(None, 0)], None: [(1, 0)], 24: [(1, 0)]}
     assert {row.doc_id: row.matches for row in found} == expected
     clean = [row for row in clean if row[1] not in ("a", "A")]
     assert bag(drop_contaminated(docs, items)) == bag(with_clashing_columns(documents(spark, clean)))

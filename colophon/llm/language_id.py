@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from colophon.llm.arrays import offsets_of, owners, rolling_hashes, structs
+from colophon.errors import RejectedInput
+from colophon.llm.arrays import offsets_of, owners, ranges, rolling_hashes, structs
 from colophon.llm.frames import broadcast, chunks, map_texts, text_bytes, with_fields
 from colophon.llm.scratch import temporary_scratch
 from colophon.llm.texts import Texts
@@ -32,6 +33,8 @@ _FOREIGN_RATIO = 4
 # and by so many standard errors more, since a short text can fall low by chance.
 _FOREIGN_MARGIN = 0.5
 _STANDARD_ERRORS = 3
+# A text that fits no single language is judged in passages of this size, since it may change language.
+_PASSAGE_BYTES = 256
 _BLANK = ord(" ")
 _COUNTING_BYTES = 1 << 20
 
@@ -69,16 +72,27 @@ class LanguageFilters:
         names = pa.array([*self.languages, UNDETERMINED])
         return structs(lang_pred=names.take(best), score=shares.max(axis=1, initial=0).clip(0, 1))
 
-    def recognizes(self, texts: Texts, min_score: float) -> pa.BooleanArray:
-        """Whether each text reaches ``min_score`` in its best language, and has enough of its longest n-grams."""
-        if not self.languages:
-            return pa.array(np.zeros(len(texts), bool))
+    def rejections(self, texts: Texts, min_score: float) -> pa.StringArray:
+        """Why each text is in no learned language; null if the whole of it fits one, or most of its passages do."""
+        fits, has_letters = self._fits(texts, min_score)
+        doubtful = np.flatnonzero(has_letters & ~fits)
+        counts = np.maximum(texts.lengths[doubtful] // _PASSAGE_BYTES, 1)
+        numbers, parts = np.repeat(doubtful, counts), np.repeat(counts, counts)
+        starts, stops = (texts.offsets[numbers] + ranges(n, counts) * texts.lengths[numbers] // parts for n in (0, 1))
+        fitting, lettered = self._fits(texts.cut(starts, stops), min_score)
+        fits |= 2 * np.bincount(numbers, fitting, len(texts)) > np.bincount(numbers, lettered, len(texts))
+        return pa.array(np.where(has_letters, "no learned language", "no letters"), pa.string(), mask=fits)
+
+    def _fits(self, texts: Texts, min_score: float) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each text has the score and the long n-grams for its best language, and whether it has a letter."""
         tallies = self._tallies(texts)
         (shares, totals), (long_shares, long_totals) = self._shares(tallies), self._shares(tallies[-1:])
+        if not self.languages:
+            return np.zeros(len(texts), bool), totals > 0
         bars = np.maximum(self.usual_shares - _FOREIGN_MARGIN, 0)
         errors = np.sqrt(bars * (1 - bars) / np.maximum(long_totals, 1)[:, None])
         fits = (shares.clip(0, 1) >= min_score) & (long_shares.clip(0, 1) >= bars - _STANDARD_ERRORS * errors)
-        return pa.array((totals > 0) & fits[np.arange(len(texts)), shares.argmax(axis=1)])
+        return (totals > 0) & fits[np.arange(len(texts)), shares.argmax(axis=1)], totals > 0
 
     def _tallies(self, texts: Texts) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each order, every text's hits by language and its number of n-grams."""
@@ -111,8 +125,11 @@ def train_language_filters(
 
     Of a language with more than ``sample_bytes`` of text, a sample of about that size is read,
     chosen by the texts' hashes. Each filter gets the ``ngrams_per_language`` most frequent n-grams
-    of its sample. More than ``MAX_LANGUAGES`` labels raise ``ValueError``.
+    of its sample. More than ``MAX_LANGUAGES`` labels raise ``ValueError``. A table without
+    the column ``lang`` has no labels, and nothing is learned from it.
     """
+    if "lang" not in labelled.columns:
+        return LanguageFilters.of({})
     rows = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select(F.col("lang").cast("string"), text_bytes())
     sizes = rows.groupBy("lang").agg(F.sum(F.length("text")).alias("size")).where("size > 0")
     sizes = sizes.orderBy(F.desc("size"), "lang").take(MAX_LANGUAGES + 1)
@@ -144,16 +161,26 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     return with_fields(docs, map_texts(lambda texts: shared.value.predict(texts), "lang_pred string, score double"))
 
 
-def drop_unidentified(docs: DataFrame, filters: LanguageFilters, min_score: float = 0.4) -> DataFrame:
-    """The documents, unchanged, that are in a learned language with a score of at least ``min_score``.
+def screen_languages(docs: DataFrame, filters: LanguageFilters, min_score: float = 0.4) -> DataFrame:
+    """Add each text's ``rejection``: 'no letters', 'no learned language', or null if it is in learned languages.
 
-    Languages of one script share their letters and many short n-grams, so the score alone does not tell an
-    unlearned one. A text also goes if far fewer of its longest n-grams are known than is usual in its best
-    language. A text of a few words says too little for that, and is judged by its score.
+    A text needs a score of ``min_score``. Languages of one script share their letters and many short n-grams, so
+    that alone does not tell an unlearned one. A text is also rejected if far fewer of its longest n-grams are known
+    than in held-out text of its best language; one of a few words says too little for that. A text that changes
+    between learned languages stays.
+
+    Raises ``RejectedInput`` if there are texts with letters but no language was learned, which would reject them all.
     """
+    if not filters.languages and not docs.where(F.col("text").rlike(r"\p{L}")).isEmpty():
+        raise RejectedInput("No language was learned, so every text would go; give some rows a lang")
     shared = broadcast(docs.sparkSession, filters)
-    known = map_texts(lambda texts: shared.value.recognizes(texts, min_score), "boolean")
-    return docs.select(F.struct("*").alias("row"), known.alias("known")).where("known").select("row.*")
+    return docs.withColumn("rejection", map_texts(lambda texts: shared.value.rejections(texts, min_score), "string"))
+
+
+def drop_unidentified(docs: DataFrame, filters: LanguageFilters, min_score: float = 0.4) -> DataFrame:
+    """The documents, unchanged, that ``screen_languages`` does not reject."""
+    screened = screen_languages(docs.select(F.struct("*").alias("row"), "text"), filters, min_score)
+    return screened.where("rejection IS NULL").select("row.*")
 
 
 def _typical_ngrams(counts: DataFrame, limit: int) -> DataFrame:

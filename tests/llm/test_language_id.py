@@ -1,11 +1,20 @@
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from colophon.errors import RejectedInput
 from colophon.llm import plans
-from colophon.llm.language_id import LanguageFilters, drop_unidentified, identify_languages, train_language_filters
+from colophon.llm.language_id import (
+    LanguageFilters,
+    drop_unidentified,
+    identify_languages,
+    screen_languages,
+    train_language_filters,
+)
 from tests.llm.corpora import bag, documents, odd_rows, texts, with_clashing_columns
 
 # Ten made-up languages, so that the masks take more than one byte.
@@ -36,6 +45,34 @@ def test_unseen_texts_get_their_language(spark, filters):
     assert min(row.score for row in found) > 0.7
 
 
+def ngrams(text: str) -> list[str]:
+    letters = f" {' '.join(re.findall(r'[^\W\d_]+', text.lower()))} "
+    found = (letters[at : at + n] for n in (1, 3, 5) for at in range(len(letters) - n + 1))
+    return [ngram for ngram in found if ngram != " "]
+
+
+def test_the_filters_decide_like_exact_sets_of_ngrams(spark):
+    generator = random.Random(4)
+    rows = [(lang, speak(generator, lang, 400)) for lang in _SYLLABLES]
+    counts = {lang: Counter(ngrams(text)) for lang, text in rows}
+    rates = {lang: {ngram: count / own.total() for ngram, count in own.items()} for lang, own in counts.items()}
+    typical = {
+        lang: {ngram for ngram, rate in own.items() if all(4 * rate >= other.get(ngram, 0) for other in rates.values())}
+        for lang, own in rates.items()
+    }
+    mixed = [f"{speak(generator, lang, 60)}, 7: {speak(generator, 'l0', 25).upper()}" for lang in _SYLLABLES]
+    learned = train_language_filters(spark.createDataFrame(rows, "lang string, text string"))
+    for text, found in zip(mixed, learned.predict(texts(mixed)).to_pylist()):
+        score, lang = max((np.mean([ngram in own for ngram in ngrams(text)]), lang) for lang, own in typical.items())
+        # The correction takes off the expected false positives, not the actual ones.
+        assert found == {"lang_pred": lang, "score": pytest.approx(score, abs=0.025)}
+
+
+def test_a_tie_goes_to_the_language_with_more_training_text(spark):
+    labelled = spark.createDataFrame([("a", "same"), ("b", "same same same"), ("c", "same same")], ["lang", "text"])
+    assert train_language_filters(labelled).predict(texts(["same"]))[0]["lang_pred"].as_py() == "b"
+
+
 def test_the_whole_of_a_long_text_decides(filters):
     generator = random.Random(2)
     text = speak(generator, "l3", 40_000) + " " + speak(generator, "l9", 80_000)
@@ -63,6 +100,14 @@ def test_texts_in_no_learned_language_are_dropped(spark, filters):
     rows = [(1, speak(random.Random(3), "l4", 30)), (2, None), (3, "404"), (4, "zzyx qqw vvut"), (5, "你好 世界")]
     docs = with_clashing_columns(documents(spark, rows))
     assert drop_unidentified(docs, filters).collect() == docs.where("doc_id = 1").collect()
+    reasons = [row.rejection for row in screen_languages(docs, filters).orderBy("doc_id").collect()]
+    assert reasons == [None, "no letters", "no letters", "no learned language", "no learned language"]
+
+
+def test_a_text_that_changes_between_learned_languages_stays(filters):
+    generator = random.Random(5)
+    mixed = " ".join(speak(generator, lang, 150) for lang in _SYLLABLES)
+    assert filters.rejections(texts([mixed]), 0.4).to_pylist() == [None]
 
 
 @pytest.mark.parametrize("left_out", ["en", "es"])
@@ -92,6 +137,14 @@ def test_nothing_to_learn_from(spark, filters):
         assert bag(found, "lang_pred", "score") == {("und", 0.0): 1}
 
 
+def test_an_unlabelled_corpus_is_refused_instead_of_emptied(spark):
+    docs = documents(spark, [(1, "words"), (2, None)])
+    for unlabelled in (docs, docs.withColumn("lang", F.lit(None).cast("string"))):
+        with pytest.raises(RejectedInput, match="No language was learned"):
+            drop_unidentified(unlabelled, train_language_filters(unlabelled))
+    assert drop_unidentified(docs.where("doc_id = 2"), train_language_filters(docs)).isEmpty()
+
+
 def test_held_out_accuracy_on_the_dataset(spark, data_dir):
     found = plans.language_id(spark, data_dir).join(plans.read_table(spark, data_dir, "documents"), "doc_id")
     assert found.where("held_out").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] >= 0.98

@@ -6,11 +6,14 @@ from typing import Self
 
 import numpy as np
 
-from colophon.llm.arrays import offsets_of, ranges
+from colophon.llm.arrays import offsets_of, ranges, slices
 
 # Each state is credited with this many tokens of the overall distribution, so that no probability is 0.
 _PRIOR_TOKENS = 1_000
 _FIRST_STAY_PROBABILITY = 0.9
+_TOKENS_PER_STEP = 1 << 17
+# A product of this many probabilities is still far from underflow.
+_UNSCALED_STEPS = 8
 
 
 @dataclass(frozen=True)
@@ -39,33 +42,73 @@ class HiddenMarkovModel:
         emissions = emitted + _PRIOR_TOKENS * overall / overall.sum()
         return cls(moves[0], moves[1:], emissions / emissions.sum(axis=0))
 
-    def expected_counts(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The expectation step for consecutive, non-empty sequences.
+    def expected_counts(self, symbols: np.ndarray, lengths: np.ndarray, segment_tokens: int = 256) -> np.ndarray:
+        """The exact expectation step for consecutive, non-empty sequences.
 
         There is a column for each state. Row 0 counts the starts in it, the next rows the moves to it
         from each state, and the remaining rows how often it emits each symbol.
+
+        Sequences are worked on in segments, so that memory is bounded however long they are. The forward and
+        backward vectors are carried across the cuts, so the counts do not depend on ``segment_tokens``.
         """
-        steps, states = _TimeSteps(symbols, lengths), len(self.initial)
-        forward = np.empty((len(symbols), states))
-        evidence = self.emissions[steps.symbols] / self._forward(steps, forward)[:, None]
-        backward, moves = np.ones_like(forward), np.zeros((states, states))
+        cuts = -(-lengths // segment_tokens)
+        places = ranges(0, cuts)
+        sizes = np.minimum(np.repeat(lengths, cuts) - places * segment_tokens, segment_tokens)
+        offsets, parts = offsets_of(sizes), list(slices(sizes, _TOKENS_PER_STEP))
+        segments = [_TimeSteps(symbols[offsets[part.start] : offsets[part.stop]], sizes[part]) for part in parts]
+        entering, ahead = self._across_cuts(np.concatenate(list(map(self._transfers, segments))), cuts)
+        is_first, is_last = places == 0, np.roll(places, -1) == 0
+        return sum(
+            self._segment_counts(steps, *(values[part][steps.order] for values in (entering, ahead, is_first, is_last)))
+            for part, steps in zip(parts, segments)
+        )
+
+    def log10_likelihoods(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The exact log10 probability of each of the consecutive, non-empty sequences."""
+        steps = _TimeSteps(symbols, lengths)
+        scales = self._forward(steps, self.initial[None, :])
+        return np.add.reduceat(np.log10(scales)[steps.places], offsets_of(lengths)[:-1])
+
+    def _transfers(self, steps: "_TimeSteps") -> np.ndarray:
+        """For each segment, up to a factor: the chance of its symbols and of each next state, from each first state."""
+        states = len(self.initial)
+        products = np.repeat(np.eye(states)[:, None, :], len(steps.order), axis=1)
+        for done, (start, stop) in enumerate(pairwise(steps.offsets), 1):
+            running = products[:, : stop - start]
+            np.matmul(running * self.emissions.take(steps.symbols[start:stop], axis=0), self.transitions, out=running)
+            if done % _UNSCALED_STEPS == 0:
+                running /= np.repeat(running[0].sum(axis=1, keepdims=True), states, axis=1)
+        return products.transpose(1, 0, 2)[np.argsort(steps.order)]
+
+    def _across_cuts(self, transfers: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each segment, the distribution of its first state, and the chance of all that follows by next state."""
+        entering, ahead = np.tile(self.initial, (len(transfers), 1)), np.ones(transfers.shape[:2])
+        bounds = offsets_of(cuts)
+        for done in range(1, cuts.max()):
+            later, earlier = bounds[:-1][cuts > done] + done, bounds[1:][cuts > done] - 1 - done
+            entering[later] = _normalized(np.einsum("si,sij->sj", entering[later - 1], transfers[later - 1]))
+            ahead[earlier] = _normalized(np.einsum("sij,sj->si", transfers[earlier + 1], ahead[earlier + 1]))
+        return entering, ahead
+
+    def _segment_counts(
+        self, steps: "_TimeSteps", entering: np.ndarray, ahead: np.ndarray, is_first: np.ndarray, is_last: np.ndarray
+    ) -> np.ndarray:
+        forward = np.empty((len(steps.symbols), len(self.initial)))
+        evidence = self.emissions[steps.symbols] / self._forward(steps, entering, forward)[:, None]
+        ahead = ahead / (forward[steps.ends] @ self.transitions * ahead).sum(axis=1, keepdims=True)
+        backward, moves = np.empty_like(forward), forward[steps.ends[~is_last]].T @ ahead[~is_last]
+        backward[steps.ends] = ahead @ self.transitions.T
         for (before, start), (_, stop) in reversed(list(pairwise(pairwise(steps.offsets)))):
             earlier, ahead = slice(before, before + stop - start), evidence[start:stop] * backward[start:stop]
             moves += forward[earlier].T @ ahead
             backward[earlier] = ahead @ self.transitions.T
         posterior = np.multiply(forward, backward, out=forward)
         emitted = [np.bincount(steps.symbols, weights, len(self.emissions)) for weights in posterior.T]
-        return np.vstack([posterior[: len(lengths)].sum(axis=0), moves * self.transitions, np.transpose(emitted)])
-
-    def log10_likelihoods(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The exact log10 probability of each of the consecutive, non-empty sequences."""
-        steps = _TimeSteps(symbols, lengths)
-        return np.add.reduceat(np.log10(self._forward(steps))[steps.places], offsets_of(lengths)[:-1])
+        return np.vstack([is_first @ posterior[: len(is_first)], moves * self.transitions, np.transpose(emitted)])
 
-    def _forward(self, steps: "_TimeSteps", history: np.ndarray | None = None) -> np.ndarray:
+    def _forward(self, steps: "_TimeSteps", predicted: np.ndarray, history: np.ndarray | None = None) -> np.ndarray:
         """Each symbol's probability given those before it. ``history`` receives the state distributions."""
         scales, ones = np.empty(len(steps.symbols)), np.ones(len(self.initial))
-        predicted = self.initial[None, :]
         for start, stop in pairwise(steps.offsets):
             current = self.emissions.take(steps.symbols[start:stop], axis=0)
             current *= predicted[: stop - start]
@@ -77,13 +120,21 @@ class HiddenMarkovModel:
 
 
 class _TimeSteps:
-    """Sequences interleaved by time, longest first, so that each step of a recursion is one slice for all."""
+    """Sequences interleaved by time, longest first, so that each step of a recursion is one slice for all.
+
+    ``order`` lists the sequences in that way, and ``ends`` where each of them has its last symbol.
+    """
 
     def __init__(self, symbols: np.ndarray, lengths: np.ndarray):
-        ranks = np.empty(len(lengths), np.int64)
-        ranks[np.argsort(-lengths, kind="stable")] = np.arange(len(lengths))
+        self.order, ranks = np.argsort(-lengths, kind="stable"), np.empty(len(lengths), np.int64)
+        ranks[self.order] = np.arange(len(lengths))
         offsets = offsets_of(len(lengths) - np.cumsum(np.bincount(lengths))[:-1])
         self.offsets: list[int] = offsets.tolist()
         self.places = offsets[ranges(0, lengths)] + np.repeat(ranks, lengths)
         self.symbols = np.empty(len(symbols), np.int64)
         self.symbols[self.places] = symbols
+        self.ends = offsets[lengths[self.order] - 1] + np.arange(len(lengths))
+
+
+def _normalized(rows: np.ndarray) -> np.ndarray:
+    return rows / rows.sum(axis=1, keepdims=True)

@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from colophon.llm.arrays import lists, offsets_of, owners, ranges, slices
+from colophon.llm.arrays import lists, offsets_of, owners, slices
 from colophon.llm.frames import broadcast, chunks, document_id, text_bytes
 from colophon.llm.hidden_markov import HiddenMarkovModel
 from colophon.llm.scratch import Scratch
@@ -42,8 +42,7 @@ _SCORING_TOKENS = 1 << 21
 class ModelOptions:
     """``word_symbols`` words are symbols of their own, and ``broadcast_words`` are looked up without a join.
 
-    For training, which keeps a state distribution for every token, each text is cut into sequences
-    of ``segment_tokens``. All of them are used, and scoring never cuts a text.
+    Training works on ``segment_tokens`` of each text at a time, which changes its speed but not its result.
     """
 
     states: int = 8
@@ -195,12 +194,8 @@ def _reestimate(model: HiddenMarkovModel, sequences: DataFrame, segment_tokens:
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(shape)
         for batch in batches:
-            symbols, lengths = _sequences(batch["symbols"])
-            cuts = -(-lengths // segment_tokens)
-            lengths = np.minimum(np.repeat(lengths, cuts) - ranges(0, cuts) * segment_tokens, segment_tokens)
-            offsets = offsets_of(lengths)
-            for part in slices(lengths, _TRAINING_TOKENS):
-                counts += shared.value.expected_counts(symbols[offsets[part.start] : offsets[part.stop]], lengths[part])
+            for part in slices(pc.binary_length(batch["symbols"]).to_numpy(), _TRAINING_TOKENS * _SYMBOL.itemsize):
+                counts += shared.value.expected_counts(*_sequences(batch["symbols"][part]), segment_tokens)
         lines = np.flatnonzero(counts.any(axis=1))
         yield pa.record_batch([lines, *counts[lines].T], ["line", *names])
 

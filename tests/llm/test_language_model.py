@@ -52,7 +52,49 @@ def test_recursions_equal_sums_over_all_state_paths():
             lines = [0, *(1 + state for state in states[:-1]), *(4 + symbol for symbol in sequence)]
             np.add.at(counts, (lines, [*states, *states]), probability / likelihoods[-1])
     assert model.log10_likelihoods(*flat(_SEQUENCES)) == pytest.approx(np.log10(likelihoods))
-    assert model.expected_counts(*flat(_SEQUENCES)) == pytest.approx(counts)
+    for segment_tokens in (1, 2, 3, 256):
+        assert model.expected_counts(*flat(_SEQUENCES), segment_tokens) == pytest.approx(counts)
+
+
+def test_the_counts_of_long_sequences_do_not_depend_on_their_segments():
+    generator = np.random.default_rng(0)
+    model = HiddenMarkovModel.random(generator.integers(1, 10**9, 50) ** 2, states=4, seed=0)
+    sequences = [generator.integers(50, size=size) for size in (140_000, 1, 257, 4_000)]
+    uncut, cut = (model.expected_counts(*flat(sequences), segment_tokens) for segment_tokens in (4_001, 100))
+    assert cut == pytest.approx(uncut, rel=1e-9)
+    assert (cut[0].sum(), cut[:5].sum()) == pytest.approx((4, sum(map(len, sequences))))
+
+
+def test_scores_equal_those_of_a_model_trained_over_all_state_paths(spark):
+    generator = random.Random(3)
+    spellings = ["aa", "aab", "aac", "b", "bb", "bbc", "cd"]
+    texts = [generator.choices(spellings, range(7, 0, -1), k=generator.randrange(6)) for _ in range(40)]
+    texts += [["aaz", "zz", "aa"]]
+    counts = Counter(word for text in texts[:30] for word in text)
+    own = sorted(counts, key=lambda word: (-counts[word], f"{word} "))[:2]
+
+    def symbol(word: str) -> int:
+        return 510 + own.index(word) if word in own else 1 + int.from_bytes(f"{word} ".encode()[:2]) % 509
+
+    def choice(word: str) -> float:
+        mass = 1 + sum(count + 1 for other, count in counts.items() if symbol(other) == symbol(word))
+        return 1 if word in own else (counts[word] + 1) / mass
+
+    sequences = [[*map(symbol, text), 0] for text in texts]
+    model = HiddenMarkovModel.random(np.bincount(np.concatenate(sequences[:30])), states=2, seed=0)
+    for _ in range(2):
+        expected = np.zeros((3 + 512, 2))
+        for sequence in sequences[:30]:
+            total = sum(probability for _, probability in paths(model, sequence))
+            for states, probability in paths(model, sequence):
+                lines = [0, *(1 + state for state in states[:-1]), *(3 + emitted for emitted in sequence)]
+                np.add.at(expected, (lines, [*states, *states]), probability / total)
+        model = HiddenMarkovModel.from_counts(expected)
+
+    options = ModelOptions(states=2, iterations=2, word_symbols=2, broadcast_words=4, segment_tokens=2)
+    scored = score_documents(documents(spark, list(enumerate(map(" ".join, texts)))), F.col("doc_id") >= 30, options)
+    chances = (sum(p for _, p in paths(model, s)) * math.prod(map(choice, text)) for s, text in zip(sequences, texts))
+    assert [row.score for row in scored.orderBy("doc_id").collect()] == pytest.approx(list(map(math.log10, chances)))
 
 
 def test_odd_rows_and_a_very_long_text(spark):

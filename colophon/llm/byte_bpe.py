@@ -1,6 +1,7 @@
 """Byte-level BPE encoding and decoding with a given vocabulary. Neither shuffles anything."""
 
 import base64
+import re
 from collections.abc import Iterator, Mapping
 from itertools import chain
 from typing import Self
@@ -16,12 +17,14 @@ from colophon.llm.arrays import lists, offsets_of, ranges, slices, structs
 from colophon.llm.bpe_merges import PairRanks, merge_pieces
 from colophon.llm.frames import broadcast, map_texts, with_fields
 from colophon.llm.texts import Texts
+from colophon.llm.unicode_classes import later_additions
 
 # The usual split for byte-level vocabularies: contractions, letters, digits, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Equal pieces within this much text are merged once.
 _ENCODING_BYTES = 2 << 20
 _DECODING_TOKENS = 1 << 20
+_NEVER_ASSIGNED = chr(0xFFFF)
 
 
 class Tokenizer:
@@ -34,6 +37,7 @@ class Tokenizer:
         self._tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         self._pairs, self._pattern = PairRanks(ranks), regex.compile(pattern)
+        self._too_new = later_additions()
         if self._pattern.groups:
             raise ValueError("The split pattern must not have capturing groups")
 
@@ -46,7 +50,8 @@ class Tokenizer:
 
     def encode(self, texts: Texts) -> pa.ListArray:
         """The token ids of each text."""
-        matches = [self._pattern.findall(text) for text in texts.decoded()]
+        has_too_new = pc.match_substring_regex(texts.to_arrow().view(pa.string()), self._too_new).to_pylist()
+        matches = list(map(self._split, texts.decoded(), has_too_new))
         pieces = pa.array(list(chain.from_iterable(matches)), pa.string()).cast(pa.binary()).dictionary_encode()
         ids, starts, counts = self._encode_distinct(pieces.dictionary)
         numbers = pieces.indices.to_numpy()
@@ -63,6 +68,13 @@ class Tokenizer:
         counts = id_lists.value_lengths().fill_null(0).to_numpy()
         return Texts(tokens.data, tokens.offsets[offsets_of(counts)]).to_arrow()
 
+    def _split(self, text: str, has_too_new: bool) -> list[str]:
+        """The pattern's matches, with letters and digits from after Unicode 16.0 taken as unassigned."""
+        if not has_too_new:
+            return self._pattern.findall(text)
+        masked = re.sub(self._too_new, _NEVER_ASSIGNED, text)
+        return [text[match.start() : match.end()] for match in self._pattern.finditer(masked)]
+
     def _encode_distinct(self, pieces: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """A pool of ids, and where in it each piece has how many. A piece that is a token needs no merges."""
         whole = pc.index_in(pieces, self._tokens).fill_null(-1).to_numpy()

@@ -1,10 +1,9 @@
 import base64
 import os
 import random
-import unicodedata
 from collections import Counter
 from hashlib import sha256
-from itertools import product
+from itertools import batched, product
 
 import pyarrow as pa
 import pytest
@@ -36,15 +35,16 @@ def check(tokenizer: Tokenizer, library: tiktoken.Encoding, values: list[str]) -
 
 
 @settings(max_examples=100)
-@given(st.lists(st.text(st.characters(exclude_categories=["Cs", "Cn"])) | st.text("a's\n \x1c\x85 1é!")))
+@given(st.lists(st.text(st.characters(exclude_categories=["Cs"])) | st.text("a's\n \x1c\x85 1é!")))
 def test_any_text_is_encoded_like_tiktoken_does(tokenizer, library, values):
     check(tokenizer, library, values)
 
 
-def test_every_character_of_the_basic_plane_is_split_like_tiktoken_does(tokenizer, library):
-    # The two libraries follow different Unicode versions, and need not agree on the newest code points.
-    characters = [chr(point) for point in range(0x10000) if unicodedata.category(chr(point)) not in ("Cs", "Cn")]
-    check(tokenizer, library, [f"{character}'s  {character}1" for character in characters])
+@pytest.mark.parametrize("plane", range(17))
+def test_every_code_point_is_split_like_tiktoken_does(tokenizer, library, plane):
+    characters = [chr(point) for point in range(plane << 16, plane + 1 << 16) if not 0xD800 <= point < 0xE000]
+    cases = [f"{character}'s  {character}1" if plane < 2 else f"{character}'s" for character in characters]
+    check(tokenizer, library, ["\n".join(some) for some in batched(cases, 64)])
 
 
 def test_very_long_pieces(tokenizer, library):

@@ -5,9 +5,9 @@ A bucket is never expanded into all its pairs:
 
 1. Each node is compared with the most central node of each of its buckets. That connects most
    groups, however large, with a linear number of comparisons.
-2. Some buckets still span several components. Their nodes go through an exact prefix filter
-   (Xiao, Wang, Lin and Yu, 2008), which pairs only nodes of different components that share one of
-   their rarest shingles. Documents that merely share a popular passage drop out here.
+2. Some buckets still span several components. Their nodes go through the exact ``prefix_filter``,
+   which pairs only nodes of different components that share their rarest shingles. Documents that
+   merely share a popular passage or a template drop out here.
 
 Every link is confirmed on the full shingle sets, and no link within a bucket that joins two groups is lost.
 """
@@ -24,13 +24,12 @@ from pyspark.sql import functions as F
 
 from colophon.llm.arrays import lists, offsets_of, slices, structs
 from colophon.llm.frames import CHUNK_BYTES, document_id, map_texts, one_row_each, text_bytes, text_hash, with_fields
+from colophon.llm.prefix_filter import BITMAP_WORDS, PrefixFilter
 from colophon.llm.scratch import Scratch, temporary_scratch
 from colophon.llm.shingles import ShingleSets, overlaps
 from colophon.llm.texts import LOWER_CASE, Texts
 from colophon.operators.components import connected_components
-from colophon.operators.joins import HotKeys, find_hot_keys, join_many, lookup
-
-_BITMAP_WORDS = 8
+from colophon.operators.joins import HotKeys, find_hot_keys, lookup
 
 
 @dataclass(frozen=True)
@@ -176,45 +175,15 @@ class _Linker:
 
     def _prefix_pairs(self, texts: DataFrame) -> DataFrame:
         """Pairs from different components, among which is every such pair that is similar enough."""
-        percent, store = self._similarity.percent, self._scratch.store
-        prefixes = store(self._prefixes(texts))
-        # Every pair has an end outside the largest component of its shingle, so only those ends probe.
-        shares = prefixes.groupBy("shingle", "component").agg(F.count("*").alias("nodes"), F.min("size").alias("size"))
-        largest = F.max(F.struct("nodes", "component"))["component"].alias("largest")
-        shingles = shares.groupBy("shingle").agg(largest, F.min("size").alias("least"), F.count("*").alias("parts"))
-        contested = lookup(prefixes, shingles.where("parts > 1"), ["shingle"]).where("reach >= least")
-        entry = F.struct("node", "component", "size", "reach", "parity")
-        contested = store(contested.select("shingle", "largest", entry.alias("a")))
-
-        probes = contested.where("a.component != largest").select("shingle", "a")
-        pairs = join_many(probes, contested.withColumnRenamed("a", "b"), ["shingle"])
-        differing = " + ".join(f"bit_count(a.parity[{word}] ^ b.parity[{word}])" for word in range(_BITMAP_WORDS))
-        return pairs.where(
-            "(b.component = largest OR a.component < b.component) AND a.size <= b.reach AND b.size <= a.reach "
-            f"AND ({differing}) * {100 + percent} <= (a.size + b.size) * {100 - percent}"
-        ).selectExpr("least(a.node, b.node) AS source", "greatest(a.node, b.node) AS target")
-
-    def _prefixes(self, texts: DataFrame) -> DataFrame:
-        """The shingles that can be the rarest one which a node has in common with a similar node.
-
-        ``reach`` is the largest set that can still be similar if all rarer shingles are the node's own.
-        """
         width, percent = self._similarity.shingle_words, self._similarity.percent
 
         def describe(texts: Texts) -> pa.StructArray:
             sets = ShingleSets.of(texts.words(LOWER_CASE), width)
             shingles = lists(sets.hashes.view(np.int64), sets.offsets)
-            return structs(shingles=shingles, size=sets.sizes, parity=_rows_as_lists(sets.parities(_BITMAP_WORDS)))
+            return structs(shingles=shingles, size=sets.sizes, parity=_rows_as_lists(sets.parities(BITMAP_WORDS)))
 
         sets = with_fields(texts, map_texts(describe, "shingles array<long>, size long, parity array<long>"))
-        sets = self._scratch.store(sets.drop("text"))
-        entries = sets.select("node", F.explode("shingles").alias("shingle"))
-        frequencies = self._scratch.store(entries.groupBy("shingle").count().where("count > 1"))
-        commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
-        ranked = lookup(entries, frequencies, ["shingle"]).withColumn("remaining", F.row_number().over(commonest_first))
-        ranked = ranked.join(sets.drop("shingles"), "node").where(f"100L * remaining >= {percent} * size")
-        reach = F.expr(f"{100 + percent}L * remaining DIV {percent} - size").alias("reach")
-        return ranked.select("shingle", "node", "component", "size", reach, "parity")
+        return PrefixFilter(self._scratch.store(sets.drop("text")), percent, self._scratch).pairs()
 
 
 def _component() -> Column:

@@ -1,11 +1,12 @@
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from colophon.llm import near_dedup, plans
+from colophon.llm import near_dedup, plans, prefix_filter
 from colophon.llm.near_dedup import Similarity, drop_near_duplicates, find_near_duplicates
 from colophon.llm.shingles import ShingleSets, overlaps
 from colophon.llm.texts import LOWER_CASE
@@ -82,6 +83,33 @@ def test_large_groups_take_a_linear_number_of_comparisons(spark, monkeypatch):
     assert sum(compared) < 10 * len(values)
 
 
+def test_filled_in_forms_are_not_compared_in_all_pairs_and_lose_no_link(spark, monkeypatch):
+    join_rows, join_many = [], prefix_filter.join_many
+
+    def counted(*sides):
+        join_rows.append((joined := join_many(*sides)).count())
+        return joined
+
+    monkeypatch.setattr(prefix_filter, "join_many", counted)
+    template = [f"t{place}" for place in range(400)]
+    for size in (500, 2_000):
+        # Sixteen slots of twenty values each. Two forms are similar enough if they agree in eight slots.
+        slots = np.random.default_rng(size).integers(20, size=(size, 16))
+        for number in range(0, 200, 2):
+            agreeing = random.Random(number).sample(range(16), 7 + number % 4 // 2)
+            slots[number + 1, agreeing] = slots[number, agreeing]
+        rows = []
+        for doc_id, values in enumerate(slots):
+            template[12::25] = (f"s{slot}v{value}" for slot, value in enumerate(values))
+            rows.append((doc_id, " ".join(template)))
+        is_linked, least = (slots[:, None] == slots).sum(axis=2) >= 8, np.arange(size)
+        for _ in range(5):
+            least = np.where(is_linked, least, size).min(axis=1)
+        found = find_near_duplicates(documents(spark, rows)).orderBy("doc_id").collect()
+        assert [row.component_id for row in found] == least.tolist()
+    assert join_rows[1] < 12 * join_rows[0] and join_rows[1] < 2_000**2 / 8
+
+
 def test_exactly_one_unchanged_row_of_each_group_stays(spark):
     generator = random.Random(2)
     text, other = prose(generator, 200), prose(generator, 200)

@@ -10,6 +10,7 @@ sentence of highest margin from every text, and the machine is fitted again to t
 to it with letters inserted. A logistic curve over a text's highest margins then gives the score.
 """
 
+import logging
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -29,6 +30,8 @@ from colophon.llm.sentences import Sentences, split_sentences
 from colophon.llm.string_kernel import Landmarks, SubsequenceKernel
 from colophon.llm.texts import Texts
 
+log = logging.getLogger(__name__)
+
 _TOP_SENTENCES = 3
 _MEMO_BITS = 21
 _CHUNK_BYTES = 1 << 20
@@ -117,7 +120,8 @@ def train_toxicity_model(labelled: DataFrame, training: ToxicityTraining = Toxic
     """Learn from rows of a ``text``, which is a sentence or a whole document, and its label ``toxic``, 1 or 0.
 
     Rows with another or a null label are ignored, as are other columns. Repeated rows count once, and a null text
-    is empty. Both classes weigh the same. Raises ``ValueError`` unless both have a text with a word.
+    is empty. Both classes weigh the same. Unless both have a text with a word, as in an empty table, nothing
+    can be learned: a warning is logged, and the model gives every text the score 0.
     """
     spark = labelled.sparkSession
     with temporary_scratch(spark) as scratch:
@@ -126,8 +130,12 @@ def train_toxicity_model(labelled: DataFrame, training: ToxicityTraining = Toxic
         keys = _first_of_each_class(rows.select("key", "toxic").distinct(), F.col("key"), training.sample_texts)
         chosen = rows.join(F.broadcast(keys.select("key")), "key")
         sample = scratch.store(chosen.dropDuplicates(["key"]).repartition(spark.sparkContext.defaultParallelism))
-        machine = _first_machine(scratch.store(_word_counts(sample)), training)
-        machine = _fitted_machine(sample, machine, training)
+        counts = scratch.store(_word_counts(sample))
+        if not all(totals := counts.agg(F.sum("toxic"), F.sum("harmless")).first()):
+            log.warning("No text will count as toxic: training needs a toxic and a harmless text that each have a word")
+            nothing = Landmarks(Texts.of(pa.array([], pa.binary())), training.kernel)
+            return ToxicityModel(SentenceMachine(nothing, np.empty(0), -1.0), np.zeros(_TOP_SENTENCES), -np.inf)
+        machine = _fitted_machine(sample, _first_machine(counts, *totals, training), training)
         return _calibrated(sample, machine, training)
 
 
@@ -179,11 +187,10 @@ def _word_counts(sample: DataFrame) -> DataFrame:
     return counts.agg(F.sum("toxic").alias("toxic"), F.sum("harmless").alias("harmless"))
 
 
-def _first_machine(counts: DataFrame, training: ToxicityTraining) -> SentenceMachine:
+def _first_machine(
+    counts: DataFrame, toxic_total: int, harmless_total: int, training: ToxicityTraining
+) -> SentenceMachine:
     """Choose the landmarks, and a first guess that tells which sentence of a toxic text to learn from."""
-    toxic_total, harmless_total = counts.agg(F.sum("toxic"), F.sum("harmless")).first()
-    if not toxic_total or not harmless_total:
-        raise ValueError("Training needs a toxic and a harmless text that each have a word")
     # The log odds ratio less its standard error, so that a word is not chosen for a few chance occurrences.
     toxic, harmless = F.col("toxic") + 0.5, F.col("harmless") + 0.5 * harmless_total / toxic_total
     lean = F.ln(toxic / toxic_total) - F.ln(harmless / harmless_total) - F.sqrt(1 / toxic + 1 / (harmless + 1))

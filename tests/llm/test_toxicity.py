@@ -119,14 +119,14 @@ def test_odd_rows_and_an_insult_at_the_end_of_a_long_text(spark, model):
     assert model.scores(texts([None, ""])).max() < 0.5
 
 
-def test_the_sample_is_bounded_and_training_needs_both_classes(spark):
+def test_the_sample_is_bounded_and_nothing_is_toxic_without_both_classes(spark, caplog):
     docs = documents(spark, [(doc_id, f"text {doc_id}") for doc_id in range(50)])
     labels = frame(spark, "doc_id bigint, toxic int", [(None, 1), (1, None), *((n, 0) for n in range(50))] * 2)
     sample = labelled_sample(docs, labels, ToxicityTraining(sample_texts=7))
     assert bag(sample, "toxic") == {(False,): 7}
     for rows in (sample, sample.limit(0)):
-        with pytest.raises(ValueError, match="a toxic and a harmless text"):
-            train_toxicity_model(rows)
+        assert bag(score_toxicity(docs, train_toxicity_model(rows)), "score", "predicted") == {(0.0, 0): 50}
+    assert caplog.text.count("needs a toxic and a harmless text") == 2
 
 
 def test_held_out_accuracy_on_the_dataset_without_a_shuffle(spark, large_data_dir, capsys):

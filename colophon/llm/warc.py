@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,12 +23,15 @@ from colophon.llm.warc_format import (
     split_message,
 )
 from colophon.operators.joins import lookup
-from colophon.sources.files import escape_glob, matches, move_if_present
+from colophon.sources.file_sets import FileSet
+from colophon.sources.files import move_if_present
+from colophon.sources.landing import can_open, change_suffix
 
 # The standard's name for a revisit whose payload equals that of an earlier record.
 _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # The characters that a URI may hold besides letters, digits and "_.-~".
 _URI_SIGNS = "%:/?#[]@!$&'()*+,;="
+_SUFFIX = ".warc.zst"
 _NO_ADDRESS = "about:blank"
 _BATCH_BYTES = 4 << 20
 _RECORDS = pa.schema(
@@ -63,6 +66,7 @@ def write_archives(pages: DataFrame, folder: str, options: ArchiveOptions | None
     rows with the largest ``page_id`` are responses, and the others are revisits that refer to it. A null
     ``page_id`` is the smallest. Signs that a URI cannot hold are percent-encoded, and a null or empty
     ``url`` is ``about:blank``. Other columns are ignored, and an empty table gives a folder without records.
+    A record's id comes from its page and payload, so repeated rows share one.
 
     Spark writes and commits the archives, so a retried task leaves no second copy.
     """
@@ -85,8 +89,7 @@ def write_archives(pages: DataFrame, folder: str, options: ArchiveOptions | None
             rows = lookup(rows, responses, ["digest"], "left")
         archives = rows.drop("digest").mapInArrow(archive, "value binary")
         archives.select(F.col("value").cast("string")).write.option("maxRecordsPerFile", 1).text(folder, "none", "\n")
-    for path in matches(pages.sparkSession, f"{escape_glob(folder)}/part-*.txt"):
-        move_if_present(pages.sparkSession, path, f"{path.removesuffix('.txt')}.warc.zst")
+    _name_archives(FileSet(pages.sparkSession, [folder]))
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,6 +110,15 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     return files.select("path", "content").mapInArrow(parse, from_arrow_schema(_RECORDS))
 
 
+def _name_archives(parts: FileSet) -> None:
+    """Spark's writer chooses the suffix. Tasks change it, unless only Spark can reach the file system."""
+    if all(map(can_open, parts.uris[:1])):
+        change_suffix(parts.listing().toDF("uri"), ".txt", _SUFFIX)
+    else:
+        for path in map(unquote, parts.uris):
+            move_if_present(parts.spark, path, path.removesuffix(".txt") + _SUFFIX)
+
+
 def _record(page_id: int | None, url: bytes, html: bytes, date: str, response_id: int | None = None) -> bytes:
     digest, address = hashlib.sha1(html).hexdigest(), quote(url, _URI_SIGNS) or _NO_ADDRESS
     is_revisit = response_id is not None and response_id != page_id

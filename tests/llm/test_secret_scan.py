@@ -6,7 +6,7 @@ from collections import Counter
 from hashlib import sha256
 
 from colophon.llm import plans
-from colophon.llm.secret_scan import STRONG_KINDS, find_secrets
+from colophon.llm.secret_scan import RULES, STRONG_KINDS, Role, find_secrets
 from tests.llm.corpora import bag, documents, odd_rows, with_clashing_columns
 
 ACCESS = "AKIA" + "MADEUP0123456789"
@@ -26,6 +26,35 @@ def strong_findings(text: str | None) -> list[tuple[str, int, int]]:
     return sorted(found, key=lambda finding: finding[1])
 
 
+def all_findings(text: str | None, max_distance: int = 200) -> list[tuple[str, int, int, bool]]:
+    """Compare every part with every other."""
+    text, parts = text or "", []
+    for rule in RULES:
+        matches = re.finditer(rule.pattern, text, re.ASCII)
+        spans = [match.span(match.re.groups) for match in matches if rule.accepts(match[match.re.groups])]
+        free = [span for span in spans if all(span[1] <= start or end <= span[0] for start, end, _ in parts)]
+        parts += [(*span, rule) for span in (spans if rule.strong else free)]
+    breaks = [found.start() for found in re.finditer(r"\n[ \t\r]*(?:\n|\[[\w .-]+\])", text)]
+
+    def links(one: tuple, other: tuple) -> bool:
+        end, start = min(one[1], other[1]), max(one[0], other[0])
+        is_near = 0 <= start - end <= max_distance and not any(end <= place <= start for place in breaks)
+        return is_near and (one[2].role == Role.SECRET) != (other[2].role == Role.SECRET)
+
+    judged = [(*part, any(links(part, other) for other in parts)) for part in sorted(parts, key=lambda part: part[0])]
+    return [(rule.kind, start, end, linked) for start, end, rule, linked in judged if rule.strong or linked]
+
+
+def test_links_match_a_comparison_of_all_parts(spark):
+    generator = random.Random(1)
+    parts = [ACCESS, RANDOM, "user=ann", "pwd=tiny1", "host: db.invalid", "sql://ann:t!ny@db.invalid"]
+    parts += ["token=madeup123", "é😀", "plain words " * 2, "\n", "\n\n", "\n[two]"] * 2
+    rows = [(doc_id, " ".join(generator.choices(parts, k=generator.randrange(14)))) for doc_id in range(1_500)]
+    found = find_secrets(documents(spark, rows), max_distance=30).collect()
+    assert all(row.secrets == all_findings(row.text, 30) for row in found)
+    assert sum(finding.linked for row in found for finding in row.secrets) > 1_000
+
+
 def test_weak_parts_are_reported_only_beside_their_complement(spark):
     cases = {
         RANDOM: [],
@@ -69,5 +98,6 @@ def test_plan_on_the_dataset(spark, data_dir, stored_rows):
         found = strong_findings(text)
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in found)
         counts = Counter(kind for kind, _, _ in found)
-        expected[doc_id, *(counts[kind] for kind in STRONG_KINDS), sha256(listed.encode()).hexdigest()] += 1
-    assert bag(plans.secret_scan(spark, data_dir).drop("spans")) == expected
+        spans = ",".join(f"{kind}:{start}:{end}" for kind, start, end, _ in all_findings(text))
+        expected[doc_id, *(counts[kind] for kind in STRONG_KINDS), sha256(listed.encode()).hexdigest(), spans] += 1
+    assert bag(plans.secret_scan(spark, data_dir)) == expected

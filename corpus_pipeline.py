@@ -3,9 +3,14 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the ``documents`` and
 ``benchmark`` tables. All but the last return the rows that they keep, with their columns unchanged.
 Null texts and those without letters leave at the first stage, and repeated rows at the second.
-An empty table stays empty.
+Texts of any length are read whole, further columns may have any names, and an empty table stays empty.
+
+Two stages raise ``RejectedInput`` rather than empty a corpus by mistake: the first if no text has a ``lang``
+to learn from, and the fourth if a benchmark item is an everyday phrase.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +23,8 @@ from colophon.llm.near_dedup import drop_near_duplicates
 from colophon.llm.plans import read_table, standard_tokenizer
 from colophon.llm.scratch import Scratch, temporary_scratch
 
+log = logging.getLogger(__name__)
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the rows that have a ``lang``, and drop the texts that are in none of them."""
@@ -62,8 +69,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``, storing each result as Parquet in the shared folder. The last one stays."""
     docs = read_table(spark, sf_dir, "documents")
-    *filters, encode = (stage for _, stage in STAGES)
+    *filters, (_, encode) = STAGES
     with temporary_scratch(spark) as scratch:
-        for stage in filters:
-            docs = scratch.store(stage(spark, docs, sf_dir))
+        offered = docs.count()
+        for name, stage in filters:
+            docs, kept = scratch.store_and_sum(stage(spark, docs, sf_dir))
+            log.info("Stage %s has dropped %d of %d documents", name, offered - kept, offered)
+            offered = kept
         return Scratch(spark).store(encode(spark, docs, sf_dir))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from colophon.functions.expressions import literals
 from colophon.functions.text import plain_sql
 from colophon.operators.joins import join_many, lookup
-from colophon.sources.workspace import materialize
+from colophon.sources.workspace import materialize, materialize_with
 
 # The points that a work gains for each field, times the share of its words that a reference quotes.
 EVIDENCE = {"title": 5.0, "author": 2.0, "journal": 1.5, "volume": 1.0, "first_page": 1.5, "year": 1.0}
@@ -16,8 +16,11 @@ _FILLER_WORDS = ("and", "et", "al", "in", "vol", "no", "pp")
 # Words that tell a notice or a sequel from the work that it is about, and what disagreeing on one costs.
 _MARKER_WORDS = ("comment", "reply", "correction", "corrigendum", "erratum", "retraction", "ii", "iii")
 _MARKER_PENALTY = 6
-# Of each kind, a text follows this many of its rarest clues first. That affects the work done, never the result.
+# Of each kind, a text follows this many of its rarest clues first, unless they lead to more than a few works.
+# If its other clues lead to a crowd, it may follow its words instead. These affect the work done, never the result.
 _CLUES_PER_KIND = 3
+_FEW_WORKS = 32
+_CROWD = 256
 # A word and its short forms are compared by this many first letters when points are bounded.
 _STEM_LETTERS = 3
 
@@ -83,17 +86,19 @@ def match_by_text(works: DataFrame) -> DataFrame:
     ``EVIDENCE`` is accepted if that is enough and none ties. ``score`` is its share of the possible points.
 
     The rarest clues are followed first and set the points to reach. All other clues are followed next,
-    and each work that they lead to is scored unless it provably falls short of those points.
+    and each work that they lead to is scored unless it provably falls short of those points. Where a clue
+    is common, the text's rarest words lead to the same candidates without a look at all works that share the clue.
     """
     works = materialize(works)
-    targets = materialize(_citable_words(works))
+    targets = materialize(_citable_words(works).withColumn("work_bits", _work_bits()))
     texts = _references_without_doi(works).where("trim(entry.unstructured) != ''")
     texts = materialize(texts.select(*_REFERENCE_KEY, _words_of("entry.unstructured").alias("text")))
 
-    index = materialize(_work_clues(targets.withColumn("work_bits", _work_bits())))
+    index = materialize(_work_clues(targets))
     known = lookup(_text_clues(texts), index.groupBy("clue").count(), ["clue"])
     rarity = F.row_number().over(Window.partitionBy(*_REFERENCE_KEY, "kind").orderBy("count", "clue"))
-    clues = materialize(known.select(*_REFERENCE_KEY, "clue", (rarity <= _CLUES_PER_KIND).alias("is_rarest")))
+    is_rarest = (rarity <= _CLUES_PER_KIND) & (F.col("count") <= _FEW_WORKS)
+    clues = materialize(known.select(*_REFERENCE_KEY, "clue", "count", is_rarest.alias("is_rarest")))
 
     def scored(hits: DataFrame) -> DataFrame:
         candidates = materialize(hits.select(*_REFERENCE_KEY, "doi").distinct())
@@ -104,7 +109,7 @@ def match_by_text(works: DataFrame) -> DataFrame:
     first = materialize(first.select(*_REFERENCE_KEY, "doi", "points", _text_bits().alias("text_bits")))
     bars = first.groupBy(*_REFERENCE_KEY, "text_bits").agg(F.expr(f"greatest(max(points), {MIN_POINTS}) AS bar"))
     remaining = materialize(clues.where("NOT is_rarest").join(bars, _REFERENCE_KEY))
-    others = scored(join_many(remaining, index.drop("kind"), ["clue"]).where(_most_points() >= F.col("bar")))
+    others = scored(_contenders(remaining, texts, targets, index))
 
     columns = [*_REFERENCE_KEY, "doi", "points"]
     compared = first.select(columns).union(others.select(columns)).where("doi IS NOT NULL")
@@ -121,6 +126,45 @@ def match_by_text(works: DataFrame) -> DataFrame:
     )
 
 
+def _contenders(clues: DataFrame, texts: DataFrame, targets: DataFrame, index: DataFrame) -> DataFrame:
+    """Each text with every work that has one of its ``clues`` and may reach its ``bar``, by the cheaper of two ways."""
+
+    def promising(probes: DataFrame, entries: DataFrame, key: str) -> DataFrame:
+        return join_many(probes, entries, [key]).where(_most_points() >= F.col("bar")).select(*_REFERENCE_KEY, "doi")
+
+    loads = clues.groupBy(*_REFERENCE_KEY, "text_bits", "bar").agg(F.sum("count").alias("load"))
+    crowded, count = materialize_with(loads.where(F.col("load") > _CROWD), F.count("*"))
+    if not count:
+        return promising(clues, index, "clue")
+    spellings = materialize(_spellings(targets))
+    words = materialize(_indispensable_words(crowded.join(texts, _REFERENCE_KEY), spellings))
+    by_word = materialize(promising(words, spellings, "word").distinct()).join(clues, _REFERENCE_KEY)
+    sharing_a_clue = lookup(by_word, index.select("clue", "doi"), ["clue", "doi"], "left_semi")
+    by_clue = promising(materialize(clues.join(words, _REFERENCE_KEY, "left_anti")), index, "clue")
+    return by_clue.union(sharing_a_clue.select(by_clue.columns))
+
+
+def _spellings(targets: DataFrame) -> DataFrame:
+    """Every ``word`` that a work accounts for: its own, and the short forms of those in its title and journal."""
+    short_forms = "flatten(transform(title || journal, w -> transform(sequence(1, length(w)), n -> left(w, n))))"
+    return targets.selectExpr("doi", "work_bits", f"explode(array_distinct({_own_words()} || {short_forms})) AS word")
+
+
+def _indispensable_words(texts: DataFrame, spellings: DataFrame) -> DataFrame:
+    """The rarest words of a text, so many that a work which lacks them all loses too many points for the ``bar``.
+
+    There are none for a text with too few words for that, or whose words lead to more works than its clues' ``load``.
+    """
+    costly = f"filter(array_except(text, array({literals(_FILLER_WORDS)})), t -> t RLIKE '^(?![0-9]{{4}}.)(..|[0-9])')"
+    needed = f"floor({sum(EVIDENCE.values())} - bar + 1e-5) + 1 AS needed"
+    words = texts.selectExpr(*_REFERENCE_KEY, "text_bits", "bar", "load", needed, f"explode({costly}) AS word")
+    counted = lookup(materialize(words), spellings.groupBy("word").count(), ["word"], "left").fillna(0, "count")
+    text = Window.partitionBy(*_REFERENCE_KEY)
+    rarest = counted.withColumn("rarity", F.row_number().over(text.orderBy("count", "word"))).where("rarity <= needed")
+    is_cheaper = (F.count("*").over(text) == F.col("needed")) & (F.sum("count").over(text) < F.col("load"))
+    return rarest.withColumn("cheaper", is_cheaper).where("cheaper").select(*_REFERENCE_KEY, "text_bits", "bar", "word")
+
+
 def _citable_words(works: DataFrame) -> DataFrame:
     """The words of each field that a reference to a work may quote."""
     return works.select(

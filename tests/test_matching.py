@@ -7,6 +7,7 @@ from math import comb
 
 from pyspark.sql import functions as F
 
+from colophon.matching import references
 from colophon.matching.affiliations import AFFILIATION_FIELDS, match_organisations
 from colophon.matching.authors import AUTHOR_FIELDS, author_persons
 from colophon.matching.references import UNSTRUCTURED_FIELDS, match_by_text
@@ -74,7 +75,7 @@ def test_free_text_references_in_several_styles(spark):
         "Velm (2019) Slow growth on cold stones II. Annals of Moss 19": None,
         "Tarn (2018) A census of lichens in city parks with notes on dogs. Annals of Moss 18": None,
     }
-    references = [{"unstructured": text} for text in cases] + [{"DOI": "10.1/a", "unstructured": "known"}, None, {}]
+    entries = [{"unstructured": text} for text in cases] + [{"DOI": "10.1/a", "unstructured": "known"}, None, {}]
     items = [
         article("10.1/a", "Slow growth on cold stones", "Velm", 2019),
         article("10.1/b", "Slow growth on cold stones", "Tarn", 2020),
@@ -83,7 +84,7 @@ def test_free_text_references_in_several_styles(spark):
         article("10.1/e", "Comment on slow growth on cold stones", "Senn", 2019),
         article("10.1/f", "Spores in the wind", "Velm", 2019),
         article("10.1/g", "A census of lichens on sea cliffs between two long northern fjords", "Tarn", 2018),
-        {"DOI": "10.1/citing", "reference": references},
+        {"DOI": "10.1/citing", "reference": entries},
     ]
     matches = match_by_text(works_of(spark, items, UNSTRUCTURED_FIELDS))
     assert [doi for _, doi in values_of(matches, "reference_no", "matched_doi")] == list(cases.values())
@@ -113,6 +114,30 @@ def test_a_work_is_found_and_a_tie_is_seen_when_other_works_own_the_rarest_clues
     assert [doi for _, doi in values_of(matches, "reference_no", "matched_doi")] == list(cases.values())
 
 
+def test_a_title_phrase_of_all_works_does_not_pair_them_with_all_texts(spark, monkeypatch):
+    def article(n: int) -> dict:
+        # A few texts have no year or volume and cut their title, so that the common phrase is their only clue.
+        details = f"{n}moss on {n}stones. Annals {n % 40} (2019)" if n % 3 else f"{n}mos. Ann."
+        work = {"DOI": f"10.1/{n}", "title": [f"A study of {n}moss on {n}stones"], "author": [{"family": f"{n}velm"}]}
+        place = {"container-title": ["Annals"], "volume": str(n % 40), "issued": dated(2019)}
+        return work | place | {"reference": [{"unstructured": f"{n}velm: A study of {details}"}] * (n % 3 or n < 30)}
+
+    join_rows, works = [], materialize(works_of(spark, list(map(article, range(600))), UNSTRUCTURED_FIELDS))
+
+    def counted(*sides):
+        join_rows.append((joined := joins.join_many(*sides)).count())
+        return joined
+
+    monkeypatch.setattr(references, "join_many", counted)
+    matches = values_of(match_by_text(works))
+    assert all(citing == matched for citing, _, matched, _ in matches)
+    assert sum(join_rows) < 20 * len(matches)
+
+    monkeypatch.setattr(references, "_CROWD", 10**9)
+    assert values_of(match_by_text(works)) == matches
+    assert join_rows[-1] > 600 * len(matches)
+
+
 def test_works_are_found_again_from_shortened_citations_of_them(spark, large_data_dir):
     works = Dataset(spark, large_data_dir).registry_works(*UNSTRUCTURED_FIELDS)
     text = "concat_ws(', ', get(author.family, 0), left(title, 50), container_title, volume, year(issued))"

@@ -19,7 +19,7 @@ from colophon.operators.newest import newest
 from colophon.schemas import from_ddl
 from colophon.sources.tables import sibling_table
 from colophon.sources.workspace import cached, materialize_with
-from colophon.streaming.sinks import BatchTable, each_batch
+from colophon.streaming.sinks import COMPACT_AFTER_BATCHES, BatchTable, each_batch
 
 # An update that is received longer than this after the change is late.
 LATE_AFTER = timedelta(hours=48)
@@ -46,24 +46,30 @@ def daily_updates(updates: DataFrame, table: str, checkpoint: str, disorder: str
     return each_batch(counts, checkpoint, write)
 
 
-def bursts(updates: DataFrame, table: str, checkpoint: str, disorder: str | None = None) -> DataStreamWriter:
+def bursts(
+    updates: DataFrame,
+    table: str,
+    checkpoint: str,
+    disorder: str | None = None,
+    compact_after: int = COMPACT_AFTER_BATCHES,
+) -> DataStreamWriter:
     """Keep each publisher's bursts of punctual updates, the one still open included.
 
     A session window would hold a large publisher's updates in one task and withhold its last burst.
     Instead the updates are logged in ``<table>_log``, and each batch works out afresh those bursts
     of its own publishers that it can touch. That also joins two bursts when an update arrives between them.
+    The log is partitioned by week and compacted, so a batch opens only the weeks that those bursts reach back to.
     """
     spark = updates.sparkSession
     punctual = updates.where(F.isnotnull("member_id") & ~_is_late())
-    deposits = _distinct(punctual, disorder, "member_id", "indexed_at", "doi").select(
-        "member_id", "indexed_at", doi_key(F.col("doi")).alias("doi"), F.unix_micros("indexed_at").alias("micros")
-    )
-    log = BatchTable(spark, sibling_table(table, "_log"), deposits.schema)
+    derived = {"doi": doi_key(F.col("doi")), "micros": F.unix_micros("indexed_at"), "week": _week(F.col("indexed_at"))}
+    deposits = _distinct(punctual, disorder, "member_id", "indexed_at", "doi").drop("received_at").withColumns(derived)
+    log = BatchTable(spark, sibling_table(table, "_log"), deposits.schema, partition="week")
     stored = BatchTable(spark, table, from_ddl(f"{BURST_COLUMNS}, month date"), partition="month")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            log.append(batch, batch_id)
+            log.append_and_compact(batch, batch_id, compact_after)
             members = batch.groupBy("member_id").agg(F.min("micros").alias("earliest"))
             members, earliest = materialize_with(members, F.min("earliest"))
         if earliest is None:
@@ -103,7 +109,12 @@ def _deposits_to_revisit(log: DataFrame, stored: DataFrame, members: DataFrame,
     reopened = stored.where(_in_reach(earliest)).join(members, "member_id").where(_in_reach())
     starts = members.union(reopened.select("member_id", F.unix_micros("first_at")))
     starts, first = materialize_with(starts.groupBy("member_id").agg(F.min("earliest").alias("since")), F.min("since"))
-    return lookup(log.where(F.col("micros") >= first), starts, ["member_id"]).where("micros >= since").drop("since")
+    recent = log.where((F.col("week") >= _week(F.timestamp_micros(F.lit(first)))) & (F.col("micros") >= first))
+    return lookup(recent, starts, ["member_id"]).where("micros >= since").drop("since").distinct()
+
+
+def _week(instant: Column) -> Column:
+    return F.trunc(utc_date(instant), "week")
 
 
 def _in_reach(earliest: int | None = None) -> Column:

@@ -4,6 +4,7 @@ After a restart, Spark runs the unfinished batch again under the same id. So eve
 the ``batch_id`` that wrote it, and no partition is removed before its successor is complete.
 """
 
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,13 +57,23 @@ class BatchTable:
         if pending:
             is_pending = F.col(self._partition).cast("string").isin(pending)
             self.append(merge(self.read().where(is_pending)).where(is_pending), batch_id)
-        superseded = [
-            f"PARTITION ({self._partition} = {literal(value)}, batch_id = {version})"
-            for value, version in versions
-            if version != batch_id
-        ]
-        if superseded:
-            self._spark.sql(f"ALTER TABLE {self._name} DROP {', '.join(superseded)}")
+        self._drop([(value, version) for value, version in versions if version != batch_id])
+
+    def append_and_compact(self, rows: DataFrame, batch_id: int, compact_after: int = COMPACT_AFTER_BATCHES) -> None:
+        """Add a batch's rows, and take in those of every partition that ``compact_after`` batches have written to.
+
+        A repeated batch adds rows again, so readers of the table must ignore repeats.
+        """
+        earlier = [(value, version) for value, version in self._versions() if version != batch_id]
+        crowded = [value for value, count in Counter(value for value, _ in earlier).items() if count >= compact_after]
+        taken_in = self.read().where(F.col(self._partition).cast("string").isin(crowded)).distinct()
+        self.append(rows.unionByName(taken_in).hint("rebalance", self._partition), batch_id, replace=False)
+        self._drop([(value, version) for value, version in earlier if value in crowded])
+
+    def _drop(self, versions: list[tuple[str, int]]) -> None:
+        specs = [f"PARTITION ({self._partition} = {literal(value)}, batch_id = {batch})" for value, batch in versions]
+        if specs:
+            self._spark.sql(f"ALTER TABLE {self._name} DROP {', '.join(specs)}")
 
     def _versions(self) -> list[tuple[str, int]]:
         """The value and ``batch_id`` of every partition in the catalog."""

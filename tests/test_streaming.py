@@ -9,6 +9,7 @@ from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from colophon.models.linear import BASELINE_MODEL
 from colophon.schemas import from_ddl, works_schema
@@ -181,6 +182,22 @@ def test_an_old_update_reopens_only_its_own_publishers_bursts(feed, monkeypatch)
     assert values_of(bursts, "member_id", "updates") == [(1, 2), (2, 1)]
 
 
+def test_the_burst_log_is_compacted_and_old_weeks_are_not_opened(spark, table, feed, monkeypatch):
+    opened, revisit = [], monitors._deposits_to_revisit
+
+    def watched(log, *others):
+        # Reading any row of February's last week fails, once a batch has moved on from it.
+        guarded = log.withColumn("micros", F.expr("IF(week < '2025-03-01', raise_error('old week'), micros)"))
+        opened.append(log)
+        return revisit(guarded if len(opened) > 1 else log, *others)
+
+    monkeypatch.setattr(monitors, "_deposits_to_revisit", watched)
+    later = ([update(number, 30_000 + number)] for number in (2, 3, 4))
+    bursts = feed(partial(monitors.bursts, compact_after=2), UPDATES, [update(1, 0)], *later)
+    assert values_of(bursts, "updates") == [(1,), (3,)]
+    assert values_of(spark.table(f"{table}_log").groupBy("batch_id").count()) == [(0, 1), (3, 3)]
+
+
 def test_landing_folders_feed_the_streams(spark, table, tmp_path):
     snapshots = write_files(tmp_path / "snapshots", {f"2025/01/{doi}.json.gz": shard({"DOI": doi}) for doi in "ab"})
     versions = [work_line(doi=f"10.1/{number}") for number in range(50)]

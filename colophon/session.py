@@ -30,6 +30,14 @@ def build_session(name: str = "colophon", settings: Mapping[str, str] | None = N
     return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
 
 
+def derived_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A second session with the settings of the first and these further ones, which no other query then sees."""
+    derived = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items() - derived.conf.getAll.items():
+        derived.conf.set(name, value)
+    return derived
+
+
 @contextmanager
 def temporary_defaults(spark: SparkSession, settings: Mapping[str, int]) -> Iterator[None]:
     """While active, apply those of the settings for which the session has no value of its own."""

@@ -6,18 +6,22 @@ against the footers, and a file that falls short gives none. To be sure that its
 storage, such a file is read once more and must fall short again.
 """
 
+import re
 from collections.abc import Callable, Iterator
 from functools import partial, reduce
 from hashlib import sha256
 
 import pyarrow as pa
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from colophon.errors import UnreliableStorage
+from colophon.functions.expressions import once
 from colophon.operators.joins import split_by_keys
+from colophon.session import derived_session
 from colophon.sources.file_faults import DAMAGED, EMPTY, FaultyFile
 from colophon.sources.file_sets import FileSet
 from colophon.sources.footers import Footer
@@ -26,6 +30,13 @@ from colophon.sources.landing import can_open, open_file
 UNSUPPORTED = "unconvertible column type"
 
 _READ_OPTIONS = {"ignoreCorruptFiles": True, "parquet.page.verify-checksum.enabled": True}
+# The vectorised reader looks up dictionary entries only when a value is used, so a bad one would fail the whole job.
+_EAGER_DECODING = {"spark.sql.parquet.enableVectorizedReader": "false"}
+# How Spark's and the formats' own errors about a schema read.
+_SCHEMA_ERRORS = {
+    UNSUPPORTED: r"PARQUET_TYPE_|IncompatibleSchemaException|COLUMN_ALREADY_EXISTS",
+    DAMAGED: r"UNABLE_TO_INFER_SCHEMA|CANNOT_READ_FILE_FOOTER|org\.apache\.avro\.\w+Exception|No Avro files found",
+}
 _FOOTERS = pa.schema({"file_path": pa.string(), "schema": pa.binary(), "rows": pa.int64(), "reason": pa.string()})
 
 
@@ -33,21 +44,20 @@ class ColumnarScan:
     """One pass over a set of files in the format of a Spark data source.
 
     ``parts`` has a DataFrame for each schema among the files, with every row's ``file_path`` and the struct ``raw``.
-    Derive one row from each of theirs, store them together, and pass them through ``settle``.
+    Derive one row from each of theirs, and pass these together through ``settle``.
     """
 
     def __init__(self, files: FileSet, source: str, read_footer: Callable[[pa.NativeFile], Footer]):
         self._files, self._source, self.parts = files, source, []
+        self._reading = derived_session(files.spark, _EAGER_DECODING) if source == "parquet" else files.spark
         # One short row for each file that the session has listed.
         self._footers = _footers(files, read_footer).toArrow()
         self._reasons = dict(zip(*self._footers.select(["file_path", "reason"]).drop_null().to_pydict().values()))
         for uris in _by_schema(self._footers):
             try:
                 self.parts.append(self._read(uris))
-            except AnalysisException as error:
-                if "TYPE" not in (error.getCondition() or ""):
-                    raise
-                self._reasons |= dict.fromkeys(uris, UNSUPPORTED)
+            except (PySparkException, Py4JJavaError) as error:
+                self._reasons |= dict.fromkeys(uris, _schema_fault(error))
 
     @property
     def refused(self) -> DataFrame:
@@ -55,8 +65,10 @@ class ColumnarScan:
         columns = [pa.array(list(texts), pa.string()) for texts in (self._reasons, self._reasons.values())]
         return self._files.spark.createDataFrame(pa.table(columns, ["file_path", "reason"]))
 
-    def settle(self, stored: DataFrame) -> DataFrame:
-        """The stored rows of the files that were decoded to their end."""
+    def settle(self, rows: DataFrame, staging: str) -> DataFrame:
+        """Store the rows in the new folder ``staging``, and return those of the files that were decoded whole."""
+        rows.write.parquet(staging)
+        stored = self._files.spark.read.schema(rows.schema).parquet(staging)
         sound = self._footers.drop_columns("reason").drop_null()
         sound = sound.filter([uri not in self._reasons for uri in sound["file_path"].to_pylist()])
         counted = self._files.spark.createDataFrame(sound).join(_counts(stored), "file_path", "left").fillna(0)
@@ -75,8 +87,17 @@ class ColumnarScan:
                 raise UnreliableStorage(f"Rows of {file['file_path']} were lost, though the file is sound")
 
     def _read(self, uris: list[str]) -> DataFrame:
-        scan = self._files.scan(self._files.spark.read.format(self._source).options(**_READ_OPTIONS), uris)
-        return scan.select(self._files.file_path(scan), F.struct("*").alias("raw"))
+        scan = self._files.scan(self._reading.read.format(self._source).options(**_READ_OPTIONS), uris)
+        # Behind ``once``, columns that the load will drop are still decoded, so damage in them shows too.
+        return scan.select(self._files.file_path(scan), F.struct("*").alias("raw")).withColumn("raw", once("raw"))
+
+
+def _schema_fault(error: Exception) -> str:
+    """Why Spark cannot take a schema from some files. An error that says nothing about them is raised again."""
+    for reason, signs in _SCHEMA_ERRORS.items():
+        if re.search(signs, str(error)):
+            return reason
+    raise error
 
 
 def _by_schema(footers: pa.Table) -> list[list[str]]:

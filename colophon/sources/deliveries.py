@@ -70,7 +70,7 @@ def read_records(
     if source_format in _FOOTER_READERS:
         scan = ColumnarScan(files, spark_format(files.spark, source_format), _FOOTER_READERS[source_format])
         if parts := [_columnar_records(rows, schema, ignore_unknown_values) for rows in scan.parts]:
-            records = scan.settle(stage(reduce(DataFrame.union, parts), staging))
+            records = scan.settle(reduce(DataFrame.union, parts), staging)
         else:
             records = files.spark.createDataFrame([], f"file_path string, record {type_sql(schema)}, fault string")
         return records, scan.refused.withColumn("first_bad_line", F.lit(None).cast("long"))

@@ -29,7 +29,7 @@ from colophon.session import temporary_defaults
 
 # The session setting for how many hours replaced data stays readable, and its default.
 KEEP_REPLACED_HOURS = "spark.colophon.keepReplacedHours"
-_DEFAULT_HOURS = "24"
+_DEFAULT_HOURS = "6"
 
 _DATA_SUFFIX = re.compile(r"__data_[0-9a-f]{12}")
 _REPLACED_AT = "Replaced at "

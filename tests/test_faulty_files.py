@@ -83,6 +83,27 @@ def test_a_damaged_columnar_file_fails_only_itself_its_folder_or_its_load(spark,
     assert spark.table(table).where("title = md5(string(member))").count() == ROWS
 
 
+@pytest.mark.parametrize("source_format", FOOTER_READERS)
+def test_no_changed_byte_stops_a_load_or_leaves_part_of_a_file(spark, table, tmp_path, source_format):
+    rows = spark.range(300, numPartitions=1).selectExpr("'title ' || hash(id) % 9 AS title", "hash(id) % 17L AS member")
+    if source_format == "parquet":
+        # Unlike Spark, this writer adds no checksums.
+        (tmp_path / "sound").mkdir()
+        parquet.write_table(rows.toArrow(), tmp_path / "sound/part-0", store_schema=False)
+    else:
+        rows.write.format(spark_format(spark, SourceFormat(source_format))).save(f"{tmp_path}/sound")
+    sound, dice = next(tmp_path.glob("sound/part-*")).read_bytes(), random.Random(2)
+    places = dice.sample(range(len(sound)), 100)
+    changed = {str(at): sound[:at] + bytes([sound[at] ^ dice.randrange(1, 256)]) + sound[at + 1 :] for at in places}
+    write_bytes(tmp_path / "in", changed | {"sound": sound})
+
+    result = load_table_from_glob(spark, f"{tmp_path}/in", table, from_ddl(FLAT), LoadOptions(source_format))
+    found = outcomes(result.manifest, tmp_path, "status", "loaded_rows")
+    assert len(found) == 101 and found["in/sound"] == ("loaded", 300)
+    assert {("damaged", 0)} < set(found.values()) <= {("loaded", 300), ("damaged", 0), ("unconvertible", 0)}
+    assert sum(count for _, count in found.values()) == result.output_rows
+
+
 def test_no_cut_of_a_columnar_file_passes_for_the_whole(columnar):
     source_format, sound, _ = columnar
     passed = 0
@@ -100,7 +121,7 @@ def test_rows_that_storage_lost_are_not_taken_for_damage(spark, tmp_path, column
     source = spark_format(spark, SourceFormat(source_format))
     scan = ColumnarScan(FileSet(spark, [str(tmp_path)]), source, FOOTER_READERS[source_format])
     with pytest.raises(UnreliableStorage):
-        scan.settle(scan.parts[0].where("raw.member < 100"))
+        scan.settle(scan.parts[0].where("raw.member < 100"), f"{tmp_path}_staging")
 
 
 def test_a_column_type_that_spark_cannot_read_fails_only_its_file(spark, table, tmp_path):
@@ -110,6 +131,14 @@ def test_a_column_type_that_spark_cannot_read_fails_only_its_file(spark, table,
     assert outcomes(result.manifest, tmp_path, "status") == {"plain": ("loaded",), "odd": ("unconvertible",)}
 
 
+def test_damage_in_a_column_that_is_not_loaded_counts_too(spark, table, tmp_path):
+    parquet.write_table(pa.table({"extra": ["x"], "title": ["a"], "member": ["7"]}), path := tmp_path / "a")
+    path.write_bytes(b"PAR1" + b"\xff" * 8 + path.read_bytes()[12:])
+    options = LoadOptions("parquet", ignore_unknown_values=True)
+    result = load_table_from_glob(spark, str(path), table, from_ddl(FLAT), options)
+    assert values_of(result.manifest, "status") == [("damaged",)]
+
+
 def test_a_file_system_that_only_spark_knows(spark, table, tmp_path):
     spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.deliveries.link./in", tmp_path.as_uri())
     parquet.write_table(pa.table({"member": [7]}), tmp_path / "a.parquet")

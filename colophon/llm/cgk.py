@@ -45,6 +45,11 @@ class Sequences:
         matrix[np.arange(width) < self.lengths[:, None]] = self.words[ranges(self.starts, self.lengths)]
         return matrix
 
+    def between(self, firsts: np.ndarray, stops: np.ndarray) -> "Sequences":
+        """A stretch of each sequence, as far as it lies within that sequence."""
+        firsts, stops = firsts.clip(0, self.lengths), stops.clip(0, self.lengths)
+        return Sequences(self.words, self.starts + firsts, stops - firsts)
+
     def windows(self, firsts: np.ndarray, lengths: np.ndarray, width: int) -> np.ndarray:
         """Like ``padded``, for a stretch of each sequence. Beyond its ends stand words that match nothing."""
         places = firsts[:, None] + np.arange(width)
@@ -75,15 +80,15 @@ class WalkHashes:
             missed = missed[~self.collide(*trials, first_round=len(self._rounds) - 1)]
 
     def collide(
-        self, items: Sequences, edits: np.ndarray, texts: Sequences, firsts: np.ndarray, first_round: int = 0
+        self, items: Sequences, reaches: np.ndarray, texts: Sequences, firsts: np.ndarray, first_round: int = 0
     ) -> np.ndarray:
-        """Whether each item shares a hash with a window of its text that starts within ``edits`` of a word."""
-        found, spans = np.zeros(len(items), bool), 2 * edits + 1
+        """Whether each item shares a hash with a window of its text that starts within its reach of a word."""
+        found, spans = np.zeros(len(items), bool), 2 * reaches + 1
         for walks in self._rounds[first_round:]:
             pending = np.flatnonzero(~found)
             for part in slices(spans[pending] * walks[0].size, _CELLS_PER_STEP // 4):
                 chosen = pending[part]
-                rows, starts = owners(spans[chosen]), ranges(firsts[chosen] - edits[chosen], spans[chosen])
+                rows, starts = owners(spans[chosen]), ranges(firsts[chosen] - reaches[chosen], spans[chosen])
                 windows = texts[chosen[rows]].windows(starts, items.lengths[chosen[rows]], self._width)
                 is_equal = _hashes(windows, *walks) == _hashes(items[chosen].padded(self._width), *walks)[:, rows]
                 found[chosen[rows[is_equal.any(axis=0)]]] = True

@@ -140,7 +140,7 @@ class _BenchmarkBlock:
         first, last = ((ranges(edge, counts) * lengths[self._owners]) // counts[self._owners] for edge in (0, 1))
         self._shifts = first
         self._passages = Sequences(self._items.words, self._items.starts[self._owners] + first, last - first)
-        self._passage_edits = edits = _allowed_edits(self._passages, options)
+        edits = _allowed_edits(self._passages, options)
         self._filter, self._classes = PieceFilter(self._passages, edits), _length_classes(self._passages.lengths)
         self._hashes = {
             self._classes[some[0]]: WalkHashes(self._passages[some], edits[some], options.target_recall, options.seed)
@@ -162,21 +162,22 @@ class _BenchmarkBlock:
         collides = np.zeros(len(passages), bool)
         for alike in _by_length(self._passages.lengths[passages]):
             chosen = passages[alike]
-            pairs = self._passages[chosen], self._passage_edits[chosen], documents[numbers[alike]], hits[alike]
+            pairs = self._passages[chosen], self._filter.reaches[chosen], documents[numbers[alike]], hits[alike]
             collides[alike] = self._hashes[self._classes[chosen[0]]].collide(*pairs)
         return collides
 
     def _verify(self, documents: Sequences, numbers: np.ndarray, passages: np.ndarray, hits: np.ndarray) -> np.ndarray:
         """Rows of a document's number, an item's number and their distance around a hit, if that is allowed."""
-        items = self._owners[passages]
+        items, starts = self._owners[passages], hits - self._shifts[passages]
         # Hits that put an item's start within the same item-sized stretch are verified together.
-        stretches = (hits - self._shifts[passages]) // self._items.lengths[items]
-        numbers, items, stretches = np.unique(np.column_stack([numbers, items, stretches]), axis=0).T
+        keys = np.column_stack([numbers, items, starts // self._items.lengths[items]])
+        keys, groups = np.unique(keys, axis=0, return_inverse=True)
+        first, last = np.full((2, len(keys)), [[np.iinfo(np.int32).max], [np.iinfo(np.int32).min]])
+        np.minimum.at(first, groups, starts - self._filter.reaches[passages])
+        np.maximum.at(last, groups, starts + self._filter.reaches[passages])
+        numbers, items, _ = keys.T
         lengths, allowed = self._items.lengths[items], self._edits[items]
-        margins = allowed + np.minimum(lengths, _PASSAGE_WORDS)
-        first = np.maximum(stretches * lengths - margins, 0)
-        last = np.minimum((stretches + 2) * lengths + margins, documents.lengths[numbers])
-        regions, edits = Sequences(documents.words, documents.starts[numbers] + first, last - first), allowed + 1
+        regions, edits = documents[numbers].between(first - allowed, last + lengths + allowed), allowed + 1
         possible = np.flatnonzero(regions.lengths >= lengths - allowed)
         for alike in (possible[group] for group in _by_length(lengths[possible])):
             edits[alike] = least_edit_distances(self._items[items[alike]], regions[alike])

@@ -2,14 +2,15 @@
 
 A passage is cut into pieces of two words. An edit spoils at most one of them, so of any ``edits + n`` pieces
 ``n`` survive, and they stand at nearly the same distance from their places in the passage. Each passage is filed
-under its rarest pieces only. So a text meets few entries, however many passages there are.
+under its rarest pieces only. So a text meets few entries, however many passages there are. A stretch of
+text that has such pieces must then also have enough of the passage's words.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 
-from colophon.llm.arrays import HashFilter, numbered, offsets_of, owners, ranges, rolling_hashes, slices
+from colophon.llm.arrays import HashFilter, mix, numbered, offsets_of, owners, ranges, rolling_hashes, slices
 from colophon.llm.cgk import Sequences
 
 _SURVIVING_PIECES = 3
@@ -19,7 +20,10 @@ _PLACE_BITS = 36
 
 
 class PieceFilter:
-    """The rarest pieces of non-empty passages, of whose words fewer than half may be edited."""
+    """The rarest pieces of non-empty passages, of whose words fewer than half may be edited.
+
+    Every match of passage ``i`` starts within ``reaches[i]`` words of one of its ``places``.
+    """
 
     def __init__(self, passages: Sequences, edits: np.ndarray):
         sizes = np.where(passages.lengths // 2 > edits, 2, 1)
@@ -36,18 +40,21 @@ class PieceFilter:
         chosen = chosen[np.argsort(hashes[chosen])]
         self._hashes, self._passages, self._shifts = hashes[chosen], numbers[chosen], shifts[chosen]
         self._sizes, self._filter = np.unique(sizes).tolist(), HashFilter(self._hashes)
-        self._gap = 2 * int(passages.lengths.max(initial=0))
+        self._lengths, self._gap = passages.lengths, 4 * int(passages.lengths.max(initial=0))
+        self._words, self.reaches = HashFilter(_owned_words(passages, np.arange(len(passages)))), edits + -(-edits // 2)
 
     def places(self, documents: Sequences) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """In steps of a bounded size: a document's number, a passage's number, and a word of the document.
 
-        Every match of a passage starts within its number of edits of such a word, which may lie before the first.
+        The word is counted from the document's first, and may lie before it.
         """
         for size in self._sizes:
             hashes = rolling_hashes(documents.words, size)
             starts = np.flatnonzero(self._filter.may_have(hashes))
             starts = starts[np.argsort(hashes[starts])]
-            yield from self._places(documents, starts, hashes[starts])
+            for found in self._places(documents, starts, hashes[starts]):
+                is_dense = self._has_enough_words(documents, *found)
+                yield tuple(column[is_dense] for column in found)
 
     def _places(
         self, documents: Sequences, starts: np.ndarray, hashes: np.ndarray
@@ -66,9 +73,26 @@ class PieceFilter:
             passages = hits >> _PLACE_BITS
             last = np.arange(len(hits)) + self._needed[passages] - 1
             is_enough = (last < len(hits)) & (hits.take(last, mode="clip") - hits <= self._edits[passages])
-            passages, places = np.divmod(np.unique(hits[is_enough]), 1 << _PLACE_BITS)
+            passages, places = np.divmod(hits[is_enough], 1 << _PLACE_BITS)
             numbers = np.searchsorted(origins - self._gap // 2, places, "right") - 1
-            yield numbers, passages, places - origins[numbers]
+            # Periodic text has a place at every word, so neighbouring ones are merged into their middle.
+            places += self._edits[passages] // 2 - (places - origins[numbers]) % (self._edits[passages] + 1)
+            distinct = np.unique(passages << _PLACE_BITS | places, return_index=True)[1]
+            yield numbers[distinct], passages[distinct], (places - origins[numbers])[distinct]
+
+    def _has_enough_words(
+        self, documents: Sequences, numbers: np.ndarray, passages: np.ndarray, places: np.ndarray
+    ) -> np.ndarray:
+        lengths, reaches = self._lengths[passages], self.reaches[passages]
+        stretches = documents[numbers].between(places - reaches, places + lengths + reaches)
+        shared = offsets_of(self._words.may_have(_owned_words(stretches, passages)))[offsets_of(stretches.lengths)]
+        return np.diff(shared) >= lengths - self._edits[passages]
+
+
+def _owned_words(sequences: Sequences, passages: np.ndarray) -> np.ndarray:
+    """A hash of each word of each sequence together with a passage's number."""
+    numbers = np.repeat(passages, sequences.lengths).view(np.uint64)
+    return mix(mix(sequences.words[ranges(sequences.starts, sequences.lengths)]) + numbers)
 
 
 def _frequencies(values: np.ndarray) -> np.ndarray:

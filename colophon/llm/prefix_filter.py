@@ -3,7 +3,8 @@
 Two similar sets share one of their rarest shingles (Xiao, Wang, Lin and Yu, 2008), so sets are filed in a bucket
 for each of those. On templated text even the rarest shingles are common, and such buckets are crowded. The same
 argument holds for the second rarest shingle that two sets share, and so on. So a crowded bucket is replaced by
-buckets with compound keys, again and again, for as long as that saves more pairs than it adds entries.
+buckets with compound keys if that saves more pairs than it adds entries, and so on until there are fewer pairs
+left than the sets have shingles.
 
 Shingles that exactly the same sets have count as one *phrase*, with their number as its weight.
 """
@@ -30,7 +31,7 @@ class PrefixFilter:
 
     def __init__(self, sets: DataFrame, percent: int, scratch: Scratch):
         self._sets, self._percent, self._scratch = sets, percent, scratch
-        self._phrases = scratch.store(self._shared_phrases())
+        self._phrases, self._shingles = scratch.store_and_sum(self._shared_phrases(), F.col("size"))
 
     def pairs(self) -> DataFrame:
         """A ``source`` and ``target`` from different components; every such pair that is similar enough is there."""
@@ -68,7 +69,7 @@ class PrefixFilter:
     def _split(self, entries: DataFrame, buckets: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame] | None:
         """The buckets that it pays to split, if any, and the entries and buckets that replace them."""
         crowded = buckets.where(f"pairs > {_PAIRS_PER_ENTRY} * entries").select("bucket", "pairs")
-        if crowded.isEmpty():
+        if 2 * (crowded.agg(F.sum("pairs")).first()[0] or 0) <= self._shingles:
             return None
         members = self._scratch.store(lookup(entries, crowded, ["bucket"])).join(self._phrases, list(_SET))
         costs = members.groupBy("bucket", "pairs").agg(F.expr(f"sum(size({self._next_phrases()})) AS new_entries"))

@@ -4,8 +4,8 @@ Both corpora are modelled as bags of hashed word runs. A document's weight is it
 two models. Adding Gumbel noise to the weights and taking the highest scores draws without replacement.
 
 The texts are scanned once, by ``word_automaton``, and each is reduced to its bucket counts. Those are
-stored, summed into the corpus model and read again to be weighed. Only the buckets' totals reach the
-driver, and only a few numbers per document are shuffled.
+stored, summed into the corpus model and read again to be weighed. Only the buckets' totals are
+collected, and only a few numbers per document are shuffled.
 """
 
 import math
@@ -23,6 +23,7 @@ from colophon.llm.ranking import with_positions
 from colophon.llm.scratch import Scratch, temporary_scratch
 from colophon.llm.texts import Texts
 from colophon.llm.word_automaton import scan_words
+from colophon.operators.joins import split_by_keys
 
 # Logarithms are kept as whole thousandths, so that no sum depends on its order.
 _SCALE = 1_000
@@ -82,6 +83,12 @@ def resample_documents(docs: DataFrame, target: DataFrame, options: Resampling =
     return ranked.selectExpr("doc_id", "n_features", "weight", "score", rank)
 
 
+def draw_documents(docs: DataFrame, target: DataFrame, options: Resampling = Resampling()) -> DataFrame:
+    """The documents, unchanged, that ``resample_documents`` draws. Rows that share a ``doc_id`` come together."""
+    drawn = resample_documents(docs, target, options).where("rank IS NOT NULL").select("doc_id")
+    return split_by_keys(docs.select(document_id(), F.struct("*").alias("row")), drawn)[0].select("row.*")
+
+
 def _histogram(options: Resampling) -> Column:
     def count(texts: Texts) -> pa.Array:
         payloads = scan_words(texts)

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from colophon.llm.importance import Resampling, resample_documents
+from colophon.llm.importance import Resampling, draw_documents, resample_documents
 from colophon.llm.word_automaton import concatenated_crcs, scan_words
 from tests.llm.corpora import Rows, bag, documents, lower, odd_rows, prose, texts, with_clashing_columns
 
@@ -76,7 +76,9 @@ def test_documents_like_the_target_are_drawn(spark):
     generator = random.Random(1)
     rows = [(doc_id, prose(generator, 60, 20 if doc_id < 30 else 5_000)) for doc_id in range(600)]
     target = documents(spark, [(number, prose(generator, 2_000, 20)) for number in range(50)])
-    drawn = resample_documents(documents(spark, rows), target, Resampling(percent=4)).where("rank > 0").collect()
+    docs = with_clashing_columns(documents(spark, rows))
+    drawn = draw_documents(docs, target, Resampling(percent=4)).collect()
+    assert set(drawn) <= set(docs.collect())
     assert len(drawn) == 24 and sum(row.doc_id < 30 for row in drawn) >= 17
 
 

@@ -6,8 +6,11 @@ import pytest
 from pyspark import TaskContext
 
 from colophon.llm.exact_dedup import find_exact_duplicates
+from colophon.llm.importance import resample_documents
+from colophon.llm.merkle import write_manifest
 from colophon.llm.substring_dedup import remove_repeated_words
 from colophon.llm.warc import ArchiveOptions, read_archives, write_archives
+from tests.llm import merkle_by_hand
 from tests.llm.corpora import bag, documents, prose
 
 
@@ -45,3 +48,14 @@ def test_retried_tasks_archive_each_page_once(spark, tmp_path, docs, interrupted
 def test_repeats_do_not_depend_on_how_packs_are_recomputed(docs, interrupted):
     shuffled = interrupted.sortWithinPartitions("text")
     assert bag(remove_repeated_words(shuffled), "doc_id", "text") == bag(remove_repeated_words(docs), "doc_id", "text")
+
+
+def test_retried_tasks_give_each_leaf_one_position(tmp_path, docs, interrupted):
+    columns = "doc_id", "string(doc_id % 2) AS source", "text"
+    manifest = write_manifest(interrupted.selectExpr(*columns), str(tmp_path), fields=("doc_id", "source", "text"))
+    assert manifest.root == merkle_by_hand.manifest(docs.selectExpr(*columns).collect(), 3)[0]
+
+
+def test_retried_tasks_count_each_feature_once(docs, interrupted):
+    target = docs.where("doc_id < 5")
+    assert bag(resample_documents(interrupted, target)) == bag(resample_documents(docs, target))

@@ -4,14 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from colophon.operators.abstracts import current_abstracts, line_abstracts
 from colophon.sources.folders import read_index_dump
-from colophon.sources.tables import replace_table
+from colophon.sources.tables import quarantine_table, replace_table
 
 TABLE_DESCRIPTION = "Abstracts of the index's works"
 
 
 def refresh_abstracts_table(spark: SparkSession, input_folder: str, table: str) -> DataFrame:
-    """Replace a table with the abstract of each work in the dump that has one, and return the table."""
-    return store_abstracts(read_index_dump(spark, input_folder, reduce_lines=line_abstracts), table)
+    """Replace a table with the abstract of each work in the dump that has one, and return the table.
+
+    Files that are empty, damaged or no UTF-8 are listed in the quarantine table.
+    """
+    versions = read_index_dump(spark, input_folder, reduce_lines=line_abstracts, quarantine=quarantine_table(table))
+    return store_abstracts(versions, table)
 
 
 def store_abstracts(versions: DataFrame, table: str) -> DataFrame:

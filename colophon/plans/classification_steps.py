@@ -19,7 +19,8 @@ def scan_jsonl_gz(spark: SparkSession, data_dir: str) -> DataFrame:
     def parsed(lines: DataFrame) -> DataFrame:
         return parse_lines(lines, ["work_id"]).drop("line_id", "line_text")
 
-    lines = read_index_dump(spark, Dataset(spark, data_dir).land_index_dump(), reduce_lines=parsed)
+    data = Dataset(spark, data_dir)
+    lines = read_index_dump(spark, data.land_index_dump(), None, parsed, data.workspace.table("quarantine"))
     return lines.select("updated_date", "line_kind", "work_id")
 
 

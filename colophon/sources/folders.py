@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from colophon.sources import files
 from colophon.sources.file_sets import FileSet
 from colophon.sources.publishing import staged_output
+from colophon.sources.tables import replace_table
 from colophon.sources.text_files import TextScan
 from colophon.sources.workspace import store_as_table
 
@@ -58,15 +59,19 @@ def read_index_dump(
     root: str,
     folders: Collection[str] | None = None,
     reduce_lines: Callable[[DataFrame], DataFrame] = lambda lines: lines,
+    quarantine: str | None = None,
 ) -> DataFrame:
-    """The lines of an ``IndexDump``, read once. A file that is empty, damaged or no UTF-8 gives none and is logged.
+    """The lines of an ``IndexDump``, read once. A file that is empty, damaged or no UTF-8 gives none.
 
-    The result is stored in the shared folder. ``reduce_lines`` can first replace each ``line_text`` by
-    what is needed of it, and must keep the columns that name the file and its fault.
+    Such files are logged, and replace the contents of the table ``quarantine`` if one is named. The result is stored
+    in the shared folder. ``reduce_lines`` can first replace each ``line_text`` by what is needed of it, and must
+    keep the columns that name the file and its fault.
     """
     with files.many_files(spark):
         dump = IndexDump(spark, root, folders)
         sound, refused = dump.settle(store_as_table(reduce_lines(dump.lines))[0])
+    if quarantine:
+        replace_table(refused, quarantine)
     if count := refused.count():
         log.warning("%d files of %s are left out, such as %s", count, root, refused.first().asDict())
     return sound

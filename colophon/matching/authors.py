@@ -75,7 +75,7 @@ def _link_beyond_signatures(chained: DataFrame) -> DataFrame:
     if co_authors.isEmpty():
         return chained
     # A component stands in for its mentions, so a team's many bylines give each trace once.
-    traces = join_many(involved.where("unsettled"), co_authors, ["doi"]).where("short_name != co_author").selectExpr(
+    traces = _with_co_authors(involved.where("unsettled"), co_authors).where("short_name != co_author").selectExpr(
         "component AS mention", "orcid_key", "first_name", "short_name || '|with ' || co_author AS evidence"
     )
     merges = connected_components(_evidence_links(materialize(traces.distinct()))).toDF("component", "merged")
@@ -83,6 +83,22 @@ def _link_beyond_signatures(chained: DataFrame) -> DataFrame:
     return materialize(merged.withColumn("component", F.coalesce("merged", "component")).drop("merged"))
 
 
+def _with_co_authors(mentions: DataFrame, co_authors: DataFrame) -> DataFrame:
+    """Each mention with at least those of its ``co_authors`` whom a namesake in another component has too.
+
+    A byline that is longer than those of all such namesakes together is not listed, but asked for their co-authors.
+    """
+    sized = lookup(mentions, co_authors.groupBy("doi").agg(F.count("*").alias("byline")), ["doi"])
+    loads = sized.groupBy("short_name", "component").agg(F.sum("byline").alias("load")).groupBy("short_name")
+    names = loads.agg(F.expr("max_by(component, (load, component)) AS main"), F.expr("sum(load) - max(load) AS others"))
+    sized = materialize(lookup(sized, names, ["short_name"]))
+    is_asked = F.expr("component = main AND byline > others")
+    listed = materialize(join_many(sized.where(~is_asked), co_authors, ["doi"]))
+    questions = listed.where("component != main").select("short_name", "co_author").distinct()
+    asked = join_many(sized.where(is_asked), questions, ["short_name"]).join(co_authors, co_authors.columns, "semi")
+    return listed.unionByName(asked)
+
+
 def _names_of_identified_organisations(mentions: DataFrame) -> DataFrame:
     """Further evidence for a mention with an organisation's id: the name that is most often deposited with it."""
     entries = mentions.selectExpr(*_TRACED, "short_name", "inline(organisations)")

@@ -7,7 +7,7 @@ from math import comb
 
 from pyspark.sql import functions as F
 
-from colophon.matching import references
+from colophon.matching import authors, references
 from colophon.matching.affiliations import AFFILIATION_FIELDS, match_organisations
 from colophon.matching.authors import AUTHOR_FIELDS, author_persons
 from colophon.matching.references import UNSTRUCTURED_FIELDS, match_by_text
@@ -229,3 +229,22 @@ def test_persons_agree_with_identifiers_that_were_held_out(spark, large_data_dir
 
     assert pairs(rows) >= 0.95 * pairs(known for known, _ in rows) > 0
     assert pairs(rows) >= 0.99 * pairs(person_id for _, person_id in rows)
+
+
+def test_a_large_byline_whose_names_all_have_namesakes_is_not_paired_with_itself(spark, monkeypatch):
+    def person(number: int, place: str) -> dict:
+        return {"given": "Ada", "family": f"Velm{number}", "affiliation": [{"name": f"{place} {number}"}]}
+
+    team = {"DOI": "team", "author": [person(number, "North") for number in range(500)]}
+    alone = [{"DOI": f"alone {number}", "author": [person(number, "South")]} for number in range(500)]
+    pairs = [{"DOI": f"pair {n}", "author": [person(n, "East"), person(n + 1, "East")]} for n in range(0, 20, 2)]
+    join_rows = []
+
+    def counted(*sides):
+        join_rows.append((joined := joins.join_many(*sides)).count())
+        return joined
+
+    monkeypatch.setattr(authors, "join_many", counted)
+    persons = author_persons(works_of(spark, [team, *alone, *pairs], AUTHOR_FIELDS))
+    assert Counter(values_of(persons, "mentions")) == {(2,): 40, (1,): 980}
+    assert sum(join_rows) < 2_000

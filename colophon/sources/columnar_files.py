@@ -52,12 +52,10 @@ class ColumnarScan:
         self._reading = derived_session(files.spark, _EAGER_DECODING) if source == "parquet" else files.spark
         # One short row for each file that the session has listed.
         self._footers = _footers(files, read_footer).toArrow()
-        self._reasons = dict(zip(*self._footers.select(["file_path", "reason"]).drop_null().to_pydict().values()))
+        unread = self._footers.select(["file_path", "reason"]).drop_null()
+        self._reasons = {file["file_path"]: file["reason"] for file in unread.to_pylist()}
         for uris in _by_schema(self._footers):
-            try:
-                self.parts.append(self._read(uris))
-            except (PySparkException, Py4JJavaError) as error:
-                self._reasons |= dict.fromkeys(uris, _schema_fault(error))
+            self._add_part(uris)
 
     @property
     def refused(self) -> DataFrame:
@@ -78,10 +76,22 @@ class ColumnarScan:
             return split_by_keys(stored, self.refused.select("file_path"))[1]
         return stored
 
+    def _add_part(self, uris: list[str]) -> None:
+        """Spark takes a part's schema from one of its files. If it finds that one damaged, halving tells which."""
+        try:
+            self.parts.append(self._read(uris))
+        except (PySparkException, Py4JJavaError) as error:
+            if (reason := _schema_fault(error)) == DAMAGED and len(uris) > 1:
+                self._add_part(uris[: len(uris) // 2])
+                self._add_part(uris[len(uris) // 2 :])
+            else:
+                self._reasons |= dict.fromkeys(uris, reason)
+
     def _confirm_damage(self, short: pa.Table) -> None:
-        rows = (self._read(uris).where(F.length(F.col("raw").cast("string")) >= 0) for uris in _by_schema(short))
-        # The condition holds for every row, but only if all of its columns are decoded.
-        again = dict(_counts(reduce(DataFrame.union, (part.select("file_path") for part in rows))).collect())
+        # True for every row, but only once all of its columns are decoded.
+        is_decoded = F.length(F.col("raw").cast("string")) >= 0
+        parts = (self._read(uris).where(is_decoded).select("file_path") for uris in _by_schema(short))
+        again = dict(_counts(reduce(DataFrame.union, parts)).collect())
         for file in short.to_pylist():
             if again.get(file["file_path"], 0) == file["rows"]:
                 raise UnreliableStorage(f"Rows of {file['file_path']} were lost, though the file is sound")

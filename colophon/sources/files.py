@@ -153,8 +153,12 @@ def relative_path(spark: SparkSession, root: str, uri: Column) -> Column:
 
 
 def load_literally(reader: DataFrameReader, paths: list[str]) -> DataFrame:
-    """Load exactly these paths, whatever signs they hold."""
-    return reader.option("__globPaths__", False).load(paths)
+    """Load exactly these paths, whatever signs they hold. They are sent in one call, however many they are."""
+    spark, reader = reader._spark, reader.option("__globPaths__", False)
+    if not paths:
+        return reader.load([])
+    array = getattr(spark._jvm, "java.util.regex.Pattern").compile("\0").split("\0".join(paths))
+    return DataFrame(reader._jreader.load(array), spark)
 
 
 def listed_uris(scan: DataFrame) -> list[str]:

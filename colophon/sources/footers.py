@@ -34,8 +34,9 @@ def parquet_footer(file: pa.NativeFile) -> Footer:
     tail = _tail(file, int.from_bytes(trailer[:4], "little") + 8)
     with _decoding():
         footer = parquet.read_metadata(pa.BufferReader(_PARQUET_MAGIC + tail))
-        own_schema = (footer.metadata or {}).get(_SPARK_SCHEMA, b"")
-        return Footer(_serialized(footer.schema.to_arrow_schema()) + own_schema, footer.num_rows)
+        # The first line of a printed schema names the Python object.
+        columns = str(footer.schema).partition("\n")[2].encode()
+        return Footer(columns + (footer.metadata or {}).get(_SPARK_SCHEMA, b""), footer.num_rows)
 
 
 def orc_footer(file: pa.NativeFile) -> Footer:
@@ -45,7 +46,7 @@ def orc_footer(file: pa.NativeFile) -> Footer:
     tail = _tail(file, _varint(io.BytesIO(postscript[1:])) + len(postscript))
     with _decoding():
         footer = orc.ORCFile(pa.BufferReader(_ORC_MAGIC + tail))
-        return Footer(_serialized(footer.schema), footer.nrows)
+        return Footer(footer.schema.remove_metadata().serialize().to_pybytes(), footer.nrows)
 
 
 def avro_footer(file: pa.NativeFile) -> Footer:
@@ -91,10 +92,6 @@ def _tail(file: pa.NativeFile, size: int) -> bytes:
     return file.read_at(size, file.size() - size)
 
 
-def _serialized(schema: pa.Schema) -> bytes:
-    return schema.remove_metadata().serialize().to_pybytes()
-
-
 def _varint(stream: BinaryIO) -> int:
     value = 0
     for shift in range(0, 70, 7):

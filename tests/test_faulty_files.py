@@ -13,7 +13,7 @@ from colophon.errors import LoadFailed, UnreliableStorage
 from colophon.jobs.load import LoadOptions, load_table_from_folders, load_table_from_glob, load_table_from_uri
 from colophon.operators.csv_records import CsvDialect
 from colophon.schemas import from_ddl
-from colophon.sources import text_files
+from colophon.sources import deliveries, text_files
 from colophon.sources.columnar_files import ColumnarScan
 from colophon.sources.deliveries import SourceFormat, spark_format
 from colophon.sources.file_faults import FaultyFile
@@ -131,6 +131,28 @@ def test_a_column_type_that_spark_cannot_read_fails_only_its_file(spark, table,
     assert outcomes(result.manifest, tmp_path, "status") == {"plain": ("loaded",), "odd": ("unconvertible",)}
 
 
+@pytest.mark.parametrize("source_format", FOOTER_READERS)
+def test_no_column_type_is_taken_for_damage(spark, table, tmp_path, source_format):
+    values = ["TIMESTAMP '1999-01-01 01:02:03'", "TIMESTAMP_NTZ '1999-01-01'", "DATE '1999-01-01'", "1.5", "X'FF'"]
+    values += ["map('a', array(struct(1Y)))", "INTERVAL 1 DAY", *["parse_json('[1]')"] * (source_format == "parquet")]
+    columns = (f"{value} AS c{number}" for number, value in enumerate(values))
+    rows = spark.range(1).selectExpr("id AS member", "1 AS file_path", "2 AS raw", *columns)
+    rows.write.format(spark_format(spark, SourceFormat(source_format))).save(f"{tmp_path}/in")
+    options = LoadOptions(source_format, ignore_unknown_values=True)
+    assert load_table_from_uri(spark, f"file://{tmp_path}/in", table, from_ddl(FLAT), options).output_rows == 1
+
+
+def test_a_file_whose_schema_only_spark_refuses_takes_no_other_with_it(spark, table, tmp_path, monkeypatch):
+    for name in "abcde":
+        parquet.write_table(pa.table({"title": [name]}), tmp_path / name)
+    # The footer is read from a sound file, as if pyarrow were the more lenient reader.
+    sound = parquet_footer(pa.BufferReader((tmp_path / "b").read_bytes()))
+    monkeypatch.setitem(deliveries._FOOTER_READERS, SourceFormat.PARQUET, lambda _: sound)
+    write_bytes(tmp_path, {"a": b"no footer"})
+    load_table_from_glob(spark, f"{tmp_path}/*", table, from_ddl(FLAT), LoadOptions("parquet"))
+    assert values_of(spark.table(table), "title") == [(name,) for name in "bcde"]
+
+
 def test_damage_in_a_column_that_is_not_loaded_counts_too(spark, table, tmp_path):
     parquet.write_table(pa.table({"extra": ["x"], "title": ["a"], "member": ["7"]}), path := tmp_path / "a")
     path.write_bytes(b"PAR1" + b"\xff" * 8 + path.read_bytes()[12:])

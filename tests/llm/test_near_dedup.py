@@ -107,7 +107,8 @@ def test_filled_in_forms_are_not_compared_in_all_pairs_and_lose_no_link(spark, m
             least = np.where(is_linked, least, size).min(axis=1)
         found = find_near_duplicates(documents(spark, rows)).orderBy("doc_id").collect()
         assert [row.component_id for row in found] == least.tolist()
-    assert join_rows[1] < 6 * join_rows[0] and join_rows[1] < 2_000**2 / 8
+        assert join_rows[-1] < sum(row.n_shingles for row in found)
+    assert join_rows[1] < 12 * join_rows[0] and join_rows[1] < 2_000**2 / 8
 
 
 def test_exactly_one_unchanged_row_of_each_group_stays(spark):

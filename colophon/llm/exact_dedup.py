@@ -27,6 +27,7 @@ _RECORD_OVERHEAD_BYTES = 32
 _MEMBER_BYTES = 16
 # So many records fit in a bucket whatever their size, or else two huge copies could never meet.
 _LEAST_RECORDS = 8
+_BUCKETS_PER_TASK = 4
 
 
 def find_exact_duplicates(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
@@ -88,11 +89,11 @@ def _resolve(records: DataFrame, spills: Scratch, capacity: int, level: int) ->
     spill, total = spills.store_and_sum(records.withColumns(labels), F.col("weight"))
     # Buckets are half full on average, so that few overflow by chance.
     buckets = share_count(records.sparkSession, total, capacity // 2)
-    spill = spill.withColumn("bucket", F.pmod("hash", F.lit(buckets)))
+    spill = spill.withColumn("bucket", F.pmod("hash", F.lit(buckets)).cast("int"))
     loads = spill.groupBy("bucket").agg(F.ceil(F.sum("weight") / capacity).alias("loads"))
     overfull, overfull_count = spills.store_and_sum(loads.where("loads > 1"))
     if not overfull_count:
-        return _judge_buckets(spill)
+        return _judge_buckets(spill, buckets)
 
     marked = lookup(spill, overfull, ["bucket"], "left")
     share = F.pmod(F.xxhash64("record"), "loads").alias("share")
@@ -101,10 +102,11 @@ def _resolve(records: DataFrame, spills: Scratch, capacity: int, level: int) ->
     combined = shares.groupBy("bucket", "share").applyInArrow(_combine, _record_schema("long"))
     deeper = _resolve(combined, spills, capacity, level + 1).withColumnRenamed("member", "record")
     members = spill.select("record", F.explode("members").alias("member"))
-    return _judge_buckets(marked.where("loads IS NULL")).unionByName(members.join(deeper, "record").drop("record"))
+    judged = _judge_buckets(marked.where("loads IS NULL"), buckets)
+    return judged.unionByName(members.join(deeper, "record").drop("record"))
 
 
-def _judge_buckets(spill: DataFrame) -> DataFrame:
+def _judge_buckets(spill: DataFrame, buckets: int) -> DataFrame:
     digest = F.sha2("content", 256).alias("text_sha256")
     records = spill.select("bucket", "content", "members", "keep_id", "group_size", digest)
     schema = records.drop("bucket", "content").schema.toNullable()
@@ -115,7 +117,9 @@ def _judge_buckets(spill: DataFrame) -> DataFrame:
         columns = [bucket["members"].take(order), keep_ids.take(groups), sizes[groups]]
         return pa.table([*columns, bucket["text_sha256"].take(order)], schema.names)
 
-    judged = records.groupBy("bucket").applyInArrow(judge, schema)
+    tasks = share_count(spill.sparkSession, buckets, _BUCKETS_PER_TASK)
+    # Buckets are dealt out in turn. By their hashes, some task would get several times its share.
+    judged = records.repartitionById(tasks, "bucket").groupBy("bucket").applyInArrow(judge, schema)
     return judged.select(F.explode("members").alias("member"), "keep_id", "group_size", "text_sha256")
 
 

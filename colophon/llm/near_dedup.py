@@ -180,9 +180,11 @@ class _Linker:
         def describe(texts: Texts) -> pa.StructArray:
             sets = ShingleSets.of(texts.words(LOWER_CASE), width)
             shingles = lists(sets.hashes.view(np.int64), sets.offsets)
-            return structs(shingles=shingles, size=sets.sizes, parity=_rows_as_lists(sets.parities(BITMAP_WORDS)))
+            bitmaps = {name: _rows_as_lists(sets.parities(words)) for name, words in BITMAP_WORDS.items()}
+            return structs(shingles=shingles, size=sets.sizes, **bitmaps)
 
-        sets = with_fields(texts, map_texts(describe, "shingles array<long>, size long, parity array<long>"))
+        columns = ", ".join(["shingles array<long>, size long", *(f"{name} array<long>" for name in BITMAP_WORDS)])
+        sets = with_fields(texts, map_texts(describe, columns))
         return PrefixFilter(self._scratch.store(sets.drop("text")), percent, self._scratch).pairs()
 
 

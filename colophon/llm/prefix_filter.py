@@ -15,16 +15,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from colophon.llm.scratch import Scratch
-from colophon.operators.joins import join_many, lookup
+from colophon.operators.joins import find_hot_keys, join_many, lookup
 
-BITMAP_WORDS = 8
+# Bitmaps bound how much two sets differ. The short one travels with every entry, and the long one is looked up.
+BITMAP_WORDS = {"parity": 8, "long_parity": 32}
 # A bucket with fewer pairs than this for each of its entries is not worth splitting.
 _PAIRS_PER_ENTRY = 4
 _SET = ("node", "component", "size")
 
 
 class PrefixFilter:
-    """For stored ``sets``: each ``node`` with its ``component``, ``shingles``, their ``size`` and ``parity`` bitmap.
+    """For stored ``sets``: each ``node`` with its ``component``, ``shingles``, their ``size`` and both bitmaps.
 
     An entry of a bucket has the weight of the phrases ``matched`` in its key, and that of the commoner ones ``ahead``.
     """
@@ -49,11 +50,19 @@ class PrefixFilter:
         # Every pair has an end outside the largest component of its bucket, so only those ends probe.
         probes = entries.where("a.component != largest").select("bucket", "a")
         pairs = join_many(probes, entries.withColumnRenamed("a", "b"), ["bucket"])
-        differing = " + ".join(f"bit_count(a.parity[{word}] ^ b.parity[{word}])" for word in range(BITMAP_WORDS))
-        return pairs.where(
+        pairs = pairs.where(
             "(b.component = largest OR a.component < b.component) AND a.size <= b.reach AND b.size <= a.reach "
-            f"AND ({differing}) * {100 + self._percent} <= (a.size + b.size) * {100 - self._percent}"
-        ).selectExpr("least(a.node, b.node) AS source", "greatest(a.node, b.node) AS target")
+            f"AND {self._may_be_similar('parity')}"
+        )
+        return self._sifted(pairs.selectExpr("least(a.node, b.node) AS source", "greatest(a.node, b.node) AS target"))
+
+    def _sifted(self, pairs: DataFrame) -> DataFrame:
+        """Each pair once, unless the long bitmaps rule it out."""
+        pairs, count = self._scratch.store_and_sum(pairs.distinct())
+        bitmaps, loaded = self._sets.select("node", F.struct("size", "long_parity")), pairs
+        for end, side in (("source", "a"), ("target", "b")):
+            loaded = lookup(loaded, bitmaps.toDF(end, side), [end], hot=find_hot_keys(pairs, [end], count))
+        return loaded.where(self._may_be_similar("long_parity")).select("source", "target")
 
     def _shared_phrases(self) -> DataFrame:
         """Each set's ``phrases`` that others have too. ``remaining`` adds all commoner ones to a phrase's weight."""
@@ -111,6 +120,10 @@ class PrefixFilter:
         is_enough = f"100 * ({overlap}) >= {self._percent} * size AND {self._reach(overlap)} >= least"
         return f"filter(phrases, p -> p.remaining <= ahead AND {is_enough})"
 
+    def _may_be_similar(self, bitmap: str) -> str:
+        differing = " + ".join(f"bit_count(a.{bitmap}[{at}] ^ b.{bitmap}[{at}])" for at in range(BITMAP_WORDS[bitmap]))
+        return f"({differing}) * {100 + self._percent} <= (a.size + b.size) * {100 - self._percent}"
+
     def _reach(self, overlap: str) -> str:
         """The size of the largest set that is similar enough with such an overlap."""
         return f"({100 + self._percent} * ({overlap}) DIV {self._percent} - size)"

@@ -11,7 +11,6 @@ few megabytes, and then:
 
 Popular text makes no large group. A pack sends equal fingerprints and equal pieces once, and the
 pieces of a frequent anchor are cut into single windows, which are dealt out by their own content.
-Rows that repeat whole would share a pack, so where they could overfill it, one stands for all.
 """
 
 from dataclasses import dataclass
@@ -21,21 +20,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from colophon.llm.arrays import lists, numbered, ranges, run_offsets, slices, structs
-from colophon.llm.frames import document_id, text_bytes
-from colophon.llm.parcels import PARCEL_SCHEMA, open_parcels, parcels, unzipped, zipped
-from colophon.llm.scratch import share_count
+from colophon.llm.arrays import numbered, ranges, run_offsets, slices
+from colophon.llm.packs import REPEATED, VERDICT, Pack, Packs, Units
+from colophon.llm.parcels import open_parcels, parcels, records_of
 from colophon.llm.texts import Texts
 
-PACK_BYTES = 4 << 20
 # An anchor with more occurrences than this is frequent.
 FREQUENT_ABOVE = 128
 _PIECES_PER_STEP = 1 << 15
-_COPIES_PER_BLOCK = 500
 _SINGLE_WINDOW = -1
-_REPEATED = -1
 
 # The lowest bit of a key tells whether the anchor is indexed or, in an answer, whether it is frequent.
 _SIGHTING = np.dtype([("key", "<u4"), ("count", "u1")])
@@ -45,27 +39,6 @@ _PIECE = np.dtype(
     [("key", "<u4"), ("doc_id", "<i8"), ("place", "<i4"), ("first", "<i4"), ("size", "<i4")]
     + [("windows", "<i2"), ("lead", "<i2")]
 )
-# These windows are repeated, or else share the fate of the equal ones that start at ``source``.
-_VERDICT = np.dtype([("first", "<i4"), ("windows", "<i2"), ("source", "<i4")])
-_RESULT_SCHEMA = "doc_id long, n_units long, spans array<struct<start: long, end: long>>, kept binary, copies long"
-
-
-@dataclass(frozen=True)
-class Units:
-    """Texts as words or bytes: text ``i`` has units ``bounds[i]:bounds[i + 1]``.
-
-    ``offsets`` gives the position of each unit in ``texts.data``, and is None if units are bytes.
-    """
-
-    texts: Texts
-    bounds: np.ndarray
-    offsets: np.ndarray | None = None
-
-    def positions(self, units: np.ndarray) -> np.ndarray:
-        return units if self.offsets is None else self.offsets[units]
-
-    def text_numbers(self, units: np.ndarray) -> np.ndarray:
-        return np.searchsorted(self.bounds, units, "right") - 1
 
 
 @dataclass(frozen=True)
@@ -83,12 +56,9 @@ class Anchors:
 
 
 class Method(Protocol):
-    """A way to find equal windows of ``window`` units, also ``within_documents`` or only between them."""
+    """A way to find equal windows of ``window`` units."""
 
     window: int
-    within_documents: bool
-
-    def units(self, texts: Texts) -> Units: ...
 
     def anchors(self, units: Units) -> Anchors: ...
 
@@ -99,50 +69,21 @@ class Method(Protocol):
         """
 
 
-def remove_repeats(docs: DataFrame, method: Method, pack_bytes: int = PACK_BYTES) -> DataFrame:
-    """Per document: ``doc_id``, ``n_units``, the removed ``spans`` of units, and the ``kept`` bytes."""
-    texts = docs.select(document_id(), text_bytes())
-    ids = texts.groupBy("doc_id").agg(F.count("*").alias("rows"), F.sum(F.length("text") + 16).alias("bytes"))
-    total_bytes, heaviest_shared_id = ids.selectExpr("sum(bytes)", "max(bytes) FILTER (WHERE rows > 1)").first()
-    count = share_count(docs.sparkSession, total_bytes or 0, pack_bytes)
-    if (heaviest_shared_id or 0) <= pack_bytes:
-        return _search(texts.withColumn("copies", F.lit(1).cast("long")), method, count).drop("copies")
-    distinct = texts.groupBy("doc_id", "text").agg(F.count("*").alias("copies"))
-    return _expand_copies(_search(distinct, method, count))
-
-
-def _expand_copies(rows: DataFrame) -> DataFrame:
-    """Each row ``copies`` times. They are dealt out in blocks first, so that no task writes them all."""
-    blocks = rows.selectExpr("*", f"explode(sequence(0L, copies - 1, {_COPIES_PER_BLOCK}L)) AS done").hint("rebalance")
-    copies = blocks.selectExpr("*", f"explode(sequence(1L, least(copies - done, {_COPIES_PER_BLOCK}))) AS copy")
-    return copies.drop("copies", "done", "copy")
+def find_repeats(method: Method, packs: Packs) -> DataFrame:
+    """Verdicts on the windows that also start under a smaller ``doc_id``, or earlier under the same one."""
+    count = packs.count
+    sightings = packs.ask(lambda pack: _AnchoredPack(pack, method, count).sightings())
+    answers = packs.relay(sightings, _find_partners)
+    pieces = packs.deliver(answers, lambda pack, mail: _AnchoredPack(pack, method, count).pieces(mail))
+    return packs.relay(pieces, lambda mail: _compare_pieces(method, mail))
 
 
-def _search(texts: DataFrame, method: Method, count: int) -> DataFrame:
-    address = F.pmod(F.hash("doc_id", "text"), F.lit(count)).alias("address")
-    text = F.arrow_udf(zipped, "binary")("text").alias("text")
-    packs = texts.select(address, "doc_id", "copies", text).groupBy("address")
+class _AnchoredPack:
+    """What a pack sends about its anchors."""
 
-    def in_packs(received: DataFrame, step, schema: str) -> DataFrame:
-        together = packs.cogroup(received.groupBy("address"))
-        return together.applyInArrow(lambda rows, mail: step(_Pack(rows, method, count), mail), schema)
-
-    sightings = packs.applyInArrow(lambda rows: _Pack(rows, method, count).sightings(), PARCEL_SCHEMA)
-    answers = sightings.groupBy("address").applyInArrow(_find_partners, PARCEL_SCHEMA)
-    pieces = in_packs(answers, _Pack.pieces, PARCEL_SCHEMA)
-    verdicts = pieces.groupBy("address").applyInArrow(lambda mail: _compare_pieces(method, mail), PARCEL_SCHEMA)
-    return in_packs(verdicts, _Pack.result, _RESULT_SCHEMA)
-
-
-class _Pack:
-    """The documents of one address, in an order that every pass and every retry reproduces."""
-
-    def __init__(self, rows: pa.Table, method: Method, addresses: int):
-        self._rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        self._address = rows["address"][0].as_py()
-        self._doc_ids = self._rows["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy()
+    def __init__(self, pack: Pack, method: Method, addresses: int):
+        self._address, self._doc_ids, self._units = pack.address, pack.doc_ids, pack.units
         self._method, self._addresses = method, addresses
-        self._units = method.units(unzipped(self._rows["text"]))
 
     def sightings(self) -> pa.Table:
         """Each distinct fingerprint, with how often it occurs here."""
@@ -150,7 +91,7 @@ class _Pack:
         routes = np.sort(self._routes(anchors.fingerprints) | anchors.indexed)
         runs = run_offsets(routes >> 1)
         routes, counts = routes[runs[1:] - 1], np.minimum(np.diff(runs), FREQUENT_ABOVE + 1)
-        return parcels(self._address, routes >> 32, _records(_SIGHTING, key=routes, count=counts))
+        return parcels(self._address, routes >> 32, records_of(_SIGHTING, key=routes, count=counts))
 
     def pieces(self, answers: pa.Table) -> pa.Table:
         """The pieces of all anchors that have a partner, and verdicts on those that repeat within the pack."""
@@ -162,7 +103,7 @@ class _Pack:
         hits = np.flatnonzero(found >= 0)
         hits = hits[np.argsort(routes[hits], kind="stable")]
 
-        mail = [parcels(self._address, hits[:0], _records(_VERDICT))]
+        mail = [parcels(self._address, hits[:0], records_of(VERDICT))]
         is_single = np.zeros(self._units.bounds[-1], bool)
         for step in slices(np.ones(len(hits)), _PIECES_PER_STEP):
             chosen = hits[step]
@@ -178,22 +119,6 @@ class _Pack:
             self._send(pieces, texts, self._routes(texts.hashes()), self._collapse(pieces, texts, mail), mail)
         return pa.concat_tables(mail)
 
-    def result(self, mail: pa.Table) -> pa.Table:
-        """The documents without the units that a repeated window covers."""
-        units, texts = self._units, self._units.texts
-        starts, ends = self._covered_runs(open_parcels(mail, _VERDICT)[0])
-        text_numbers = units.text_numbers(starts)
-        span_offsets = np.searchsorted(text_numbers, np.arange(len(texts) + 1))
-        spans = structs(start=starts - units.bounds[text_numbers], end=ends - units.bounds[text_numbers])
-
-        edges = units.positions(np.column_stack([starts, ends]).ravel())
-        stretches = np.diff(edges, prepend=0, append=len(texts.data))
-        is_kept = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
-        removed_before = np.append(0, np.cumsum(stretches[1::2]))[span_offsets]
-        kept = Texts(texts.data[is_kept], texts.offsets - removed_before)
-        columns = [self._rows["doc_id"], np.diff(units.bounds), lists(spans, span_offsets), kept.to_arrow()]
-        return pa.table([*columns, self._rows["copies"]], ["doc_id", "n_units", "spans", "kept", "copies"])
-
     def _routes(self, fingerprints: np.ndarray) -> np.ndarray:
         """The address of each fingerprint in the upper half, and its key in the lower."""
         return (fingerprints >> 32) * self._addresses >> 32 << 32 | fingerprints & 0xFFFFFFFE
@@ -202,16 +127,16 @@ class _Pack:
         units, method = self._units, self._method
         texts = units.texts.cut(units.positions(first), units.positions(first + windows + method.window - 1))
         numbers = units.text_numbers(first)
-        place = first - units.bounds[numbers] if method.within_documents else 0
+        place = first - units.bounds[numbers]
         origin = {"doc_id": self._doc_ids[numbers], "place": place, "first": first}
-        return _records(_PIECE, **origin, size=texts.lengths, windows=windows, lead=lead), texts
+        return records_of(_PIECE, **origin, size=texts.lengths, windows=windows, lead=lead), texts
 
     def _collapse(self, pieces: np.ndarray, texts: Texts, mail: list[pa.Table]) -> np.ndarray:
         """Mark the one piece that stands for each set of equal ones, and mail verdicts on the others."""
         earliest, is_later = _earliest_copies(pieces, texts)
         stands = earliest == np.arange(len(pieces))
-        sources = np.where(is_later, _REPEATED, pieces["first"][earliest])
-        verdicts = _records(_VERDICT, first=pieces["first"], windows=pieces["windows"], source=sources)[~stands]
+        sources = np.where(is_later, REPEATED, pieces["first"][earliest])
+        verdicts = records_of(VERDICT, first=pieces["first"], windows=pieces["windows"], source=sources)[~stands]
         mail.append(parcels(self._address, np.full(len(verdicts), self._address), verdicts))
         return stands
 
@@ -221,25 +146,6 @@ class _Pack:
         pieces["key"] = routes * (pieces["lead"] != _SINGLE_WINDOW)
         mail.append(parcels(self._address, routes[wanted] >> 32, pieces[wanted], texts.take(np.flatnonzero(wanted))))
 
-    def _covered_runs(self, verdicts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        is_repeat = np.zeros(self._units.bounds[-1] + 1, bool)
-        is_direct = verdicts["source"] == _REPEATED
-        for batch in _in_steps(verdicts[is_direct]):
-            is_repeat[ranges(batch["first"], batch["windows"])] = True
-        # A piece can follow another whose windows follow others in turn, but no further.
-        for batch in 2 * _in_steps(verdicts[~is_direct]):
-            follows = is_repeat[ranges(batch["source"], batch["windows"])]
-            is_repeat[ranges(batch["first"], batch["windows"])[follows]] = True
-
-        is_change = np.diff(is_repeat, prepend=False)
-        is_change[self._units.bounds] = True
-        changes = np.flatnonzero(is_change)
-        runs = np.flatnonzero(is_repeat[changes])
-        starts, ends = changes[runs], changes[runs + 1] + self._method.window - 1
-        is_edge = np.ones(len(starts) + 1, bool)
-        is_edge[1:-1] = (starts[1:] > ends[:-1]) | (np.diff(self._units.text_numbers(starts)) > 0)
-        return starts[is_edge[:-1]], ends[is_edge[1:]]
-
 
 def _find_partners(mail: pa.Table) -> pa.Table:
     sightings, senders, _ = open_parcels(mail, _SIGHTING)
@@ -251,7 +157,7 @@ def _find_partners(mail: pa.Table) -> pa.Table:
     sizes = np.diff(runs)[matched]
     answers = np.repeat(keys[runs[matched]] >> 1 << 1 | (totals[matched] > FREQUENT_ABOVE), sizes)
     receivers = senders[order[ranges(runs[matched], sizes)]]
-    return parcels(mail["address"][0].as_py(), receivers, _records(_ANSWER, key=answers))
+    return parcels(mail["address"][0].as_py(), receivers, records_of(_ANSWER, key=answers))
 
 
 def _compare_pieces(method: Method, mail: pa.Table) -> pa.Table:
@@ -259,7 +165,7 @@ def _compare_pieces(method: Method, mail: pa.Table) -> pa.Table:
     pieces, senders, data = open_parcels(mail.filter(has_pieces), _PIECE)
     texts = Texts(data, np.append(0, np.cumsum(pieces["size"], dtype=np.int64)))
     _, is_later = _earliest_copies(pieces, texts)
-    copies = _records(_VERDICT, first=pieces["first"], windows=pieces["windows"], source=_REPEATED)[is_later]
+    copies = records_of(VERDICT, first=pieces["first"], windows=pieces["windows"], source=REPEATED)[is_later]
 
     # Equal pieces are settled. The method compares the distinct ones of every anchor that has several.
     distinct = np.flatnonzero(~is_later & (pieces["lead"] != _SINGLE_WINDOW))
@@ -276,12 +182,12 @@ def _repeated_windows(method: Method, pieces: np.ndarray, texts: Texts) -> tuple
     """The runs of windows that have an earlier equal: the piece of each run, and its verdict."""
     classes = method.window_classes(texts, numbered(pieces["key"].copy()), pieces["lead"].astype(np.int64))
     shifts = ranges(0, pieces["windows"])
-    precedence = np.repeat(_precedence(pieces), pieces["windows"]) + (shifts if method.within_documents else 0)
+    precedence = np.repeat(_precedence(pieces), pieces["windows"]) + shifts
     repeats = np.flatnonzero(_least_of_class(classes, precedence) < precedence)
     owners = np.searchsorted(np.cumsum(pieces["windows"]), repeats, "right")
     runs = run_offsets(repeats - np.arange(len(repeats)) + owners)
     owners, shifts = owners[runs[:-1]], shifts[repeats[runs[:-1]]]
-    return owners, _records(_VERDICT, first=pieces["first"][owners] + shifts, windows=np.diff(runs), source=_REPEATED)
+    return owners, records_of(VERDICT, first=pieces["first"][owners] + shifts, windows=np.diff(runs), source=REPEATED)
 
 
 def _earliest_copies(pieces: np.ndarray, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -300,15 +206,3 @@ def _least_of_class(classes: np.ndarray, values: np.ndarray) -> np.ndarray:
     least = np.full(classes.max(initial=0) + 1, np.iinfo(np.int64).max)
     np.minimum.at(least, classes, values)
     return least[classes]
-
-
-def _in_steps(verdicts: np.ndarray) -> list[np.ndarray]:
-    return [verdicts[step] for step in slices(np.ones(len(verdicts)), _PIECES_PER_STEP)]
-
-
-def _records(layout: np.dtype, **fields: np.ndarray | int) -> np.ndarray:
-    """Records of the given fields, as many as the first has values; wider integers keep their low bits."""
-    records = np.zeros(len(next(iter(fields.values()), ())), layout)
-    for name, values in fields.items():
-        records[name] = values
-    return records

@@ -14,6 +14,14 @@ from colophon.llm.texts import Texts
 PARCEL_SCHEMA = "address int, sender int, records binary, text binary"
 
 
+def records_of(layout: np.dtype, **fields: np.ndarray | int) -> np.ndarray:
+    """Records of the given fields, as many as the first has values; wider integers keep their low bits."""
+    records = np.zeros(len(next(iter(fields.values()), ())), layout)
+    for name, values in fields.items():
+        records[name] = values
+    return records
+
+
 def parcels(sender: int, addresses: np.ndarray, records: np.ndarray, texts: Texts | None = None) -> pa.Table:
     """One row for each distinct address, with its records. If they have texts, both are zipped."""
     order = np.argsort(addresses, kind="stable")

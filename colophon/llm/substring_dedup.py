@@ -7,13 +7,15 @@ overlap, and fuse into maximal exact repeats.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from colophon.llm.anchored_repeats import PACK_BYTES, Anchors, Units, remove_repeats
+from colophon.llm.anchored_repeats import Anchors, find_repeats
 from colophon.llm.arrays import numbered, owners, ranges, rolling_hashes
+from colophon.llm.packs import PACK_BYTES, Units, remove_repeats
 from colophon.llm.texts import AS_WRITTEN, Texts
 
 MAX_WINDOW = 1_000
@@ -32,7 +34,8 @@ def remove_repeated_words(docs: DataFrame, window: int = 20, pack_bytes: int = P
     """
     if not 1 <= window <= MAX_WINDOW:
         raise ValueError(f"A window has 1 to {MAX_WINDOW} words")
-    cleaned = remove_repeats(docs, _BlockAnchors(window), pack_bytes)
+    method = _BlockAnchors(window)
+    cleaned = remove_repeats(docs, method.units, partial(find_repeats, method), window, pack_bytes)
     text = F.rtrim(F.col("kept").cast("string"))
     return cleaned.select("doc_id", F.col("n_units").alias("n_words"), "spans", text.alias("text"))
 
@@ -40,7 +43,6 @@ def remove_repeated_words(docs: DataFrame, window: int = 20, pack_bytes: int = P
 @dataclass(frozen=True)
 class _BlockAnchors:
     window: int
-    within_documents: bool = True
 
     @property
     def block(self) -> int:

@@ -1,25 +1,52 @@
 """Remove byte strings that occur in an earlier document, found with suffix arrays.
 
-One suffix array of a whole corpus fits no machine. So the corpus is sharded by content: a window
-goes to the shard of its minimizer, the least hash among its substrings of about half its length,
-and equal windows therefore meet. Each shard's distinct pieces get a suffix array, in which equal
-windows are neighbours.
+One suffix array of a whole corpus fits no machine, so the corpus is sharded by content:
+
+1. Packs report their minimizers. Each minimizer that occurs twice gets a *home*, the first block of
+   text that has it. Equal windows have the same minimizer, and therefore the same home.
+2. Consecutive windows with one home travel to its shard as one *stretch*. So a copied passage moves
+   in few parts, and arrives beside its original.
+3. Each shard gets a suffix array, in which equal windows are neighbours. Nothing else removes a byte.
+
+The shard of a frequent minimizer is dealt to the leaves of a tree, each of a bounded size. The windows
+that are the earliest in their leaf move up, in shards chosen by their own content, until they lose to
+an earlier one or reach the root. Neither many copies nor many contexts of a phrase make a large shard.
 """
 
+import math
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from colophon.llm.anchored_repeats import PACK_BYTES, Anchors, Units, remove_repeats
-from colophon.llm.arrays import GOLDEN, mix, offsets_of, ranges, run_offsets, slices
+from colophon.llm.arrays import mix, offsets_of, owners, ranges, run_offsets, slices
+from colophon.llm.minimizers import minimizer_runs
+from colophon.llm.packs import PACK_BYTES, REPEATED, VERDICT, Pack, Packs, Units, remove_repeats
+from colophon.llm.parcels import open_parcels, parcels, records_of
 from colophon.llm.suffix_sort import suffix_arrays
 from colophon.llm.texts import Texts, eight_bytes
 
 MIN_WINDOW, MAX_WINDOW = 8, 10_000
-_HASHING_BYTES = 1 << 15
+# A leaf gets so many occurrences of a minimizer at most, on average.
+LEAF_OCCURRENCES = 128
+# Each round moves the surviving windows up by so many levels of their binary tree.
+LEVELS_PER_ROUND = 10
+
+_ROOT = 1
+_HOME_BYTES = 512
+_STRETCH_WINDOWS = 4096
 _SORTING_BYTES = 1 << 19
+_MAILING_BYTES = 4 << 20
+
+_SIGHTING = np.dtype([("key", "<u4"), ("block", "<u2"), ("count", "u1")])
+_HOME = np.dtype([("key", "<u4"), ("pack", "<u4"), ("block", "<u2"), ("levels", "u1")])
+# Node ``n`` of a tree has the children ``2n`` and ``2n + 1``. ``first`` counts bytes from the start of the pack.
+_STRETCH = np.dtype(
+    [("shard", "<u4"), ("node", "<u8"), ("doc_id", "<i8"), ("pack", "<i4"), ("first", "<i4"), ("windows", "<i2")]
+)
 
 
 def remove_repeated_bytes(docs: DataFrame, window: int = 50, pack_bytes: int = PACK_BYTES) -> DataFrame:
@@ -34,74 +61,182 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 50, pack_bytes: int = P
     """
     if not MIN_WINDOW <= window <= MAX_WINDOW:
         raise ValueError(f"A window has {MIN_WINDOW} to {MAX_WINDOW} bytes")
-    return remove_repeats(docs, _SuffixShards(window), pack_bytes).withColumnRenamed("n_units", "n_bytes")
+    cleaned = remove_repeats(docs, _as_bytes, partial(_find_repeats, window), window, pack_bytes)
+    return cleaned.withColumnRenamed("n_units", "n_bytes")
+
+
+def _as_bytes(texts: Texts) -> Units:
+    return Units(texts, texts.offsets)
+
+
+def _find_repeats(window: int, packs: Packs) -> DataFrame:
+    most_leaves = packs.total_bytes // (window * LEAF_OCCURRENCES)
+    rounds = math.ceil(most_leaves.bit_length() / LEVELS_PER_ROUND)
+    search = _Search(window, packs.count, rounds * LEVELS_PER_ROUND)
+    mail = packs.deliver(packs.relay(packs.ask(search.sightings), search.homes), search.stretches)
+    for _ in range(rounds + 1):
+        mail = packs.relay(mail, search.settle)
+    return mail
 
 
 @dataclass(frozen=True)
-class _SuffixShards:
+class _Search:
+    """The passes of the search, in their order. No tree gets more than ``levels`` levels below its root."""
+
     window: int
-    within_documents: bool = False
-
-    def units(self, texts: Texts) -> Units:
-        return Units(texts, texts.offsets)
-
-    def anchors(self, units: Units) -> Anchors:
-        """The minimizers. Each answers for a run of consecutive windows that share it."""
-        minimizers, bounds = self._minimizers(units.texts.data), units.bounds
-        window_ends = np.maximum(bounds[1:] - self.window + 1, bounds[:-1])
-        is_edge = np.zeros(bounds[-1] + 1, bool)
-        is_edge[run_offsets(minimizers)] = is_edge[bounds] = is_edge[window_ends] = True
-        edges = np.flatnonzero(is_edge)
-        inside = edges[:-1] < np.repeat(window_ends, np.diff(np.searchsorted(edges, bounds)))
-        starts, ends = edges[:-1][inside], edges[1:][inside]
-
-        # Periodic text keeps its minimizer for ever, so long runs are cut.
-        cuts = (ends - starts + self.window - 1) // self.window
-        first = np.repeat(starts, cuts) + ranges(0, cuts) * self.window
-        windows = np.minimum(np.repeat(ends, cuts) - first, self.window)
-        return Anchors(mix(minimizers[first]), np.ones(len(first), bool), first, windows, np.zeros(len(first), int))
-
-    def window_classes(self, pieces: Texts, anchors: np.ndarray, leads: np.ndarray) -> np.ndarray:
-        """Sort the suffixes of each shard, and compare the windows that follow each other."""
-        shards = run_offsets(anchors)
-        sizes, piece_counts = np.diff(pieces.offsets[shards]), np.diff(shards)
-        window_offsets = offsets_of(pieces.lengths - self.window + 1)
-        classes, used = np.empty(window_offsets[-1], np.int64), 0
+    addresses: int
+    levels: int
+
+    def sightings(self, pack: Pack) -> pa.Table:
+        """Each minimizer of a pack, with its first block and its count; a large count takes several records."""
+        runs = minimizer_runs(pack.units.texts, self.window)
+        order = np.argsort(runs.fingerprints)
+        fingerprints = runs.fingerprints[order]
+        is_first = np.ones(len(order), bool)
+        is_first[1:] = fingerprints[1:] != fingerprints[:-1]
+        is_first[:: np.iinfo(_SIGHTING["count"]).max] = True
+        starts = np.flatnonzero(is_first)
+        blocks = np.minimum.reduceat(runs.first[order], starts) // _HOME_BYTES
+        counts = np.diff(starts, append=len(order))
+        sightings = records_of(_SIGHTING, key=fingerprints[starts], block=blocks, count=counts)
+        return parcels(pack.address, self._address_of(fingerprints[starts]), sightings)
+
+    def homes(self, mail: pa.Table) -> pa.Table:
+        """The home and the height of the tree of each minimizer that occurs twice, for the packs that have it."""
+        sightings, senders, _ = open_parcels(mail, _SIGHTING)
+        order = np.argsort(sightings["key"])
+        sightings, senders = sightings.take(order), senders[order].astype(np.int64)
+        runs = run_offsets(sightings["key"])
+        totals = np.add.reduceat(sightings["count"], runs[:-1], dtype=np.int64)
+        shared = np.flatnonzero(totals > 1)
+        sizes = np.diff(runs)[shared]
+        places = np.minimum.reduceat(senders << 16 | sightings["block"], runs[:-1])[shared].repeat(sizes)
+        levels = np.ceil(np.log2(totals[shared] / LEAF_OCCURRENCES)).clip(0, self.levels).repeat(sizes)
+        asked = ranges(runs[shared], sizes)
+        homes = records_of(_HOME, key=sightings["key"][asked], pack=places >> 16, block=places, levels=levels)
+        return parcels(mail["address"][0].as_py(), senders[asked], homes)
+
+    def stretches(self, pack: Pack, mail: pa.Table) -> pa.Table:
+        """The windows of a pack that have a home, each stretch for one leaf of that home's tree."""
+        homes, senders, _ = open_parcels(mail, _HOME)
+        runs = minimizer_runs(pack.units.texts, self.window)
+        asked = self._address_of(runs.fingerprints) << 32 | runs.fingerprints & 0xFFFFFFFF
+        found = pc.index_in(asked, pa.array(senders.astype(np.uint64) << 32 | homes["key"])).fill_null(-1).to_numpy()
+        homes, first, windows = homes.take(found[found >= 0]), runs.first[found >= 0], runs.windows[found >= 0]
+        trees = (homes["pack"].astype(np.uint64) << 16 | homes["block"]) << 8 | homes["levels"]
+
+        is_first = np.ones(len(first), bool)
+        is_first[1:] = (trees[1:] != trees[:-1]) | (np.diff(first) > windows[:-1])
+        is_first[1:] |= np.diff(first // _STRETCH_WINDOWS) > 0
+        starts = np.flatnonzero(is_first)
+        first, windows = first[starts], np.add.reduceat(windows, starts)
+        leaves = np.uint64(1) << homes["levels"][starts].astype(np.uint64)
+        nodes = leaves + mix(first.astype(np.uint64) | pack.address << 32) % leaves
+        doc_ids = pack.doc_ids[pack.units.text_numbers(first)]
+        stretches = records_of(_STRETCH, node=nodes, doc_id=doc_ids, pack=pack.address, first=first, windows=windows)
+        return self._mail(pack.address, stretches, trees[starts], pack.units.texts, first)
+
+    def settle(self, mail: pa.Table) -> pa.Table:
+        """One round: verdicts from the suffix arrays of an address, the windows that move up, and earlier verdicts."""
+        address, has_text = mail["address"][0].as_py(), mail["text"].is_valid()
+        stretches, _, data = open_parcels(mail.filter(has_text), _STRETCH)
+        texts = Texts(data, offsets_of(stretches["windows"] + (self.window - 1)))
+        # The order is total, so a retried task lets the same windows move up.
+        order = np.lexsort([stretches[name] for name in ("first", "pack", "doc_id", "shard")])
+        shards = run_offsets(stretches["shard"][order])
+        sizes, counts = np.diff(offsets_of(texts.lengths[order])[shards]), np.diff(shards)
+
+        lone = order[shards[:-1][sizes == self.window]]
+        rising = [texts.offsets[lone[stretches["node"][lone] != _ROOT]]]
+        receivers, verdicts = [stretches["pack"][:0]], [records_of(VERDICT)]
         # Shards of like size take about as many steps, so they are sorted together.
-        by_size = np.argsort(sizes)
+        by_size = np.argsort(sizes)[len(lone) :]
         for part in slices(sizes[by_size], _SORTING_BYTES):
             chosen = by_size[part]
-            numbers = ranges(shards[chosen], piece_counts[chosen])
-            found = self._equal_neighbours(pieces.take(numbers), offsets_of(sizes[chosen]))
-            classes[ranges(window_offsets[numbers], np.diff(window_offsets)[numbers])] = used + found
-            used += len(found)
-        return classes
-
-    def _equal_neighbours(self, pieces: Texts, shard_offsets: np.ndarray) -> np.ndarray:
-        starts = ranges(pieces.offsets[:-1], pieces.lengths - self.window + 1)
-        window_numbers = np.full(len(pieces.data), -1)
-        window_numbers[starts] = np.arange(len(starts))
-        suffixes = suffix_arrays(Texts(pieces.data, shard_offsets))
-        suffixes = suffixes[window_numbers[suffixes] >= 0]
-        windows = sliding_window_view(pieces.data, self.window)[suffixes]
-        classes = np.empty(len(starts), np.int64)
-        classes[window_numbers[suffixes]] = offsets_of((windows[1:] != windows[:-1]).any(axis=1))
-        return classes
-
-    def _minimizers(self, data: np.ndarray) -> np.ndarray:
-        """For the window at each position, the least hash of its substrings of a fixed length."""
-        length = max(self.window // 16, 1) * 8
-        choices, limbs = self.window - length + 1, eight_bytes(data)
-        minimizers = np.empty(max(len(data) - self.window + 1, 0), np.uint64)
-        for start in range(0, len(minimizers), _HASHING_BYTES):
-            stop = min(start + _HASHING_BYTES, len(minimizers))
-            mixed, count = mix(limbs[start : stop + self.window - 8].copy()), stop - start + choices - 1
-            least = mixed[:count]
-            for shift in range(8, length, 8):
-                least = least * GOLDEN + mixed[shift : shift + count]
-            covered = 1
-            while covered < choices:
-                reach = min(covered, choices - covered)
-                least, covered = np.minimum(least[:-reach], least[reach:]), covered + reach
-            minimizers[start:stop] = least
-        return minimizers
+            numbers = order[ranges(shards[chosen], counts[chosen])]
+            earliest = earliest_windows(texts.take(numbers), offsets_of(counts[chosen]), self.window)
+            packs, decided, survivors = _judge(stretches.take(numbers), earliest)
+            receivers.append(packs)
+            verdicts.append(decided)
+            rising.append(ranges(texts.offsets[numbers], stretches["windows"][numbers])[survivors])
+
+        settled = parcels(address, np.concatenate(receivers), np.concatenate(verdicts))
+        forwarded = mail.filter(pc.invert(has_text)).cast(settled.schema)
+        return pa.concat_tables([forwarded, settled, self._move_up(address, stretches, texts, np.concatenate(rising))])
+
+    def _move_up(self, sender: int, stretches: np.ndarray, texts: Texts, starts: np.ndarray) -> pa.Table:
+        numbers = np.searchsorted(texts.offsets, starts, "right") - 1
+        singles = stretches.take(numbers)
+        singles["first"] += starts - texts.offsets[numbers]
+        singles["node"], singles["windows"] = np.maximum(singles["node"] >> LEVELS_PER_ROUND, _ROOT), 1
+        limbs, contents = eight_bytes(texts.data), np.zeros(len(starts), np.uint64)
+        for shift in _limb_shifts(self.window):
+            contents = mix(contents + limbs[starts + shift])
+        return self._mail(sender, singles, contents, texts, starts)
+
+    def _mail(
+        self, sender: int, stretches: np.ndarray, trees: np.ndarray, texts: Texts, starts: np.ndarray
+    ) -> pa.Table:
+        """Stretches, with their text from ``starts`` on, for the shard of their node in their tree."""
+        stretches["shard"] = shards = mix(mix(trees) + stretches["node"])
+        addresses, sizes = self._address_of(shards), stretches["windows"] + (self.window - 1)
+        order = np.argsort(addresses, kind="stable")
+        mail = [parcels(sender, addresses[:0], stretches[:0])]
+        for step in slices(sizes[order], _MAILING_BYTES):
+            part = order[step]
+            text = texts.cut(starts[part], starts[part] + sizes[part])
+            mail.append(parcels(sender, addresses[part], stretches.take(part), text))
+        return pa.concat_tables(mail)
+
+    def _address_of(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes >> 32) * self.addresses >> 32
+
+
+def earliest_windows(texts: Texts, shards: np.ndarray, window: int) -> np.ndarray:
+    """For each window within a text, the number of the first equal one in its shard.
+
+    Shard ``i`` has texts ``shards[i]:shards[i + 1]``, and every text has a window.
+    """
+    counts = texts.lengths - window + 1
+    window_offsets, numbers = offsets_of(counts), np.full(len(texts.data), -1)
+    numbers[ranges(texts.offsets[:-1], counts)] = np.arange(window_offsets[-1])
+    suffixes = suffix_arrays(Texts(texts.data, texts.offsets[shards]))
+    suffixes = suffixes[numbers[suffixes] >= 0]
+
+    is_edge, limbs = np.zeros(len(suffixes) + 1, bool), eight_bytes(texts.data).copy()
+    is_edge[window_offsets[shards]] = True
+    for shift in _limb_shifts(window):
+        limb = limbs[shift:][suffixes]
+        is_edge[1:-1] |= limb[1:] != limb[:-1]
+    runs, numbers = np.flatnonzero(is_edge), numbers[suffixes]
+    earliest = np.empty_like(numbers)
+    earliest[numbers] = np.minimum.reduceat(numbers, runs[:-1]).repeat(np.diff(runs))
+    return earliest
+
+
+def _judge(stretches: np.ndarray, earliest: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The packs that get verdicts, those verdicts, and the numbers of the windows that remain open.
+
+    A window is repeated if its earliest equal has a smaller ``doc_id``. Below the root the others are
+    open, and of those that are equal in one pack, the first moves up and the rest follow it.
+    """
+    owner, first = owners(stretches["windows"]), ranges(stretches["first"], stretches["windows"])
+    doc_ids = stretches["doc_id"].repeat(stretches["windows"])
+    is_decided = doc_ids[earliest] < doc_ids
+    undecided = np.flatnonzero(~is_decided & (stretches["node"] != _ROOT)[owner])
+    keys = earliest[undecided] << 32 | stretches["pack"][owner[undecided]]
+    _, leaders, followed = np.unique(keys, return_index=True, return_inverse=True)
+    survivors, distances = undecided[leaders], np.zeros_like(first)
+    distances[undecided] = first[survivors[followed]] - first[undecided]
+
+    decided = np.flatnonzero(is_decided | (distances != 0))
+    runs = run_offsets((decided - np.arange(len(decided)) + owner[decided] << 32) + distances[decided])
+    heads = decided[runs[:-1]]
+    sources = np.where(distances[heads] == 0, REPEATED, first[heads] + distances[heads])
+    verdicts = records_of(VERDICT, first=first[heads], windows=np.diff(runs), source=sources)
+    return stretches["pack"][owner[heads]], verdicts, survivors
+
+
+def _limb_shifts(window: int) -> list[int]:
+    """Where the runs of eight bytes start that together cover a window."""
+    return [*range(0, window - 8, 8), window - 8]

@@ -9,7 +9,8 @@ Suffixes with the same context form a group.
    where a smaller suffix starts whose rank is known by then.
 
 Many strings are sorted side by side, one group of each per step, so that every step works on arrays.
-Within a step members are ordered by numpy's sort, where the original scans them one by one.
+Each suffix is visited once in either phase and moves at most one other. A step orders its members by
+counting passes and never by comparison, so the work is linear in the text.
 """
 
 import numpy as np
@@ -24,66 +25,85 @@ def suffix_arrays(strings: Texts) -> np.ndarray:
     floors, tops, visits = strings.offsets[:-1], strings.offsets[1:], []
     while (unfinished := tops > floors).any():
         floors, tops = floors[unfinished], tops[unfinished]
-        bottoms = groups.bottom[groups.members[tops - 1]]
-        slots = ranges(bottoms, tops - bottoms)
-        visits.append((slots, *groups.visit(np.sort(groups.members[slots]))))
+        bottoms = groups.bottom_under[tops]
+        visits.append((floors, bottoms, tops - bottoms, *groups.visit(bottoms)))
         tops = bottoms
 
-    order, ranks = np.empty(size, np.int64), np.full(size + 1, -1)
-    for slots, members, repeats, rest in reversed(visits):
+    # Ranks count from 1 in each string; the empty suffix has 0.
+    order, ranks = np.empty(size, np.int64), np.zeros(size + 1, np.int32)
+    for floors, bottoms, counts, members, repeats, rest in reversed(visits):
         # The rest is smaller than the context, so a suffix is the larger the more often its context repeats.
-        ordered = members[np.argsort((groups.bottom[members] + repeats) * (size + 1) + ranks[rest])]
-        order[slots], ranks[ordered] = ordered, slots
+        ordered, slots = members[_counting_order(owners(counts), repeats, ranks[rest])], ranges(bottoms, counts)
+        order[slots], ranks[ordered] = ordered, slots - (floors - 1).repeat(counts)
     return order
 
 
+def _counting_order(*keys: np.ndarray) -> np.ndarray:
+    """The stable order by integer keys from 0, the first foremost. numpy sorts single bytes by counting."""
+    digits = [
+        (key >> shift).astype(np.uint8)
+        for key in reversed(keys)
+        for shift in range(0, int(key.max(initial=0)).bit_length(), 8)
+    ]
+    return np.lexsort(digits) if digits else np.arange(len(keys[0]))
+
+
 class _Groups:
-    """Suffixes in the order of their contexts. A group fills the slots of ``members`` from its ``bottom`` on.
+    """Suffixes in the order of their contexts. A group owns the slots from its bottom up to its top.
 
+    Each group lists its founding members in text order; those that have moved on are skipped at its visit.
     The suffixes not yet visited are linked in text order. Position ``len(data)`` stands for no suffix.
     """
 
     def __init__(self, strings: Texts):
         self._none = size = len(strings.data)
-        contexts = owners(strings.lengths) << 8 | strings.data
-        self.members = np.argsort(contexts)
-        runs = run_offsets(contexts[self.members])
-        self._slot, self.bottom, self._top = np.empty((3, size), np.int64)
-        self._slot[self.members] = np.arange(size)
-        self.bottom[self.members] = np.repeat(runs[:-1], np.diff(runs))
-        self._top[runs[:-1]] = runs[1:]
+        self._bottom, self.bottom_under, self._top, self._list_start, self._founders = np.empty((5, size + 1), np.int64)
+        self._lists, self._listed = np.empty(2 * size, np.int64), 0
         self._previous, self._next = np.arange(-1, size), np.arange(1, size + 2)
         self._previous[strings.offsets] = self._next[strings.offsets - 1] = self._none
+        numbers = owners(strings.lengths)
+        suffixes = _counting_order(numbers, strings.data)
+        runs = run_offsets(numbers << 8 | strings.data[suffixes])
+        self._found(suffixes, runs, runs[:-1])
 
-    def visit(self, members: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Retire the members of the highest groups, given in text order.
+    def visit(self, bottoms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Retire the highest group of some strings.
 
-        Returns them, how often the context of each repeats, and where the rest of the suffix starts.
+        Returns their members, how often the context of each repeats, and where the rest of the suffix starts.
         """
+        founders = self._founders[bottoms]
+        members = self._lists[ranges(self._list_start[bottoms], founders)]
+        members = members[self._bottom[members] == bottoms.repeat(founders)]
+        previous = self._previous[members]
         is_edge = np.ones(len(members) + 1, bool)
-        is_edge[1:-1] = self._previous[members[1:]] != members[:-1]
+        is_edge[1:-1] = previous[1:] != members[:-1]
         runs = is_edge.nonzero()[0]
-        lengths = runs[1:] - runs[:-1]
-        smaller, rest = self._previous[members[runs[:-1]]], self._next[members[runs[1:] - 1]]
+        lengths, last = runs[1:] - runs[:-1], runs[1:] - 1
+        smaller, rest = previous[runs[:-1]], self._next[members[last]]
         self._next[smaller], self._previous[rest] = rest, smaller
         exists = smaller != self._none
-        self._promote(smaller[exists], lengths[exists])
-        return members, runs[1:].repeat(lengths) - np.arange(len(members)), rest.repeat(lengths)
-
-    def _promote(self, suffixes: np.ndarray, appended: np.ndarray) -> None:
-        """Move suffixes into new groups at the top of their old ones; more appended contexts rank higher."""
-        keys = self.bottom[suffixes] << 32 | appended
-        order = keys.argsort()
-        suffixes, keys = suffixes[order], keys[order]
-        old, new = run_offsets(keys >> 32), run_offsets(keys)
-        bottoms, leaving = keys[old[:-1]] >> 32, old[1:] - old[:-1]
-        self._top[bottoms] = tops = self._top[bottoms] - leaving
-        targets = ranges(tops, leaving)
-        self.bottom[suffixes] = targets[new[:-1]].repeat(new[1:] - new[:-1])
-        self._top[targets[new[:-1]]] = targets[new[1:] - 1] + 1
-
-        occupants, vacated = self.members[targets], self._slot[suffixes]
-        self._slot[suffixes] = self._none
-        displaced, vacated = occupants[self._slot[occupants] != self._none], vacated[vacated < tops.repeat(leaving)]
-        self.members[vacated], self._slot[displaced] = displaced, vacated
-        self.members[targets], self._slot[suffixes] = suffixes, targets
+        self._promote(smaller[exists], lengths[exists] - 1)
+        return members, last.repeat(lengths) - np.arange(len(members)), rest.repeat(lengths)
+
+    def _promote(self, suffixes: np.ndarray, repeats: np.ndarray) -> None:
+        """Move suffixes into new groups at the top of their old ones; more repeats of the new context rank higher."""
+        bottoms = self._bottom[suffixes]
+        order = _counting_order(bottoms, repeats)
+        keys = (bottoms << 32 | repeats)[order]
+        new = run_offsets(keys)
+        bottoms = keys[new[:-1]] >> 32
+        old = run_offsets(bottoms)
+        bottoms, starts, ends = bottoms[old[:-1]], new[old[:-1]], new[old[1:]]
+        self._top[bottoms] = tops = self._top[bottoms] - (ends - starts)
+        remains = tops > bottoms
+        self.bottom_under[tops[remains]] = bottoms[remains]
+        self._found(suffixes[order], new, new[:-1] + (tops - starts).repeat(old[1:] - old[:-1]))
+
+    def _found(self, suffixes: np.ndarray, runs: np.ndarray, bottoms: np.ndarray) -> None:
+        """Make a group of each run of suffixes."""
+        sizes = runs[1:] - runs[:-1]
+        self._top[bottoms] = tops = bottoms + sizes
+        self.bottom_under[tops], self._bottom[suffixes] = bottoms, bottoms.repeat(sizes)
+        self._list_start[bottoms], self._founders[bottoms] = self._listed + runs[:-1], sizes
+        self._lists[self._listed : self._listed + len(suffixes)] = suffixes
+        self._listed += len(suffixes)

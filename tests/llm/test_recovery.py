@@ -9,6 +9,7 @@ from colophon.llm.exact_dedup import find_exact_duplicates
 from colophon.llm.importance import resample_documents
 from colophon.llm.merkle import write_manifest
 from colophon.llm.substring_dedup import remove_repeated_words
+from colophon.llm.suffix_dedup import remove_repeated_bytes
 from colophon.llm.warc import ArchiveOptions, read_archives, write_archives
 from tests.llm import merkle_by_hand
 from tests.llm.corpora import bag, documents, prose
@@ -48,6 +49,7 @@ def test_retried_tasks_archive_each_page_once(spark, tmp_path, docs, interrupted
 def test_repeats_do_not_depend_on_how_packs_are_recomputed(docs, interrupted):
     shuffled = interrupted.sortWithinPartitions("text")
     assert bag(remove_repeated_words(shuffled), "doc_id", "text") == bag(remove_repeated_words(docs), "doc_id", "text")
+    assert bag(remove_repeated_bytes(shuffled), "doc_id", "kept") == bag(remove_repeated_bytes(docs), "doc_id", "kept")
 
 
 def test_retried_tasks_give_each_leaf_one_position(tmp_path, docs, interrupted):

@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from colophon.llm import anchored_repeats
+from colophon.llm import packs
 from colophon.llm.exact_dedup import drop_exact_duplicates
 from colophon.llm.near_dedup import drop_near_duplicates
 from colophon.llm.substring_dedup import remove_repeated_words
@@ -22,13 +22,13 @@ def test_a_pack_holds_one_row_for_all_copies(spark, monkeypatch, remove, kept):
     def results(rows) -> Counter:
         return bag(remove(documents(spark, rows), pack_bytes=200_000).selectExpr("doc_id", f"string({kept}) AS kept"))
 
-    class SmallPack(anchored_repeats._Pack):
+    class SmallPack(packs.Pack):
         def __init__(self, rows, *arguments):
             if len(rows) > 4:
                 raise MemoryError("the copies met in one pack")
             super().__init__(rows, *arguments)
 
-    monkeypatch.setattr(anchored_repeats, "_Pack", SmallPack)
+    monkeypatch.setattr(packs, "Pack", SmallPack)
     rows = [(1, TEXT), (2, None), (None, f"{TEXT} {OTHER}")]
     expected = {row: COPIES if row[0] is None else 1 for row in results(rows)}
     assert results(rows + rows[-1:] * (COPIES - 1)) == expected

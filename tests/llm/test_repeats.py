@@ -3,12 +3,13 @@ from collections import Counter
 from hashlib import sha256
 from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from colophon.llm import plans
+from colophon.llm import plans, suffix_dedup
 from colophon.llm.anchored_repeats import FREQUENT_ABOVE
 from colophon.llm.substring_dedup import remove_repeated_words
 from colophon.llm.suffix_dedup import remove_repeated_bytes
@@ -78,6 +79,18 @@ def test_lyndon_grouping_sorts_suffixes(values):
     assert suffix_arrays(strings).tolist() == expected
 
 
+def test_lyndon_grouping_sorts_strings_whose_ranks_take_three_bytes():
+    generator = random.Random(0)
+    values = [bytes(generator.choices(b"abc", k=70_000)), b"ab" * 300 + b"a" * 300 + b"ab" * 400]
+    strings = Texts.of(pa.array(values, pa.binary()))
+    expected = [
+        origin + start
+        for value, origin in zip(values, strings.offsets)
+        for start in sorted(range(len(value)), key=lambda start: value[start : start + 2_000])
+    ]
+    assert suffix_arrays(strings).tolist() == expected
+
+
 @pytest.mark.parametrize("window", [1, 7, 20])
 def test_repeated_words_match_brute_force(spark, window):
     rows = patchwork(window) + odd_rows()
@@ -92,6 +105,34 @@ def test_repeated_bytes_match_brute_force(spark, window):
     assert actual(remove_repeated_bytes(docs, window, pack_bytes=8_000)) == expected_bytes(rows, window)
 
 
+def test_only_suffix_arrays_remove_bytes(spark, monkeypatch):
+    def all_distinct(texts, shards, window):
+        return np.arange((texts.lengths - window + 1).sum())
+
+    monkeypatch.setattr(suffix_dedup, "earliest_windows", all_distinct)
+    copies = [(-doc_id, prose(random.Random(0), 40)) for doc_id in range(1, 3 * suffix_dedup.LEAF_OCCURRENCES)]
+    assert remove_repeated_bytes(documents(spark, patchwork(0) + copies)).where("size(spans) > 0").count() == 0
+
+
+def test_copies_and_frequent_phrases_make_no_large_shard(spark, monkeypatch):
+    def sort_small_shards(strings):
+        if strings.lengths.max() > 8_000:
+            raise MemoryError("popular text met in one shard")
+        return suffix_arrays(strings)
+
+    monkeypatch.setattr(suffix_dedup, "suffix_arrays", sort_small_shards)
+    monkeypatch.setattr(suffix_dedup, "LEAF_OCCURRENCES", 8)
+    monkeypatch.setattr(suffix_dedup, "LEVELS_PER_ROUND", 3)
+    generator = random.Random(3)
+    copy, phrase = prose(generator, 30), prose(generator, 14)
+    texts = [copy] * 1_500 + [f"{prose(generator, 6)} {phrase} {prose(generator, 6)}" for _ in range(1_500)]
+    rows = list(zip(generator.sample(range(2, 10**6), len(texts)), texts))
+    # Equal windows under one id, in one pack and in several, which lose only near the root or not at all.
+    rows += [(doc_id, f"{number} {'xy' * 900}{'z' * 1_800}") for doc_id in (1, None) for number in range(4)]
+    rows += [(0, "z" * 50)]
+    assert actual(remove_repeated_bytes(documents(spark, rows), pack_bytes=50_000)) == expected_bytes(rows, 50)
+
+
 def test_very_long_and_periodic_texts(spark):
     sentence = prose(random.Random(1), 33) + " "
     rows = [(1, "a" * 60), (2, "b" * 200_000), (3, "ab " * 70_000 + "a" * 90_000), (4, sentence[:120])]
@@ -109,11 +150,14 @@ def test_tables_without_any_window(spark, remove):
         remove(documents(spark, []), window=0)
 
 
-def test_documents_are_shuffled_once_for_all_three_passes(spark, data_dir):
-    cleaned = remove_repeated_words(plans.read_table(spark, data_dir, "documents"))
+@pytest.mark.parametrize("remove", [remove_repeated_words, remove_repeated_bytes])
+def test_documents_are_shuffled_once_for_all_three_passes(spark, data_dir, remove):
+    cleaned = remove(plans.read_table(spark, data_dir, "documents"))
     cleaned.collect()
     final_plan = cleaned._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert (final_plan.count("FileScan"), final_plan.count("ReusedExchange")) == (1, 2)
+    # Every shuffle is sized from the input, and none from the session's number of partitions.
+    assert "ENSURE_REQUIREMENTS" not in final_plan
 
 
 def test_plans_on_the_dataset(spark, data_dir, stored_rows):

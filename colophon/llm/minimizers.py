@@ -1,6 +1,6 @@
 """Keys that equal windows of bytes share, and that neighbouring windows mostly share too.
 
-The *minimizer* of a window is the least hash among its substrings of about half its length.
+The *minimizer* of a window is the least hash among its substrings of about two thirds of its length.
 """
 
 from dataclasses import dataclass
@@ -39,7 +39,7 @@ def minimizer_runs(texts: Texts, window: int) -> MinimizerRuns:
 
 
 def _minimizers(data: np.ndarray, window: int) -> np.ndarray:
-    length = max(window // 16, 1) * 8
+    length = max(window // 12, 1) * 8
     choices, limbs = window - length + 1, eight_bytes(data)
     minimizers = np.empty(max(len(data) - window + 1, 0), np.uint64)
     for start in range(0, len(minimizers), _HASHING_BYTES):

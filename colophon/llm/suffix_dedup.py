@@ -146,11 +146,15 @@ class _Search:
         shards = run_offsets(stretches["shard"][order])
         sizes, counts = np.diff(offsets_of(texts.lengths[order])[shards]), np.diff(shards)
 
-        lone = order[shards[:-1][sizes == self.window]]
-        rising = [texts.offsets[lone[stretches["node"][lone] != _ROOT]]]
+        heads, tails = order[shards[:-1]], order[shards[1:] - 1]
+        is_open = np.maximum.reduceat(stretches["node"][order], shards[:-1]) > _ROOT
+        rising = [texts.offsets[heads[is_open & (sizes == self.window)]]]
+        # Nothing is decided about a lone window, nor at a root that has text of one document only.
+        has_rivals = stretches["doc_id"][heads] < stretches["doc_id"][tails]
+        contested = np.flatnonzero(has_rivals | is_open & (sizes > self.window))
         receivers, verdicts = [stretches["pack"][:0]], [records_of(VERDICT)]
         # Shards of like size take about as many steps, so they are sorted together.
-        by_size = np.argsort(sizes)[len(lone) :]
+        by_size = contested[np.argsort(sizes[contested])]
         for part in slices(sizes[by_size], _SORTING_BYTES):
             chosen = by_size[part]
             numbers = order[ranges(shards[chosen], counts[chosen])]

@@ -20,12 +20,12 @@ from colophon.llm.texts import Texts
 
 
 def suffix_arrays(strings: Texts) -> np.ndarray:
-    """The suffix array of each string, one after the other, as positions in ``strings.data``."""
+    """The suffix array of each string, one after the other, as positions in ``strings.data`` of under 1 GB."""
     groups, size = _Groups(strings), len(strings.data)
     floors, tops, visits = strings.offsets[:-1], strings.offsets[1:], []
     while (unfinished := tops > floors).any():
         floors, tops = floors[unfinished], tops[unfinished]
-        bottoms = groups.bottom_under[tops]
+        bottoms = groups.bottom_under[tops].astype(int)
         visits.append((floors, bottoms, tops - bottoms, *groups.visit(bottoms)))
         tops = bottoms
 
@@ -57,9 +57,11 @@ class _Groups:
 
     def __init__(self, strings: Texts):
         self._none = size = len(strings.data)
-        self._bottom, self.bottom_under, self._top, self._list_start, self._founders = np.empty((5, size + 1), np.int64)
-        self._lists, self._listed = np.empty(2 * size, np.int64), 0
-        self._previous, self._next = np.arange(-1, size), np.arange(1, size + 2)
+        # What is known of one suffix, or of one slot, lies side by side and is fetched from memory together.
+        self._bottom, self._previous, self._next = np.empty((size + 1, 3), np.int32).T
+        self.bottom_under, self._top, self._list_start, self._founders = np.empty((size + 1, 4), np.int32).T
+        self._lists, self._listed = np.empty(2 * size, np.int32), 0
+        self._previous[:], self._next[:] = np.arange(-1, size, dtype=np.int32), np.arange(1, size + 2, dtype=np.int32)
         self._previous[strings.offsets] = self._next[strings.offsets - 1] = self._none
         numbers = owners(strings.lengths)
         suffixes = _counting_order(numbers, strings.data)
@@ -71,15 +73,15 @@ class _Groups:
 
         Returns their members, how often the context of each repeats, and where the rest of the suffix starts.
         """
-        founders = self._founders[bottoms]
-        members = self._lists[ranges(self._list_start[bottoms], founders)]
-        members = members[self._bottom[members] == bottoms.repeat(founders)]
+        founders = self._founders[bottoms].astype(int)
+        members = self._lists[ranges(self._list_start[bottoms], founders)].astype(int)
+        members = members.compress(self._bottom[members] == bottoms.repeat(founders))
         previous = self._previous[members]
         is_edge = np.ones(len(members) + 1, bool)
         is_edge[1:-1] = previous[1:] != members[:-1]
         runs = is_edge.nonzero()[0]
         lengths, last = runs[1:] - runs[:-1], runs[1:] - 1
-        smaller, rest = previous[runs[:-1]], self._next[members[last]]
+        smaller, rest = previous[runs[:-1]].astype(int), self._next[members[last]].astype(int)
         self._next[smaller], self._previous[rest] = rest, smaller
         exists = smaller != self._none
         self._promote(smaller[exists], lengths[exists] - 1)
@@ -89,7 +91,7 @@ class _Groups:
         """Move suffixes into new groups at the top of their old ones; more repeats of the new context rank higher."""
         bottoms = self._bottom[suffixes]
         order = _counting_order(bottoms, repeats)
-        keys = (bottoms << 32 | repeats)[order]
+        keys = (bottoms.astype(int) << 32 | repeats)[order]
         new = run_offsets(keys)
         bottoms = keys[new[:-1]] >> 32
         old = run_offsets(bottoms)

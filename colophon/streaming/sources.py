@@ -3,10 +3,12 @@
 A file whose name starts with a dot or an underscore counts as still being written, and is read once it is renamed.
 """
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from colophon.sources.files import escape_glob, relative_path
+from colophon.sources.files import escape_glob, relative_path, subfolders
 from colophon.sources.folders import index_lines
 from colophon.sources.text_files import piece_options, plain_lines, whole_texts, zipped_lines
 
@@ -26,12 +28,25 @@ def index_stream(spark: SparkSession, root: str, files_per_batch: int = DEFAULT_
     """The ``index_lines`` of each file that lands in a subfolder of the index dump.
 
     A file is read in one batch, so the row that reports its ``file_fault`` comes together with all its lines.
+    ``root`` must exist. A subfolder whose name starts with a dot or an underscore is watched only if it is there when
+    the stream starts.
     """
+    watched, file_path = _with_hidden_folders(spark, root), F.col("_metadata.file_path")
 
     def scan(**options: str) -> DataFrame:
         reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, **options)
-        return reader.format("text").load(f"{escape_glob(root)}/*/*")
+        return reader.format("text").load(watched).where(relative_path(spark, root, file_path).contains("/"))
 
-    file_path = F.col("_metadata.file_path")
     lines = zipped_lines(scan(**piece_options(spark)), file_path).union(plain_lines(scan(), file_path))
     return index_lines(lines, root)
+
+
+def _with_hidden_folders(spark: SparkSession, root: str) -> str:
+    """A pattern that names a folder, and those of its subfolders that Spark's listing would pass over.
+
+    It has no wildcard, since Hadoop cannot match one against a name with a colon.
+    """
+    hidden = [escape_glob(name) for name in subfolders(spark, root) if name.startswith((".", "_"))]
+    # Expanding the braces takes off one level of escapes.
+    choices = "".join(",/" + re.sub(r"([\\{},])", r"\\\1", name) for name in hidden)
+    return escape_glob(root) + (f"{{{choices}}}" if hidden else "")

@@ -215,3 +215,21 @@ def test_landing_folders_feed_the_streams(spark, table, tmp_path):
     assert values_of(spark.table(table), "work_id", "updated_date", "doi") == [("W1", date(2024, 7, 2), "10.1/49")]
     for name in (table, f"{table}_works"):
         assert values_of(spark.table(quarantine_table(name)), "reason") == [("damaged file",)]
+
+
+def test_the_index_stream_reads_subfolders_of_any_name_once(spark, tmp_path):
+    dump, output = tmp_path / "dump [1]", str(tmp_path / "lines")
+
+    def land_and_run(folders):
+        for folder in folders:
+            (dump / folder).mkdir(parents=True)
+            (dump / folder / "part.gz").write_bytes(gzip.compress(f"{folder}\n".encode()))
+            (dump / folder / "_unfinished.gz").write_bytes(b"")
+        (dump / "leftover.jsonl").write_text("in no folder\n")
+        writer = sources.index_stream(spark, str(dump)).writeStream.trigger(availableNow=True)
+        writer.start(output, checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
+        return values_of(spark.read.parquet(output), "folder", "line_text")
+
+    first, second = ["2024-01-01T10:30", "updated_date=2024-01-02", "a*b"], ["_finished", "_x,{y}[z]", "12:00"]
+    assert land_and_run(first) == sorted(zip(first, first))
+    assert land_and_run(second) == sorted(zip(first + second, first + second))

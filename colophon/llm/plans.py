@@ -78,7 +78,10 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's strong findings counted and digested, and all its findings as ``kind:start:end``."""
+    """Each document's strong findings counted and digested, and all its findings as ``kind:start:end``.
+
+    A strong finding spans the whole match of its pattern, so an assignment runs from its key to the end of its value.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda found: found["kind"].isin(*kinds))
@@ -86,7 +89,7 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(findings: Column) -> Column:
         return F.array_join(F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")
 
-    return find_secrets(read_table(spark, data_dir, "documents")).select(
+    return find_secrets(read_table(spark, data_dir, "documents"), whole_matches=True).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in STRONG_KINDS),
         F.sha2(listed(of_kinds(*STRONG_KINDS)), 256).alias("base_sha256"),

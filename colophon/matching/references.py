@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from colophon.functions.expressions import literals
 from colophon.functions.text import plain_sql
-from colophon.operators.joins import join_many, lookup
+from colophon.operators.joins import join_many, lookup, shuffled
 from colophon.sources.workspace import materialize, materialize_with
 
 # The points that a work gains for each field, times the share of its words that a reference quotes.
@@ -88,6 +88,7 @@ def match_by_text(works: DataFrame) -> DataFrame:
     The rarest clues are followed first and set the points to reach. All other clues are followed next,
     and each work that they lead to is scored unless it provably falls short of those points. Where a clue
     is common, the text's rarest words lead to the same candidates without a look at all works that share the clue.
+    Both sides of every join grow with the input, so none is broadcast.
     """
     works = materialize(works)
     targets = materialize(_citable_words(works).withColumn("work_bits", _work_bits()))
@@ -95,20 +96,20 @@ def match_by_text(works: DataFrame) -> DataFrame:
     texts = materialize(texts.select(*_REFERENCE_KEY, _words_of("entry.unstructured").alias("text")))
 
     index = materialize(_work_clues(targets))
-    known = lookup(_text_clues(texts), index.groupBy("clue").count(), ["clue"])
+    known = lookup(_text_clues(texts), shuffled(index.groupBy("clue").count()), ["clue"])
     rarity = F.row_number().over(Window.partitionBy(*_REFERENCE_KEY, "kind").orderBy("count", "clue"))
     is_rarest = (rarity <= _CLUES_PER_KIND) & (F.col("count") <= _FEW_WORKS)
     clues = materialize(known.select(*_REFERENCE_KEY, "clue", "count", is_rarest.alias("is_rarest")))
 
     def scored(hits: DataFrame) -> DataFrame:
         candidates = materialize(hits.select(*_REFERENCE_KEY, "doi").distinct())
-        compared = texts.join(lookup(candidates, targets, ["doi"]), _REFERENCE_KEY, "left")
+        compared = shuffled(texts).join(lookup(candidates, shuffled(targets), ["doi"]), _REFERENCE_KEY, "left")
         return compared.withColumn("points", _evidence_points())
 
-    first = scored(join_many(clues.where("is_rarest"), index.select("clue", "doi"), ["clue"]))
+    first = scored(join_many(clues.where("is_rarest"), shuffled(index.select("clue", "doi")), ["clue"]))
     first = materialize(first.select(*_REFERENCE_KEY, "doi", "points", _text_bits().alias("text_bits")))
     bars = first.groupBy(*_REFERENCE_KEY, "text_bits").agg(F.expr(f"greatest(max(points), {MIN_POINTS}) AS bar"))
-    remaining = materialize(clues.where("NOT is_rarest").join(bars, _REFERENCE_KEY))
+    remaining = materialize(clues.where("NOT is_rarest").join(shuffled(bars), _REFERENCE_KEY))
     others = scored(_contenders(remaining, texts, targets, index))
 
     columns = [*_REFERENCE_KEY, "doi", "points"]
@@ -119,7 +120,7 @@ def match_by_text(works: DataFrame) -> DataFrame:
         F.expr("min_by(doi, (-points, doi)) != max_by(doi, (points, doi)) AS tied"),
     )
     accepted = f"points >= {MIN_POINTS} AND NOT tied"
-    return texts.join(best, _REFERENCE_KEY, "left").selectExpr(
+    return texts.join(shuffled(best), _REFERENCE_KEY, "left").selectExpr(
         *_REFERENCE_KEY,
         f"IF({accepted}, doi, NULL) AS matched_doi",
         f"IF({accepted}, points / {sum(EVIDENCE.values())}D, NULL) AS score",
@@ -130,24 +131,38 @@ def _contenders(clues: DataFrame, texts: DataFrame, targets: DataFrame, index: D
     """Each text with every work that has one of its ``clues`` and may reach its ``bar``, by the cheaper of two ways."""
 
     def promising(probes: DataFrame, entries: DataFrame, key: str) -> DataFrame:
-        return join_many(probes, entries, [key]).where(_most_points() >= F.col("bar")).select(*_REFERENCE_KEY, "doi")
+        hits = join_many(probes, shuffled(entries), [key])
+        return hits.where(_most_points() >= F.col("bar")).select(*_REFERENCE_KEY, "doi")
 
     loads = clues.groupBy(*_REFERENCE_KEY, "text_bits", "bar").agg(F.sum("count").alias("load"))
     crowded, count = materialize_with(loads.where(F.col("load") > _CROWD), F.count("*"))
     if not count:
         return promising(clues, index, "clue")
-    spellings = materialize(_spellings(targets))
-    words = materialize(_indispensable_words(crowded.join(texts, _REFERENCE_KEY), spellings))
-    by_word = materialize(promising(words, spellings, "word").distinct()).join(clues, _REFERENCE_KEY)
-    sharing_a_clue = lookup(by_word, index.select("clue", "doi"), ["clue", "doi"], "left_semi")
-    by_clue = promising(materialize(clues.join(words, _REFERENCE_KEY, "left_anti")), index, "clue")
+    entries = _work_words(targets)
+    spellings = materialize(_spellings(entries))
+    words = materialize(_indispensable_words(crowded.join(shuffled(texts), _REFERENCE_KEY), spellings))
+    probes = materialize(join_many(words, shuffled(spellings.drop("count")), ["word"]).drop("word"))
+    by_word = materialize(promising(probes, entries, "full_word").distinct()).join(shuffled(clues), _REFERENCE_KEY)
+    sharing_a_clue = lookup(by_word, shuffled(index.select("clue", "doi")), ["clue", "doi"], "left_semi")
+    by_clue = promising(materialize(clues.join(shuffled(words), _REFERENCE_KEY, "left_anti")), index, "clue")
     return by_clue.union(sharing_a_clue.select(by_clue.columns))
 
 
-def _spellings(targets: DataFrame) -> DataFrame:
-    """Every ``word`` that a work accounts for: its own, and the short forms of those in its title and journal."""
-    short_forms = "flatten(transform(title || journal, w -> transform(sequence(1, length(w)), n -> left(w, n))))"
-    return targets.selectExpr("doi", "work_bits", f"explode(array_distinct({_own_words()} || {short_forms})) AS word")
+def _work_words(targets: DataFrame) -> DataFrame:
+    """Each ``full_word`` of a work. Those of its title and journal ``may_be_cut`` in a reference."""
+    words = f"explode(array_distinct(concat({', '.join(EVIDENCE)}, details))) AS full_word"
+    may_be_cut = "array_contains(title, full_word) OR array_contains(journal, full_word) AS may_be_cut"
+    return targets.selectExpr("*", words).selectExpr("doi", "work_bits", "full_word", may_be_cut)
+
+
+def _spellings(entries: DataFrame) -> DataFrame:
+    """Every ``word`` that may stand for a ``full_word``, with the ``count`` of works that have the latter.
+
+    Short forms are listed once for each distinct word, not for each work that uses it.
+    """
+    vocabulary = entries.groupBy("full_word").agg(F.count("*").alias("count"), F.max("may_be_cut").alias("may_be_cut"))
+    lengths = "explode(sequence(IF(may_be_cut, 1, length(full_word)), length(full_word))) AS letters"
+    return vocabulary.selectExpr("*", lengths).selectExpr("left(full_word, letters) AS word", "full_word", "count")
 
 
 def _indispensable_words(texts: DataFrame, spellings: DataFrame) -> DataFrame:
@@ -158,7 +173,8 @@ def _indispensable_words(texts: DataFrame, spellings: DataFrame) -> DataFrame:
     costly = f"filter(array_except(text, array({literals(_FILLER_WORDS)})), t -> t RLIKE '^(?![0-9]{{4}}.)(..|[0-9])')"
     needed = f"floor({sum(EVIDENCE.values())} - bar + 1e-5) + 1 AS needed"
     words = texts.selectExpr(*_REFERENCE_KEY, "text_bits", "bar", "load", needed, f"explode({costly}) AS word")
-    counted = lookup(materialize(words), spellings.groupBy("word").count(), ["word"], "left").fillna(0, "count")
+    counts = spellings.groupBy("word").agg(F.sum("count").alias("count"))
+    counted = lookup(materialize(words), shuffled(counts), ["word"], "left").fillna(0, "count")
     text = Window.partitionBy(*_REFERENCE_KEY)
     rarest = counted.withColumn("rarity", F.row_number().over(text.orderBy("count", "word"))).where("rarity <= needed")
     is_cheaper = (F.count("*").over(text) == F.col("needed")) & (F.sum("count").over(text) < F.col("load"))

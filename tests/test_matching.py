@@ -138,6 +138,20 @@ def test_a_title_phrase_of_all_works_does_not_pair_them_with_all_texts(spark, mo
     assert join_rows[-1] > 600 * len(matches)
 
 
+def test_free_text_matching_broadcasts_no_table(spark, configure, monkeypatch):
+    def article(n: int) -> dict:
+        work = {"DOI": f"10.1/{n}", "title": [f"A study of {n}moss on {n}stones"], "author": [{"family": f"{n}velm"}]}
+        text = f"{n}velm: A study of {n}moss on {n}stones. Annals (2019)"
+        return work | {"container-title": ["Annals"], "issued": dated(2019), "reference": [{"unstructured": text}]}
+
+    # Every table looks small enough to broadcast, and any broadcast fails.
+    configure("spark.sql.autoBroadcastJoinThreshold", "1g")
+    configure("spark.sql.maxBroadcastTableSize", 1)
+    monkeypatch.setattr(references, "_CROWD", 0)
+    matches = match_by_text(works_of(spark, list(map(article, range(40))), UNSTRUCTURED_FIELDS))
+    assert values_of(matches, "citing_doi", "matched_doi") == sorted((f"10.1/{n}", f"10.1/{n}") for n in range(40))
+
+
 def test_works_are_found_again_from_shortened_citations_of_them(spark, large_data_dir):
     works = Dataset(spark, large_data_dir).registry_works(*UNSTRUCTURED_FIELDS)
     text = "concat_ws(', ', get(author.family, 0), left(title, 50), container_title, volume, year(issued))"

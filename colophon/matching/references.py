@@ -93,10 +93,12 @@ def match_by_text(works: DataFrame) -> DataFrame:
     works = materialize(works)
     targets = materialize(_citable_words(works).withColumn("work_bits", _work_bits()))
     texts = _references_without_doi(works).where("trim(entry.unstructured) != ''")
-    texts = materialize(texts.select(*_REFERENCE_KEY, _words_of("entry.unstructured").alias("text")))
+    texts = texts.select(*_REFERENCE_KEY, _words_of("entry.unstructured").alias("text"))
+    texts = materialize(texts.withColumn("text_no", F.monotonically_increasing_id()))
 
-    index = materialize(_work_clues(targets))
-    known = lookup(_text_clues(texts), shuffled(index.groupBy("clue").count()), ["clue"])
+    phrases = materialize(_work_phrases(targets))
+    index, quoted = _clues(phrases), _clues(materialize(_text_phrases(texts, phrases)))
+    known = lookup(quoted, shuffled(index.groupBy("clue").count()), ["clue"])
     rarity = F.row_number().over(Window.partitionBy(*_REFERENCE_KEY, "kind").orderBy("count", "clue"))
     is_rarest = (rarity <= _CLUES_PER_KIND) & (F.col("count") <= _FEW_WORKS)
     clues = materialize(known.select(*_REFERENCE_KEY, "clue", "count", is_rarest.alias("is_rarest")))
@@ -195,34 +197,49 @@ def _citable_words(works: DataFrame) -> DataFrame:
     )
 
 
-def _work_clues(targets: DataFrame) -> DataFrame:
-    surname, volume = "array(try_element_at(author, -1))", "slice(volume, 1, 1)"
-    title = f"IF(size(title) < 3, array(array_join(title, ' ')), {_word_runs('title', 3)})"
+def _work_phrases(targets: DataFrame) -> DataFrame:
+    """For each work and ``kind``, the hashed ``phrases`` and the ``qualifiers`` that its clues are made of."""
+    surname = "array_compact(array(try_element_at(author, -1)))"
+    title = f"IF(size(title) < 3, array(array_join(title, ' ')), array_distinct({_word_runs('title', 3)}))"
     place = "array(get(volume, 0) || ' ' || get(first_page, 0))"
-    return _clues(targets, ["doi", "work_bits"], title, surname, "year", volume, place)
+    kinds = targets.selectExpr("*", _qualifiers("year", "slice(volume, 1, 1)", place, stands_alone="size(title) >= 3"))
+    phrases = f"transform(IF(kind = 'title', {title}, {surname}), phrase -> xxhash64(phrase)) AS phrases"
+    return kinds.selectExpr("doi", "work_bits", "kind", phrases, "qualifiers")
 
 
-def _text_clues(texts: DataFrame) -> DataFrame:
-    """Everything in a reference's text that could be a work's clue."""
-    years = "array_distinct(array_compact(transform(text, w -> regexp_substr(w, '^[12][0-9]{3}(?=[a-z]?$)'))))"
-    numbers = "array_distinct(filter(text, w -> w RLIKE '[0-9]'))"
-    phrases = f"concat(text, {_word_runs('text', 2)}, {_word_runs('text', 3)})"
+def _text_phrases(texts: DataFrame, work_phrases: DataFrame) -> DataFrame:
+    """Like ``_work_phrases``, for everything in a reference's text that could be a work's clue.
+
+    Most runs of words in a text are no work's phrase. They are dropped before they meet each of the text's numbers.
+    """
+    runs = f"explode(array_distinct(concat(text, {_word_runs('text', 2)}, {_word_runs('text', 3)}))) AS phrase"
+    phrases = texts.selectExpr("text_no", runs).withColumn("phrase", F.xxhash64("phrase"))
+    known = work_phrases.select("kind", F.explode("phrases").alias("phrase")).distinct()
+    found = lookup(phrases, shuffled(known), ["phrase"])
+    found = found.groupBy("text_no", "kind").agg(F.collect_list("phrase").alias("phrases"))
+
+    years = "array_distinct(array_compact(transform(numbers, w -> regexp_substr(w, '^[12][0-9]{3}(?=[a-z]?$)'))))"
+    numbers = "array_distinct(filter(text, w -> w RLIKE '[0-9]')) AS numbers"
     places = f"filter({_word_runs('text', 2)}, pair -> pair RLIKE '[0-9].* .*[0-9]')"
-    texts = texts.selectExpr("*", f"{years} AS years", f"{numbers} AS numbers", f"{places} AS places")
-    return _clues(texts, _REFERENCE_KEY, phrases, "array_distinct(text)", "years", "numbers", "places")
+    qualifiers = _qualifiers(years, "numbers", places, stands_alone="true")
+    kinds = texts.selectExpr("*", numbers).selectExpr("text_no", *_REFERENCE_KEY, qualifiers)
+    return found.join(shuffled(kinds), ["text_no", "kind"]).drop("text_no")
 
 
-def _clues(rows: DataFrame, key: list[str], title: str, name: str, year: str, volume: str, place: str) -> DataFrame:
-    """Each ``kind`` and hashed ``clue`` that can be combined from the given arrays of phrases."""
-    dated_titles = _combinations(title, f"array_union({year}, {volume})")
+def _qualifiers(year: str, volume: str, place: str, stands_alone: str) -> str:
+    """Each ``kind`` of phrase with the ``qualifiers`` that make a clue of it; an empty one if it ``stands_alone``."""
     kinds = {
-        "title": f"concat({dated_titles}, filter({title}, t -> t LIKE '% % %'))",
-        "author": _combinations(name, f"concat({_combinations(year, volume)}, {place})"),
+        "title": f"concat({year}, {volume}, array(IF({stands_alone}, '', NULL)))",
+        "author": f"concat({_combinations(year, volume)}, {place})",
     }
-    entries = ", ".join(f"'{kind}', array_distinct({clues})" for kind, clues in kinds.items())
-    phrases = rows.selectExpr(*key, f"explode(map({entries})) AS (kind, phrases)")
-    clues = phrases.select(*key, "kind", F.explode(F.array_compact("phrases")).alias("clue"))
-    return clues.withColumn("clue", F.xxhash64("kind", "clue"))
+    entries = ", ".join(f"'{kind}', array_distinct(array_compact({values}))" for kind, values in kinds.items())
+    return f"explode(map({entries})) AS (kind, qualifiers)"
+
+
+def _clues(rows: DataFrame) -> DataFrame:
+    """A hashed ``clue`` for each of a row's ``phrases`` with each of its ``qualifiers``."""
+    pairs = rows.withColumn("phrases", F.explode("phrases")).withColumn("qualifiers", F.explode("qualifiers"))
+    return pairs.withColumn("clue", F.xxhash64("kind", "phrases", "qualifiers")).drop("phrases", "qualifiers")
 
 
 def _references_without_doi(works: DataFrame) -> DataFrame:

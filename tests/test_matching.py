@@ -152,6 +152,23 @@ def test_free_text_matching_broadcasts_no_table(spark, configure, monkeypatch):
     assert values_of(matches, "citing_doi", "matched_doi") == sorted((f"10.1/{n}", f"10.1/{n}") for n in range(40))
 
 
+def test_phrases_that_no_work_has_are_not_combined_with_the_numbers_of_a_text(spark, monkeypatch):
+    notes = " ".join(f"{letter}note {number}" for number, letter in enumerate("abcdefghijklmnopqrst", 30))
+    texts = ["Velm (2019) Slow growth on cold stones", f"Velm (2019) Slow growth on cold stones. {notes}"]
+    work = {"DOI": "10.1/a", "title": ["Slow growth on cold stones"], "author": [{"family": "Velm"}]}
+    citing = {"DOI": "10.1/citing", "reference": [{"unstructured": text} for text in texts]}
+    looked_up = []
+
+    def counted(rows, *others):
+        looked_up.append(rows.count())
+        return joins.lookup(rows, *others)
+
+    monkeypatch.setattr(references, "lookup", counted)
+    matches = match_by_text(works_of(spark, [work | {"issued": dated(2019)}, citing], UNSTRUCTURED_FIELDS))
+    assert values_of(matches, "reference_no", "matched_doi") == [(1, "10.1/a"), (2, None)]
+    assert sum(looked_up) < 6 * len(" ".join(texts).split())
+
+
 def test_works_are_found_again_from_shortened_citations_of_them(spark, large_data_dir):
     works = Dataset(spark, large_data_dir).registry_works(*UNSTRUCTURED_FIELDS)
     text = "concat_ws(', ', get(author.family, 0), left(title, 50), container_title, volume, year(issued))"
